@@ -1,0 +1,218 @@
+"""Build new outlines from a few overlapping rings: the one geometric step that SQL cannot express.
+
+Spark finds, trims and batches the rings; these helpers see one small batch at a time. They count in
+integers on a grid far finer than a double, so shared edges and touching corners are decided exactly.
+A *region* is a list of loops read by the even-odd rule, and a *polygon* is a shell followed by its holes.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+Point = tuple[float, float]
+Loop = list[Point]
+Segment = tuple[Point, Point]
+
+_GRID = 2**128
+_SLIVER = _GRID**2 >> 100
+
+
+class Piece(NamedTuple):
+    """A stretch of outline that nothing crosses, with each region's winding number on its two sides."""
+
+    left: tuple[int, ...]
+    right: tuple[int, ...]
+    regions: frozenset[int]
+
+
+def _turn(a: Point, b: Point, c: Point) -> int:
+    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+
+def _steps(loop: Loop) -> list[Segment]:
+    return [(a, b) for a, b in pairwise(loop + loop[:1]) if a != b] or [(loop[0], loop[0])]
+
+
+def _double_area(loop: Loop) -> int:
+    return sum(_turn(loop[0], a, b) for a, b in pairwise(loop))
+
+
+def _snapped(loop: Loop) -> Loop:
+    return [(int(x * _GRID), int(y * _GRID)) for x, y in loop]
+
+
+def _unsnapped(loop: Loop) -> Loop:
+    return list(dict.fromkeys((x / _GRID, y / _GRID) for x, y in loop))
+
+
+def _stops(edges: set[Segment]) -> dict[Segment, set[Point]]:
+    """Sweep from west to east and find, for each edge, its ends and the points where others meet it."""
+    stops = {edge: set(edge) for edge in edges}
+    open_edges = []
+    for a, b in sorted(edges):
+        south, north = sorted((a[1], b[1]))
+        open_edges = [entry for entry in open_edges if entry[1] > a]
+        for c, d, other_south, other_north in open_edges:
+            if other_south > north or other_north < south:
+                continue
+            at_a, at_b, at_c, at_d = _turn(c, d, a), _turn(c, d, b), _turn(a, b, c), _turn(a, b, d)
+            if at_a * at_b < 0 and at_c * at_d < 0:
+                crossing = tuple((at_a * end - at_b * start) // (at_a - at_b) for start, end in zip(a, b))
+                stops[a, b].add(crossing)
+                stops[c, d].add(crossing)
+            for side, point, start, end in ((at_a, a, c, d), (at_b, b, c, d), (at_d, d, a, b)):
+                if side == 0 and start < point < end:
+                    stops[start, end].add(point)
+        open_edges.append((a, b, south, north))
+    return stops
+
+
+def _passes_below(segment: Segment, doubled: Point) -> bool:
+    """Whether a west-to-east segment passes below a point given by twice its coordinates."""
+    (x1, y1), (x2, y2) = segment
+    return 2 * x1 <= doubled[0] < 2 * x2 and _turn((2 * x1, 2 * y1), (2 * x2, 2 * y2), doubled) > 0
+
+
+def _overlay(regions: Sequence[list[Loop]]) -> dict[Segment, Piece]:
+    """Cut all outlines where they meet. Pieces run from their lesser to their greater end."""
+    steps = [(number, step) for number, loops in enumerate(regions) for loop in loops for step in _steps(loop)]
+    stops = _stops({(min(step), max(step)) for _, step in steps})
+    passes, walk = defaultdict(dict), []
+    for number, (a, b) in steps:
+        for p, q in list(pairwise(sorted(stops[min(a, b), max(a, b)], reverse=a > b))) or [(a, a)]:
+            net = passes[min(p, q), max(p, q)]
+            net[number] = net.get(number, 0) + (p < q) - (q < p)
+            walk.append((p, q))
+    degree = Counter(point for segment in passes for point in segment)
+    pieces, before = {}, None
+    for p, q in walk:
+        segment = min(p, q), max(p, q)
+        if segment not in pieces:
+            if before and before[1] == p and before[0] != p and degree[p] == 2:
+                # Nothing joins here, so the two sides are those of the piece before.
+                left, right, _ = pieces[min(before), max(before)]
+                if (before[0] < p) != (p < q):
+                    left, right = right, left
+            else:
+                middle = p[0] + q[0], p[1] + q[1]
+                below = [net for other, net in passes.items() if _passes_below(other, middle)]
+                right = tuple(sum(net.get(number, 0) for net in below) for number in range(len(regions)))
+                left = tuple(winding + passes[segment].get(number, 0) for number, winding in enumerate(right))
+            pieces[segment] = Piece(left, right, frozenset(passes[segment]))
+        before = p, q
+    return pieces
+
+
+def _loops(exits: dict[Point, list[Point]]) -> Iterator[Loop]:
+    """Follow directed pieces into simple loops, taking the sharpest left turn where several leave a point."""
+
+    def heading(a: Point, b: Point) -> float:
+        return math.atan2(b[1] - a[1], b[0] - a[0])
+
+    for start in sorted(exits):
+        path, places, came_from = [start], {start: 0}, start
+        while exits.get(here := path[-1]):
+            if len(exits[here]) > 1:
+                exits[here].sort(key=lambda to: (heading(here, to) - heading(here, came_from)) % math.tau)
+            reached, came_from = exits[here].pop(), here
+            place = places.get(reached, len(path))
+            if place < len(path) and path[place] == reached:
+                yield path[place:]
+                del path[place + 1 :]
+            else:
+                places[reached] = len(path)
+                path.append(reached)
+
+
+def _polygons(pieces: dict[Segment, Piece], inside: Callable[[tuple[int, ...]], bool]) -> list[list[Loop]]:
+    """The ground whose winding numbers satisfy ``inside``: shells counter-clockwise, holes clockwise."""
+    exits = defaultdict(list)
+    for (p, q), piece in pieces.items():
+        on_left = inside(piece.left)
+        if on_left != inside(piece.right):
+            exits[p if on_left else q].append(q if on_left else p)
+    loops = sorted((_double_area(loop), loop) for loop in _loops(exits))
+    polygons = [[loop] for size, loop in loops if size > 0]
+    for hole in (loop for size, loop in loops if size < 0):
+        probe = hole[0][0] + hole[1][0], hole[0][1] + hole[1][1]
+        for polygon in polygons:
+            if sum(_passes_below((min(step), max(step)), probe) for step in _steps(polygon[0])) % 2:
+                polygon.append(hole)
+                break
+    return polygons
+
+
+def _in_others(windings: tuple[int, ...]) -> bool:
+    return any(winding % 2 for winding in windings[1:])
+
+
+def _in_first_and_others(windings: tuple[int, ...]) -> bool:
+    return windings[0] % 2 == 1 and _in_others(windings)
+
+
+def _without_holes(polygon: list[Loop]) -> Iterator[Loop]:
+    """Split a polygon through its holes, because a shape's rings cannot express one."""
+    if len(polygon) == 1:
+        yield polygon[0]
+        return
+    cut, far = (min(polygon[1])[0] + max(polygon[1])[0]) // 2, 1024 * _GRID
+    pieces = _overlay([[[(-far, -far), (cut, -far), (cut, far), (-far, far)]], polygon])
+    for west in (0, 1):
+        for half in _polygons(pieces, lambda windings: windings[0] == west and _in_others(windings)):
+            yield from _without_holes(half)
+
+
+def _contacts(pieces: dict[Segment, Piece]) -> list[Loop]:
+    """The lines and points that the first region shares with the others apart from any shared ground."""
+    lines, listed, on_first, on_others = [], set(), set(), set()
+    for segment, (left, right, regions) in pieces.items():
+        if 0 in regions:
+            on_first.update(segment)
+        if regions != {0}:
+            on_others.update(segment)
+        if _in_first_and_others(left) or _in_first_and_others(right):
+            listed.update(segment)
+        elif 0 in regions and (len(regions) > 1 or _in_others(left)):
+            listed.update(segment)
+            lines.append(list(segment))
+    return lines + [[point] for point in sorted(on_first & on_others - listed)]
+
+
+def intersect(shape: list[Loop], mask: list[Loop]) -> tuple[list[Loop], tuple[float, float | None, float | None]]:
+    """What each ring of ``shape`` shares with the union of the ``mask`` rings, and its area and centroid."""
+    masks = [[_snapped(ring)] for ring in mask]
+    rings, size, moment_x, moment_y = [], 0, 0, 0
+    for ring in shape:
+        pieces = _overlay([[_snapped(ring)], *masks])
+        for polygon in _polygons(pieces, _in_first_and_others):
+            rings.extend(_without_holes(polygon))
+        rings.extend(_contacts(pieces))
+        # Weighted by winding number, so that opposite lobes cancel as they do in the whole ring.
+        terms = [
+            (weight * _turn((0, 0), p, q), p[0] + q[0], p[1] + q[1])
+            for (p, q), (left, right, _) in pieces.items()
+            if (weight := left[0] * _in_others(left) - right[0] * _in_others(right))
+        ]
+        signed = sum(term for term, _, _ in terms)
+        sign = (signed > _SLIVER) - (signed < -_SLIVER)
+        size += sign * signed
+        moment_x += sign * sum(term * x for term, x, _ in terms)
+        moment_y += sign * sum(term * y for term, _, y in terms)
+    centroid = (moment_x / (3 * size * _GRID), moment_y / (3 * size * _GRID)) if size else (None, None)
+    return [_unsnapped(ring) for ring in rings], (size / (2 * _GRID**2), *centroid)
+
+
+def unite(regions: list[list[Loop]], window: Loop | None = None) -> list[list[Loop]]:
+    """The polygons that any of the regions covers, within ``window`` if there is one."""
+    if len(regions) > 4:
+        # Uniting halves first discards inner edges before they can be crossed with each other.
+        regions, half = sorted(regions), len(regions) // 2
+        regions = [[loop for polygon in unite(part) for loop in polygon] for part in (regions[:half], regions[half:])]
+    pieces = _overlay([[_snapped(loop) for loop in loops] for loops in ([window] if window else [], *regions)])
+    polygons = _polygons(pieces, _in_first_and_others if window else _in_others)
+    rounded = ([_unsnapped(loop) for loop in polygon] for polygon in polygons)
+    return [[loop for loop in polygon if len(loop) >= 3] for polygon in rounded if len(polygon[0]) >= 3]
