@@ -91,9 +91,20 @@ def trim(shape: str, axis: str, low: str, high: str) -> str:
 
     A run of vertices on one side of that strip can be replaced by the chord between its ends.
     """
-    three = f"ring[i - 1].{axis}, vertex.{axis}, ring[i + 1].{axis}"
-    return f"""transform({shape}, ring -> filter(ring, (vertex, i) ->
-        i = 0 OR i = size(ring) - 1 OR (greatest({three}) >= {low} AND least({three}) <= {high})))"""
+    before, after = f"get(ring, i - 1).{axis}", f"get(ring, i + 1).{axis}"
+    return f"""transform({shape}, ring -> filter(ring, (vertex, i) -> CASE
+        WHEN vertex.{axis} < {low} THEN coalesce({before} >= {low} OR {after} >= {low}, true)
+        WHEN vertex.{axis} > {high} THEN coalesce({before} <= {high} OR {after} <= {high}, true)
+        ELSE true END))"""
+
+
+def trim_to_box(shape: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """A shape of fewer vertices that covers the same ground within a box."""
+    return trim(trim(shape, "x", xmin, xmax), "y", ymin, ymax)
+
+
+def from_outline(outlined: str) -> str:
+    return f"transform({outlined}, edges -> transform(edges, e -> named_struct('x', e.x, 'y', e.y)))"
 
 
 def turn(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
@@ -123,7 +134,7 @@ def _edges_meet(outlined: str, shape: str) -> str:
     """Whether an edge of the outline crosses or touches one of the shape, whose bounds are in the row."""
     edge, side = ("e.x", "e.y", "e.x2", "e.y2"), ("a.x", "a.y", "b.x", "b.y")
     return f"""exists({outlined}, edges -> exists(edges, e ->
-        e.south <= ymax AND ymin <= e.north AND least(e.x, e.x2) <= xmax AND xmin <= greatest(e.x, e.x2)
+        least(e.x, e.x2) <= xmax AND xmin <= greatest(e.x, e.x2)
         AND exists({shape}, ring -> array_contains(zip_with(ring, {following('ring')}, (a, b) ->
             e.south <= greatest(a.y, b.y) AND least(a.y, b.y) <= e.north
             AND least(e.x, e.x2) <= greatest(a.x, b.x) AND least(a.x, b.x) <= greatest(e.x, e.x2)
@@ -131,27 +142,34 @@ def _edges_meet(outlined: str, shape: str) -> str:
 
 
 def _first_vertex_covered(outlined: str, ring: str) -> str:
-    return let("north_of", f"{ring}[0].y", covers(outlined, f"{ring}[0].x", "north_of"))
+    return let("start", f"{ring}[0]", covers(outlined, "start.x", "start.y"))
 
 
 def _holds_a_ring(shape: str, outlined: str) -> str:
-    """Whether the shape, whose bounds are in the row, covers the start of one of the outline's rings."""
-    return f"""exists({outlined}, held ->
-        xmin <= held[0].x AND held[0].x <= xmax AND ymin <= held[0].y AND held[0].y <= ymax
+    """Whether the shape, whose bounds are in the row, covers the first vertex of one of the outline's rings."""
+    return f"""exists({outlined}, held -> size(held) > 0
+        AND xmin <= held[0].x AND held[0].x <= xmax AND ymin <= held[0].y AND held[0].y <= ymax
         AND {_first_vertex_covered(outline(shape), 'held')})"""
 
 
+def _alongside(outlined: str) -> str:
+    """The edges at the latitudes of the row's bounds: all that can meet its shape or decide what covers it."""
+    return f"transform({outlined}, edges -> filter(edges, e -> e.south <= ymax AND ymin <= e.north))"
+
+
 def meets(outlined: str, shape: str) -> str:
     """Whether an outline shares a point with a shape whose bounds are in the row."""
-    return f"""(exists({shape}, part -> {_first_vertex_covered(outlined, 'part')})
-        OR {_edges_meet(outlined, shape)} OR {_holds_a_ring(shape, outlined)})"""
+    starts_inside = f"exists({shape}, part -> {_first_vertex_covered('near', 'part')})"
+    verdict = f"{starts_inside} OR {_edges_meet('near', shape)} OR {_holds_a_ring(shape, 'near')}"
+    return let("near", _alongside(outlined), verdict)
 
 
 def placement(outlined: str, shape: str) -> str:
     """Where a shape whose bounds are in the row lies: 'inside' the outline, 'outside' or 'across' it."""
-    return f"""if({_edges_meet(outlined, shape)} OR {_holds_a_ring(shape, outlined)}, 'across',
-        {let('held_rings', f"size(filter({shape}, part -> {_first_vertex_covered(outlined, 'part')}))",
-             f"CASE held_rings WHEN 0 THEN 'outside' WHEN size({shape}) THEN 'inside' ELSE 'across' END")})"""
+    verdict = f"""if({_edges_meet('near', shape)} OR {_holds_a_ring(shape, 'near')}, 'across',
+        CASE size(filter({shape}, part -> {_first_vertex_covered('near', 'part')}))
+        WHEN size({shape}) THEN 'inside' WHEN 0 THEN 'outside' ELSE 'across' END)"""
+    return let("near", _alongside(outlined), verdict)
 
 
 def _fan(ring: str, apex_x: str, apex_y: str) -> str:
@@ -173,6 +191,12 @@ def area(shape: str) -> str:
     return _total(f"transform({shape}, part -> abs({signed_area('part')}))")
 
 
+def polygons_area(polygons: str) -> str:
+    """The area of an array of polygons, each a shell followed by its holes."""
+    signed = f"transform(loops, (part, i) -> if(i = 0, 1, -1) * abs({signed_area('part')}))"
+    return _total(f"flatten(transform({polygons}, loops -> {signed}))")
+
+
 def mass(shape: str) -> str:
     """``struct<area, x, y>``: :func:`area` and the centroid it weights, whose x and y are null at area 0.
 

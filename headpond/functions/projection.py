@@ -1,78 +1,26 @@
-"""Degrees to metres and back: WGS84 UTM, Web Mercator and great circles.
+"""Metric systems for positions in degrees: UTM zones, Web Mercator and great circles.
 
-UTM uses the Krueger series to fifth order (Karney, "Transverse Mercator with an accuracy of a few
-nanometers", 2011). The coordinate system is a column, so rows of different zones share one plan, and the
-formulas are spread over plain columns so that they stay in whole-stage code generation.
+The coordinate system is a column, so rows of different zones share one plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from headpond.functions.sql import double, named
+from headpond.functions.geometry import SHAPE_TYPE
+from headpond.functions.sql import double
+from headpond.kernels.batches import Shapes
+from headpond.kernels.distance import METRE_DECIMALS
+from headpond.kernels.utm import EQUATOR_RADIUS_M, UTM_NORTH, UTM_SOUTH, WEB_MERCATOR, to_degrees, to_metres
 
 WGS84 = 4326
-WEB_MERCATOR = 3857
-UTM_NORTH = 32600
-UTM_SOUTH = 32700
 UTM_LATITUDES = (-80, 84)
-EQUATOR_RADIUS_M = 6_378_137.0
 MEAN_RADIUS_M = 6_371_008.8
-FLATTENING = 1 / 298.257223563
-UTM_SCALE = 0.9996
-FALSE_EASTING_M = 500_000.0
-FALSE_NORTHING_M = 10_000_000.0
+# No degree of latitude is shorter than this in any of the projections.
 SHORTEST_DEGREE_M = 110_000.0
-METRE_DECIMALS = 3
-
-_N = FLATTENING / (2 - FLATTENING)
-_UTM_RADIUS = double(UTM_SCALE * EQUATOR_RADIUS_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64))
-_SPHERE_RADIUS = double(EQUATOR_RADIUS_M)
-_MERIDIAN = "(srid % 100 * 6 - 183)"
-_FALSE_NORTHING = f"if(srid > {UTM_SOUTH}, {double(FALSE_NORTHING_M)}, 0D)"
-
-
-def _series(*rows: Sequence[float]) -> list[float]:
-    """Row j lists the factors of n**j, n**(j + 1), ... in the j-th coefficient."""
-    return [sum(factor * _N**power for power, factor in enumerate(row, j)) for j, row in enumerate(rows, 1)]
-
-
-# Published sine-series coefficients between geodetic latitude, conformal latitude and the UTM plane.
-_TO_CONFORMAL = _series(
-    (-2, 2 / 3, 4 / 3, -82 / 45, 32 / 45),
-    (5 / 3, -16 / 15, -13 / 9, 904 / 315),
-    (-26 / 15, 34 / 21, 8 / 5),
-    (1237 / 630, -12 / 5),
-    (-734 / 315,),
-)
-_FROM_CONFORMAL = _series(
-    (2, -2 / 3, -2, 116 / 45, 26 / 45),
-    (7 / 3, -8 / 5, -227 / 45, 2704 / 315),
-    (56 / 15, -136 / 35, -1262 / 105),
-    (4279 / 630, -332 / 35),
-    (4174 / 315,),
-)
-_TO_PLANE = _series(
-    (1 / 2, -2 / 3, 5 / 16, 41 / 180, -127 / 288),
-    (13 / 48, -3 / 5, 557 / 1440, 281 / 630),
-    (61 / 240, -103 / 140, 15061 / 26880),
-    (49561 / 161280, -179 / 168),
-    (34729 / 80640,),
-)
-_FROM_PLANE = _series(
-    (1 / 2, -2 / 3, 37 / 96, -1 / 360, -81 / 512),
-    (1 / 48, 1 / 15, -437 / 1440, 46 / 105),
-    (17 / 480, -37 / 840, -209 / 4480),
-    (4397 / 161280, -11 / 504),
-    (4583 / 161280,),
-)
-
-
-def _harmonics(coefficients: Sequence[float], term: str) -> str:
-    """The sum of each coefficient times ``term``, in which ``{k}`` stands for 2, 4, 6, ..."""
-    return "(" + " + ".join(f"{double(c)} * {term.format(k=2 * j)}" for j, c in enumerate(coefficients, 1)) + ")"
 
 
 def _zone_number(longitude: str) -> str:
@@ -87,10 +35,15 @@ def zone(longitude: str, latitude: str) -> str:
         WHEN {latitude} >= 0 THEN {UTM_NORTH} + {_zone_number(longitude)} END"""
 
 
+def degrees_within(distance_m: float, latitude: str) -> tuple[str, str]:
+    """The most degrees of longitude and of latitude that a distance can span from a latitude."""
+    rise = double(distance_m / SHORTEST_DEGREE_M)
+    return f"least(360D, {rise} / cos(radians(least(abs({latitude}) + {rise}, 89.99D))))", rise
+
+
 def zones_near(distance_m: float) -> str:
     """All zones that can hold a position within a distance of the row's bounds."""
-    rise = double(distance_m / SHORTEST_DEGREE_M)
-    run = f"{rise} / cos(radians(least(greatest(-ymin, ymax) + {rise}, 89.9D)))"
+    run, rise = degrees_within(distance_m, "greatest(-ymin, ymax)")
     first, last = _zone_number(f"xmin - {run}"), _zone_number(f"xmax + {run}")
     low, high = f"ymin - {rise}", f"ymax + {rise}"
     south, north = UTM_LATITUDES
@@ -100,55 +53,29 @@ def zones_near(distance_m: float) -> str:
         if({high} > {north} OR {low} < {south}, array({WEB_MERCATOR}), array()))"""
 
 
-def project(rows: DataFrame, points: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For each ``name: (longitude, latitude)``, add ``name_x`` and ``name_y`` in the row's ``srid``."""
-    conformal, spherical, planar = {}, {}, {}
-    for name, (longitude, latitude) in points.items():
-        phi, chi, lam, xi, eta = f"radians({latitude})", *(f"_{name}_{part}" for part in ("chi", "lam", "xi", "eta"))
-        conformal[chi] = f"{phi} + " + _harmonics(_TO_CONFORMAL, f"sin({{k}} * {phi})")
-        conformal[lam] = f"radians({longitude} - {_MERIDIAN})"
-        spherical[xi] = f"atan2(sin({chi}), cos({chi}) * cos({lam}))"
-        # A quarter of the globe from the meridian the projection is infinite; stop just short of that.
-        spherical[eta] = f"atanh(greatest(-0.999D, least(0.999D, cos({chi}) * sin({lam}))))"
-        east = f"{eta} + " + _harmonics(_TO_PLANE, f"cos({{k}} * {xi}) * sinh({{k}} * {eta})")
-        north = f"{xi} + " + _harmonics(_TO_PLANE, f"sin({{k}} * {xi}) * cosh({{k}} * {eta})")
-        planar[f"{name}_x"] = f"""if(srid = {WEB_MERCATOR}, {_SPHERE_RADIUS} * radians({longitude}),
-            {double(FALSE_EASTING_M)} + {_UTM_RADIUS} * ({east}))"""
-        planar[f"{name}_y"] = f"""if(srid = {WEB_MERCATOR}, {_SPHERE_RADIUS} * ln(tan(pi() / 4 + {phi} / 2)),
-            {_FALSE_NORTHING} + {_UTM_RADIUS} * ({north}))"""
-    for step in (conformal, spherical, planar):
-        rows = rows.selectExpr("*", *named(step))
-    return rows.drop(*conformal, *spherical)
+def _moved(move, shape: str, srid: str) -> Column:
+    def move_batch(rings: pa.Array, srids: pa.Array) -> pa.Array:
+        shapes = Shapes.from_arrow(rings)
+        per_vertex = np.repeat(np.asarray(srids), np.diff(shapes.vertex_starts))
+        return shapes._replace(vertices=move(shapes.vertices, per_vertex)).to_arrow()
+
+    return F.arrow_udf(move_batch, SHAPE_TYPE)(F.expr(shape), F.expr(srid))
+
+
+def projected(shape: str, srid: str) -> Column:
+    """A shape in degrees with every vertex projected to a system. Neither may be null."""
+    return _moved(to_metres, shape, srid)
+
+
+def unprojected(shape: str, srid: str) -> Column:
+    """A projected shape with every vertex back in degrees. Neither may be null."""
+    return _moved(to_degrees, shape, srid)
 
 
 def from_mercator(x: str, y: str) -> tuple[str, str]:
     """Longitude and latitude of a Web Mercator position."""
-    return f"degrees(({x}) / {_SPHERE_RADIUS})", f"degrees(atan(sinh(({y}) / {_SPHERE_RADIUS})))"
-
-
-def unproject(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """Add the ``longitude`` and ``latitude`` of a position given in the row's ``srid``."""
-    flat_longitude, flat_latitude = from_mercator(x, y)
-    steps = [
-        {
-            "_north": f"({y} - {_FALSE_NORTHING}) / {_UTM_RADIUS}",
-            "_east": f"({x} - {double(FALSE_EASTING_M)}) / {_UTM_RADIUS}",
-        },
-        {
-            "_xi": "_north - " + _harmonics(_FROM_PLANE, "sin({k} * _north) * cosh({k} * _east)"),
-            "_eta": "_east - " + _harmonics(_FROM_PLANE, "cos({k} * _north) * sinh({k} * _east)"),
-        },
-        {"_chi": "atan2(sin(_xi), hypot(sinh(_eta), cos(_xi)))"},
-        {
-            "longitude": f"""if(srid = {WEB_MERCATOR}, {flat_longitude},
-                {_MERIDIAN} + degrees(atan2(sinh(_eta), cos(_xi))))""",
-            "latitude": f"""if(srid = {WEB_MERCATOR}, {flat_latitude},
-                degrees(_chi + {_harmonics(_FROM_CONFORMAL, 'sin({k} * _chi)')}))""",
-        },
-    ]
-    for step in steps:
-        rows = rows.selectExpr("*", *named(step))
-    return rows.drop("_north", "_east", "_xi", "_eta", "_chi")
+    radius = double(EQUATOR_RADIUS_M)
+    return f"degrees({x} / {radius})", f"degrees(atan(sinh({y} / {radius})))"
 
 
 def on_sphere(longitude: str, latitude: str) -> dict[str, str]:
@@ -161,8 +88,14 @@ def on_sphere(longitude: str, latitude: str) -> dict[str, str]:
     }
 
 
+def arc_m(chord: str) -> str:
+    """The great-circle distance over a chord, rounded to millimetres."""
+    diameter = double(2 * MEAN_RADIUS_M)
+    return f"round({diameter} * asin(least(1D, {chord} / {diameter})), {METRE_DECIMALS})"
+
+
 def great_circle_m(x1: str, y1: str, x2: str, y2: str) -> str:
     """The haversine distance between two positions, rounded to millimetres."""
     haversine = f"""pow(sin(radians(({y2}) - ({y1})) / 2), 2)
         + cos(radians({y1})) * cos(radians({y2})) * pow(sin(radians(({x2}) - ({x1})) / 2), 2)"""
-    return f"round({double(2 * MEAN_RADIUS_M)} * asin(sqrt(least(1D, {haversine}))), {METRE_DECIMALS})"
+    return arc_m(f"{double(2 * MEAN_RADIUS_M)} * sqrt({haversine})")

@@ -35,5 +35,4 @@ def shape_wkt(shape: str) -> str:
 def polygons_wkt(polygons: str) -> str:
     """An array of polygons, each a shell followed by its holes."""
     polygon = _listing("", f"transform(loops, ring -> {_closed_path('ring')})")
-    listed = _listing("MULTIPOLYGON ", f"transform({polygons}, loops -> {polygon})")
-    return f"if(size({polygons}) = 0, 'MULTIPOLYGON EMPTY', {listed})"
+    return _listing("MULTIPOLYGON ", f"transform({polygons}, loops -> {polygon})")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection
 from headpond.functions.geometry import BOUNDS
-from headpond.functions.sql import double, finite, named, once
+from headpond.functions.sql import double, finite, once
+from headpond.kernels.batches import Shapes
+from headpond.kernels.utm import to_degrees, to_metres
 from headpond.operators.shapes import with_bounds
 
 # What a request gets when it names no rectangle or no buffer.
@@ -22,7 +26,6 @@ CHORDS_PER_CORNER = 16
 WIDEST_BUFFER_M = 5_000_000.0
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_CORNERS = (("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"))
 
 BUFFER_ZONE = projection.zone(
     "(array_min(boxes.xmin) + array_max(boxes.xmax)) / 2", "(array_min(boxes.ymin) + array_max(boxes.ymax)) / 2"
@@ -85,48 +88,38 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return invalid.selectExpr("aoi_id", "requested_at", "bbox", "rects", "buffer_text", "problem AS reason")
 
 
-def outline_vertices(checked: DataFrame) -> DataFrame:
-    """One row per vertex of each valid request's rectangles, grown by the buffer with round corners.
+def _grown(rectangles: str, srid: str, buffer_m: str) -> Column:
+    """Rectangles, as rings of four corners, with each side moved outward in ``srid`` and the corners rounded."""
+    steps = np.linspace(0, 1, CHORDS_PER_CORNER + 1)
 
-    The corners are projected to the zone of the request's middle, each is replaced by an arc between the
-    outward normals of its two sides, and the arcs' vertices are projected back.
+    def grow_batch(rings: pa.Array, srids: pa.Array, buffers: pa.Array) -> pa.Array:
+        shapes = Shapes.from_arrow(rings)
+        zone, radius = (np.repeat(np.asarray(column), np.diff(shapes.shape_starts))[:, None, None] for column in (srids, buffers))
+        corners = to_metres(shapes.vertices.reshape(-1, 4, 1), zone)
+        leaving = np.angle(-1j * (np.roll(corners, -1, axis=1) - corners))
+        arriving = np.roll(leaving, 1, axis=1)
+        arcs = corners + radius * np.exp(1j * (arriving + (leaving - arriving) % (2 * np.pi) * steps))
+        return Shapes(to_degrees(arcs, zone).ravel(), shapes.ring_starts * len(steps), shapes.shape_starts).to_arrow()
+
+    return F.arrow_udf(grow_batch, geometry.SHAPE_TYPE)(*map(F.expr, (rectangles, srid, buffer_m)))
+
+
+def outlines(checked: DataFrame) -> DataFrame:
+    """Per valid request: one ring per rectangle, and the ``srid`` it was grown in, null without a buffer.
+
+    Each corner becomes an arc between the outward normals of its two sides. A request so wide that its
+    zone cannot hold it keeps its plain rectangles.
     """
-    rectangles = (
+    plain = f"transform(boxes, box -> {geometry.box_ring(*(f'box.{side}' for side in BOUNDS))})"
+    is_grown = "buffer_m > 0 AND array_max(flatten(grown).x || flatten(grown).y) < double('inf')"
+    return (
         checked.where("problem IS NULL")
-        .selectExpr("aoi_id", "buffer_m", f"{BUFFER_ZONE} AS srid", "posexplode(boxes) AS (rect_no, box)")
-        .selectExpr("aoi_id", "rect_no", "buffer_m", "srid", *(f"box.{side}" for side in BOUNDS))
-    )
-    projected = projection.project(rectangles, {f"c{i}": corner for i, corner in enumerate(_CORNERS)})
-    normals = {f"normal{i}": f"atan2(c{i}_x - c{(i + 1) % 4}_x, c{(i + 1) % 4}_y - c{i}_y)" for i in range(4)}
-    corners = ", ".join(
-        f"""struct({i} AS corner, {x} AS x, {y} AS y, c{i}_x AS east, c{i}_y AS north, normal{(i - 1) % 4} AS start,
-                   pmod(normal{i} - normal{(i - 1) % 4}, 2 * pi()) / {CHORDS_PER_CORNER} AS sweep)"""
-        for i, (x, y) in enumerate(_CORNERS)
-    )
-    radius = f"least(buffer_m, {double(WIDEST_BUFFER_M)})"
-    arcs = (
-        projected.selectExpr("*", *named(normals))
-        .selectExpr("aoi_id", "rect_no", "buffer_m", "srid", f"inline(array({corners}))")
-        .selectExpr("*", f"explode(sequence(0, if(buffer_m > 0, {CHORDS_PER_CORNER}, 0))) AS arc_step")
-        .selectExpr(
-            "*",
-            f"east + {radius} * cos(start + sweep * arc_step) AS arc_x",
-            f"north + {radius} * sin(start + sweep * arc_step) AS arc_y",
-        )
-    )
-    return projection.unproject(arcs, "arc_x", "arc_y").selectExpr(
-        "aoi_id",
-        "rect_no",
-        "corner",
-        "arc_step",
-        "if(buffer_m > 0, srid, NULL) AS srid",
-        "if(buffer_m > 0, longitude, x) AS longitude",
-        "if(buffer_m > 0, latitude, y) AS latitude",
+        .selectExpr("aoi_id", "buffer_m", once(zone=BUFFER_ZONE, plain=plain))
+        .withColumn("grown", _grown("plain", "zone", f"least(buffer_m, {double(WIDEST_BUFFER_M)})"))
+        .selectExpr("aoi_id", once(srid=f"if({is_grown}, zone, NULL)", rings=f"if({is_grown}, grown, plain)"))
     )
 
 
 def build_areas(checked: DataFrame) -> DataFrame:
-    """Each valid request's area as a shape with one ring per rectangle. Its bounds are the envelope."""
-    ordered = "sort_array(collect_list(struct(corner, arc_step, struct(longitude AS x, latitude AS y) AS vertex)))"
-    rings = outline_vertices(checked).groupBy("aoi_id", "rect_no").agg(F.expr(f"{ordered}.vertex AS ring"))
-    return with_bounds(rings.groupBy("aoi_id").agg(F.expr("sort_array(collect_set(ring)) AS rings")))
+    """Each valid request's area as a shape. Its bounds are the request's envelope."""
+    return with_bounds(outlines(checked).selectExpr("aoi_id", "array_distinct(rings) AS rings"))

@@ -9,72 +9,78 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from headpond.functions import geometry, overlay
+from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS, SHAPE_TYPE
 from headpond.functions.sql import once
+from headpond.kernels import overlay
+from headpond.kernels.batches import Shapes
 from headpond.operators.grid import box_join
 from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
 
-# The helper travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(overlay)
-
 CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y: double>>"
 
+# The share of its area that a clipped shape kept; null if it never had any.
+KEPT_SHARE = f"round(CASE WHEN cut_mass IS NOT NULL THEN cut_share WHEN {geometry.area('rings')} > 0 THEN 1D END, 6)"
+
 
 def intersection(shape: str, mask: str) -> Column:
-    """The ``rings`` and the ``mass`` of what a shape shares with a mask; null for a null shape."""
+    """The ``rings`` and the ``mass`` of what two shape columns share; null for a null shape."""
     cut_type = DataType.fromDDL(CUT_TYPE)
     arrow_type = to_arrow_type(cut_type)
 
-    def loops(rings: list[list[dict]]) -> list[overlay.Loop]:
-        return [[(vertex["x"], vertex["y"]) for vertex in ring] for ring in rings]
-
     def intersect_batch(shapes: pa.Array, masks: pa.Array) -> pa.Array:
-        pairs = zip(shapes.to_pylist(), masks.to_pylist())
-        return pa.array([overlay.intersect(loops(own), loops(other)) if own else None for own, other in pairs], arrow_type)
+        pairs = zip(Shapes.from_arrow(shapes).to_lists(), Shapes.from_arrow(masks).to_lists())
+        return pa.array([overlay.intersect(own, other) if own else None for own, other in pairs], arrow_type)
 
-    return F.arrow_udf(intersect_batch, cut_type)(F.expr(shape), F.expr(mask))
+    return F.arrow_udf(intersect_batch, cut_type)(shape, mask)
 
 
-def clip_to_outline(pairs: DataFrame) -> DataFrame:
-    """Replace each row's ``rings`` and bounds by what they share with its ``outline``; drop empty results.
-
-    Adds ``cut_mass``, the area and centroid of a shape that was cut. It is null for one left whole.
-    """
-    vertices = "transform(outline, edges -> transform(edges, e -> named_struct('x', e.x, 'y', e.y)))"
+def _clip_to_outline(pairs: DataFrame, whole_area: str) -> DataFrame:
+    """Replace each row's ``rings`` and bounds by what they share with its region's ``outline``."""
+    shape = geometry.trim_to_box("rings", *REGION_BOUNDS)
+    mask = geometry.from_outline(geometry.trim_to_box("outline", *BOUNDS))
     cut_bounds = geometry.bounds("flatten(cut.rings)")
     return (
         pairs.selectExpr("*", once(place=geometry.placement("outline", "rings")))
         .where("place != 'outside'")
-        .withColumn("shared", intersection("if(place = 'across', rings, NULL)", f"if(place = 'across', {vertices}, NULL)"))
-        .selectExpr("* EXCEPT (place, outline, shared)", once(cut="shared"))
+        .selectExpr(
+            f"* EXCEPT (place, outline, {', '.join(REGION_BOUNDS)})",
+            once(subject=f"if(place = 'across', {shape}, NULL)", mask=f"if(place = 'across', {mask}, NULL)"),
+        )
+        .withColumn("shared", intersection("subject", "mask"))
+        .selectExpr("* EXCEPT (subject, mask, shared)", once(cut="shared"))
         .where("cut.rings IS NULL OR size(cut.rings) > 0")
         .selectExpr(
             f"* EXCEPT (cut, rings, {', '.join(BOUNDS)})",
             "coalesce(cut.rings, rings) AS rings",
             *(f"coalesce({cut_bounds[side]}, {side}) AS {side}" for side in BOUNDS),
             "cut.mass AS cut_mass",
+            f"if(cut.rings IS NULL, NULL, try_divide(cut.mass.area, {whole_area})) AS cut_share",
         )
     )
 
 
 def clip(shapes: DataFrame, regions: DataFrame, key: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
-    """One row per shape and region that meet, with both rows' attributes and the geometry they share."""
-    return clip_to_outline(box_join(shapes, regions, key, CELL_DEGREES, on=on).drop(*REGION_BOUNDS))
+    """One row per shape and region that meet, with both rows' attributes and the geometry that they share.
+
+    For a shape that was cut, ``cut_mass`` is the area and centroid of what remains, and ``cut_share`` its share
+    of the whole area. Both are null for a shape left whole.
+    """
+    return _clip_to_outline(box_join(shapes, regions, key, CELL_DEGREES, on=on), geometry.area("rings"))
 
 
 def clip_large(shapes: DataFrame, regions: DataFrame, region_key: Sequence[str]) -> DataFrame:
-    """As :func:`clip`, for shapes larger than the regions: here the shapes are tiled and trimmed."""
-    pairs = box_join(regions, shapes, region_key, CELL_DEGREES).selectExpr(
+    """As :func:`clip`, for shapes larger than the regions: here it is the shapes that are tiled and trimmed."""
+    measured = shapes.selectExpr("*", f"{geometry.area('rings')} AS whole_area")
+    pairs = box_join(regions, measured, region_key, CELL_DEGREES).selectExpr(
         f"* EXCEPT (rings, outline, {', '.join(BOUNDS + REGION_BOUNDS)})",
-        "transform(outline, edges -> transform(edges, e -> named_struct('x', e.x, 'y', e.y))) AS rings",
+        f"{geometry.from_outline('outline')} AS rings",
         f"{geometry.outline('rings')} AS outline",
-        *(f"region_{side} AS {side}" for side in BOUNDS),
+        *(f"{old} AS {new}" for old, new in zip(BOUNDS + REGION_BOUNDS, REGION_BOUNDS + BOUNDS)),
     )
-    return clip_to_outline(pairs)
+    return _clip_to_outline(pairs, "whole_area").drop("whole_area")

@@ -1,201 +1,196 @@
-"""Nearest-neighbour joins in metres: between shapes and points on a map, and between points on the globe."""
+"""Nearest-neighbour joins in metres: between shapes and points on a map, and between points on the globe.
+
+Spark groups neighbouring features (see ``search``), each group is measured in one vectorised step, and a
+window picks the winners across groups. Candidate pairs are never shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from headpond.functions import projection
+from headpond.functions import geometry, projection
 from headpond.functions.geometry import BOUNDS
-from headpond.functions.projection import METRE_DECIMALS
-from headpond.functions.sql import double, named
+from headpond.functions.sql import double, named, once
+from headpond.kernels import distance
 from headpond.operators.grid import SPACE
 from headpond.operators.ranking import first_rows, first_with_ties
-from headpond.operators.search import Search, is_sparse
-from headpond.operators.shapes import edge_rows, located
-from headpond.session import in_parallel, materialize, task_count
+from headpond.operators.search import Descent, Groups, with_cells
+from headpond.operators.shapes import located, with_bounds
+from headpond.session import computed_once, in_parallel, materialize
 
 LINK_DISTANCE_M = 10_000.0
-# A shape is copied to one more task for each such patch of its bounds, since large ones attract many points.
-PATCH_DEGREES = 0.1
-# Beyond this width plus height, projected corners say too little about where the rest of a shape lies.
-WIDEST_DISC_DEGREES = 20
-FIRST_GLOBE_RADIUS_M = 12_000.0
-GLOBE_RADIUS_GROWTH = 12
-
-
-def shape_discs(zoned: DataFrame) -> DataFrame:
-    """Replace a shape's bounds by a disc that holds it in the row's ``srid``, from two projected corners."""
-    span = "(xmax - xmin + ymax - ymin)"
-    bulge = f"(1 + 2 * radians({span}) / cos(radians(greatest(-ymin, ymax))))"
-    corners = projection.project(zoned, {"low": ("xmin", "ymin"), "high": ("xmax", "ymax")})
-    return corners.selectExpr(
-        f"* EXCEPT ({', '.join(BOUNDS)}, low_x, low_y, high_x, high_y)",
-        f"{_copies(zoned)} AS copies",
-        "(low_x + high_x) / 2 AS x",
-        "(low_y + high_y) / 2 AS y",
-        f"""if({span} > {WIDEST_DISC_DEGREES}, {double(16 * projection.EQUATOR_RADIUS_M)},
-               hypot(high_x - low_x, high_y - low_y) / 2 * {bulge}) AS r""",
-    )
-
+SMALLEST_GRID_CELL_M = 5_000.0
+FIRST_GLOBE_RADIUS_M = 60_000.0
+GLOBE_RADIUS_GROWTH = 16
 
-def point_discs(zoned: DataFrame) -> DataFrame:
-    """Replace a point's degrees by a disc of no size in the row's ``srid``."""
-    projected = projection.project(zoned, {"at": ("x", "y")})
-    return projected.selectExpr("* EXCEPT (x, y, at_x, at_y)", "at_x AS x", "at_y AS y", "0D AS r")
+_VERTICES = geometry.vertex_count("rings")
+_WHOLE_WINDOW = {"west": "double('-inf')", "south": "double('-inf')", "east": "double('inf')", "north": "double('inf')"}
 
 
-def discs_in_nearby_zones(shapes: DataFrame, shape_id: str, radius_m: float) -> DataFrame:
-    """A disc for each shape in every zone from which a point could reach it."""
-    return shape_discs(shapes.selectExpr(shape_id, *BOUNDS, f"explode({projection.zones_near(radius_m)}) AS srid"))
+def _measure(
+    groups: Groups, find: Callable[..., Iterator[distance.Pairs]], left: Sequence[str], right_id: str
+) -> DataFrame:
+    """The ``left`` columns, ``right_id`` and ``distance_m`` of the pairs that ``find`` lists in each group."""
 
+    def list_pairs(left_rows: pa.Table, right_rows: pa.Table) -> list:
+        own, other, distances = map(np.concatenate, zip(*find(left_rows, right_rows)))
+        return [*(left_rows[name].take(own) for name in left), right_rows[right_id].take(other), distances]
 
-def discs_in_own_zone(points: DataFrame) -> DataFrame:
-    """A disc for each located point in its own zone."""
-    return point_discs(located(points).selectExpr("*", f"{projection.zone('x', 'y')} AS srid"))
+    fields = [*(groups.left.schema[name] for name in left), groups.right.schema[right_id]]
+    return groups.apply(list_pairs, StructType(fields).add("distance_m", "double").toNullable())
 
 
-def _copies(shapes: DataFrame) -> str:
-    patches = f"ceil((xmax - xmin) * (ymax - ymin) / {double(PATCH_DEGREES**2)})"
-    return f"int(greatest(1, least({task_count(shapes.sparkSession)}, {patches})))"
+def _discs(zoned: DataFrame, shape: str) -> DataFrame:
+    """For each row, the disc round a shape as projected to the row's ``srid``; none if that is not finite."""
+    kept = [name for name in zoned.columns if name not in ("rings", "x", "y")]
+    projected = zoned.withColumn("rings", projection.projected(shape, "srid")).selectExpr(*kept, once(rings="rings"))
+    return (
+        with_bounds(projected)
+        .where(f"greatest({', '.join(f'abs({side})' for side in BOUNDS)}) < 1e10")
+        .selectExpr(*kept, "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y", "hypot(xmax - xmin, ymax - ymin) / 2 AS r")
+    )
 
 
-@dataclass(frozen=True)
 class Proximity:
     """Distances between shapes and points, up to a limit.
 
-    A distance is measured in a projected system, from the point to the nearest ground that the shape
-    covers. It is rounded to millimetres; equal distances tie and the limit is included. Results have the
-    ``scope`` columns, both ids and ``distance_m``.
-    """
-
-    shapes: DataFrame
-    shape_discs: DataFrame
-    point_discs: DataFrame
-    shape_id: str
-    point_id: str
-    scope: Sequence[str]
-    radius_m: float
-    sparse: bool
-
-    @classmethod
-    def of_discs(
-        cls, shapes: DataFrame, discs: Sequence[DataFrame], ids: Sequence[str], scope: Sequence[str], radius_m: float
-    ) -> Proximity:
-        """From materialized discs. ``discs`` and ``ids`` list the shapes' and then the points'."""
-        return cls(shapes, *discs, *ids, scope, radius_m, is_sparse(*discs, radius_m, [*scope, "srid"]))
-
-    @classmethod
-    def in_point_zones(
-        cls, shapes: DataFrame, points: DataFrame, shape_id: str, point_id: str, radius_m: float = LINK_DISTANCE_M
-    ) -> Proximity:
-        """Any shape against any located point, measured in the zone of the point."""
-        discs = in_parallel(
-            shapes.sparkSession,
-            lambda: materialize(discs_in_nearby_zones(shapes, shape_id, radius_m)),
-            lambda: materialize(discs_in_own_zone(points.select(point_id, "x", "y"))),
-        )
-        return cls.of_discs(shapes, discs, (shape_id, point_id), (), radius_m)
-
-    @classmethod
-    def in_given_zones(
-        cls, shapes: DataFrame, points: DataFrame, shape_id: str, point_id: str, zones: DataFrame, radius_m: float
-    ) -> Proximity:
-        """Shapes against the points of their own group. ``zones`` has each group's key and its ``srid``."""
-        scope = [name for name in zones.columns if name != "srid"]
-        discs = in_parallel(
-            shapes.sparkSession,
-            lambda: materialize(shape_discs(shapes.select(*scope, shape_id, *BOUNDS).join(zones, scope))),
-            lambda: materialize(point_discs(points.select(*scope, point_id, "x", "y").join(zones, scope))),
-        )
-        return cls.of_discs(shapes, discs, (shape_id, point_id), scope, radius_m)
+    A distance is measured in the point's projected system, to the nearest ground that the shape covers.
+    It is rounded to millimetres; equal distances tie and the limit is included. Results have the ``scope``
+    columns, both ids and ``distance_m``.
 
-    @property
-    def shape_key(self) -> list[str]:
-        return [*self.scope, self.shape_id]
+    Args:
+        shapes: ``shape_id``, ``rings`` and bounds. It is read several times.
+        points: ``point_id``, ``x``, ``y`` and optionally ``srid``, which defaults to the point's own zone.
+        scope: columns in which a shape and a point must be equal.
+    """
 
-    @property
-    def point_key(self) -> list[str]:
-        return [*self.scope, self.point_id]
+    def __init__(
+        self,
+        shapes: DataFrame,
+        points: DataFrame,
+        shape_id: str,
+        point_id: str,
+        radius_m: float = LINK_DISTANCE_M,
+        scope: Sequence[str] = (),
+    ):
+        if not 0 <= radius_m < math.inf:
+            raise ValueError(f"The distance limit must be a finite number of metres, not {radius_m}.")
+        self.shape_id, self.point_id, self.radius_m, self.scope = shape_id, point_id, radius_m, list(scope)
+        self.shape_key, self.point_key = [*scope, shape_id], [*scope, point_id]
+        # An edge that is straight once projected bows out of its ends' bounds in degrees.
+        span = "(xmax - xmin + ymax - ymin)"
+        bow = f"least(90D, {span} * radians({span}) / 2 / cos(radians(greatest(-ymin, ymax))))"
+        padded = {side: f"{side} {'-' if side.endswith('min') else '+'} {bow}" for side in BOUNDS}
+        self.shapes = shapes.selectExpr(*self.shape_key, "rings", *named(padded))
+        srid = "srid" if "srid" in points.columns else f"{projection.zone('x', 'y')} AS srid"
+        self.points = located(points).selectExpr(*self.point_key, "x", "y", srid)
 
     def nearest_points(self) -> DataFrame:
         """Each shape's nearest points in reach, with all ties."""
-        measured = self._measure(self._for_shapes(self.point_discs).shortlist(), "t")
-        return first_with_ties(measured, self.shape_key, ["distance_m"])
+        return first_with_ties(self._candidates(self.points, 1, per_shape=True), self.shape_key, ["distance_m"])
 
     def nearest_shapes(self) -> DataFrame:
         """Each point's nearest shapes in reach, with all ties."""
-        return first_with_ties(self.shapes_around(1), self.point_key, ["distance_m"])
+        return first_with_ties(self._candidates(self.points, 1, per_shape=False), self.point_key, ["distance_m"])
 
     def first_points(self, count: int = 1) -> DataFrame:
         """Each shape's ``count`` nearest points in reach by ``place``; ties go to the lower id."""
         # Of the points that share a position, only the first few by id can place.
-        contenders = first_rows(self.point_discs, [*self.scope, "srid", "x", "y"], [self.point_id], count).drop("place")
-        measured = self._measure(self._for_shapes(contenders).shortlist(count), "t")
-        return first_rows(measured, self.shape_key, ["distance_m", self.point_id], count)
+        contenders = first_rows(self.points, [*self.scope, "srid", "x", "y"], [self.point_id], count).drop("place")
+        candidates = self._candidates(contenders, count, per_shape=True)
+        return first_rows(candidates, self.shape_key, ["distance_m", self.point_id], count)
 
     def first_shapes(self, count: int = 1) -> DataFrame:
         """Each point's ``count`` nearest shapes in reach by ``place``; ties go to the lower id."""
-        return first_rows(self.shapes_around(count), self.point_key, ["distance_m", self.shape_id], count)
-
-    def shapes_around(self, count: int | str) -> DataFrame:
-        """Each point's ``count`` nearest shapes in reach, their ties, and perhaps a few farther ones."""
-        on = [*self.scope, "srid"]
-        search = Search(self.point_discs, self.shape_discs, self.point_key, self.shape_id, self.radius_m, self.sparse, on)
-        return self._measure(search.shortlist(count), "q")
+        candidates = self._candidates(self.points, count, per_shape=False)
+        return first_rows(candidates, self.point_key, ["distance_m", self.shape_id], count)
 
     def points_in_reach(self) -> DataFrame:
         """The number of points ``in_reach`` of each shape that has any."""
-        counted, in_doubt = self._for_shapes(self.point_discs).census()
-        confirmed = self._measure(in_doubt, "t").selectExpr(*self.shape_key, "1L AS members")
-        return counted.union(confirmed).groupBy(*self.shape_key).agg(F.expr("sum(members) AS in_reach"))
-
-    def _for_shapes(self, targets: DataFrame) -> Search:
-        on = [*self.scope, "srid"]
-        return Search(self.shape_discs, targets, self.shape_key, self.point_id, self.radius_m, self.sparse, on)
-
-    def _measure(self, candidates: DataFrame, point: str) -> DataFrame:
-        """The candidates that are in reach, with their distance. ``point`` prefixes the point's disc.
-
-        Edges become rows only between the join and the aggregate of one stage; they are never shuffled.
+        key, radius_m = self.shape_key, self.radius_m
+        if self._grid_cell:
+            groups, counted = self._grid_groups(self.points), []
+        else:
+            routed, in_bulk = self._descent(self.points, per_shape=True).to_the_limit()
+            groups, counted = self._with_geometry(routed.left, routed.right, routed.key), [in_bulk]
+
+        def count_group(shapes: pa.Table, points: pa.Table) -> list:
+            return [*(shapes[name] for name in key), distance.reach_counts(shapes, points, radius_m)]
+
+        schema = StructType([self.shapes.schema[name] for name in key]).add("members", "long").toNullable()
+        counts = reduce(DataFrame.union, counted, groups.apply(count_group, schema))
+        return counts.where("members > 0").groupBy(*key).agg(F.expr("sum(members) AS in_reach"))
+
+    def _candidates(self, points: DataFrame, count: int, per_shape: bool) -> DataFrame:
+        if self._grid_cell:
+            groups = self._grid_groups(points)
+        else:
+            routed = self._descent(points, per_shape).to_nearest(count)
+            sides = (routed.left, routed.right) if per_shape else (routed.right, routed.left)
+            groups = self._with_geometry(*sides, routed.key)
+        find = partial(distance.near_pairs, radius_m=self.radius_m, count=count, per_shape=per_shape)
+        return _measure(groups, find, self.shape_key, self.point_id)
+
+    def _in_cells_reached(self, points: DataFrame, size: float) -> DataFrame:
+        run, rise = projection.degrees_within(self.radius_m + distance.TIE_SLACK_M, "y")
+        return with_cells(points, size, {"x": (f"x - {run}", f"x + {run}"), "y": (f"y - {rise}", f"y + {rise}")})
+
+    @computed_once
+    def _grid_cell(self) -> float | None:
+        """The grid's cell in degrees, a power of two so that its edges are exact; None if it is too crowded."""
+        size = 2.0 ** math.ceil(math.log2(max(2 * self.radius_m, SMALLEST_GRID_CELL_M) / projection.SHORTEST_DEGREE_M))
+        cell = double(size)
+        corners = self.shapes.selectExpr("*", f"floor(xmin / {cell}) AS cell_x", f"floor(ymin / {cell}) AS cell_y")
+        groups = Groups(corners, self._in_cells_reached(self.points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)
+        scale = groups.grid_scale(f"(floor(xmax / {cell}) - cell_x + 1) * (floor(ymax / {cell}) - cell_y + 1)")
+        return scale and scale * size
+
+    def _grid_groups(self, points: DataFrame) -> Groups:
+        """Shapes go to the cells that they touch and points to those that they reach.
+
+        A shape in several cells answers in each for a different window of points, so no pair comes twice.
         """
-        geometry = self.shapes.selectExpr(*self.shape_key, "rings", f"explode(sequence(0, {_copies(self.shapes)} - 1)) AS copy")
-        pairs = candidates.selectExpr(
-            *self.shape_key,
-            self.point_id,
-            "srid",
-            f"{point}_x AS px",
-            f"{point}_y AS py",
-            f"int(pmod(xxhash64({self.point_id}), copies)) AS copy",
-        ).join(geometry.hint("merge"), [*self.shape_key, "copy"])
-        edges = edge_rows(pairs.selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (ring_no, ring)"))
-        relative = projection.project(edges, {"a": ("a.x", "a.y"), "b": ("b.x", "b.y")}).selectExpr(
-            "*",
-            "a_x - px AS ax",
-            "a_y - py AS ay",
-            "b_x - a_x AS dx",
-            "b_y - a_y AS dy",
-            "greatest(0D, least(1D, -(ax * dx + ay * dy) / nullif(dx * dx + dy * dy, 0D))) AS along",
-        )
-        gap = "min((ax + along * dx) * (ax + along * dx) + (ay + along * dy) * (ay + along * dy))"
-        # A ring's token cancels out unless an odd number of its edges pass east of the point.
-        inside = "bit_xor(if((a_y > py) != (b_y > py) AND (ax * dy > ay * dx) = (dy > 0), xxhash64(ring_no), 0L)) != 0"
-        return (
-            relative.groupBy(*self.shape_key, "copy", self.point_id)
-            .agg(F.expr(f"if({inside}, 0D, round(sqrt({gap}), {METRE_DECIMALS})) AS distance_m"))
-            .where(f"distance_m <= {double(self.radius_m)}")
-            .drop("copy")
+        cell, window = double(self._grid_cell), {}
+        for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
+            window[low] = f"if({axis}min < cell_{axis} * {cell}, cell_{axis} * {cell}, {_WHOLE_WINDOW[low]})"
+            window[high] = f"if({axis}max >= (cell_{axis} + 1) * {cell}, (cell_{axis} + 1) * {cell}, {_WHOLE_WINDOW[high]})"
+        shapes = with_cells(self.shapes, self._grid_cell, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
+        shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
+        return Groups(shapes, self._in_cells_reached(points, self._grid_cell), [*self.scope, "cell_x", "cell_y"])
+
+    @computed_once
+    def _shape_discs(self) -> DataFrame:
+        if self.scope:
+            zoned = self.shapes.join(self.points.select(*self.scope, "srid").distinct(), self.scope)
+        else:
+            zoned = self.shapes.selectExpr("*", f"explode({projection.zones_near(self.radius_m)}) AS srid")
+        return materialize(_discs(zoned.drop(*BOUNDS), "rings"))
+
+    def _descent(self, points: DataFrame, per_shape: bool) -> Descent:
+        carried = points.selectExpr("*", "x AS longitude", "y AS latitude")
+        shapes, points = in_parallel(
+            points.sparkSession,
+            lambda: self._shape_discs,
+            lambda: materialize(_discs(carried, "array(array(struct(x, y)))")),
         )
+        on = [*self.scope, "srid"]
+        if per_shape:
+            return Descent(shapes, points, self.shape_key, self.point_id, self.radius_m, on)
+        return Descent(points, shapes, self.point_key, self.shape_id, self.radius_m, on)
 
-
-def globe_discs(points: DataFrame, prefix: str = "") -> DataFrame:
-    """Points as discs in space. Their degrees are kept as ``<prefix>lon`` and ``<prefix>lat``."""
-    in_space = named(projection.on_sphere("x", "y"))
-    return points.selectExpr("* EXCEPT (x, y)", f"x AS {prefix}lon", f"y AS {prefix}lat", *in_space, "0D AS r")
+    def _with_geometry(self, shape_discs: DataFrame, point_discs: DataFrame, key: Sequence[str]) -> Groups:
+        rings = self.shapes.selectExpr(*self.shape_key, "rings", *named(_WHOLE_WINDOW)).hint("merge")
+        shapes = materialize(shape_discs.select(*key, self.shape_id).join(rings, self.shape_key))
+        points = point_discs.selectExpr(*key, self.point_id, "longitude AS x", "latitude AS y")
+        return Groups(shapes, points, key, _VERTICES).salted(self.shape_id, self.point_id)
 
 
 def nearest_on_globe(
@@ -209,21 +204,30 @@ def nearest_on_globe(
 ) -> DataFrame:
     """Each query point's ``count`` nearest target points within a great-circle distance, by ``place``.
 
-    Both sides have ``x, y`` in degrees and keep their other columns. Ties go to the lower target id.
+    Both sides have ``x, y`` in degrees and are read several times. Ties go to the lower target id.
     """
-    contenders = first_rows(targets, [*on, "x", "y"], [target_id], count).drop("place")
-    discs = in_parallel(
-        queries.sparkSession,
-        lambda: materialize(globe_discs(queries)),
-        lambda: materialize(globe_discs(contenders, "target_")),
-    )
+    in_space = [*named(projection.on_sphere("x", "y")), "0D AS r"]
     query_key = [*on, query_id]
-    search = Search(*discs, query_key, target_id, radius_m, is_sparse(*discs, radius_m, on, SPACE), on, SPACE)
-    spent = ["lon", "lat", "target_lon", "target_lat", *(f"{side}_{name}" for side in "qt" for name in (*SPACE, "r"))]
-    measured = search.shortlist(count).selectExpr(
-        f"* EXCEPT ({', '.join(spent)})", f"{projection.great_circle_m('lon', 'lat', 'target_lon', 'target_lat')} AS distance_m"
-    )
-    return first_rows(measured.where(f"distance_m <= {double(radius_m)}"), query_key, ["distance_m", target_id], count)
+    queries = queries.selectExpr(*query_key, *in_space)
+    targets = first_rows(targets, [*on, "x", "y"], [target_id], count).selectExpr(*on, target_id, *in_space)
+
+    def on_grid(size: float) -> Groups:
+        reach = double(radius_m + distance.TIE_SLACK_M)
+        return Groups(
+            with_cells(queries, size, {axis: (axis, axis) for axis in SPACE}),
+            with_cells(targets, size, {axis: (f"{axis} - {reach}", f"{axis} + {reach}") for axis in SPACE}),
+            [*on, *(f"cell_{axis}" for axis in SPACE)],
+        )
+
+    cell = max(2 * radius_m, SMALLEST_GRID_CELL_M)
+    if scale := on_grid(cell).grid_scale():
+        groups = on_grid(scale * cell)
+    else:
+        descent = Descent(queries, materialize(targets), query_key, target_id, radius_m, on, SPACE)
+        groups = descent.to_nearest(count).salted(query_id, target_id)
+    chords = _measure(groups, partial(distance.near_chords, radius_m=radius_m, count=count), query_key, target_id)
+    arcs = chords.selectExpr(*query_key, target_id, f"{projection.arc_m('distance_m')} AS distance_m")
+    return first_rows(arcs.where(f"distance_m <= {double(radius_m)}"), query_key, ["distance_m", target_id], count)
 
 
 def nearest_anywhere(queries: DataFrame, targets: DataFrame, query_id: str, target_id: str) -> DataFrame:
@@ -231,12 +235,11 @@ def nearest_anywhere(queries: DataFrame, targets: DataFrame, query_id: str, targ
 
     The search widens for the queries that have found nothing yet, until it spans the globe.
     """
-    found, radius_m, spans_globe = [], FIRST_GLOBE_RADIUS_M, False
+    found, radius_m = [], FIRST_GLOBE_RADIUS_M
     pending = materialize(queries.select(query_id, "x", "y"))
-    targets = targets.select(target_id, "x", "y")
-    while not found or not (spans_globe or pending.isEmpty()):
+    while True:
         found.append(materialize(nearest_on_globe(pending, targets, query_id, target_id, radius_m).drop("place")))
         pending = materialize(pending.join(found[-1], query_id, "left_anti"))
-        spans_globe = radius_m > 4 * projection.MEAN_RADIUS_M
+        if radius_m > math.pi * projection.MEAN_RADIUS_M or pending.isEmpty():
+            return reduce(DataFrame.union, found).unionByName(pending.select(query_id), allowMissingColumns=True)
         radius_m *= GLOBE_RADIUS_GROWTH
-    return reduce(DataFrame.unionByName, found).unionByName(pending.select(query_id), allowMissingColumns=True)

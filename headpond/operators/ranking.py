@@ -33,7 +33,7 @@ def first_with_ties(rows: DataFrame, group: Sequence[str], order: Sequence[str])
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` per group of a value that takes a bounded number of values, from their histogram."""
+    """Per group, the ``total`` number and the ``median`` of values from a bounded set, by their histogram."""
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr("count(*) AS times"))
     ranked = histogram.selectExpr(
         "*",
@@ -41,38 +41,36 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         f"sum(times) OVER (PARTITION BY {', '.join(group)}) AS total",
     )
     middle = ranked.where("2 * up_to >= total AND 2 * (up_to - times) <= total")
-    return middle.groupBy(*group).agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
+    return middle.groupBy(*group, "total").agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
 
-def in_chunks(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+def in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``chunk``, which cuts the ordered rows into runs of about one task's share each."""
-    return materialize(rows.repartitionByRange(group, *order).selectExpr("*", "spark_partition_id() AS chunk"))
+    return materialize(rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS chunk"))
 
 
-def with_neighbours(chunked: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``previous`` and ``next`` row's ``value``.
+def with_neighbours(
+    chunked: DataFrame, group: Sequence[str], order: Sequence[str], value: str, counted: str = "true"
+) -> DataFrame:
+    """Add the ``previous`` and ``next`` row's ``value``, and ``position``: the ``counted`` rows so far in the group.
 
-    This is ``row_number``, ``lag`` and ``lead`` without a whole group in one task: the windows run within
+    This is ``lag``, ``lead`` and a running count without a whole group in one task: the windows run within
     the chunks made by :func:`in_chunks`, and one summary row per chunk carries values across the cuts.
     ``order`` must be unique within a group.
     """
     rank = f"struct({', '.join(order)})"
-    across, within = _window([group], ["chunk"]), _window([group, "chunk"], order)
-    seams = (
-        chunked.groupBy(group, "chunk")
-        .agg(F.expr("count(*) AS size"), F.expr(f"min_by({value}, {rank}) AS head"), F.expr(f"max_by({value}, {rank}) AS tail"))
-        .selectExpr(
-            group,
-            "chunk",
-            "size AS _size",
-            f"sum(size) OVER ({across}) - size AS _before",
-            f"lag(tail) OVER ({across}) AS _tail_before",
-            f"lead(head) OVER ({across}) AS _head_after",
-        )
+    across, within = _window(group, ["chunk"]), _window([*group, "chunk"], order)
+    summary = (f"count_if({counted}) AS tally", f"min_by({value}, {rank}) AS head", f"max_by({value}, {rank}) AS tail")
+    seams = chunked.groupBy(*group, "chunk").agg(*map(F.expr, summary)).selectExpr(
+        *group,
+        "chunk",
+        f"sum(tally) OVER ({across}) - tally AS _before",
+        f"lag(tail) OVER ({across}) AS _tail_before",
+        f"lead(head) OVER ({across}) AS _head_after",
     )
-    return chunked.join(seams, [group, "chunk"]).selectExpr(
-        "* EXCEPT (_size, _before, _tail_before, _head_after)",
-        f"_before + row_number() OVER ({within}) AS position",
-        f"if(row_number() OVER ({within}) = 1, _tail_before, lag({value}) OVER ({within})) AS previous",
-        f"if(row_number() OVER ({within}) = _size, _head_after, lead({value}) OVER ({within})) AS next",
+    return chunked.join(seams, [*group, "chunk"]).selectExpr(
+        "* EXCEPT (_before, _tail_before, _head_after)",
+        f"_before + count_if({counted}) OVER ({within}) AS position",
+        f"if(lag(chunk) OVER ({within}) IS NULL, _tail_before, lag({value}) OVER ({within})) AS previous",
+        f"if(lead(chunk) OVER ({within}) IS NULL, _head_after, lead({value}) OVER ({within})) AS next",
     )

@@ -1,69 +1,129 @@
-"""Narrow a distance search down to a few candidate pairs, however crowded a place is.
+"""Bring features together in bounded groups for a distance search, however crowded a place is.
 
-Queries and targets are *discs*: a centre in metres (one column per axis) and a radius ``r`` that holds the
-whole feature. Two discs bound their features' distance from below and above, so a pair can be discarded
-once another is known to be closer. The caller measures what is left exactly.
-
-Where features are sparse, each query meets all targets in reach on a grid. Where that would make too many
-pairs, targets are summarised in nested cells. Queries then descend through the summaries, and open only
-crowded cells that can still hold an answer.
+Where features are sparse, a plain grid makes the groups. Where it would make too many pairs, the targets
+are summarised in nested cells, and each query descends through the summaries: it opens only the crowded
+cells that can still hold its answer, and is sent to the few small ones that remain.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from headpond.functions.sql import double, named
+from headpond.kernels.distance import TIE_SLACK_M
 from headpond.operators.grid import PLANE, box_join
 from headpond.session import materialize
 
-# Distances tie once they are rounded to millimetres, so bounds must leave that much room.
-TIE_SLACK_M = 0.002
-DIRECT_PAIRS_PER_ROW = 32
-DIRECT_PAIRS_PER_CELL = 1_000_000
-LEAF_TARGETS = 32
+GRID_PAIRS_PER_ROW = 2_000
+GRID_PAIRS_PER_GROUP = 100_000_000
+GRID_COPIES_PER_ROW = 8
+MAX_GROUP_VERTICES = 1_000_000
+PAIRS_WORTH_A_GROUP = 200_000
+LEAF_TARGETS = 512
 BITS_PER_LEVEL = 2
-DEEPEST_LEVEL = 8
+DEEPEST_LEVEL = 10
 SMALLEST_CELL_M = 100.0
 
 
-def _length(components: Sequence[str]) -> str:
-    return "sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")"
+def with_cells(rows: DataFrame, size: float, spans: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row for each grid cell, ``cell_<axis>``, between the low and the high end of every axis."""
+    for axis, (low, high) in spans.items():
+        cells = f"sequence(floor(({low}) / {double(size)}), floor(({high}) / {double(size)}))"
+        rows = rows.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+    return rows
 
 
-def is_sparse(
-    left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = (), axes: Sequence[str] = PLANE
-) -> bool:
-    """Whether listing all pairs in reach costs only a small multiple of reading the two sides.
+@dataclass(frozen=True)
+class Groups:
+    """Two tables whose rows are to be compared within groups of equal ``key``.
 
-    The estimate uses each side's own cell counts, so it also holds for crowds in neighbouring cells.
+    ``left_weight`` is the number of vertices in a left row; a right row has one.
     """
-    cell = double(max(radius_m, SMALLEST_CELL_M))
-    cells = named({axis: f"floor({axis} / {cell})" for axis in axes})
-    both = left.selectExpr(*on, *cells, "1D AS a", "0D AS b").union(right.selectExpr(*on, *cells, "0D", "1D"))
-    counts = both.groupBy(*on, *axes).agg(F.expr("sum(a) AS a"), F.expr("sum(b) AS b"))
-    [(rows, overlap, worst)] = counts.selectExpr("sum(a + b)", "sqrt(sum(a * a) * sum(b * b))", "max(a) * max(b)").collect()
-    if not rows:
-        return True
-    return worst <= DIRECT_PAIRS_PER_CELL and math.pi * overlap <= DIRECT_PAIRS_PER_ROW * rows + DIRECT_PAIRS_PER_CELL
+
+    left: DataFrame
+    right: DataFrame
+    key: Sequence[str]
+    left_weight: str = "1"
+
+    def _sizes(self, left_copies: str = "1") -> DataFrame:
+        left = self.left.selectExpr(*self.key, "1D AS a", "0D AS b", f"{self.left_weight} AS weight", f"{left_copies} AS copies")
+        both = left.union(self.right.selectExpr(*self.key, "0D", "1D", "0", "0"))
+        return both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in ("a", "b", "weight", "copies")))
+
+    def grid_scale(self, left_copies: str = "1") -> int | None:
+        """For groups that are grid cells: by what factor to widen the cells, or None if a grid will not do.
+
+        A grid does if each cell fits a task and all together cost a bounded multiple of reading the rows.
+        Nearly empty cells are widened, because every group has a fixed cost.
+        """
+        totals = ("max(weight + b)", "max(a * b)", "sum(a * b)", "sum(a + b)", "sum(copies)", "count(*)")
+        [(heaviest, most_pairs, pairs, rows, copies, groups)] = self._sizes(left_copies).selectExpr(*totals).collect()
+        if not groups:
+            return 1
+        if (
+            heaviest > MAX_GROUP_VERTICES
+            or most_pairs > GRID_PAIRS_PER_GROUP
+            or pairs > GRID_PAIRS_PER_ROW * rows + GRID_PAIRS_PER_GROUP
+            or copies > GRID_COPIES_PER_ROW * rows
+        ):
+            return None
+        affordable = (
+            scale
+            for scale in (4, 2)
+            if heaviest * scale**2 <= MAX_GROUP_VERTICES and pairs / groups * scale**3 <= PAIRS_WORTH_A_GROUP
+        )
+        return next(affordable, 1)
+
+    def salted(self, left_id: str, right_id: str) -> Groups:
+        """Split each large group on both sides, so that every pair still meets in exactly one part."""
+        parts = {"_left_parts": "weight", "_right_parts": "b"}
+        counts = named({name: f"int(ceil({size} / {MAX_GROUP_VERTICES // 16}))" for name, size in parts.items()})
+        splits = materialize(self._sizes().where("a > 0 AND b > 0").selectExpr(*self.key, *counts))
+
+        def split(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
+            return rows.join(splits, list(self.key)).selectExpr(
+                f"* EXCEPT ({', '.join(parts)})",
+                f"int(pmod(xxhash64({id_column}), _{own}_parts)) AS {own}_part",
+                f"explode(sequence(0, _{other}_parts - 1)) AS {other}_part",
+            )
+
+        left, right = split(self.left, left_id, "left", "right"), split(self.right, right_id, "right", "left")
+        return Groups(left, right, [*self.key, "left_part", "right_part"], self.left_weight)
+
+    def apply(self, compare: Callable[[pa.Table, pa.Table], Sequence], schema: StructType) -> DataFrame:
+        """Run ``compare``, which returns the columns of ``schema``, on each group with rows on both sides."""
+        arrow_schema = to_arrow_schema(schema)
+
+        def compare_group(left: pa.Table, right: pa.Table) -> pa.Table:
+            if left.num_rows and right.num_rows:
+                return pa.table(list(compare(left, right)), schema=arrow_schema)
+            return arrow_schema.empty_table()
+
+        return self.left.groupBy(*self.key).cogroup(self.right.groupBy(*self.key)).applyInArrow(compare_group, schema)
+
+
+def _length(components: Sequence[str]) -> str:
+    return "sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")"
 
 
 @dataclass(frozen=True)
-class Search:
-    """A search for the targets within ``radius_m`` of each query. Both tables are read several times.
+class Descent:
+    """Route queries to the small groups of targets that matter to them.
 
-    In results, the columns of a query's disc are prefixed with ``q_`` and those of a target's with ``t_``.
+    Queries and targets are *discs*: a centre in metres, one column per axis, and a radius ``r`` that holds
+    the whole feature. Both tables are read several times. Their other columns are carried along.
 
     Attributes:
         query_key: the columns that identify a query. It may have one disc for each value of ``on``.
         target_id: identifies a target among those with the same ``on`` values.
-        sparse: the verdict of :func:`is_sparse`. It affects the cost only.
         on: columns in which a query and a target must be equal.
     """
 
@@ -72,124 +132,97 @@ class Search:
     query_key: Sequence[str]
     target_id: str
     radius_m: float
-    sparse: bool
     on: Sequence[str] = ()
     axes: Sequence[str] = PLANE
 
-    def shortlist(self, count: int | str = 1) -> DataFrame:
-        """Pairs that include each query's ``count`` nearest targets in reach, and all that tie with them.
-
-        ``count`` may name a column of the queries.
-        """
+    def to_nearest(self, count: int) -> Groups:
+        """Queries and targets, such that each query meets its ``count`` nearest in reach and their ties."""
         each_query = f"PARTITION BY {', '.join(self.query_key)}"
 
-        def prune(pairs: DataFrame) -> DataFrame:
-            if count == 1:
-                sure = "one_within"
-            else:
+        def prune(frontier: DataFrame) -> DataFrame:
+            sure = "one_within"
+            if count > 1:
                 running = f"sum(members) OVER ({each_query} ORDER BY all_within ROWS UNBOUNDED PRECEDING)"
-                pairs, sure = pairs.selectExpr("*", f"{running} AS _seen"), f"if(_seen >= {count}, all_within, NULL)"
+                frontier, sure = frontier.selectExpr("*", f"{running} AS seen"), f"if(seen >= {count}, all_within, NULL)"
             tighter = f"least(bound, min({sure}) OVER ({each_query}) + {double(TIE_SLACK_M)}) AS bound"
-            return pairs.selectExpr("* EXCEPT (bound)", tighter).where("none_within <= bound").drop("_seen")
+            return frontier.selectExpr("* EXCEPT (bound)", tighter).where("none_within <= bound").drop("seen")
 
-        return prune(self._pairs(prune)).drop(*self._limit_columns, "bound")
+        return self._descend(prune)
 
-    def census(self) -> tuple[DataFrame, DataFrame]:
-        """Rows of query key and ``members`` for targets surely in reach, and the pairs that are in doubt."""
+    def to_the_limit(self) -> tuple[Groups, DataFrame]:
+        """The groups that straddle each query's radius, and the ``members`` of those wholly within it."""
         in_reach = f"all_within <= {double(self.radius_m)}"
         counted = []
 
-        def set_aside(pairs: DataFrame) -> DataFrame:
-            counted.append(pairs.where(in_reach).select(*self.query_key, "members"))
-            return pairs.where(f"NOT {in_reach}")
+        def set_aside(frontier: DataFrame) -> DataFrame:
+            counted.append(frontier.where(in_reach).select(*self.query_key, "members"))
+            return frontier.where(f"NOT {in_reach}")
 
-        in_doubt = set_aside(self._pairs(set_aside)).drop(*self._limit_columns, "bound")
-        return reduce(DataFrame.union, counted), in_doubt
-
-    _limit_columns = ("members", "none_within", "one_within", "all_within")
+        return self._descend(set_aside), reduce(DataFrame.union, counted)
 
     @property
     def _cell(self) -> float:
         return max(self.radius_m, SMALLEST_CELL_M)
 
     @property
-    def _group_key(self) -> list[str]:
-        return [*self.on, "level", *(f"group_{axis}" for axis in self.axes)]
+    def _key(self) -> list[str]:
+        return [*self.on, "level", *(f"cell_{axis}" for axis in self.axes)]
 
-    @property
-    def _centres_apart(self) -> str:
-        return _length([f"q_{axis} - t_{axis}" for axis in self.axes])
-
-    def _prefixed(self, discs: DataFrame, prefix: str) -> DataFrame:
-        return discs.withColumnsRenamed({name: f"{prefix}_{name}" for name in (*self.axes, "r")})
-
-    def _with_target_limits(self, pairs: DataFrame) -> DataFrame:
-        apart = self._centres_apart
-        limits = ("1L", f"{apart} - q_r - t_r", f"{apart} + q_r + t_r", f"{apart} + q_r + t_r")
-        return pairs.selectExpr("*", *named(dict(zip(self._limit_columns, limits)))).where("none_within <= bound")
-
-    def _with_group_limits(self, pairs: DataFrame) -> DataFrame:
-        nearest = _length([f"greatest(low_{axis} - q_{axis}, q_{axis} - high_{axis}, 0D)" for axis in self.axes])
-        farthest = _length([f"greatest(q_{axis} - low_{axis}, high_{axis} - q_{axis})" for axis in self.axes])
-        summary = ["t_r", *(f"{part}_{axis}" for part in ("t", "low", "high") for axis in self.axes)]
-        return pairs.selectExpr(
-            f"* EXCEPT ({', '.join(summary)})",
-            f"{nearest} - q_r AS none_within",
-            f"{self._centres_apart} + q_r + t_r AS one_within",
-            f"{farthest} + q_r AS all_within",
-        ).where("none_within <= bound")
-
-    def _within_reach(self, others: DataFrame, low: str, high: str) -> DataFrame:
-        """Join the queries to rows whose extent on each ``{axis}`` runs from ``low`` to ``high``."""
-        reach = double(self.radius_m + TIE_SLACK_M)
-        own, grown = {}, {}
-        for axis in self.axes:
-            own |= {f"{axis}min": f"q_{axis} - q_r", f"{axis}max": f"q_{axis} + q_r"}
-            grown |= {f"{axis}min": f"{low.format(axis=axis)} - {reach}", f"{axis}max": f"{high.format(axis=axis)} + {reach}"}
-        queries = self._prefixed(self.queries, "q").selectExpr("*", f"{reach} AS bound", *named(own))
-        regions = others.selectExpr("*", *named(grown))
-        pairs = box_join(queries, regions, self.query_key, self._cell, on=self.on, axes=self.axes)
-        return pairs.drop(*own, *(f"region_{side}" for side in grown))
-
-    def _in_groups(self, targets: DataFrame, level: int) -> DataFrame:
+    def _in_cells(self, targets: DataFrame, level: int) -> DataFrame:
         finest = double(self._cell / 2 ** (BITS_PER_LEVEL * DEEPEST_LEVEL))
         shift = BITS_PER_LEVEL * (DEEPEST_LEVEL - level)
-        cells = {f"group_{axis}": f"shiftright(floor(t_{axis} / {finest}), {shift})" for axis in self.axes}
+        cells = {f"cell_{axis}": f"shiftright(floor({axis} / {finest}), {shift})" for axis in self.axes}
         return targets.drop("level", *cells).selectExpr("*", f"{level} AS level", *named(cells))
 
-    def _summarise(self, grouped: DataFrame) -> DataFrame:
-        """Per group: its extent, its size, one member's disc, and whether it is worth splitting."""
-        spread_out = " OR ".join(f"min(t_{axis}) < max(t_{axis})" for axis in self.axes)
+    def _summarise(self, targets: DataFrame) -> DataFrame:
+        """Per cell: its members' number and extent, one member's disc, and whether it is worth splitting."""
+        spread_out = " OR ".join(f"min({axis}) < max({axis})" for axis in self.axes)
         summary = {
             "members": "count(*)",
             "crowded": f"count(*) > {LEAF_TARGETS} AND ({spread_out}) AND level < {DEEPEST_LEVEL}",
-            **{f"t_{name}": f"min_by(t_{name}, {self.target_id})" for name in (*self.axes, "r")},
-            **{f"low_{axis}": f"min(t_{axis} - t_r)" for axis in self.axes},
-            **{f"high_{axis}": f"max(t_{axis} + t_r)" for axis in self.axes},
+            **{f"one_{name}": f"min_by({name}, {self.target_id})" for name in (*self.axes, "r")},
+            **{f"low_{axis}": f"min({axis} - r)" for axis in self.axes},
+            **{f"high_{axis}": f"max({axis} + r)" for axis in self.axes},
         }
-        return materialize(grouped.groupBy(*self._group_key).agg(*map(F.expr, named(summary))))
-
-    def _pairs(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Query and target pairs in reach, less those under a group that ``narrow`` discarded."""
-        targets = self._prefixed(self.targets, "t")
-        if self.sparse:
-            return self._with_target_limits(self._within_reach(targets, "t_{axis} - t_r", "t_{axis} + t_r"))
-
-        grouped = [self._in_groups(targets, 0)]
-        groups = self._summarise(grouped[0])
-        frontier = narrow(self._with_group_limits(self._within_reach(groups, "low_{axis}", "high_{axis}")))
-        leaves = []
-        while groups.where("crowded").count():
-            frontier = materialize(frontier.drop(*self._limit_columns))
-            leaves.append(frontier.where("NOT crowded"))
-            in_crowds = grouped[-1].join(groups.where("crowded"), self._group_key, "left_semi")
-            grouped.append(materialize(self._in_groups(in_crowds, len(grouped))))
-            groups = self._summarise(grouped[-1])
-            parents = {f"parent_{axis}": f"shiftright(group_{axis}, {BITS_PER_LEVEL})" for axis in self.axes}
-            opened = frontier.where("crowded").drop("crowded", "level")
-            opened = opened.withColumnsRenamed({f"group_{axis}": f"parent_{axis}" for axis in self.axes})
-            children = opened.join(groups.selectExpr("*", *named(parents)), [*self.on, *parents])
-            frontier = narrow(self._with_group_limits(children.drop(*parents)))
-        leaves.append(frontier.drop(*self._limit_columns))
-        pairs = reduce(DataFrame.unionByName, leaves).join(reduce(DataFrame.unionByName, grouped), self._group_key)
-        return self._with_target_limits(pairs.drop("crowded", *self._group_key[len(self.on) :]))
+        return materialize(targets.groupBy(*self._key).agg(*map(F.expr, named(summary))))
+
+    def _with_limits(self, frontier: DataFrame) -> DataFrame:
+        """Bound the distance from a query to none, to one and to all of a cell's members."""
+        nearest = _length([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in self.axes])
+        farthest = _length([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in self.axes])
+        summary = ["one_r", *(f"{part}_{axis}" for part in ("one", "low", "high") for axis in self.axes)]
+        return frontier.selectExpr(
+            f"* EXCEPT ({', '.join(summary)})",
+            f"{nearest} - r AS none_within",
+            f"{_length([f'{axis} - one_{axis}' for axis in self.axes])} + r + one_r AS one_within",
+            f"{farthest} + r AS all_within",
+        ).where("none_within <= bound")
+
+    def _top_cells_in_reach(self, cells: DataFrame) -> DataFrame:
+        reach = double(self.radius_m + TIE_SLACK_M)
+        own, grown = {}, {}
+        for axis in self.axes:
+            own |= {f"{axis}min": f"{axis} - r", f"{axis}max": f"{axis} + r"}
+            grown |= {f"{axis}min": f"low_{axis} - {reach}", f"{axis}max": f"high_{axis} + {reach}"}
+        queries = self.queries.selectExpr("*", f"{reach} AS bound", *named(own))
+        pairs = box_join(queries, cells.selectExpr("*", *named(grown)), self.query_key, self._cell, on=self.on, axes=self.axes)
+        return pairs.drop(*own, *(f"region_{side}" for side in grown))
+
+    def _descend(self, narrow: Callable[[DataFrame], DataFrame]) -> Groups:
+        def narrowed(pairs: DataFrame) -> DataFrame:
+            return materialize(narrow(self._with_limits(pairs)).drop("members", "none_within", "one_within", "all_within"))
+
+        parents = {f"parent_{axis}": f"shiftright(cell_{axis}, {BITS_PER_LEVEL})" for axis in self.axes}
+        targets = [self._in_cells(self.targets, 0)]
+        cells = self._summarise(targets[0])
+        frontiers = [narrowed(self._top_cells_in_reach(cells))]
+        while cells.where("crowded").count():
+            in_crowds = targets[-1].join(cells.where("crowded"), self._key, "left_semi")
+            targets.append(materialize(self._in_cells(in_crowds, len(targets))))
+            cells = self._summarise(targets[-1])
+            opened = frontiers[-1].where("crowded").drop("crowded", "level")
+            opened = opened.withColumnsRenamed({f"cell_{axis}": f"parent_{axis}" for axis in self.axes})
+            children = opened.join(cells.selectExpr("*", *named(parents)), [*self.on, *parents])
+            frontiers.append(narrowed(children.drop(*parents)))
+        routed = reduce(DataFrame.unionByName, frontiers).where("NOT crowded").drop("crowded", "bound")
+        return Groups(routed, reduce(DataFrame.unionByName, targets), self._key)

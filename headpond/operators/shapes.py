@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from headpond.functions import geometry
@@ -32,3 +34,22 @@ def edge_rows(rings: DataFrame) -> DataFrame:
     """One row for each edge of the ``ring`` column: ``edge_no`` and the vertices ``a`` and ``b``."""
     starts = rings.selectExpr("*", "posexplode(ring) AS (edge_no, a)")
     return starts.selectExpr("* EXCEPT (ring)", "ring[(edge_no + 1) % size(ring)] AS b")
+
+
+def self_crossing(rings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key`` of each ``ring`` in which two edges cross at a point strictly inside both.
+
+    Rings that one pass cannot clear have their edges paired on a grid of their own, finer for longer rings.
+    """
+    suspects = rings.selectExpr(*key, f"explode(filter(array(ring), r -> NOT {geometry.is_star_shaped('r')})) AS ring")
+    extent = "greatest(array_max(ring.x) - array_min(ring.x), array_max(ring.y) - array_min(ring.y), 1e-9)"
+    edges = edge_rows(suspects.selectExpr("*", f"{extent} / sqrt(size(ring) / 8) AS cell")).where("a != b")
+    for axis in "xy":
+        cells = f"sequence(floor(a.{axis} / cell), floor(b.{axis} / cell))"
+        edges = edges.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+    group = [*key, "cell_x", "cell_y"]
+    edges = edges.select(*group, "edge_no", "a", "b")
+    own, other = ("a.x", "a.y", "b.x", "b.y"), ("c.x", "c.y", "d.x", "d.y")
+    pairs = edges.join(edges.toDF(*group, "other_no", "c", "d").hint("merge"), group)
+    crossing = f"edge_no < other_no AND {geometry.straddle(own, other)} < 0 AND {geometry.straddle(other, own)} < 0"
+    return pairs.where(crossing).select(*key).distinct()

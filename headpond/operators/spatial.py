@@ -10,7 +10,7 @@ from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
 from headpond.operators.grid import box_join
 
-CELL_DEGREES = 1 / 16
+CELL_DEGREES = 1 / 8
 REGION_BOUNDS = tuple(f"region_{side}" for side in BOUNDS)
 
 
@@ -62,8 +62,7 @@ def meets_box(box: Sequence[str] = REGION_BOUNDS) -> str:
     west, south, east, north = box
     return f"""CASE WHEN xmax < {west} OR {east} < xmin OR ymax < {south} OR {north} < ymin THEN false
         WHEN {west} <= xmin AND xmax <= {east} AND {south} <= ymin AND ymax <= {north} THEN true
-        ELSE exists(array({geometry.outline(f'array({geometry.box_ring(*box)})')}),
-                    box -> {geometry.meets('box', 'rings')}) END"""
+        ELSE {geometry.meets(geometry.outline(f'array({geometry.box_ring(*box)})'), 'rings')} END"""
 
 
 def keep_meeting(candidates: DataFrame, shapes: DataFrame, id_column: str) -> DataFrame:
@@ -77,7 +76,7 @@ def keep_meeting(candidates: DataFrame, shapes: DataFrame, id_column: str) -> Da
     return (
         candidates.join(own, id_column)
         .join(other, "other_id")
-        .where(f"exists(array({nearby}), other -> {geometry.meets('other', 'rings')})")
+        .where(geometry.meets(nearby, "rings"))
         .selectExpr(f"least({id_column}, other_id) AS {id_column}", f"greatest({id_column}, other_id) AS other_id")
     )
 

@@ -19,7 +19,6 @@ from headpond.session import in_parallel, materialize, output_folder
 from headpond.sources import responses
 from headpond.sources.layers import scan_requests
 from headpond.sources.sinks import read_csv, write_csv, write_json, write_parquet
-from headpond.sources.tables import read_spread
 
 
 def _export(table: DataFrame, layout: Layout, out_dir: str | None) -> DataFrame:
@@ -95,7 +94,7 @@ def landed_viability_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The run log as JSON lines: per request, whether its replies allow a run, their feature counts, or why not."""
-    current = responses.with_status(responses.current(read_spread(spark, data_dir, "feature_responses")))
+    current = responses.read_current(spark, data_dir)
     log = materialize(run_log(scan_requests(spark, data_dir), responses.listed_features(current)))
     write_json(log, f"{output_folder(spark, out_dir)}/run_log")
     return log

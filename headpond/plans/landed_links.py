@@ -116,8 +116,7 @@ class LandedLinks(AreaLinks):
     @computed_once
     def field_lists(self) -> DataFrame:
         """Per request, one column for each layer with that reply's field names."""
-        by_layer = named({layer: f"max(if(layer_name = '{layer}', fields, NULL))" for layer in LAYERS})
-        return materialize(responses.field_names(self.listed).groupBy("aoi_id").agg(*map(F.expr, by_layer)))
+        return materialize(responses.fields_by_layer(self.listed))
 
     def _features(self, layer: str, id_column: str, attributes: str, *geometry: str) -> DataFrame:
         kept = self.listed.where(f"layer_name = '{layer}' AND {IS_KEPT}")

@@ -7,7 +7,7 @@ how their attributes map to table columns, is left to ``StoredLinks`` and ``Land
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +79,8 @@ class AreaLinks(ABC):
     @computed_once
     def proximity(self) -> Proximity:
         waterbodies, dams = in_parallel(self.spark, lambda: self.waterbodies, lambda: self.dams)
-        zones = link_zones(waterbodies)
-        return Proximity.in_given_zones(waterbodies, dams, self.wb_id, self.dam_id, zones, self.max_distance_m)
+        zoned = materialize(dams.select("aoi_id", self.dam_id, "x", "y").join(link_zones(waterbodies), "aoi_id"))
+        return Proximity(waterbodies, zoned, self.wb_id, self.dam_id, self.max_distance_m, scope=["aoi_id"])
 
     @computed_once
     def waterbody_counties(self) -> DataFrame:
@@ -162,13 +162,18 @@ class AreaLinks(ABC):
         first = first_row(waterbody_counties, ["aoi_id"], [self.wb_id, self.county_id])
         return self.describe(first, WATERBODY_COUNTY).select("aoi_id", self.county_id, "county_name", "county_geoid")
 
-    def viability_table(self, reuse_waterbody_counties: bool = False) -> DataFrame:
+    @computed_once
+    def viability(self) -> DataFrame:
+        """The final viability table of a run that also writes the waterbody-county table."""
+        return materialize(self._with_area_county(lambda: self.waterbody_counties))
+
+    def viability_table(self) -> DataFrame:
+        """The final viability table on its own."""
+        return self._with_area_county(self.first_waterbody_counties)
+
+    def _with_area_county(self, waterbody_counties: Callable[[], DataFrame]) -> DataFrame:
         """The draft with every dam given its area's county. An area without waterbodies keeps the dams' own."""
-        draft, counties = in_parallel(
-            self.spark,
-            self.draft_viability_table,
-            lambda: self.waterbody_counties if reuse_waterbody_counties else self.first_waterbody_counties(),
-        )
+        draft, counties = in_parallel(self.spark, self.draft_viability_table, waterbody_counties)
         chosen = self.area_counties(counties).selectExpr("aoi_id", "struct(county_name, county_geoid) AS chosen")
         columns = [
             f"if(chosen IS NULL, {name}, chosen.{name}) AS {name}" if name.startswith("county_") else name

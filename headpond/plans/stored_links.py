@@ -70,22 +70,6 @@ class StoredLayers:
     def dams(self) -> DataFrame:
         return scan_dams(self.spark, self.data_dir, "struct(* EXCEPT (dam_id, x, y)) AS dam")
 
-    def in_envelopes(self, areas: DataFrame) -> DataFrame:
-        """``aoi_id, layer_name, feature_id`` of every feature that a query for an area's envelope would return."""
-        envelopes = areas.select("aoi_id", *BOUNDS)
-        outlines = envelopes.selectExpr("*", f"array({geometry.box_ring(*BOUNDS)}) AS rings")
-        waterbodies, counties, dams = in_parallel(
-            self.spark,
-            lambda: box_join(self.waterbodies, envelopes, ["wb_id"], CELL_DEGREES, where=meets_box()),
-            lambda: meeting(outlines, self.counties, ["aoi_id"]),
-            lambda: box_join(point_boxes(self.dams), envelopes, ["dam_id"], CELL_DEGREES),
-        )
-        return (
-            waterbodies.selectExpr("aoi_id", f"'{WATERBODIES}' AS layer_name", "wb_id AS feature_id")
-            .union(counties.selectExpr("aoi_id", f"'{COUNTIES}'", "county_id"))
-            .union(dams.selectExpr("aoi_id", f"'{DAMS}'", "dam_id"))
-        )
-
 
 class StoredLinks(AreaLinks):
     """Links for some requests over :class:`StoredLayers`.
@@ -116,11 +100,29 @@ class StoredLinks(AreaLinks):
     def areas(self) -> DataFrame:
         return materialize(build_areas(self.requests))
 
+    def in_envelopes(self) -> DataFrame:
+        """``aoi_id, layer_name, feature_id`` of every feature that a query for an area's envelope would return."""
+        layers = self.layers
+        areas, *_ = in_parallel(self.spark, lambda: self.areas, lambda: layers.waterbodies, lambda: layers.counties)
+        envelopes = areas.select("aoi_id", *BOUNDS)
+        outlines = envelopes.selectExpr("*", f"array({geometry.box_ring(*BOUNDS)}) AS rings")
+        waterbodies, counties, dams = in_parallel(
+            self.spark,
+            lambda: box_join(layers.waterbodies, envelopes, ["wb_id"], CELL_DEGREES, where=meets_box()),
+            lambda: meeting(outlines, layers.counties, ["aoi_id"]),
+            lambda: box_join(point_boxes(layers.dams), envelopes, ["dam_id"], CELL_DEGREES),
+        )
+        return (
+            waterbodies.selectExpr("aoi_id", f"'{WATERBODIES}' AS layer_name", "wb_id AS feature_id")
+            .union(counties.selectExpr("aoi_id", f"'{COUNTIES}'", "county_id"))
+            .union(dams.selectExpr("aoi_id", f"'{DAMS}'", "dam_id"))
+        )
+
     @computed_once
     def log(self) -> DataFrame:
         layers = {"nhd_count": WATERBODIES, "county_count": COUNTIES, "nid_count": DAMS}
         counts = named({column: f"count_if(layer_name = '{layer}')" for column, layer in layers.items()})
-        found = self.layers.in_envelopes(self.areas).groupBy("aoi_id").agg(*map(F.expr, counts))
+        found = self.in_envelopes().groupBy("aoi_id").agg(*map(F.expr, counts))
         entries = self.requests.join(found.where("nhd_count > 0"), "aoi_id", "left").selectExpr(
             "aoi_id",
             "nhd_count IS NOT NULL AS ok",

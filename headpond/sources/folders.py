@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,14 +27,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
-def numbered_parts(spark: SparkSession, path: str, label: str) -> list[int]:
-    """The numbers N of the folders ``path/label=N``, ascending."""
-    storage, location = _locate(spark, path)
-    names = [entry.getPath().getName() for entry in storage.listStatus(location)] if storage.exists(location) else []
-    return sorted(int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}="))
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete. Fails if another writer already has."""
+    storage, location = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    storage.create(location, False).close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there already is one."""
-    storage, location = _locate(spark, path)
-    storage.create(location, False).close()
+def committed_parts(spark: SparkSession, path: str, label: str) -> list[int]:
+    """The numbers N of the committed folders ``path/label=N``, ascending."""
+    storage, pattern = _locate(spark, f"{path}/{label}=*/{COMMIT_MARKER}")
+    markers = storage.globStatus(pattern) or []
+    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)

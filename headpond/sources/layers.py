@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headpond.operators.areas import build_areas, check_requests
 from headpond.operators.shapes import located, to_shapes
 from headpond.session import materialize
-from headpond.sources.tables import DAMS, id_column, read_spread, read_table
+from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES, id_column, read_spread, read_table
 
 
 def scan_shapes(spark: SparkSession, data_dir: str, layer: str, *columns: str) -> DataFrame:
@@ -20,6 +20,20 @@ def load_shapes(spark: SparkSession, data_dir: str, layer: str, *columns: str) -
     return materialize(scan_shapes(spark, data_dir, layer, *columns))
 
 
+def read_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waterbodies and counties as one table: ``layer_name, feature_id``, ``attributes`` as JSON, and listed ``rings``."""
+    waterbodies, counties = (
+        read_spread(spark, data_dir, layer).selectExpr(
+            f"'{layer}' AS layer_name",
+            f"{id_column(layer)} AS feature_id",
+            f"to_json(struct(* EXCEPT ({id_column(layer)}, rings)), map('timeZone', 'UTC')) AS attributes",
+            "rings",
+        )
+        for layer in (WATERBODIES, COUNTIES)
+    )
+    return waterbodies.union(counties)
+
+
 def scan_dams(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The located dams: ``dam_id``, the given columns, ``x`` and ``y``."""
     return located(read_table(spark, data_dir, DAMS)).selectExpr("dam_id", *columns, "x", "y")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from headpond.functions import geometry
 from headpond.functions.sql import let, named, once
 from headpond.operators.ranking import first_row
-from headpond.sources.tables import COUNTIES, DAMS, LISTED_RINGS_TYPE, SCHEMAS, WATERBODIES, read_spread
+from headpond.sources.tables import COUNTIES, DAMS, LAYERS, LISTED_RINGS_TYPE, SCHEMAS, WATERBODIES, read_spread
 
 # The most features that a service returns for one query.
 RECORD_CAP = 5000
@@ -90,9 +90,19 @@ def attribute_texts(attributes: str) -> str:
     return f"transform_values({attributes}, (name, value) -> value.text)"
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_layers(spark: SparkSession, data_dir: str, layers: Sequence[str] | None) -> DataFrame:
+    rows = read_spread(spark, data_dir, "feature_responses")
+    return rows.where(F.col("layer_name").isin(*layers)) if layers else rows
+
+
+def read_responses(spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None) -> DataFrame:
     """Every reply once, with its status."""
-    return with_status(read_spread(spark, data_dir, "feature_responses").dropDuplicates(["response_id"]))
+    return with_status(_read_layers(spark, data_dir, layers).dropDuplicates(["response_id"]))
+
+
+def read_current(spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None) -> DataFrame:
+    """The current replies, with their status."""
+    return with_status(current(_read_layers(spark, data_dir, layers)))
 
 
 def land_as_json(responses: DataFrame, folder: str) -> None:
@@ -156,11 +166,7 @@ def listed_features(judged: DataFrame) -> DataFrame:
     return (
         judged.selectExpr("* EXCEPT (payload)", f"posexplode_outer({features}) AS (feature_no, feature)")
         .selectExpr("*", once(rings=shape))
-        .selectExpr(
-            "* EXCEPT (feature)",
-            *named(geometry.bounds("flatten(rings)")),
-            f"{_attributes('feature')} AS attributes",
-        )
+        .selectExpr("* EXCEPT (feature)", *named(geometry.bounds("flatten(rings)")), f"{_attributes('feature')} AS attributes")
         .selectExpr(
             "*",
             f"if(layer_name = '{DAMS}', xmin, NULL) AS x",
@@ -172,13 +178,19 @@ def listed_features(judged: DataFrame) -> DataFrame:
 
 def kept_features(judged: DataFrame) -> DataFrame:
     """The features with a shape, of the good replies."""
-    return listed_features(judged.where(IS_GOOD).select(*RESPONSE_COLUMNS, "status", "payload")).where(IS_KEPT).drop("status")
+    return listed_features(judged.where(IS_GOOD)).where(IS_KEPT)
+
+
+def feature_table(kept: DataFrame) -> DataFrame:
+    """Kept features in the form in which they are stored, with their attributes as texts by name."""
+    attributes = f"{attribute_texts('attributes')} AS attributes"
+    return kept.selectExpr(*RESPONSE_COLUMNS, "feature_no", "object_id", attributes, "rings", "x", "y", *geometry.BOUNDS)
 
 
-def field_statistics(listed: DataFrame, group: Sequence[str] = RESPONSE_COLUMNS) -> DataFrame:
+def field_statistics(listed: DataFrame) -> DataFrame:
     """Per reply, ``fields``: the attribute names of its kept features in order of first appearance, with counts."""
     attributes = listed.selectExpr(
-        *group, "feature_no", f"posexplode_outer(if({IS_KEPT}, attributes, NULL)) AS (place, field_name, value)"
+        *RESPONSE_COLUMNS, "feature_no", f"posexplode_outer(if({IS_KEPT}, attributes, NULL)) AS (place, field_name, value)"
     )
     counts = {
         "first_seen": "min(shiftleft(bigint(feature_no), 32) + place)",
@@ -187,11 +199,17 @@ def field_statistics(listed: DataFrame, group: Sequence[str] = RESPONSE_COLUMNS)
         "number_count": "count_if(value.kind = 'number')",
         "text_count": "count_if(value.kind = 'text')",
     }
-    per_field = attributes.groupBy(*group, "field_name").agg(*map(F.expr, named(counts)))
+    per_field = attributes.groupBy(*RESPONSE_COLUMNS, "field_name").agg(*map(F.expr, named(counts)))
     entry = f"if(field_name IS NULL, NULL, struct({', '.join(counts)}, field_name))"
-    return per_field.groupBy(*group).agg(F.expr(f"sort_array(collect_list({entry})) AS fields"))
+    return per_field.groupBy(*RESPONSE_COLUMNS).agg(F.expr(f"sort_array(collect_list({entry})) AS fields"))
 
 
 def field_names(listed: DataFrame) -> DataFrame:
     """Per good reply, the names of its ``fields`` in order."""
     return field_statistics(listed.where(IS_GOOD)).selectExpr(*RESPONSE_COLUMNS, "fields.field_name AS fields")
+
+
+def fields_by_layer(listed: DataFrame) -> DataFrame:
+    """For current replies: per request, a column for each layer with its field names, null unless it is good."""
+    by_layer = named({layer: f"max(if(layer_name = '{layer}', fields, NULL))" for layer in LAYERS})
+    return field_names(listed).groupBy("aoi_id").agg(*map(F.expr, by_layer))

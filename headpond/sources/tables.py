@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headpond.sources import folders
 
@@ -64,3 +68,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = f"{data_dir}/{name}.parquet"
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if folders.is_file(spark, path) else path)
+
+
+def split_by_time(rows: DataFrame, column: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+    """All rows as consecutive periods: before the first cutoff, between two, and from the last one on."""
+    period = sum(((F.col(column) >= F.lit(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
+    return [rows.where(period == number) for number in range(len(cutoffs) + 1)]
