@@ -114,6 +114,6 @@ def density_clusters(points: DataFrame, id_column: str, radius_m: float, min_nei
     clusters = materialize(_core_clusters(cores, radius_m))
     # A point that is no core has so few neighbours that its list is complete.
     reached = nearest.join(clusters, "point", "left_anti").join(clusters.withColumnRenamed("point", "other"), "other")
-    edges = first_row(reached, ["point"], ["place"]).selectExpr("point", "cluster_id", "'edge' AS role")
+    edges = first_row(reached.drop("place"), ["point"], ["distance_m", "other"]).selectExpr("point", "cluster_id", "'edge' AS role")
     roles = edges.union(clusters.selectExpr("point", "cluster_id", "'core'")).withColumnRenamed("point", id_column)
     return points.join(roles, id_column, "left").fillna("alone", "role")

@@ -29,7 +29,7 @@ REPLY_SCHEMA = "features array<string>"
 ATTRIBUTE_TEXT_SCHEMA = "attributes map<string, string>"
 ATTRIBUTE_VALUE_SCHEMA = "attributes map<string, variant>"
 POLYGON_SCHEMA = f"geometry struct<rings: {LISTED_RINGS_TYPE}>, unread string"
-POLYGON_TEXT_SCHEMA = "geometry struct<rings: array<string>>"
+LOOSE_GEOMETRY_SCHEMA = "geometry variant"
 POINT_SCHEMA = "geometry struct<x: variant, y: variant>"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
@@ -66,11 +66,9 @@ def _attributes(feature: str) -> str:
 
 
 def _listed_rings(feature: str) -> str:
-    """Rings that do not fit the schema are read one by one, so that a bad ring spoils no other."""
-    ring = """if(ring RLIKE '["{tf]', NULL, try_variant_get(try_parse_json(ring), '$', 'array<array<double>>'))"""
-    scrubbed = r"""regexp_replace(ring, r'"(?:[^"\\]++|\\.)*+"(?!:)|true|false', 'null')"""
-    one_by_one = f"""transform(
-        transform({_parse(feature, POLYGON_TEXT_SCHEMA)}.geometry.rings, ring -> {scrubbed}), ring -> {ring})"""
+    """Rings that do not fit the schema are read value by value, so that a bad ring spoils no other."""
+    loose = f"try_variant_get({_parse(feature, LOOSE_GEOMETRY_SCHEMA)}.geometry, '$.rings', 'array<array<array<variant>>>')"
+    one_by_one = f"transform({loose}, ring -> transform(ring, vertex -> transform(vertex, value -> {_number('value')})))"
     return let("typed", _parse(feature, POLYGON_SCHEMA), f"if(typed.unread IS NULL, typed.geometry.rings, {one_by_one})")
 
 
