@@ -13,7 +13,7 @@ from headpond.kernels.utm import to_metres
 METRE_DECIMALS = 3
 # Distances tie once they are rounded to millimetres, so bounds on them must leave that much room.
 TIE_SLACK_M = 0.002
-_BLOCK = 2**17
+_BLOCK = 2**16
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -23,27 +23,28 @@ def _blocks(rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _cutoff(squared: np.ndarray, count: int, axis: int, radius_m: float) -> np.ndarray:
-    """The square of the ``count``-th least distance along an axis, or of the radius if that is less."""
-    if count > squared.shape[axis]:
-        return (radius_m + TIE_SLACK_M) ** 2
-    reached = np.partition(squared, count - 1, axis).take([count - 1], axis) if count > 1 else squared
-    return (np.fmin(np.sqrt(np.fmin.reduce(reached, axis, keepdims=True)), radius_m) + TIE_SLACK_M) ** 2
+def _cutoff(distances: np.ndarray, count: int, axis: int, radius_m: float) -> np.ndarray:
+    """For each entry, the ``count``-th least distance along an axis, or the radius if that is less."""
+    reached = radius_m
+    if count <= distances.shape[axis]:
+        ranked = np.partition(distances, count - 1, axis).take([count - 1], axis) if count > 1 else distances
+        reached = np.fmin.reduce(ranked, axis, keepdims=True, initial=radius_m)
+    return np.broadcast_to(reached + TIE_SLACK_M, distances.shape)
 
 
 class _Zone:
     """A group's shapes and those of its points that are measured in one projected system."""
 
     def __init__(self, shapes: pa.Table, points: pa.Table, srid: int):
-        self.point_rows = np.flatnonzero(np.asarray(points["srid"]) == srid)
+        self.point_rows = np.flatnonzero(points["srid"].to_numpy() == srid)
         self.degrees = positions(points["x"], points["y"])[self.point_rows]
-        self.window = [np.asarray(shapes[side])[:, None] for side in ("west", "south", "east", "north")]
+        self.windows = np.stack([shapes[side].to_numpy() for side in ("west", "south", "east", "north")])
         self.shapes = Shapes.from_arrow(shapes["rings"])
+        self.first, self.sizes = self.shapes.vertex_starts[:-1], np.diff(self.shapes.vertex_starts)
         metres = to_metres(np.concatenate([self.degrees, self.shapes.vertices]), srid)
-        self.points, self.vertices = np.split(metres, [len(self.degrees)])
-        first, xy = self.shapes.vertex_starts[:-1], np.stack([self.vertices.real, self.vertices.imag])
-        self.low, self.high = np.minimum.reduceat(xy, first, 1), np.maximum.reduceat(xy, first, 1)
-        self.anchor = xy[:, first]
+        self.points, self.vertices = metres[: len(self.degrees)], metres[len(self.degrees) :]
+        self.centres = np.add.reduceat(self.vertices, self.first) / self.sizes
+        self.radii = np.maximum.reduceat(abs(self.vertices - np.repeat(self.centres, self.sizes)), self.first)
         following = np.arange(1, len(self.vertices) + 1)
         following[self.shapes.ring_starts[1:] - 1] = self.shapes.ring_starts[:-1]
         self.edge_ends = self.vertices[following]
@@ -51,22 +52,17 @@ class _Zone:
         self.opens_ring[self.shapes.ring_starts[:-1]] = True
 
     def limits(self, shapes: slice, points: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Squared lower and upper bounds, shapes by points; infinite for a point outside a shape's window."""
-        lower = upper = 0.0
-        for axis, at in enumerate((self.points.real[points], self.points.imag[points])):
-            lower = lower + (np.clip(at, self.low[axis, shapes, None], self.high[axis, shapes, None]) - at) ** 2
-            upper = upper + (self.anchor[axis, shapes, None] - at) ** 2
-        west, south, east, north = (side[shapes] for side in self.window)
-        x, y = self.degrees.real[points], self.degrees.imag[points]
-        elsewhere = (x < west) | (x >= east) | (y < south) | (y >= north)
-        lower[elsewhere] = upper[elsewhere] = np.inf
-        return lower, upper
+        """Lower and upper bounds on distances, shapes by points; infinite for a point outside a shape's window."""
+        centres, at, windows = self.centres[shapes, None], self.points[points], self.windows[:, shapes]
+        apart = np.sqrt((centres.real - at.real) ** 2 + (centres.imag - at.imag) ** 2)
+        shared = np.isfinite(windows).any(0)
+        (west, south, east, north), x, y = windows[:, shared, None], self.degrees.real[points], self.degrees.imag[points]
+        apart[shared] += np.where((x < west) | (x >= east) | (y < south) | (y >= north), np.inf, 0)
+        return apart - self.radii[shapes, None], apart + self.radii[shapes, None]
 
     def measure(self, shapes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The rounded distance of each listed pair: 0 if a ring covers the point, else to the nearest edge."""
-        vertex_starts = self.shapes.vertex_starts
-        first, size = vertex_starts[shapes], np.diff(vertex_starts)[shapes]
-        distances = np.empty(len(shapes))
+        first, size, distances = self.first[shapes], self.sizes[shapes], np.empty(len(shapes))
         cuts = np.flatnonzero(np.diff(np.cumsum(size) // _BLOCK, prepend=-1))
         for part in map(slice, cuts, [*cuts[1:], None]):
             runs = starts(size[part])
@@ -76,7 +72,7 @@ class _Zone:
             a, b = self.vertices[edge] - origin, self.edge_ends[edge] - origin
             step = b - a
             product = a.conj() * step
-            closest = a + np.clip(-product.real / np.maximum(step.real**2 + step.imag**2, 1e-300), 0, 1) * step
+            closest = a + np.clip(-product.real / np.maximum(step.real**2 + step.imag**2, 1e-200), 0, 1) * step
             gaps = np.minimum.reduceat(closest.real**2 + closest.imag**2, runs[:-1])
             passes_east = ((a.imag > 0) != (b.imag > 0)) & ((product.imag > 0) == (step.imag > 0))
             rings = np.flatnonzero(self.opens_ring[edge])
@@ -86,21 +82,20 @@ class _Zone:
 
 
 def _zones(shapes: pa.Table, points: pa.Table) -> Iterator[_Zone]:
-    return (_Zone(shapes, points, srid) for srid in np.unique(np.asarray(points["srid"])))
+    return (_Zone(shapes, points, srid) for srid in points["srid"].unique().to_pylist())
 
 
 def near_pairs(shapes: pa.Table, points: pa.Table, radius_m: float, count: int, per_shape: bool) -> Iterator[Pairs]:
-    """Shape rows, point rows and distances that include the ``count`` nearest of each shape, or of each point."""
+    """Shape rows, point rows and distances of the ``count`` nearest of each shape, or of each point, with ties."""
     for zone in _zones(shapes, points):
         sizes = (len(shapes), len(zone.points))
         for block in _blocks(*(sizes if per_shape else sizes[::-1])):
             rows, columns = (block, slice(0, None)) if per_shape else (slice(0, None), block)
             lower, upper = zone.limits(rows, columns)
             shape, point = np.nonzero(lower <= _cutoff(upper, count, int(per_shape), radius_m))
-            shape, point = shape + rows.start, point + columns.start
-            distances = zone.measure(shape, point)
-            near = distances <= radius_m
-            yield shape[near], zone.point_rows[point[near]], distances[near]
+            upper[shape, point] = distances = zone.measure(shape + rows.start, point + columns.start)
+            near = distances <= np.minimum(_cutoff(upper, count, int(per_shape), radius_m)[shape, point], radius_m)
+            yield shape[near] + rows.start, zone.point_rows[point[near] + columns.start], distances[near]
 
 
 def reach_counts(shapes: pa.Table, points: pa.Table, radius_m: float) -> np.ndarray:
@@ -109,17 +104,17 @@ def reach_counts(shapes: pa.Table, points: pa.Table, radius_m: float) -> np.ndar
     for zone in _zones(shapes, points):
         for block in _blocks(len(shapes), len(zone.points)):
             lower, upper = zone.limits(block, slice(None))
-            in_reach = upper <= radius_m**2
-            shape, point = np.nonzero(~in_reach & (lower <= (radius_m + TIE_SLACK_M) ** 2))
+            in_reach = upper <= radius_m
+            shape, point = np.nonzero(~in_reach & (lower <= radius_m + TIE_SLACK_M))
             in_reach[shape, point] = zone.measure(shape + block.start, point) <= radius_m
             counts[block] += in_reach.sum(1)
     return counts
 
 
 def near_chords(queries: pa.Table, targets: pa.Table, radius_m: float, count: int) -> Iterator[Pairs]:
-    """Query rows, target rows and straight distances in space that include each query's ``count`` nearest."""
-    own, other = ([np.asarray(table[axis]) for axis in "xyz"] for table in (queries, targets))
+    """Query rows, target rows and straight distances in space of each query's ``count`` nearest, with ties."""
+    own, other = ([table[axis].to_numpy() for axis in "xyz"] for table in (queries, targets))
     for block in _blocks(len(queries), len(targets)):
-        squared = sum((a[block, None] - b) ** 2 for a, b in zip(own, other))
-        query, target = np.nonzero(squared <= _cutoff(squared, count, 1, radius_m))
-        yield query + block.start, target, np.sqrt(squared[query, target])
+        chords = np.sqrt(sum((a[block, None] - b) ** 2 for a, b in zip(own, other)))
+        query, target = np.nonzero(chords <= _cutoff(chords, count, 1, radius_m))
+        yield query + block.start, target, chords[query, target]

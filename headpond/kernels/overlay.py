@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 Point = tuple[float, float]
 Loop = list[Point]
 Segment = tuple[Point, Point]
@@ -59,8 +61,11 @@ def _stops(edges: set[Segment]) -> dict[Segment, set[Point]]:
         for c, d, other_south, other_north in open_edges:
             if other_south > north or other_north < south:
                 continue
-            at_a, at_b, at_c, at_d = _turn(c, d, a), _turn(c, d, b), _turn(a, b, c), _turn(a, b, d)
-            if at_a * at_b < 0 and at_c * at_d < 0:
+            at_a, at_b = _turn(c, d, a), _turn(c, d, b)
+            if (at_a > 0 and at_b > 0) or (at_a < 0 and at_b < 0):
+                continue
+            at_c, at_d = _turn(a, b, c), _turn(a, b, d)
+            if at_a and at_b and at_c * at_d < 0:
                 crossing = tuple((at_a * end - at_b * start) // (at_a - at_b) for start, end in zip(a, b))
                 stops[a, b].add(crossing)
                 stops[c, d].add(crossing)
@@ -88,6 +93,8 @@ def _overlay(regions: Sequence[list[Loop]]) -> dict[Segment, Piece]:
             net[number] = net.get(number, 0) + (p < q) - (q < p)
             walk.append((p, q))
     degree = Counter(point for segment in passes for point in segment)
+    segments = list(passes)
+    west, east = np.array([(float(p[0]), float(q[0])) for p, q in segments]).reshape(-1, 2).T
     pieces, before = {}, None
     for p, q in walk:
         segment = min(p, q), max(p, q)
@@ -99,7 +106,8 @@ def _overlay(regions: Sequence[list[Loop]]) -> dict[Segment, Piece]:
                     left, right = right, left
             else:
                 middle = p[0] + q[0], p[1] + q[1]
-                below = [net for other, net in passes.items() if _passes_below(other, middle)]
+                spanning = np.flatnonzero((west <= middle[0] / 2) & (middle[0] / 2 <= east)).tolist()
+                below = [passes[segments[i]] for i in spanning if _passes_below(segments[i], middle)]
                 right = tuple(sum(net.get(number, 0) for net in below) for number in range(len(regions)))
                 left = tuple(winding + passes[segment].get(number, 0) for number, winding in enumerate(right))
             pieces[segment] = Piece(left, right, frozenset(passes[segment]))

@@ -2,81 +2,100 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headpond.operators.nearest import Proximity
-from headpond.operators.ranking import first_rows
-from headpond.session import stage
+from headpond.session import materialize, stage
 
 FIRST_LIST_LENGTH = 16
 LIST_GROWTH = 8
-# A shape's later pairs wait for a later pass, so that a much wanted shape fills no task.
-SHAPE_PAIRS_PER_PASS = 1000
+PAIRS_PER_PART = 2_000_000
 
 _ORDER = ("distance_m", "shape", "point")
+# Cutting by place settles most pairs at once. Cutting by order gets through rivals that all share one place.
+_CUTS = (("floor(x * 8)", "y", "point"), ("floor(x)", "floor(y)", *_ORDER))
 
 
-def _surely_accepted(pairs: DataFrame) -> DataFrame:
-    """Run the greedy rule within neighbourhoods, and keep what no other neighbourhood could change.
+def _with_fences(parted: DataFrame) -> DataFrame:
+    """Add to each part, for each of its points and shapes, that side's earliest pair in any other part."""
+    sides = parted.selectExpr("part", *_ORDER, "stack(2, 'shape', shape, 'point', point) AS (fenced, id)")
+    earliest = sides.groupBy("fenced", "id", "part").agg(F.expr(f"min(struct({', '.join(_ORDER)})) AS pair"))
+    ranking = "PARTITION BY fenced, id ORDER BY pair"
+    elsewhere = f"if(row_number() OVER ({ranking}) = 1, lead(pair) OVER ({ranking}), first(pair) OVER ({ranking}))"
+    fences = earliest.selectExpr("part", "fenced", f"{elsewhere} AS pair").where("pair IS NOT NULL")
+    return parted.unionByName(fences.select("part", "fenced", "pair.*"))
 
-    A pair is sure if every earlier pair of its point and of its shape was seen to be refused. The earliest
-    pair of all always is, so each pass makes progress.
+
+def _surely_accepted(pairs: DataFrame, parts: int, cut: tuple[str, ...]) -> DataFrame:
+    """Run the greedy rule within bounded parts, and keep what no other part could change.
+
+    A side is in doubt from its earliest pair in another part on, and so is whatever it could then take.
+    The earliest pair of all is never in doubt, so each pass makes progress.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_shapes, taken_points, shape_refusals, point_refusals = set(), set(), Counter(), Counter()
+        taken_shapes, taken_points, doubtful = set(), set(), {"shape": set(), "point": set()}
         for batch in batches:
             accepted = []
-            columns = (batch[name].to_numpy().tolist() for name in ("shape", "point", "place", "point_place"))
-            for row, (shape, point, shape_place, point_place) in enumerate(zip(*columns)):
-                if shape in taken_shapes or point in taken_points:
-                    shape_refusals[shape] += 1
-                    point_refusals[point] += 1
-                elif shape_refusals[shape] + 1 == shape_place and point_refusals[point] + 1 == point_place:
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("shape", "point", "fenced"))
+            for row, (shape, point, fenced) in enumerate(zip(*columns)):
+                if fenced:
+                    doubtful[fenced].add(shape if fenced == "shape" else point)
+                elif shape in taken_shapes or point in taken_points:
+                    continue
+                elif shape in doubtful["shape"] or point in doubtful["point"]:
+                    doubtful["shape"].add(shape)
+                    doubtful["point"].add(point)
+                else:
                     taken_shapes.add(shape)
                     taken_points.add(point)
                     accepted.append(row)
             yield batch.take(pa.array(accepted, pa.int64()))
 
-    ranked = pairs.selectExpr("*", f"row_number() OVER (PARTITION BY point ORDER BY {', '.join(_ORDER)}) AS point_place")
-    ranked = first_rows(ranked, ["shape"], _ORDER, SHAPE_PAIRS_PER_PASS)
-    nearby = ranked.repartitionByRange(F.expr("floor(x)"), "y", "point").sortWithinPartitions(*_ORDER)
-    return nearby.mapInArrow(settle, ranked.schema).drop("place", "point_place")
+    ranged = pairs.repartitionByRange(parts, *map(F.expr, cut))
+    parted = ranged.selectExpr(*_ORDER, "spark_partition_id() AS part", "string(NULL) AS fenced")
+    if parts > 1:
+        parted = _with_fences(materialize(parted)).repartitionById(parts, "part")
+    return parted.sortWithinPartitions(*_ORDER).mapInArrow(settle, parted.schema).select(*_ORDER)
 
 
 def _greedy(pairs: DataFrame) -> DataFrame:
     """The pairs that the greedy rule accepts among those listed."""
     accepted = []
-    while not (accepted and pairs.isEmpty()):
-        accepted.append(stage(_surely_accepted(pairs)))
+    for cut in cycle(_CUTS):
+        parts = max(1, math.ceil(pairs.count() / PAIRS_PER_PART))
+        accepted.append(stage(_surely_accepted(pairs, parts, cut)))
+        if parts == 1:
+            break
         pairs = stage(pairs.join(accepted[-1], "point", "left_anti").join(accepted[-1], "shape", "left_anti"))
-    return reduce(DataFrame.unionByName, accepted)
+    return reduce(DataFrame.union, accepted)
 
 
-def match_closest_first(shapes: DataFrame, points: DataFrame, shape_id: str, point_id: str, radius_m: float) -> DataFrame:
+def match_closest_first(
+    shapes: DataFrame, points: DataFrame, shape_id: str, point_id: str, radius_m: float
+) -> DataFrame:
     """Of all pairs in reach, ordered by distance, shape and point, those whose two sides are still free.
 
     Each point first lists only its few nearest shapes. Later pairs cannot matter to a point that is matched
     within its list; one that runs out gets a longer list, until none does. ``choice`` is the accepted pair's
     place in its point's list.
     """
-    waiting, length, pairs = points, FIRST_LIST_LENGTH, None
+    shapes = shapes.withColumnRenamed(shape_id, "shape")
+    waiting, length, pairs = points.selectExpr(f"{point_id} AS point", "x", "y"), FIRST_LIST_LENGTH, None
     while True:
-        lists = Proximity(shapes, waiting, shape_id, point_id, radius_m).first_shapes(length).join(waiting, point_id)
-        lists = lists.selectExpr(
-            f"{shape_id} AS shape", f"{point_id} AS point", "distance_m", "place AS choice", f"place = {length} AS ends_list", "x", "y"
-        )
-        if pairs is not None:
-            lists = lists.unionByName(pairs.join(waiting.selectExpr(f"{point_id} AS point"), "point", "left_anti"))
-        pairs = stage(lists)
+        lists = Proximity(shapes, waiting, "shape", "point", radius_m).first_shapes(length)
+        lists = lists.join(waiting, "point").selectExpr("*", f"place = {length} AS ends_list")
+        pairs = stage(lists if pairs is None else lists.unionByName(pairs.join(waiting, "point", "left_anti")))
         accepted = _greedy(pairs)
-        ran_out = pairs.where("ends_list").join(accepted, "point", "left_anti")
-        waiting, length = stage(ran_out.selectExpr(f"point AS {point_id}", "x", "y")), length * LIST_GROWTH
-        if waiting.isEmpty():
-            return accepted.selectExpr(f"point AS {point_id}", f"shape AS {shape_id}", "distance_m", "choice")
+        waiting = stage(pairs.where("ends_list").join(accepted, "point", "left_anti").select("point", "x", "y"))
+        if not (rivals := waiting.count()):
+            matched = pairs.join(accepted, ["point", "shape"], "left_semi")
+            return matched.selectExpr(f"point AS {point_id}", f"shape AS {shape_id}", "distance_m", "place AS choice")
+        length = min(LIST_GROWTH * length, 2 * length + rivals)

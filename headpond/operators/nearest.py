@@ -22,7 +22,7 @@ from headpond.functions.sql import double, named, once
 from headpond.kernels import distance
 from headpond.operators.grid import SPACE
 from headpond.operators.ranking import first_rows, first_with_ties
-from headpond.operators.search import Descent, Groups, with_cells
+from headpond.operators.search import Descent, GridFit, Groups, with_cells
 from headpond.operators.shapes import located, with_bounds
 from headpond.session import computed_once, in_parallel, materialize
 
@@ -36,15 +36,15 @@ _WHOLE_WINDOW = {"west": "double('-inf')", "south": "double('-inf')", "east": "d
 
 
 def _measure(
-    groups: Groups, find: Callable[..., Iterator[distance.Pairs]], left: Sequence[str], right_id: str
+    groups: Groups, find: Callable[..., Iterator[distance.Pairs]], left: Sequence[str], right: Sequence[str]
 ) -> DataFrame:
-    """The ``left`` columns, ``right_id`` and ``distance_m`` of the pairs that ``find`` lists in each group."""
+    """The ``left`` and ``right`` columns and ``distance_m`` of the pairs that ``find`` lists in each group."""
 
     def list_pairs(left_rows: pa.Table, right_rows: pa.Table) -> list:
         own, other, distances = map(np.concatenate, zip(*find(left_rows, right_rows)))
-        return [*(left_rows[name].take(own) for name in left), right_rows[right_id].take(other), distances]
+        return [*(left_rows[name].take(own) for name in left), *(right_rows[name].take(other) for name in right), distances]
 
-    fields = [*(groups.left.schema[name] for name in left), groups.right.schema[right_id]]
+    fields = [*(groups.left.schema[name] for name in left), *(groups.right.schema[name] for name in right)]
     return groups.apply(list_pairs, StructType(fields).add("distance_m", "double").toNullable())
 
 
@@ -64,7 +64,7 @@ class Proximity:
 
     A distance is measured in the point's projected system, to the nearest ground that the shape covers.
     It is rounded to millimetres; equal distances tie and the limit is included. Results have the ``scope``
-    columns, both ids and ``distance_m``.
+    columns, both ids, ``srid`` and ``distance_m``.
 
     Args:
         shapes: ``shape_id``, ``rings`` and bounds. It is read several times.
@@ -116,7 +116,7 @@ class Proximity:
     def points_in_reach(self) -> DataFrame:
         """The number of points ``in_reach`` of each shape that has any."""
         key, radius_m = self.shape_key, self.radius_m
-        if self._grid_cell:
+        if self._grid:
             groups, counted = self._grid_groups(self.points), []
         else:
             routed, in_bulk = self._descent(self.points, per_shape=True).to_the_limit()
@@ -130,41 +130,47 @@ class Proximity:
         return counts.where("members > 0").groupBy(*key).agg(F.expr("sum(members) AS in_reach"))
 
     def _candidates(self, points: DataFrame, count: int, per_shape: bool) -> DataFrame:
-        if self._grid_cell:
+        if self._grid:
             groups = self._grid_groups(points)
         else:
             routed = self._descent(points, per_shape).to_nearest(count)
             sides = (routed.left, routed.right) if per_shape else (routed.right, routed.left)
             groups = self._with_geometry(*sides, routed.key)
         find = partial(distance.near_pairs, radius_m=self.radius_m, count=count, per_shape=per_shape)
-        return _measure(groups, find, self.shape_key, self.point_id)
+        return _measure(groups, find, self.shape_key, [self.point_id, "srid"])
 
     def _in_cells_reached(self, points: DataFrame, size: float) -> DataFrame:
         run, rise = projection.degrees_within(self.radius_m + distance.TIE_SLACK_M, "y")
         return with_cells(points, size, {"x": (f"x - {run}", f"x + {run}"), "y": (f"y - {rise}", f"y + {rise}")})
 
+    @property
+    def _cell_degrees(self) -> float:
+        """A power of two, so that the edges of cells are exact."""
+        metres = max(2 * self.radius_m, SMALLEST_GRID_CELL_M)
+        return 2.0 ** math.ceil(math.log2(metres / projection.SHORTEST_DEGREE_M))
+
     @computed_once
-    def _grid_cell(self) -> float | None:
-        """The grid's cell in degrees, a power of two so that its edges are exact; None if it is too crowded."""
-        size = 2.0 ** math.ceil(math.log2(max(2 * self.radius_m, SMALLEST_GRID_CELL_M) / projection.SHORTEST_DEGREE_M))
-        cell = double(size)
+    def _grid(self) -> GridFit | None:
+        cell = double(self._cell_degrees)
         corners = self.shapes.selectExpr("*", f"floor(xmin / {cell}) AS cell_x", f"floor(ymin / {cell}) AS cell_y")
-        groups = Groups(corners, self._in_cells_reached(self.points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)
-        scale = groups.grid_scale(f"(floor(xmax / {cell}) - cell_x + 1) * (floor(ymax / {cell}) - cell_y + 1)")
-        return scale and scale * size
+        reaching = self._in_cells_reached(self.points, self._cell_degrees)
+        groups = Groups(corners, reaching, [*self.scope, "cell_x", "cell_y"], _VERTICES)
+        return groups.fit_grid(f"(floor(xmax / {cell}) - cell_x + 1) * (floor(ymax / {cell}) - cell_y + 1)")
 
     def _grid_groups(self, points: DataFrame) -> Groups:
         """Shapes go to the cells that they touch and points to those that they reach.
 
         A shape in several cells answers in each for a different window of points, so no pair comes twice.
         """
-        cell, window = double(self._grid_cell), {}
+        size = self._grid.scale * self._cell_degrees
+        cell, window = double(size), {}
         for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
             window[low] = f"if({axis}min < cell_{axis} * {cell}, cell_{axis} * {cell}, {_WHOLE_WINDOW[low]})"
             window[high] = f"if({axis}max >= (cell_{axis} + 1) * {cell}, (cell_{axis} + 1) * {cell}, {_WHOLE_WINDOW[high]})"
-        shapes = with_cells(self.shapes, self._grid_cell, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
+        shapes = with_cells(self.shapes, size, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
         shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
-        return Groups(shapes, self._in_cells_reached(points, self._grid_cell), [*self.scope, "cell_x", "cell_y"])
+        groups = Groups(shapes, self._in_cells_reached(points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)
+        return groups.salted(self.shape_id, self.point_id) if self._grid.needs_salt else groups
 
     @computed_once
     def _shape_discs(self) -> DataFrame:
@@ -220,12 +226,12 @@ def nearest_on_globe(
         )
 
     cell = max(2 * radius_m, SMALLEST_GRID_CELL_M)
-    if scale := on_grid(cell).grid_scale():
-        groups = on_grid(scale * cell)
+    if grid := on_grid(cell).fit_grid():
+        groups = on_grid(cell).salted(query_id, target_id) if grid.needs_salt else on_grid(grid.scale * cell)
     else:
         descent = Descent(queries, materialize(targets), query_key, target_id, radius_m, on, SPACE)
         groups = descent.to_nearest(count).salted(query_id, target_id)
-    chords = _measure(groups, partial(distance.near_chords, radius_m=radius_m, count=count), query_key, target_id)
+    chords = _measure(groups, partial(distance.near_chords, radius_m=radius_m, count=count), query_key, [target_id])
     arcs = chords.selectExpr(*query_key, target_id, f"{projection.arc_m('distance_m')} AS distance_m")
     return first_rows(arcs.where(f"distance_m <= {double(radius_m)}"), query_key, ["distance_m", target_id], count)
 

@@ -23,10 +23,12 @@ from headpond.operators.grid import PLANE, box_join
 from headpond.session import materialize
 
 GRID_PAIRS_PER_ROW = 2_000
-GRID_PAIRS_PER_GROUP = 100_000_000
 GRID_COPIES_PER_ROW = 8
+MAX_GROUP_PAIRS = 20_000_000
 MAX_GROUP_VERTICES = 1_000_000
-PAIRS_WORTH_A_GROUP = 200_000
+PAIRS_WORTH_A_GROUP = 100_000
+VERTICES_PER_PART = 20_000
+POINTS_PER_PART = 2_000
 LEAF_TARGETS = 512
 BITS_PER_LEVEL = 2
 DEEPEST_LEVEL = 10
@@ -41,6 +43,14 @@ def with_cells(rows: DataFrame, size: float, spans: Mapping[str, tuple[str, str]
     return rows
 
 
+@dataclass(frozen=True)
+class GridFit:
+    """Nearly empty cells are widened by ``scale``, since each group has a fixed cost; overfull ones are salted."""
+
+    scale: int = 1
+    needs_salt: bool = False
+
+
 @dataclass(frozen=True)
 class Groups:
     """Two tables whose rows are to be compared within groups of equal ``key``.
@@ -58,34 +68,24 @@ class Groups:
         both = left.union(self.right.selectExpr(*self.key, "0D", "1D", "0", "0"))
         return both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in ("a", "b", "weight", "copies")))
 
-    def grid_scale(self, left_copies: str = "1") -> int | None:
-        """For groups that are grid cells: by what factor to widen the cells, or None if a grid will not do.
-
-        A grid does if each cell fits a task and all together cost a bounded multiple of reading the rows.
-        Nearly empty cells are widened, because every group has a fixed cost.
-        """
+    def fit_grid(self, left_copies: str = "1") -> GridFit | None:
+        """For groups that are grid cells: how to use the grid, or None if it makes too many pairs or copies."""
         totals = ("max(weight + b)", "max(a * b)", "sum(a * b)", "sum(a + b)", "sum(copies)", "count(*)")
         [(heaviest, most_pairs, pairs, rows, copies, groups)] = self._sizes(left_copies).selectExpr(*totals).collect()
         if not groups:
-            return 1
-        if (
-            heaviest > MAX_GROUP_VERTICES
-            or most_pairs > GRID_PAIRS_PER_GROUP
-            or pairs > GRID_PAIRS_PER_ROW * rows + GRID_PAIRS_PER_GROUP
-            or copies > GRID_COPIES_PER_ROW * rows
-        ):
+            return GridFit()
+        if pairs > GRID_PAIRS_PER_ROW * rows + MAX_GROUP_PAIRS or copies > GRID_COPIES_PER_ROW * rows:
             return None
-        affordable = (
-            scale
-            for scale in (4, 2)
-            if heaviest * scale**2 <= MAX_GROUP_VERTICES and pairs / groups * scale**3 <= PAIRS_WORTH_A_GROUP
-        )
-        return next(affordable, 1)
+        for scale in (4, 2, 1):
+            fits = heaviest * scale**2 <= MAX_GROUP_VERTICES and most_pairs * scale**3 <= MAX_GROUP_PAIRS
+            if fits and (scale == 1 or pairs / groups * scale**3 <= PAIRS_WORTH_A_GROUP):
+                return GridFit(scale)
+        return GridFit(needs_salt=True)
 
     def salted(self, left_id: str, right_id: str) -> Groups:
         """Split each large group on both sides, so that every pair still meets in exactly one part."""
-        parts = {"_left_parts": "weight", "_right_parts": "b"}
-        counts = named({name: f"int(ceil({size} / {MAX_GROUP_VERTICES // 16}))" for name, size in parts.items()})
+        parts = {"_left_parts": f"weight / {VERTICES_PER_PART}", "_right_parts": f"b / {POINTS_PER_PART}"}
+        counts = named({name: f"int(ceil({share}))" for name, share in parts.items()})
         splits = materialize(self._sizes().where("a > 0 AND b > 0").selectExpr(*self.key, *counts))
 
         def split(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
@@ -107,7 +107,9 @@ class Groups:
                 return pa.table(list(compare(left, right)), schema=arrow_schema)
             return arrow_schema.empty_table()
 
-        return self.left.groupBy(*self.key).cogroup(self.right.groupBy(*self.key)).applyInArrow(compare_group, schema)
+        # Fresh column ids keep the two sides apart where one was derived from the other.
+        left, right = (rows.toDF(*rows.columns).groupBy(*self.key) for rows in (self.left, self.right))
+        return left.cogroup(right).applyInArrow(compare_group, schema)
 
 
 def _length(components: Sequence[str]) -> str:

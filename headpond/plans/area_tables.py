@@ -13,7 +13,6 @@ from headpond.operators.nearest import LINK_DISTANCE_M
 from headpond.plans import layouts
 from headpond.plans.landed_links import LandedLinks, run_log
 from headpond.plans.layouts import Layout
-from headpond.plans.linking import link_zones
 from headpond.plans.stored_links import StoredLinks
 from headpond.session import in_parallel, materialize, output_folder
 from headpond.sources import responses
@@ -45,7 +44,7 @@ def nearest_dam_inner(
     The CSV has both sides' attributes and the clipped shape as text.
     """
     links = StoredLinks.read(spark, data_dir, max_distance_m)
-    table = _export(links.raw_pair_table(), layouts.RAW_PAIRS, out_dir).join(link_zones(links.waterbodies), "aoi_id")
+    table = _export(links.raw_pair_table(), layouts.RAW_PAIRS, out_dir)
     return table.select("aoi_id", "wb_id", "dam_id", "gnis_name", "dam_name", "srid", "distance_m")
 
 

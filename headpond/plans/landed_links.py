@@ -148,7 +148,7 @@ class LandedLinks(AreaLinks):
         return links.join(picked, "aoi_id").selectExpr("*", *named(values))
 
     def all_attributes(self, column: str) -> str:
-        return f"to_json({responses.attribute_texts(column)}) AS {column}_attributes"
+        return f"to_json({column}) AS {column}_attributes"
 
     def quarantine(self) -> dict[str, DataFrame]:
         failed = responses.failures(responses.with_status(self.replies)).dropDuplicates(["response_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection, wkt
 from headpond.functions.geometry import BOUNDS, DEGREE_DECIMALS, MIDDLE
+from headpond.kernels.utm import WEB_MERCATOR
 from headpond.operators.areas import rejected_requests
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
 from headpond.operators.ranking import first_row
@@ -79,7 +80,7 @@ class AreaLinks(ABC):
     @computed_once
     def proximity(self) -> Proximity:
         waterbodies, dams = in_parallel(self.spark, lambda: self.waterbodies, lambda: self.dams)
-        zoned = materialize(dams.select("aoi_id", self.dam_id, "x", "y").join(link_zones(waterbodies), "aoi_id"))
+        zoned = dams.join(link_zones(waterbodies), "aoi_id", "left").fillna(WEB_MERCATOR, "srid")
         return Proximity(waterbodies, zoned, self.wb_id, self.dam_id, self.max_distance_m, scope=["aoi_id"])
 
     @computed_once
@@ -124,6 +125,7 @@ class AreaLinks(ABC):
             self.all_attributes("waterbody"),
             f"{wkt.shape_wkt('rings')} AS geometry",
             self.all_attributes("dam"),
+            "srid",
             "distance_m",
         )
 

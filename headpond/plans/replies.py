@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.functions import geometry
+from headpond.functions import geometry, json_values
 from headpond.functions.geometry import BOUNDS
 from headpond.functions.sql import utc_week
 from headpond.operators.ranking import first_row, in_chunks, with_neighbours
 from headpond.operators.spatial import REGION_BOUNDS, meets_box
 from headpond.plans.stored_links import StoredLinks
-from headpond.session import in_parallel, materialize, output_folder
+from headpond.session import materialize, output_folder
 from headpond.sources import responses
 from headpond.sources.responses import IS_GOOD, IS_KEPT, RECORD_CAP, read_responses
 from headpond.sources.sinks import write_parquet
@@ -99,13 +99,10 @@ def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _comparable(attributes: str) -> str:
     """The attributes that are not null, sorted by name, with numbers and nested JSON in a canonical form."""
-    value = """named_struct(
-        'name', entry.key, 'kind', entry.value.kind,
-        'number', if(entry.value.kind = 'number', try_cast(entry.value.text AS double), NULL),
-        'text', CASE entry.value.kind WHEN 'text' THEN entry.value.text
-                     WHEN 'number' THEN string(try_cast(entry.value.text AS decimal(38, 0)))
-                     ELSE to_json(try_parse_json(entry.value.text)) END)"""
-    return f"sort_array(transform(filter(map_entries({attributes}), entry -> entry.value.kind IS NOT NULL), entry -> {value}))"
+    # The whole part as text tells apart integers too long for a double.
+    value = f"""named_struct('name', e.key, 'number', {json_values.number('e.value')}, 'text',
+        if({json_values.kind('e.value')} = 'number', string(try_cast(e.value AS decimal(38, 0))), to_json(e.value)))"""
+    return f"sort_array(transform(filter(map_entries({attributes}), e -> NOT is_variant_null(e.value)), e -> {value}))"
 
 
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Read landed feature-service replies: judge each one, and turn the good ones into feature rows.
 
-Payloads are parsed by declared schemas in two steps, the reply and then each feature, so that a strange
-feature never costs the others. ``attributes`` is a map in listed order from name to ``struct<kind, text>``,
-where ``kind`` is 'text', 'number', 'other' or null, and ``text`` is a string as it is or else JSON text.
+Payloads are parsed by a declared schema. A reply that does not fit it is read again feature by feature, so
+that a strange feature never costs the others. ``attributes`` is a map, in listed order, from name to VARIANT.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.functions import geometry
+from headpond.functions import geometry, json_values
 from headpond.functions.sql import let, named, once
 from headpond.operators.ranking import first_row
 from headpond.sources.tables import COUNTIES, DAMS, LAYERS, LISTED_RINGS_TYPE, SCHEMAS, WATERBODIES, read_spread
@@ -25,12 +24,12 @@ IS_GOOD = "status = 'good'"
 IS_KEPT = "xmin IS NOT NULL"
 
 VERDICT_SCHEMA = "reply array<struct<error: variant, exceededTransferLimit: variant>>, complete boolean, unread string"
-REPLY_SCHEMA = "features array<string>"
-ATTRIBUTE_TEXT_SCHEMA = "attributes map<string, string>"
-ATTRIBUTE_VALUE_SCHEMA = "attributes map<string, variant>"
-POLYGON_SCHEMA = f"geometry struct<rings: {LISTED_RINGS_TYPE}>, unread string"
-LOOSE_GEOMETRY_SCHEMA = "geometry variant"
-POINT_SCHEMA = "geometry struct<x: variant, y: variant>"
+REPLY_SCHEMA = f"""
+    features array<struct<
+        attributes: map<string, variant>, geometry: struct<rings: {LISTED_RINGS_TYPE}, x: variant, y: variant>>>,
+    unread string"""
+LOOSE_REPLY_SCHEMA = "features array<string>"
+LOOSE_FEATURE_SCHEMA = "attributes map<string, variant>, geometry struct<rings: variant, x: variant, y: variant>"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 _LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -40,52 +39,31 @@ def _parse(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
-def _kind(variant: str) -> str:
-    return let(
-        "type_name",
-        f"substring_index(schema_of_variant({variant}), '(', 1)",
-        """CASE WHEN type_name = 'STRING' THEN 'text' WHEN type_name IN ('BIGINT', 'DECIMAL', 'DOUBLE') THEN 'number'
-                WHEN type_name != 'VOID' THEN 'other' END""",
-    )
-
-
-def _number(variant: str) -> str:
-    return f"if({_kind(variant)} = 'number', try_variant_get({variant}, '$', 'double'), NULL)"
+def _features(payload: str) -> str:
+    loose_rings = f"""transform(try_variant_get(loose.geometry.rings, '$', 'array<array<array<variant>>>'),
+        ring -> transform(ring, vertex -> transform(vertex, value -> {json_values.number('value')})))"""
+    feature = f"""named_struct('attributes', loose.attributes,
+        'geometry', named_struct('rings', {loose_rings}, 'x', loose.geometry.x, 'y', loose.geometry.y))"""
+    one_by_one = f"""transform({_parse(payload, LOOSE_REPLY_SCHEMA)}.features,
+        listed -> {let('loose', _parse('listed', LOOSE_FEATURE_SCHEMA), feature)})"""
+    return let("typed", _parse(payload, REPLY_SCHEMA), f"if(typed.unread IS NULL, typed.features, {one_by_one})")
 
 
-def _attributes(feature: str) -> str:
+def _without_repeats(attributes: str) -> str:
     """A name listed twice keeps its first place and its last value."""
-    entries = f"""zip_with(
-        map_entries({_parse(feature, ATTRIBUTE_TEXT_SCHEMA)}.attributes),
-        map_values({_parse(feature, ATTRIBUTE_VALUE_SCHEMA)}.attributes),
-        (entry, typed) -> named_struct('key', entry.key, 'value', {let('kind', _kind('typed'), '''named_struct(
-            'kind', kind, 'text', if(kind = 'number' AND contains(entry.value, 'E'), string(typed), entry.value))''')}))"""
-    unique = """if(size(array_distinct(entries.key)) = size(entries), entries,
-        transform(array_distinct(entries.key), key -> element_at(filter(entries, entry -> entry.key = key), -1)))"""
-    return f"map_from_entries(coalesce({let('entries', entries, unique)}, array()))"
-
-
-def _listed_rings(feature: str) -> str:
-    """Rings that do not fit the schema are read value by value, so that a bad ring spoils no other."""
-    loose = f"try_variant_get({_parse(feature, LOOSE_GEOMETRY_SCHEMA)}.geometry, '$.rings', 'array<array<array<variant>>>')"
-    one_by_one = f"transform({loose}, ring -> transform(ring, vertex -> transform(vertex, value -> {_number('value')})))"
-    return let("typed", _parse(feature, POLYGON_SCHEMA), f"if(typed.unread IS NULL, typed.geometry.rings, {one_by_one})")
+    names = f"array_distinct(map_keys({attributes}))"
+    last_entries = f"transform({names}, name -> element_at(filter(map_entries({attributes}), e -> e.key = name), -1))"
+    return f"coalesce(if(size({names}) = size({attributes}), {attributes}, map_from_entries({last_entries})), map())"
 
 
 def text_value(attributes: str, field: str) -> str:
     """An attribute for a text column; empty text if the reply has no such field at all."""
-    return f"if({field} IS NULL, '', try_element_at({attributes}, {field}).text)"
+    return f"if({field} IS NULL, '', {json_values.text(f'try_element_at({attributes}, {field})')})"
 
 
 def number_value(attributes: str, field: str) -> str:
-    """An attribute for a number column; null unless it is a JSON number."""
-    value = f"try_element_at({attributes}, {field})"
-    return f"if({value}.kind = 'number', try_cast({value}.text AS double), NULL)"
-
-
-def attribute_texts(attributes: str) -> str:
-    """The attributes as a plain map from name to text."""
-    return f"transform_values({attributes}, (name, value) -> value.text)"
+    """An attribute for a number column."""
+    return json_values.number(f"try_element_at({attributes}, {field})")
 
 
 def _read_layers(spark: SparkSession, data_dir: str, layers: Sequence[str] | None) -> DataFrame:
@@ -129,7 +107,7 @@ def with_status(responses: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (reply)",
-            f"if(status = 'service_error' AND schema_of_variant({code}) = 'BIGINT', try_cast({code} AS int), NULL) AS error_code",
+            f"if(status = 'service_error', try_cast({json_values.integer(code)} AS int), NULL) AS error_code",
             f"{IS_GOOD} AND to_json({flag}) <=> 'true' AS limit_exceeded",
         )
     )
@@ -151,20 +129,17 @@ def listed_features(judged: DataFrame) -> DataFrame:
     A feature is *kept* (``IS_KEPT``) if its geometry gives it bounds. Its ``rings`` are the usable ones; a
     dam has ``x, y`` and, so that all layers can be treated alike, a ring of that one vertex.
     """
-    features = f"if({IS_GOOD}, {_parse('payload', REPLY_SCHEMA)}.features, NULL)"
-    position = f"named_struct('x', {_number('point.x')}, 'y', {_number('point.y')})"
-    point = f"array(array({let('point', _parse('feature', POINT_SCHEMA) + '.geometry', position)}))"
-    shape = f"""CASE WHEN layer_name IN ('{WATERBODIES}', '{COUNTIES}') THEN {geometry.to_shape(_listed_rings('feature'))}
-        WHEN layer_name = '{DAMS}' THEN filter({point}, ring -> {geometry.in_range('ring[0].x', 'ring[0].y')}) END"""
-    object_id = let(
-        "id",
-        "get(map_values(map_filter(attributes, (name, value) -> lower(name) = 'objectid')), 0)",
-        "if(id.kind = 'number', try_cast(id.text AS bigint), NULL)",
-    )
+    x, y = (json_values.number(f"feature.geometry.{axis}") for axis in "xy")
+    point = f"filter(array(array(struct({x} AS x, {y} AS y))), ring -> {geometry.in_range('ring[0].x', 'ring[0].y')})"
+    shape = f"""CASE WHEN layer_name = '{DAMS}' THEN {point}
+        WHEN layer_name IN ('{WATERBODIES}', '{COUNTIES}') THEN {geometry.to_shape('feature.geometry.rings')} END"""
+    id_field = "get(filter(map_keys(attributes), name -> length(name) = 8 AND name RLIKE '(?i)objectid'), 0)"
+    object_id = let("id", f"try_element_at(attributes, {id_field})", json_values.integer("id"))
+    features = f"posexplode_outer(if({IS_GOOD}, {_features('payload')}, NULL)) AS (feature_no, feature)"
     return (
-        judged.selectExpr("* EXCEPT (payload)", f"posexplode_outer({features}) AS (feature_no, feature)")
-        .selectExpr("*", once(rings=shape))
-        .selectExpr("* EXCEPT (feature)", *named(geometry.bounds("flatten(rings)")), f"{_attributes('feature')} AS attributes")
+        judged.selectExpr("* EXCEPT (payload)", features)
+        .selectExpr("* EXCEPT (feature)", f"{_without_repeats('feature.attributes')} AS attributes", once(rings=shape))
+        .selectExpr("*", *named(geometry.bounds("flatten(rings)")))
         .selectExpr(
             "*",
             f"if(layer_name = '{DAMS}', xmin, NULL) AS x",
@@ -181,7 +156,7 @@ def kept_features(judged: DataFrame) -> DataFrame:
 
 def feature_table(kept: DataFrame) -> DataFrame:
     """Kept features in the form in which they are stored, with their attributes as texts by name."""
-    attributes = f"{attribute_texts('attributes')} AS attributes"
+    attributes = f"transform_values(attributes, (name, value) -> {json_values.text('value')}) AS attributes"
     return kept.selectExpr(*RESPONSE_COLUMNS, "feature_no", "object_id", attributes, "rings", "x", "y", *geometry.BOUNDS)
 
 
@@ -189,13 +164,13 @@ def field_statistics(listed: DataFrame) -> DataFrame:
     """Per reply, ``fields``: the attribute names of its kept features in order of first appearance, with counts."""
     attributes = listed.selectExpr(
         *RESPONSE_COLUMNS, "feature_no", f"posexplode_outer(if({IS_KEPT}, attributes, NULL)) AS (place, field_name, value)"
-    )
+    ).selectExpr("*", f"{json_values.kind('value')} AS kind")
     counts = {
         "first_seen": "min(shiftleft(bigint(feature_no), 32) + place)",
         "present_count": "count(*)",
-        "filled_count": "count(value.kind)",
-        "number_count": "count_if(value.kind = 'number')",
-        "text_count": "count_if(value.kind = 'text')",
+        "filled_count": "count(kind)",
+        "number_count": "count_if(kind = 'number')",
+        "text_count": "count_if(kind = 'text')",
     }
     per_field = attributes.groupBy(*RESPONSE_COLUMNS, "field_name").agg(*map(F.expr, named(counts)))
     entry = f"if(field_name IS NULL, NULL, struct({', '.join(counts)}, field_name))"
