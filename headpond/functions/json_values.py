@@ -20,6 +20,12 @@ def integer(value: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string as it is, and any other value as JSON text. The cast alone would shorten 286.0 to 286."""
-    is_whole_decimal = rf"schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0'"
-    return f"string({value}) || if({is_whole_decimal}, '.0', '')"
+    """A string as it is, and any other value as JSON text.
+
+    The cast alone would shorten 286.0 to 286, and can turn 0.0005 into 5.0E-4.
+    """
+    as_double = f"try_cast({value} AS double)"
+    plain = rf"regexp_replace(string(try_cast({as_double} AS decimal(38, 21))), r'(?<=\d)0+$', '')"
+    return f"""CASE WHEN left(schema_of_variant({value}), 3) NOT IN ('DEC', 'DOU') THEN string({value})
+        WHEN abs({as_double}) BETWEEN 1e-4 AND 1e16 THEN {plain}
+        WHEN {as_double} = 0 THEN '0.0' ELSE string({value}) END"""

@@ -170,7 +170,7 @@ class Proximity:
         shapes = with_cells(self.shapes, size, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
         shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
         groups = Groups(shapes, self._in_cells_reached(points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)
-        return groups.salted(self.shape_id, self.point_id) if self._grid.needs_salt else groups
+        return groups.bounded(self.shape_id, self.point_id, self._grid)
 
     @computed_once
     def _shape_discs(self) -> DataFrame:
@@ -196,7 +196,7 @@ class Proximity:
         rings = self.shapes.selectExpr(*self.shape_key, "rings", *named(_WHOLE_WINDOW)).hint("merge")
         shapes = materialize(shape_discs.select(*key, self.shape_id).join(rings, self.shape_key))
         points = point_discs.selectExpr(*key, self.point_id, "longitude AS x", "latitude AS y")
-        return Groups(shapes, points, key, _VERTICES).salted(self.shape_id, self.point_id)
+        return Groups(shapes, points, key, _VERTICES).bounded(self.shape_id, self.point_id)
 
 
 def nearest_on_globe(
@@ -227,10 +227,10 @@ def nearest_on_globe(
 
     cell = max(2 * radius_m, SMALLEST_GRID_CELL_M)
     if grid := on_grid(cell).fit_grid():
-        groups = on_grid(cell).salted(query_id, target_id) if grid.needs_salt else on_grid(grid.scale * cell)
+        groups = on_grid(grid.scale * cell).bounded(query_id, target_id, grid)
     else:
         descent = Descent(queries, materialize(targets), query_key, target_id, radius_m, on, SPACE)
-        groups = descent.to_nearest(count).salted(query_id, target_id)
+        groups = descent.to_nearest(count).bounded(query_id, target_id)
     chords = _measure(groups, partial(distance.near_chords, radius_m=radius_m, count=count), query_key, [target_id])
     arcs = chords.selectExpr(*query_key, target_id, f"{projection.arc_m('distance_m')} AS distance_m")
     return first_rows(arcs.where(f"distance_m <= {double(radius_m)}"), query_key, ["distance_m", target_id], count)

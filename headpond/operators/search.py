@@ -8,7 +8,7 @@ cells that can still hold its answer, and is sent to the few small ones that rem
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from headpond.functions.sql import double, named
 from headpond.kernels.distance import TIE_SLACK_M
 from headpond.operators.grid import PLANE, box_join
-from headpond.session import materialize
+from headpond.session import materialize, stage, task_count
 
 GRID_PAIRS_PER_ROW = 2_000
 GRID_COPIES_PER_ROW = 8
@@ -29,6 +29,8 @@ MAX_GROUP_VERTICES = 1_000_000
 PAIRS_WORTH_A_GROUP = 100_000
 VERTICES_PER_PART = 20_000
 POINTS_PER_PART = 2_000
+VERTICES_PER_BUNDLE = 100_000
+BUNDLES_PER_TASK = 12
 LEAF_TARGETS = 512
 BITS_PER_LEVEL = 2
 DEEPEST_LEVEL = 10
@@ -47,6 +49,7 @@ def with_cells(rows: DataFrame, size: float, spans: Mapping[str, tuple[str, str]
 class GridFit:
     """Nearly empty cells are widened by ``scale``, since each group has a fixed cost; overfull ones are salted."""
 
+    vertices: float = 0
     scale: int = 1
     needs_salt: bool = False
 
@@ -55,61 +58,80 @@ class GridFit:
 class Groups:
     """Two tables whose rows are to be compared within groups of equal ``key``.
 
-    ``left_weight`` is the number of vertices in a left row; a right row has one.
+    Attributes:
+        left_weight: the number of vertices in a left row; a right row has one.
+        vertices: the number in both tables together, once it is known.
     """
 
     left: DataFrame
     right: DataFrame
     key: Sequence[str]
     left_weight: str = "1"
+    vertices: float = 0
 
     def _sizes(self, left_copies: str = "1") -> DataFrame:
-        left = self.left.selectExpr(*self.key, "1D AS a", "0D AS b", f"{self.left_weight} AS weight", f"{left_copies} AS copies")
+        tallies = {"a": "1D", "b": "0D", "weight": self.left_weight, "copies": left_copies}
+        left = self.left.selectExpr(*self.key, *named(tallies))
         both = left.union(self.right.selectExpr(*self.key, "0D", "1D", "0", "0"))
-        return both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in ("a", "b", "weight", "copies")))
+        return both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in tallies))
 
     def fit_grid(self, left_copies: str = "1") -> GridFit | None:
         """For groups that are grid cells: how to use the grid, or None if it makes too many pairs or copies."""
-        totals = ("max(weight + b)", "max(a * b)", "sum(a * b)", "sum(a + b)", "sum(copies)", "count(*)")
-        [(heaviest, most_pairs, pairs, rows, copies, groups)] = self._sizes(left_copies).selectExpr(*totals).collect()
-        if not groups:
-            return GridFit()
-        if pairs > GRID_PAIRS_PER_ROW * rows + MAX_GROUP_PAIRS or copies > GRID_COPIES_PER_ROW * rows:
+        totals = {
+            "groups": "count_if(a * b > 0)",
+            "rows": "sum(a + b)",
+            "vertices": "sum(weight + b)",
+            "pairs": "sum(a * b)",
+            "copies": "sum(copies)",
+            "most_vertices": "max(weight + b)",
+            "most_pairs": "max(a * b)",
+        }
+        [grid] = self._sizes(left_copies).selectExpr(*named(totals)).fillna(0).collect()
+        if grid.pairs > GRID_PAIRS_PER_ROW * grid.rows + MAX_GROUP_PAIRS or grid.copies > GRID_COPIES_PER_ROW * grid.rows:
             return None
         for scale in (4, 2, 1):
-            fits = heaviest * scale**2 <= MAX_GROUP_VERTICES and most_pairs * scale**3 <= MAX_GROUP_PAIRS
-            if fits and (scale == 1 or pairs / groups * scale**3 <= PAIRS_WORTH_A_GROUP):
-                return GridFit(scale)
+            fits = grid.most_vertices * scale**2 <= MAX_GROUP_VERTICES and grid.most_pairs * scale**3 <= MAX_GROUP_PAIRS
+            if fits and (scale == 1 or grid.pairs * scale**3 <= PAIRS_WORTH_A_GROUP * grid.groups):
+                return GridFit(grid.vertices, scale)
         return GridFit(needs_salt=True)
 
-    def salted(self, left_id: str, right_id: str) -> Groups:
-        """Split each large group on both sides, so that every pair still meets in exactly one part."""
-        parts = {"_left_parts": f"weight / {VERTICES_PER_PART}", "_right_parts": f"b / {POINTS_PER_PART}"}
-        counts = named({name: f"int(ceil({share}))" for name, share in parts.items()})
-        splits = materialize(self._sizes().where("a > 0 AND b > 0").selectExpr(*self.key, *counts))
+    def bounded(self, left_id: str, right_id: str, fit: GridFit | None = None) -> Groups:
+        """Groups that each fit a task. A large one is split on both sides; every pair still meets exactly once."""
+        if fit and not fit.needs_salt:
+            return replace(self, vertices=fit.vertices)
+        parts = {"_left_parts": f"ceil(weight / {VERTICES_PER_PART})", "_right_parts": f"ceil(b / {POINTS_PER_PART})"}
+        sizes = materialize(self._sizes().selectExpr("*", *named(parts)))
+        [(vertices,)] = sizes.selectExpr("coalesce(sum(weight * greatest(_right_parts, 1) + b * greatest(_left_parts, 1)), 0)").collect()
+        large = stage(sizes.where("_left_parts > 1 OR _right_parts > 1").select(*self.key, *parts))
 
         def split(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
-            return rows.join(splits, list(self.key)).selectExpr(
+            return rows.join(large, list(self.key), "left").fillna(1, list(parts)).where(f"_{other}_parts > 0").selectExpr(
                 f"* EXCEPT ({', '.join(parts)})",
-                f"int(pmod(xxhash64({id_column}), _{own}_parts)) AS {own}_part",
-                f"explode(sequence(0, _{other}_parts - 1)) AS {other}_part",
+                f"pmod(xxhash64({id_column}), _{own}_parts) AS {own}_part",
+                f"explode(sequence(0L, _{other}_parts - 1)) AS {other}_part",
             )
 
         left, right = split(self.left, left_id, "left", "right"), split(self.right, right_id, "right", "left")
-        return Groups(left, right, [*self.key, "left_part", "right_part"], self.left_weight)
+        return Groups(left, right, [*self.key, "left_part", "right_part"], self.left_weight, vertices)
 
     def apply(self, compare: Callable[[pa.Table, pa.Table], Sequence], schema: StructType) -> DataFrame:
-        """Run ``compare``, which returns the columns of ``schema``, on each group with rows on both sides."""
-        arrow_schema = to_arrow_schema(schema)
+        """Run ``compare``, which returns the columns of ``schema``, on each bounded group with rows on both sides.
+
+        Most groups are tiny, so they cross to Python in bundles.
+        """
+        key, arrow_schema = list(self.key), to_arrow_schema(schema)
 
-        def compare_group(left: pa.Table, right: pa.Table) -> pa.Table:
-            if left.num_rows and right.num_rows:
-                return pa.table(list(compare(left, right)), schema=arrow_schema)
-            return arrow_schema.empty_table()
+        def compare_bundle(left: pa.Table, right: pa.Table) -> pa.Table:
+            own, other = (rows.select(key).to_pandas(use_threads=False).groupby(key).indices for rows in (left, right))
+            results = (compare(left.take(own[group]), right.take(other[group])) for group in own.keys() & other.keys())
+            tables = (pa.table(list(columns), schema=arrow_schema) for columns in results)
+            return pa.concat_tables([arrow_schema.empty_table(), *tables]).combine_chunks()
 
+        bundles = max(BUNDLES_PER_TASK * task_count(self.left.sparkSession), int(self.vertices // VERTICES_PER_BUNDLE))
+        bundle = f"pmod(xxhash64({', '.join(key)}), {bundles}L) AS bundle"
         # Fresh column ids keep the two sides apart where one was derived from the other.
-        left, right = (rows.toDF(*rows.columns).groupBy(*self.key) for rows in (self.left, self.right))
-        return left.cogroup(right).applyInArrow(compare_group, schema)
+        left, right = (rows.toDF(*rows.columns).selectExpr("*", bundle).groupBy("bundle") for rows in (self.left, self.right))
+        return left.cogroup(right).applyInArrow(compare_bundle, schema)
 
 
 def _length(components: Sequence[str]) -> str:

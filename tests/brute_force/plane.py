@@ -146,6 +146,9 @@ def stretches(edge, rings, keep):
         at_a, at_b = cross(c, d, a), cross(c, d, b)
         if at_a * at_b < 0:
             cuts.add(at_a / (at_a - at_b))
+        for end in (end for end in (c, d) if at_a == at_b == 0 and min(a, b) < end < max(a, b)):
+            axis = a[0] == b[0]
+            cuts.add((end[axis] - a[axis]) / (b[axis] - a[axis]))
     spans = []
     for start, end in sorted([*pairwise(sorted(cuts)), *((t, t) for t in cuts)]):
         if keep(along(a, b, (start + end) / 2)):

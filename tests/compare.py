@@ -1,6 +1,9 @@
 """Compare a job's result with expected rows, in any order."""
 
+import contextlib
+import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +14,18 @@ from tests.brute_force.tables import grouped
 DEGREES = {"longitude", "latitude", "xmin", "ymin", "xmax", "ymax"}
 
 
+def side_by_side(run, items):
+    """Run independent jobs together; on small rows each spends most of its time waiting."""
+    with ThreadPoolExecutor(6) as pool:
+        return list(pool.map(run, items))
+
+
+def plan_of(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _agree(column, found, expected):
     if found is None or expected is None:
         return found is expected

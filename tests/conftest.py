@@ -38,8 +38,7 @@ def many_tasks(spark):
 @pytest.fixture(scope="session")
 def world_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("world")
-    for name, rows in world.build().items():
-        world.write_table(folder, name, rows)
+    world.write_tables(folder, **world.build())
     return str(folder)
 
 

@@ -30,6 +30,12 @@ def write_table(folder, name, rows, part="part-0"):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path / f"{part}.parquet")
 
 
+def write_tables(folder, **tables):
+    """Write all six tables; those that are not given are empty."""
+    for name in SCHEMAS:
+        write_table(folder, name, tables.get(name, []))
+
+
 def square(x, y, size):
     return [[x, y], [x + size, y], [x + size, y + size], [x, y + size], [x, y]]
 
@@ -135,7 +141,8 @@ def dams(rng):
                 "y": y,
             }
         )
-    return rows
+    twins = [{"dam_name": "Mill Pond ", "federal_id": "a"}, {"dam_name": "mil pont"}, {"dam_name": "Weir", "federal_id": "A"}]
+    return rows + [twin | {"dam_id": 100 + i, "x": -119.55, "y": 35.3 + i / 1000} for i, twin in enumerate(twins * 2)]
 
 
 def requests(rng):
