@@ -58,7 +58,8 @@ def _first(fields: str, condition: str) -> str:
 def _by_candidate(fields: str, candidates: Sequence[str], near_miss: str) -> str:
     """For each candidate in turn, a field equal to it but for case, else the first ``near_miss``."""
     equal = f"filter({fields}, field -> upper(field) = wanted)"
-    return f"get(flatten(transform({strings(candidates)}, wanted -> {equal} || filter({fields}, field -> {near_miss}))), 0)"
+    close = f"filter({fields}, field -> {near_miss})"
+    return f"get(flatten(transform({strings(candidates)}, wanted -> {equal} || {close})), 0)"
 
 
 def exact_field(fields: str, spellings: Sequence[str]) -> str:
@@ -111,6 +112,8 @@ def joined_columns(left: str, right: str) -> str:
 
     def columns(side: str, own: str, other: str) -> str:
         joined = f"if(array_contains({other}, field), field || '_{side}', field)"
-        return f"transform({own}, field -> named_struct('side', '{side}', 'field_name', field, 'joined_name', {joined}))"
+        return (
+            f"transform({own}, field -> named_struct('side', '{side}', 'field_name', field, 'joined_name', {joined}))"
+        )
 
     return f"concat({columns('left', left, right)}, {columns('right', right, left)})"

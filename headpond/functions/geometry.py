@@ -50,8 +50,9 @@ def to_shape(listed_rings: str) -> str:
 
 
 def to_lists(shape: str) -> str:
-    """A shape in the source layout, rings of ``[x, y]`` lists, so that an output can serve as an input."""
-    return f"transform({shape}, ring -> transform(ring, vertex -> array(vertex.x, vertex.y)))"
+    """A shape in the source layout, so that an output can serve as an input. Points and lines are padded."""
+    padded = "ring || array_repeat(ring[0], 3 - size(ring))"
+    return f"transform({shape}, ring -> transform({padded}, vertex -> array(vertex.x, vertex.y)))"
 
 
 def box_ring(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
@@ -74,6 +75,15 @@ def vertex_count(shape: str) -> str:
     return f"aggregate({shape}, 0, (total, ring) -> total + size(ring))"
 
 
+def is_unclosed(ring: str) -> str:
+    return f"{ring}[0] != element_at({ring}, -1)"
+
+
+def stutters(ring: str) -> str:
+    """Whether a ring lists a vertex twice in a row."""
+    return f"size(filter({ring}, (vertex, i) -> vertex = get({ring}, i + 1))) > 0"
+
+
 def following(ring: str) -> str:
     """For each vertex of a ring, the vertex after it."""
     return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
@@ -220,7 +230,7 @@ def mass(shape: str) -> str:
 def is_star_shaped(ring: str) -> str:
     """A one-pass proof that a ring neither crosses nor touches itself; false means unknown.
 
-    It holds if the ring goes round the middle of its bounds exactly once and never turns back.
+    It holds if the ring goes around the middle of its bounds exactly once and never turns back.
     """
     hub = f"""named_struct('x', (array_min({ring}.x) + array_max({ring}.x)) / 2,
                            'y', (array_min({ring}.y) + array_max({ring}.y)) / 2)"""

@@ -56,7 +56,9 @@ class _Zone:
         centres, at, windows = self.centres[shapes, None], self.points[points], self.windows[:, shapes]
         apart = np.sqrt((centres.real - at.real) ** 2 + (centres.imag - at.imag) ** 2)
         shared = np.isfinite(windows).any(0)
-        (west, south, east, north), x, y = windows[:, shared, None], self.degrees.real[points], self.degrees.imag[points]
+        (west, south, east, north), x, y = (
+            windows[:, shared, None], self.degrees.real[points], self.degrees.imag[points]
+        )
         apart[shared] += np.where((x < west) | (x >= east) | (y < south) | (y >= north), np.inf, 0)
         return apart - self.radii[shapes, None], apart + self.radii[shapes, None]
 

@@ -94,7 +94,9 @@ def _grown(rectangles: str, srid: str, buffer_m: str) -> Column:
 
     def grow_batch(rings: pa.Array, srids: pa.Array, buffers: pa.Array) -> pa.Array:
         shapes = Shapes.from_arrow(rings)
-        zone, radius = (np.repeat(np.asarray(column), np.diff(shapes.shape_starts))[:, None, None] for column in (srids, buffers))
+        zone, radius = (
+            np.repeat(np.asarray(column), np.diff(shapes.shape_starts))[:, None, None] for column in (srids, buffers)
+        )
         corners = to_metres(shapes.vertices.reshape(-1, 4, 1), zone)
         leaving = np.angle(-1j * (np.roll(corners, -1, axis=1) - corners))
         arriving = np.roll(leaving, 1, axis=1)

@@ -8,48 +8,62 @@ from pyspark.sql import functions as F
 from headpond.functions.geometry import BOUNDS
 from headpond.operators.grid import box_join
 from headpond.operators.shapes import edge_rows
-from headpond.operators.spatial import CELL_DEGREES
+from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
 
 LINES_PER_REGION = 512
+MARKS_PER_LINE = 16_384
+
+
+def _spacing(axis: str, steps: int) -> str:
+    """The step on an axis. It follows the rings' own extents, so a far island does not coarsen it."""
+    extents = f"aggregate(rings, 0D, (total, ring) -> total + (array_max(ring.{axis}) - array_min(ring.{axis})))"
+    return f"greatest({extents}, ({axis}max - {axis}min) / 64, 1e-9) / {steps} AS {axis}_step"
 
 
 def _crossings(rings: DataFrame, region_id: str) -> DataFrame:
-    """Where each ring's edges cross the lines of its region: one line at a fixed random height in each band."""
+    """The mark at which each ring's edges cross the lines of its region, one at a hashed height in each band."""
     south, north = "greatest(least(a.y, b.y), ymin)", "least(greatest(a.y, b.y), ymax)"
+    x = "greatest(xmin, least(xmax, a.x + (y - a.y) * try_divide(b.x - a.x, b.y - a.y)))"
     return (
         edge_rows(rings)
         .where(f"{south} < {north}")
-        .selectExpr("*", f"explode(sequence(floor({south} / spacing), floor({north} / spacing))) AS line")
-        .selectExpr("*", "(line + (pmod(xxhash64(line), 1024) + 0.5D) / 1024) * spacing AS y")
+        .selectExpr("*", f"explode(sequence(floor({south} / y_step), floor({north} / y_step))) AS line")
+        .selectExpr("*", "(line + (pmod(xxhash64(line), 1024) + 0.5D) / 1024) * y_step AS y")
         .where(f"{south} <= y AND y < {north}")
-        .selectExpr(region_id, "line", "is_region", "ring_id", "a.x + (y - a.y) * try_divide(b.x - a.x, b.y - a.y) AS x")
+        .selectExpr(region_id, "line", "is_region", "ring_id", f"floor({x} / x_step) AS mark")
     )
 
 
-def covered_share(regions: DataFrame, shapes: DataFrame, region_id: str, shape_id: str, lines: int = LINES_PER_REGION) -> DataFrame:
-    """Each region's ``share`` under at least one shape; no row for a region without area.
+def covered_share(regions: DataFrame, shapes: DataFrame, region_id: str, shape_id: str) -> DataFrame:
+    """Each region's ``share`` under at least one shape, overlaps counted once; no row for a region without area.
 
-    Along a line the lengths are exact, with overlaps counted once; the only error is that of the spacing.
-    Each line is a group of its own, so a region with very many shapes is still spread over many tasks.
+    Entries and exits are summed per mark before a line is walked, so a line has a bounded number of rows
+    however many shapes lie on it.
     """
-    heights = "aggregate(rings, 0D, (total, ring) -> total + (array_max(ring.y) - array_min(ring.y)))"
-    spacing = f"greatest({heights}, (ymax - ymin) / {lines}, 1e-9) / {lines}"
-    ruled = regions.selectExpr(region_id, "rings", *BOUNDS, f"{spacing} AS spacing")
+    steps = ("x_step", "y_step")
+    ruled = regions.selectExpr(
+        region_id, "rings", *BOUNDS, _spacing("x", MARKS_PER_LINE), _spacing("y", LINES_PER_REGION)
+    )
     nearby = box_join(shapes.select(shape_id, "rings", *BOUNDS), ruled.drop("rings"), [shape_id], CELL_DEGREES)
-    rings = ruled.selectExpr(region_id, "spacing", "ymin", "ymax", "true AS is_region", "explode(rings) AS ring").union(
-        nearby.selectExpr(region_id, "spacing", "region_ymin", "region_ymax", "false", "explode(rings)")
+    rings = (
+        ruled.selectExpr(region_id, *steps, *BOUNDS, "true AS is_region", "explode(rings) AS ring")
+        .union(nearby.selectExpr(region_id, *steps, *REGION_BOUNDS, "false", "explode(rings)"))
+        .selectExpr("*", "xxhash64(is_region, ring) AS ring_id")
+        .dropDuplicates([region_id, "ring_id"])
+    )
+    entering = f"row_number() OVER (PARTITION BY {region_id}, ring_id ORDER BY line, mark) % 2 * 2 - 1 AS entering"
+    marks = (
+        _crossings(rings, region_id)
+        .selectExpr("*", entering)
+        .groupBy(region_id, "line", "mark")
+        .agg(F.expr("sum(if(is_region, entering, 0)) AS regions"), F.expr("sum(if(is_region, 0, entering)) AS shapes"))
     )
-    crossings = _crossings(rings.distinct().selectExpr("*", "xxhash64(is_region, ring) AS ring_id"), region_id)
-    along = f"PARTITION BY {region_id}, line ORDER BY x"
-    stretches = (
-        crossings.repartition(region_id, "line")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {region_id}, line, ring_id ORDER BY x) % 2 * 2 - 1 AS step")
-        .selectExpr(
-            region_id,
-            f"sum(if(is_region, step, 0)) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS in_region",
-            f"sum(if(is_region, 0, step)) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS is_covered",
-            f"lead(x) OVER ({along}) - x AS length",
-        )
+    along = f"PARTITION BY {region_id}, line ORDER BY mark"
+    stretches = marks.selectExpr(
+        region_id,
+        f"sum(regions) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS in_region",
+        f"sum(shapes) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS is_covered",
+        f"lead(mark) OVER ({along}) - mark AS length",
     )
-    share = "least(1D, sum(if(is_covered, length, 0D)) / sum(length)) AS share"
-    return stretches.where("in_region AND length > 0").groupBy(region_id).agg(F.expr(share))
+    share = "sum(if(is_covered, length, 0)) / sum(length) AS share"
+    return stretches.where("in_region").groupBy(region_id).agg(F.expr(share))

@@ -45,7 +45,12 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
     """Each distinct ring, trimmed to every tile of its group that it may reach. A small group is one tile."""
     tiles = f"int(ceil(sqrt(sum({geometry.vertex_count('rings')}) / {VERTICES_PER_UNION}))) AS tiles"
     extents = shapes.groupBy(group).agg(*map(F.expr, (tiles, *TOTAL_BOUNDS)))
-    rings = shapes.selectExpr(group, "explode(rings) AS ring").distinct().selectExpr(group, "array(ring) AS region").join(extents, group)
+    rings = (
+        shapes.selectExpr(group, "explode(rings) AS ring")
+        .distinct()
+        .selectExpr(group, "array(ring) AS region")
+        .join(extents, group)
+    )
     for axis in "xy":
         first, last = (
             f"coalesce(try_divide({end}(region[0].{axis}) - {axis}min, {axis}max - {axis}min), 0) * tiles"
@@ -55,7 +60,11 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
         trimmed = geometry.trim("region", axis, f"low_{axis}", f"high_{axis}")
         rings = (
             rings.selectExpr("*", f"explode({reached}) AS tile_{axis}")
-            .selectExpr("*", f"{_tile_edge(axis, f'tile_{axis}')} AS low_{axis}", f"{_tile_edge(axis, f'tile_{axis} + 1')} AS high_{axis}")
+            .selectExpr(
+                "*",
+                f"{_tile_edge(axis, f'tile_{axis}')} AS low_{axis}",
+                f"{_tile_edge(axis, f'tile_{axis} + 1')} AS high_{axis}",
+            )
             .selectExpr("* EXCEPT (region)", f"if(tiles > 1, {trimmed}, region) AS region")
         )
     window = f"if(tiles > 1, array({geometry.box_ring('low_x', 'low_y', 'high_x', 'high_y')}), NULL)"
@@ -74,7 +83,9 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
     pending = rings.join(loads, tile).selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
     finished = []
     while True:
-        batches = pending.repartition(task_count(shapes.sparkSession), *tile, "batch").groupBy(*tile, "batch", "batches")
+        batches = pending.repartition(
+            task_count(shapes.sparkSession), *tile, "batch"
+        ).groupBy(*tile, "batch", "batches")
         gathered = batches.agg(F.expr("collect_list(region) AS regions"), F.expr("first(window) AS window"))
         merged = materialize(gathered.withColumn("polygons", united("regions", "window")).drop("regions"))
         finished.append(merged.where("batches = 1").select(*tile, "polygons"))

@@ -3,14 +3,14 @@
 The two sides play different parts:
 
 * A *feature* (the large side) goes to the one cell that holds its lower corner, on the finest grid level
-  whose cells are at least twice its size. It is shuffled once and each pair is found once, so no
+  whose cells are at least twice its size. It is shuffled at most once and each pair is found once, so no
   ``distinct`` follows.
-* A *region* is copied to each cell from which a feature could reach it. If it has ``rings``, each copy
-  keeps only the vertices that matter there, so a long border is not walked for every feature.
+* A *region* is copied, as a *tile*, to each cell from which a feature could reach it. If it has ``rings``,
+  each tile keeps only the vertices that matter there, so a long border is not walked for every feature.
+  A region too wide for the base grid starts on a coarser level, its *home*.
 
-A region too wide for the base grid starts on a coarser level, its *home*. One small aggregate over both
-sides finds the levels in use and the cells that hold more than a task's share of the features; those
-cells are salted. Both inputs are read twice, so pass tables that are cheap to read.
+One small aggregate over both sides comes first. If it proves the tiles small, they are broadcast. Otherwise
+both sides are shuffled, and cells that hold more than a task's share of either side are salted.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ SPACE = ("x", "y", "z")
 LEVEL_RATIO = 4
 MAX_REGION_CELLS_PER_AXIS = 128
 MAX_QUANTILES = 1024
+# Tiles are broadcast if they would stay under this size even with no vertex trimmed away.
+MAX_BROADCAST_BYTES = 256 * 2**20
+BYTES_PER_TILE = 256
+BYTES_PER_EDGE = 64
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,10 @@ class _Grid:
     def keys(self) -> list[str]:
         return [*self.on, "_home", "_level", *(f"_cell_{axis}" for axis in self.axes)]
 
+    @property
+    def sides(self) -> list[str]:
+        return [axis + end for axis in self.axes for end in ("min", "max")]
+
     @property
     def extent(self) -> str:
         return "greatest(" + ", ".join(f"{axis}max - {axis}min" for axis in self.axes) + ")"
@@ -60,6 +68,10 @@ class _Grid:
         """The finest level on which the row's box spans at most so many cells."""
         return f"int(greatest(0, ceil(log({LEVEL_RATIO}, {self.extent} / {double(self.cell * cells_spanned)}))))"
 
+    def cells(self, axis: str, margin: str = "0") -> str:
+        """The cells on one axis from the margin before the row's box to its end."""
+        return f"sequence(floor(({axis}min - {margin}) / {self.cell_size}), floor({axis}max / {self.cell_size}))"
+
     def place_features(self, features: DataFrame, homes: Sequence[int]) -> DataFrame:
         home = str(homes[0]) if len(homes) == 1 else f"explode(array({', '.join(map(str, homes))}))"
         cells = {f"_cell_{axis}": f"floor({axis}min / {self.cell_size})" for axis in self.axes}
@@ -67,57 +79,80 @@ class _Grid:
             "*", f"greatest(_home, {self.level(0.5)}) AS _level", *named(cells)
         )
 
-    def survey(self, regions: DataFrame, placed: DataFrame) -> tuple[list[int], list[Row]]:
-        """The regions' homes, and per level the features' number, greatest size and cell quantiles."""
+    def take_stock(self, placed: DataFrame, regions: DataFrame) -> tuple[list[Row], list[Row]]:
+        """Per level in use, for the features and for the regions: their ``rows`` and quantiles of their ``cells``.
+
+        For features there is also the greatest ``extent``, and for regions a bound on their tiles' ``bytes``.
+        """
+        edges = geometry.vertex_count("rings") if "rings" in regions.columns else "0"
+        attributes = ", ".join(name for name in regions.columns if name not in (*self.sides, "rings"))
+        padding = " * ".join(f"(1 + 1 / size({self.cells(axis)}))" for axis in self.axes)
+        size = f"({BYTES_PER_TILE} + {BYTES_PER_EDGE}D * {edges} + octet_length(to_json(struct({attributes}))))"
+        tiles = regions.selectExpr("*", "_home AS _level", f"{size} * {padding} AS _bytes")
+        for axis in self.axes:
+            tiles = tiles.selectExpr("*", f"explode({self.cells(axis)}) AS _cell_{axis}")
+        common = ("_home", "_level", f"{self.cell_hash} AS cell")
+        both = placed.selectExpr(*common, "true AS is_feature", f"{self.extent} AS size").union(
+            tiles.selectExpr(*common, "false", "_bytes")
+        )
         count = min(MAX_QUANTILES, 4 * task_count(placed.sparkSession))
         quantiles = ", ".join(double((i + 0.5) / count) for i in range(count))
-        summary = (
-            placed.selectExpr("_home", "_level", f"{self.extent} AS extent", f"{self.cell_hash} AS cell")
-            .union(regions.selectExpr("_home", "NULL", "NULL", "NULL"))
-            .groupBy("_home", "_level")
-            .agg(
-                F.expr("count(*) AS features"),
-                F.expr("max(extent) AS extent"),
-                F.expr(f"percentile_approx(cell, array({quantiles}), {4 * count}) AS cells"),
-            )
-            .collect()
-        )
-        homes = sorted(row["_home"] for row in summary if row["_level"] is None)
-        return homes or [0], [row for row in summary if row["_level"] is not None]
+        summary = {
+            "rows": "count(*)",
+            "extent": "max(size)",
+            "bytes": "sum(size)",
+            "cells": f"percentile_approx(cell, array({quantiles}), {4 * count})",
+        }
+        stock = sorted(both.groupBy("is_feature", "_home", "_level").agg(*map(F.expr, named(summary))).collect())
+        return [row for row in stock if row.is_feature], [row for row in stock if not row.is_feature]
 
     def place_regions(self, regions: DataFrame, levels: Sequence[Row]) -> DataFrame:
-        in_use = sorted((row["_home"], row["_level"], row.extent) for row in levels) or [(0, 0, 0.0)]
+        in_use = [(row["_home"], row["_level"], row.extent) for row in levels] or [(0, 0, 0.0)]
         # The margin is padded so that rounding cannot hide a feature which just reaches the region.
         listed = ", ".join(f"struct({home}, {level}, {double(extent * 1.001)})" for home, level, extent in in_use)
         tiles = regions.selectExpr("*", f"inline(array({listed})) AS (_for, _level, _margin)").where("_for = _home")
         has_rings = "rings" in regions.columns
         for axis in self.axes:
-            cells = f"sequence(floor(({axis}min - _margin) / {self.cell_size}), floor({axis}max / {self.cell_size}))"
-            tiles = tiles.selectExpr("*", f"explode({cells}) AS _cell_{axis}")
+            tiles = tiles.selectExpr("*", f"explode({self.cells(axis, '_margin')}) AS _cell_{axis}")
             if has_rings:
+                trimmed = geometry.trim("rings", axis, "_low", "_high")
                 tiles = tiles.selectExpr(
                     "*",
                     f"(_cell_{axis} - 0.001D) * {self.cell_size} AS _low",
                     f"(_cell_{axis} + 1.001D) * {self.cell_size} + _margin AS _high",
-                ).selectExpr("* EXCEPT (rings, _low, _high)", f"{geometry.trim('rings', axis, '_low', '_high')} AS rings")
-        sides = [axis + side for axis in self.axes for side in ("min", "max")]
+                ).selectExpr("* EXCEPT (rings, _low, _high)", f"{trimmed} AS rings")
         return tiles.selectExpr(
-            f"* EXCEPT (_for, _margin, {', '.join(sides + ['rings'] * has_rings)})",
-            *(f"{side} AS region_{side}" for side in sides),
+            f"* EXCEPT (_for, _margin, {', '.join(self.sides + ['rings'] * has_rings)})",
+            *(f"{side} AS region_{side}" for side in self.sides),
             *([f"{geometry.outline('rings')} AS outline"] if has_rings else []),
         )
 
-
-def _hot_cells(levels: Sequence[Row], tasks: int) -> dict[int, int]:
-    """How many tasks each crowded cell needs. A cell that recurs among the quantiles holds that share."""
-    total = sum(row.features for row in levels)
-    splits = {
-        cell: math.ceil(times / len(row.cells) * row.features / total * tasks)
-        for row in levels
-        for cell, times in Counter(row.cells).items()
+    def salt(self, split: DataFrame, copied: DataFrame, name: str, parts: dict[int, int]) -> list[DataFrame]:
+        """Deal one side's rows in each hot cell out to its parts, and copy the other side's to all of them."""
+        listed = ", ".join(f"{cell}, {count}" for cell, count in parts.items())
+        count = f"coalesce(try_element_at(map({listed}), {self.cell_hash}), 1)"
+        identity = ", ".join(column for column, kind in split.dtypes if "<" not in kind)
+        return [
+            split.selectExpr("*", f"int(pmod(xxhash64({identity}), {count})) AS {name}"),
+            copied.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {name}"),
+        ]
+
+
+def _task_shares(stock: Sequence[Row], tasks: int) -> dict[int, float]:
+    """How many tasks' worth of rows each crowded cell has. A cell that recurs among the quantiles holds that share."""
+    total = sum(level.rows for level in stock)
+    shares = {
+        cell: times / len(level.cells) * level.rows / total * tasks
+        for level in stock
+        for cell, times in Counter(level.cells).items()
         if times > 1
     }
-    return {cell: count for cell, count in splits.items() if count > 1}
+    return {cell: share for cell, share in shares.items() if share > 1}
+
+
+def _parts(own: dict[int, float], other: dict[int, float]) -> dict[int, int]:
+    """Where both sides are crowded their parts multiply, so each needs fewer."""
+    return {cell: math.ceil(math.sqrt(share) if cell in other else share) for cell, share in own.items()}
 
 
 def box_join(
@@ -131,7 +166,7 @@ def box_join(
     where: str = "true",
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Pair each feature with the regions whose closed box overlaps its own.
+    """Pair each feature with the regions whose closed box overlaps its own. Both tables are read twice.
 
     Args:
         features: rows with ``<axis>min`` and ``<axis>max`` for each axis.
@@ -146,25 +181,30 @@ def box_join(
     grid = _Grid(cell, on, axes)
     regions = regions.selectExpr("*", f"{grid.level(MAX_REGION_CELLS_PER_AXIS)} AS _home")
     placed = grid.place_features(features, [0])
-    homes, levels = grid.survey(regions, placed)
+    feature_stock, region_stock = grid.take_stock(placed, regions)
+    homes = [row["_home"] for row in region_stock] or [0]
     if homes != [0]:
         placed = grid.place_features(features, homes)
-        homes, levels = grid.survey(regions, placed)
-    tiles = grid.place_regions(regions, levels)
-
-    keys = grid.keys
-    if hot := _hot_cells(levels, task_count(features.sparkSession)):
-        listed = ", ".join(f"{cell_hash}, {count}" for cell_hash, count in hot.items())
-        splits = f"coalesce(try_element_at(map({listed}), {grid.cell_hash}), 1)"
-        placed = placed.selectExpr("*", f"int(pmod(xxhash64({', '.join(key)}), {splits})) AS _salt")
-        tiles = tiles.selectExpr("*", f"explode(sequence(0, {splits} - 1)) AS _salt")
-        keys = [*keys, "_salt"]
+        feature_stock, region_stock = grid.take_stock(placed, regions)
+    tiles, keys = grid.place_regions(regions, feature_stock), grid.keys
+
+    # Catalyst sizes the tiles as it does the regions they came from, so the choice is not left to it.
+    is_small = sum(row.bytes for row in region_stock) * len(feature_stock) <= MAX_BROADCAST_BYTES
+    if not is_small:
+        tasks = task_count(features.sparkSession)
+        hot_features, hot_regions = _task_shares(feature_stock, tasks), _task_shares(region_stock, tasks)
+        if hot_features:
+            placed, tiles = grid.salt(placed, tiles, "_feature_salt", _parts(hot_features, hot_regions))
+            keys.append("_feature_salt")
+        if hot_regions:
+            tiles, placed = grid.salt(tiles, placed, "_region_salt", _parts(hot_regions, hot_features))
+            keys.append("_region_salt")
+    tiles = tiles.withColumnsRenamed({name: f"_tile{name}" for name in keys}).hint("broadcast" if is_small else "merge")
 
     same_cell = " AND ".join(f"{name} = _tile{name}" for name in keys)
     overlap = " AND ".join(f"{axis}min <= region_{axis}max AND region_{axis}min <= {axis}max" for axis in axes)
-    # Catalyst sizes the tiles as it does the regions they came from, so it must not decide to broadcast them.
-    tiles = tiles.withColumnsRenamed({name: f"_tile{name}" for name in keys}).hint("merge")
-    outer = keep_unmatched and len(homes) == 1
+    # An outer join is right only while each feature is placed once.
+    outer = keep_unmatched and len(homes) == 1 and "_region_salt" not in keys
     pairs = placed.join(tiles, F.expr(f"{same_cell} AND {overlap} AND ({where})"), "left" if outer else "inner")
     pairs = pairs.drop(*keys[len(on) :], *(f"_tile{name}" for name in keys))
     if keep_unmatched and not outer:

@@ -25,7 +25,7 @@ _SPOT = ("scale", "spot_x", "spot_y")
 
 
 def _with_spots(shapes: DataFrame) -> DataFrame:
-    """Shapes of like size in like place share a spot: a cell, about as large as they are, round their middle."""
+    """Shapes of like size in like place share a spot: a cell, about as large as they are, around their middle."""
     return shapes.selectExpr(
         "*",
         "pow(2, floor(log2(greatest(xmax - xmin, ymax - ymin, 1e-9)))) AS scale",
@@ -90,14 +90,18 @@ def _core_clusters(cores: DataFrame, radius_m: float) -> DataFrame:
     """
     cell = [f"cell_{axis}" for axis in SPACE]
     size = double(radius_m / math.sqrt(3))
-    placed = cores.selectExpr("*", *(f"floor({at} / {size}) AS cell_{axis}" for axis, at in projection.on_sphere("x", "y").items()))
+    placed = cores.selectExpr(
+        "*", *(f"floor({at} / {size}) AS cell_{axis}" for axis, at in projection.on_sphere("x", "y").items())
+    )
     patches = placed.groupBy(*cell).agg(F.expr("min(point) AS patch"))
     members = materialize(placed.join(patches, cell))
     leaders = members.where("point = patch").select("patch", *cell)
     around = with_cells(leaders.toDF("own_patch", *SPACE), 1, {axis: (f"{axis} - 2", f"{axis} + 2") for axis in SPACE})
     adjacent = around.join(leaders, cell).where("own_patch < patch").select("own_patch", "patch")
     asking = materialize(members.selectExpr("point", "x", "y", "patch AS own_patch").join(adjacent, "own_patch"))
-    bridges = nearest_on_globe(asking, members.withColumnRenamed("point", "other"), "point", "other", radius_m, on=["patch"])
+    bridges = nearest_on_globe(
+        asking, members.withColumnRenamed("point", "other"), "point", "other", radius_m, on=["patch"]
+    )
     components = connected_components(bridges.select("point", "other").union(members.select("point", "patch")))
     return with_component(members.select("point"), "point", components, "cluster_id")
 
@@ -114,6 +118,8 @@ def density_clusters(points: DataFrame, id_column: str, radius_m: float, min_nei
     clusters = materialize(_core_clusters(cores, radius_m))
     # A point that is no core has so few neighbours that its list is complete.
     reached = nearest.join(clusters, "point", "left_anti").join(clusters.withColumnRenamed("point", "other"), "other")
-    edges = first_row(reached.drop("place"), ["point"], ["distance_m", "other"]).selectExpr("point", "cluster_id", "'edge' AS role")
+    edges = first_row(reached.drop("place"), ["point"], ["distance_m", "other"]).selectExpr(
+        "point", "cluster_id", "'edge' AS role"
+    )
     roles = edges.union(clusters.selectExpr("point", "cluster_id", "'core'")).withColumnRenamed("point", id_column)
     return points.join(roles, id_column, "left").fillna("alone", "role")

@@ -23,7 +23,10 @@ def feature_vector(numbers: Sequence[str], categories: Sequence[str] = ()) -> Co
     """A ``features`` column. A missing or infinite number becomes 0 and sets a flag, so no row is lost."""
     values = [f"coalesce({finite(f'double({number})')}, 0D)" for number in numbers]
     flags = [f"double({finite(f'double({number})')} IS NULL)" for number in numbers]
-    slots = [f"transform(sequence(1, {CATEGORY_SLOTS}), i -> double(pmod(hash({name}), {CATEGORY_SLOTS}) + 1 = i))" for name in categories]
+    slots = [
+        f"transform(sequence(1, {CATEGORY_SLOTS}), i -> double(pmod(hash({name}), {CATEGORY_SLOTS}) + 1 = i))"
+        for name in categories
+    ]
     return array_to_vector(F.expr(" || ".join([f"array({', '.join(values + flags)})", *slots]))).alias("features")
 
 
@@ -57,7 +60,9 @@ def cross_classify(rows: DataFrame, key: str, learner: Callable[[], Estimator])
     classes = F.lit([row.known for row in commonest.take(MAX_CLASSES)]).cast("array<string>")
     label = F.nullif(F.array_position(classes, F.col("known")), F.lit(0)) - 1.0
     predicted = _cross_fit(folded.withColumn("label", label), learner)
-    return predicted.withColumn("predicted", F.get(classes, F.col("prediction").cast("int"))).drop("label", "prediction")
+    return predicted.withColumn(
+        "predicted", F.get(classes, F.col("prediction").cast("int"))
+    ).drop("label", "prediction")
 
 
 def accuracy_report(classified: DataFrame) -> DataFrame:

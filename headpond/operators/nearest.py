@@ -21,7 +21,7 @@ from headpond.functions.geometry import BOUNDS
 from headpond.functions.sql import double, named, once
 from headpond.kernels import distance
 from headpond.operators.grid import SPACE
-from headpond.operators.ranking import first_rows, first_with_ties
+from headpond.operators.ranking import first_rows, least_with_ties
 from headpond.operators.search import Descent, GridFit, Groups, with_cells
 from headpond.operators.shapes import located, with_bounds
 from headpond.session import computed_once, in_parallel, materialize
@@ -42,20 +42,24 @@ def _measure(
 
     def list_pairs(left_rows: pa.Table, right_rows: pa.Table) -> list:
         own, other, distances = map(np.concatenate, zip(*find(left_rows, right_rows)))
-        return [*(left_rows[name].take(own) for name in left), *(right_rows[name].take(other) for name in right), distances]
+        return [
+            *(left_rows[name].take(own) for name in left), *(right_rows[name].take(other) for name in right), distances
+        ]
 
     fields = [*(groups.left.schema[name] for name in left), *(groups.right.schema[name] for name in right)]
     return groups.apply(list_pairs, StructType(fields).add("distance_m", "double").toNullable())
 
 
 def _discs(zoned: DataFrame, shape: str) -> DataFrame:
-    """For each row, the disc round a shape as projected to the row's ``srid``; none if that is not finite."""
+    """For each row, the disc around a shape as projected to the row's ``srid``; none if that is not finite."""
     kept = [name for name in zoned.columns if name not in ("rings", "x", "y")]
     projected = zoned.withColumn("rings", projection.projected(shape, "srid")).selectExpr(*kept, once(rings="rings"))
     return (
         with_bounds(projected)
         .where(f"greatest({', '.join(f'abs({side})' for side in BOUNDS)}) < 1e10")
-        .selectExpr(*kept, "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y", "hypot(xmax - xmin, ymax - ymin) / 2 AS r")
+        .selectExpr(
+            *kept, "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y", "hypot(xmax - xmin, ymax - ymin) / 2 AS r"
+        )
     )
 
 
@@ -95,11 +99,11 @@ class Proximity:
 
     def nearest_points(self) -> DataFrame:
         """Each shape's nearest points in reach, with all ties."""
-        return first_with_ties(self._candidates(self.points, 1, per_shape=True), self.shape_key, ["distance_m"])
+        return self._nearest(self.shape_key, per_shape=True)
 
     def nearest_shapes(self) -> DataFrame:
         """Each point's nearest shapes in reach, with all ties."""
-        return first_with_ties(self._candidates(self.points, 1, per_shape=False), self.point_key, ["distance_m"])
+        return self._nearest(self.point_key, per_shape=False)
 
     def first_points(self, count: int = 1) -> DataFrame:
         """Each shape's ``count`` nearest points in reach by ``place``; ties go to the lower id."""
@@ -129,6 +133,10 @@ class Proximity:
         counts = reduce(DataFrame.union, counted, groups.apply(count_group, schema))
         return counts.where("members > 0").groupBy(*key).agg(F.expr("sum(members) AS in_reach"))
 
+    def _nearest(self, key: Sequence[str], per_shape: bool) -> DataFrame:
+        candidates = self._candidates(self.points, 1, per_shape)
+        return least_with_ties(candidates, key, "distance_m", bool(self._grid and self._grid.few_partners))
+
     def _candidates(self, points: DataFrame, count: int, per_shape: bool) -> DataFrame:
         if self._grid:
             groups = self._grid_groups(points)
@@ -166,7 +174,9 @@ class Proximity:
         cell, window = double(size), {}
         for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
             window[low] = f"if({axis}min < cell_{axis} * {cell}, cell_{axis} * {cell}, {_WHOLE_WINDOW[low]})"
-            window[high] = f"if({axis}max >= (cell_{axis} + 1) * {cell}, (cell_{axis} + 1) * {cell}, {_WHOLE_WINDOW[high]})"
+            window[high] = (
+                f"if({axis}max >= (cell_{axis} + 1) * {cell}, (cell_{axis} + 1) * {cell}, {_WHOLE_WINDOW[high]})"
+            )
         shapes = with_cells(self.shapes, size, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
         shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
         groups = Groups(shapes, self._in_cells_reached(points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)

@@ -27,9 +27,16 @@ def first_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     return first_rows(rows, group, order, 1).drop("place")
 
 
-def first_with_ties(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each group and all that rank equal to it."""
-    return rows.selectExpr("*", f"rank() OVER ({_window(group, order)}) AS _rank").where("_rank = 1").drop("_rank")
+def least_with_ties(rows: DataFrame, group: Sequence[str], value: str, small_groups: bool = False) -> DataFrame:
+    """All rows of each group that have its least ``value``.
+
+    A window puts a group's ties in one task, so it is used only for ``small_groups``.
+    """
+    if small_groups:
+        ranked = rows.selectExpr("*", f"rank() OVER ({_window(group, [value])}) AS _rank")
+        return ranked.where("_rank = 1").drop("_rank")
+    rows = materialize(rows)
+    return rows.join(rows.groupBy(*group).agg(F.min(value).alias(value)), [*group, value], "left_semi")
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

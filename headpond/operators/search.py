@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from headpond.functions.sql import double, named
 from headpond.kernels.distance import TIE_SLACK_M
 from headpond.operators.grid import PLANE, box_join
-from headpond.session import materialize, stage, task_count
+from headpond.session import materialize, task_count
 
 GRID_PAIRS_PER_ROW = 2_000
 GRID_COPIES_PER_ROW = 8
@@ -31,6 +31,7 @@ VERTICES_PER_PART = 20_000
 POINTS_PER_PART = 2_000
 VERTICES_PER_BUNDLE = 100_000
 BUNDLES_PER_TASK = 12
+MAX_BROADCAST_KEYS = 200_000
 LEAF_TARGETS = 512
 BITS_PER_LEVEL = 2
 DEEPEST_LEVEL = 10
@@ -47,11 +48,21 @@ def with_cells(rows: DataFrame, size: float, spans: Mapping[str, tuple[str, str]
 
 @dataclass(frozen=True)
 class GridFit:
-    """Nearly empty cells are widened by ``scale``, since each group has a fixed cost; overfull ones are salted."""
+    """How a grid is to be used, from counts of its cells.
 
-    vertices: float = 0
-    scale: int = 1
-    needs_salt: bool = False
+    Attributes:
+        vertices: the number on both sides together.
+        scale: the factor by which nearly empty cells are widened, since each group has a fixed cost.
+        needs_salt: some cell is too full for one task.
+        few_partners: no row meets more rows than a task can rank.
+        few_right_cells: the right side's cells are few enough to broadcast, and leave out most of the left side.
+    """
+
+    vertices: float
+    scale: int
+    needs_salt: bool
+    few_partners: bool
+    few_right_cells: bool
 
 
 @dataclass(frozen=True)
@@ -73,42 +84,70 @@ class Groups:
         tallies = {"a": "1D", "b": "0D", "weight": self.left_weight, "copies": left_copies}
         left = self.left.selectExpr(*self.key, *named(tallies))
         both = left.union(self.right.selectExpr(*self.key, "0D", "1D", "0", "0"))
-        return both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in tallies))
+        sums = (f"sum({name}) AS {name}" for name in tallies)
+        return both.groupBy(*self.key).agg(*map(F.expr, sums), F.expr("max(copies) AS widest"))
 
     def fit_grid(self, left_copies: str = "1") -> GridFit | None:
         """For groups that are grid cells: how to use the grid, or None if it makes too many pairs or copies."""
         totals = {
             "groups": "count_if(a * b > 0)",
+            "right_cells": "count_if(b > 0)",
             "rows": "sum(a + b)",
+            "idle_rows": "sum(if(b = 0, a, 0))",
             "vertices": "sum(weight + b)",
             "pairs": "sum(a * b)",
             "copies": "sum(copies)",
             "most_vertices": "max(weight + b)",
             "most_pairs": "max(a * b)",
+            "most_partners": "greatest(9 * max(a), max(widest) * max(b))",
         }
         [grid] = self._sizes(left_copies).selectExpr(*named(totals)).fillna(0).collect()
-        if grid.pairs > GRID_PAIRS_PER_ROW * grid.rows + MAX_GROUP_PAIRS or grid.copies > GRID_COPIES_PER_ROW * grid.rows:
+        if grid.pairs > GRID_PAIRS_PER_ROW * grid.rows + MAX_GROUP_PAIRS:
+            return None
+        if grid.copies > GRID_COPIES_PER_ROW * grid.rows:
             return None
-        for scale in (4, 2, 1):
-            fits = grid.most_vertices * scale**2 <= MAX_GROUP_VERTICES and grid.most_pairs * scale**3 <= MAX_GROUP_PAIRS
-            if fits and (scale == 1 or grid.pairs * scale**3 <= PAIRS_WORTH_A_GROUP * grid.groups):
-                return GridFit(grid.vertices, scale)
-        return GridFit(needs_salt=True)
+        fitting = [
+            scale
+            for scale in (1, 2, 4)
+            if grid.most_vertices * scale**2 <= MAX_GROUP_VERTICES
+            and grid.most_pairs * scale**3 <= MAX_GROUP_PAIRS
+            and (scale == 1 or grid.pairs * scale**3 <= PAIRS_WORTH_A_GROUP * grid.groups)
+        ]
+        few_right_cells = grid.right_cells <= MAX_BROADCAST_KEYS and 2 * grid.idle_rows > grid.rows
+        return GridFit(
+            vertices=grid.vertices,
+            scale=1 if few_right_cells else max(fitting, default=1),
+            needs_salt=not fitting,
+            few_partners=grid.most_partners <= MAX_GROUP_VERTICES,
+            few_right_cells=few_right_cells,
+        )
 
     def bounded(self, left_id: str, right_id: str, fit: GridFit | None = None) -> Groups:
-        """Groups that each fit a task. A large one is split on both sides; every pair still meets exactly once."""
-        if fit and not fit.needs_salt:
-            return replace(self, vertices=fit.vertices)
-        parts = {"_left_parts": f"ceil(weight / {VERTICES_PER_PART})", "_right_parts": f"ceil(b / {POINTS_PER_PART})"}
-        sizes = materialize(self._sizes().selectExpr("*", *named(parts)))
-        [(vertices,)] = sizes.selectExpr("coalesce(sum(weight * greatest(_right_parts, 1) + b * greatest(_left_parts, 1)), 0)").collect()
-        large = stage(sizes.where("_left_parts > 1 OR _right_parts > 1").select(*self.key, *parts))
+        """The same pairs in groups that each fit a task."""
+        groups = self
+        if fit and fit.few_right_cells:
+            in_use = F.broadcast(self.right.select(*self.key).distinct())
+            groups = replace(self, left=self.left.join(in_use, list(self.key), "left_semi"))
+        return (
+            groups._salted(left_id, right_id) if not fit or fit.needs_salt else replace(groups, vertices=fit.vertices)
+        )
+
+    def _salted(self, left_id: str, right_id: str) -> Groups:
+        """Split each large group on both sides. Every pair still meets exactly once."""
+        parts = {"left_parts": f"ceil(weight / {VERTICES_PER_PART})", "right_parts": f"ceil(b / {POINTS_PER_PART})"}
+        sizes, is_large = materialize(self._sizes().selectExpr("*", *named(parts))), "left_parts > 1 OR right_parts > 1"
+        copied = "coalesce(sum(weight * greatest(right_parts, 1) + b * greatest(left_parts, 1)), 0)"
+        [(vertices, large_groups)] = sizes.selectExpr(copied, f"count_if({is_large})").collect()
+        large = sizes.where(is_large).select(*self.key, *parts)
+        if large_groups <= MAX_BROADCAST_KEYS:
+            large = F.broadcast(large)
 
         def split(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
-            return rows.join(large, list(self.key), "left").fillna(1, list(parts)).where(f"_{other}_parts > 0").selectExpr(
+            counted = rows.join(large, list(self.key), "left").fillna(1, list(parts))
+            return counted.where(f"{other}_parts > 0").selectExpr(
                 f"* EXCEPT ({', '.join(parts)})",
-                f"pmod(xxhash64({id_column}), _{own}_parts) AS {own}_part",
-                f"explode(sequence(0L, _{other}_parts - 1)) AS {other}_part",
+                f"pmod(xxhash64({id_column}), {own}_parts) AS {own}_part",
+                f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
             )
 
         left, right = split(self.left, left_id, "left", "right"), split(self.right, right_id, "right", "left")
@@ -130,7 +169,9 @@ class Groups:
         bundles = max(BUNDLES_PER_TASK * task_count(self.left.sparkSession), int(self.vertices // VERTICES_PER_BUNDLE))
         bundle = f"pmod(xxhash64({', '.join(key)}), {bundles}L) AS bundle"
         # Fresh column ids keep the two sides apart where one was derived from the other.
-        left, right = (rows.toDF(*rows.columns).selectExpr("*", bundle).groupBy("bundle") for rows in (self.left, self.right))
+        left, right = (
+            rows.toDF(*rows.columns).selectExpr("*", bundle).groupBy("bundle") for rows in (self.left, self.right)
+        )
         return left.cogroup(right).applyInArrow(compare_bundle, schema)
 
 
@@ -167,7 +208,9 @@ class Descent:
             sure = "one_within"
             if count > 1:
                 running = f"sum(members) OVER ({each_query} ORDER BY all_within ROWS UNBOUNDED PRECEDING)"
-                frontier, sure = frontier.selectExpr("*", f"{running} AS seen"), f"if(seen >= {count}, all_within, NULL)"
+                frontier, sure = (
+                    frontier.selectExpr("*", f"{running} AS seen"), f"if(seen >= {count}, all_within, NULL)"
+                )
             tighter = f"least(bound, min({sure}) OVER ({each_query}) + {double(TIE_SLACK_M)}) AS bound"
             return frontier.selectExpr("* EXCEPT (bound)", tighter).where("none_within <= bound").drop("seen")
 
@@ -229,12 +272,16 @@ class Descent:
             own |= {f"{axis}min": f"{axis} - r", f"{axis}max": f"{axis} + r"}
             grown |= {f"{axis}min": f"low_{axis} - {reach}", f"{axis}max": f"high_{axis} + {reach}"}
         queries = self.queries.selectExpr("*", f"{reach} AS bound", *named(own))
-        pairs = box_join(queries, cells.selectExpr("*", *named(grown)), self.query_key, self._cell, on=self.on, axes=self.axes)
+        pairs = box_join(
+            queries, cells.selectExpr("*", *named(grown)), self.query_key, self._cell, on=self.on, axes=self.axes
+        )
         return pairs.drop(*own, *(f"region_{side}" for side in grown))
 
     def _descend(self, narrow: Callable[[DataFrame], DataFrame]) -> Groups:
         def narrowed(pairs: DataFrame) -> DataFrame:
-            return materialize(narrow(self._with_limits(pairs)).drop("members", "none_within", "one_within", "all_within"))
+            return materialize(
+                narrow(self._with_limits(pairs)).drop("members", "none_within", "one_within", "all_within")
+            )
 
         parents = {f"parent_{axis}": f"shiftright(cell_{axis}, {BITS_PER_LEVEL})" for axis in self.axes}
         targets = [self._in_cells(self.targets, 0)]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from headpond.functions import geometry
+from headpond.functions.geometry import MAX_LATITUDE, MAX_LONGITUDE
 from headpond.functions.sql import named
 
 
@@ -26,8 +27,10 @@ def to_shapes(rows: DataFrame, keep_shapeless: bool = False) -> DataFrame:
 
 
 def located(rows: DataFrame) -> DataFrame:
-    """The rows whose ``x, y`` are a longitude and latitude."""
-    return rows.where(geometry.in_range("x", "y"))
+    """The rows whose ``x, y`` are a longitude and latitude. The filter is one that a Parquet scan can take."""
+    return rows.where(
+        f"x BETWEEN -{MAX_LONGITUDE} AND {MAX_LONGITUDE} AND y BETWEEN -{MAX_LATITUDE} AND {MAX_LATITUDE}"
+    )
 
 
 def edge_rows(rings: DataFrame) -> DataFrame:

@@ -27,9 +27,12 @@ def _signatures(text: str) -> str:
     def less_one(source: str) -> str:
         return f"transform(sequence(1, length({source}) + 1), i -> overlay({source}, '', i, 1))"
 
-    deletions = f"transform(flatten(transform({less_one(text)}, shorter -> {less_one('shorter')})), rest -> xxhash64(rest))"
+    deletions = (
+        f"transform(flatten(transform({less_one(text)}, shorter -> {less_one('shorter')})), rest -> xxhash64(rest))"
+    )
     third = f"xxhash64(whole, k, substring({text}, int(k * (whole div 3) + 1 + shift), int(whole div 3)))"
-    thirds = f"""flatten(flatten(transform(sequence(length({text}) - {MAX_EDITS}, length({text}) + {MAX_EDITS}), whole ->
+    lengths = f"sequence(length({text}) - {MAX_EDITS}, length({text}) + {MAX_EDITS})"
+    thirds = f"""flatten(flatten(transform({lengths}, whole ->
         transform(sequence(0, 2), k -> transform(sequence(-{MAX_EDITS}, {MAX_EDITS}), shift -> {third})))))"""
     return f"""array_union(if(length({text}) <= {SHORT_TEXT + MAX_EDITS}, {deletions}, array()),
                            if(length({text}) > {SHORT_TEXT}, {thirds}, array()))"""
@@ -39,6 +42,8 @@ def similar_texts(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame
     """Per group, each distinct ``text`` with every ``other_<text>`` similar to it, itself included."""
     texts = rows.where(f"{text} IS NOT NULL").select(*group, text).distinct()
     counted = texts.join(texts.groupBy(*group).count(), list(group))
-    signed = counted.selectExpr(*group, text, f"explode(if(count <= {FEW_TEXTS}, array(0L), {_signatures(text)})) AS signature")
+    signed = counted.selectExpr(
+        *group, text, f"explode(if(count <= {FEW_TEXTS}, array(0L), {_signatures(text)})) AS signature"
+    )
     candidates = signed.join(signed.withColumnRenamed(text, f"other_{text}").hint("merge"), [*group, "signature"])
     return candidates.where(is_similar(text, f"other_{text}")).drop("signature").distinct()

@@ -2,14 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headpond.functions.sql import strings
 from headpond.operators.nearest import Proximity
+from headpond.plans import layouts
+from headpond.plans.linking import CLEAN_PAIR_KEY, SITE_KEY
 from headpond.plans.stored_links import StoredLinks
 from headpond.session import in_parallel
 
 
+def empty_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and table of a full run: whether it gets rows, or else the first empty input that stops it."""
+    links = StoredLinks.read(spark, data_dir)
+    log, pairs = in_parallel(spark, lambda: links.log, lambda: links.proximity.first_points())
+    steps = {"no_waterbody_in_area": links.waterbodies, "no_dam_in_area": links.dams, "no_pair_in_reach": pairs}
+    present = reduce(DataFrame.union, (rows.selectExpr("aoi_id", f"'{gate}' AS gate") for gate, rows in steps.items()))
+    water, dams, _ = steps
+    gates = {layouts.WATERBODY_COUNTY: [water], layouts.DAM_EXPORT: [dams], layouts.VIABILITY: [dams]}
+    needs = ", ".join(f"'{layout.name}', {strings(gates.get(layout, steps))}" for layout in links.exports())
+    return (
+        log.join(present.groupBy("aoi_id").agg(F.expr("collect_set(gate) AS passed")), "aoi_id", "left")
+        .selectExpr("*", f"explode(map({needs})) AS (table_name, gates)")
+        .selectExpr("*", "coalesce(reason, get(array_except(gates, coalesce(passed, array())), 0)) AS stopped_by")
+        .selectExpr("aoi_id", "table_name", "stopped_by IS NULL AS has_rows", "stopped_by")
+    )
+
+
+def _collapsed(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
+    summary = ("min(wb_id) AS wb_id", "min_by(dam_id, struct(wb_id, dam_id)) AS dam_id", "count(*) AS pair_count")
+    return rows.groupBy(*key).agg(*map(F.expr, (*summary, *measures)))
+
+
+def dedup_pair_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of the cleaned pair table: the pair kept, how many it stands for, and the closest of those."""
+    kept = "min_by(distance_m, struct(wb_id, dam_id)) AS kept_distance_m"
+    pairs = StoredLinks.read(spark, data_dir).named_pairs()
+    return _collapsed(pairs, CLEAN_PAIR_KEY, kept, "min(distance_m) AS closest_distance_m")
+
+
+def dedup_template_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of the site template: the pair kept, and how many pairs with that name, centroid and owner there are."""
+    return _collapsed(StoredLinks.read(spark, data_dir).sites(), SITE_KEY)
+
+
 def unlinked_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clipped waterbodies missing from each area's pair table, with the dam that the area's edge hid, if any."""
     links = StoredLinks.read(spark, data_dir)

@@ -5,6 +5,9 @@ All of them write under ``out_dir``, or under a new folder in the shared folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +85,9 @@ def landed_pair_clean_table(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def landed_template_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The site inventory form from landed replies. Returns the columns that the run fills."""
-    table = _export(materialize(LandedLinks.read(spark, data_dir).site_template_table()), layouts.SITE_TEMPLATE, out_dir)
+    table = _export(
+        materialize(LandedLinks.read(spark, data_dir).site_template_table()), layouts.SITE_TEMPLATE, out_dir
+    )
     return table.select("aoi_id", "wb_no", "dam_no", "name_of_water_body", "longitude", "latitude", "water_owner")
 
 
@@ -91,6 +96,30 @@ def landed_viability_table(spark: SparkSession, data_dir: str, out_dir: str | No
     return _export(materialize(LandedLinks.read(spark, data_dir).viability_table()), layouts.VIABILITY, out_dir)
 
 
+def column_order_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The viability table from landed replies before counties are overwritten.
+
+    All 14 columns come in their published order; one that a request's replies have no field for is blank.
+    """
+    table = materialize(LandedLinks.read(spark, data_dir).draft_viability_table())
+    return _export(table, layouts.DRAFT_VIABILITY, out_dir)
+
+
+def csv_sinks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write just the six CSV tables from the stored layers, and count each request's rows in the written files."""
+    out_dir = output_folder(spark, out_dir)
+
+    def export(layout: Layout, build: Callable[[], DataFrame]) -> DataFrame:
+        _export(build(), layout, out_dir)
+        written = read_csv(spark, f"{out_dir}/{layout.name}", "aoi_id bigint")
+        return written.selectExpr("aoi_id", f"'{layout.name}' AS table_name")
+
+    tables = in_parallel(
+        spark, *(partial(export, *table) for table in StoredLinks.read(spark, data_dir).exports().items())
+    )
+    return reduce(DataFrame.union, tables).groupBy("aoi_id", "table_name").agg(F.expr("count(*) AS row_count"))
+
+
 def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The run log as JSON lines: per request, whether its replies allow a run, their feature counts, or why not."""
     current = responses.read_current(spark, data_dir)
@@ -111,7 +140,9 @@ def layer_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     features = waterbodies.selectExpr(
         "aoi_id", f"'{layouts.WATERBODY_LAYER}' AS layer_name", "wb_id AS source_id", "srid", *BOUNDS
     ).union(dams.selectExpr("aoi_id", f"'{layouts.DAM_LAYER}'", "dam_id", "srid", "x", "y", "x", "y"))
-    summary = ("count(*) AS feature_count", "count(DISTINCT source_id) AS source_count", "max(srid) AS srid", *TOTAL_BOUNDS)
+    summary = (
+        "count(*) AS feature_count", "count(DISTINCT source_id) AS source_count", "max(srid) AS srid", *TOTAL_BOUNDS
+    )
     return features.groupBy("aoi_id", "layer_name").agg(*map(F.expr, summary))
 
 

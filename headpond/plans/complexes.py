@@ -25,7 +25,11 @@ def _in_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = load_shapes(spark, data_dir, WATERBODIES)
     components = meeting_components(shapes, "wb_id")
     sizes = components.groupBy(F.expr("component AS complex_id")).agg(F.expr("count(*) + 1 AS member_count"))
-    return with_component(shapes, "wb_id", components, "complex_id").join(sizes, "complex_id", "left").fillna(1, "member_count")
+    return (
+        with_component(shapes, "wb_id", components, "complex_id")
+        .join(sizes, "complex_id", "left")
+        .fillna(1, "member_count")
+    )
 
 
 def connected_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,9 @@ def dissolve_water_complexes(spark: SparkSession, data_dir: str, out_dir: str |
     measured = outlines.selectExpr("*", f"{geometry.polygons_area('polygons')} AS area")
     written = write_parquet(measured, f"{output_folder(spark, out_dir)}/complex_outlines")
     sizes = written.groupBy("complex_id").agg(F.expr("sum(area) AS area"))
-    complexes = members.groupBy("complex_id", "member_count").agg(*map(F.expr, TOTAL_BOUNDS)).join(sizes, "complex_id", "left")
+    complexes = (
+        members.groupBy("complex_id", "member_count").agg(*map(F.expr, TOTAL_BOUNDS)).join(sizes, "complex_id", "left")
+    )
     return complexes.selectExpr("complex_id", "member_count", "coalesce(area, 0D) AS union_size", *BOUNDS)
 
 

@@ -56,18 +56,24 @@ WITH tidy AS MATERIALIZED (
 ), compared AS (
     -- levenshtein counts bytes, so each non-ASCII character is first replaced by an unused ASCII one.
     SELECT *, regexp_replace(name || other_name, '[[:ascii:]]', '', 'g') AS wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS spare,
-           coalesce(levenshtein(translate(name, wide, spare), translate(other_name, wide, spare)) <= 2, false) AS similar_name
+           coalesce(levenshtein(translate(name, wide, spare), translate(other_name, wide, spare)) <= 2, false)
+               AS similar_name
     FROM near WHERE distance_m <= 250
 )
-SELECT dam_id, other_dam_id, distance_m, same_federal_id, similar_name FROM compared WHERE same_federal_id OR similar_name
+SELECT dam_id, other_dam_id, distance_m, same_federal_id, similar_name
+FROM compared WHERE same_federal_id OR similar_name
 """
 
 
 def dam_county_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the county that the register states for each dam is one that really covers it."""
     bare_name = rf"regexp_replace({folded('county_name')}, r' county\z', '')"
-    dams = read_table(spark, data_dir, DAMS).selectExpr("dam_id", "x", "y", f"{bare_name} AS stated", f"{in_range('x', 'y')} AS is_located")
-    covered = covering(dams, load_shapes(spark, data_dir, COUNTIES, f"{bare_name} AS actual"), ["dam_id"], keep_unmatched=True)
+    dams = read_table(spark, data_dir, DAMS).selectExpr(
+        "dam_id", "x", "y", f"{bare_name} AS stated", f"{in_range('x', 'y')} AS is_located"
+    )
+    covered = covering(
+        dams, load_shapes(spark, data_dir, COUNTIES, f"{bare_name} AS actual"), ["dam_id"], keep_unmatched=True
+    )
     per_dam = covered.groupBy("dam_id", "stated", "is_located").agg(
         F.expr("int(count(county_id)) AS covering_count"),
         F.expr("min(county_id) AS first_covering"),
@@ -90,12 +96,15 @@ def dam_coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         measurable = f"{in_range('x', 'y')} AND {in_range(longitude, latitude)}"
         return f"if({measurable}, {great_circle_m(longitude, latitude, 'x', 'y')}, NULL)"
 
-    is_missing = "longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude) OR (longitude = 0 AND latitude = 0)"
+    is_missing = """longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude)
+        OR (longitude = 0 AND latitude = 0)"""
     status = f"""CASE WHEN NOT {in_range('x', 'y')} THEN 'unlocated' WHEN {is_missing} THEN 'missing'
         WHEN offset_m <= {AGREEMENT_M} THEN 'ok'
         WHEN {offset('latitude', 'longitude')} <= {AGREEMENT_M} THEN 'swapped'
         WHEN {offset('-longitude', 'latitude')} <= {AGREEMENT_M} THEN 'wrong_sign' ELSE 'off' END"""
-    measured = read_table(spark, data_dir, DAMS).selectExpr("*", f"if({is_missing}, NULL, {offset('longitude', 'latitude')}) AS offset_m")
+    measured = read_table(spark, data_dir, DAMS).selectExpr(
+        "*", f"if({is_missing}, NULL, {offset('longitude', 'latitude')}) AS offset_m"
+    )
     return measured.selectExpr("dam_id", f"{status} AS status", "offset_m")
 
 
@@ -104,7 +113,9 @@ def duplicate_dam_pairs(spark: SparkSession, data_dir: str, max_distance_m: floa
 
     Neighbours are joined on id or through a table of similar names, never all with all.
     """
-    dams = scan_dams(spark, data_dir, f"nullif({folded('federal_id')}, '') AS code", f"nullif({folded('dam_name')}, '') AS name")
+    dams = scan_dams(
+        spark, data_dir, f"nullif({folded('federal_id')}, '') AS code", f"nullif({folded('dam_name')}, '') AS name"
+    )
     position, size, reach = projection.on_sphere("x", "y"), 4 * max(max_distance_m, 1), double(max_distance_m + 0.001)
     cell = [f"cell_{axis}" for axis in SPACE]
     is_home = " AND ".join(f"cell_{axis} = floor({at} / {double(size)})" for axis, at in position.items())

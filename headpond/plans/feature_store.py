@@ -24,7 +24,9 @@ _CONTENT = ("attributes", "rings", "x", "y", *BOUNDS)
 def _latest(versions: DataFrame, group: Sequence[str], sightings: str) -> DataFrame:
     """One row per group with its last version. Aggregating, not ranking, also folds a hot id before the shuffle."""
     last = f"max_by(struct({', '.join(_VERSION + _CONTENT)}), struct({', '.join(_VERSION)})) AS last"
-    merged = versions.groupBy(*group).agg(*map(F.expr, (last, "min(first_seen) AS first_seen", f"{sightings} AS sightings")))
+    merged = versions.groupBy(*group).agg(
+        *map(F.expr, (last, "min(first_seen) AS first_seen", f"{sightings} AS sightings"))
+    )
     return merged.selectExpr(*_KEY, "last.*", "first_seen", "sightings")
 
 

@@ -1,25 +1,40 @@
-"""Plan fetches that stay under a service's record cap, by quartering each request's envelope."""
+"""Plan what to fetch: the queries for each request, and tiles that stay under a service's record cap."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions.geometry import BOUNDS, rounded_degrees
+from headpond.functions.projection import WGS84
+from headpond.functions.sql import strings
+from headpond.operators.areas import build_areas
 from headpond.operators.grid import box_join
 from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
 from headpond.session import in_parallel, materialize
-from headpond.sources.layers import load_areas, scan_shapes
+from headpond.sources.layers import load_areas, scan_requests, scan_shapes
 from headpond.sources.responses import RECORD_CAP
-from headpond.sources.tables import WATERBODIES
+from headpond.sources.tables import LAYERS, WATERBODIES
 
 RECORD_CAPS = (RECORD_CAP, 200)
 MAX_SPLITS = 12
 SPLITS_PER_PASS = 4
 
+# What every envelope query to a feature service asks for: all fields, with geometry in degrees, as JSON.
+QUERY_PARAMETERS = {
+    "where": "1=1",
+    "geometryType": "esriGeometryEnvelope",
+    "spatialRel": "esriSpatialRelIntersects",
+    "outFields": "*",
+    "returnGeometry": "true",
+    "outSR": WGS84,
+    "f": "json",
+}
+
 _TILE = ("aoi_id", "tile_path")
 
 
@@ -55,9 +70,13 @@ def _tile_counts(members: DataFrame, cap: int) -> DataFrame:
 
 def plan_tiles(envelopes: DataFrame, boxes: DataFrame, key: Sequence[str], caps: Sequence[int]) -> DataFrame:
     """Per envelope and cap, the tiles that are not split further, empty ones included."""
-    counts = _tile_counts(materialize(box_join(boxes, envelopes, key, CELL_DEGREES).selectExpr("*", "'r' AS tile_path")), min(caps))
+    counts = _tile_counts(
+        materialize(box_join(boxes, envelopes, key, CELL_DEGREES).selectExpr("*", "'r' AS tile_path")), min(caps)
+    )
     can_split = f"length(tile_path) <= {MAX_SPLITS}"
-    parents = counts.where(f"feature_count >= {min(caps)} AND {can_split}").withColumnRenamed("feature_count", "parent_count")
+    parents = counts.where(f"feature_count >= {min(caps)} AND {can_split}").withColumnRenamed(
+        "feature_count", "parent_count"
+    )
     tiles = _quarters(parents).withColumnsRenamed(dict(zip(REGION_BOUNDS, BOUNDS)))
     roots = envelopes.selectExpr("*", "'r' AS tile_path", f"{max(caps)}L AS parent_count")
     return (
@@ -70,6 +89,15 @@ def plan_tiles(envelopes: DataFrame, boxes: DataFrame, key: Sequence[str], caps:
     )
 
 
+def service_queries(spark: SparkSession, data_dir: str, record_cap: int = RECORD_CAP) -> DataFrame:
+    """The query string that asks a feature service for all that meets a valid request's envelope, per layer."""
+    envelope = f"to_json(struct({', '.join(BOUNDS)}, struct({WGS84} AS wkid) AS spatialReference))"
+    fixed = urlencode({**QUERY_PARAMETERS, "resultRecordCount": record_cap})
+    return build_areas(scan_requests(spark, data_dir)).selectExpr(
+        "aoi_id", f"explode({strings(LAYERS)}) AS layer_name", f"'{fixed}&geometry=' || url_encode({envelope}) AS query"
+    )
+
+
 def fetch_tile_plan(spark: SparkSession, data_dir: str, record_caps: Sequence[int] = RECORD_CAPS) -> DataFrame:
     """Tiles that cover each valid request's envelope and each meet the bounds of fewer waterbodies than the cap."""
     envelopes, boxes = in_parallel(

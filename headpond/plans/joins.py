@@ -11,6 +11,7 @@ from headpond.operators.clip import KEPT_SHARE, clip
 from headpond.operators.matching import match_closest_first
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity, nearest_anywhere
 from headpond.operators.shapes import to_shapes
+from headpond.operators.sharing import shared_counts
 from headpond.operators.spatial import CELL_DEGREES, covering, meeting, touching_pairs
 from headpond.session import in_parallel, materialize
 from headpond.sources.layers import load_shapes, scan_dams, scan_shapes
@@ -40,7 +41,9 @@ def waterbody_county_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def dam_county_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dam with each county that covers its point, or with nulls."""
     dams = read_table(spark, data_dir, DAMS).select("dam_id", "dam_name", "x", "y")
-    joined = covering(dams, load_shapes(spark, data_dir, COUNTIES, "county_name", "geoid"), ["dam_id"], keep_unmatched=True)
+    joined = covering(
+        dams, load_shapes(spark, data_dir, COUNTIES, "county_name", "geoid"), ["dam_id"], keep_unmatched=True
+    )
     return joined.select("dam_id", "county_id", "dam_name", "county_name", "geoid")
 
 
@@ -84,9 +87,13 @@ def one_to_one_links(spark: SparkSession, data_dir: str, max_distance_m: float =
 def waterbody_county_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each waterbody that lies in each county that it meets, and which is its main county."""
     waterbodies, counties = in_parallel(
-        spark, lambda: load_shapes(spark, data_dir, WATERBODIES, "areasqkm"), lambda: load_shapes(spark, data_dir, COUNTIES)
+        spark,
+        lambda: load_shapes(spark, data_dir, WATERBODIES, "areasqkm"),
+        lambda: load_shapes(spark, data_dir, COUNTIES),
+    )
+    shares = clip(waterbodies, counties, ["wb_id"]).selectExpr(
+        "wb_id", "county_id", "areasqkm", f"{KEPT_SHARE} AS share"
     )
-    shares = clip(waterbodies, counties, ["wb_id"]).selectExpr("wb_id", "county_id", "areasqkm", f"{KEPT_SHARE} AS share")
     return shares.selectExpr(
         "* EXCEPT (areasqkm)",
         "share * areasqkm AS apportioned_sqkm",
@@ -104,9 +111,9 @@ def county_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(meeting(waterbodies, counties, ["wb_id"]).select("wb_id", "county_id")),
         lambda: touching_pairs(counties, "county_id", 4 * CELL_DEGREES),
     )
-    sharing = met.join(met.toDF("wb_id", "other_id"), "wb_id").where("county_id < other_id")
     return (
-        sharing.unionByName(touching, allowMissingColumns=True)
+        shared_counts(met, "county_id", "wb_id")
+        .unionByName(touching, allowMissingColumns=True)
         .groupBy("county_id", F.expr("other_id AS other_county_id"))
-        .agg(F.expr("any(wb_id IS NULL) AS touching"), F.expr("count(wb_id) AS shared_waterbodies"))
+        .agg(F.expr("any(shared IS NULL) AS touching"), F.expr("coalesce(sum(shared), 0) AS shared_waterbodies"))
     )

@@ -150,9 +150,8 @@ class LandedLinks(AreaLinks):
     def all_attributes(self, column: str) -> str:
         return f"to_json({column}) AS {column}_attributes"
 
-    def quarantine(self) -> dict[str, DataFrame]:
-        failed = responses.failures(responses.with_status(self.replies)).dropDuplicates(["response_id"])
-        return {**super().quarantine(), "responses": failed}
+    def failed_replies(self) -> DataFrame:
+        return responses.failures(responses.with_status(self.replies)).dropDuplicates(["response_id"])
 
 
 def _attributes_of(column: str) -> str:

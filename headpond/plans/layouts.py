@@ -69,7 +69,7 @@ DRAFT_VIABILITY = Layout(
 
 VIABILITY = Layout("viability", tuple(name for name in DRAFT_VIABILITY.headings if name != "Dam_County_From_NID"))
 
-# The site inventory form. The run fills the first five headings; surveyors fill in the rest.
+# The site inventory form. The run fills the first five headings; field staff fill in the rest.
 SITE_TEMPLATE = Layout(
     "site_template",
     (

@@ -14,13 +14,28 @@ from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection, wkt
 from headpond.functions.geometry import BOUNDS, DEGREE_DECIMALS, MIDDLE
+from headpond.functions.sql import once
 from headpond.kernels.utm import WEB_MERCATOR
-from headpond.operators.areas import rejected_requests
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
 from headpond.operators.ranking import first_row
 from headpond.operators.spatial import covering, meeting
-from headpond.plans.layouts import CLEAN_PAIRS, DRAFT_VIABILITY, SITE_TEMPLATE, VIABILITY, WATERBODY_COUNTY, Layout
+from headpond.plans.layouts import (
+    CLEAN_PAIRS,
+    DAM_EXPORT,
+    DRAFT_VIABILITY,
+    RAW_PAIRS,
+    SITE_TEMPLATE,
+    VIABILITY,
+    WATERBODY_COUNTY,
+    Layout,
+)
 from headpond.session import computed_once, in_parallel, materialize
+from headpond.sources import responses
+from headpond.sources.tables import SCHEMAS
+
+# Rows that agree in these columns count as one.
+CLEAN_PAIR_KEY = ("aoi_id", "waterbody_name", "dam_name")
+SITE_KEY = ("aoi_id", "name_of_water_body", "longitude", "latitude", "water_owner")
 
 
 def link_zones(clipped: DataFrame) -> DataFrame:
@@ -73,13 +88,25 @@ class AreaLinks(ABC):
     def all_attributes(self, column: str) -> str:
         """Select all attributes that travel in ``column``, in a form that a CSV file can hold."""
 
-    def quarantine(self) -> dict[str, DataFrame]:
-        """The inputs that were set aside, by table name."""
-        return {"requests": rejected_requests(self.requests)}
+    def failed_replies(self) -> DataFrame:
+        """The service replies that were set aside; none, unless the features came from replies."""
+        return responses.failures(responses.with_status(self.spark.read.schema(SCHEMAS["feature_responses"]).parquet()))
+
+    def exports(self) -> dict[Layout, Callable[[], DataFrame]]:
+        """The six tables of a full run."""
+        return {
+            WATERBODY_COUNTY: self.waterbody_county_table,
+            DAM_EXPORT: self.dam_table,
+            RAW_PAIRS: self.raw_pair_table,
+            CLEAN_PAIRS: self.clean_pair_table,
+            SITE_TEMPLATE: self.site_template_table,
+            VIABILITY: lambda: self.viability,
+        }
 
     @computed_once
     def proximity(self) -> Proximity:
         waterbodies, dams = in_parallel(self.spark, lambda: self.waterbodies, lambda: self.dams)
+        # An area without waterbodies has no zone, and its dams are never measured.
         zoned = dams.join(link_zones(waterbodies), "aoi_id", "left").fillna(WEB_MERCATOR, "srid")
         return Proximity(waterbodies, zoned, self.wb_id, self.dam_id, self.max_distance_m, scope=["aoi_id"])
 
@@ -129,28 +156,33 @@ class AreaLinks(ABC):
             "distance_m",
         )
 
+    def named_pairs(self) -> DataFrame:
+        """Every pair in the columns of the cleaned table."""
+        return self.describe(self.pairs, CLEAN_PAIRS).select("aoi_id", self.wb_id, self.dam_id, *CLEAN_PAIRS.columns)
+
     def clean_pair_table(self) -> DataFrame:
         """One row per area and pair of names: the first in source order, which need not be the closest."""
-        order = [self.wb_id, self.dam_id]
-        described = self.describe(self.pairs, CLEAN_PAIRS).select("aoi_id", *order, *CLEAN_PAIRS.columns)
-        return first_row(described, ["aoi_id", "waterbody_name", "dam_name"], order)
+        return first_row(self.named_pairs(), CLEAN_PAIR_KEY, [self.wb_id, self.dam_id])
 
-    def site_template_table(self) -> DataFrame:
-        """One row per area, waterbody name, centroid and dam owner: the first in source order."""
-        order = [self.wb_id, self.dam_id]
-        centred = self.pairs.selectExpr("*", f"coalesce(cut_mass, {geometry.mass('rings')}) AS mass")
-        sites = self.describe(centred, SITE_TEMPLATE).selectExpr(
+    def sites(self) -> DataFrame:
+        """Every pair in the columns of the site template that a run fills."""
+        centred = self.pairs.selectExpr("*", once(mass=f"coalesce(cut_mass, {geometry.mass('rings')})"))
+        return self.describe(centred, SITE_TEMPLATE).selectExpr(
             "aoi_id",
-            *order,
+            self.wb_id,
+            self.dam_id,
             "name_of_water_body",
             f"round(coalesce(mass.x, {MIDDLE[0]}), {DEGREE_DECIMALS}) AS longitude",
             f"round(coalesce(mass.y, {MIDDLE[1]}), {DEGREE_DECIMALS}) AS latitude",
             "water_owner AS water_ownership_information",
             "water_owner",
         )
-        unique = first_row(sites, ["aoi_id", "name_of_water_body", "longitude", "latitude", "water_owner"], order)
-        filled = set(sites.columns)
-        return unique.selectExpr("*", *(f"string(NULL) AS {name}" for name in SITE_TEMPLATE.columns if name not in filled))
+
+    def site_template_table(self) -> DataFrame:
+        """One row per area, waterbody name, centroid and dam owner: the first in source order."""
+        unique = first_row(self.sites(), SITE_KEY, [self.wb_id, self.dam_id])
+        blank = [name for name in SITE_TEMPLATE.columns if name not in unique.columns]
+        return unique.selectExpr("*", *(f"string(NULL) AS {name}" for name in blank))
 
     def draft_viability_table(self) -> DataFrame:
         """Each dam with its own counties and its nearest clipped waterbodies; either may be missing."""
@@ -181,7 +213,9 @@ class AreaLinks(ABC):
             f"if(chosen IS NULL, {name}, chosen.{name}) AS {name}" if name.startswith("county_") else name
             for name in VIABILITY.columns
         ]
-        return draft.join(chosen, "aoi_id", "left").selectExpr("aoi_id", self.dam_id, self.county_id, self.wb_id, *columns)
+        return draft.join(chosen, "aoi_id", "left").selectExpr(
+            "aoi_id", self.dam_id, self.county_id, self.wb_id, *columns
+        )
 
     def waterbody_layer(self) -> DataFrame:
         return self.waterbody_counties.selectExpr(
@@ -191,9 +225,9 @@ class AreaLinks(ABC):
             self.all_attributes("waterbody"),
             self.all_attributes("county"),
             f"{projection.WGS84} AS srid",
-            "rings",
+            f"{wkt.shape_wkt('rings')} AS geometry",
             *BOUNDS,
         )
 
     def dam_layer(self) -> DataFrame:
-        return self.dams.selectExpr("aoi_id", self.dam_id, self.all_attributes("dam"), f"{projection.WGS84} AS srid", "x", "y")
+        return self.dam_table().selectExpr("*", f"{projection.WGS84} AS srid")

@@ -32,7 +32,9 @@ _DAM_NUMBERS = ("ln(height_ft)", "ln(water_sqkm)", "ln(1 + water_distance_m)", "
 
 def _dams_with_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dam, with the stated area and the distance of its nearest waterbody if one is in reach."""
-    nearest = waterbody_dam_proximity(spark, data_dir).first_shapes().join(read_table(spark, data_dir, WATERBODIES), "wb_id")
+    nearest = (
+        waterbody_dam_proximity(spark, data_dir).first_shapes().join(read_table(spark, data_dir, WATERBODIES), "wb_id")
+    )
     water = nearest.selectExpr("dam_id", "areasqkm AS water_sqkm", "distance_m AS water_distance_m")
     return read_table(spark, data_dir, DAMS).join(water, "dam_id", "left")
 
@@ -44,14 +46,18 @@ def hazard_class_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: _dams_with_water(spark, data_dir),
         lambda: covering(scan_dams(spark, data_dir), load_shapes(spark, data_dir, COUNTIES, "population"), ["dam_id"]),
     )
-    examples = dams.join(covered.groupBy("dam_id").agg(F.expr("max(population) AS population")), "dam_id", "left").select(
+    examples = dams.join(
+        covered.groupBy("dam_id").agg(F.expr("max(population) AS population")), "dam_id", "left"
+    ).select(
         "dam_id",
         F.expr(f"if(array_contains({strings(HAZARD_CLASSES)}, hazard), hazard, NULL) AS known"),
         learning.feature_vector([*_DAM_NUMBERS, "ln(storage_acft)", "ln(population)"]),
     )
     classified = learning.cross_classify(examples, "dam_id", partial(LogisticRegression, regParam=0.001, maxIter=25))
     write_json(learning.accuracy_report(classified), f"{output_folder(spark, out_dir)}/hazard_class_report")
-    return classified.selectExpr("dam_id", "known AS known_hazard", f"coalesce(predicted, '{HAZARD_CLASSES[0]}') AS predicted_hazard")
+    return classified.selectExpr(
+        "dam_id", "known AS known_hazard", f"coalesce(predicted, '{HAZARD_CLASSES[0]}') AS predicted_hazard"
+    )
 
 
 def storage_imputation_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +77,9 @@ def storage_imputation_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _outline_measures(shapes: DataFrame) -> DataFrame:
     """Per waterbody: area, shore length, vertices, and how much of the shore runs one way, on a local flat map."""
-    rings = shapes.selectExpr("wb_id", "xmin", "cos(radians(ymin)) AS narrowing", "posexplode(rings) AS (ring_no, ring)")
+    rings = shapes.selectExpr(
+        "wb_id", "xmin", "cos(radians(ymin)) AS narrowing", "posexplode(rings) AS (ring_no, ring)"
+    )
     edges = edge_rows(rings).where("a != b").selectExpr(
         "*", "(b.x - a.x) * narrowing AS dx", "b.y - a.y AS dy", "hypot(dx, dy) AS length"
     )
@@ -90,7 +98,14 @@ def waterbody_type_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """Each waterbody's kind as predicted from its outline and its distance to a dam alone."""
     shapes = load_shapes(spark, data_dir, WATERBODIES, "ftype")
     nearest = Proximity(shapes, scan_dams(spark, data_dir), "wb_id", "dam_id").first_points()
-    inputs = ("ln(area)", "try_divide(shore, sqrt(area))", "try_divide(aligned, shore)", "vertices", "ring_count", "distance_m")
+    inputs = (
+        "ln(area)",
+        "try_divide(shore, sqrt(area))",
+        "try_divide(aligned, shore)",
+        "vertices",
+        "ring_count",
+        "distance_m",
+    )
     # Copies of one outline share a fold, so that none is predicted by a model that saw its twin.
     examples = (
         shapes.selectExpr("wb_id", "ftype AS known", "xxhash64(rings) AS outline")
@@ -98,7 +113,9 @@ def waterbody_type_model(spark: SparkSession, data_dir: str, out_dir: str | None
         .join(nearest, "wb_id", "left")
         .select("wb_id", "known", "outline", learning.feature_vector(inputs))
     )
-    forest = partial(RandomForestClassifier, numTrees=8, maxDepth=6, featureSubsetStrategy="all", minInstancesPerNode=3, seed=1)
+    forest = partial(
+        RandomForestClassifier, numTrees=8, maxDepth=6, featureSubsetStrategy="all", minInstancesPerNode=3, seed=1
+    )
     classified = learning.cross_classify(examples, "outline", forest)
     write_json(learning.accuracy_report(classified), f"{output_folder(spark, out_dir)}/waterbody_type_report")
     return classified.selectExpr("wb_id", "known AS ftype", "predicted AS predicted_ftype")

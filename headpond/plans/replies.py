@@ -24,7 +24,9 @@ def feature_scan_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each reply's status, feature counts and whether it was cut short. Failed replies go to quarantine."""
     judged = read_responses(spark, data_dir)
     write_parquet(responses.failures(judged), f"{output_folder(spark, out_dir)}/quarantine/responses")
-    deliveries = read_table(spark, data_dir, "feature_responses").groupBy("response_id").agg(F.expr("count(*) AS deliveries"))
+    deliveries = (
+        read_table(spark, data_dir, "feature_responses").groupBy("response_id").agg(F.expr("count(*) AS deliveries"))
+    )
     counted = (
         responses.listed_features(judged)
         .groupBy("response_id", "aoi_id", "layer_name", "status", "error_code", "limit_exceeded")
@@ -109,18 +111,31 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features added, removed or changed from one good reply to the next for the same request and layer."""
     good = read_responses(spark, data_dir).where(IS_GOOD)
     series, order = ["aoi_id", "layer_name"], ["fetched_at", "response_id"]
-    sequence = with_neighbours(in_chunks(materialize(good.select(*series, *order)), series, order), series, order, "response_id")
+    sequence = with_neighbours(
+        in_chunks(materialize(good.select(*series, *order)), series, order), series, order, "response_id"
+    )
     refetched = sequence.where("previous IS NOT NULL OR next IS NOT NULL").select("response_id", "previous", "next")
-    features = responses.listed_features(good.join(refetched, "response_id")).where(f"{IS_KEPT} AND object_id IS NOT NULL")
+    features = responses.listed_features(good.join(refetched, "response_id")).where(
+        f"{IS_KEPT} AND object_id IS NOT NULL"
+    )
     versions = features.selectExpr(
-        *series, "response_id", "previous", "next", "object_id", "feature_no", "rings", f"{_comparable('attributes')} AS attributes"
+        *series,
+        "response_id",
+        "previous",
+        "next",
+        "object_id",
+        "feature_no",
+        "rings",
+        f"{_comparable('attributes')} AS attributes",
     )
     versions = materialize(first_row(versions, ["response_id", "object_id"], ["feature_no DESC"]))
     key = ["response_id", "object_id", *series, "previous_response_id"]
     after = versions.where("previous IS NOT NULL").selectExpr(
         "response_id", "object_id", *series, "previous AS previous_response_id", "rings", "attributes"
     )
-    before = versions.where("next IS NOT NULL").select("next", "object_id", *series, "response_id", "rings", "attributes")
+    before = versions.where("next IS NOT NULL").select(
+        "next", "object_id", *series, "response_id", "rings", "attributes"
+    )
     change = """CASE WHEN old_rings IS NULL THEN 'added' WHEN rings IS NULL THEN 'removed'
         WHEN rings != old_rings AND attributes != old_attributes THEN 'both'
         WHEN rings != old_rings THEN 'geometry' WHEN attributes != old_attributes THEN 'attributes' END"""
@@ -134,8 +149,9 @@ def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = features.groupBy("layer_name", F.expr(f"{utc_week('fetched_at')} AS week_start")).agg(
         F.expr("count(*) AS feature_count"), F.expr(f"hll_sketch_agg(object_id, {SKETCH_PRECISION}) AS sketch")
     )
+    so_far = "hll_union_agg(sketch) OVER (PARTITION BY layer_name ORDER BY week_start)"
     return weekly.selectExpr(
         "* EXCEPT (sketch)",
         "hll_sketch_estimate(sketch) AS distinct_in_week",
-        "hll_sketch_estimate(hll_union_agg(sketch) OVER (PARTITION BY layer_name ORDER BY week_start)) AS distinct_so_far",
+        f"hll_sketch_estimate({so_far}) AS distinct_so_far",
     )

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from headpond.functions import fields
+from headpond.session import materialize
 from headpond.sources import responses
 from headpond.sources.responses import read_current, read_responses
 from headpond.sources.tables import COUNTIES, DAMS, LAYERS, WATERBODIES
@@ -18,9 +19,13 @@ def _as_map(rules: Mapping[str, str]) -> str:
     return "map(" + ", ".join(f"'{target}', {rule}" for target, rule in rules.items()) + ")"
 
 
+def _by_layer(choices: Mapping[str, str]) -> str:
+    return "CASE layer_name " + " ".join(f"WHEN '{layer}' THEN {choice}" for layer, choice in choices.items()) + " END"
+
+
 def _picks_per_reply(spark: SparkSession, data_dir: str, rules: Mapping[str, Mapping[str, str]]) -> DataFrame:
     names = responses.field_names(responses.listed_features(read_responses(spark, data_dir, layers=list(rules))))
-    picks = "CASE layer_name " + " ".join(f"WHEN '{layer}' THEN {_as_map(rule)}" for layer, rule in rules.items()) + " END"
+    picks = _by_layer({layer: _as_map(rule) for layer, rule in rules.items()})
     picked = names.selectExpr("*", f"explode({picks}) AS (target, field_name)")
     return picked.select("response_id", "target", "layer_name", "field_name")
 
@@ -29,12 +34,26 @@ def response_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good reply's fields in order, with how often each is present and filled and what kind of values it has."""
     statistics = responses.field_statistics(responses.kept_features(read_responses(spark, data_dir)))
     listed = statistics.selectExpr("*", "posexplode(fields) AS (field_no, field)").selectExpr("*", "field.*")
-    kind = "CASE filled_count WHEN 0 THEN 'empty' WHEN number_count THEN 'number' WHEN text_count THEN 'text' ELSE 'mixed' END"
+    kind = """CASE filled_count WHEN 0 THEN 'empty'
+        WHEN number_count THEN 'number' WHEN text_count THEN 'text' ELSE 'mixed' END"""
     return listed.selectExpr(
         "response_id", "field_name", "layer_name", "field_no", "present_count", "filled_count", f"{kind} AS value_kind"
     )
 
 
+def attribute_stringify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept feature's name and, for a dam, its owner as the export tables print them. Null stays null."""
+    kept = materialize(responses.kept_features(read_responses(spark, data_dir)))
+    rules = {layer: fields.export_fields(layer, "fields") for layer in LAYERS}
+    picks = responses.field_names(kept).selectExpr(
+        "response_id",
+        f"{_by_layer({layer: rule['name'] for layer, rule in rules.items()})} AS name_field",
+        f"{_by_layer({DAMS: rules[DAMS]['owner']})} AS owner_field",
+    )
+    texts = (f"{responses.text_value('attributes', f'{name}_field')} AS {name}" for name in ("name", "owner"))
+    return kept.join(picks, "response_id").selectExpr("response_id", "feature_no", "layer_name", *texts)
+
+
 def join_suffixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of each request's three joins, with a suffix where both sides have the same field."""
     joins = _as_map({f"{left}_{right}": fields.joined_columns(left, right) for left, right in JOINS})
@@ -53,7 +72,9 @@ def resolve_candidate_major(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_column_major(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county and waterbody fields of each good reply for the viability table: the first that looks right."""
-    return _picks_per_reply(spark, data_dir, {layer: fields.viability_fields(layer, "fields") for layer in (WATERBODIES, COUNTIES)})
+    return _picks_per_reply(
+        spark, data_dir, {layer: fields.viability_fields(layer, "fields") for layer in (WATERBODIES, COUNTIES)}
+    )
 
 
 def resolve_side_aware(spark: SparkSession, data_dir: str) -> DataFrame:

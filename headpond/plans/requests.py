@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headpond.functions.geometry import BOUNDS, rounded_degrees
 from headpond.functions.projection import WGS84
 from headpond.functions.sql import let
 from headpond.kernels.utm import WEB_MERCATOR
 from headpond.operators import areas
+from headpond.operators.sharing import shared_counts
 from headpond.operators.spatial import CELL_DEGREES, covering, touching_pairs
 from headpond.plans.linking import link_zones
 from headpond.plans.stored_links import StoredLinks
@@ -84,7 +84,9 @@ def aoi_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def aoi_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box to send to the feature services for each request; nulls for an invalid one."""
     checked = scan_requests(spark, data_dir)
-    valid = areas.build_areas(checked).selectExpr("aoi_id", "true AS is_valid", *rounded_degrees(*BOUNDS), f"{WGS84} AS wkid")
+    valid = areas.build_areas(checked).selectExpr(
+        "aoi_id", "true AS is_valid", *rounded_degrees(*BOUNDS), f"{WGS84} AS wkid"
+    )
     invalid = areas.rejected_requests(checked).selectExpr("aoi_id", "false AS is_valid")
     return valid.unionByName(invalid, allowMissingColumns=True)
 
@@ -94,7 +96,9 @@ def union_of_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request's rectangles are one value of one row, so this needs no shuffle.
     """
-    joins = "exists(piece, b -> b.xmin <= box.xmax AND box.xmin <= b.xmax AND b.ymin <= box.ymax AND box.ymin <= b.ymax)"
+    joins = (
+        "exists(piece, b -> b.xmin <= box.xmax AND box.xmin <= b.xmax AND b.ymin <= box.ymax AND box.ymin <= b.ymax)"
+    )
     pieces = f"""aggregate(array_distinct(boxes), slice(array(boxes), 1, 0), (pieces, box) -> array_append(
         filter(pieces, piece -> NOT {joins}), array_append(flatten(filter(pieces, piece -> {joins})), box)))"""
     # Between two neighbouring x values, the boxes that span the strip are added from south to north.
@@ -105,7 +109,11 @@ def union_of_parts(spark: SparkSession, data_dir: str) -> DataFrame:
                                   'top', greatest(s.top, span[1])),
         s -> s.height)"""
     strips = f"transform(cuts, (west, i) -> coalesce(get(cuts, i + 1) - west, 0D) * {covered_height})"
-    union = let("cuts", "sort_array(array_union(boxes.xmin, boxes.xmax))", f"aggregate({strips}, 0D, (total, strip) -> total + strip)")
+    union = let(
+        "cuts",
+        "sort_array(array_union(boxes.xmin, boxes.xmax))",
+        f"aggregate({strips}, 0D, (total, strip) -> total + strip)",
+    )
     valid = areas.check_requests(read_table(spark, data_dir, "aoi_requests")).where("problem IS NULL")
     return valid.selectExpr(
         "aoi_id",
@@ -121,30 +129,22 @@ def utm_zone_by_aoi(spark: SparkSession, data_dir: str) -> DataFrame:
     links = StoredLinks.read(spark, data_dir)
     buffered = links.requests.where("problem IS NULL").selectExpr("aoi_id", f"{areas.BUFFER_ZONE} AS buffer_srid")
     return buffered.join(link_zones(links.waterbodies), "aoi_id", "left").selectExpr(
-        "aoi_id", "buffer_srid", "srid AS link_srid", f"buffer_srid = {WEB_MERCATOR} OR srid <=> {WEB_MERCATOR} AS fallback"
+        "aoi_id",
+        "buffer_srid",
+        "srid AS link_srid",
+        f"buffer_srid = {WEB_MERCATOR} OR srid <=> {WEB_MERCATOR} AS fallback",
     )
 
 
-def _dam_sets(dams: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each area's dams as bit sets over blocks of 64 neighbouring dams, so that two areas compare by blocks."""
-    order = [F.expr("floor(x * 32)"), F.expr("floor(y * 32)"), F.col("x"), F.col("dam_id")]
-    numbered = dams.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("monotonically_increasing_id() AS slot", "x", "y")
-    inside = covering(materialize(numbered), shapes, ["slot"])
-    return inside.groupBy("aoi_id", F.expr("slot div 64 AS block")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS dams"))
-
-
 def aoi_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of requests whose areas meet, and how many dams both would report."""
     shapes = load_areas(spark, data_dir)
-    pairs, dam_sets = in_parallel(
-        spark,
-        lambda: touching_pairs(shapes, "aoi_id", 2 * CELL_DEGREES),
-        lambda: materialize(_dam_sets(scan_dams(spark, data_dir), shapes)),
-    )
-    other_sets = dam_sets.selectExpr("aoi_id AS other_id", "block", "dams AS other_dams")
-    return (
-        pairs.join(dam_sets, "aoi_id", "left")
-        .join(other_sets, ["other_id", "block"], "left")
-        .groupBy("aoi_id", F.expr("other_id AS other_aoi_id"))
-        .agg(F.expr("coalesce(sum(bit_count(dams & other_dams)), 0) AS shared_dams"))
+
+    def count_shared_dams() -> DataFrame:
+        inside = covering(scan_dams(spark, data_dir), shapes, ["dam_id"])
+        return shared_counts(materialize(inside.select("aoi_id", "dam_id")), "aoi_id", "dam_id")
+
+    pairs, shared = in_parallel(spark, lambda: touching_pairs(shapes, "aoi_id", 2 * CELL_DEGREES), count_shared_dams)
+    return pairs.join(shared, ["aoi_id", "other_id"], "left").selectExpr(
+        "aoi_id", "other_id AS other_aoi_id", "coalesce(shared, 0) AS shared_dams"
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headpond.functions import geometry, projection, wkt
+from headpond.functions import geometry, repair, wkt
 from headpond.functions.geometry import BOUNDS
-from headpond.functions.sql import double, let, named, once
+from headpond.functions.sql import named, once
 from headpond.operators.dissolve import united
 from headpond.operators.shapes import self_crossing, to_shapes
 from headpond.session import materialize, output_folder
@@ -14,10 +14,6 @@ from headpond.sources.layers import read_polygon_layers
 from headpond.sources.sinks import write_parquet
 from headpond.sources.tables import WATERBODIES, read_spread
 
-# A flat ring is widened by this much, about half a metre, on every side.
-SLIVER_DEGREES = 5e-6
-FLAT_DEGREES = 1e-10
-
 
 def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each waterbody's and county's rings and their faults; rows without a shape go to quarantine."""
@@ -31,8 +27,8 @@ def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     crossing = self_crossing(shapes.selectExpr(*key, "posexplode(rings) AS (ring_no, ring)"), [*key, "ring_no"])
     faults = {
         "usable_rings": "true",
-        "unclosed_rings": "ring[0] != element_at(ring, -1)",
-        "stuttering_rings": "size(filter(ring, (vertex, i) -> vertex = get(ring, i + 1))) > 0",
+        "unclosed_rings": geometry.is_unclosed("ring"),
+        "stuttering_rings": geometry.stutters("ring"),
     }
     counts = {name: f"coalesce(array_size(filter(rings, ring -> {test})), 0)" for name, test in faults.items()}
     return (
@@ -42,33 +38,6 @@ def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _in_degrees(ring: str) -> str:
-    """``struct<ring, fix>``: a ring in degrees, taking one that is wholly out of range for Web Mercator metres."""
-    longitude, latitude = projection.from_mercator("v.x", "v.y")
-    converted = f"transform(numeric, v -> named_struct('x', {longitude}, 'y', {latitude}))"
-    in_range = f"v -> {geometry.in_range('v.x', 'v.y')}"
-    return let(
-        "numeric",
-        f"filter(coalesce({ring}, array()), v -> abs(v.x + v.y) < double('inf'))",
-        f"""CASE WHEN size(numeric) = size({ring}) AND forall(numeric, {in_range})
-                 THEN named_struct('ring', numeric, 'fix', string(NULL))
-            WHEN exists(numeric, {in_range}) THEN named_struct('ring', filter(numeric, {in_range}), 'fix', 'dropped_vertices')
-            ELSE named_struct('ring', filter({converted}, {in_range}), 'fix', 'reprojected') END""",
-    )
-
-
-def _widened(ring: str) -> str:
-    """A thin rectangle round a ring whose vertices all lie on one line; null for any other ring."""
-    length = "hypot(ends[1].x - ends[0].x, ends[1].y - ends[0].y)"
-    off_line = geometry.turn("ends[0].x", "ends[0].y", "ends[1].x", "ends[1].y", "v.x", "v.y")
-    heading = "atan2(ends[1].y - ends[0].y, ends[1].x - ends[0].x) + pi() * (0.75D + k / 2)"
-    reach = f"sqrt(2) * {double(SLIVER_DEGREES)}"
-    corner = f"""named_struct('x', ends[int(k div 2)].x + {reach} * cos({heading}),
-                              'y', ends[int(k div 2)].y + {reach} * sin({heading}))"""
-    is_flat = f"forall({ring}, v -> abs({off_line}) <= {double(FLAT_DEGREES)} * {length})"
-    return let("ends", f"array(array_min({ring}), array_max({ring}))", f"if({is_flat}, transform(sequence(0, 3), k -> {corner}), NULL)")
-
-
 def repair_invalid_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every waterbody as a valid multipolygon, and return what had to be done to it.
 
@@ -82,20 +51,15 @@ def repair_invalid_shapes(spark: SparkSession, data_dir: str, out_dir: str | Non
     * ``untangled``: a ring that crossed or retraced itself became simple polygons over the same ground;
     * ``merged_rings``: overlapping rings were united. As everywhere in this library, holes count as filled.
     """
-    converted = f"transform(coalesce(rings, array()), listed -> {let('raw', geometry.to_ring('listed'), _in_degrees('raw'))})"
-    without_repeats = "filter(part.ring, (v, i) -> v != part.ring[(i + 1) % size(part.ring)])"
-    mended = f"""transform(filter(converted, part -> size(part.ring) >= 3), part -> {let('sliver', _widened('part.ring'), f'''
-        named_struct('ring', coalesce(sliver, {without_repeats}), 'fixes', array(
-            part.fix,
-            if(sliver IS NULL, NULL, 'widened'),
-            if(part.ring[0] = element_at(part.ring, -1), NULL, 'closed'),
-            if(size(filter(part.ring, (v, i) -> v = get(part.ring, i + 1))) = 0, NULL, 'deduplicated')))''')})"""
+    converted = f"transform(coalesce(rings, array()), listed -> {repair.in_degrees('listed')})"
+    mended = f"transform(filter(converted, part -> size(part.ring) >= 3), part -> {repair.tidied('part')})"
     is_simple = f"size(mended) = 1 AND forall(mended.ring, r -> {geometry.is_star_shaped('r')})"
     oriented = f"transform(mended.ring, r -> array(if({geometry.signed_area('r')} < 0, reverse(r), r)))"
-    rebuilt_differs = "sort_array(transform(flatten(polygons), r -> sort_array(r))) != sort_array(transform(mended.ring, r -> sort_array(r)))"
     repairs = f"""sort_array(array_distinct(array_compact(flatten(mended.fixes) || array(
         if(size(mended) < size(converted), 'dropped_ring', NULL),
-        if(NOT is_simple AND {rebuilt_differs}, if(size(mended) = 1, 'untangled', 'merged_rings'), NULL)))))"""
+        CASE WHEN is_simple OR {repair.same_vertices('flatten(polygons)', 'mended.ring')} THEN NULL
+             WHEN size(mended) = 1 THEN 'untangled' ELSE 'merged_rings' END))))"""
+    status = "CASE WHEN size(polygons) = 0 THEN 'unrepairable' WHEN size(steps) > 0 THEN 'repaired' ELSE 'valid' END"
     repaired = (
         read_spread(spark, data_dir, WATERBODIES)
         .selectExpr("* EXCEPT (rings)", once(converted=converted))
@@ -106,7 +70,7 @@ def repair_invalid_shapes(spark: SparkSession, data_dir: str, out_dir: str | Non
         .selectExpr("* EXCEPT (converted, mended, is_simple)", once(steps=repairs))
         .selectExpr(
             "* EXCEPT (polygons, steps)",
-            "CASE WHEN size(polygons) = 0 THEN 'unrepairable' WHEN size(steps) > 0 THEN 'repaired' ELSE 'valid' END AS status",
+            f"{status} AS status",
             "array_join(steps, ',') AS repairs",
             "size(polygons) AS polygon_count",
             f"{geometry.polygons_area('polygons')} AS size",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
-from headpond.functions.sql import named
+from headpond.functions.sql import double, named
 from headpond.operators.areas import build_areas
 from headpond.operators.clip import clip
 from headpond.operators.grid import box_join
@@ -16,7 +16,7 @@ from headpond.operators.spatial import CELL_DEGREES, covering, meeting, meets_bo
 from headpond.plans.layouts import CLEAN_PAIRS, DRAFT_VIABILITY, SITE_TEMPLATE, WATERBODY_COUNTY, Layout
 from headpond.plans.linking import AreaLinks
 from headpond.session import computed_once, in_parallel, materialize
-from headpond.sources.layers import load_shapes, scan_dams, scan_requests
+from headpond.sources.layers import scan_dams, scan_requests, scan_shapes
 from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES
 
 _WATERBODY = {"waterbody_name": "waterbody.gnis_name", "waterbody_areasqkm": "waterbody.areasqkm"}
@@ -52,23 +52,36 @@ _SOURCES = {
 
 
 class StoredLayers:
-    """The three layers, prepared once and shared by any number of request batches."""
+    """The three layers, prepared once and shared by any number of request batches.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    If all requests are known to lie ``within`` a box, features beyond it are dropped as they are scanned.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, within: Sequence[float] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.within = within
+
+    def _near(self, rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
+        if self.within is None:
+            return rows
+        (xmin, ymin, xmax, ymax), (west, south, east, north) = bounds, map(double, self.within)
+        return rows.where(f"{xmin} <= {east} AND {west} <= {xmax} AND {ymin} <= {north} AND {south} <= {ymax}")
 
     @computed_once
     def waterbodies(self) -> DataFrame:
-        return load_shapes(self.spark, self.data_dir, WATERBODIES, "struct(* EXCEPT (wb_id, rings)) AS waterbody")
+        shapes = scan_shapes(self.spark, self.data_dir, WATERBODIES, "struct(* EXCEPT (wb_id, rings)) AS waterbody")
+        return materialize(self._near(shapes, BOUNDS))
 
     @computed_once
     def counties(self) -> DataFrame:
-        return load_shapes(self.spark, self.data_dir, COUNTIES, "struct(* EXCEPT (county_id, rings)) AS county")
+        shapes = scan_shapes(self.spark, self.data_dir, COUNTIES, "struct(* EXCEPT (county_id, rings)) AS county")
+        return materialize(self._near(shapes, BOUNDS))
 
     @computed_once
     def dams(self) -> DataFrame:
-        return scan_dams(self.spark, self.data_dir, "struct(* EXCEPT (dam_id, x, y)) AS dam")
+        points = scan_dams(self.spark, self.data_dir, "struct(* EXCEPT (dam_id, x, y)) AS dam")
+        return self._near(points, ("x", "y", "x", "y"))
 
 
 class StoredLinks(AreaLinks):
@@ -127,7 +140,8 @@ class StoredLinks(AreaLinks):
             "aoi_id",
             "nhd_count IS NOT NULL AS ok",
             *(f"coalesce({column}, 0) AS {column}" for column in layers),
-            "CASE WHEN problem IS NOT NULL THEN 'invalid_request' WHEN nhd_count IS NULL THEN 'no_waterbodies' END AS reason",
+            """CASE WHEN problem IS NOT NULL THEN 'invalid_request'
+                    WHEN nhd_count IS NULL THEN 'no_waterbodies' END AS reason""",
         )
         return materialize(entries)
 

@@ -52,7 +52,9 @@ def _aggregate(rows: DataFrame, group: Sequence[str], *aggregates: str) -> DataF
 def county_water_dam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county: its waterbodies and their stated area, its dams, and those with water in reach or high hazard."""
     waterbodies, counties = in_parallel(
-        spark, lambda: load_shapes(spark, data_dir, WATERBODIES, "areasqkm"), lambda: load_shapes(spark, data_dir, COUNTIES)
+        spark,
+        lambda: load_shapes(spark, data_dir, WATERBODIES, "areasqkm"),
+        lambda: load_shapes(spark, data_dir, COUNTIES),
     )
     dams = scan_dams(spark, data_dir, f"{folded('hazard')} = 'high' AS is_high")
     met, covered, linked = in_parallel(
@@ -61,7 +63,9 @@ def county_water_dam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: covering(dams, counties, ["dam_id"]),
         Proximity(waterbodies, dams, "wb_id", "dam_id").first_shapes,
     )
-    water_totals = _aggregate(met, ["county_id"], "count(*) AS waterbody_count", f"{finite_sum('areasqkm')} AS water_sqkm")
+    water_totals = _aggregate(
+        met, ["county_id"], "count(*) AS waterbody_count", f"{finite_sum('areasqkm')} AS water_sqkm"
+    )
     dam_totals = _aggregate(
         covered.join(linked, "dam_id", "left"),
         ["county_id"],
@@ -76,7 +80,9 @@ def county_water_dam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def basin_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drainage basin: its waterbodies, those with a dam in reach, their dams and their median distance."""
     # Wrapped in a struct, the basin without a code joins like any other.
-    waterbodies = read_table(spark, data_dir, WATERBODIES).selectExpr("wb_id", "struct(huc8) AS basin", f"{finite('areasqkm')} AS area")
+    waterbodies = read_table(spark, data_dir, WATERBODIES).selectExpr(
+        "wb_id", "struct(huc8) AS basin", f"{finite('areasqkm')} AS area"
+    )
     nearest = waterbody_dam_proximity(spark, data_dir).nearest_points()
     links = materialize(nearest.join(waterbodies.drop("area"), "wb_id"))
     linked = links.select("basin", "wb_id", "distance_m").distinct()
@@ -123,10 +129,14 @@ def link_radius_sweep(spark: SparkSession, data_dir: str, radii_m: Sequence[int]
 def top_sites_per_county(spark: SparkSession, data_dir: str, count: int = SITES_PER_COUNTY) -> DataFrame:
     """Each county's largest waterbodies that have a dam in reach, with the nearest dam and its owner."""
     sized = scan_shapes(spark, data_dir, WATERBODIES, "gnis_name", "areasqkm").where(f"{finite('areasqkm')} > 0")
-    waterbodies, counties = in_parallel(spark, lambda: materialize(sized), lambda: load_shapes(spark, data_dir, COUNTIES))
+    waterbodies, counties = in_parallel(
+        spark, lambda: materialize(sized), lambda: load_shapes(spark, data_dir, COUNTIES)
+    )
     dams = scan_dams(spark, data_dir, "owner_names")
     met, nearest = in_parallel(
-        spark, lambda: meeting(waterbodies, counties, ["wb_id"]), Proximity(waterbodies, dams, "wb_id", "dam_id").first_points
+        spark,
+        lambda: meeting(waterbodies, counties, ["wb_id"]),
+        Proximity(waterbodies, dams, "wb_id", "dam_id").first_points,
     )
     best = first_rows(met.join(nearest.drop("place"), "wb_id"), ["county_id"], ["areasqkm DESC", "wb_id"], count)
     return best.join(dams, "dam_id").select(
@@ -140,7 +150,9 @@ def water_by_owner_type(spark: SparkSession, data_dir: str) -> DataFrame:
     owner_types = let("kinds", listed, "if(size(kinds) > 0, kinds, array('unknown'))")
     dams = read_table(spark, data_dir, DAMS).selectExpr("dam_id", "state_name", f"explode({owner_types}) AS owner_type")
     links = waterbody_dam_proximity(spark, data_dir).nearest_points()
-    links = links.join(read_table(spark, data_dir, WATERBODIES).select("wb_id", "areasqkm"), "wb_id").join(dams, "dam_id")
+    links = links.join(
+        read_table(spark, data_dir, WATERBODIES).select("wb_id", "areasqkm"), "wb_id"
+    ).join(dams, "dam_id")
     group = ["state_name", "owner_type"]
     members = links.selectExpr(*group, "stack(2, true, dam_id, NULL, false, wb_id, areasqkm) AS (is_dam, id, areasqkm)")
     return _aggregate(
@@ -156,7 +168,10 @@ def approx_link_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     """Per state of the nearest dam, sketched quantiles of how far linked waterbodies lie from it."""
     links = waterbody_dam_proximity(spark, data_dir).first_points().join(read_table(spark, data_dir, DAMS), "dam_id")
     sketched = _aggregate(
-        links, ["state_name"], "count(*) AS link_count", "percentile_approx(distance_m, array(0.5, 0.9, 0.99), 10000) AS q"
+        links,
+        ["state_name"],
+        "count(*) AS link_count",
+        "percentile_approx(distance_m, array(0.5, 0.9, 0.99), 10000) AS q",
     )
     return sketched.selectExpr("state_name", "link_count", "q[0] AS p50_m", "q[1] AS p90_m", "q[2] AS p99_m")
 
@@ -166,22 +181,33 @@ def link_review_sample(spark: SparkSession, data_dir: str, size: int = LINKS_PER
 
     Links are drawn in the order of a seeded hash of their ids, so the same input gives the same sample.
     """
-    band = f"CASE WHEN distance_m <= {SHORE_BAND_M} THEN 'shore' WHEN distance_m <= {NEAR_BAND_M} THEN 'near' ELSE 'far' END"
-    nearest = waterbody_dam_proximity(spark, data_dir).nearest_points().join(read_table(spark, data_dir, WATERBODIES), "wb_id")
-    links = materialize(nearest.selectExpr(f"struct(ftype, {band} AS band) AS stratum", "wb_id", "dam_id", "distance_m"))
+    band = f"""CASE WHEN distance_m <= {SHORE_BAND_M} THEN 'shore'
+                    WHEN distance_m <= {NEAR_BAND_M} THEN 'near' ELSE 'far' END"""
+    nearest = (
+        waterbody_dam_proximity(spark, data_dir)
+        .nearest_points()
+        .join(read_table(spark, data_dir, WATERBODIES), "wb_id")
+    )
+    links = materialize(
+        nearest.selectExpr(f"struct(ftype, {band} AS band) AS stratum", "wb_id", "dam_id", "distance_m")
+    )
     drawn = first_rows(links, ["stratum"], [f"xxhash64(wb_id, dam_id, {seed:d})", "wb_id", "dam_id"], size)
     return drawn.join(_aggregate(links, ["stratum"], "count(*) AS stratum_size"), "stratum").selectExpr(
         "stratum.*", "place AS draw_no", "stratum_size", "wb_id", "dam_id", "distance_m"
     )
 
 
-def water_density_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = GRID_CELLS_PER_DEGREE) -> DataFrame:
+def water_density_grid(
+    spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = GRID_CELLS_PER_DEGREE
+) -> DataFrame:
     """Waterbodies, water area and dams per map cell, on several grids in one pass."""
     waterbodies = scan_shapes(spark, data_dir, WATERBODIES, "areasqkm")
     places = waterbodies.selectExpr(f"{MIDDLE[0]} AS x", f"{MIDDLE[1]} AS y", "areasqkm", "true AS is_water").union(
         scan_dams(spark, data_dir).selectExpr("x", "y", "NULL", "false")
     )
-    cells = places.selectExpr("*", f"explode(array({', '.join(map(str, cells_per_degree))})) AS cells_per_degree").selectExpr(
+    cells = places.selectExpr(
+        "*", f"explode(array({', '.join(map(str, cells_per_degree))})) AS cells_per_degree"
+    ).selectExpr(
         "*", "int(floor(x * cells_per_degree)) AS cell_x", "int(floor(y * cells_per_degree)) AS cell_y"
     )
     return _aggregate(
@@ -196,7 +222,9 @@ def water_density_grid(spark: SparkSession, data_dir: str, cells_per_degree: Seq
 def approx_water_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the share of each county that lies under water, with overlapping waterbodies counted once."""
     waterbodies, counties = in_parallel(
-        spark, lambda: load_shapes(spark, data_dir, WATERBODIES), lambda: load_shapes(spark, data_dir, COUNTIES, "geoid")
+        spark,
+        lambda: load_shapes(spark, data_dir, WATERBODIES),
+        lambda: load_shapes(spark, data_dir, COUNTIES, "geoid"),
     )
     shares = counties.join(covered_share(counties, waterbodies, "county_id", "wb_id"), "county_id", "left")
     return shares.selectExpr("county_id", "geoid", "coalesce(share, 0D) AS water_share")

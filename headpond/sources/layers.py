@@ -21,7 +21,7 @@ def load_shapes(spark: SparkSession, data_dir: str, layer: str, *columns: str) -
 
 
 def read_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Waterbodies and counties as one table: ``layer_name, feature_id``, ``attributes`` as JSON, and listed ``rings``."""
+    """Both polygon layers as one table: ``layer_name, feature_id``, ``attributes`` as JSON, and listed ``rings``."""
     waterbodies, counties = (
         read_spread(spark, data_dir, layer).selectExpr(
             f"'{layer}' AS layer_name",

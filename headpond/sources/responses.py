@@ -95,12 +95,13 @@ def with_status(responses: DataFrame) -> DataFrame:
     """Add ``status``, the service's ``error_code``, and ``limit_exceeded`` if it says that it cut the answer."""
     # The parser stops at the end of the first value. Wrapping the payload makes it read what follows too.
     wrapped = """concat('{"reply":[', payload, '],"complete":true}')"""
+    is_one_object = "verdict.complete AND verdict.unread IS NULL AND size(verdict.reply) = 1"
     code, flag = "try_variant_get(reply.error, '$.code')", "reply.exceededTransferLimit"
     return (
         responses.selectExpr("*", once(verdict=_parse(wrapped, VERDICT_SCHEMA)))
         .selectExpr(
             "* EXCEPT (verdict)",
-            "if(verdict.complete AND verdict.unread IS NULL AND size(verdict.reply) = 1, get(verdict.reply, 0), NULL) AS reply",
+            f"if({is_one_object}, get(verdict.reply, 0), NULL) AS reply",
             """CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 399 THEN 'http_error'
                     WHEN reply IS NULL THEN 'malformed'
                     WHEN reply.error IS NOT NULL THEN 'service_error' ELSE 'good' END AS status""",
@@ -157,13 +158,17 @@ def kept_features(judged: DataFrame) -> DataFrame:
 def feature_table(kept: DataFrame) -> DataFrame:
     """Kept features in the form in which they are stored, with their attributes as texts by name."""
     attributes = f"transform_values(attributes, (name, value) -> {json_values.text('value')}) AS attributes"
-    return kept.selectExpr(*RESPONSE_COLUMNS, "feature_no", "object_id", attributes, "rings", "x", "y", *geometry.BOUNDS)
+    return kept.selectExpr(
+        *RESPONSE_COLUMNS, "feature_no", "object_id", attributes, "rings", "x", "y", *geometry.BOUNDS
+    )
 
 
 def field_statistics(listed: DataFrame) -> DataFrame:
     """Per reply, ``fields``: the attribute names of its kept features in order of first appearance, with counts."""
     attributes = listed.selectExpr(
-        *RESPONSE_COLUMNS, "feature_no", f"posexplode_outer(if({IS_KEPT}, attributes, NULL)) AS (place, field_name, value)"
+        *RESPONSE_COLUMNS,
+        "feature_no",
+        f"posexplode_outer(if({IS_KEPT}, attributes, NULL)) AS (place, field_name, value)",
     ).selectExpr("*", f"{json_values.kind('value')} AS kind")
     counts = {
         "first_seen": "min(shiftleft(bigint(feature_no), 32) + place)",

@@ -5,7 +5,9 @@ Each writer replaces the one table that it is given, so running a job again leav
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting with nothing trimmed: quotes, backslashes, line breaks and outer spaces all survive.
@@ -19,8 +21,12 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    _replacing(rows, partition_by).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
@@ -28,11 +34,11 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
     return spark.read.schema(schema).options(multiLine="true", **_CSV_OPTIONS).csv(paths)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(ignoreNullFields="false", timeZone="UTC").json(path)
+def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    _replacing(rows, partition_by).options(ignoreNullFields="false", timeZone="UTC").json(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and return it as read back, so that later steps do not compute it again."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -61,7 +61,9 @@ def stream_dam_edit_links(
 ) -> DataFrame:
     """Append each arriving upsert with its covering counties and nearest waterbodies. Returns the table."""
     waterbodies, counties = in_parallel(
-        spark, lambda: load_shapes(spark, data_dir, WATERBODIES), lambda: load_shapes(spark, data_dir, COUNTIES, "geoid")
+        spark,
+        lambda: load_shapes(spark, data_dir, WATERBODIES),
+        lambda: load_shapes(spark, data_dir, COUNTIES, "geoid"),
     )
 
     def link(edits: DataFrame) -> dict[str, DataFrame]:

@@ -30,7 +30,8 @@ def stream_response_ingest(
         listed = materialize(responses.listed_features(replies))
         features = responses.feature_table(listed.where(IS_KEPT))
         receipts = listed.groupBy(*RESPONSE_COLUMNS, "status").agg(
-            F.expr(f"count_if({IS_KEPT}) AS features"), F.expr(f"coalesce(sum({geometry.vertex_count('rings')}), 0) AS vertices")
+            F.expr(f"count_if({IS_KEPT}) AS features"),
+            F.expr(f"coalesce(sum({geometry.vertex_count('rings')}), 0) AS vertices"),
         )
         layers = {layer: features.where(f"layer_name = '{layer}'") for layer in LAYERS}
         return {**layers, "quarantine": responses.failures(replies), "receipts": receipts}
@@ -38,7 +39,9 @@ def stream_response_ingest(
     folder = StreamFolder(spark, out_dir, "response_ingest")
     arriving = read_stream(spark, data_dir, "feature_responses", files_per_batch)
     folder.drain(responses.with_status(arriving.dropDuplicates(["response_id"])), ingest)
-    receipts = folder.read("receipts", "layer_name string, fetched_at timestamp, status string, features bigint, vertices bigint")
+    receipts = folder.read(
+        "receipts", "layer_name string, fetched_at timestamp, status string, features bigint, vertices bigint"
+    )
     return receipts.groupBy("layer_name", F.expr(f"{utc_day('fetched_at')} AS fetch_day")).agg(
         F.expr("count(*) AS response_count"),
         F.expr(f"count_if(NOT {IS_GOOD}) AS failed_count"),
@@ -54,9 +57,13 @@ def stream_fetch_status(
 
     A micro-batch writes only the requests that it changed; a request's row is that of its latest batch.
     """
-    arriving = read_stream(spark, data_dir, "feature_responses", files_per_batch).where(F.col("layer_name").isin(*LAYERS))
+    arriving = read_stream(spark, data_dir, "feature_responses", files_per_batch).where(
+        F.col("layer_name").isin(*LAYERS)
+    )
     replies = responses.with_status(arriving).selectExpr(*RESPONSE_COLUMNS, f"{IS_GOOD} AS is_good")
-    current = named({layer: f"max(if(layer_name = '{layer}', struct(fetched_at, response_id, is_good), NULL))" for layer in LAYERS})
+    current = named(
+        {layer: f"max(if(layer_name = '{layer}', struct(fetched_at, response_id, is_good), NULL))" for layer in LAYERS}
+    )
     tracked = replies.dropDuplicates(["response_id"]).groupBy("aoi_id")
     tracked = tracked.agg(*map(F.expr, (*current, "count(*) AS response_count", "max(fetched_at) AS last_fetched_at")))
     all_good = " AND ".join(f"{layer}.is_good" for layer in LAYERS)
@@ -83,7 +90,9 @@ def stream_overdue_fetches(
     """
     deadline = FETCH_DEADLINE_SECONDS * MICROS_PER_SECOND
     requests = read_stream(spark, data_dir, "aoi_requests", files_per_batch)
-    awaited = requests.select("aoi_id", F.explode(F.lit(list(LAYERS))).alias("layer_name"), F.unix_micros("requested_at").alias("asked"))
+    awaited = requests.select(
+        "aoi_id", F.explode(F.lit(list(LAYERS))).alias("layer_name"), F.unix_micros("requested_at").alias("asked")
+    )
     good = responses.with_status(read_stream(spark, data_dir, "feature_responses", files_per_batch)).where(IS_GOOD)
     replies = good.selectExpr("aoi_id", "layer_name", "response_id", "unix_micros(fetched_at) AS fetched")
     # Joining on the hour too spreads the replies to a much refetched request over the state store.
@@ -94,7 +103,9 @@ def stream_overdue_fetches(
         .selectExpr("aoi_id", "layer_name", "response_id", "fetched - asked AS waited")
     )
     folder = StreamFolder(spark, out_dir, "overdue_fetches")
-    folder.drain(timely.unionByName(awaited.drop("asked"), allowMissingColumns=True), lambda events: {"fetches": events})
+    folder.drain(
+        timely.unionByName(awaited.drop("asked"), allowMissingColumns=True), lambda events: {"fetches": events}
+    )
     events = folder.read("fetches", "aoi_id bigint, layer_name string, response_id bigint, waited bigint")
     return first_row(events, ["aoi_id", "layer_name"], ["waited NULLS LAST", "response_id"]).selectExpr(
         "* EXCEPT (waited)", f"waited div {MICROS_PER_SECOND} AS wait_seconds", "response_id IS NULL AS overdue"

@@ -24,12 +24,16 @@ class StreamFolder:
         self.spark = spark
         self.path = f"{output_folder(spark, out_dir)}/{job}"
 
-    def drain(self, stream: DataFrame, tables: Callable[[DataFrame], Mapping[str, DataFrame]], mode: str = "append") -> None:
+    def drain(
+        self, stream: DataFrame, tables: Callable[[DataFrame], Mapping[str, DataFrame]], mode: str = "append"
+    ) -> None:
         """Process all that has arrived and stop. ``tables`` gives the rows that a micro-batch adds to each table."""
 
         def write_batch(rows: DataFrame, batch: int) -> None:
             additions = tables(materialize(rows))
-            writes = (partial(write_parquet, added, f"{self.path}/{name}/batch={batch}") for name, added in additions.items())
+            writes = (
+                partial(write_parquet, added, f"{self.path}/{name}/batch={batch}") for name, added in additions.items()
+            )
             in_parallel(rows.sparkSession, *writes)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(availableNow=True)

@@ -1,4 +1,4 @@
-"""Every job restated as plain loops over Python rows. It shares no code and no algorithm with the library."""
+"""Every job restated as plain loops over Python rows. It takes only lists of field names from the library."""
 
 from tests.brute_force.areas import AreaJobs
 from tests.brute_force.edits import EditJobs

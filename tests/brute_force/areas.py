@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from functools import cached_property
 from itertools import combinations
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ import numpy as np
 
 from tests.brute_force import plane
 from tests.brute_force.layers import LayerJobs
-from tests.brute_force.tables import Layer, lowest_connected, with_shape, words
+from tests.brute_force.tables import Layer, grouped, lowest_connected, with_shape, words
 
 
 def read_buffer(text):
@@ -73,11 +74,17 @@ class AreaRun:
         clipped = [(w, plane.Clipped(w.shape, area.shape)) for w in waterbodies.near(area.box)]
         self.clipped = [(w, piece) for w, piece in clipped if piece.pieces]
         self.dams = dams.meeting(area.shape)
-        self.srid = plane.zone(*plane.middle(plane.total_bounds(p.box for _, p in self.clipped))) if self.clipped else None
+        self.srid = (
+            plane.zone(*plane.middle(plane.total_bounds(p.box for _, p in self.clipped))) if self.clipped else None
+        )
 
     @cached_property
     def waterbody_counties(self):
-        return [(w, c) for w, p in self.clipped for c in [c for c in self.counties.near(p.box) if p.meets(c.shape)] or [None]]
+        return [
+            (w, c)
+            for w, p in self.clipped
+            for c in [c for c in self.counties.near(p.box) if p.meets(c.shape)] or [None]
+        ]
 
     @cached_property
     def distances(self):
@@ -110,7 +117,16 @@ def county_values(county):
 
 
 def viability_row(d, c, w, named_county):
-    dam = (d.dam_name, d.river_or_stream, d.latitude, d.longitude, d.county_name, d.state_name, d.owner_types, d.primary_owner_type)
+    dam = (
+        d.dam_name,
+        d.river_or_stream,
+        d.latitude,
+        d.longitude,
+        d.county_name,
+        d.state_name,
+        d.owner_types,
+        d.primary_owner_type,
+    )
     near = (w.gnis_name, w.ftype, w.areasqkm) if w else (None, None, None)
     return d.id, c and c.id, w and w.id, *dam, d.federal_id, *near, *county_values(named_county)
 
@@ -154,16 +170,31 @@ class AreaJobs(LayerJobs):
 
     def aoi_envelope(self):
         for r in self.requests:
-            yield (r.aoi_id, True, *self.areas[r.aoi_id].box, 4326) if r.aoi_id in self.areas else (r.aoi_id, False, *[None] * 5)
+            yield (
+                (r.aoi_id, True, *self.areas[r.aoi_id].box, 4326)
+                if r.aoi_id in self.areas
+                else (r.aoi_id, False, *[None] * 5)
+            )
 
     def union_of_parts(self):
         for area in self.areas.values():
-            pieces = lowest_connected(area.boxes, [pair for pair in combinations(area.boxes, 2) if plane.overlap(*pair)])
+            pieces = lowest_connected(
+                area.boxes, [pair for pair in combinations(area.boxes, 2) if plane.overlap(*pair)]
+            )
             rings = list(map(plane.box_ring, area.boxes))
-            yield area.id, len(rings), len(set(pieces.values())), plane.swept_area(rings, sum), plane.swept_area(rings, any)
+            yield (
+                area.id,
+                len(rings),
+                len(set(pieces.values())),
+                plane.swept_area(rings, sum),
+                plane.swept_area(rings, any),
+            )
 
     def utm_zone_by_aoi(self):
-        return [(run.id, self.areas[run.id].srid, run.srid, 3857 in (run.srid, self.areas[run.id].srid)) for run in self.runs]
+        return [
+            (run.id, self.areas[run.id].srid, run.srid, 3857 in (run.srid, self.areas[run.id].srid))
+            for run in self.runs
+        ]
 
     def envelope_filter(self):
         return [(*key, row.id) for key, rows in self.fetched.items() for row in rows]
@@ -184,14 +215,33 @@ class AreaJobs(LayerJobs):
                 yield run.id, w.id, c and c.id, w.gnis_name, w.ftype, w.fcode, w.areasqkm, *county_values(c)
 
     def dam_export_table(self):
-        return [(run.id, d.id, d.federal_id, d.dam_name, d.x, d.y, f"POINT ({d.x} {d.y})") for run in self.runs for d in run.dams]
+        return [
+            (run.id, d.id, d.federal_id, d.dam_name, d.x, d.y, f"POINT ({d.x} {d.y})")
+            for run in self.runs
+            for d in run.dams
+        ]
 
     def nearest_dam_inner(self):
-        return [(run.id, w.id, d.id, w.gnis_name, d.dam_name, run.srid, m) for run in self.runs for w, _, d, m in run.pairs]
+        return [
+            (run.id, w.id, d.id, w.gnis_name, d.dam_name, run.srid, m) for run in self.runs for w, _, d, m in run.pairs
+        ]
 
     def pair_clean_table(self):
         rows = [
-            (run.id, w.id, d.id, w.gnis_name, w.ftype, w.areasqkm, d.dam_name, d.state_name, d.county_name, d.purpose, d.owner_names, m)
+            (
+                run.id,
+                w.id,
+                d.id,
+                w.gnis_name,
+                w.ftype,
+                w.areasqkm,
+                d.dam_name,
+                d.state_name,
+                d.county_name,
+                d.purpose,
+                d.owner_names,
+                m,
+            )
             for run in self.runs
             for w, _, d, m in run.pairs
         ]
@@ -218,9 +268,29 @@ class AreaJobs(LayerJobs):
 
     def csv_readback(self):
         for row in self.waterbody_county_table():
-            yield "waterbody_county_table", row[0], None, row[1], row[2], row[3] or None, row[6], row[7] or None, row[8] or None
+            yield (
+                "waterbody_county_table",
+                row[0],
+                None,
+                row[1],
+                row[2],
+                row[3] or None,
+                row[6],
+                row[7] or None,
+                row[8] or None,
+            )
         for row in self.viability_table():
-            yield "viability_table", row[0], row[1], row[3], row[2], row[4] or None, row[15], row[16] or None, row[17] or None
+            yield (
+                "viability_table",
+                row[0],
+                row[1],
+                row[3],
+                row[2],
+                row[4] or None,
+                row[15],
+                row[16] or None,
+                row[17] or None,
+            )
 
     def layer_sink(self):
         for run in self.runs:
@@ -228,22 +298,65 @@ class AreaJobs(LayerJobs):
                 box = plane.total_bounds(piece.box for _, piece in run.clipped)
                 yield run.id, "nhd_with_counties", len(run.waterbody_counties), len(run.clipped), 4326, *box
             if run.dams:
-                yield run.id, "nid_dams", len(run.dams), len(run.dams), 4326, *plane.total_bounds(d.box for d in run.dams)
+                yield (
+                    run.id, "nid_dams", len(run.dams), len(run.dams), 4326, *plane.total_bounds(d.box for d in run.dams)
+                )
+
+    def clip_points(self):
+        return [(run.id, d.id, d.x, d.y) for run in self.runs for d in run.dams]
+
+    def dedup_pair_keep_first(self):
+        for run in self.runs:
+            for names, pairs in grouped(run.pairs, lambda pair: (pair[0].gnis_name, pair[2].dam_name)).items():
+                w, _, d, distance = pairs[0]
+                yield run.id, *names, w.id, d.id, len(pairs), distance, min(pair[3] for pair in pairs)
+
+    def dedup_template_keep_first(self):
+        for run in self.runs:
+            for key, sites in grouped(run.sites, lambda s: (s[0].gnis_name, *s[2:], s[1].owner_names)).items():
+                yield run.id, *key, sites[0][0].id, sites[0][1].id, len(sites)
+
+    @cached_property
+    def table_sizes(self):
+        jobs = {
+            "waterbody_county": self.waterbody_county_table,
+            "dams": self.dam_export_table,
+            "pairs": self.nearest_dam_inner,
+            "clean_pairs": self.pair_clean_table,
+            "site_template": self.dataset_template_table,
+            "viability": self.county_overwrite,
+        }
+        return {name: Counter(row[0] for row in job()) for name, job in jobs.items()}
+
+    def csv_sinks(self):
+        return [(request, name, rows) for name, sizes in self.table_sizes.items() for request, rows in sizes.items()]
 
     def link_run_from_layers(self):
-        jobs = (self.waterbody_county_table, self.dam_export_table, self.nearest_dam_inner, self.pair_clean_table)
-        owners = [[row[0] for row in job()] for job in (*jobs, self.dataset_template_table, self.county_overwrite)]
         for request in (r.aoi_id for r in self.requests):
             if self.fetched.get((request, "waterbodies")):
                 counts = [len(self.fetched[request, layer]) for layer in self.layers]
-                yield request, True, None, *counts, *(table.count(request) for table in owners)
+                yield request, True, None, *counts, *(sizes[request] for sizes in self.table_sizes.values())
             else:
                 yield request, False, "no_waterbodies" if request in self.areas else "invalid_request", *[0] * 9
 
+    def empty_gate(self):
+        for request, _, reason, _, _, _, *sizes in self.link_run_from_layers():
+            for name, rows in zip(self.table_sizes, sizes):
+                lacks_water = not sizes[0] and name not in ("dams", "viability")
+                gate = "no_waterbody_in_area" if lacks_water else "no_pair_in_reach" if sizes[1] else "no_dam_in_area"
+                yield request, name, rows > 0, None if rows else reason or gate
+
     def stream_request_links(self):
         yield from ((r.aoi_id, False, 0, 0, 0, None) for r in self.requests if r.aoi_id not in self.areas)
         for run in self.runs:
-            yield run.id, True, len(run.clipped), len(run.dams), len(run.pairs), max((pair[3] for pair in run.pairs), default=None)
+            yield (
+                run.id,
+                True,
+                len(run.clipped),
+                len(run.dams),
+                len(run.pairs),
+                max((pair[3] for pair in run.pairs), default=None),
+            )
 
     def unlinked_waterbodies(self):
         for run in self.runs:
@@ -260,7 +373,9 @@ class AreaJobs(LayerJobs):
 
     def aoi_overlap_pairs(self):
         areas, dams = Layer(self.areas.values()), {run.id: {d.id for d in run.dams} for run in self.runs}
-        return [(a.id, b.id, len(dams[a.id] & dams[b.id])) for a in areas for b in areas.meeting(a.shape) if a.id < b.id]
+        return [
+            (a.id, b.id, len(dams[a.id] & dams[b.id])) for a in areas for b in areas.meeting(a.shape) if a.id < b.id
+        ]
 
     def fetch_tile_plan(self, caps=(5000, 200)):
         def tiles(path, box, cap):
@@ -270,4 +385,6 @@ class AreaJobs(LayerJobs):
             quarters = (box[0], box[1], x, y), (x, box[1], box[2], y), (box[0], y, x, box[3]), (x, y, box[2], box[3])
             return [tile for digit, quarter in enumerate(quarters) for tile in tiles(f"{path}{digit}", quarter, cap)]
 
-        return [(area.id, cap, *tile) for area in self.areas.values() for cap in caps for tile in tiles("r", area.box, cap)]
+        return [
+            (area.id, cap, *tile) for area in self.areas.values() for cap in caps for tile in tiles("r", area.box, cap)
+        ]

@@ -20,19 +20,31 @@ class EditJobs(AreaJobs):
         yield from ((dam, *link, "same") for dam, links in before.items() if dam not in last for link in links)
         for dam, edit in last.items():
             if edit.edit_kind == "upsert" and edit.shape:
-                change = "new" if dam not in before else "same" if dict(before[dam]).keys() == dict(after[edit.id]).keys() else "changed"
+                change = (
+                    "new"
+                    if dam not in before
+                    else "same"
+                    if dict(before[dam]).keys() == dict(after[edit.id]).keys()
+                    else "changed"
+                )
                 yield from ((dam, *link, change) for link in after[edit.id])
 
     def dam_version_history(self):
         for dam, edits in grouped(self.edits, lambda edit: edit.dam_id).items():
             versions, content = [], None
             for edit in edits:
-                now = repr((edit.dam_name, edit.owner_types, edit.hazard, edit.x, edit.y)) if edit.edit_kind == "upsert" else None
+                now = (
+                    repr((edit.dam_name, edit.owner_types, edit.hazard, edit.x, edit.y))
+                    if edit.edit_kind == "upsert"
+                    else None
+                )
                 if now != content and content:
                     versions[-1][4] = edit.edited_at
                 if now != content and now:
                     county = min((c.id for c in self.counties.meeting(edit.shape)), default=None)
-                    versions.append([dam, len(versions) + 1, edit.id, edit.edited_at, None, edit.dam_name, edit.hazard, county])
+                    versions.append(
+                        [dam, len(versions) + 1, edit.id, edit.edited_at, None, edit.dam_name, edit.hazard, county]
+                    )
                 content = now
             yield from versions
 
@@ -40,11 +52,19 @@ class EditJobs(AreaJobs):
         nearest = self.nearest_water(self.upserts())
         for edit in self.upserts():
             for c in self.counties.meeting(edit.shape) or [None]:
-                yield from ((edit.id, c and c.id, w, edit.dam_id, c and c.geoid, distance) for w, distance in nearest[edit.id])
+                yield from (
+                    (edit.id, c and c.id, w, edit.dam_id, c and c.geoid, distance) for w, distance in nearest[edit.id]
+                )
 
     def stream_stale_areas(self):
         upserts = Layer(self.upserts())
         for area in self.areas.values():
             later = [edit for edit in upserts.meeting(area.shape) if edit.edited_at > area.request.requested_at]
             for week, edits in grouped(later, lambda edit: monday(edit.edited_at)).items():
-                yield area.id, week, len(edits), len({edit.dam_id for edit in edits}), max(edit.edited_at for edit in edits)
+                yield (
+                    area.id,
+                    week,
+                    len(edits),
+                    len({edit.dam_id for edit in edits}),
+                    max(edit.edited_at for edit in edits),
+                )

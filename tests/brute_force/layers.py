@@ -1,6 +1,5 @@
 """Jobs over whole layers."""
 
-import math
 import statistics
 from collections import Counter
 from functools import cached_property
@@ -89,7 +88,9 @@ class LayerJobs(Tables):
 
     def nearest_three_dams(self):
         for pairs in self.by_waterbody.values():
-            yield from ((w.id, place, d.id, distance, len(pairs)) for place, (distance, w, d) in enumerate(pairs[:3], 1))
+            yield from (
+                (w.id, place, d.id, distance, len(pairs)) for place, (distance, w, d) in enumerate(pairs[:3], 1)
+            )
 
     def nearest_dam_unbounded(self):
         for w in self.waterbodies:
@@ -104,22 +105,33 @@ class LayerJobs(Tables):
                 taken_dams.add(d.id)
                 yield d.id, w.id, distance, self.by_dam[d.id][0][1] is w
 
+    def drop_null_geometry(self):
+        return [(layer, row.id, *row.box) for layer, rows in self.layers.items() for row in rows]
+
     def reproject(self):
         for layer, rows in self.layers.items():
             for row in rows:
                 for target, srid in (("local", plane.zone(*plane.middle(row.box))), ("mercator", 3857)):
                     at = plane.project([v for ring in row.shape for v in ring], srid)
-                    yield layer, row.id, target, srid, len(at), at.real.min(), at.imag.min(), at.real.max(), at.imag.max()
+                    yield (
+                        layer, row.id, target, srid, len(at), at.real.min(), at.imag.min(), at.real.max(), at.imag.max()
+                    )
 
     def centroid_lonlat(self):
         for w in self.all_waterbodies:
-            yield w.id, len(w.shape), *(plane.size_and_centroid(map(plane.moments, w.shape), w.box)[1] if w.shape else (None, None))
+            yield (
+                w.id,
+                len(w.shape),
+                *(plane.size_and_centroid(map(plane.moments, w.shape), w.box)[1] if w.shape else (None, None)),
+            )
 
     def waterbody_county_shares(self):
         for w in self.waterbodies:
             size, shares = plane.size_and_centroid(map(plane.moments, w.shape), w.box)[0], {}
             for c in self.counties_of[w.id]:
-                holds_part = any(plane.covers(w.shape, ring[0]) for ring in c.shape) or plane.outlines_meet(w.shape, c.shape)
+                holds_part = (
+                    any(plane.covers(w.shape, ring[0]) for ring in c.shape) or plane.outlines_meet(w.shape, c.shape)
+                )
                 common = sum(
                     abs(plane.swept_area([ring, *c.shape], lambda turns: turns[0] * (turns[1:] % 2).any()))
                     if holds_part
@@ -143,7 +155,14 @@ class LayerJobs(Tables):
             nearest = [ties(self.by_waterbody[w.id]) for w in members if w.id in self.by_waterbody]
             median = statistics.median(pairs[0][0] for pairs in nearest) if nearest else None
             largest = min(((-w.areasqkm, w.id) for w in members if is_finite(w.areasqkm)), default=(None, None))[1]
-            yield basin, len(members), len(nearest), len({d.id for pairs in nearest for _, _, d in pairs}), median, largest
+            yield (
+                basin,
+                len(members),
+                len(nearest),
+                len({d.id for pairs in nearest for _, _, d in pairs}),
+                median,
+                largest,
+            )
 
     def link_radius_sweep(self):
         nearest = {key: ties(pairs) for key, pairs in grouped(self.wide_pairs, lambda pair: pair[1].id).items()}
@@ -172,7 +191,9 @@ class LayerJobs(Tables):
 
     def county_neighbours(self):
         shared = Counter((a.id, b.id) for met in self.counties_of.values() for a, b in combinations(met, 2))
-        touching = {(c.id, other.id) for c in self.counties for other in self.counties.meeting(c.shape) if c.id < other.id}
+        touching = {
+            (c.id, other.id) for c in self.counties for other in self.counties.meeting(c.shape) if c.id < other.id
+        }
         return [(*pair, pair in touching, shared[pair]) for pair in touching | set(shared)]
 
     def geometry_audit(self):
@@ -181,7 +202,9 @@ class LayerJobs(Tables):
                 unclosed = sum(ring[0] != ring[-1] for ring in row.shape)
                 stuttering = sum(any(a == b for a, b in pairwise(ring)) for ring in row.shape)
                 crossing = sum(any(plane.crossing_pairs(plane.edges(ring))) for ring in row.shape)
-                yield layer, row.id, len(row.rings or []), len(row.shape), unclosed, stuttering, crossing, bool(row.shape)
+                yield (
+                    layer, row.id, len(row.rings or []), len(row.shape), unclosed, stuttering, crossing, bool(row.shape)
+                )
 
     def dam_county_mismatch(self):
         def bare(name):
@@ -217,11 +240,18 @@ class LayerJobs(Tables):
                 cluster[dam] = cluster[min(reached)[1]]
         for name, members in grouped(self.dams, lambda d: cluster.get(d.id)).items():
             box = [None] * 4 if name is None else plane.total_bounds(d.box for d in members)
-            yield from ((d.id, "alone" if name is None else "core" if d.id in cores else "edge", name, *box) for d in members)
+            yield from (
+                (d.id, "alone" if name is None else "core" if d.id in cores else "edge", name, *box) for d in members
+            )
 
     @cached_property
     def complexes(self):
-        links = [(w.id, o.id) for w in self.waterbodies for o in self.waterbodies.near(w.box) if w.id < o.id and plane.meet(w.shape, o.shape)]
+        links = [
+            (w.id, o.id)
+            for w in self.waterbodies
+            for o in self.waterbodies.near(w.box)
+            if w.id < o.id and plane.meet(w.shape, o.shape)
+        ]
         lowest = lowest_connected([w.id for w in self.waterbodies], links)
         return grouped(self.waterbodies, lambda w: lowest[w.id])
 
@@ -237,4 +267,6 @@ class LayerJobs(Tables):
         own = len(county.shape)
         rings = county.shape + [ring for w in self.waterbodies_in[county.id] for ring in w.shape]
         land = plane.swept_area(county.shape, lambda turns: (turns % 2).any())
-        return land and plane.swept_area(rings, lambda turns: (turns[:own] % 2).any() and (turns[own:] % 2).any()) / land
+        return (
+            land and plane.swept_area(rings, lambda turns: (turns[:own] % 2).any() and (turns[own:] % 2).any()) / land
+        )

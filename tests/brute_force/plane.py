@@ -16,11 +16,19 @@ def in_range(x, y):
 
 
 def is_usable(ring):
-    return isinstance(ring, list) and len(ring) >= 3 and all(isinstance(v, list) and len(v) > 1 and in_range(*v[:2]) for v in ring)
+    return (
+        isinstance(ring, list)
+        and len(ring) >= 3
+        and all(isinstance(v, list) and len(v) > 1 and in_range(*v[:2]) for v in ring)
+    )
 
 
 def usable(rings):
-    return [[(float(v[0]), float(v[1])) for v in ring] for ring in rings if is_usable(ring)] if isinstance(rings, list) else []
+    return (
+        [[(float(v[0]), float(v[1])) for v in ring] for ring in rings if is_usable(ring)]
+        if isinstance(rings, list)
+        else []
+    )
 
 
 def exact(points):
@@ -91,14 +99,20 @@ def edges_near(rings, box):
 def outlines_meet(rings, others):
     theirs = edges_near(others, bounds(rings))
     return any(
-        overlap(edge_box(a, b), edge_box(c, d)) and side(a, b, c) * side(a, b, d) <= 0 and side(c, d, a) * side(c, d, b) <= 0
+        overlap(edge_box(a, b), edge_box(c, d))
+        and side(a, b, c) * side(a, b, d) <= 0
+        and side(c, d, a) * side(c, d, b) <= 0
         for a, b in (edges_near(rings, bounds(others)) if theirs else [])
         for c, d in theirs
     )
 
 
 def meet(rings, others):
-    return any(covers(others, r[0]) for r in rings) or outlines_meet(rings, others) or any(covers(rings, r[0]) for r in others)
+    return (
+        any(covers(others, r[0]) for r in rings)
+        or outlines_meet(rings, others)
+        or any(covers(rings, r[0]) for r in others)
+    )
 
 
 def crossing_pairs(segments):
@@ -113,7 +127,9 @@ def crossing_pairs(segments):
 def moments(ring):
     """Signed area and its two first moments."""
     terms = [(a[0] * b[1] - b[0] * a[1], a[0] + b[0], a[1] + b[1]) for a, b in edges(exact(ring))] if ring else []
-    return np.array([sum(w for w, _, _ in terms) * 3, sum(w * x for w, x, _ in terms), sum(w * y for w, _, y in terms)]) / Fraction(6)
+    return np.array(
+        [sum(w for w, _, _ in terms) * 3, sum(w * x for w, x, _ in terms), sum(w * y for w, _, y in terms)]
+    ) / Fraction(6)
 
 
 def size_and_centroid(ring_moments, box):
@@ -164,8 +180,14 @@ class Clipped:
 
     def __init__(self, rings, parts):
         self.rings, self.parts = rings, parts
-        self.is_whole = any(all(locate(part, r[0]) > 0 for r in rings) and not outlines_meet(rings, [part]) for part in parts)
-        self.pieces = rings if self.is_whole else [piece for ring in rings if meet([ring], parts) for piece in self._outline(ring)]
+        self.is_whole = any(
+            all(locate(part, r[0]) > 0 for r in rings) and not outlines_meet(rings, [part]) for part in parts
+        )
+        self.pieces = (
+            rings
+            if self.is_whole
+            else [piece for ring in rings if meet([ring], parts) for piece in self._outline(ring)]
+        )
         self.box = bounds(self.pieces) if self.pieces else None
 
     def _outline(self, ring):
@@ -206,7 +228,9 @@ class Clipped:
 def swept_area(rings, weight):
     """The integral of ``weight(winding number of each ring)``, by strips in which no two edges cross."""
     origin = rings[0][0]
-    owned = [(i, a, b) for i, ring in enumerate(rings) for a, b in edges([(x - origin[0], y - origin[1]) for x, y in ring])]
+    owned = [
+        (i, a, b) for i, ring in enumerate(rings) for a, b in edges([(x - origin[0], y - origin[1]) for x, y in ring])
+    ]
     cuts = {a[0] for _, a, _ in owned}
     for a, b, c, d in map(exact, crossing_pairs(list({(a, b) for _, a, b in owned}))):
         cuts.add(float(along(a, b, cross(c, d, a) / (cross(c, d, a) - cross(c, d, b)))[0]))
@@ -239,7 +263,9 @@ def project(points, srid):
     angle = np.arctan(np.sinh(target))
     for _ in range(4):
         angle -= (_isometric(angle) - target) * (1 - E2 * np.sin(angle) ** 2) * np.cos(angle) / (1 - E2)
-    arc = (1 - E2 * np.sin(angle[:, None] * (NODES + 1) / 2) ** 2) ** -1.5 @ WEIGHTS * angle / 2 * RADIUS * (1 - E2) * 0.9996
+    arc = (
+        1 - E2 * np.sin(angle[:, None] * (NODES + 1) / 2) ** 2
+    ) ** -1.5 @ WEIGHTS * angle / 2 * RADIUS * (1 - E2) * 0.9996
     return 500_000 + arc.imag + 1j * (arc.real + (10_000_000 if srid > 32700 else 0))
 
 

@@ -7,7 +7,12 @@ from functools import cached_property
 from itertools import pairwise
 from types import SimpleNamespace
 
-from headpond.functions.fields import EXPORT_CANDIDATES, TEMPLATE_NAME_FIELDS, TEMPLATE_OWNER_FIELDS, VIABILITY_DAM_CANDIDATES
+from headpond.functions.fields import (
+    EXPORT_CANDIDATES,
+    TEMPLATE_NAME_FIELDS,
+    TEMPLATE_OWNER_FIELDS,
+    VIABILITY_DAM_CANDIDATES,
+)
 from tests.brute_force import plane
 from tests.brute_force.areas import AreaJobs, AreaRun, first_of_each
 from tests.brute_force.tables import LAYERS, Layer, grouped, monday, with_shape
@@ -26,7 +31,9 @@ def parse(reply):
     if not 200 <= (reply.http_status or 0) <= 399:
         reply.status = "http_error"
     else:
-        reply.status = "malformed" if not isinstance(reply.body, dict) else "service_error" if "error" in reply.body else "good"
+        reply.status = (
+            "malformed" if not isinstance(reply.body, dict) else "service_error" if "error" in reply.body else "good"
+        )
     reply.id, reply.is_good = reply.response_id, reply.status == "good"
     reply.listed, features = member(reply.body, "features", list) if reply.is_good else [], []
     for number, listed in enumerate(reply.listed):
@@ -74,7 +81,9 @@ FIRST_FIT = {
         "geoid": lambda name: "GEOID" in name.replace("_", "") or "FIPS" in name.replace("_", "") or None,
     },
     "waterbodies": {
-        "name": lambda name: {"GNIS_NAME": -1, "WATERBODY_NAME": 0}.get(name, ("GNIS" in name and "NAME" in name) or None),
+        "name": lambda name: {"GNIS_NAME": -1, "WATERBODY_NAME": 0}.get(
+            name, ("GNIS" in name and "NAME" in name) or None
+        ),
         "ftype": lambda name: "FTYPE" in name or "FEATURE_TYPE" in name or None,
         "area": lambda name: "AREASQKM" in name or "AREA_SQKM" in name or None,
     },
@@ -87,7 +96,13 @@ def first_fit(reply, target):
 
 def text(feature, field):
     value = feature and feature.attributes.get(field)
-    return "" if field is None else value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return (
+        ""
+        if field is None
+        else value
+        if value is None or isinstance(value, str)
+        else json.dumps(value, separators=(",", ":"))
+    )
 
 
 def number(feature, field):
@@ -96,7 +111,10 @@ def number(feature, field):
 
 
 def values(feature, reply, pick, *targets):
-    return [(number if target in ("area", "latitude", "longitude") else text)(feature, pick(reply, target)) for target in targets]
+    return [
+        (number if target in ("area", "latitude", "longitude") else text)(feature, pick(reply, target))
+        for target in targets
+    ]
 
 
 def joined(left, right):
@@ -107,7 +125,9 @@ def joined(left, right):
 class ReplyJobs(AreaJobs):
     @cached_property
     def replies(self):
-        return sorted(map(parse, {r.response_id: r for r in self.deliveries}.values()), key=lambda r: (r.fetched_at, r.id))
+        return sorted(
+            map(parse, {r.response_id: r for r in self.deliveries}.values()), key=lambda r: (r.fetched_at, r.id)
+        )
 
     @cached_property
     def good(self):
@@ -124,7 +144,10 @@ class ReplyJobs(AreaJobs):
     @cached_property
     def landed_runs(self):
         fetched = {row[0]: self.current_good(row[0], *LAYERS) for row in self.run_metadata() if row[1]}
-        return [(AreaRun(self.areas[request], *(reply.kept for reply in replies)), *replies) for request, replies in fetched.items()]
+        return [
+            (AreaRun(self.areas[request], *(reply.kept for reply in replies)), *replies)
+            for request, replies in fetched.items()
+        ]
 
     def run_metadata(self):
         answered = {reply.aoi_id for reply in self.replies}
@@ -144,22 +167,49 @@ class ReplyJobs(AreaJobs):
         for r in self.replies:
             code = member(r.body, "error", dict).get("code") if r.status == "service_error" else None
             cut = r.is_good and (len(r.listed) >= 5000 or r.body.get("exceededTransferLimit") is True)
-            yield r.id, r.aoi_id, r.layer_name, deliveries[r.id], r.status, code if type(code) is int else None, len(r.listed), len(r.kept), cut
+            yield (
+                r.id,
+                r.aoi_id,
+                r.layer_name,
+                deliveries[r.id],
+                r.status,
+                code if type(code) is int else None,
+                len(r.listed),
+                len(r.kept),
+                cut,
+            )
 
     def scan_polygon_features(self):
         for r in (r for r in self.good if r.layer_name != "dams"):
             for f in r.kept:
-                yield r.id, f.id, r.aoi_id, r.layer_name, f.object_id, len(f.attributes), len(f.shape), sum(map(len, f.shape)), *f.box
+                yield (
+                    r.id,
+                    f.id,
+                    r.aoi_id,
+                    r.layer_name,
+                    f.object_id,
+                    len(f.attributes),
+                    len(f.shape),
+                    sum(map(len, f.shape)),
+                    *f.box,
+                )
 
     def scan_point_features(self):
         for r in (r for r in self.good if r.layer_name == "dams"):
-            yield from ((r.id, f.id, r.aoi_id, f.object_id, text(f, "FEDERAL_ID"), len(f.attributes), *f.box[:2]) for f in r.kept)
+            yield from (
+                (r.id, f.id, r.aoi_id, f.object_id, text(f, "FEDERAL_ID"), len(f.attributes), *f.box[:2])
+                for f in r.kept
+            )
 
     def response_field_catalog(self):
         for r in self.good:
             for place, name in enumerate(r.fields):
                 present = [f.attributes[name] for f in r.kept if name in f.attributes]
-                filled = [{str: "text", int: "number", float: "number"}.get(type(v), "mixed") for v in present if v is not None]
+                filled = [
+                    {str: "text", int: "number", float: "number"}.get(type(v), "mixed")
+                    for v in present
+                    if v is not None
+                ]
                 kind = "empty" if not filled else filled[0] if len(set(filled)) == 1 else "mixed"
                 yield r.id, name, r.layer_name, place, len(present), len(filled), kind
 
@@ -167,13 +217,23 @@ class ReplyJobs(AreaJobs):
         for request in {reply.aoi_id for reply in self.replies}:
             for layers in (("waterbodies", "counties"), ("waterbodies", "dams"), ("dams", "counties")):
                 if replies := self.current_good(request, *layers):
-                    yield from ((request, "_".join(layers), place, *column) for place, column in enumerate(joined(*replies)))
+                    yield from (
+                        (request, "_".join(layers), place, *column) for place, column in enumerate(joined(*replies))
+                    )
 
     def resolve_candidate_major(self):
-        return [(r.id, target, r.layer_name, export_field(r, target)) for r in self.good for target in EXPORT_CANDIDATES.get(r.layer_name, ())]
+        return [
+            (r.id, target, r.layer_name, export_field(r, target))
+            for r in self.good
+            for target in EXPORT_CANDIDATES.get(r.layer_name, ())
+        ]
 
     def resolve_column_major(self):
-        return [(r.id, target, r.layer_name, first_fit(r, target)) for r in self.good for target in FIRST_FIT.get(r.layer_name, ())]
+        return [
+            (r.id, target, r.layer_name, first_fit(r, target))
+            for r in self.good
+            for target in FIRST_FIT.get(r.layer_name, ())
+        ]
 
     def resolve_side_aware(self):
         for request in {reply.aoi_id for reply in self.replies}:
@@ -193,7 +253,9 @@ class ReplyJobs(AreaJobs):
         for run, waterbodies, _, dams in self.landed_runs:
             for w, _, d, distance in run.pairs:
                 dam = values(d, dams, export_field, "name", "state", "county", "purpose", "owner")
-                rows.append((run.id, w.id, d.id, *values(w, waterbodies, export_field, "name", "ftype", "area"), *dam, distance))
+                rows.append(
+                    (run.id, w.id, d.id, *values(w, waterbodies, export_field, "name", "ftype", "area"), *dam, distance)
+                )
         return first_of_each(rows, lambda row: (row[0], row[3], row[6]))
 
     def landed_template_table(self):
@@ -211,11 +273,29 @@ class ReplyJobs(AreaJobs):
                 county, pick = (run.waterbody_counties[0][1], export_field) if run.clipped else (c, first_fit)
                 near = values(w, waterbodies, first_fit, "name", "ftype", "area")
                 dam = values(d, dams.fields, dam_field, *targets)
-                yield run.id, d.id, c and c.id, w and w.id, *dam, *near, *values(county, counties, pick, "name", "geoid")
+                yield (
+                    run.id, d.id, c and c.id, w and w.id, *dam, *near, *values(county, counties, pick, "name", "geoid")
+                )
+
+    def column_order_backfill(self):
+        for run, waterbodies, counties, dams in self.landed_runs:
+            for d, c, w in run.viability:
+                dam = values(d, dams.fields, dam_field, *VIABILITY_DAM_CANDIDATES)
+                near = values(w, waterbodies, first_fit, "name", "ftype", "area")
+                yield (
+                    run.id, d.id, c and c.id, w and w.id, *dam, *near, *values(c, counties, first_fit, "name", "geoid")
+                )
+
+    def attribute_stringify(self):
+        for r in (r for r in self.good if r.kept):
+            name, owner = export_field(r, "name"), export_field(r, "owner") if r.layer_name == "dams" else None
+            yield from ((r.id, f.id, r.layer_name, text(f, name), text(f, owner)) for f in r.kept)
 
     def link_run_from_responses(self):
         runs = {run.id: run for run, *_ in self.landed_runs}
-        clean, sites = (Counter(row[0] for row in job()) for job in (self.landed_pair_clean_table, self.landed_template_table))
+        clean, sites = (
+            Counter(row[0] for row in job()) for job in (self.landed_pair_clean_table, self.landed_template_table)
+        )
         for request, ok, *_, reason in self.run_metadata():
             run = runs.get(request)
             linked = map(len, (run.waterbody_counties, run.dams, run.pairs)) if ok else (0, 0, 0)
@@ -226,12 +306,22 @@ class ReplyJobs(AreaJobs):
             for reply in self.current_good(request, layer) or []:
                 inside = reply.kept.meeting([plane.box_ring(self.areas[request].box)])
                 landed = len({("place", f.id) if f.object_id is None else f.object_id for f in inside})
-                yield request, layer, reply.id, landed, len(reply.kept) - len(inside), len(expected), len(expected) - landed
+                yield (
+                    request,
+                    layer,
+                    reply.id,
+                    landed,
+                    len(reply.kept) - len(inside),
+                    len(expected),
+                    len(expected) - landed,
+                )
 
     def refetch_changes(self):
         def content(reply):
             return {
-                f.object_id: ({name: (v, type(v) is bool) for name, v in f.attributes.items() if v is not None}, f.shape)
+                f.object_id: (
+                    {name: (v, type(v) is bool) for name, v in f.attributes.items() if v is not None}, f.shape
+                )
                 for f in reply.kept
                 if f.object_id is not None
             }
@@ -239,9 +329,13 @@ class ReplyJobs(AreaJobs):
         for key, replies in grouped(self.good, lambda reply: (reply.aoi_id, reply.layer_name)).items():
             for earlier, later in pairwise(replies):
                 old, new = content(earlier), content(later)
-                changes = dict.fromkeys(new.keys() - old.keys(), "added") | dict.fromkeys(old.keys() - new.keys(), "removed")
+                changes = (
+                    dict.fromkeys(new.keys() - old.keys(), "added") | dict.fromkeys(old.keys() - new.keys(), "removed")
+                )
                 for i in (i for i in old.keys() & new.keys() if old[i] != new[i]):
-                    changes[i] = "geometry" if old[i][0] == new[i][0] else "attributes" if old[i][1] == new[i][1] else "both"
+                    changes[i] = (
+                        "geometry" if old[i][0] == new[i][0] else "attributes" if old[i][1] == new[i][1] else "both"
+                    )
                 yield from ((later.id, i, *key, earlier.id, change) for i, change in changes.items())
 
     def sightings(self):
@@ -254,7 +348,9 @@ class ReplyJobs(AreaJobs):
 
     def approx_distinct_features(self):
         so_far = {layer: set() for layer in LAYERS}
-        for (layer, week), seen in grouped(self.sightings(), lambda pair: (pair[0].layer_name, monday(pair[0].fetched_at))).items():
+        for (layer, week), seen in grouped(
+            self.sightings(), lambda pair: (pair[0].layer_name, monday(pair[0].fetched_at))
+        ).items():
             ids = {feature.object_id for _, feature in seen}
             so_far[layer] |= ids
             yield layer, week, len(seen), len(ids), len(so_far[layer])
@@ -262,10 +358,18 @@ class ReplyJobs(AreaJobs):
     def stream_response_ingest(self):
         for key, replies in grouped(self.replies, lambda reply: (reply.layer_name, reply.fetched_at.date())).items():
             features = [feature for reply in replies for feature in reply.kept]
-            yield *key, len(replies), sum(not r.is_good for r in replies), len(features), sum(len(ring) for f in features for ring in f.shape)
+            yield (
+                *key,
+                len(replies),
+                sum(not r.is_good for r in replies),
+                len(features),
+                sum(len(ring) for f in features for ring in f.shape),
+            )
 
     def stream_fetch_status(self):
-        for request, replies in grouped((r for r in self.replies if r.layer_name in LAYERS), lambda r: r.aoi_id).items():
+        for request, replies in grouped(
+            (r for r in self.replies if r.layer_name in LAYERS), lambda r: r.aoi_id
+        ).items():
             current = [self.current.get((request, layer)) for layer in LAYERS]
             status = "failed" if any(r and not r.is_good for r in current) else "ready" if all(current) else "waiting"
             yield request, status, *(r and r.id for r in current), len(replies), replies[-1].fetched_at
@@ -275,5 +379,9 @@ class ReplyJobs(AreaJobs):
         for request in self.requests:
             for layer in LAYERS:
                 waits = [(r.id, r.fetched_at - request.requested_at) for r in answers[request.aoi_id, layer]]
-                timely = [(reply, wait // timedelta(seconds=1)) for reply, wait in waits if timedelta(0) <= wait <= timedelta(hours=1)]
+                timely = [
+                    (reply, wait // timedelta(seconds=1))
+                    for reply, wait in waits
+                    if timedelta(0) <= wait <= timedelta(hours=1)
+                ]
                 yield request.aoi_id, layer, *(timely[0] if timely else (None, None)), not timely

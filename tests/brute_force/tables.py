@@ -71,7 +71,10 @@ class Layer(list):
         self.boxes = np.array([row.box for row in self]).reshape(-1, 4)
 
     def near(self, box):
-        return [self[i] for i in np.flatnonzero((self.boxes[:, :2] <= box[2:]).all(1) & (self.boxes[:, 2:] >= box[:2]).all(1))]
+        return [
+            self[i]
+            for i in np.flatnonzero((self.boxes[:, :2] <= box[2:]).all(1) & (self.boxes[:, 2:] >= box[:2]).all(1))
+        ]
 
     def meeting(self, shape):
         return [row for row in self.near(plane.bounds(shape)) if plane.meet(shape, row.shape)] if shape else []
@@ -85,11 +88,15 @@ class Tables:
         self.all_waterbodies = [with_shape(w, w.wb_id, plane.usable(w.rings)) for w in read("waterbodies")]
         self.all_counties = [with_shape(c, c.county_id, plane.usable(c.rings)) for c in read("counties")]
         self.all_dams = [with_shape(d, d.dam_id, point_shape(d)) for d in read("dams")]
-        self.waterbodies, self.counties, self.dams = map(Layer, (self.all_waterbodies, self.all_counties, self.all_dams))
+        self.waterbodies, self.counties, self.dams = map(
+            Layer, (self.all_waterbodies, self.all_counties, self.all_dams)
+        )
         self.requests = read("aoi_requests")
         self.deliveries = read("feature_responses")
         edits = {e.edit_id: with_shape(e, e.edit_id, point_shape(e)) for e in read("dam_edits")}
-        self.edits = sorted((e for e in edits.values() if e.edit_kind in ("upsert", "delete")), key=lambda e: (e.edited_at, e.id))
+        self.edits = sorted(
+            (e for e in edits.values() if e.edit_kind in ("upsert", "delete")), key=lambda e: (e.edited_at, e.id)
+        )
 
     @cached_property
     def layers(self):

@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from urllib.parse import parse_qsl
 
 import numpy as np
 
@@ -30,13 +32,20 @@ def _agree(column, found, expected):
     if found is None or expected is None:
         return found is expected
     if column == "geometry_wkt":
-        return found[:7] == expected[:7] and list(map(float, found[7:-1].split())) == list(map(float, expected[7:-1].split()))
+        return (
+            found[:7] == expected[:7]
+            and list(map(float, found[7:-1].split())) == list(map(float, expected[7:-1].split()))
+        )
     if column.startswith("distinct_"):
         return abs(found - expected) <= max(2, 0.05 * expected)
     if not isinstance(found, float):
         return found == expected
-    tolerance = 1.01e-3 if column.endswith("_m") else 1.01e-7 if column in DEGREES else 1.01e-6 if "share" in column else 1e-15
-    return math.isclose(found, expected, rel_tol=1e-10, abs_tol=tolerance) or (math.isnan(found) and math.isnan(expected))
+    tolerance = (
+        1.01e-3 if column.endswith("_m") else 1.01e-7 if column in DEGREES else 1.01e-6 if "share" in column else 1e-15
+    )
+    return (
+        math.isclose(found, expected, rel_tol=1e-10, abs_tol=tolerance) or (math.isnan(found) and math.isnan(expected))
+    )
 
 
 def assert_rows(table, expected):
@@ -63,14 +72,19 @@ def assert_quantiles(table, brute_force):
 
 
 def assert_sample(table, brute_force):
-    strata = grouped(brute_force.links, lambda link: (link[1].ftype, "shore" if link[0] <= 100 else "near" if link[0] <= 1000 else "far"))
+    strata = grouped(
+        brute_force.links,
+        lambda link: (link[1].ftype, "shore" if link[0] <= 100 else "near" if link[0] <= 1000 else "far"),
+    )
     drawn = grouped(table.to_pylist(), lambda row: (row["ftype"], row["band"]))
     assert drawn.keys() == strata.keys()
     for stratum, rows in drawn.items():
         links = {(row["distance_m"], row["wb_id"], row["dam_id"]) for row in rows}
         assert links <= {(distance, w.id, d.id) for distance, w, d in strata[stratum]}
         assert len(links) == min(20, len(strata[stratum]))
-        assert sorted((row["draw_no"], row["stratum_size"]) for row in rows) == [(i + 1, len(strata[stratum])) for i in range(len(links))]
+        assert sorted((row["draw_no"], row["stratum_size"]) for row in rows) == [
+            (i + 1, len(strata[stratum])) for i in range(len(links))
+        ]
 
 
 def assert_water_cover(table, brute_force):
@@ -78,7 +92,9 @@ def assert_water_cover(table, brute_force):
     estimates = dict(zip(table["county_id"].to_pylist(), table["water_share"].to_pylist()))
     for county in brute_force.counties:
         share = brute_force.water_share(county)
-        assert abs(estimates[county.id] - share) <= (0.001 + 0.1 * share if brute_force.waterbodies_in[county.id] else 0), county.id
+        assert abs(estimates[county.id] - share) <= (
+            0.001 + 0.1 * share if brute_force.waterbodies_in[county.id] else 0
+        ), county.id
 
 
 def assert_thinned(table, brute_force):
@@ -98,7 +114,19 @@ def assert_thinned(table, brute_force):
         assert len(ring) > 60 or len(kept) == plane.fewest_vertices(ring, 0.0005 - 1e-12)
 
 
+def assert_queries(table, brute_force):
+    assert_rows(
+        table.drop("query"), [(request, layer) for request in brute_force.areas for layer in brute_force.layers]
+    )
+    for row in table.to_pylist():
+        asked = dict(parse_qsl(row["query"]))
+        *box, system = json.loads(asked["geometry"]).values()
+        assert np.allclose(box, brute_force.areas[row["aoi_id"]].box, rtol=0, atol=1e-9) and system == {"wkid": 4326}
+        assert (asked["where"], asked["outFields"], asked["resultRecordCount"]) == ("1=1", "*", "5000")
+
+
 PROPERTIES = {
+    "service_queries": assert_queries,
     "approx_link_distance_quantiles": assert_quantiles,
     "link_review_sample": assert_sample,
     "approx_water_cover": assert_water_cover,

@@ -45,6 +45,11 @@ def test_searches_on_salted_cells(monkeypatch, check):
     check(*SEARCHES)
 
 
+def test_joins_on_tiles_too_large_to_broadcast(monkeypatch, check):
+    monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
+    check(joins.waterbody_county_left, joins.dam_county_left, joins.county_neighbours, area_tables.layer_sink)
+
+
 def test_matching_with_short_lists_and_several_parts(monkeypatch, check):
     monkeypatch.setattr(matching, "FIRST_LIST_LENGTH", 3)
     monkeypatch.setattr(matching, "PAIRS_PER_PART", 80)
@@ -65,7 +70,9 @@ def test_history_of_a_dam_that_spans_several_tasks(many_tasks, check):
 def test_tiles_stop_splitting_at_the_greatest_depth(spark, tmp_path):
     shapes = [world.square(0.3, 0.7, 1e-5)] * 3 + [world.square(0.4, 0.4, 0.2), world.square(0.5, 0.1, 0.01)]
     asked = [{"aoi_id": i, "bbox": [x, 0.0, x + 1, 1.0], "buffer_text": "0"} for i, x in enumerate((0.0, 5.0))]
-    world.write_tables(tmp_path, aoi_requests=asked, waterbodies=[{"wb_id": i, "rings": [ring]} for i, ring in enumerate(shapes)])
+    world.write_tables(
+        tmp_path, aoi_requests=asked, waterbodies=[{"wb_id": i, "rings": [ring]} for i, ring in enumerate(shapes)]
+    )
     table = fetch_tiles.fetch_tile_plan(spark, str(tmp_path), (5, 3)).toArrow()
     assert_rows(table, BruteForce(tmp_path).fetch_tile_plan((5, 3)))
     assert max(map(len, table["tile_path"].to_pylist())) == fetch_tiles.MAX_SPLITS + 1
@@ -87,12 +94,18 @@ def test_similar_texts_in_a_large_group(spark):
             letters[place : place + rng.randrange(2)] = rng.choices("ab湖𠮷", k=rng.randrange(2))
             texts.add("".join(letters) or "a")
     assert len(texts) > similarity.FEW_TEXTS
-    found = similarity.similar_texts(spark.createDataFrame([(1, t) for t in texts], "cell int, name string"), ["cell"], "name")
+    found = similarity.similar_texts(
+        spark.createDataFrame([(1, t) for t in texts], "cell int, name string"), ["cell"], "name"
+    )
     assert_rows(found.toArrow(), [(1, a, b) for a in texts for b in texts if edit_distance(a, b) <= 2])
 
 
 @pytest.mark.parametrize("keep_unmatched", [False, True])
-def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, keep_unmatched):
+@pytest.mark.parametrize(
+    "copies, widest, salt", [(1, 600, "_feature_salt"), (1, 40, "_feature_salt"), (300, 3, "_region_salt")]
+)
+def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, monkeypatch, keep_unmatched, copies, widest, salt):
+    monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(4)
 
     def boxes(count, spread, sizes):
@@ -100,7 +113,7 @@ def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, keep_unmatched):
         return [(x, y, x + size, y + size / 2) for x, y, size in corners]
 
     features = list(enumerate(boxes(150, 900, [0, 0.3, 7, 400]) + [(0.5, 0.5, 0.6, 0.6)] * 450))
-    regions = list(enumerate(boxes(40, 300, [0, 2, 40, 600]) + [(0.6, 0.6, 1.0, 1.0)]))
+    regions = list(enumerate(boxes(40, 300, [0, 2, widest]) + [(0.6, 0.6, 0.9, 0.9)] * copies))
     columns = "int, xmin double, ymin double, xmax double, ymax double"
     joined = grid.box_join(
         spark.createDataFrame([(i, *box) for i, box in features], f"feature {columns}"),
@@ -115,4 +128,4 @@ def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, keep_unmatched):
         for j in [j for j, b in regions if plane.overlap(a, b)] or [None] * keep_unmatched
     ]
     assert_rows(joined.select("feature", "region").toArrow(), expected)
-    assert "_salt" in plan_of(joined)
+    assert salt in plan_of(joined)

@@ -28,6 +28,8 @@ from tests.compare import assert_job, assert_rows
 JOBS = [
     runs.link_run_from_responses,
     runs.link_run_from_layers,
+    area_tables.csv_sinks,
+    area_tables.column_order_backfill,
     area_tables.waterbody_county_table,
     area_tables.dam_export_table,
     area_tables.nearest_dam_inner,
@@ -42,6 +44,9 @@ JOBS = [
     area_tables.run_metadata,
     area_tables.layer_sink,
     area_tables.csv_readback,
+    area_quality.dedup_template_keep_first,
+    area_quality.dedup_pair_keep_first,
+    area_quality.empty_gate,
     area_quality.unlinked_waterbodies,
     area_quality.county_overwrite_impact,
     requests.aoi_distance_m,
@@ -51,6 +56,7 @@ JOBS = [
     requests.union_of_parts,
     requests.utm_zone_by_aoi,
     requests.aoi_overlap_pairs,
+    fetch_tiles.service_queries,
     fetch_tiles.fetch_tile_plan,
     replies.feature_scan_audit,
     replies.scan_polygon_features,
@@ -58,12 +64,15 @@ JOBS = [
     replies.response_completeness,
     replies.refetch_changes,
     replies.approx_distinct_features,
+    reply_fields.attribute_stringify,
     reply_fields.response_field_catalog,
     reply_fields.join_suffixing,
     reply_fields.resolve_candidate_major,
     reply_fields.resolve_side_aware,
     reply_fields.resolve_column_major,
     feature_store.feature_store_upsert,
+    layers.drop_null_geometry,
+    layers.clip_points,
     layers.envelope_filter,
     layers.clip_polygons,
     layers.reproject,

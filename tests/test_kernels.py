@@ -28,7 +28,9 @@ def test_intersection_matches_exact_clipping(shape, boxes):
         assert plane.bounds(rings) == pytest.approx(expected.box, abs=1e-12)
         assert area == pytest.approx(size, abs=1e-18)
         assert centroid == (pytest.approx(centre, abs=1e-10) if size else [None, None])
-        covered = sum(plane.swept_area([ring, *boxes], lambda turns: turns[0] % 2 and turns[1:].any()) for ring in shape)
+        covered = sum(
+            plane.swept_area([ring, *boxes], lambda turns: turns[0] % 2 and turns[1:].any()) for ring in shape
+        )
         assert sum(float(plane.moments(ring)[0]) for ring in rings) == pytest.approx(covered, abs=1e-13)
 
 
@@ -41,7 +43,11 @@ def test_union_covers_the_same_ground_once(rings):
 
 
 @REPEATABLE
-@given(st.lists(st.lists(st.tuples(st.integers(-9, 9), st.integers(-3, 3)), min_size=3, max_size=20), min_size=1, max_size=3))
+@given(
+    st.lists(
+        st.lists(st.tuples(st.integers(-9, 9), st.integers(-3, 3)), min_size=3, max_size=20), min_size=1, max_size=3
+    )
+)
 def test_thinning_keeps_the_fewest_vertices(rings):
     column = pa.array([rings], pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
     for ring, kept in zip(rings, thinning.kept_vertices(column, 2.37)[0].as_py()):

@@ -29,7 +29,10 @@ def report(folder):
 
 @pytest.mark.parametrize(
     "model, name, margin",
-    [(models.hazard_class_model, "hazard_class_report", 0.12), (models.waterbody_type_model, "waterbody_type_report", 0.15)],
+    [
+        (models.hazard_class_model, "hazard_class_report", 0.12),
+        (models.waterbody_type_model, "waterbody_type_report", 0.15),
+    ],
 )
 def test_held_out_accuracy(predictions, out_dir, model, name, margin):
     _, known, predicted = (column for _, column in predictions[model].dropna().items())

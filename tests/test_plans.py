@@ -16,7 +16,9 @@ WITHOUT_PYTHON = [
     summaries.approx_water_cover,
     replies.approx_distinct_features,
 ]
-WITH_ARROW = [joins.nearest_three_dams, summaries.top_sites_per_county, requests.aoi_overlap_pairs, layers.envelope_filter]
+WITH_ARROW = [
+    joins.nearest_three_dams, summaries.top_sites_per_county, requests.aoi_overlap_pairs, layers.envelope_filter
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,9 @@ def plans(spark, world_dir):
 
 @pytest.mark.parametrize("job", WITHOUT_PYTHON + WITH_ARROW)
 def test_every_join_has_keys_and_no_python_runs_row_by_row(plans, job):
-    assert not any(node in plans[job] for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"))
+    assert not any(
+        node in plans[job] for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition")
+    )
 
 
 @pytest.mark.parametrize("job", WITHOUT_PYTHON)

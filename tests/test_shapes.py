@@ -29,13 +29,27 @@ def test_repaired_shapes_are_valid_and_cover_the_same_ground(spark, world_dir, b
         if "reprojected" in row.repairs:
             assert plane.project([(row.xmin, row.ymin)], 3857)[0] == pytest.approx(complex(*waterbody.rings[0][0]))
     steps = {step for row in repaired.values() for step in row.repairs.split(",")}
-    assert steps >= {"closed", "deduplicated", "dropped_ring", "dropped_vertices", "merged_rings", "reprojected", "untangled", "widened"}
+    assert steps >= {
+        "closed",
+        "deduplicated",
+        "dropped_ring",
+        "dropped_vertices",
+        "merged_rings",
+        "reprojected",
+        "untangled",
+        "widened",
+    }
 
 
 def test_projected_layers_come_back_within_a_millimetre(spark, world_dir, brute_force, tmp_path):
     layers.reproject(spark, world_dir, str(tmp_path))
     written = spark.read.parquet(str(tmp_path / "projected"))
     shapes = {(layer, row.id): row.shape for layer, rows in brute_force.layers.items() for row in rows}
-    for layer, feature, rings in written.select("layer_name", "feature_id", projection.unprojected("rings", "srid")).collect():
-        found, source = ([number for ring in shape for vertex in ring for number in vertex] for shape in (rings, shapes[layer, feature]))
+    for layer, feature, rings in written.select(
+        "layer_name", "feature_id", projection.unprojected("rings", "srid")
+    ).collect():
+        found, source = (
+            [number for ring in shape for vertex in ring for number in vertex]
+            for shape in (rings, shapes[layer, feature])
+        )
         assert found == pytest.approx(source, abs=1e-9, rel=0)

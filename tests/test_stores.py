@@ -24,13 +24,19 @@ def test_reply_loads_may_be_swapped_and_repeated(spark, world_dir, brute_force,
     early, late = split_by_time(replies, "fetched_at", feature_store.LOAD_CUTOFFS)
     for load in (late, early, replies):
         feature_store.merge_replies(store, load)
-    stored = store.read("features").select("layer_name", "object_id", "response_id", "feature_no", "first_seen", "sightings")
+    stored = store.read("features").select(
+        "layer_name", "object_id", "response_id", "feature_no", "first_seen", "sightings"
+    )
     assert_rows(stored.toArrow(), [row[:6] for row in brute_force.feature_store_upsert()])
-    assert store.read("quarantine").count() == sum(f.object_id is None for reply in brute_force.good for f in reply.kept)
+    assert store.read("quarantine").count() == sum(
+        f.object_id is None for reply in brute_force.good for f in reply.kept
+    )
 
 
 def test_edit_loads_may_be_swapped_and_repeated(spark, world_dir):
-    edits, register = read_table(spark, world_dir, "dam_edits"), dam_register.open_register(read_table(spark, world_dir, "dams"))
+    edits, register = (
+        read_table(spark, world_dir, "dam_edits"), dam_register.open_register(read_table(spark, world_dir, "dams"))
+    )
     at_once = dam_register.apply_edits(register, edits)
     early, late = split_by_time(edits, "landed_at", dam_register.LOAD_CUTOFFS)
     for load in (late, early, late):

@@ -18,16 +18,37 @@ from headpond.sources.tables import SCHEMAS
 
 NAN = float("nan")
 START = datetime(2025, 2, 3, tzinfo=UTC)
-NAMES = [None, None, "", "NA", "None", "nan", " Mill Pond ", "mill  pond", 'Lake, "Old" 2\\3', "Upper\nLower", "a\r\nb\r", "Hu 湖𠮷", "#1"]
-# Four rectangles that enclose a gap round (-119.625, 35.125).
-FRAME = [(-119.66, 35.09, -119.59, 35.11), (-119.66, 35.14, -119.59, 35.16), (-119.66, 35.09, -119.64, 35.16), (-119.61, 35.09, -119.59, 35.16)]
+NAMES = [
+    None,
+    None,
+    "",
+    "NA",
+    "None",
+    "nan",
+    " Mill Pond ",
+    "mill  pond",
+    'Lake, "Old" 2\\3',
+    "Upper\nLower",
+    "a\r\nb\r",
+    "Hu 湖𠮷",
+    "#1",
+]
+# Four rectangles that enclose a gap around (-119.625, 35.125).
+FRAME = [
+    (-119.66, 35.09, -119.59, 35.11),
+    (-119.66, 35.14, -119.59, 35.16),
+    (-119.66, 35.09, -119.64, 35.16),
+    (-119.61, 35.09, -119.59, 35.16),
+]
 
 
 def write_table(folder, name, rows, part="part-0"):
     """Add one file to a table. Columns that a row leaves out are null."""
     path = Path(folder) / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path / f"{part}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path / f"{part}.parquet"
+    )
 
 
 def write_tables(folder, **tables):
@@ -66,7 +87,13 @@ def counties(rng):
     ]
     names = ["Alder County", "alder", "Béla  County", None, "", "County"]
     return [
-        {"county_id": 100 - i, "geoid": f"0{6001 + i}", "county_name": names[i % 6], "population": 1000 * i, "rings": rings}
+        {
+            "county_id": 100 - i,
+            "geoid": f"0{6001 + i}",
+            "county_name": names[i % 6],
+            "population": 1000 * i,
+            "rings": rings,
+        }
         for i, rings in enumerate(shapes)
     ]
 
@@ -116,13 +143,27 @@ def waterbodies(rng):
 def dams(rng):
     points = [somewhere(rng) for _ in range(45)]
     points += [(-120.2 + rng.uniform(0, 0.05), 35.3 + rng.uniform(0, 0.05)) for _ in range(20)]
-    points += [points[0], points[0], (points[0][0] + 0.001, points[0][1]), (-120.0, 35.25), (-120.125, 35.125), (-120.0, 35.1)]
-    points += [(-119.8, 35.4), (-119.645, 35.105), (-119.625, 35.125), (-120.15, 35.1), (0.0, 0.0), (0.01, -0.03), (-0.05, 0.02)]
-    points += [(-170.0, 83.99), (-170.02, 84.012), (-179.5, -16.0), (20.01, 20.01), (None, 35.0), (NAN, NAN), (-13e6, 4e6)]
+    points += [
+        points[0], points[0], (points[0][0] + 0.001, points[0][1]), (-120.0, 35.25), (-120.125, 35.125), (-120.0, 35.1)
+    ]
+    points += [
+        (-119.8, 35.4),
+        (-119.645, 35.105),
+        (-119.625, 35.125),
+        (-120.15, 35.1),
+        (0.0, 0.0),
+        (0.01, -0.03),
+        (-0.05, 0.02),
+    ]
+    points += [
+        (-170.0, 83.99), (-170.02, 84.012), (-179.5, -16.0), (20.01, 20.01), (None, 35.0), (NAN, NAN), (-13e6, 4e6)
+    ]
     rng.shuffle(points)
     rows = []
     for i, (x, y) in enumerate(points, 1):
-        typed = rng.choice([(x, y), (x, y), (y, x), (x and -x, y), (0.0, 0.0), (None, y), (NAN, y), (x, y + 0.01), (500.0, y)])
+        typed = rng.choice(
+            [(x, y), (x, y), (y, x), (x and -x, y), (0.0, 0.0), (None, y), (NAN, y), (x, y + 0.01), (500.0, y)]
+        )
         rows.append(
             {
                 "dam_id": i,
@@ -141,7 +182,9 @@ def dams(rng):
                 "y": y,
             }
         )
-    twins = [{"dam_name": "Mill Pond ", "federal_id": "a"}, {"dam_name": "mil pont"}, {"dam_name": "Weir", "federal_id": "A"}]
+    twins = [
+        {"dam_name": "Mill Pond ", "federal_id": "a"}, {"dam_name": "mil pont"}, {"dam_name": "Weir", "federal_id": "A"}
+    ]
     return rows + [twin | {"dam_id": 100 + i, "x": -119.55, "y": 35.3 + i / 1000} for i, twin in enumerate(twins * 2)]
 
 
@@ -156,7 +199,11 @@ def requests(rng):
         ([-119.75, 35.45, -119.85, 35.38], None, None),
         (None, rects(*FRAME), "\t"),
         (None, rects(*FRAME, FRAME[0]), "100 Meters around"),
-        (None, rects((-120.25, 35.25, -120.125, 35.375), (-120.125, 35.375, -120.0, 35.5), (-119.6, 35.3, -119.5, 35.4)), "-2"),
+        (
+            None,
+            rects((-120.25, 35.25, -120.125, 35.375), (-120.125, 35.375, -120.0, 35.5), (-119.6, 35.3, -119.5, 35.4)),
+            "-2",
+        ),
         ([-0.06, -0.05, 0.11, 0.03], None, ".5 mi"),
         ([-170.1, 83.98, -169.9, 84.04], None, "1e3 m"),
         ([20.0, 20.0, 20.1, 20.1], None, ""),
@@ -167,7 +214,10 @@ def requests(rng):
     ]
     asked += [([x, y, x + 0.12, y + 0.1], None, "1 km") for x, y in (somewhere(rng) for _ in range(7))]
     asked += [(main, None, text) for text in ("5km", "2,5 km", "5 ft", "NaN", "1e999", "1d", " 5")]
-    asked += [(box, None, None) for box in ([], main[:3], [*main[:3], None], [*main[:3], NAN], [1.0, 2.0, 1.0, 3.0], [5e5, 4e6, 6e5, 5e6])]
+    asked += [
+        (box, None, None)
+        for box in ([], main[:3], [*main[:3], None], [*main[:3], NAN], [1.0, 2.0, 1.0, 3.0], [5e5, 4e6, 6e5, 5e6])
+    ]
     asked += [(None, rects(FRAME[0], None), None)]
     return [
         {"aoi_id": i, "requested_at": START + timedelta(days=i), "bbox": bbox, "rects": listed, "buffer_text": text}
@@ -177,18 +227,43 @@ def requests(rng):
 
 FIELD_STYLES = {
     "waterbodies": [
-        {"OBJECTID": "wb_id", "GNIS_ID": "huc8", "GNIS_NAME": "gnis_name", "FTYPE": "ftype", "FCODE": "fcode", "AREASQKM": "areasqkm"},
+        {
+            "OBJECTID": "wb_id",
+            "GNIS_ID": "huc8",
+            "GNIS_NAME": "gnis_name",
+            "FTYPE": "ftype",
+            "FCODE": "fcode",
+            "AREASQKM": "areasqkm",
+        },
         {"objectid": "wb_id", "gnis_name": "gnis_name", "ftype": "fcode", "AREA_ACRES": "huc8", "NAME": "ftype"},
         {"Depth": "areasqkm", "GnisName": "gnis_name"},
     ],
     "counties": [
-        {"OBJECTID": "county_id", "STATE_NAME": "geoid", "NAME": "county_name", "FIPS": "geoid", "CNTY_FIPS": "population"},
+        {
+            "OBJECTID": "county_id",
+            "STATE_NAME": "geoid",
+            "NAME": "county_name",
+            "FIPS": "geoid",
+            "CNTY_FIPS": "population",
+        },
         {"OBJECTID": "county_id", "GNIS_NAME": "county_name"},
         {"name": "county_name", "GEO_ID": "geoid", "STATE": "geoid"},
     ],
     "dams": [
-        {"OBJECTID": "dam_id", "NAME": "dam_name", "FEDERAL_ID": "federal_id", "OWNER_TYPES": "owner_types", "LATITUDE": "latitude"},
-        {"OBJECTID": "dam_id", "Name": "hazard", "name": "dam_name", "ownerNames": "owner_names", "STATE": "state_name"},
+        {
+            "OBJECTID": "dam_id",
+            "NAME": "dam_name",
+            "FEDERAL_ID": "federal_id",
+            "OWNER_TYPES": "owner_types",
+            "LATITUDE": "latitude",
+        },
+        {
+            "OBJECTID": "dam_id",
+            "Name": "hazard",
+            "name": "dam_name",
+            "ownerNames": "owner_names",
+            "STATE": "state_name",
+        },
         {"DAMNM": "dam_name", "LONG_DD": "longitude", "COUNTYSTATE": "county_name", "river_right": "hazard"},
     ],
 }
@@ -198,9 +273,11 @@ ODD_FEATURES = """[null, 7, {}, {"attributes": null, "geometry": {"x": -120.05,
     {"geometry": {"x": "-120.05", "y": "NaN", "rings": [[["-120", 35], [-119.9, 35], [-120, 35.1]]]}},
     {"geometry": {"x": true, "y": 35, "rings": {"a": 1}}}, {"geometry": "here"},
     {"attributes": {"OBJECTID": "9", "error": true, "B": 1, "NAME": {"k": [1, "2"]}, "B": "two", "FCODE": 0.0005},
-     "geometry": {"x": -120.06, "y": 35.21, "rings": [5, "ring", [[1, 2], [true, 3], [4, 4]], [[1, 2], {"x": 1}, [4, 4]],
-                                                      [[-120.06, 35.2, "z"], [-120.05, 35.2, {"m": 1}], [-120.05, 35.21]]]}},
-    {"attributes": {"ObjectId": 5.0, "OBJECTID": 6}, "geometry": {"x": 200, "y": 0, "rings": [[[0, 0], [1, 0], [0, 1]]]}}]"""
+     "geometry": {"x": -120.06, "y": 35.21,
+                  "rings": [5, "ring", [[1, 2], [true, 3], [4, 4]], [[1, 2], {"x": 1}, [4, 4]],
+                            [[-120.06, 35.2, "z"], [-120.05, 35.2, {"m": 1}], [-120.05, 35.21]]]}},
+    {"attributes": {"ObjectId": 5.0, "OBJECTID": 6},
+     "geometry": {"x": 200, "y": 0, "rings": [[[0, 0], [1, 0], [0, 1]]]}}]"""
 
 ODD_PAYLOADS = [
     None,
@@ -235,10 +312,23 @@ def responses(rng, layers):
             features.append({"attributes": dict(attributes[:: rng.choice([1, 1, -1])]), "geometry": geometry})
         return json.dumps({"features": features}).replace("NaN", "null").replace("Infinity", "null")
 
-    replies = [(i, layer, 60, 200, payload(layer, styles[i % 3])) for i in range(1, 11) for layer, styles in FIELD_STYLES.items()]
-    replies += [(i, layer, wait, 200, payload(layer, styles[0])) for i, wait in ((3, 60), (3, 9e4), (13, 3600)) for layer, styles in FIELD_STYLES.items()]
+    replies = [
+        (i, layer, 60, 200, payload(layer, styles[i % 3]))
+        for i in range(1, 11)
+        for layer, styles in FIELD_STYLES.items()
+    ]
+    replies += [
+        (i, layer, wait, 200, payload(layer, styles[0]))
+        for i, wait in ((3, 60), (3, 9e4), (13, 3600))
+        for layer, styles in FIELD_STYLES.items()
+    ]
     replies += [(13, layer, 3600.5, 304, f'{{"features": {ODD_FEATURES}}}') for layer in (*FIELD_STYLES, "roads")]
-    replies += [(14, "waterbodies", -1, 200, "{}"), (15, "counties", 0, 200, "{}"), (16, "roads", 5, 200, "{}"), (21, "dams", 1.7, 200, "{}")]
+    replies += [
+        (14, "waterbodies", -1, 200, "{}"),
+        (15, "counties", 0, 200, "{}"),
+        (16, "roads", 5, 200, "{}"),
+        (21, "dams", 1.7, 200, "{}"),
+    ]
     replies += [(6, "counties", 70, 200, "{}"), (8, "counties", 70, None, "{}"), (9, "dams", 70, 503, "{}")]
     replies += [(999, "dams", i, 200, text) for i, text in enumerate(ODD_PAYLOADS)]
     rows = [
@@ -260,7 +350,13 @@ def edits(rng, register):
     rows = []
     for i in range(1, 161):
         dam = rng.choice([1, 1, rng.randrange(1, 40), rng.randrange(200, 210)])
-        x, y = rng.choice(points[4:7] if dam == 1 else points + [(register[dam - 1]["x"], register[dam - 1]["y"])] * 4 if dam < 40 else points)
+        x, y = rng.choice(
+            points[4:7]
+            if dam == 1
+            else points + [(register[dam - 1]["x"], register[dam - 1]["y"])] * 4
+            if dam < 40
+            else points
+        )
         edited_at = START + timedelta(hours=12 * rng.randrange(60))
         rows.append(
             {
@@ -281,4 +377,11 @@ def build(seed=5):
     """The rows of all six tables."""
     rng = random.Random(seed)
     layers = {"waterbodies": waterbodies(rng), "counties": counties(rng), "dams": dams(rng)}
-    return layers | {"aoi_requests": requests(rng), "feature_responses": responses(rng, layers), "dam_edits": edits(rng, layers["dams"])}
+    return (
+        layers
+        | {
+            "aoi_requests": requests(rng),
+            "feature_responses": responses(rng, layers),
+            "dam_edits": edits(rng, layers["dams"]),
+        }
+    )
