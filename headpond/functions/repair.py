@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from headpond.functions import geometry, projection
-from headpond.functions.sql import double, let
+from headpond.functions.geometry import MIDDLE
+from headpond.functions.sql import double, let, strings
 
 # A flat ring is widened by this much, about half a metre, on every side.
 SLIVER_DEGREES = 5e-6
 FLAT_DEGREES = 1e-10
+NEIGHBOURHOOD_DEGREES = 0.5
 
 _IN_RANGE = f"v -> {geometry.in_range('v.x', 'v.y')}"
 
@@ -16,16 +21,39 @@ def _mended(ring: str, fixes: str) -> str:
     return f"named_struct('ring', {ring}, 'fixes', {fixes})"
 
 
-def in_degrees(listed_ring: str) -> str:
-    """A listed ring without its stray vertices. One that is wholly out of range is read as Web Mercator metres."""
-    longitude, latitude = projection.from_mercator("v.x", "v.y")
-    converted = f"transform(raw, v -> named_struct('x', {longitude}, 'y', {latitude}))"
-    intact = _mended("raw", "array(string(NULL))")
-    thinned = _mended(f"filter(raw, {_IN_RANGE})", "array('dropped_vertices')")
-    reprojected = _mended(f"filter({converted}, {_IN_RANGE})", "array('reprojected')")
-    choice = f"""CASE WHEN forall(raw, {_IN_RANGE}) THEN {intact}
-                      WHEN exists(raw, {_IN_RANGE}) THEN {thinned} ELSE {reprojected} END"""
-    return let("raw", geometry.to_ring(f"coalesce({listed_ring}, array())"), choice)
+def is_in_metres(listed_ring: str) -> str:
+    """Whether a listed ring has three or more vertices, all finite and none of them in range."""
+    x, y = "get(pair, 0)", "get(pair, 1)"
+    is_metres = f"abs({x} + {y}) < double('inf') AND NOT {geometry.in_range(x, y)}"
+    return f"coalesce(size({listed_ring}) >= 3 AND forall({listed_ring}, pair -> {is_metres}), false)"
+
+
+def without_strays(listed_ring: str) -> str:
+    """A listed ring, mended by dropping the vertices that are not in range."""
+    fixes = f"array(if(forall(raw, {_IN_RANGE}), NULL, 'dropped_vertices'))"
+    return let(
+        "raw", geometry.to_ring(f"coalesce({listed_ring}, array())"), _mended(f"filter(raw, {_IN_RANGE})", fixes)
+    )
+
+
+def placed(metres: str, readings: Sequence[str]) -> str:
+    """The mended rings of a shape in metres whose neighbours have the row's bounds; none if those are null.
+
+    The first of its ``readings`` in degrees that lands near them is taken. Failing that, the system is
+    unknown, and the outline is drawn at its true size in their middle.
+    """
+    slack = double(NEIGHBOURHOOD_DEGREES)
+    is_near = f"v.x BETWEEN xmin - {slack} AND xmax + {slack} AND v.y BETWEEN ymin - {slack} AND ymax + {slack}"
+    rise = double(math.degrees(1 / projection.MEAN_RADIUS_M))
+    moved = f"""transform({metres}, ring -> transform(ring, v -> named_struct(
+        'x', {MIDDLE[0]} + (v.x - {metres}[0][0].x) * {rise} / cos(radians({MIDDLE[1]})),
+        'y', {MIDDLE[1]} + (v.y - {metres}[0][0].y) * {rise})))"""
+    choices = " ".join(
+        f"""WHEN forall(flatten({shape}), v -> {is_near} AND {geometry.in_range('v.x', 'v.y')})
+            THEN transform({shape}, ring -> {_mended('ring', strings([fix]))})"""
+        for shape, fix in (*((reading, "reprojected") for reading in readings), (moved, "relocated"))
+    )
+    return f"CASE {choices} ELSE array() END"
 
 
 def _sliver(ring: str) -> str:

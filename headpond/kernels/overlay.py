@@ -174,6 +174,12 @@ def _without_holes(polygon: list[Loop]) -> Iterator[Loop]:
             yield from _without_holes(half)
 
 
+def _corners(loop: Loop, vertices: set[Point]) -> Loop:
+    """A loop without the cuts that inner edges left on its straight stretches."""
+    triples = zip(loop[-1:] + loop, loop, loop[1:] + loop[:1])
+    return [b for a, b, c in triples if b in vertices or abs(_turn(a, b, c)) > _SLIVER] or loop
+
+
 def _contacts(pieces: dict[Segment, Piece]) -> list[Loop]:
     """The lines and points that the first region shares with the others apart from any shared ground."""
     lines, listed, on_first, on_others = [], set(), set(), set()
@@ -195,9 +201,10 @@ def intersect(shape: list[Loop], mask: list[Loop]) -> tuple[list[Loop], tuple[fl
     masks = [[_snapped(ring)] for ring in mask]
     rings, size, moment_x, moment_y = [], 0, 0, 0
     for ring in shape:
-        pieces = _overlay([[_snapped(ring)], *masks])
+        regions = [[_snapped(ring)], *masks]
+        pieces, vertices = _overlay(regions), {vertex for [loop] in regions for vertex in loop}
         for polygon in _polygons(pieces, _in_first_and_others):
-            rings.extend(_without_holes(polygon))
+            rings.extend(_corners(loop, vertices) for loop in _without_holes(polygon))
         rings.extend(_contacts(pieces))
         # Weighted by winding number, so that opposite lobes cancel as they do in the whole ring.
         terms = [

@@ -77,7 +77,8 @@ def to_degrees(metres: np.ndarray, srid) -> np.ndarray:
     """Project positions back. Longitudes are not wrapped at 180 degrees."""
     is_mercator = srid == WEB_MERCATOR
     angle = 1j * np.where(is_mercator, 0, metres - _false_origin(srid)).conj() / _RADIUS
-    angle -= _sine_series(_FROM_PLANE, angle)
+    # Far from the meridian the series has no meaning, and it would overflow.
+    angle -= _sine_series(_FROM_PLANE, np.where(abs(angle.imag) < 2, angle, 0))
     across, along = np.sinh(angle.imag), np.cos(angle.real)
     conformal = stretched = np.arcsinh(np.sin(angle.real) / np.hypot(across, along))
     for _ in range(8):

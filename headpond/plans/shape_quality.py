@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from headpond.functions import geometry, repair, wkt
-from headpond.functions.geometry import BOUNDS
+from headpond.functions import geometry, projection, repair, wkt
+from headpond.functions.geometry import BOUNDS, MIDDLE, TOTAL_BOUNDS
 from headpond.functions.sql import named, once
+from headpond.kernels.utm import WEB_MERCATOR
 from headpond.operators.dissolve import united
 from headpond.operators.shapes import self_crossing, to_shapes
 from headpond.session import materialize, output_folder
@@ -38,31 +40,56 @@ def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def _in_degrees(waterbodies: DataFrame) -> DataFrame:
+    """Replace ``rings`` by their number, ``listed_rings``, and by mended rings in degrees, ``converted``.
+
+    Only the few rows with a ring in metres are joined to the bounds of their basin.
+    """
+    is_in_metres = repair.is_in_metres("listed")
+    rows = waterbodies.selectExpr("* EXCEPT (rings)", "coalesce(rings, array()) AS rings").selectExpr(
+        "* EXCEPT (rings)",
+        "size(rings) AS listed_rings",
+        f"transform(rings, listed -> {repair.without_strays('listed')}) AS converted",
+        once(metres=f"transform(filter(rings, listed -> {is_in_metres}), listed -> {geometry.to_ring('listed')})"),
+    )
+    plain = rows.where("size(metres) = 0").drop("metres")
+    basins = to_shapes(waterbodies).groupBy("huc8").agg(*map(F.expr, TOTAL_BOUNDS))
+    systems = {"as_local": f"coalesce({projection.zone(*MIDDLE)}, {WEB_MERCATOR})", "as_mercator": str(WEB_MERCATOR)}
+    placed = (
+        rows.where("size(metres) > 0")
+        .join(basins, "huc8", "left")
+        .withColumns({name: projection.unprojected("metres", srid) for name, srid in systems.items()})
+        .withColumn("converted", F.expr(f"converted || {repair.placed('metres', list(systems))}"))
+    )
+    return plain.union(placed.select(*plain.columns))
+
+
 def repair_invalid_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every waterbody as a valid multipolygon, and return what had to be done to it.
 
-    ``status`` is 'valid', 'repaired' or 'unrepairable' (no ring is left, and the geometry is null).
-    ``repairs`` lists the steps taken, separated by commas:
+    ``status`` is 'valid', 'repaired', 'approximate' (a ring was relocated) or 'unrepairable' (no ring is left,
+    and the geometry is null). ``repairs`` lists the steps taken, separated by commas:
 
-    * ``reprojected``: a ring in metres was read as Web Mercator, the only system that needs no zone;
+    * ``reprojected``: a ring in metres fell among its basin's waterbodies when read as UTM or Web Mercator;
+    * ``relocated``: it did not, so it is drawn in the middle of its basin, true in form but not in place;
     * ``dropped_vertices``, ``dropped_ring``: stray vertices went, or a ring with fewer than three;
     * ``closed``, ``deduplicated``: a ring did not end at its start, or repeated a vertex at once;
     * ``widened``: a flat ring became a sliver a metre wide, so that it stays on the map;
     * ``untangled``: a ring that crossed or retraced itself became simple polygons over the same ground;
     * ``merged_rings``: overlapping rings were united. As everywhere in this library, holes count as filled.
     """
-    converted = f"transform(coalesce(rings, array()), listed -> {repair.in_degrees('listed')})"
     mended = f"transform(filter(converted, part -> size(part.ring) >= 3), part -> {repair.tidied('part')})"
     is_simple = f"size(mended) = 1 AND forall(mended.ring, r -> {geometry.is_star_shaped('r')})"
     oriented = f"transform(mended.ring, r -> array(if({geometry.signed_area('r')} < 0, reverse(r), r)))"
     repairs = f"""sort_array(array_distinct(array_compact(flatten(mended.fixes) || array(
-        if(size(mended) < size(converted), 'dropped_ring', NULL),
+        if(size(mended) < listed_rings, 'dropped_ring', NULL),
         CASE WHEN is_simple OR {repair.same_vertices('flatten(polygons)', 'mended.ring')} THEN NULL
              WHEN size(mended) = 1 THEN 'untangled' ELSE 'merged_rings' END))))"""
-    status = "CASE WHEN size(polygons) = 0 THEN 'unrepairable' WHEN size(steps) > 0 THEN 'repaired' ELSE 'valid' END"
+    status = """CASE WHEN size(polygons) = 0 THEN 'unrepairable'
+        WHEN array_contains(steps, 'relocated') THEN 'approximate'
+        WHEN size(steps) > 0 THEN 'repaired' ELSE 'valid' END"""
     repaired = (
-        read_spread(spark, data_dir, WATERBODIES)
-        .selectExpr("* EXCEPT (rings)", once(converted=converted))
+        _in_degrees(read_spread(spark, data_dir, WATERBODIES))
         .selectExpr("*", once(mended=mended))
         .selectExpr("*", once(is_simple=is_simple))
         .withColumn("rebuilt", united("transform(if(is_simple, array(), mended.ring), r -> array(r))"))

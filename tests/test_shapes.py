@@ -6,6 +6,7 @@ import pytest
 
 from headpond.functions import projection
 from headpond.plans import layers, shape_quality
+from tests import world
 from tests.brute_force import plane
 
 
@@ -26,8 +27,6 @@ def test_repaired_shapes_are_valid_and_cover_the_same_ground(spark, world_dir, b
             assert all(plane.covers(loops_of(row.geometry_wkt), vertex) for ring in waterbody.shape for vertex in ring)
         elif waterbody.shape:
             assert row.size == pytest.approx(plane.swept_area(waterbody.shape, lambda turns: (turns % 2).any()))
-        if "reprojected" in row.repairs:
-            assert plane.project([(row.xmin, row.ymin)], 3857)[0] == pytest.approx(complex(*waterbody.rings[0][0]))
     steps = {step for row in repaired.values() for step in row.repairs.split(",")}
     assert steps >= {
         "closed",
@@ -41,6 +40,23 @@ def test_repaired_shapes_are_valid_and_cover_the_same_ground(spark, world_dir, b
     }
 
 
+def test_a_ring_in_metres_is_placed_by_its_basin(spark, tmp_path):
+    lake = world.square(-118.5, 35.5, 0.01)
+
+    def in_metres(srid, shift=0):
+        return [[[at.real + shift, at.imag + shift] for at in plane.project(lake, srid)]]
+
+    shapes = [[world.square(-118.6, 35.6, 0.01)], in_metres(32611), in_metres(3857), in_metres(32611, 9e5)]
+    rows = [{"wb_id": i, "huc8": "01", "rings": rings} for i, rings in enumerate(shapes)]
+    world.write_tables(tmp_path, waterbodies=[*rows, {"wb_id": 4, "rings": in_metres(3857)}])
+    _, local, mercator, unknown, stranded = sorted(shape_quality.repair_invalid_shapes(spark, str(tmp_path)).collect())
+    for row in (local, mercator):
+        assert row.repairs == "reprojected" and (row.xmin, row.ymin) == pytest.approx(lake[0], abs=1e-8, rel=0)
+    assert (unknown.status, unknown.repairs) == ("approximate", "relocated")
+    assert (unknown.xmin, unknown.size) == (pytest.approx(-118.6, abs=0.02), pytest.approx(1e-4, rel=0.01))
+    assert (stranded.status, stranded.repairs) == ("unrepairable", "dropped_ring")
+
+
 def test_projected_layers_come_back_within_a_millimetre(spark, world_dir, brute_force, tmp_path):
     layers.reproject(spark, world_dir, str(tmp_path))
     written = spark.read.parquet(str(tmp_path / "projected"))
