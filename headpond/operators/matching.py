@@ -78,24 +78,39 @@ def _greedy(pairs: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, accepted)
 
 
+def _lists(shapes: DataFrame, points: DataFrame, radius_m: float, length: int) -> DataFrame:
+    """Each point's nearest shapes, ``length`` at most. The last of a list that may go on ``ends_list``."""
+    nearest = Proximity(shapes, points, "shape", "point", radius_m).first_shapes(length).join(points, "point")
+    return stage(nearest.selectExpr(*_ORDER, "x", "y", "place", f"place = {length} AS ends_list"))
+
+
 def match_closest_first(
     shapes: DataFrame, points: DataFrame, shape_id: str, point_id: str, radius_m: float
 ) -> DataFrame:
     """Of all pairs in reach, ordered by distance, shape and point, those whose two sides are still free.
 
     Each point first lists only its few nearest shapes. Later pairs cannot matter to a point that is matched
-    within its list; one that runs out gets a longer list, until none does. ``choice`` is the accepted pair's
-    place in its point's list.
+    within its list. If some run out, the matches made before the first of them did are final, and those
+    points get longer lists of the shapes that remain. ``first_choice`` marks a point's nearest shape.
     """
-    shapes = shapes.withColumnRenamed(shape_id, "shape")
-    waiting, length, pairs = points.selectExpr(f"{point_id} AS point", "x", "y"), FIRST_LIST_LENGTH, None
+    shapes, length = shapes.withColumnRenamed(shape_id, "shape"), FIRST_LIST_LENGTH
+    pairs = first_lists = _lists(shapes, points.selectExpr(f"{point_id} AS point", "x", "y"), radius_m, length)
+    list_ends, final = pairs.where("ends_list"), []
     while True:
-        lists = Proximity(shapes, waiting, "shape", "point", radius_m).first_shapes(length)
-        lists = lists.join(waiting, "point").selectExpr("*", f"place = {length} AS ends_list")
-        pairs = stage(lists if pairs is None else lists.unionByName(pairs.join(waiting, "point", "left_anti")))
         accepted = _greedy(pairs)
-        waiting = stage(pairs.where("ends_list").join(accepted, "point", "left_anti").select("point", "x", "y"))
-        if not (rivals := waiting.count()):
-            matched = pairs.join(accepted, ["point", "shape"], "left_semi")
-            return matched.selectExpr(f"point AS {point_id}", f"shape AS {shape_id}", "distance_m", "place AS choice")
+        ran_out = stage(list_ends.join(accepted, "point", "left_anti"))
+        [(rivals, earliest)] = ran_out.selectExpr("count(*)", f"min(struct({', '.join(_ORDER)}))").collect()
+        if not rivals:
+            break
+        final.append(accepted.where(F.struct(*_ORDER) < F.struct(*(F.lit(earliest[c]).alias(c) for c in _ORDER))))
         length = min(LIST_GROWTH * length, 2 * length + rivals)
+        free = shapes.join(reduce(DataFrame.union, final), "shape", "left_anti")
+        longer = _lists(free, ran_out.select("point", "x", "y"), radius_m, length)
+        done = ran_out.select("point").union(final[-1].select("point"))
+        list_ends = stage(list_ends.join(done, "point", "left_anti").unionByName(longer.where("ends_list")))
+        pairs = stage(pairs.join(done, "point", "left_anti").join(final[-1], "shape", "left_anti").unionByName(longer))
+    nearest = first_lists.where("place = 1").selectExpr("point", "shape AS nearest")
+    matched = reduce(DataFrame.union, final, accepted).join(nearest, "point")
+    return matched.selectExpr(
+        f"point AS {point_id}", f"shape AS {shape_id}", "distance_m", "shape = nearest AS first_choice"
+    )

@@ -80,8 +80,7 @@ def nearest_dam_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_to_one_links(spark: SparkSession, data_dir: str, max_distance_m: float = LINK_DISTANCE_M) -> DataFrame:
     """At most one waterbody per dam and one dam per waterbody, closest pairs first."""
     shapes, dams = load_shapes(spark, data_dir, WATERBODIES), scan_dams(spark, data_dir)
-    matched = match_closest_first(shapes, dams, "wb_id", "dam_id", max_distance_m)
-    return matched.selectExpr("dam_id", "wb_id", "distance_m", "choice = 1 AS first_choice")
+    return match_closest_first(shapes, dams, "wb_id", "dam_id", max_distance_m)
 
 
 def waterbody_county_shares(spark: SparkSession, data_dir: str) -> DataFrame:
