@@ -28,7 +28,7 @@ CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y
 KEPT_SHARE = f"round(CASE WHEN cut_mass IS NOT NULL THEN cut_share WHEN {geometry.area('rings')} > 0 THEN 1D END, 6)"
 
 
-def intersection(shape: str, mask: str) -> Column:
+def _intersection(shape: str, mask: str) -> Column:
     """The ``rings`` and the ``mass`` of what two shape columns share; null for a null shape."""
     cut_type = DataType.fromDDL(CUT_TYPE)
     arrow_type = to_arrow_type(cut_type)
@@ -40,7 +40,7 @@ def intersection(shape: str, mask: str) -> Column:
     return F.arrow_udf(intersect_batch, cut_type)(shape, mask)
 
 
-def _clip_to_outline(pairs: DataFrame, whole_area: str) -> DataFrame:
+def clip_to_outline(pairs: DataFrame, whole_area: str = geometry.area("rings")) -> DataFrame:
     """Replace each row's ``rings`` and bounds by what they share with its region's ``outline``."""
     shape = geometry.trim_to_box("rings", *REGION_BOUNDS)
     mask = geometry.from_outline(geometry.trim_to_box("outline", *BOUNDS))
@@ -52,7 +52,7 @@ def _clip_to_outline(pairs: DataFrame, whole_area: str) -> DataFrame:
             f"* EXCEPT (place, outline, {', '.join(REGION_BOUNDS)})",
             once(subject=f"if(place = 'across', {shape}, NULL)", mask=f"if(place = 'across', {mask}, NULL)"),
         )
-        .withColumn("shared", intersection("subject", "mask"))
+        .withColumn("shared", _intersection("subject", "mask"))
         .selectExpr("* EXCEPT (subject, mask, shared)", once(cut="shared"))
         .where("cut.rings IS NULL OR size(cut.rings) > 0")
         .selectExpr(
@@ -65,13 +65,13 @@ def _clip_to_outline(pairs: DataFrame, whole_area: str) -> DataFrame:
     )
 
 
-def clip(shapes: DataFrame, regions: DataFrame, key: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+def clip(shapes: DataFrame, regions: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per shape and region that meet, with both rows' attributes and the geometry that they share.
 
     For a shape that was cut, ``cut_mass`` is the area and centroid of what remains, and ``cut_share`` its share
     of the whole area. Both are null for a shape left whole.
     """
-    return _clip_to_outline(box_join(shapes, regions, key, CELL_DEGREES, on=on), geometry.area("rings"))
+    return clip_to_outline(box_join(shapes, regions, key, CELL_DEGREES))
 
 
 def clip_large(shapes: DataFrame, regions: DataFrame, region_key: Sequence[str]) -> DataFrame:
@@ -83,4 +83,4 @@ def clip_large(shapes: DataFrame, regions: DataFrame, region_key: Sequence[str])
         f"{geometry.outline('rings')} AS outline",
         *(f"{old} AS {new}" for old, new in zip(BOUNDS + REGION_BOUNDS, REGION_BOUNDS + BOUNDS)),
     )
-    return _clip_to_outline(pairs, "whole_area").drop("whole_area")
+    return clip_to_outline(pairs, "whole_area").drop("whole_area")

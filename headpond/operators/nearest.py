@@ -42,9 +42,7 @@ def _measure(
 
     def list_pairs(left_rows: pa.Table, right_rows: pa.Table) -> list:
         own, other, distances = map(np.concatenate, zip(*find(left_rows, right_rows)))
-        return [
-            *(left_rows[name].take(own) for name in left), *(right_rows[name].take(other) for name in right), distances
-        ]
+        return [*left_rows.select(left).take(own).columns, *right_rows.select(right).take(other).columns, distances]
 
     fields = [*(groups.left.schema[name] for name in left), *(groups.right.schema[name] for name in right)]
     return groups.apply(list_pairs, StructType(fields).add("distance_m", "double").toNullable())
@@ -171,12 +169,11 @@ class Proximity:
         A shape in several cells answers in each for a different window of points, so no pair comes twice.
         """
         size = self._grid.scale * self._cell_degrees
-        cell, window = double(size), {}
+        window = {}
         for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
-            window[low] = f"if({axis}min < cell_{axis} * {cell}, cell_{axis} * {cell}, {_WHOLE_WINDOW[low]})"
-            window[high] = (
-                f"if({axis}max >= (cell_{axis} + 1) * {cell}, (cell_{axis} + 1) * {cell}, {_WHOLE_WINDOW[high]})"
-            )
+            start, end = f"cell_{axis} * {double(size)}", f"(cell_{axis} + 1) * {double(size)}"
+            window[low] = f"if({axis}min < {start}, {start}, {_WHOLE_WINDOW[low]})"
+            window[high] = f"if({axis}max >= {end}, {end}, {_WHOLE_WINDOW[high]})"
         shapes = with_cells(self.shapes, size, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
         shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
         groups = Groups(shapes, self._in_cells_reached(points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)

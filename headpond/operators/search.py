@@ -22,16 +22,20 @@ from headpond.kernels.distance import TIE_SLACK_M
 from headpond.operators.grid import PLANE, box_join
 from headpond.session import materialize, task_count
 
+# Beyond these a plain grid costs more than a descent.
 GRID_PAIRS_PER_ROW = 2_000
 GRID_COPIES_PER_ROW = 8
+# Starting a group costs about as much as comparing this many pairs.
+PAIRS_WORTH_A_GROUP = 100_000
+# Once any group exceeds a maximum, all large groups are salted into parts.
 MAX_GROUP_PAIRS = 20_000_000
 MAX_GROUP_VERTICES = 1_000_000
-PAIRS_WORTH_A_GROUP = 100_000
 VERTICES_PER_PART = 20_000
 POINTS_PER_PART = 2_000
 VERTICES_PER_BUNDLE = 100_000
 BUNDLES_PER_TASK = 12
 MAX_BROADCAST_KEYS = 200_000
+# A descent splits a cell with more targets than a leaf holds, by so many bits on each axis.
 LEAF_TARGETS = 512
 BITS_PER_LEVEL = 2
 DEEPEST_LEVEL = 10
@@ -81,6 +85,7 @@ class Groups:
     vertices: float = 0
 
     def _sizes(self, left_copies: str = "1") -> DataFrame:
+        """Per group: its left and right rows ``a`` and ``b``, and the left rows' vertices and grid copies."""
         tallies = {"a": "1D", "b": "0D", "weight": self.left_weight, "copies": left_copies}
         left = self.left.selectExpr(*self.key, *named(tallies))
         both = left.union(self.right.selectExpr(*self.key, "0D", "1D", "0", "0"))
@@ -128,14 +133,15 @@ class Groups:
         if fit and fit.few_right_cells:
             in_use = F.broadcast(self.right.select(*self.key).distinct())
             groups = replace(self, left=self.left.join(in_use, list(self.key), "left_semi"))
-        return (
-            groups._salted(left_id, right_id) if not fit or fit.needs_salt else replace(groups, vertices=fit.vertices)
-        )
+        if fit and not fit.needs_salt:
+            return replace(groups, vertices=fit.vertices)
+        return groups._salted(left_id, right_id)
 
     def _salted(self, left_id: str, right_id: str) -> Groups:
         """Split each large group on both sides. Every pair still meets exactly once."""
         parts = {"left_parts": f"ceil(weight / {VERTICES_PER_PART})", "right_parts": f"ceil(b / {POINTS_PER_PART})"}
-        sizes, is_large = materialize(self._sizes().selectExpr("*", *named(parts))), "left_parts > 1 OR right_parts > 1"
+        sizes = materialize(self._sizes().selectExpr("*", *named(parts)))
+        is_large = "left_parts > 1 OR right_parts > 1"
         copied = "coalesce(sum(weight * greatest(right_parts, 1) + b * greatest(left_parts, 1)), 0)"
         [(vertices, large_groups)] = sizes.selectExpr(copied, f"count_if({is_large})").collect()
         large = sizes.where(is_large).select(*self.key, *parts)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
+from headpond.functions.sql import named
 from headpond.operators.grid import box_join
 
 CELL_DEGREES = 1 / 8
 REGION_BOUNDS = tuple(f"region_{side}" for side in BOUNDS)
+OVERLAPS_REGION = "xmin <= region_xmax AND region_xmin <= xmax AND ymin <= region_ymax AND region_ymin <= ymax"
 
 
 def point_boxes(points: DataFrame) -> DataFrame:
@@ -57,12 +59,23 @@ def meeting(
     return pairs.drop("outline", *REGION_BOUNDS)
 
 
-def meets_box(box: Sequence[str] = REGION_BOUNDS) -> str:
-    """Whether the row's shape or point meets a closed box. Its bounds settle most cases."""
-    west, south, east, north = box
-    return f"""CASE WHEN xmax < {west} OR {east} < xmin OR ymax < {south} OR {north} < ymin THEN false
+def with_own_region(features: DataFrame, regions: DataFrame, region_id: str) -> DataFrame:
+    """As ``box_join``, for features that already name their one region and so need no grid."""
+    outlined = regions.selectExpr(
+        f"* EXCEPT (rings, {', '.join(BOUNDS)})",
+        f"{geometry.outline('rings')} AS outline",
+        *named(dict(zip(REGION_BOUNDS, BOUNDS))),
+    )
+    return features.join(outlined, region_id).where(OVERLAPS_REGION)
+
+
+def meets_box() -> str:
+    """Whether the row's shape meets the closed box of its region's bounds. Its own bounds settle most cases."""
+    west, south, east, north = REGION_BOUNDS
+    box = geometry.outline(f"array({geometry.box_ring(*REGION_BOUNDS)})")
+    return f"""CASE WHEN NOT ({OVERLAPS_REGION}) THEN false
         WHEN {west} <= xmin AND xmax <= {east} AND {south} <= ymin AND ymax <= {north} THEN true
-        ELSE {geometry.meets(geometry.outline(f'array({geometry.box_ring(*box)})'), 'rings')} END"""
+        ELSE {geometry.meets(box, 'rings')} END"""
 
 
 def keep_meeting(candidates: DataFrame, shapes: DataFrame, id_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from headpond.functions.projection import WGS84
 from headpond.functions.sql import strings
 from headpond.operators.areas import build_areas
 from headpond.operators.grid import box_join
-from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
+from headpond.operators.spatial import CELL_DEGREES, OVERLAPS_REGION, REGION_BOUNDS
 from headpond.session import in_parallel, materialize
 from headpond.sources.layers import load_areas, scan_requests, scan_shapes
 from headpond.sources.responses import RECORD_CAP
@@ -53,11 +53,10 @@ def _quarters(tiles: DataFrame) -> DataFrame:
 
 def _tile_counts(members: DataFrame, cap: int) -> DataFrame:
     """Count the features of every tile whose parent reaches ``cap``, and of some others; several levels a pass."""
-    overlaps = "xmin <= region_xmax AND region_xmin <= xmax AND ymin <= region_ymax AND region_ymin <= ymax"
     counts, levels = [], [members]
     for depth in range(SPLITS_PER_PASS, MAX_SPLITS + 1, SPLITS_PER_PASS):
         for _ in range(SPLITS_PER_PASS):
-            members = _quarters(members).where(overlaps)
+            members = _quarters(members).where(OVERLAPS_REGION)
             levels.append(members)
         tiles = reduce(DataFrame.unionByName, levels).groupBy(*_TILE, *REGION_BOUNDS)
         counts.append(materialize(tiles.agg(F.expr("count(*) AS feature_count"))))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions import fields
-from headpond.functions.geometry import BOUNDS
+from headpond.functions.geometry import BOUNDS, covers
 from headpond.functions.sql import named
 from headpond.operators.areas import build_areas
-from headpond.operators.clip import clip
+from headpond.operators.clip import clip_to_outline
 from headpond.operators.nearest import LINK_DISTANCE_M
-from headpond.operators.spatial import covering
+from headpond.operators.spatial import point_boxes, with_own_region
 from headpond.plans.layouts import CLEAN_PAIRS, DRAFT_VIABILITY, SITE_TEMPLATE, WATERBODY_COUNTY, Layout
 from headpond.plans.linking import AreaLinks
 from headpond.session import computed_once, in_parallel, materialize
@@ -97,7 +97,8 @@ class LandedLinks(AreaLinks):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, max_distance_m: float = LINK_DISTANCE_M) -> LandedLinks:
         """Links for all requests and replies in a data folder."""
-        return cls(scan_requests(spark, data_dir), read_spread(spark, data_dir, "feature_responses"), max_distance_m)
+        replies = read_spread(spark, data_dir, "feature_responses", by=responses.SERIES)
+        return cls(scan_requests(spark, data_dir), replies, max_distance_m)
 
     @computed_once
     def listed(self) -> DataFrame:
@@ -111,7 +112,7 @@ class LandedLinks(AreaLinks):
     def areas(self) -> DataFrame:
         """The areas of the requests that are ok."""
         log, valid = in_parallel(self.spark, lambda: self.log, lambda: materialize(build_areas(self.requests)))
-        return materialize(valid.join(log.where("ok"), "aoi_id", "left_semi"))
+        return valid.join(log.where("ok"), "aoi_id", "left_semi")
 
     @computed_once
     def field_lists(self) -> DataFrame:
@@ -124,15 +125,19 @@ class LandedLinks(AreaLinks):
 
     @computed_once
     def waterbodies(self) -> DataFrame:
-        areas, _ = in_parallel(self.spark, lambda: self.areas, lambda: self.field_lists)
-        shapes = self._features(WATERBODIES, self.wb_id, "waterbody", "rings", *BOUNDS)
-        return materialize(clip(shapes, areas, ["aoi_id", self.wb_id], on=["aoi_id"]))
+        def clip() -> DataFrame:
+            areas, shapes = self.areas, self._features(WATERBODIES, self.wb_id, "waterbody", "rings", *BOUNDS)
+            return materialize(clip_to_outline(with_own_region(shapes, areas, "aoi_id")))
+
+        # Every table needs the field lists next, so they are worked out meanwhile.
+        clipped, _ = in_parallel(self.spark, clip, lambda: self.field_lists)
+        return clipped
 
     @computed_once
     def dams(self) -> DataFrame:
-        areas = self.areas
-        points = self._features(DAMS, self.dam_id, "dam", "x", "y")
-        return materialize(covering(points, areas, ["aoi_id", self.dam_id], on=["aoi_id"]))
+        areas, points = self.areas, self._features(DAMS, self.dam_id, "dam", "x", "y")
+        inside = with_own_region(point_boxes(points), areas, "aoi_id").where(covers("outline", "x", "y"))
+        return materialize(inside.select(*points.columns))
 
     @property
     def counties(self) -> DataFrame:

@@ -110,7 +110,7 @@ def _comparable(attributes: str) -> str:
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features added, removed or changed from one good reply to the next for the same request and layer."""
     good = read_responses(spark, data_dir).where(IS_GOOD)
-    series, order = ["aoi_id", "layer_name"], ["fetched_at", "response_id"]
+    series, order = responses.SERIES, ["fetched_at", "response_id"]
     sequence = with_neighbours(
         in_chunks(materialize(good.select(*series, *order)), series, order), series, order, "response_id"
     )

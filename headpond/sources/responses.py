@@ -20,6 +20,7 @@ from headpond.sources.tables import COUNTIES, DAMS, LAYERS, LISTED_RINGS_TYPE, S
 RECORD_CAP = 5000
 
 RESPONSE_COLUMNS = ("response_id", "aoi_id", "layer_name", "fetched_at")
+SERIES = ("aoi_id", "layer_name")
 IS_GOOD = "status = 'good'"
 IS_KEPT = "xmin IS NOT NULL"
 
@@ -66,8 +67,8 @@ def number_value(attributes: str, field: str) -> str:
     return json_values.number(f"try_element_at({attributes}, {field})")
 
 
-def _read_layers(spark: SparkSession, data_dir: str, layers: Sequence[str] | None) -> DataFrame:
-    rows = read_spread(spark, data_dir, "feature_responses")
+def _read_layers(spark: SparkSession, data_dir: str, layers: Sequence[str] | None, by: Sequence[str] = ()) -> DataFrame:
+    rows = read_spread(spark, data_dir, "feature_responses", by)
     return rows.where(F.col("layer_name").isin(*layers)) if layers else rows
 
 
@@ -78,7 +79,7 @@ def read_responses(spark: SparkSession, data_dir: str, layers: Sequence[str] | N
 
 def read_current(spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None) -> DataFrame:
     """The current replies, with their status."""
-    return with_status(current(_read_layers(spark, data_dir, layers)))
+    return with_status(current(_read_layers(spark, data_dir, layers, SERIES)))
 
 
 def land_as_json(responses: DataFrame, folder: str) -> None:
@@ -116,7 +117,7 @@ def with_status(responses: DataFrame) -> DataFrame:
 
 def current(responses: DataFrame) -> DataFrame:
     """The last reply, good or not, for each request and layer."""
-    return first_row(responses, ["aoi_id", "layer_name"], ["fetched_at DESC", "response_id DESC"])
+    return first_row(responses, SERIES, ["fetched_at DESC", "response_id DESC"])
 
 
 def failures(judged: DataFrame) -> DataFrame:

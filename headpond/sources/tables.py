@@ -48,15 +48,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Read a table for costly work on each row.
 
-    A table too small to give every core a file split is dealt out by id first. A large one is not shuffled.
+    A table too small to give every core a file split is dealt out first, by id unless ``by`` names the
+    columns that it is about to be grouped by. A large one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, id_column(name))
+        return rows.repartition(cores, *(by or [id_column(name)]))
     return rows
 
 

@@ -14,6 +14,7 @@ from headpond.plans import (
     feature_store,
     fetch_tiles,
     joins,
+    joins_sql,
     layers,
     replies,
     reply_fields,
@@ -106,6 +107,9 @@ JOBS = [
 ]
 
 JOBS_WITH_SQL = {
+    joins.waterbody_county_left: joins_sql.WATERBODY_COUNTIES_SQL,
+    joins.dam_county_left: joins_sql.DAM_COUNTIES_SQL,
+    joins.nearest_waterbody_left: joins_sql.NEAREST_WATERBODIES_SQL,
     requests.aoi_distance_m: requests.BUFFER_DISTANCE_SQL,
     layers.distinct_rows: layers.DISTINCT_WATERBODIES_SQL,
     summaries.water_density_grid: summaries.WATER_DENSITY_SQL,
