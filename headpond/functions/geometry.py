@@ -97,12 +97,13 @@ def outline(shape: str) -> str:
 
 
 def trim(shape: str, axis: str, low: str, high: str) -> str:
-    """Drop the vertices that make no difference to what a shape covers between ``low`` and ``high``.
+    """Drop the rings and vertices that make no difference to what a shape covers between ``low`` and ``high``.
 
     A run of vertices on one side of that strip can be replaced by the chord between its ends.
     """
     before, after = f"get(ring, i - 1).{axis}", f"get(ring, i + 1).{axis}"
-    return f"""transform({shape}, ring -> filter(ring, (vertex, i) -> CASE
+    reaching = f"filter({shape}, ring -> array_max(ring.{axis}) >= {low} AND array_min(ring.{axis}) <= {high})"
+    return f"""transform({reaching}, ring -> filter(ring, (vertex, i) -> CASE
         WHEN vertex.{axis} < {low} THEN coalesce({before} >= {low} OR {after} >= {low}, true)
         WHEN vertex.{axis} > {high} THEN coalesce({before} <= {high} OR {after} <= {high}, true)
         ELSE true END))"""
@@ -178,7 +179,7 @@ def placement(outlined: str, shape: str) -> str:
     """Where a shape whose bounds are in the row lies: 'inside' the outline, 'outside' or 'across' it."""
     verdict = f"""if({_edges_meet('near', shape)} OR {_holds_a_ring(shape, 'near')}, 'across',
         CASE size(filter({shape}, part -> {_first_vertex_covered('near', 'part')}))
-        WHEN size({shape}) THEN 'inside' WHEN 0 THEN 'outside' ELSE 'across' END)"""
+        WHEN 0 THEN 'outside' WHEN size({shape}) THEN 'inside' ELSE 'across' END)"""
     return let("near", _alongside(outlined), verdict)
 
 

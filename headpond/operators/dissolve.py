@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from headpond.functions import geometry
 from headpond.functions.geometry import SHAPE_TYPE, TOTAL_BOUNDS
+from headpond.functions.sql import once
 from headpond.kernels import overlay
 from headpond.kernels.batches import Shapes, starts
 from headpond.session import materialize, task_count
@@ -65,7 +66,8 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
                 f"{_tile_edge(axis, f'tile_{axis}')} AS low_{axis}",
                 f"{_tile_edge(axis, f'tile_{axis} + 1')} AS high_{axis}",
             )
-            .selectExpr("* EXCEPT (region)", f"if(tiles > 1, {trimmed}, region) AS region")
+            .selectExpr("* EXCEPT (region)", once(region=f"if(tiles > 1, {trimmed}, region)"))
+            .where("size(region) > 0")
         )
     window = f"if(tiles > 1, array({geometry.box_ring('low_x', 'low_y', 'high_x', 'high_y')}), NULL)"
     return rings.selectExpr(group, "tile_x", "tile_y", f"{window} AS window", "region")
@@ -83,10 +85,11 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
     pending = rings.join(loads, tile).selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
     finished = []
     while True:
-        batches = pending.repartition(
-            task_count(shapes.sparkSession), *tile, "batch"
-        ).groupBy(*tile, "batch", "batches")
-        gathered = batches.agg(F.expr("collect_list(region) AS regions"), F.expr("first(window) AS window"))
+        # Few bytes can mean much work here, so the shuffle must not be coalesced.
+        batches = pending.repartition(task_count(shapes.sparkSession), *tile, "batch")
+        gathered = batches.groupBy(*tile, "batch", "batches").agg(
+            F.expr("collect_list(region) AS regions"), F.expr("first(window) AS window")
+        )
         merged = materialize(gathered.withColumn("polygons", united("regions", "window")).drop("regions"))
         finished.append(merged.where("batches = 1").select(*tile, "polygons"))
         if merged.where("batches > 1").isEmpty():

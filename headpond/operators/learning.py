@@ -60,9 +60,8 @@ def cross_classify(rows: DataFrame, key: str, learner: Callable[[], Estimator])
     classes = F.lit([row.known for row in commonest.take(MAX_CLASSES)]).cast("array<string>")
     label = F.nullif(F.array_position(classes, F.col("known")), F.lit(0)) - 1.0
     predicted = _cross_fit(folded.withColumn("label", label), learner)
-    return predicted.withColumn(
-        "predicted", F.get(classes, F.col("prediction").cast("int"))
-    ).drop("label", "prediction")
+    name = F.get(classes, F.col("prediction").cast("int"))
+    return predicted.withColumn("predicted", name).drop("label", "prediction")
 
 
 def accuracy_report(classified: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ class Proximity:
 
     Args:
         shapes: ``shape_id``, ``rings`` and bounds. It is read several times.
-        points: ``point_id``, ``x``, ``y`` and optionally ``srid``, which defaults to the point's own zone.
-        scope: columns in which a shape and a point must be equal.
+        points: ``point_id``, ``x`` and ``y``. Each is measured in its own zone.
+        scope: columns in which a shape and a point must be equal. Points in a scope may bring another ``srid``.
     """
 
     def __init__(
@@ -92,7 +92,7 @@ class Proximity:
         bow = f"least(90D, {span} * radians({span}) / 2 / cos(radians(greatest(-ymin, ymax))))"
         padded = {side: f"{side} {'-' if side.endswith('min') else '+'} {bow}" for side in BOUNDS}
         self.shapes = shapes.selectExpr(*self.shape_key, "rings", *named(padded))
-        srid = "srid" if "srid" in points.columns else f"{projection.zone('x', 'y')} AS srid"
+        srid = "srid" if scope and "srid" in points.columns else f"{projection.zone('x', 'y')} AS srid"
         self.points = located(points).selectExpr(*self.point_key, "x", "y", srid)
 
     def nearest_points(self) -> DataFrame:

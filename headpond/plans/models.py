@@ -46,9 +46,8 @@ def hazard_class_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: _dams_with_water(spark, data_dir),
         lambda: covering(scan_dams(spark, data_dir), load_shapes(spark, data_dir, COUNTIES, "population"), ["dam_id"]),
     )
-    examples = dams.join(
-        covered.groupBy("dam_id").agg(F.expr("max(population) AS population")), "dam_id", "left"
-    ).select(
+    populations = covered.groupBy("dam_id").agg(F.expr("max(population) AS population"))
+    examples = dams.join(populations, "dam_id", "left").select(
         "dam_id",
         F.expr(f"if(array_contains({strings(HAZARD_CLASSES)}, hazard), hazard, NULL) AS known"),
         learning.feature_vector([*_DAM_NUMBERS, "ln(storage_acft)", "ln(population)"]),

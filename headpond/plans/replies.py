@@ -13,7 +13,7 @@ from headpond.operators.spatial import REGION_BOUNDS, meets_box
 from headpond.plans.stored_links import StoredLinks
 from headpond.session import materialize, output_folder
 from headpond.sources import responses
-from headpond.sources.responses import IS_GOOD, IS_KEPT, RECORD_CAP, read_responses
+from headpond.sources.responses import IS_GOOD, IS_KEPT, RECORD_CAP, SERIES, read_responses
 from headpond.sources.sinks import write_parquet
 from headpond.sources.tables import COUNTIES, DAMS, LAYERS, WATERBODIES, read_table
 
@@ -107,40 +107,32 @@ def _comparable(attributes: str) -> str:
     return f"sort_array(transform(filter(map_entries({attributes}), e -> NOT is_variant_null(e.value)), e -> {value}))"
 
 
+def _refetched_features(good: DataFrame) -> DataFrame:
+    """The last listing of each object id in every reply that has a ``previous`` or a ``next`` one."""
+    order = ["fetched_at", "response_id"]
+    chunked = in_chunks(materialize(good.select(*SERIES, *order)), SERIES, order)
+    sequence = with_neighbours(chunked, SERIES, order, "response_id").select("response_id", "previous", "next")
+    refetched = good.join(sequence.where("previous IS NOT NULL OR next IS NOT NULL"), "response_id")
+    features = responses.kept_features(refetched).where("object_id IS NOT NULL")
+    content = ("feature_no", "rings", f"{_comparable('attributes')} AS attributes")
+    listings = features.selectExpr(*SERIES, *sequence.columns, "object_id", *content)
+    return first_row(listings, ["response_id", "object_id"], ["feature_no DESC"])
+
+
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features added, removed or changed from one good reply to the next for the same request and layer."""
-    good = read_responses(spark, data_dir).where(IS_GOOD)
-    series, order = responses.SERIES, ["fetched_at", "response_id"]
-    sequence = with_neighbours(
-        in_chunks(materialize(good.select(*series, *order)), series, order), series, order, "response_id"
-    )
-    refetched = sequence.where("previous IS NOT NULL OR next IS NOT NULL").select("response_id", "previous", "next")
-    features = responses.listed_features(good.join(refetched, "response_id")).where(
-        f"{IS_KEPT} AND object_id IS NOT NULL"
-    )
-    versions = features.selectExpr(
-        *series,
-        "response_id",
-        "previous",
-        "next",
-        "object_id",
-        "feature_no",
-        "rings",
-        f"{_comparable('attributes')} AS attributes",
-    )
-    versions = materialize(first_row(versions, ["response_id", "object_id"], ["feature_no DESC"]))
-    key = ["response_id", "object_id", *series, "previous_response_id"]
-    after = versions.where("previous IS NOT NULL").selectExpr(
-        "response_id", "object_id", *series, "previous AS previous_response_id", "rings", "attributes"
-    )
-    before = versions.where("next IS NOT NULL").select(
-        "next", "object_id", *series, "response_id", "rings", "attributes"
-    )
+    features = materialize(_refetched_features(read_responses(spark, data_dir).where(IS_GOOD)))
+    key = ["response_id", "object_id", *SERIES, "previous_response_id"]
+
+    def side(later: str, earlier: str, prefix: str) -> DataFrame:
+        compared = features.select(later, "object_id", *SERIES, earlier, "rings", "attributes")
+        return compared.dropna(subset=[later, earlier]).toDF(*key, f"{prefix}rings", f"{prefix}attributes")
+
     change = """CASE WHEN old_rings IS NULL THEN 'added' WHEN rings IS NULL THEN 'removed'
         WHEN rings != old_rings AND attributes != old_attributes THEN 'both'
         WHEN rings != old_rings THEN 'geometry' WHEN attributes != old_attributes THEN 'attributes' END"""
-    compared = after.join(before.toDF(*key, "old_rings", "old_attributes"), key, "full")
-    return compared.selectExpr(*key, f"{change} AS change_kind").where("change_kind IS NOT NULL")
+    both = side("response_id", "previous", "").join(side("next", "response_id", "old_"), key, "full")
+    return both.selectExpr(*key, f"{change} AS change_kind").where("change_kind IS NOT NULL")
 
 
 def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,10 +149,8 @@ def water_by_owner_type(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = f"array_remove(array_distinct(transform(split(owner_types, ';'), item -> {folded('item')})), '')"
     owner_types = let("kinds", listed, "if(size(kinds) > 0, kinds, array('unknown'))")
     dams = read_table(spark, data_dir, DAMS).selectExpr("dam_id", "state_name", f"explode({owner_types}) AS owner_type")
-    links = waterbody_dam_proximity(spark, data_dir).nearest_points()
-    links = links.join(
-        read_table(spark, data_dir, WATERBODIES).select("wb_id", "areasqkm"), "wb_id"
-    ).join(dams, "dam_id")
+    areas = read_table(spark, data_dir, WATERBODIES).select("wb_id", "areasqkm")
+    links = waterbody_dam_proximity(spark, data_dir).nearest_points().join(areas, "wb_id").join(dams, "dam_id")
     group = ["state_name", "owner_type"]
     members = links.selectExpr(*group, "stack(2, true, dam_id, NULL, false, wb_id, areasqkm) AS (is_dam, id, areasqkm)")
     return _aggregate(
@@ -205,11 +203,8 @@ def water_density_grid(
     places = waterbodies.selectExpr(f"{MIDDLE[0]} AS x", f"{MIDDLE[1]} AS y", "areasqkm", "true AS is_water").union(
         scan_dams(spark, data_dir).selectExpr("x", "y", "NULL", "false")
     )
-    cells = places.selectExpr(
-        "*", f"explode(array({', '.join(map(str, cells_per_degree))})) AS cells_per_degree"
-    ).selectExpr(
-        "*", "int(floor(x * cells_per_degree)) AS cell_x", "int(floor(y * cells_per_degree)) AS cell_y"
-    )
+    grids = places.selectExpr("*", f"explode(array({', '.join(map(str, cells_per_degree))})) AS cells_per_degree")
+    cells = grids.selectExpr("*", *(f"int(floor({axis} * cells_per_degree)) AS cell_{axis}" for axis in "xy"))
     return _aggregate(
         cells,
         ["cells_per_degree", "cell_x", "cell_y"],

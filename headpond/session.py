@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import re
 import tempfile
 import threading
 import uuid
@@ -46,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="headpond-"))
         return context.getCheckpointDir()
