@@ -18,7 +18,7 @@ from headpond.session import in_parallel
 
 def empty_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request and table of a full run: whether it gets rows, or else the first empty input that stops it."""
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, tables=())
     log, pairs = in_parallel(spark, lambda: links.log, lambda: links.proximity.first_points())
     steps = {"no_waterbody_in_area": links.waterbodies, "no_dam_in_area": links.dams, "no_pair_in_reach": pairs}
     present = reduce(DataFrame.union, (rows.selectExpr("aoi_id", f"'{gate}' AS gate") for gate, rows in steps.items()))
@@ -41,18 +41,18 @@ def _collapsed(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame
 def dedup_pair_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of the cleaned pair table: the pair kept, how many it stands for, and the closest of those."""
     kept = "min_by(distance_m, struct(wb_id, dam_id)) AS kept_distance_m"
-    pairs = StoredLinks.read(spark, data_dir).named_pairs()
+    pairs = StoredLinks.read(spark, data_dir, [layouts.CLEAN_PAIRS]).named_pairs()
     return _collapsed(pairs, CLEAN_PAIR_KEY, kept, "min(distance_m) AS closest_distance_m")
 
 
 def dedup_template_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of the site template: the pair kept, and how many pairs with that name, centroid and owner there are."""
-    return _collapsed(StoredLinks.read(spark, data_dir).sites(), SITE_KEY)
+    return _collapsed(StoredLinks.read(spark, data_dir, [layouts.SITE_TEMPLATE]).sites(), SITE_KEY)
 
 
 def unlinked_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clipped waterbodies missing from each area's pair table, with the dam that the area's edge hid, if any."""
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, tables=())
     linked, unrestricted = in_parallel(
         spark,
         lambda: links.proximity.first_points(),
@@ -76,7 +76,7 @@ def unlinked_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_overwrite_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, how many dams the final viability table assigns to a county that they are not in."""
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.WATERBODY_COUNTY])
     dam_counties, first = in_parallel(spark, links.dam_counties, links.first_waterbody_counties)
     chosen = links.area_counties(first).selectExpr("aoi_id", "county_id AS chosen_county_id")
     # A dam has one row for each covering county, or one with null, so it can agree at most once.

@@ -30,7 +30,8 @@ def _export(table: DataFrame, layout: Layout, out_dir: str | None) -> DataFrame:
 
 def waterbody_county_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each area's clipped waterbodies with the counties that they meet inside it, or with nulls."""
-    return _export(StoredLinks.read(spark, data_dir).waterbody_county_table(), layouts.WATERBODY_COUNTY, out_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.WATERBODY_COUNTY])
+    return _export(links.waterbody_county_table(), layouts.WATERBODY_COUNTY, out_dir)
 
 
 def dam_export_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,30 +47,33 @@ def nearest_dam_inner(
 
     The CSV has both sides' attributes and the clipped shape as text.
     """
-    links = StoredLinks.read(spark, data_dir, max_distance_m)
+    links = StoredLinks.read(spark, data_dir, max_distance_m=max_distance_m)
     table = _export(links.raw_pair_table(), layouts.RAW_PAIRS, out_dir)
     return table.select("aoi_id", "wb_id", "dam_id", "gnis_name", "dam_name", "srid", "distance_m")
 
 
 def pair_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The waterbody-dam pairs in nine readable columns, one row per area and pair of names."""
-    return _export(materialize(StoredLinks.read(spark, data_dir).clean_pair_table()), layouts.CLEAN_PAIRS, out_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.CLEAN_PAIRS])
+    return _export(materialize(links.clean_pair_table()), layouts.CLEAN_PAIRS, out_dir)
 
 
 def dataset_template_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The site inventory form, started with each linked waterbody's name, centroid and dam owner."""
-    return _export(materialize(StoredLinks.read(spark, data_dir).site_template_table()), layouts.SITE_TEMPLATE, out_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.SITE_TEMPLATE])
+    return _export(materialize(links.site_template_table()), layouts.SITE_TEMPLATE, out_dir)
 
 
 def viability_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each area's dams with the counties that cover them and their nearest clipped waterbodies."""
-    table = materialize(StoredLinks.read(spark, data_dir).draft_viability_table())
-    return _export(table, layouts.DRAFT_VIABILITY, out_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.DRAFT_VIABILITY])
+    return _export(materialize(links.draft_viability_table()), layouts.DRAFT_VIABILITY, out_dir)
 
 
 def county_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The final viability table, in which all dams of an area carry the county of its first waterbody."""
-    return _export(materialize(StoredLinks.read(spark, data_dir).viability_table()), layouts.VIABILITY, out_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.DRAFT_VIABILITY, layouts.WATERBODY_COUNTY])
+    return _export(materialize(links.viability_table()), layouts.VIABILITY, out_dir)
 
 
 def landed_waterbody_county_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +153,7 @@ def layer_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def csv_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the waterbody-county and viability tables, and return their rows as read back from the CSV files."""
     out_dir = output_folder(spark, out_dir)
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, [layouts.WATERBODY_COUNTY, layouts.DRAFT_VIABILITY])
 
     def round_trip(table: DataFrame, layout: Layout) -> DataFrame:
         return read_csv(spark, f"{out_dir}/{layout.name}", _export(table, layout, out_dir).schema)

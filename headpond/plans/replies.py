@@ -84,7 +84,7 @@ def scan_point_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request and layer: the features that its current reply brought against those that the layer holds."""
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, tables=())
     expected = links.in_envelopes().groupBy("aoi_id", "layer_name").agg(F.expr("count(*) AS expected"))
     envelopes = links.areas.select("aoi_id", *BOUNDS).toDF("aoi_id", *REGION_BOUNDS)
     replies = responses.read_current(spark, data_dir, layers=LAYERS).where(IS_GOOD).join(envelopes, "aoi_id")

@@ -126,7 +126,7 @@ def union_of_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utm_zone_by_aoi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The systems in which each valid request is buffered and linked, and whether either is Web Mercator."""
-    links = StoredLinks.read(spark, data_dir)
+    links = StoredLinks.read(spark, data_dir, tables=())
     buffered = links.requests.where("problem IS NULL").selectExpr("aoi_id", f"{areas.BUFFER_ZONE} AS buffer_srid")
     return buffered.join(link_zones(links.waterbodies), "aoi_id", "left").selectExpr(
         "aoi_id",

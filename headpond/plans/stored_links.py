@@ -54,14 +54,31 @@ _SOURCES = {
 class StoredLayers:
     """The three layers, prepared once and shared by any number of request batches.
 
-    If all requests are known to lie ``within`` a box, features beyond it are dropped as they are scanned.
+    Args:
+        tables: read only the attributes that these tables need; all of them if left out.
+        within: a box that holds all requests. Features beyond it are dropped as they are scanned.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, within: Sequence[float] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Sequence[Layout] | None = None,
+        within: Sequence[float] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.tables = tables
         self.within = within
 
+    def _attributes(self, column: str, others: str) -> str:
+        """Gather a layer's attributes, which are all its columns but ``others``, in one column."""
+        if self.tables is None:
+            return f"struct(* EXCEPT ({others})) AS {column}"
+        sources = {source for layout in self.tables for source in _SOURCES[layout].values()}
+        names = sorted(source.removeprefix(f"{column}.") for source in sources if source.startswith(f"{column}."))
+        return f"struct({', '.join(names)}) AS {column}"
+
     def _near(self, rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
         if self.within is None:
             return rows
@@ -70,17 +87,17 @@ class StoredLayers:
 
     @computed_once
     def waterbodies(self) -> DataFrame:
-        shapes = scan_shapes(self.spark, self.data_dir, WATERBODIES, "struct(* EXCEPT (wb_id, rings)) AS waterbody")
+        shapes = scan_shapes(self.spark, self.data_dir, WATERBODIES, self._attributes("waterbody", "wb_id, rings"))
         return materialize(self._near(shapes, BOUNDS))
 
     @computed_once
     def counties(self) -> DataFrame:
-        shapes = scan_shapes(self.spark, self.data_dir, COUNTIES, "struct(* EXCEPT (county_id, rings)) AS county")
+        shapes = scan_shapes(self.spark, self.data_dir, COUNTIES, self._attributes("county", "county_id, rings"))
         return materialize(self._near(shapes, BOUNDS))
 
     @computed_once
     def dams(self) -> DataFrame:
-        points = scan_dams(self.spark, self.data_dir, "struct(* EXCEPT (dam_id, x, y)) AS dam")
+        points = scan_dams(self.spark, self.data_dir, self._attributes("dam", "dam_id, x, y"))
         return self._near(points, ("x", "y", "x", "y"))
 
 
@@ -105,9 +122,15 @@ class StoredLinks(AreaLinks):
         self.require_water = require_water
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, max_distance_m: float = LINK_DISTANCE_M) -> StoredLinks:
-        """Links for all requests in a data folder."""
-        return cls(scan_requests(spark, data_dir), StoredLayers(spark, data_dir), max_distance_m)
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Sequence[Layout] | None = None,
+        max_distance_m: float = LINK_DISTANCE_M,
+    ) -> StoredLinks:
+        """Links for all requests in a data folder, with the attributes for ``tables`` or else for any table."""
+        return cls(scan_requests(spark, data_dir), StoredLayers(spark, data_dir, tables), max_distance_m)
 
     @computed_once
     def areas(self) -> DataFrame:
