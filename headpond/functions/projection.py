@@ -14,7 +14,7 @@ from headpond.functions.geometry import SHAPE_TYPE
 from headpond.functions.sql import double
 from headpond.kernels.batches import Shapes
 from headpond.kernels.distance import METRE_DECIMALS
-from headpond.kernels.utm import EQUATOR_RADIUS_M, UTM_NORTH, UTM_SOUTH, WEB_MERCATOR, to_degrees, to_metres
+from headpond.kernels.utm import UTM_NORTH, UTM_SOUTH, WEB_MERCATOR, to_degrees, to_metres
 
 WGS84 = 4326
 UTM_LATITUDES = (-80, 84)
@@ -72,12 +72,6 @@ def unprojected(shape: str, srid: str) -> Column:
     return _moved(to_degrees, shape, srid)
 
 
-def from_mercator(x: str, y: str) -> tuple[str, str]:
-    """Longitude and latitude of a Web Mercator position."""
-    radius = double(EQUATOR_RADIUS_M)
-    return f"degrees({x} / {radius})", f"degrees(atan(sinh({y} / {radius})))"
-
-
 def on_sphere(longitude: str, latitude: str) -> dict[str, str]:
     """A position as ``x, y, z`` in metres. Chords between such points order as great circles do."""
     radius = double(MEAN_RADIUS_M)

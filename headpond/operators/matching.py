@@ -1,87 +1,100 @@
-"""Greedy one-to-one matching of points to shapes, closest pairs first, without listing all pairs in reach."""
+"""Greedy one-to-one matching of points to shapes, closest pairs first, without listing all pairs in reach.
+
+Candidates are listed per *site*. That is a single point, or a crowd of points on one position, which share
+one list and take their shapes in order of id.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headpond.functions.sql import double
+from headpond.kernels.greedy import settle
 from headpond.operators.nearest import Proximity
-from headpond.session import materialize, stage
+from headpond.operators.ranking import with_position
+from headpond.session import in_parallel, materialize, stage
 
 FIRST_LIST_LENGTH = 16
 LIST_GROWTH = 8
+CROWD_POINTS = 12
 PAIRS_PER_PART = 2_000_000
 
-_ORDER = ("distance_m", "shape", "point")
+_ORDER = ("distance_m", "shape", "site")
 # Cutting by place settles most pairs at once. Cutting by order gets through rivals that all share one place.
-_CUTS = (("floor(x * 8)", "y", "point"), ("floor(x)", "floor(y)", *_ORDER))
+_CUTS = (("floor(x * 8)", "y", "site", "distance_m"), ("floor(x)", "floor(y)", *_ORDER))
+
+
+def _at_sites(points: DataFrame) -> DataFrame:
+    """Each ``point`` with its ``site``, and whether that ``is_crowd``."""
+    positions = points.groupBy("x", "y").agg(F.expr("min(point) AS first"), F.expr("count(*) AS points"))
+    placed = points.join(positions.where(f"points > {CROWD_POINTS}"), ["x", "y"], "left")
+    return placed.selectExpr("point", "coalesce(first, point) AS site", "first IS NOT NULL AS is_crowd", "x", "y")
+
+
+def _lists(shapes: DataFrame, sites: DataFrame, radius_m: float, length: int) -> DataFrame:
+    """Each site's nearest shapes, ``length`` at most. The last of a list that may go on ``ends_list``."""
+    sites = sites.select("site", "is_crowd", "x", "y")
+    nearest = Proximity(shapes, sites, "shape", "site", radius_m).first_shapes(length).join(sites, "site")
+    return stage(nearest.selectExpr(*_ORDER, "is_crowd", "x", "y", "place", f"place = {length} AS ends_list"))
+
+
+def _with_queues(pairs: DataFrame, free: DataFrame) -> DataFrame:
+    """Add the point ``joining`` a site's queue at each pair: its n-th free point at its n-th pair, then its last."""
+    single = pairs.where("NOT is_crowd").selectExpr(*_ORDER, "site AS joining", "x", "y")
+    if (crowded := free.where("is_crowd").select("site", "point")).isEmpty():
+        return single
+    turns, queues = in_parallel(
+        pairs.sparkSession,
+        lambda: with_position(pairs.where("is_crowd"), ["site"], ["distance_m", "shape"]),
+        lambda: with_position(crowded, ["site"], ["point"]),
+    )
+    ends = crowded.groupBy("site").agg(F.expr("min(point) AS first"), F.expr("max(point) AS last"))
+    queued = turns.join(queues, ["site", "position"], "left").join(ends, "site")
+    return single.union(queued.selectExpr("distance_m", "shape", "first", "coalesce(point, last)", "x", "y"))
 
 
 def _with_fences(parted: DataFrame) -> DataFrame:
-    """Add to each part, for each of its points and shapes, that side's earliest pair in any other part."""
-    sides = parted.selectExpr("part", *_ORDER, "stack(2, 'shape', shape, 'point', point) AS (fenced, id)")
+    """Add to each part, for each of its sites and shapes, that side's earliest pair in any other part."""
+    sides = parted.selectExpr("part", *_ORDER, "stack(2, 'shape', shape, 'site', site) AS (fenced, id)")
     earliest = sides.groupBy("fenced", "id", "part").agg(F.expr(f"min(struct({', '.join(_ORDER)})) AS pair"))
     ranking = "PARTITION BY fenced, id ORDER BY pair"
     elsewhere = f"if(row_number() OVER ({ranking}) = 1, lead(pair) OVER ({ranking}), first(pair) OVER ({ranking}))"
     fences = earliest.selectExpr("part", "fenced", f"{elsewhere} AS pair").where("pair IS NOT NULL")
-    return parted.unionByName(fences.select("part", "fenced", "pair.*"))
-
+    return parted.unionByName(fences.selectExpr("part", "fenced", "pair.*", "pair.site AS joining"))
 
-def _surely_accepted(pairs: DataFrame, parts: int, cut: tuple[str, ...]) -> DataFrame:
-    """Run the greedy rule within bounded parts, and keep what no other part could change.
-
-    A side is in doubt from its earliest pair in another part on, and so is whatever it could then take.
-    The earliest pair of all is never in doubt, so each pass makes progress.
-    """
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_shapes, taken_points, doubtful = set(), set(), {"shape": set(), "point": set()}
-        for batch in batches:
-            accepted = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("shape", "point", "fenced"))
-            for row, (shape, point, fenced) in enumerate(zip(*columns)):
-                if fenced:
-                    doubtful[fenced].add(shape if fenced == "shape" else point)
-                elif shape in taken_shapes or point in taken_points:
-                    continue
-                elif shape in doubtful["shape"] or point in doubtful["point"]:
-                    doubtful["shape"].add(shape)
-                    doubtful["point"].add(point)
-                else:
-                    taken_shapes.add(shape)
-                    taken_points.add(point)
-                    accepted.append(row)
-            yield batch.take(pa.array(accepted, pa.int64()))
-
-    ranged = pairs.repartitionByRange(parts, *map(F.expr, cut))
-    parted = ranged.selectExpr(*_ORDER, "spark_partition_id() AS part", "string(NULL) AS fenced")
+def _sure_matches(queued: DataFrame, parts: int, cut: Sequence[str]) -> DataFrame:
+    """Run the greedy rule within bounded parts. The earliest pair of all is never in doubt, so some are sure."""
+    ranged = queued.repartitionByRange(parts, *map(F.expr, cut))
+    parted = ranged.selectExpr(*_ORDER, "joining", "string(NULL) AS fenced", "spark_partition_id() AS part")
     if parts > 1:
         parted = _with_fences(materialize(parted)).repartitionById(parts, "part")
-    return parted.sortWithinPartitions(*_ORDER).mapInArrow(settle, parted.schema).select(*_ORDER)
+    in_order = parted.drop("part").sortWithinPartitions(*_ORDER)
+    return stage(in_order.mapInArrow(settle, "distance_m double, shape bigint, point bigint"))
 
 
-def _greedy(pairs: DataFrame) -> DataFrame:
-    """The pairs that the greedy rule accepts among those listed."""
-    accepted = []
+def _greedy(pairs: DataFrame, free: DataFrame) -> DataFrame:
+    """The matches that the greedy rule makes among the listed pairs."""
+    matches = []
     for cut in cycle(_CUTS):
         parts = max(1, math.ceil(pairs.count() / PAIRS_PER_PART))
-        accepted.append(stage(_surely_accepted(pairs, parts, cut)))
+        matches.append(_sure_matches(_with_queues(pairs, free), parts, cut))
         if parts == 1:
             break
-        pairs = stage(pairs.join(accepted[-1], "point", "left_anti").join(accepted[-1], "shape", "left_anti"))
-    return reduce(DataFrame.union, accepted)
+        pairs, free = _without(matches[-1], pairs, free)
+    return reduce(DataFrame.union, matches)
 
 
-def _lists(shapes: DataFrame, points: DataFrame, radius_m: float, length: int) -> DataFrame:
-    """Each point's nearest shapes, ``length`` at most. The last of a list that may go on ``ends_list``."""
-    nearest = Proximity(shapes, points, "shape", "point", radius_m).first_shapes(length).join(points, "point")
-    return stage(nearest.selectExpr(*_ORDER, "x", "y", "place", f"place = {length} AS ends_list"))
+def _without(matches: DataFrame, pairs: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs and the free points that remain after some matches."""
+    free = stage(free.join(matches, "point", "left_anti"))
+    return stage(pairs.join(free, "site", "left_semi").join(matches, "shape", "left_anti")), free
 
 
 def match_closest_first(
@@ -89,28 +102,33 @@ def match_closest_first(
 ) -> DataFrame:
     """Of all pairs in reach, ordered by distance, shape and point, those whose two sides are still free.
 
-    Each point first lists only its few nearest shapes. Later pairs cannot matter to a point that is matched
+    Each site first lists only its few nearest shapes. Later pairs cannot matter to a site that is served
     within its list. If some run out, the matches made before the first of them did are final, and those
-    points get longer lists of the shapes that remain. ``first_choice`` marks a point's nearest shape.
+    sites get longer lists of the shapes that remain. ``first_choice`` marks a point's nearest shape.
     """
     shapes, length = shapes.withColumnRenamed(shape_id, "shape"), FIRST_LIST_LENGTH
-    pairs = first_lists = _lists(shapes, points.selectExpr(f"{point_id} AS point", "x", "y"), radius_m, length)
+    free = all_points = stage(_at_sites(points.selectExpr(f"{point_id} AS point", "x", "y")))
+    pairs = first_lists = _lists(shapes, free.where("point = site"), radius_m, length)
     list_ends, final = pairs.where("ends_list"), []
     while True:
-        accepted = _greedy(pairs)
-        ran_out = stage(list_ends.join(accepted, "point", "left_anti"))
-        [(rivals, earliest)] = ran_out.selectExpr("count(*)", f"min(struct({', '.join(_ORDER)}))").collect()
-        if not rivals:
+        matches = _greedy(pairs, free)
+        # Unserved sites are classed by the power of two that covers their waiting points.
+        unserved = free.join(matches, "point", "left_anti").groupBy("site")
+        ran_out = stage(list_ends.join(unserved.agg(F.expr("bigint(pow(2, ceil(log2(count(*))))) AS need")), "site"))
+        needs = ran_out.groupBy("need").agg(F.count("*"), F.expr("min(struct(distance_m, shape))")).collect()
+        if not needs:
             break
-        final.append(accepted.where(F.struct(*_ORDER) < F.struct(*(F.lit(earliest[c]).alias(c) for c in _ORDER))))
-        length = min(LIST_GROWTH * length, 2 * length + rivals)
-        free = shapes.join(reduce(DataFrame.union, final), "shape", "left_anti")
-        longer = _lists(free, ran_out.select("point", "x", "y"), radius_m, length)
-        done = ran_out.select("point").union(final[-1].select("point"))
-        list_ends = stage(list_ends.join(done, "point", "left_anti").unionByName(longer.where("ends_list")))
-        pairs = stage(pairs.join(done, "point", "left_anti").join(final[-1], "shape", "left_anti").unionByName(longer))
-    nearest = first_lists.where("place = 1").selectExpr("point", "shape AS nearest")
-    matched = reduce(DataFrame.union, final, accepted).join(nearest, "point")
-    return matched.selectExpr(
+        distance, shape = min(list_end for _, _, list_end in needs)
+        before = f"distance_m < {double(distance)} OR (distance_m = {double(distance)} AND shape < {shape})"
+        final.append(matches.where(before))
+        pairs, free = _without(final[-1], pairs.join(ran_out, "site", "left_anti"), free)
+        list_ends = list_ends.join(ran_out, "site", "left_anti")
+        remaining = shapes.join(reduce(DataFrame.union, final), "shape", "left_anti")
+        length = min(LIST_GROWTH * length, 2 * length + sum(need * sites for need, sites, _ in needs))
+        for need, _, _ in needs:
+            longer = _lists(remaining, ran_out.where(f"need = {need}"), radius_m, length + 2 * need)
+            pairs, list_ends = pairs.unionByName(longer), list_ends.unionByName(longer.where("ends_list"))
+    nearest = all_points.join(first_lists.where("place = 1").selectExpr("site", "shape AS nearest"), "site")
+    return reduce(DataFrame.union, final, matches).join(nearest, "point").selectExpr(
         f"point AS {point_id}", f"shape AS {shape_id}", "distance_m", "shape = nearest AS first_choice"
     )

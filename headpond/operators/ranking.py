@@ -81,3 +81,9 @@ def with_neighbours(
         f"if(lag(chunk) OVER ({within}) IS NULL, _tail_before, lag({value}) OVER ({within})) AS previous",
         f"if(lead(chunk) OVER ({within}) IS NULL, _head_after, lead({value}) OVER ({within})) AS next",
     )
+
+
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, however large the group."""
+    numbered = with_neighbours(in_chunks(rows, group, order), group, order, "chunk")
+    return numbered.drop("chunk", "previous", "next")

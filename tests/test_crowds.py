@@ -56,6 +56,24 @@ def test_matching_with_short_lists_and_several_parts(monkeypatch, check):
     check(joins.one_to_one_links)
 
 
+@pytest.mark.parametrize("pairs_per_part", [60, 10_000])
+def test_matching_with_crowds_of_dams_that_tie(spark, tmp_path, monkeypatch, pairs_per_part):
+    monkeypatch.setattr(matching, "PAIRS_PER_PART", pairs_per_part)
+    rng = random.Random(6)
+    spots = [(-118.5, 35.5), (-118.499, 35.5)] * 4 + [(-118.5, 35.501), (-118.47, 35.52)]
+    covering_all = [world.square(-118.51, 35.49, 0.02)] * 7
+    rings = (
+        covering_all
+        + [world.blob(rng, rng.uniform(-118.56, -118.44), rng.uniform(35.45, 35.55), 0.002) for _ in range(45)]
+    )
+    world.write_tables(
+        tmp_path,
+        dams=[{"dam_id": i, "x": x, "y": y} for i, (x, y) in enumerate(rng.sample(spots * 5, 50))],
+        waterbodies=[{"wb_id": i, "rings": [ring]} for i, ring in enumerate(rng.sample(rings, len(rings)))],
+    )
+    assert_rows(joins.one_to_one_links(spark, str(tmp_path)).toArrow(), BruteForce(tmp_path).one_to_one_links())
+
+
 def test_complexes_with_piles_tiles_and_batches(monkeypatch, check):
     monkeypatch.setattr(grouping, "PILE_SHAPES", 1)
     monkeypatch.setattr(dissolve, "VERTICES_PER_UNION", 16)

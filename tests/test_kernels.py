@@ -1,13 +1,16 @@
 """The in-task arithmetic against slower, independent methods. Lattice rings make shared edges and corners common."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from headpond.kernels import overlay, thinning, utm
+from headpond.kernels import greedy, overlay, thinning, utm
 from tests.brute_force import plane
+from tests.brute_force.tables import grouped
 
 LATTICE = st.integers(0, 5).map(lambda step: -120 + step / 64)
 RINGS = st.lists(st.tuples(LATTICE, LATTICE.map(lambda v: v + 120)), min_size=3, max_size=7)
@@ -56,6 +59,29 @@ def test_thinning_keeps_the_fewest_vertices(rings):
         assert (kept[0], kept[-1], len(kept)) == (0, len(ring) - 1, plane.fewest_vertices(ring, 2.37))
 
 
+@pytest.mark.parametrize("parts", [1, 2, 3])
+def test_settled_matches_are_those_of_the_whole_greedy_run(parts):
+    for rng in map(random.Random, range(400)):
+        queues = {points[0]: points for points in grouped(range(8), lambda _: rng.randrange(4)).values()}
+        pairs = sorted((rng.randrange(3), shape, site) for shape in range(7) for site in queues if rng.random() < 0.7)
+        expected = []
+        for match in sorted((distance, shape, point) for distance, shape, site in pairs for point in queues[site]):
+            if all(match[1] != shape and match[2] != point for _, shape, point in expected):
+                expected.append(match)
+
+        turns, part_of = {site: iter(points) for site, points in queues.items()}, [rng.randrange(parts) for _ in pairs]
+        joining, found = [next(turns[site], queues[site][-1]) for _, _, site in pairs], []
+        for part in range(parts):
+            rows = [
+                (*pair, point, fenced)
+                for pair, point, home in zip(pairs, joining, part_of)
+                for fenced in ([""] if home == part else ["shape", "site"])
+            ]
+            for batch in greedy.settle([pa.record_batch(list(zip(*rows)), names=list("abcde"))]):
+                found += zip(*batch.to_pydict().values())
+        assert expected[0] in found and set(found) <= set(expected) and (parts > 1 or found == expected)
+
+
 @pytest.mark.parametrize("srid, meridian", [(32611, -117), (32754, 141), (32660, 177), (3857, 0)])
 def test_projection_matches_its_definition_and_round_trips(srid, meridian):
     rng = np.random.default_rng(0)
