@@ -1,0 +1,32 @@
+"""A many-to-many join whose crowded keys are spread over many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from headpond.session import task_count
+
+ROWS_PER_PART = 128
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str) -> DataFrame:
+    """The inner join of two tables that may both have very many rows for one key. ``right`` is read twice.
+
+    Adaptive execution splits a join by the bytes that go in, and misses a key that is small but yields
+    millions of pairs. Here such a key's left rows are dealt out by ``left_id``, and its right rows copied.
+    """
+    tasks = task_count(left.sparkSession)
+    parts = f"least({4 * tasks}, ceil(count(*) / {ROWS_PER_PART})) AS _parts"
+    crowds = right.groupBy(*on).agg(F.expr(parts)).where("_parts > 1")
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        counted = rows.join(crowds, list(on), "left").fillna(1, "_parts")
+        return counted.selectExpr("* EXCEPT (_parts)", f"{salt} AS _salt").repartition(tasks, *on, "_salt")
+
+    dealt, copied = (
+        salted(left, f"pmod(xxhash64({left_id}), _parts)"), salted(right, "explode(sequence(0, _parts - 1))")
+    )
+    return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")

@@ -10,6 +10,7 @@ from headpond.functions.geometry import in_range
 from headpond.functions.projection import great_circle_m
 from headpond.functions.sql import double, folded
 from headpond.operators.grid import SPACE
+from headpond.operators.pairing import pair_up
 from headpond.operators.search import with_cells
 from headpond.operators.similarity import is_similar, similar_texts
 from headpond.operators.spatial import covering
@@ -122,14 +123,19 @@ def duplicate_dam_pairs(spark: SparkSession, data_dir: str, max_distance_m: floa
     reaching = with_cells(dams, size, {axis: (f"{at} - {reach}", f"{at} + {reach}") for axis, at in position.items()})
     reaching = materialize(reaching.selectExpr("*", f"{is_home} AS is_home"))
     at_home = reaching.where("is_home")
-    others = reaching.selectExpr(*cell, *(f"{name} AS other_{name}" for name in dams.columns))
-
-    by_name = at_home.join(similar_texts(reaching, cell, "name"), [*cell, "name"]).join(others, [*cell, "other_name"])
-    by_code = at_home.join(others.selectExpr("*", "other_code AS code"), [*cell, "code"])
-    pairs = by_name.selectExpr("*", "true AS similar_name").unionByName(
-        by_code.where(f"NOT {is_similar('name', 'other_name')}").selectExpr("*", "false AS similar_name")
+    by_name = at_home.join(similar_texts(reaching, cell, "name"), [*cell, "name"])
+    seeking = by_name.selectExpr("* EXCEPT (other_name)", "true AS similar_name", "other_name AS sought").unionByName(
+        at_home.selectExpr("*", "false AS similar_name", "code AS sought")
+    )
+    others = reaching.selectExpr(
+        *cell,
+        *(f"{name} AS other_{name}" for name in dams.columns),
+        "stack(2, true, name, false, code) AS (similar_name, sought)",
     )
-    measured = pairs.where("dam_id < other_dam_id").selectExpr(
+    pairs = pair_up(seeking, others, [*cell, "similar_name", "sought"], "dam_id")
+    # A pair that is found both ways is kept from its match by name.
+    is_first_find = f"dam_id < other_dam_id AND (similar_name OR NOT {is_similar('name', 'other_name')})"
+    measured = pairs.where(is_first_find).selectExpr(
         "dam_id",
         "other_dam_id",
         f"{great_circle_m('x', 'y', 'other_x', 'other_y')} AS distance_m",

@@ -5,9 +5,9 @@ from itertools import pairwise
 
 import pytest
 
-from headpond.operators import dissolve, grid, grouping, matching, search, similarity
+from headpond.operators import dissolve, grid, grouping, matching, pairing, search, similarity
 from headpond.operators.components import connected_components
-from headpond.plans import area_tables, complexes, dam_register, fetch_tiles, joins
+from headpond.plans import area_tables, complexes, dam_quality, dam_register, fetch_tiles, joins, requests
 from tests import world
 from tests.brute_force import BruteForce, plane
 from tests.brute_force.layers import edit_distance
@@ -50,6 +50,11 @@ def test_joins_on_tiles_too_large_to_broadcast(monkeypatch, check):
     check(joins.waterbody_county_left, joins.dam_county_left, joins.county_neighbours, area_tables.layer_sink)
 
 
+def test_pairs_from_salted_keys(monkeypatch, check):
+    monkeypatch.setattr(pairing, "ROWS_PER_PART", 1)
+    check(dam_quality.duplicate_dam_pairs, requests.aoi_overlap_pairs)
+
+
 def test_matching_with_short_lists_and_several_parts(monkeypatch, check):
     monkeypatch.setattr(matching, "FIRST_LIST_LENGTH", 3)
     monkeypatch.setattr(matching, "PAIRS_PER_PART", 80)
