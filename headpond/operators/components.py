@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headpond.operators.salting import lookup
 from headpond.session import stage
 
 BATCHES_PER_CONTRACTION = 100
@@ -53,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stage(_contracted(edges))
     while not _are_stars(links):
         parents = links.groupBy(F.expr("node AS component")).agg(F.expr("min(component) AS grandparent"))
-        jumped = links.join(parents, "component", "left").selectExpr("node", "coalesce(grandparent, component)")
-        links = stage(_contracted(jumped))
+        jumped = lookup(links, parents, ["component"], "node", "left")
+        links = stage(_contracted(jumped.selectExpr("node", "coalesce(grandparent, component)")))
     return links
 
 

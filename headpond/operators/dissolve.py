@@ -16,6 +16,7 @@ from headpond.functions.geometry import SHAPE_TYPE, TOTAL_BOUNDS
 from headpond.functions.sql import once
 from headpond.kernels import overlay
 from headpond.kernels.batches import Shapes, starts
+from headpond.operators.salting import lookup
 from headpond.session import materialize, task_count
 
 POLYGONS_TYPE = f"array<{SHAPE_TYPE}>"
@@ -46,12 +47,8 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
     """Each distinct ring, trimmed to every tile of its group that it may reach. A small group is one tile."""
     tiles = f"int(ceil(sqrt(sum({geometry.vertex_count('rings')}) / {VERTICES_PER_UNION}))) AS tiles"
     extents = shapes.groupBy(group).agg(*map(F.expr, (tiles, *TOTAL_BOUNDS)))
-    rings = (
-        shapes.selectExpr(group, "explode(rings) AS ring")
-        .distinct()
-        .selectExpr(group, "array(ring) AS region")
-        .join(extents, group)
-    )
+    distinct = shapes.selectExpr(group, "explode(rings) AS ring").distinct()
+    rings = lookup(distinct.selectExpr(group, "array(ring) AS region"), extents, [group], "region")
     for axis in "xy":
         first, last = (
             f"coalesce(try_divide({end}(region[0].{axis}) - {axis}min, {axis}max - {axis}min), 0) * tiles"
@@ -82,7 +79,7 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
     tile = [group, "tile_x", "tile_y"]
     rings = materialize(_tiled_rings(shapes, group))
     loads = rings.groupBy(*tile).agg(F.expr(f"ceil(sum(size(region[0])) / {VERTICES_PER_UNION}) AS batches"))
-    pending = rings.join(loads, tile).selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
+    pending = lookup(rings, loads, tile, "region").selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
     finished = []
     while True:
         # Few bytes can mean much work here, so the shuffle must not be coalesced.

@@ -14,6 +14,7 @@ from headpond.operators.components import connected_components, with_component
 from headpond.operators.grid import SPACE, box_join
 from headpond.operators.nearest import nearest_on_globe
 from headpond.operators.ranking import first_row
+from headpond.operators.salting import lookup
 from headpond.operators.search import with_cells
 from headpond.operators.spatial import keep_meeting, touching_pairs
 from headpond.session import in_parallel, materialize
@@ -43,7 +44,7 @@ def _links_through_shared_points(piled: DataFrame, id_column: str) -> DataFrame:
     outlined = piled.selectExpr("*", once(outline=geometry.outline("rings")))
     points = materialize(outlined.selectExpr(id_column, f"inline(array_append({covered}, rings[0][0]))"))
     lowest = points.groupBy("x", "y").agg(F.expr(f"min({id_column}) AS lowest"))
-    return points.join(lowest, ["x", "y"]).select(id_column, "lowest")
+    return lookup(points, lowest, ["x", "y"], id_column).select(id_column, "lowest")
 
 
 def _links_between_groups(grouped: DataFrame, id_column: str) -> DataFrame:
@@ -77,7 +78,8 @@ def meeting_components(shapes: DataFrame, id_column: str) -> DataFrame:
     )
     if no_piles:
         return connected_components(pairs)
-    tied = connected_components(_links_through_shared_points(spotted.join(piles, list(_SPOT), "left_semi"), id_column))
+    piled = lookup(spotted, piles, _SPOT, id_column, "left_semi")
+    tied = connected_components(_links_through_shared_points(piled, id_column))
     grouped = materialize(with_component(spotted, id_column, tied, "group"))
     return connected_components(tied.union(_links_between_groups(grouped, id_column)))
 
@@ -94,7 +96,7 @@ def _core_clusters(cores: DataFrame, radius_m: float) -> DataFrame:
         "*", *(f"floor({at} / {size}) AS cell_{axis}" for axis, at in projection.on_sphere("x", "y").items())
     )
     patches = placed.groupBy(*cell).agg(F.expr("min(point) AS patch"))
-    members = materialize(placed.join(patches, cell))
+    members = materialize(lookup(placed, patches, cell, "point"))
     leaders = members.where("point = patch").select("patch", *cell)
     around = with_cells(leaders.toDF("own_patch", *SPACE), 1, {axis: (f"{axis} - 2", f"{axis} + 2") for axis in SPACE})
     adjacent = around.join(leaders, cell).where("own_patch < patch").select("own_patch", "patch")

@@ -18,6 +18,7 @@ from headpond.functions.sql import double
 from headpond.kernels.greedy import settle
 from headpond.operators.nearest import Proximity
 from headpond.operators.ranking import with_position
+from headpond.operators.salting import lookup
 from headpond.session import in_parallel, materialize, stage
 
 FIRST_LIST_LENGTH = 16
@@ -33,7 +34,7 @@ _CUTS = (("floor(x * 8)", "y", "site", "distance_m"), ("floor(x)", "floor(y)", *
 def _at_sites(points: DataFrame) -> DataFrame:
     """Each ``point`` with its ``site``, and whether that ``is_crowd``."""
     positions = points.groupBy("x", "y").agg(F.expr("min(point) AS first"), F.expr("count(*) AS points"))
-    placed = points.join(positions.where(f"points > {CROWD_POINTS}"), ["x", "y"], "left")
+    placed = lookup(points, positions.where(f"points > {CROWD_POINTS}"), ["x", "y"], "point", "left")
     return placed.selectExpr("point", "coalesce(first, point) AS site", "first IS NOT NULL AS is_crowd", "x", "y")
 
 
@@ -55,7 +56,7 @@ def _with_queues(pairs: DataFrame, free: DataFrame) -> DataFrame:
         lambda: with_position(crowded, ["site"], ["point"]),
     )
     ends = crowded.groupBy("site").agg(F.expr("min(point) AS first"), F.expr("max(point) AS last"))
-    queued = turns.join(queues, ["site", "position"], "left").join(ends, "site")
+    queued = lookup(turns.join(queues, ["site", "position"], "left"), ends, ["site"], "shape")
     return single.union(queued.selectExpr("distance_m", "shape", "first", "coalesce(point, last)", "x", "y"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headpond.functions.sql import named
-from headpond.operators.pairing import pair_up
+from headpond.operators.salting import pair_up
 from headpond.session import materialize
 
 
@@ -33,7 +33,9 @@ def shared_counts(memberships: DataFrame, owner_id: str, item_id: str) -> DataFr
     blocks = memberships.join(slots, item_id).groupBy(owner_id, "power", F.expr("slot div 64 AS block"))
     blocks = materialize(blocks.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")))
     return (
-        pair_up(blocks, blocks.toDF("other_id", "power", "block", "other_bits"), ["power", "block"], owner_id)
+        pair_up(
+            blocks, blocks.toDF("other_id", "power", "block", "other_bits"), ["power", "block"], owner_id, "other_id"
+        )
         .where(f"{owner_id} < other_id AND bits & other_bits != 0")
         .groupBy(owner_id, "other_id")
         .agg(F.expr("sum(shiftleft(bigint(bit_count(bits & other_bits)), power)) AS shared"))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from headpond.operators.salting import lookup
+
 MAX_EDITS = 2
 FEW_TEXTS = 32
 SHORT_TEXT = 32
@@ -41,7 +43,7 @@ def _signatures(text: str) -> str:
 def similar_texts(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     """Per group, each distinct ``text`` with every ``other_<text>`` similar to it, itself included."""
     texts = rows.where(f"{text} IS NOT NULL").select(*group, text).distinct()
-    counted = texts.join(texts.groupBy(*group).count(), list(group))
+    counted = lookup(texts, texts.groupBy(*group).count(), group, text)
     signed = counted.selectExpr(
         *group, text, f"explode(if(count <= {FEW_TEXTS}, array(0L), {_signatures(text)})) AS signature"
     )

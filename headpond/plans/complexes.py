@@ -10,6 +10,7 @@ from headpond.functions.geometry import BOUNDS, TOTAL_BOUNDS
 from headpond.operators.components import with_component
 from headpond.operators.dissolve import dissolve
 from headpond.operators.grouping import density_clusters, meeting_components
+from headpond.operators.salting import lookup
 from headpond.operators.spatial import point_boxes
 from headpond.session import materialize, output_folder
 from headpond.sources.layers import load_shapes, scan_dams
@@ -25,11 +26,8 @@ def _in_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = load_shapes(spark, data_dir, WATERBODIES)
     components = meeting_components(shapes, "wb_id")
     sizes = components.groupBy(F.expr("component AS complex_id")).agg(F.expr("count(*) + 1 AS member_count"))
-    return (
-        with_component(shapes, "wb_id", components, "complex_id")
-        .join(sizes, "complex_id", "left")
-        .fillna(1, "member_count")
-    )
+    members = with_component(shapes, "wb_id", components, "complex_id")
+    return lookup(members, sizes, ["complex_id"], "wb_id", "left").fillna(1, "member_count")
 
 
 def connected_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +60,7 @@ def dam_clusters(
     dams = materialize(density_clusters(scan_dams(spark, data_dir), "dam_id", radius_m, min_neighbours))
     clustered = dams.where("cluster_id IS NOT NULL")
     boxes = point_boxes(clustered).groupBy("cluster_id").agg(*map(F.expr, TOTAL_BOUNDS))
-    placed = clustered.join(boxes, "cluster_id").unionByName(dams.where("cluster_id IS NULL"), allowMissingColumns=True)
+    placed = lookup(clustered, boxes, ["cluster_id"], "dam_id").unionByName(
+        dams.where("cluster_id IS NULL"), allowMissingColumns=True
+    )
     return placed.selectExpr("dam_id", "role AS dam_role", "cluster_id", *BOUNDS)

@@ -10,7 +10,7 @@ from headpond.functions.geometry import in_range
 from headpond.functions.projection import great_circle_m
 from headpond.functions.sql import double, folded
 from headpond.operators.grid import SPACE
-from headpond.operators.pairing import pair_up
+from headpond.operators.salting import pair_up
 from headpond.operators.search import with_cells
 from headpond.operators.similarity import is_similar, similar_texts
 from headpond.operators.spatial import covering
@@ -132,7 +132,7 @@ def duplicate_dam_pairs(spark: SparkSession, data_dir: str, max_distance_m: floa
         *(f"{name} AS other_{name}" for name in dams.columns),
         "stack(2, true, name, false, code) AS (similar_name, sought)",
     )
-    pairs = pair_up(seeking, others, [*cell, "similar_name", "sought"], "dam_id")
+    pairs = pair_up(seeking, others, [*cell, "similar_name", "sought"], "dam_id", "other_dam_id")
     # A pair that is found both ways is kept from its match by name.
     is_first_find = f"dam_id < other_dam_id AND (similar_name OR NOT {is_similar('name', 'other_name')})"
     measured = pairs.where(is_first_find).selectExpr(

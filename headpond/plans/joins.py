@@ -10,6 +10,7 @@ from headpond.functions.geometry import MIDDLE
 from headpond.operators.clip import KEPT_SHARE, clip
 from headpond.operators.matching import match_closest_first
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity, nearest_anywhere
+from headpond.operators.salting import lookup
 from headpond.operators.shapes import to_shapes
 from headpond.operators.sharing import shared_counts
 from headpond.operators.spatial import CELL_DEGREES, covering, meeting, touching_pairs
@@ -60,7 +61,7 @@ def nearest_dam_whole_layer(spark: SparkSession, data_dir: str, max_distance_m:
     """Each waterbody's nearest dams in reach. A link is mutual if no other waterbody is closer to that dam."""
     proximity = waterbody_dam_proximity(spark, data_dir, max_distance_m)
     closest = proximity.first_shapes().selectExpr("dam_id", "distance_m AS closest_m")
-    links = proximity.nearest_points().join(closest, "dam_id")
+    links = lookup(proximity.nearest_points(), closest, ["dam_id"], "wb_id")
     return links.selectExpr("wb_id", "dam_id", "distance_m", "distance_m <= closest_m AS is_mutual")
 
 

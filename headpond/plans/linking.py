@@ -18,6 +18,7 @@ from headpond.functions.sql import once
 from headpond.kernels.utm import WEB_MERCATOR
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
 from headpond.operators.ranking import first_row
+from headpond.operators.salting import lookup
 from headpond.operators.spatial import covering, meeting
 from headpond.plans.layouts import (
     CLEAN_PAIRS,
@@ -107,7 +108,7 @@ class AreaLinks(ABC):
     def proximity(self) -> Proximity:
         waterbodies, dams = in_parallel(self.spark, lambda: self.waterbodies, lambda: self.dams)
         # An area without waterbodies has no zone, and its dams are never measured.
-        zoned = dams.join(link_zones(waterbodies), "aoi_id", "left").fillna(WEB_MERCATOR, "srid")
+        zoned = lookup(dams, link_zones(waterbodies), ["aoi_id"], self.dam_id, "left").fillna(WEB_MERCATOR, "srid")
         return Proximity(waterbodies, zoned, self.wb_id, self.dam_id, self.max_distance_m, scope=["aoi_id"])
 
     @computed_once
@@ -213,7 +214,7 @@ class AreaLinks(ABC):
             f"if(chosen IS NULL, {name}, chosen.{name}) AS {name}" if name.startswith("county_") else name
             for name in VIABILITY.columns
         ]
-        return draft.join(chosen, "aoi_id", "left").selectExpr(
+        return lookup(draft, chosen, ["aoi_id"], self.dam_id, "left").selectExpr(
             "aoi_id", self.dam_id, self.county_id, self.wb_id, *columns
         )
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from headpond.operators import dissolve, grid, grouping, matching, pairing, search, similarity
+from headpond.operators import dissolve, grid, grouping, matching, salting, search, similarity
 from headpond.operators.components import connected_components
 from headpond.plans import area_tables, complexes, dam_quality, dam_register, fetch_tiles, joins, requests
 from tests import world
@@ -51,7 +51,7 @@ def test_joins_on_tiles_too_large_to_broadcast(monkeypatch, check):
 
 
 def test_pairs_from_salted_keys(monkeypatch, check):
-    monkeypatch.setattr(pairing, "ROWS_PER_PART", 1)
+    monkeypatch.setattr(salting, "ROWS_PER_PART", 1)
     check(dam_quality.duplicate_dam_pairs, requests.aoi_overlap_pairs)
 
 

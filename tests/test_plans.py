@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from headpond import session
+from headpond.operators.salting import lookup
 from headpond.plans import dam_quality, joins, layers, replies, requests, summaries
 from tests.compare import plan_of, side_by_side
 
@@ -47,6 +48,19 @@ def test_scans_read_only_the_columns_in_use(plans):
     assert "ReadSchema: struct<dam_id:bigint,dam_name:string,x:double,y:double>" in plans[joins.dam_county_left]
 
 
+def test_a_lookup_on_a_hot_key_can_be_split_where_a_plain_join_cannot(spark):
+    tuned = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        tuned.conf.set(f"spark.sql.adaptive.{setting}", "2k")
+    tuned.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    tuned.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = tuned.range(0, 60_000, 1, 4).selectExpr("id", "if(id < 500, id, 0) AS key")
+    totals = rows.groupBy("key").count()
+    plain, salted = rows.join(totals, "key"), lookup(rows, totals, ["key"], "id")
+    assert plain.toArrow().sort_by("id") == salted.toArrow().sort_by("id")
+    assert "skew=true" in plan_of(salted) and "skew=true" not in plan_of(plain)
+
+
 def test_working_files_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in session.output_folder(spark)
 
