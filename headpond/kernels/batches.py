@@ -18,10 +18,9 @@ class Shapes(NamedTuple):
 
     @classmethod
     def from_arrow(cls, column: pa.Array | pa.ChunkedArray) -> Shapes:
-        shapes = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        rings = shapes.flatten()
-        x, y = rings.flatten().flatten()
-        return cls(positions(x, y), starts(rings.value_lengths()), starts(shapes.value_lengths().fill_null(0)))
+        rings, shape_starts = unnest(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+        vertices, ring_starts = unnest(rings)
+        return cls(positions(*vertices.flatten()), ring_starts, shape_starts)
 
     def to_arrow(self) -> pa.Array:
         vertices = pa.StructArray.from_arrays([self.vertices.real, self.vertices.imag], ["x", "y"])
@@ -39,6 +38,14 @@ class Shapes(NamedTuple):
         return self.ring_starts[self.shape_starts]
 
 
+def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The items of all lists, and where each list starts among them. A null list has none."""
+    if not len(lists):
+        # Spark sends no offsets for an inner list without rows, and Arrow crashes on reading them.
+        return pa.array([], lists.type.value_type), starts([])
+    return lists.flatten(), starts(lists.value_lengths().fill_null(0))
+
+
 def positions(x, y) -> np.ndarray:
     return np.asarray(x) + 1j * np.asarray(y)
 

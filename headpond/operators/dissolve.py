@@ -15,7 +15,7 @@ from headpond.functions import geometry
 from headpond.functions.geometry import SHAPE_TYPE, TOTAL_BOUNDS
 from headpond.functions.sql import once
 from headpond.kernels import overlay
-from headpond.kernels.batches import Shapes, starts
+from headpond.kernels.batches import Shapes, unnest
 from headpond.operators.salting import lookup
 from headpond.session import materialize, task_count
 
@@ -30,8 +30,9 @@ def united(regions: str, window: str = f"cast(NULL AS {SHAPE_TYPE})") -> Column:
     arrow_type = to_arrow_type(polygons_type)
 
     def unite_batch(groups: pa.Array, windows: pa.Array) -> pa.Array:
-        members = Shapes.from_arrow(groups.flatten()).to_lists()
-        runs = zip(pairwise(starts(groups.value_lengths())), Shapes.from_arrow(windows).to_lists())
+        listed, group_starts = unnest(groups)
+        members = Shapes.from_arrow(listed).to_lists()
+        runs = zip(pairwise(group_starts), Shapes.from_arrow(windows).to_lists())
         return pa.array([overlay.unite(members[start:end], *frame) for (start, end), frame in runs], arrow_type)
 
     return F.arrow_udf(unite_batch, polygons_type)(F.expr(regions), F.expr(window))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from headpond.kernels import greedy, overlay, thinning, utm
+from headpond.kernels.batches import Shapes
 from tests.brute_force import plane
 from tests.brute_force.tables import grouped
 
@@ -59,6 +60,14 @@ def test_thinning_keeps_the_fewest_vertices(rings):
         assert (kept[0], kept[-1], len(kept)) == (0, len(ring) - 1, plane.fewest_vertices(ring, 2.37))
 
 
+def test_shapes_without_rings_are_read_although_spark_sends_no_offsets_for_them():
+    vertices = pa.array([], pa.struct({"x": pa.float64(), "y": pa.float64()}))
+    rings = pa.Array.from_buffers(pa.list_(vertices.type), 0, [None, None], children=[vertices])
+    offsets = pa.py_buffer(np.zeros(3, np.int32))
+    shapes = pa.Array.from_buffers(pa.list_(rings.type), 2, [None, offsets], children=[rings])
+    assert Shapes.from_arrow(shapes).to_lists() == [[], []]
+
+
 @pytest.mark.parametrize("parts", [1, 2, 3])
 def test_settled_matches_are_those_of_the_whole_greedy_run(parts):
     for rng in map(random.Random, range(400)):
