@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection, repair, wkt
-from headpond.functions.geometry import BOUNDS, MIDDLE, TOTAL_BOUNDS
+from headpond.functions.geometry import BOUNDS, MIDDLE
 from headpond.functions.sql import named, once
 from headpond.kernels.utm import WEB_MERCATOR
 from headpond.operators.dissolve import united
@@ -53,7 +53,9 @@ def _in_degrees(waterbodies: DataFrame) -> DataFrame:
         once(metres=f"transform(filter(rings, listed -> {is_in_metres}), listed -> {geometry.to_ring('listed')})"),
     )
     plain = rows.where("size(metres) = 0").drop("metres")
-    basins = to_shapes(waterbodies).groupBy("huc8").agg(*map(F.expr, TOTAL_BOUNDS))
+    # Quartiles, because a single misfiled waterbody would stretch a basin's bounds across the globe.
+    quartiles = {side: f"percentile_approx({side}, {0.25 if side.endswith('min') else 0.75})" for side in BOUNDS}
+    basins = to_shapes(waterbodies).groupBy("huc8").agg(*map(F.expr, named(quartiles)))
     systems = {"as_local": f"coalesce({projection.zone(*MIDDLE)}, {WEB_MERCATOR})", "as_mercator": str(WEB_MERCATOR)}
     placed = (
         rows.where("size(metres) > 0")

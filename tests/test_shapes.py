@@ -48,8 +48,11 @@ def test_a_ring_in_metres_is_placed_by_its_basin(spark, tmp_path):
 
     shapes = [[world.square(-118.6, 35.6, 0.01)], in_metres(32611), in_metres(3857), in_metres(32611, 9e5)]
     rows = [{"wb_id": i, "huc8": "01", "rings": rings} for i, rings in enumerate(shapes)]
-    world.write_tables(tmp_path, waterbodies=[*rows, {"wb_id": 4, "rings": in_metres(3857)}])
-    _, local, mercator, unknown, stranded = sorted(shape_quality.repair_invalid_shapes(spark, str(tmp_path)).collect())
+    others = [shapes[0]] * 3 + [[world.square(-170.0, 84.0, 0.01)]]
+    neighbours = [{"wb_id": i, "huc8": "01", "rings": rings} for i, rings in enumerate(others, 5)]
+    world.write_tables(tmp_path, waterbodies=[*rows, {"wb_id": 4, "rings": in_metres(3857)}, *neighbours])
+    repaired = sorted(shape_quality.repair_invalid_shapes(spark, str(tmp_path)).collect())
+    local, mercator, unknown, stranded = repaired[1:5]
     for row in (local, mercator):
         assert row.repairs == "reprojected" and (row.xmin, row.ymin) == pytest.approx(lake[0], abs=1e-8, rel=0)
     assert (unknown.status, unknown.repairs) == ("approximate", "relocated")
