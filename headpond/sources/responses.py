@@ -18,19 +18,20 @@ from headpond.sources.tables import COUNTIES, DAMS, LAYERS, LISTED_RINGS_TYPE, S
 
 # The most features that a service returns for one query.
 RECORD_CAP = 5000
+LIMIT_FLAG = "exceededTransferLimit"
 
 RESPONSE_COLUMNS = ("response_id", "aoi_id", "layer_name", "fetched_at")
 SERIES = ("aoi_id", "layer_name")
 IS_GOOD = "status = 'good'"
 IS_KEPT = "xmin IS NOT NULL"
 
-VERDICT_SCHEMA = "reply array<struct<error: variant, exceededTransferLimit: variant>>, complete boolean, unread string"
+SEALED_SCHEMA = "sealed array<map<string, string>>, unread string"
 REPLY_SCHEMA = f"""
     features array<struct<
         attributes: map<string, variant>, geometry: struct<rings: {LISTED_RINGS_TYPE}, x: variant, y: variant>>>,
     unread string"""
 LOOSE_REPLY_SCHEMA = "features array<string>"
-LOOSE_FEATURE_SCHEMA = "attributes map<string, variant>, geometry struct<rings: variant, x: variant, y: variant>"
+LOOSE_GEOMETRY_SCHEMA = "geometry struct<rings: variant, x: variant, y: variant>"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 _LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -40,13 +41,28 @@ def _parse(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
+def _loose_attributes(feature: str) -> str:
+    """A feature's attributes, read one by one. A value that VARIANT refuses is kept as its JSON text.
+
+    Read as text, a string looks like any other value. So a copy in which every string starts with a quote is read too.
+    """
+    quoted = rf"""regexp_replace({feature}, r'"((?:[^"\\]++|\\.)*+)"', r'"\\"$1"')"""
+    is_string = """startswith(try_element_at(filter(marks, mark -> mark.key = '"' || name), -1).value, '"')"""
+    value = f"coalesce(if({is_string}, NULL, try_parse_json(coalesce(raw, 'null'))), cast(raw AS variant))"
+    marks, raw = (
+        f"{_parse(text, f'{member} map<string, string>')}.{member}"
+        for text, member in ((quoted, '`"attributes`'), (feature, "attributes"))
+    )
+    return let("marks", f"map_entries({marks})", f"transform_values({raw}, (name, raw) -> {value})")
+
+
 def _features(payload: str) -> str:
     loose_rings = f"""transform(try_variant_get(loose.geometry.rings, '$', 'array<array<array<variant>>>'),
         ring -> transform(ring, vertex -> transform(vertex, value -> {json_values.number('value')})))"""
-    feature = f"""named_struct('attributes', loose.attributes,
+    feature = f"""named_struct('attributes', {_loose_attributes('listed')},
         'geometry', named_struct('rings', {loose_rings}, 'x', loose.geometry.x, 'y', loose.geometry.y))"""
     one_by_one = f"""transform({_parse(payload, LOOSE_REPLY_SCHEMA)}.features,
-        listed -> {let('loose', _parse('listed', LOOSE_FEATURE_SCHEMA), feature)})"""
+        listed -> {let('loose', _parse('listed', LOOSE_GEOMETRY_SCHEMA), feature)})"""
     return let("typed", _parse(payload, REPLY_SCHEMA), f"if(typed.unread IS NULL, typed.features, {one_by_one})")
 
 
@@ -94,23 +110,27 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_status(responses: DataFrame) -> DataFrame:
     """Add ``status``, the service's ``error_code``, and ``limit_exceeded`` if it says that it cut the answer."""
-    # The parser stops at the end of the first value. Wrapping the payload makes it read what follows too.
-    wrapped = """concat('{"reply":[', payload, '],"complete":true}')"""
-    is_one_object = "verdict.complete AND verdict.unread IS NULL AND size(verdict.reply) = 1"
-    code, flag = "try_variant_get(reply.error, '$.code')", "reply.exceededTransferLimit"
+    # The parser stops at the end of the first value. Wrapping the payload makes it read what follows too. The seals
+    # on both sides are the payload's own hash, so it cannot close the wrapper and forge them.
+    wrapped = """concat('{"sealed":[{"seal":"', _seal, '"},', payload, ',{"seal":"', _seal, '"}]}')"""
+    seals = "transform(array(0, 2), i -> try_element_at(get(_parsed.sealed, i), 'seal'))"
+    is_one_object = f"_parsed.unread IS NULL AND size(_parsed.sealed) = 3 AND {seals} = array(_seal, _seal)"
+    code = let("code", _parse("payload", "error struct<code: variant>") + ".error.code", json_values.integer("code"))
+    flag = f"to_json({_parse('payload', f'{LIMIT_FLAG} variant')}.{LIMIT_FLAG})"
     return (
-        responses.selectExpr("*", once(verdict=_parse(wrapped, VERDICT_SCHEMA)))
+        responses.selectExpr("*", once(_seal="string(xxhash64(payload))"))
+        .selectExpr("*", once(_parsed=_parse(wrapped, SEALED_SCHEMA)))
         .selectExpr(
-            "* EXCEPT (verdict)",
-            f"if({is_one_object}, get(verdict.reply, 0), NULL) AS reply",
+            "* EXCEPT (_seal, _parsed)",
+            f"if({is_one_object}, map_keys(get(_parsed.sealed, 1)), NULL) AS members",
             """CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 399 THEN 'http_error'
-                    WHEN reply IS NULL THEN 'malformed'
-                    WHEN reply.error IS NOT NULL THEN 'service_error' ELSE 'good' END AS status""",
+                    WHEN members IS NULL THEN 'malformed'
+                    WHEN array_contains(members, 'error') THEN 'service_error' ELSE 'good' END AS status""",
         )
         .selectExpr(
-            "* EXCEPT (reply)",
-            f"if(status = 'service_error', try_cast({json_values.integer(code)} AS int), NULL) AS error_code",
-            f"{IS_GOOD} AND to_json({flag}) <=> 'true' AS limit_exceeded",
+            "* EXCEPT (members)",
+            f"if(status = 'service_error', try_cast({code} AS int), NULL) AS error_code",
+            f"{IS_GOOD} AND array_contains(members, '{LIMIT_FLAG}') AND {flag} <=> 'true' AS limit_exceeded",
         )
     )
 
