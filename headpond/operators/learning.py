@@ -15,8 +15,8 @@ from headpond.session import in_parallel, materialize
 
 FOLDS = 3
 CATEGORY_SLOTS = 16
-# Spark's classifiers take no more. Rows with a rarer label are predicted, but as one of the commoner ones.
-MAX_CLASSES = 100
+# A column with more distinct values than this is free text, not a set of classes, and is refused.
+MAX_CLASSES = 10_000
 
 
 def feature_vector(numbers: Sequence[str], categories: Sequence[str] = ()) -> Column:
@@ -34,7 +34,7 @@ def _in_folds(rows: DataFrame, key: str) -> DataFrame:
     return materialize(rows.selectExpr("*", f"pmod(xxhash64({key}), {FOLDS}) AS fold"))
 
 
-def _cross_fit(folded: DataFrame, learner: Callable[[], Estimator]) -> DataFrame:
+def _cross_fit(folded: DataFrame, learner: Callable[[], Estimator], class_count: int = 0) -> DataFrame:
     """Add a ``prediction`` of ``label`` to each fold from a model of the others; 0 if they have no label."""
 
     def predict(fold: int) -> DataFrame:
@@ -42,6 +42,9 @@ def _cross_fit(folded: DataFrame, learner: Callable[[], Estimator]) -> DataFrame
         [(least, greatest)] = training.selectExpr("min(label)", "max(label)").collect()
         if least == greatest:
             return held_out.withColumn("prediction", F.lit(least or 0.0))
+        if class_count:
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
+            training = training.withMetadata("label", nominal)
         return learner().fit(training).transform(held_out).select(*folded.columns, "prediction")
 
     predicted = in_parallel(folded.sparkSession, *(partial(predict, fold) for fold in range(FOLDS)))
@@ -57,9 +60,12 @@ def cross_classify(rows: DataFrame, key: str, learner: Callable[[], Estimator])
     """For rows with ``features`` and a text label ``known``, which may be null: add the label ``predicted``."""
     folded = _in_folds(rows, key)
     commonest = folded.where("known IS NOT NULL").groupBy("known").count().orderBy(F.desc("count"), "known")
-    classes = F.lit([row.known for row in commonest.take(MAX_CLASSES)]).cast("array<string>")
+    names = [row.known for row in commonest.take(MAX_CLASSES + 1)]
+    if len(names) > MAX_CLASSES:
+        raise ValueError(f"Cannot learn more than {MAX_CLASSES} distinct labels.")
+    classes = F.lit(names).cast("array<string>")
     label = F.nullif(F.array_position(classes, F.col("known")), F.lit(0)) - 1.0
-    predicted = _cross_fit(folded.withColumn("label", label), learner)
+    predicted = _cross_fit(folded.withColumn("label", label), learner, len(names))
     name = F.get(classes, F.col("prediction").cast("int"))
     return predicted.withColumn("predicted", name).drop("label", "prediction")
 
