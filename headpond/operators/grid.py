@@ -15,23 +15,20 @@ both sides are shuffled, and cells that hold more than a task's share of either
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry
 from headpond.functions.sql import double, named
-from headpond.session import task_count
+from headpond.session import materialize, task_count
 
 PLANE = ("x", "y")
 SPACE = ("x", "y", "z")
 LEVEL_RATIO = 4
 MAX_REGION_CELLS_PER_AXIS = 128
-MAX_QUANTILES = 1024
 # Tiles are broadcast if they would stay under this size even with no vertex trimmed away.
 MAX_BROADCAST_BYTES = 256 * 2**20
 BYTES_PER_TILE = 256
@@ -56,10 +53,6 @@ class _Grid:
     def extent(self) -> str:
         return "greatest(" + ", ".join(f"{axis}max - {axis}min" for axis in self.axes) + ")"
 
-    @property
-    def cell_hash(self) -> str:
-        return f"hash({', '.join(self.keys)})"
-
     @property
     def cell_size(self) -> str:
         return f"({double(self.cell)} * pow({LEVEL_RATIO}, _level))"
@@ -79,35 +72,24 @@ class _Grid:
             "*", f"greatest(_home, {self.level(0.5)}) AS _level", *named(cells)
         )
 
-    def take_stock(self, placed: DataFrame, regions: DataFrame) -> tuple[list[Row], list[Row]]:
-        """Per level in use, for the features and for the regions: their ``rows`` and quantiles of their ``cells``.
-
-        For features there is also the greatest ``extent``, and for regions a bound on their tiles' ``bytes``.
-        """
+    def take_stock(self, features: DataFrame, regions: DataFrame) -> tuple[list[tuple[int, int, float]], float]:
+        """Each home and level in use with the greatest extent of its features, and a bound on the bytes of all tiles."""
         edges = geometry.vertex_count("rings") if "rings" in regions.columns else "0"
         attributes = ", ".join(name for name in regions.columns if name not in (*self.sides, "rings"))
-        padding = " * ".join(f"(1 + 1 / size({self.cells(axis)}))" for axis in self.axes)
+        tiles = " * ".join(f"(size({self.cells(axis)}) + 1)" for axis in self.axes)
         size = f"({BYTES_PER_TILE} + {BYTES_PER_EDGE}D * {edges} + octet_length(to_json(struct({attributes}))))"
-        tiles = regions.selectExpr("*", "_home AS _level", f"{size} * {padding} AS _bytes")
-        for axis in self.axes:
-            tiles = tiles.selectExpr("*", f"explode({self.cells(axis)}) AS _cell_{axis}")
-        common = ("_home", "_level", f"{self.cell_hash} AS cell")
-        both = placed.selectExpr(*common, "true AS is_feature", f"{self.extent} AS size").union(
-            tiles.selectExpr(*common, "false", "_bytes")
+        both = features.selectExpr("true AS is_feature", f"{self.level(0.5)} AS level", f"{self.extent} AS size").union(
+            regions.selectExpr("*", "_home AS _level").selectExpr("false", "_home", f"{size} * {tiles}")
         )
-        count = min(MAX_QUANTILES, 4 * task_count(placed.sparkSession))
-        quantiles = ", ".join(double((i + 0.5) / count) for i in range(count))
-        summary = {
-            "rows": "count(*)",
-            "extent": "max(size)",
-            "bytes": "sum(size)",
-            "cells": f"percentile_approx(cell, array({quantiles}), {4 * count})",
-        }
-        stock = sorted(both.groupBy("is_feature", "_home", "_level").agg(*map(F.expr, named(summary))).collect())
-        return [row for row in stock if row.is_feature], [row for row in stock if not row.is_feature]
-
-    def place_regions(self, regions: DataFrame, levels: Sequence[Row]) -> DataFrame:
-        in_use = [(row["_home"], row["_level"], row.extent) for row in levels] or [(0, 0, 0.0)]
+        stock = both.groupBy("is_feature", "level").agg(F.expr("max(size) AS extent"), F.expr("sum(size) AS bytes"))
+        stock = sorted(stock.collect())
+        homes = [row.level for row in stock if not row.is_feature] or [0]
+        sizes = [(row.level, row.extent) for row in stock if row.is_feature] or [(0, 0.0)]
+        extents = {(home, max(home, level)): extent for home in homes for level, extent in sizes}
+        tile_bytes = sum(row.bytes for row in stock if not row.is_feature) * len(sizes)
+        return [(*in_use, extent) for in_use, extent in extents.items()], tile_bytes
+
+    def place_regions(self, regions: DataFrame, in_use: Sequence[tuple[int, int, float]]) -> DataFrame:
         # The margin is padded so that rounding cannot hide a feature which just reaches the region.
         listed = ", ".join(f"struct({home}, {level}, {double(extent * 1.001)})" for home, level, extent in in_use)
         tiles = regions.selectExpr("*", f"inline(array({listed})) AS (_for, _level, _margin)").where("_for = _home")
@@ -127,32 +109,31 @@ class _Grid:
             *([f"{geometry.outline('rings')} AS outline"] if has_rings else []),
         )
 
-    def salt(self, split: DataFrame, copied: DataFrame, name: str, parts: dict[int, int]) -> list[DataFrame]:
-        """Deal one side's rows in each hot cell out to its parts, and copy the other side's to all of them."""
-        listed = ", ".join(f"{cell}, {count}" for cell, count in parts.items())
-        count = f"coalesce(try_element_at(map({listed}), {self.cell_hash}), 1)"
-        identity = ", ".join(column for column, kind in split.dtypes if "<" not in kind)
-        return [
-            split.selectExpr("*", f"int(pmod(xxhash64({identity}), {count})) AS {name}"),
-            copied.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {name}"),
-        ]
-
-
-def _task_shares(stock: Sequence[Row], tasks: int) -> dict[int, float]:
-    """How many tasks' worth of rows each crowded cell has. A cell that recurs among the quantiles holds that share."""
-    total = sum(level.rows for level in stock)
-    shares = {
-        cell: times / len(level.cells) * level.rows / total * tasks
-        for level in stock
-        for cell, times in Counter(level.cells).items()
-        if times > 1
-    }
-    return {cell: share for cell, share in shares.items() if share > 1}
+    def hot_cells(self, placed: DataFrame, tiles: DataFrame) -> DataFrame:
+        """The cells with more than a task's share of either side, and how many parts each side needs there.
 
+        They are counted exactly, and are at most twice as many as the tasks. Where both sides are crowded their
+        parts multiply, so each needs fewer.
+        """
+        both = placed.selectExpr(*self.keys, "1 AS feature").union(tiles.selectExpr(*self.keys, "0"))
+        counts = materialize(both.groupBy(*self.keys).agg(F.expr("sum(feature) AS a"), F.expr("sum(1 - feature) AS b")))
+        tasks = task_count(placed.sparkSession)
+        totals = counts.selectExpr("sum(a)", "sum(b)").first()
+        own, other = (f"({side} * {double(tasks / (total or 1))})" for side, total in zip("ab", totals))
+        return counts.where(f"{own} > 1 OR {other} > 1").selectExpr(
+            *self.keys,
+            f"int(ceil(if({other} > 1, sqrt({own}), {own}))) AS _feature_parts",
+            f"int(ceil(if({own} > 1, sqrt({other}), {other}))) AS _region_parts",
+        )
 
-def _parts(own: dict[int, float], other: dict[int, float]) -> dict[int, int]:
-    """Where both sides are crowded their parts multiply, so each needs fewer."""
-    return {cell: math.ceil(math.sqrt(share) if cell in other else share) for cell, share in own.items()}
+    def salt(self, rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+        """Deal one side's rows in each hot cell out to its own parts, and copy them to all of the other side's."""
+        identity = ", ".join(column for column, kind in rows.dtypes if "<" not in kind)
+        return rows.join(F.broadcast(hot), self.keys, "left").selectExpr(
+            *rows.columns,
+            f"int(pmod(xxhash64({identity}), greatest(1, _{own}_parts))) AS _{own}_salt",
+            f"explode(sequence(0, greatest(1, _{other}_parts) - 1)) AS _{other}_salt",
+        )
 
 
 def box_join(
@@ -180,31 +161,23 @@ def box_join(
     """
     grid = _Grid(cell, on, axes)
     regions = regions.selectExpr("*", f"{grid.level(MAX_REGION_CELLS_PER_AXIS)} AS _home")
-    placed = grid.place_features(features, [0])
-    feature_stock, region_stock = grid.take_stock(placed, regions)
-    homes = [row["_home"] for row in region_stock] or [0]
-    if homes != [0]:
-        placed = grid.place_features(features, homes)
-        feature_stock, region_stock = grid.take_stock(placed, regions)
-    tiles, keys = grid.place_regions(regions, feature_stock), grid.keys
+    in_use, tile_bytes = grid.take_stock(features, regions)
+    homes = sorted({home for home, _, _ in in_use})
+    placed, tiles, keys = grid.place_features(features, homes), grid.place_regions(regions, in_use), grid.keys
 
     # Catalyst sizes the tiles as it does the regions they came from, so the choice is not left to it.
-    is_small = sum(row.bytes for row in region_stock) * len(feature_stock) <= MAX_BROADCAST_BYTES
+    is_small, is_placed_once = tile_bytes <= MAX_BROADCAST_BYTES, len(homes) == 1
     if not is_small:
-        tasks = task_count(features.sparkSession)
-        hot_features, hot_regions = _task_shares(feature_stock, tasks), _task_shares(region_stock, tasks)
-        if hot_features:
-            placed, tiles = grid.salt(placed, tiles, "_feature_salt", _parts(hot_features, hot_regions))
-            keys.append("_feature_salt")
-        if hot_regions:
-            tiles, placed = grid.salt(tiles, placed, "_region_salt", _parts(hot_regions, hot_features))
-            keys.append("_region_salt")
+        hot = grid.hot_cells(placed, grid.place_regions(regions.drop("rings"), in_use))
+        placed, tiles = grid.salt(placed, hot, "feature", "region"), grid.salt(tiles, hot, "region", "feature")
+        keys += ["_feature_salt", "_region_salt"]
+        is_placed_once = is_placed_once and keep_unmatched and hot.where("_region_parts > 1").isEmpty()
     tiles = tiles.withColumnsRenamed({name: f"_tile{name}" for name in keys}).hint("broadcast" if is_small else "merge")
 
     same_cell = " AND ".join(f"{name} = _tile{name}" for name in keys)
     overlap = " AND ".join(f"{axis}min <= region_{axis}max AND region_{axis}min <= {axis}max" for axis in axes)
     # An outer join is right only while each feature is placed once.
-    outer = keep_unmatched and len(homes) == 1 and "_region_salt" not in keys
+    outer = keep_unmatched and is_placed_once
     pairs = placed.join(tiles, F.expr(f"{same_cell} AND {overlap} AND ({where})"), "left" if outer else "inner")
     pairs = pairs.drop(*keys[len(on) :], *(f"_tile{name}" for name in keys))
     if keep_unmatched and not outer:
