@@ -9,7 +9,9 @@ An *outline* is a shape prepared by :func:`outline` for being tested many times.
 
 from __future__ import annotations
 
-from headpond.functions.sql import let
+from collections.abc import Sequence
+
+from headpond.functions.sql import double, let
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 SHAPE_TYPE = f"array<{RING_TYPE}>"
@@ -39,6 +41,11 @@ def is_usable(listed_ring: str) -> str:
     )
 
 
+def has_shape(listed_rings: str) -> str:
+    """Whether a source geometry has a usable ring."""
+    return f"coalesce(exists({listed_rings}, listed -> {is_usable('listed')}), false)"
+
+
 def to_ring(listed_ring: str) -> str:
     """A ring of ``[x, y, ...]`` lists as a ring of vertices."""
     return f"transform({listed_ring}, pair -> named_struct('x', get(pair, 0), 'y', get(pair, 1)))"
@@ -71,6 +78,17 @@ def bounds(vertices: str) -> dict[str, str]:
     }
 
 
+def widened(margin: str) -> list[str]:
+    """The row's bounds, moved outward by a margin."""
+    return [f"{side} {'-' if side.endswith('min') else '+'} {margin} AS {side}" for side in BOUNDS]
+
+
+def overlaps(box: Sequence[float], margin: float = 0) -> str:
+    """Whether the row's bounds come within a margin of a fixed box. A Parquet scan can take this filter."""
+    west, south, east, north = (double(side + sign * margin) for side, sign in zip(box, (-1, -1, 1, 1)))
+    return f"xmin <= {east} AND xmax >= {west} AND ymin <= {north} AND ymax >= {south}"
+
+
 def vertex_count(shape: str) -> str:
     return f"aggregate({shape}, 0, (total, ring) -> total + size(ring))"
 
@@ -84,6 +102,11 @@ def stutters(ring: str) -> str:
     return f"size(filter({ring}, (vertex, i) -> vertex = get({ring}, i + 1))) > 0"
 
 
+def without_repeats(ring: str) -> str:
+    """A ring in which no vertex equals the one after it, so that it is not closed either."""
+    return f"filter({ring}, (vertex, i) -> vertex != {ring}[(i + 1) % size({ring})])"
+
+
 def following(ring: str) -> str:
     """For each vertex of a ring, the vertex after it."""
     return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
@@ -202,6 +225,18 @@ def area(shape: str) -> str:
     return _total(f"transform({shape}, part -> abs({signed_area('part')}))")
 
 
+def perimeter(shape: str) -> str:
+    """The length of all rings, closing edges included."""
+    lengths = f"zip_with(part, {following('part')}, (a, b) -> hypot(b.x - a.x, b.y - a.y))"
+    return _total(f"flatten(transform({shape}, part -> {lengths}))")
+
+
+def as_polygons(simple_ring: str) -> str:
+    """A ring that does not touch itself as an array of one polygon, whose shell runs counter-clockwise."""
+    shell = let("shell", without_repeats(simple_ring), f"if({signed_area('shell')} < 0, reverse(shell), shell)")
+    return f"array(array({shell}))"
+
+
 def polygons_area(polygons: str) -> str:
     """The area of an array of polygons, each a shell followed by its holes."""
     signed = f"transform(loops, (part, i) -> if(i = 0, 1, -1) * abs({signed_area('part')}))"
@@ -239,3 +274,8 @@ def is_star_shaped(ring: str) -> str:
         signum({turn('hub.x', 'hub.y', 'a.x', 'a.y', 'b.x', 'b.y')}) * if(a.y <= hub.y AND hub.y < b.y, 2, 1)))"""
     verdict = "array_min(steps) * array_max(steps) > 0 AND size(filter(steps, step -> abs(step) = 2)) = 1"
     return f"coalesce({let('hub', hub, let('steps', steps, verdict))}, false)"
+
+
+def is_simple(shape: str) -> str:
+    """Whether a shape is known to be one ring that neither crosses nor touches itself."""
+    return f"size({shape}) = 1 AND forall({shape}, lone -> {is_star_shaped('lone')})"

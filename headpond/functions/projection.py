@@ -21,6 +21,8 @@ UTM_LATITUDES = (-80, 84)
 MEAN_RADIUS_M = 6_371_008.8
 # No degree of latitude is shorter than this in any of the projections.
 SHORTEST_DEGREE_M = 110_000.0
+# An edge that is straight once projected bows out of its ends' bounds in degrees: by this much at most, in the row.
+BOW_DEGREES = "least(90D, radians(pow(xmax - xmin + ymax - ymin, 2)) / 2 / cos(radians(greatest(-ymin, ymax))))"
 
 
 def _zone_number(longitude: str) -> str:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql.types import DataType
 
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS, SHAPE_TYPE
-from headpond.functions.sql import once
-from headpond.kernels import overlay
+from headpond.functions.sql import named, once
+from headpond.kernels import cutting, overlay
 from headpond.kernels.batches import Shapes
 from headpond.operators.grid import box_join
 from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
+from headpond.session import materialize
 
 CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y: double>>"
 
@@ -28,41 +30,55 @@ CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y
 KEPT_SHARE = f"round(CASE WHEN cut_mass IS NOT NULL THEN cut_share WHEN {geometry.area('rings')} > 0 THEN 1D END, 6)"
 
 
-def _intersection(shape: str, mask: str) -> Column:
-    """The ``rings`` and the ``mass`` of what two shape columns share; null for a null shape."""
+def _intersection(shape: str, mask: str, is_simple: str) -> Column:
+    """The ``rings`` and the ``mass`` of what two shape columns share.
+
+    Plain cuts are made for a whole batch at once. The exact overlay takes the rest, one by one.
+    """
     cut_type = DataType.fromDDL(CUT_TYPE)
     arrow_type = to_arrow_type(cut_type)
 
-    def intersect_batch(shapes: pa.Array, masks: pa.Array) -> pa.Array:
-        pairs = zip(Shapes.from_arrow(shapes).to_lists(), Shapes.from_arrow(masks).to_lists())
-        return pa.array([overlay.intersect(own, other) if own else None for own, other in pairs], arrow_type)
+    def intersect_batch(shapes: pa.Array, masks: pa.Array, simple: pa.Array) -> pa.Array:
+        sides = Shapes.from_arrow(shapes), Shapes.from_arrow(masks)
+        rows, rings, areas, centroids = cutting.plain_cuts(*sides, np.asarray(simple, bool))
+        mass = pa.StructArray.from_arrays([areas, centroids.real, centroids.imag], ["area", "x", "y"])
+        plain = pa.StructArray.from_arrays([rings.to_arrow(), mass], ["rings", "mass"]).cast(arrow_type)
+        rest = np.setdiff1d(np.arange(len(shapes)), rows)
+        pairs = zip(*(Shapes.from_arrow(side.to_arrow().take(rest)).to_lists() for side in sides))
+        exact = pa.array([overlay.intersect(own, other) for own, other in pairs], arrow_type)
+        return pa.concat_arrays([plain, exact]).take(np.argsort(np.append(rows, rest)))
 
-    return F.arrow_udf(intersect_batch, cut_type)(shape, mask)
+    return F.arrow_udf(intersect_batch, cut_type)(shape, mask, is_simple)
 
 
 def clip_to_outline(pairs: DataFrame, whole_area: str = geometry.area("rings")) -> DataFrame:
-    """Replace each row's ``rings`` and bounds by what they share with its region's ``outline``."""
-    shape = geometry.trim_to_box("rings", *REGION_BOUNDS)
+    """Replace each row's ``rings`` and bounds by what they share with its region's ``outline``.
+
+    The result is computed once, here. Rows that need no cut never meet Python.
+    """
+    subject = geometry.trim_to_box("rings", *REGION_BOUNDS)
     mask = geometry.from_outline(geometry.trim_to_box("outline", *BOUNDS))
-    cut_bounds = geometry.bounds("flatten(cut.rings)")
-    return (
+    placed = materialize(
         pairs.selectExpr("*", once(place=geometry.placement("outline", "rings")))
         .where("place != 'outside'")
+        .selectExpr("* EXCEPT (place, outline)", f"if(place = 'across', {mask}, NULL) AS mask")
+    )
+    kept = [name for name in placed.columns if name not in ("mask", "rings", *BOUNDS, *REGION_BOUNDS)]
+    cut = (
+        placed.where("mask IS NOT NULL")
+        .selectExpr("*", once(subject=subject, is_simple=geometry.is_simple("rings")))
+        .withColumn("shared", _intersection("subject", "mask", "is_simple"))
+        .selectExpr("*", once(cut="shared"))
+        .where("size(cut.rings) > 0")
         .selectExpr(
-            f"* EXCEPT (place, outline, {', '.join(REGION_BOUNDS)})",
-            once(subject=f"if(place = 'across', {shape}, NULL)", mask=f"if(place = 'across', {mask}, NULL)"),
-        )
-        .withColumn("shared", _intersection("subject", "mask"))
-        .selectExpr("* EXCEPT (subject, mask, shared)", once(cut="shared"))
-        .where("cut.rings IS NULL OR size(cut.rings) > 0")
-        .selectExpr(
-            f"* EXCEPT (cut, rings, {', '.join(BOUNDS)})",
-            "coalesce(cut.rings, rings) AS rings",
-            *(f"coalesce({cut_bounds[side]}, {side}) AS {side}" for side in BOUNDS),
+            *kept,
+            "cut.rings AS rings",
+            *named(geometry.bounds("flatten(cut.rings)")),
             "cut.mass AS cut_mass",
-            f"if(cut.rings IS NULL, NULL, try_divide(cut.mass.area, {whole_area})) AS cut_share",
+            f"try_divide(cut.mass.area, {whole_area}) AS cut_share",
         )
     )
+    return placed.where("mask IS NULL").select(*kept, "rings", *BOUNDS).unionByName(materialize(cut), True)
 
 
 def clip(shapes: DataFrame, regions: DataFrame, key: Sequence[str]) -> DataFrame:

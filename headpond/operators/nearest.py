@@ -87,11 +87,7 @@ class Proximity:
             raise ValueError(f"The distance limit must be a finite number of metres, not {radius_m}.")
         self.shape_id, self.point_id, self.radius_m, self.scope = shape_id, point_id, radius_m, list(scope)
         self.shape_key, self.point_key = [*scope, shape_id], [*scope, point_id]
-        # An edge that is straight once projected bows out of its ends' bounds in degrees.
-        span = "(xmax - xmin + ymax - ymin)"
-        bow = f"least(90D, {span} * radians({span}) / 2 / cos(radians(greatest(-ymin, ymax))))"
-        padded = {side: f"{side} {'-' if side.endswith('min') else '+'} {bow}" for side in BOUNDS}
-        self.shapes = shapes.selectExpr(*self.shape_key, "rings", *named(padded))
+        self.shapes = shapes.selectExpr(*self.shape_key, "rings", *geometry.widened(projection.BOW_DEGREES))
         srid = "srid" if scope and "srid" in points.columns else f"{projection.zone('x', 'y')} AS srid"
         self.points = located(points).selectExpr(*self.point_key, "x", "y", srid)
 

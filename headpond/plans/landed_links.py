@@ -127,7 +127,7 @@ class LandedLinks(AreaLinks):
     def waterbodies(self) -> DataFrame:
         def clip() -> DataFrame:
             areas, shapes = self.areas, self._features(WATERBODIES, self.wb_id, "waterbody", "rings", *BOUNDS)
-            return materialize(clip_to_outline(with_own_region(shapes, areas, "aoi_id")))
+            return clip_to_outline(with_own_region(shapes, areas, "aoi_id"))
 
         # Every table needs the field lists next, so they are worked out meanwhile.
         clipped, _ = in_parallel(self.spark, clip, lambda: self.field_lists)
