@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection
@@ -13,6 +15,7 @@ from headpond.functions.sql import double, finite, once
 from headpond.kernels.batches import Shapes
 from headpond.kernels.utm import to_degrees, to_metres
 from headpond.operators.shapes import with_bounds
+from headpond.session import materialize
 
 # What a request gets when it names no rectangle or no buffer.
 DEFAULT_BOX = (-120.0, 34.5, -117.0, 36.5)
@@ -22,8 +25,17 @@ DEFAULT_BUFFER_M = 5000.0
 UNIT_METRES = {"km": 1000.0, "kilo": 1000.0, "mi": 1609.34, "m": 1.0}
 
 CHORDS_PER_CORNER = 16
-# The inverse projection stops being finite for buffers far beyond this.
-WIDEST_BUFFER_M = 5_000_000.0
+# How far a grown vertex may be off after projecting it there and back, and a grown side inside its rectangle.
+ROUND_TRIP_SLACK_M = 1.0
+SIDE_SLACK_DEGREES = 1e-9
+
+_ADVICE = {
+    "wrong_length": "the box must have four numbers: xmin ymin xmax ymax",
+    "out_of_range": "the box must be in degrees, with longitudes within 180 and latitudes within 89",
+    "flat": "the box must have a width and a height",
+    "bad_number": "the buffer must start with a number, set apart from its unit, as in '2 km'",
+    "bad_unit": "the buffer's unit must be metres, kilometres or miles",
+}
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -82,6 +94,21 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return with_boxes(with_buffer(requests)).selectExpr("*", once(problem=problem))
 
 
+def one_request(spark: SparkSession, bbox: Sequence[float] | None, buffer: str | None) -> DataFrame:
+    """A checked request with id 1, from a box and a buffer given as arguments. Raises ValueError if it is invalid."""
+    request = spark.range(1, 2, numPartitions=1).select(
+        F.col("id").alias("aoi_id"),
+        F.current_timestamp().alias("requested_at"),
+        F.lit(None if bbox is None else list(bbox)).cast("array<double>").alias("bbox"),
+        F.lit(None).cast("array<struct<xmin: double, ymin: double, xmax: double, ymax: double>>").alias("rects"),
+        F.lit(buffer).cast("string").alias("buffer_text"),
+    )
+    checked = materialize(check_requests(request))
+    if problem := checked.first().problem:
+        raise ValueError(f"Cannot use box {bbox} with buffer {buffer!r}: {_ADVICE[problem]}.")
+    return checked
+
+
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The invalid requests as they came in, with the reason."""
     invalid = checked.where("problem IS NOT NULL")
@@ -89,39 +116,80 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 
 def _grown(rectangles: str, srid: str, buffer_m: str) -> Column:
-    """Rectangles, as rings of four corners, with each side moved outward in ``srid`` and the corners rounded."""
+    """Rectangles, as rings of four corners, with each side moved outward in ``srid`` and the corners rounded.
+
+    Vertices are NaN where the system fails: it does not carry them there and back, or they lose the rectangle.
+    """
     steps = np.linspace(0, 1, CHORDS_PER_CORNER + 1)
 
+    def grown_vertices(rectangles: np.ndarray, zone: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        corners = to_metres(rectangles, zone)
+        leaving = np.angle(-1j * (np.roll(corners, -1, axis=1) - corners))
+        arriving = np.roll(leaving, 1, axis=1)
+        turns = (leaving - arriving) % (2 * np.pi)
+        arcs = corners + radius * np.exp(1j * (arriving + turns * steps))
+        grown = to_degrees(arcs, zone)
+        is_sound = (abs(to_metres(grown, zone) - arcs) < ROUND_TRIP_SLACK_M) & (turns < np.pi)
+        is_sound &= abs(grown.real - rectangles.real) < 90
+        for outward in (1, 1j, -1, -1j):
+            own, plain = ((points * outward).real.max(axis=(1, 2), keepdims=True) for points in (grown, rectangles))
+            is_sound &= own >= plain - SIDE_SLACK_DEGREES
+        return np.where(is_sound, grown, np.nan).ravel()
+
     def grow_batch(rings: pa.Array, srids: pa.Array, buffers: pa.Array) -> pa.Array:
         shapes = Shapes.from_arrow(rings)
         zone, radius = (
             np.repeat(np.asarray(column), np.diff(shapes.shape_starts))[:, None, None] for column in (srids, buffers)
         )
-        corners = to_metres(shapes.vertices.reshape(-1, 4, 1), zone)
-        leaving = np.angle(-1j * (np.roll(corners, -1, axis=1) - corners))
-        arriving = np.roll(leaving, 1, axis=1)
-        arcs = corners + radius * np.exp(1j * (arriving + (leaving - arriving) % (2 * np.pi) * steps))
-        return Shapes(to_degrees(arcs, zone).ravel(), shapes.ring_starts * len(steps), shapes.shape_starts).to_arrow()
+        with np.errstate(all="ignore"):
+            vertices = grown_vertices(shapes.vertices.reshape(-1, 4, 1), zone, radius)
+        return Shapes(vertices, shapes.ring_starts * len(steps), shapes.shape_starts).to_arrow()
 
     return F.arrow_udf(grow_batch, geometry.SHAPE_TYPE)(*map(F.expr, (rectangles, srid, buffer_m)))
 
 
+def _widened_boxes() -> str:
+    """The rings of ``boxes``, each side moved out by the most degrees that ``buffer_m`` can span, within the map."""
+    rise = f"(buffer_m / {double(projection.SHORTEST_DEGREE_M)})"
+    run = f"({rise} / cos(radians(least(greatest(-box.ymin, box.ymax) + {rise}, 89.99D))))"
+    ring = geometry.box_ring(
+        f"greatest(box.xmin - {run}, -{geometry.MAX_LONGITUDE})",
+        f"greatest(box.ymin - {rise}, -{geometry.MAX_LATITUDE})",
+        f"least(box.xmax + {run}, {geometry.MAX_LONGITUDE})",
+        f"least(box.ymax + {rise}, {geometry.MAX_LATITUDE})",
+    )
+    return f"transform(boxes, box -> {ring})"
+
+
 def outlines(checked: DataFrame) -> DataFrame:
-    """Per valid request: one ring per rectangle, and the ``srid`` it was grown in, null without a buffer.
+    """Per valid request: one ring per rectangle, the ``srid`` it was grown in if any, and a ``notice``.
 
-    Each corner becomes an arc between the outward normals of its two sides. A request so wide that its
-    zone cannot hold it keeps its plain rectangles.
+    Each corner becomes an arc between the outward normals of its two sides. Where a request or its buffer is too
+    wide for its zone, the rectangles are widened in degrees instead, by no less than the buffer, and the notice
+    says so. Either way an area's bounds hold its rectangles.
     """
     plain = f"transform(boxes, box -> {geometry.box_ring(*(f'box.{side}' for side in BOUNDS))})"
-    is_grown = "buffer_m > 0 AND array_max(flatten(grown).x || flatten(grown).y) < double('inf')"
+    is_grown = "buffer_m > 0 AND array_max(flatten(grown).x) < double('inf')"
     return (
         checked.where("problem IS NULL")
-        .selectExpr("aoi_id", "buffer_m", once(zone=BUFFER_ZONE, plain=plain))
-        .withColumn("grown", _grown("plain", "zone", f"least(buffer_m, {double(WIDEST_BUFFER_M)})"))
-        .selectExpr("aoi_id", once(srid=f"if({is_grown}, zone, NULL)", rings=f"if({is_grown}, grown, plain)"))
+        .selectExpr("aoi_id", "buffer_m", "boxes", once(zone=BUFFER_ZONE, plain=plain))
+        .withColumn("grown", _grown("plain", "zone", "buffer_m"))
+        .selectExpr(
+            "aoi_id",
+            once(
+                srid=f"if({is_grown}, zone, NULL)",
+                rings=f"if({is_grown}, grown, {_widened_boxes()})",
+                notice=f"if(buffer_m = 0 OR {is_grown}, NULL, 'too_wide_for_its_zone')",
+            ),
+        )
     )
 
 
+def buffer_notices(checked: DataFrame) -> DataFrame:
+    """The valid requests whose buffer could not be applied in metres, with the reason."""
+    return outlines(checked).where("notice IS NOT NULL").selectExpr("aoi_id", "notice AS reason")
+
+
 def build_areas(checked: DataFrame) -> DataFrame:
     """Each valid request's area as a shape. Its bounds are the request's envelope."""
     return with_bounds(outlines(checked).selectExpr("aoi_id", "array_distinct(rings) AS rings"))

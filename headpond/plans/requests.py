@@ -57,7 +57,10 @@ def aoi_rects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aoi_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the vertices of each valid request's outline; invalid requests go to quarantine."""
+    """Write and return the vertices of each valid request's outline.
+
+    Invalid requests go to quarantine, and those whose buffer could not be applied in metres to ``buffer_notices``.
+    """
     out_dir, checked = output_folder(spark, out_dir), scan_requests(spark, data_dir)
     vertices = (
         areas.outlines(checked)
@@ -73,10 +76,11 @@ def aoi_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             *rounded_degrees("longitude", "latitude"),
         )
     )
-    written, _ = in_parallel(
+    written, *_ = in_parallel(
         spark,
         lambda: write_parquet(vertices, f"{out_dir}/outlines"),
         lambda: write_parquet(areas.rejected_requests(checked), f"{out_dir}/quarantine/requests"),
+        lambda: write_parquet(areas.buffer_notices(checked), f"{out_dir}/buffer_notices"),
     )
     return written
 
