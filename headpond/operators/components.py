@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stage(_contracted(edges))
     while not _are_stars(links):
         parents = links.groupBy(F.expr("node AS component")).agg(F.expr("min(component) AS grandparent"))
-        jumped = lookup(links, parents, ["component"], "node", "left")
+        jumped = lookup(links, parents, ["component"], "left")
         links = stage(_contracted(jumped.selectExpr("node", "coalesce(grandparent, component)")))
     return links
 

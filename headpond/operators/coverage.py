@@ -1,69 +1,38 @@
-"""Estimate how much of each region some shapes cover, by measuring along lines of latitude."""
+"""Measure how much of each region some shapes cover, with overlaps counted once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
-from headpond.operators.grid import box_join
-from headpond.operators.shapes import edge_rows
-from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
+from headpond.functions.sql import once
+from headpond.operators.clip import clip
+from headpond.operators.dissolve import dissolve
+from headpond.session import materialize
 
-LINES_PER_REGION = 512
-MARKS_PER_LINE = 16_384
 
+def covered_share(regions: DataFrame, members: DataFrame, region_id: str, shape_id: str) -> DataFrame:
+    """Each region's ``share`` under at least one shape; no row for a region without area.
 
-def _spacing(axis: str, steps: int) -> str:
-    """The step on an axis. It follows the rings' own extents, so a far island does not coarsen it."""
-    extents = f"aggregate(rings, 0D, (total, ring) -> total + (array_max(ring.{axis}) - array_min(ring.{axis})))"
-    return f"greatest({extents}, ({axis}max - {axis}min) / 64, 1e-9) / {steps} AS {axis}_step"
-
-
-def _crossings(rings: DataFrame, region_id: str) -> DataFrame:
-    """The mark at which each ring's edges cross the lines of its region, one at a hashed height in each band."""
-    south, north = "greatest(least(a.y, b.y), ymin)", "least(greatest(a.y, b.y), ymax)"
-    x = "greatest(xmin, least(xmax, a.x + (y - a.y) * try_divide(b.x - a.x, b.y - a.y)))"
-    return (
-        edge_rows(rings)
-        .where(f"{south} < {north}")
-        .selectExpr("*", f"explode(sequence(floor({south} / y_step), floor({north} / y_step))) AS line")
-        .selectExpr("*", "(line + (pmod(xxhash64(line), 1024) + 0.5D) / 1024) * y_step AS y")
-        .where(f"{south} <= y AND y < {north}")
-        .selectExpr(region_id, "line", "is_region", "ring_id", f"floor({x} / x_step) AS mark")
-    )
-
-
-def covered_share(regions: DataFrame, shapes: DataFrame, region_id: str, shape_id: str) -> DataFrame:
-    """Each region's ``share`` under at least one shape, overlaps counted once; no row for a region without area.
-
-    Entries and exits are summed per mark before a line is walked, so a line has a bounded number of rows
-    however many shapes lie on it.
+    ``members`` are shapes with their ``complex_id`` and ``member_count``. Nothing is sampled, so no sliver is too
+    thin to count. A simple ring that meets no other is measured as it is, and only the rest is united first.
     """
-    steps = ("x_step", "y_step")
-    ruled = regions.selectExpr(
-        region_id, "rings", *BOUNDS, _spacing("x", MARKS_PER_LINE), _spacing("y", LINES_PER_REGION)
-    )
-    nearby = box_join(shapes.select(shape_id, "rings", *BOUNDS), ruled.drop("rings"), [shape_id], CELL_DEGREES)
-    rings = (
-        ruled.selectExpr(region_id, *steps, *BOUNDS, "true AS is_region", "explode(rings) AS ring")
-        .union(nearby.selectExpr(region_id, *steps, *REGION_BOUNDS, "false", "explode(rings)"))
-        .selectExpr("*", "xxhash64(is_region, ring) AS ring_id")
-        .dropDuplicates([region_id, "ring_id"])
-    )
-    entering = f"row_number() OVER (PARTITION BY {region_id}, ring_id ORDER BY line, mark) % 2 * 2 - 1 AS entering"
-    marks = (
-        _crossings(rings, region_id)
-        .selectExpr("*", entering)
-        .groupBy(region_id, "line", "mark")
-        .agg(F.expr("sum(if(is_region, entering, 0)) AS regions"), F.expr("sum(if(is_region, 0, entering)) AS shapes"))
-    )
-    along = f"PARTITION BY {region_id}, line ORDER BY mark"
-    stretches = marks.selectExpr(
-        region_id,
-        f"sum(regions) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS in_region",
-        f"sum(shapes) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS is_covered",
-        f"lead(mark) OVER ({along}) - mark AS length",
+
+    def grounds(shapes: DataFrame, complex_id: str, is_alone: str) -> DataFrame:
+        is_plain = f"{is_alone} AND {geometry.is_simple('rings')}"
+        part = f"struct({region_id}, {complex_id} AS complex_id) AS part"
+        return shapes.selectExpr(part, "rings", *BOUNDS, once(is_plain=is_plain))
+
+    regions = regions.select(region_id, "rings", *BOUNDS)
+    pieces = grounds(clip(members, regions, [shape_id]), "complex_id", "member_count = 1")
+    both = materialize(pieces.union(grounds(regions, "bigint(NULL)", "true")))
+    united = dissolve(both.where("NOT is_plain"), "part").selectExpr("part", geometry.polygons_area("polygons"))
+    areas = both.where("is_plain").selectExpr("part", f"{geometry.area('rings')} AS area").union(united)
+    sums = areas.groupBy(f"part.{region_id}").agg(
+        F.expr("sum(if(part.complex_id IS NULL, 0, area)) AS covered"),
+        F.expr("sum(if(part.complex_id IS NULL, area, 0)) AS whole"),
     )
-    share = "sum(if(is_covered, length, 0)) / sum(length) AS share"
-    return stretches.where("in_region").groupBy(region_id).agg(F.expr(share))
+    # Rounding hides the order in which the tasks' sums arrive.
+    return sums.where("whole > 0").selectExpr(region_id, "round(least(1D, covered / whole), 9) AS share")

@@ -16,12 +16,15 @@ from headpond.functions.geometry import SHAPE_TYPE, TOTAL_BOUNDS
 from headpond.functions.sql import once
 from headpond.kernels import overlay
 from headpond.kernels.batches import Shapes, unnest
+from headpond.operators.ranking import with_position
 from headpond.operators.salting import lookup
 from headpond.session import materialize, task_count
 
 POLYGONS_TYPE = f"array<{SHAPE_TYPE}>"
 VERTICES_PER_UNION = 8192
 BATCHES_PER_MERGE = 8
+# Two tiles may round the point where an outline passes between them differently, by far less than this.
+SEAM_SLACK_DEGREES = 1e-11
 
 
 def united(regions: str, window: str = f"cast(NULL AS {SHAPE_TYPE})") -> Column:
@@ -49,7 +52,7 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
     tiles = f"int(ceil(sqrt(sum({geometry.vertex_count('rings')}) / {VERTICES_PER_UNION}))) AS tiles"
     extents = shapes.groupBy(group).agg(*map(F.expr, (tiles, *TOTAL_BOUNDS)))
     distinct = shapes.selectExpr(group, "explode(rings) AS ring").distinct()
-    rings = lookup(distinct.selectExpr(group, "array(ring) AS region"), extents, [group], "region")
+    rings = lookup(distinct.selectExpr(group, "array(ring) AS region"), extents, [group])
     for axis in "xy":
         first, last = (
             f"coalesce(try_divide({end}(region[0].{axis}) - {axis}min, {axis}max - {axis}min), 0) * tiles"
@@ -72,7 +75,7 @@ def _tiled_rings(shapes: DataFrame, group: str) -> DataFrame:
 
 
 def dissolve(shapes: DataFrame, group: str) -> DataFrame:
-    """Per ``group, tile_x, tile_y``: the ``polygons``, with holes, that the group's shapes cover.
+    """Per ``group, tile_x, tile_y``: the ``polygons``, with holes, that the group's shapes cover in ``window``.
 
     A large group is cut into tiles that do not overlap. A tile that is still too full, because its shapes
     lie on top of each other, is united in batches, and the results are merged a few at a time.
@@ -80,7 +83,7 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
     tile = [group, "tile_x", "tile_y"]
     rings = materialize(_tiled_rings(shapes, group))
     loads = rings.groupBy(*tile).agg(F.expr(f"ceil(sum(size(region[0])) / {VERTICES_PER_UNION}) AS batches"))
-    pending = lookup(rings, loads, tile, "region").selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
+    pending = lookup(rings, loads, tile).selectExpr("*", "pmod(xxhash64(region), batches) AS batch")
     finished = []
     while True:
         # Few bytes can mean much work here, so the shuffle must not be coalesced.
@@ -89,7 +92,7 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
             F.expr("collect_list(region) AS regions"), F.expr("first(window) AS window")
         )
         merged = materialize(gathered.withColumn("polygons", united("regions", "window")).drop("regions"))
-        finished.append(merged.where("batches = 1").select(*tile, "polygons"))
+        finished.append(merged.where("batches = 1").select(*tile, "window", "polygons"))
         if merged.where("batches > 1").isEmpty():
             return reduce(DataFrame.union, finished)
         pending = merged.where("batches > 1").selectExpr(
@@ -99,3 +102,38 @@ def dissolve(shapes: DataFrame, group: str) -> DataFrame:
             f"ceil(batches / {BATCHES_PER_MERGE}) AS batches",
             f"batch div {BATCHES_PER_MERGE} AS batch",
         )
+
+
+def _uncancelled(seams: DataFrame, group: str) -> DataFrame:
+    """Of edges ``a, b`` on the cuts between tiles, the stretches that have ground on one side only."""
+    ends = seams.selectExpr(
+        group,
+        "a.x = b.x AS upright",
+        "if(a.x = b.x, a.x, a.y) AS cut",
+        "stack(2, if(a.x = b.x, a.y, a.x), 1, if(a.x = b.x, b.y, b.x), -1) AS (start, step)",
+    )
+    along = f"PARTITION BY {group}, upright, cut ORDER BY start"
+    spans = ends.selectExpr("*", f"sum(step) OVER ({along}) AS heading", f"lead(start) OVER ({along}) AS stop")
+    vertex = "named_struct('x', if(upright, cut, at), 'y', if(upright, at, cut))"
+    return spans.where(f"heading != 0 AND stop - start > {SEAM_SLACK_DEGREES}").selectExpr(
+        group, f"transform(if(heading > 0, array(start, stop), array(stop, start)), at -> {vertex}) AS path"
+    )
+
+
+def boundary(tiles: DataFrame, group: str) -> DataFrame:
+    """The true outline of each group that :func:`dissolve` gave, as numbered stretches with the ground on their left.
+
+    Edges along the cuts between tiles cancel. A loop that no cut crosses is one closed ``path``.
+    """
+    on_cut = " OR ".join(f"(a.{axis} = b.{axis} AND array_contains(window[0].{axis}, a.{axis}))" for axis in "xy")
+    is_seam = f"zip_with(loop, {geometry.following('loop')}, (a, b) -> {on_cut})"
+    loops = tiles.selectExpr(group, "window", "explode(flatten(polygons)) AS loop").selectExpr(
+        group, "loop", once(seams=f"array_compact(transform({is_seam}, (seam, i) -> if(seam, i, NULL)))")
+    )
+    up_to_next = "sequence(seam + 1, coalesce(get(seams, k + 1), seams[0] + size(loop)))"
+    between = f"transform(seams, (seam, k) -> transform({up_to_next}, i -> loop[i % size(loop)]))"
+    paths = loops.selectExpr(group, f"explode(if(size(seams) = 0, array(loop || slice(loop, 1, 1)), {between})) AS path")
+    seams = loops.selectExpr(group, "inline(transform(seams, i -> struct(loop[i] AS a, loop[(i + 1) % size(loop)] AS b)))")
+    stretches = paths.where("size(path) > 1").union(_uncancelled(seams, group))
+    numbered = with_position(stretches.withColumn("start", F.slice("path", 1, 2)), [group], ["start"])
+    return numbered.selectExpr(group, "position AS stretch_no", "path")

@@ -14,7 +14,7 @@ from headpond.operators.components import connected_components, with_component
 from headpond.operators.grid import SPACE, box_join
 from headpond.operators.nearest import nearest_on_globe
 from headpond.operators.ranking import first_row
-from headpond.operators.salting import lookup
+from headpond.operators.salting import lookup, pair_up
 from headpond.operators.search import with_cells
 from headpond.operators.spatial import keep_meeting, touching_pairs
 from headpond.session import in_parallel, materialize
@@ -22,14 +22,15 @@ from headpond.session import in_parallel, materialize
 SHAPE_CELL_DEGREES = 1 / 128
 PILE_SHAPES = 32
 
-_SPOT = ("scale", "spot_x", "spot_y")
+_SPOT = ("spot_level", "spot_x", "spot_y")
 
 
 def _with_spots(shapes: DataFrame) -> DataFrame:
     """Shapes of like size in like place share a spot: a cell, about as large as they are, around their middle."""
     return shapes.selectExpr(
         "*",
-        "pow(2, floor(log2(greatest(xmax - xmin, ymax - ymin, 1e-9)))) AS scale",
+        "floor(log2(greatest(xmax - xmin, ymax - ymin, 1e-9))) AS spot_level",
+        "pow(2, spot_level) AS scale",
         f"floor({MIDDLE[0]} / scale) AS spot_x",
         f"floor({MIDDLE[1]} / scale) AS spot_y",
     )
@@ -44,7 +45,7 @@ def _links_through_shared_points(piled: DataFrame, id_column: str) -> DataFrame:
     outlined = piled.selectExpr("*", once(outline=geometry.outline("rings")))
     points = materialize(outlined.selectExpr(id_column, f"inline(array_append({covered}, rings[0][0]))"))
     lowest = points.groupBy("x", "y").agg(F.expr(f"min({id_column}) AS lowest"))
-    return lookup(points, lowest, ["x", "y"], id_column).select(id_column, "lowest")
+    return lookup(points, lowest, ["x", "y"]).select(id_column, "lowest")
 
 
 def _links_between_groups(grouped: DataFrame, id_column: str) -> DataFrame:
@@ -55,7 +56,7 @@ def _links_between_groups(grouped: DataFrame, id_column: str) -> DataFrame:
     patches = boxes.groupBy("group", *_SPOT).agg(*map(F.expr, TOTAL_BOUNDS)).toDF(*patch, *BOUNDS)
     reached = box_join(boxes, materialize(patches), [id_column], SHAPE_CELL_DEGREES, where="group < other_group")
     candidates = (
-        reached.join(others, patch)
+        pair_up(reached, others, patch, id_column)
         .where("xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax")
         .selectExpr(
             f"if(vertices <= other_vertices, {id_column}, other_{id_column}) AS {id_column}",
@@ -78,7 +79,7 @@ def meeting_components(shapes: DataFrame, id_column: str) -> DataFrame:
     )
     if no_piles:
         return connected_components(pairs)
-    piled = lookup(spotted, piles, _SPOT, id_column, "left_semi")
+    piled = lookup(spotted, piles, _SPOT, "left_semi")
     tied = connected_components(_links_through_shared_points(piled, id_column))
     grouped = materialize(with_component(spotted, id_column, tied, "group"))
     return connected_components(tied.union(_links_between_groups(grouped, id_column)))
@@ -96,7 +97,7 @@ def _core_clusters(cores: DataFrame, radius_m: float) -> DataFrame:
         "*", *(f"floor({at} / {size}) AS cell_{axis}" for axis, at in projection.on_sphere("x", "y").items())
     )
     patches = placed.groupBy(*cell).agg(F.expr("min(point) AS patch"))
-    members = materialize(lookup(placed, patches, cell, "point"))
+    members = materialize(lookup(placed, patches, cell))
     leaders = members.where("point = patch").select("patch", *cell)
     around = with_cells(leaders.toDF("own_patch", *SPACE), 1, {axis: (f"{axis} - 2", f"{axis} + 2") for axis in SPACE})
     adjacent = around.join(leaders, cell).where("own_patch < patch").select("own_patch", "patch")

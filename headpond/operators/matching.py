@@ -19,12 +19,14 @@ from headpond.kernels.greedy import settle
 from headpond.operators.nearest import Proximity
 from headpond.operators.ranking import with_position
 from headpond.operators.salting import lookup
-from headpond.session import in_parallel, materialize, stage
+from headpond.session import in_parallel, materialize, stage, task_count
 
 FIRST_LIST_LENGTH = 16
 LIST_GROWTH = 8
 CROWD_POINTS = 12
 PAIRS_PER_PART = 2_000_000
+# Below this, another round costs more than one task takes to settle them all.
+FEWEST_PAIRS_PER_PART = 8_000
 
 _ORDER = ("distance_m", "shape", "site")
 # Cutting by place settles most pairs at once. Cutting by order gets through rivals that all share one place.
@@ -34,7 +36,7 @@ _CUTS = (("floor(x * 8)", "y", "site", "distance_m"), ("floor(x)", "floor(y)", *
 def _at_sites(points: DataFrame) -> DataFrame:
     """Each ``point`` with its ``site``, and whether that ``is_crowd``."""
     positions = points.groupBy("x", "y").agg(F.expr("min(point) AS first"), F.expr("count(*) AS points"))
-    placed = lookup(points, positions.where(f"points > {CROWD_POINTS}"), ["x", "y"], "point", "left")
+    placed = lookup(points, positions.where(f"points > {CROWD_POINTS}"), ["x", "y"], "left")
     return placed.selectExpr("point", "coalesce(first, point) AS site", "first IS NOT NULL AS is_crowd", "x", "y")
 
 
@@ -56,7 +58,7 @@ def _with_queues(pairs: DataFrame, free: DataFrame) -> DataFrame:
         lambda: with_position(crowded, ["site"], ["point"]),
     )
     ends = crowded.groupBy("site").agg(F.expr("min(point) AS first"), F.expr("max(point) AS last"))
-    queued = lookup(turns.join(queues, ["site", "position"], "left"), ends, ["site"], "shape")
+    queued = lookup(turns.join(queues, ["site", "position"], "left"), ends, ["site"])
     return single.union(queued.selectExpr("distance_m", "shape", "first", "coalesce(point, last)", "x", "y"))
 
 
@@ -84,7 +86,8 @@ def _greedy(pairs: DataFrame, free: DataFrame) -> DataFrame:
     """The matches that the greedy rule makes among the listed pairs."""
     matches = []
     for cut in cycle(_CUTS):
-        parts = max(1, math.ceil(pairs.count() / PAIRS_PER_PART))
+        count, tasks = pairs.count(), task_count(pairs.sparkSession)
+        parts = max(1, math.ceil(count / PAIRS_PER_PART), min(tasks, count // FEWEST_PAIRS_PER_PART))
         matches.append(_sure_matches(_with_queues(pairs, free), parts, cut))
         if parts == 1:
             break

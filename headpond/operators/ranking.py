@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headpond.operators.salting import lookup
 from headpond.session import materialize
 
 
@@ -40,15 +41,22 @@ def least_with_ties(rows: DataFrame, group: Sequence[str], value: str, small_gro
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group, the ``total`` number and the ``median`` of values from a bounded set, by their histogram."""
-    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr("count(*) AS times"))
-    ranked = histogram.selectExpr(
-        "*",
-        f"sum(times) OVER ({_window(group, [value])}) AS up_to",
-        f"sum(times) OVER (PARTITION BY {', '.join(group)}) AS total",
-    )
-    middle = ranked.where("2 * up_to >= total AND 2 * (up_to - times) <= total")
-    return middle.groupBy(*group, "total").agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
+    """Per group, the ``total`` number and the ``median`` of values from a bounded set.
+
+    A histogram of the values' whole parts finds the middle ones, and only the values in those are ordered.
+    """
+
+    def middle(histogram: DataFrame, order: str, before: str, total: str) -> DataFrame:
+        up_to = f"{before} + sum(times) OVER ({_window(group, [order])}) AS up_to"
+        ranked = histogram.selectExpr(*group, order, "times", up_to, f"{total} AS total")
+        return ranked.where("2 * up_to >= total AND 2 * (up_to - times) <= total")
+
+    whole_group, times = f"OVER (PARTITION BY {', '.join(group)})", F.expr("count(*) AS times")
+    values = rows.where(f"{value} IS NOT NULL").selectExpr(*group, value, f"floor({value}) AS whole")
+    coarse = middle(values.groupBy(*group, "whole").agg(times), "whole", "0", f"sum(times) {whole_group}")
+    central = lookup(values, coarse.selectExpr(*group, "whole", "up_to - times AS before", "total"), [*group, "whole"])
+    fine = middle(central.groupBy(*group, value, "before", "total").agg(times), value, f"min(before) {whole_group}", "total")
+    return fine.groupBy(*group, "total").agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
 
 def in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

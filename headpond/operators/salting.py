@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 
 from headpond.session import task_count
 
-LOOKUP_SALTS = 8
 ROWS_PER_PART = 128
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was aggregated by the same key, though one key may hold much of them.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which such an
-    aggregate does not. A salt on ``row_id`` splits each key and brings that shuffle, so it can split further.
+    Adaptive execution measures a join's partitions and splits just the hot ones, so nothing else is copied. But it
+    does so only if both sides come straight from a shuffle and no later step needs their partitioning. Joining on
+    a hash of the key as well brings that about.
     """
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {LOOKUP_SALTS})) AS _salt")
-    copied = summary.selectExpr("*", f"explode(sequence(0, {LOOKUP_SALTS - 1})) AS _salt")
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    rows, summary = (side.withColumn("_key_hash", F.hash(*on)) for side in (rows, summary))
+    return rows.join(summary, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str) -> DataFrame:
     """The inner join of two tables that may both have very many rows for one key. ``right`` is read twice.
 
     Adaptive execution splits a join by the bytes that go in, and misses a key that is small but yields
@@ -34,10 +33,10 @@ def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str,
     parts = f"least({4 * tasks}, ceil(count(*) / {ROWS_PER_PART})) AS _parts"
     crowds = right.groupBy(*on).agg(F.expr(parts)).where("_parts > 1")
 
-    def salted(rows: DataFrame, row_id: str, salt: str) -> DataFrame:
-        counted = lookup(rows, crowds, on, row_id, "left").fillna(1, "_parts")
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        counted = lookup(rows, crowds, on, "left").fillna(1, "_parts")
         return counted.selectExpr("* EXCEPT (_parts)", f"{salt} AS _salt").repartition(tasks, *on, "_salt")
 
-    dealt = salted(left, left_id, f"pmod(xxhash64({left_id}), _parts)")
-    copied = salted(right, right_id, "explode(sequence(0, _parts - 1))")
+    dealt = salted(left, f"pmod(xxhash64({left_id}), _parts)")
+    copied = salted(right, "explode(sequence(0, _parts - 1))")
     return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")

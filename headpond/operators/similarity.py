@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from headpond.operators.salting import lookup
+from headpond.operators.salting import lookup, pair_up
+from headpond.session import materialize
 
 MAX_EDITS = 2
 FEW_TEXTS = 32
@@ -15,8 +16,7 @@ SHORT_TEXT = 32
 
 def is_similar(text: str, other: str) -> str:
     """Whether two texts differ by at most two code points inserted, deleted or replaced. False for null."""
-    close_in_length = f"abs(length({text}) - length({other})) <= {MAX_EDITS}"
-    return f"coalesce({close_in_length} AND levenshtein({text}, {other}) <= {MAX_EDITS}, false)"
+    return f"coalesce(levenshtein({text}, {other}, {MAX_EDITS}) >= 0, false)"
 
 
 def _signatures(text: str) -> str:
@@ -43,9 +43,8 @@ def _signatures(text: str) -> str:
 def similar_texts(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     """Per group, each distinct ``text`` with every ``other_<text>`` similar to it, itself included."""
     texts = rows.where(f"{text} IS NOT NULL").select(*group, text).distinct()
-    counted = lookup(texts, texts.groupBy(*group).count(), group, text)
-    signed = counted.selectExpr(
-        *group, text, f"explode(if(count <= {FEW_TEXTS}, array(0L), {_signatures(text)})) AS signature"
-    )
-    candidates = signed.join(signed.withColumnRenamed(text, f"other_{text}").hint("merge"), [*group, "signature"])
+    counted = lookup(texts, texts.groupBy(*group).count(), group)
+    signatures = f"explode(if(count <= {FEW_TEXTS}, array(0L), {_signatures(text)})) AS signature"
+    signed = materialize(counted.selectExpr(*group, text, signatures))
+    candidates = pair_up(signed, signed.withColumnRenamed(text, f"other_{text}"), [*group, "signature"], text)
     return candidates.where(is_similar(text, f"other_{text}")).drop("signature").distinct()

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions.sql import strings
-from headpond.operators.nearest import Proximity
 from headpond.operators.salting import lookup
 from headpond.plans import layouts
+from headpond.plans.joins import waterbody_dam_proximity
 from headpond.plans.linking import CLEAN_PAIR_KEY, SITE_KEY
 from headpond.plans.stored_links import StoredLinks
 from headpond.session import in_parallel
@@ -57,12 +57,12 @@ def unlinked_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
     linked, unrestricted = in_parallel(
         spark,
         lambda: links.proximity.first_points(),
-        lambda: Proximity(links.layers.waterbodies, links.layers.dams, "wb_id", "dam_id").first_points(),
+        lambda: waterbody_dam_proximity(spark, data_dir).first_points(),
     )
     with_dams = links.dams.selectExpr("aoi_id", "true AS has_dams").distinct()
     unlinked = links.waterbodies.select("aoi_id", "wb_id").join(linked, ["aoi_id", "wb_id"], "left_anti")
-    explained = lookup(unlinked, with_dams, ["aoi_id"], "wb_id", "left")
-    return lookup(explained, unrestricted, ["wb_id"], "aoi_id", "left").selectExpr(
+    explained = lookup(unlinked, with_dams, ["aoi_id"], "left")
+    return lookup(explained, unrestricted, ["wb_id"], "left").selectExpr(
         "aoi_id",
         "wb_id",
         "if(has_dams, 'too_far', 'no_dam_in_area') AS reason",
@@ -77,7 +77,7 @@ def county_overwrite_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     dam_counties, first = in_parallel(spark, links.dam_counties, links.first_waterbody_counties)
     chosen = links.area_counties(first).selectExpr("aoi_id", "county_id AS chosen_county_id")
     # A dam has one row for each covering county, or one with null, so it can agree at most once.
-    return lookup(dam_counties, chosen, ["aoi_id"], "dam_id").groupBy("aoi_id", "chosen_county_id").agg(
+    return lookup(dam_counties, chosen, ["aoi_id"]).groupBy("aoi_id", "chosen_county_id").agg(
         F.expr("count(DISTINCT dam_id) AS dam_count"),
         F.expr("count(DISTINCT county_id) AS dam_county_count"),
         F.expr("count(DISTINCT dam_id) - count_if(county_id <=> chosen_county_id) AS misassigned_dams"),

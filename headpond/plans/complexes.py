@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS, TOTAL_BOUNDS
 from headpond.operators.components import with_component
-from headpond.operators.dissolve import dissolve
+from headpond.operators.dissolve import boundary, dissolve
 from headpond.operators.grouping import density_clusters, meeting_components
 from headpond.operators.salting import lookup
 from headpond.operators.spatial import point_boxes
@@ -21,31 +21,33 @@ CLUSTER_RADIUS_M = 2000.0
 CORE_NEIGHBOURS = 3
 
 
-def _in_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_complexes(shapes: DataFrame) -> DataFrame:
     """Each waterbody shape with its ``complex_id`` and that complex's ``member_count``."""
-    shapes = load_shapes(spark, data_dir, WATERBODIES)
     components = meeting_components(shapes, "wb_id")
     sizes = components.groupBy(F.expr("component AS complex_id")).agg(F.expr("count(*) + 1 AS member_count"))
     members = with_component(shapes, "wb_id", components, "complex_id")
-    return lookup(members, sizes, ["complex_id"], "wb_id", "left").fillna(1, "member_count")
+    return lookup(members, sizes, ["complex_id"], "left").fillna(1, "member_count")
 
 
 def connected_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waterbody's complex: all that touch or overlap it, directly or through others, named by the lowest id."""
-    return _in_complexes(spark, data_dir).select("wb_id", "complex_id", "member_count")
+    return in_complexes(load_shapes(spark, data_dir, WATERBODIES)).select("wb_id", "complex_id", "member_count")
 
 
 def dissolve_water_complexes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each complex's merged outline, and return its bounds and its area with no ground counted twice.
 
-    The outline of a very large complex is written in several tiles.
+    ``complex_outlines`` has the shoreline in numbered stretches, with the water on their left. For filling it
+    on a map, ``complex_areas`` has the same ground as polygons of a bounded size.
     """
-    is_plain = f"member_count = 1 AND size(rings) = 1 AND {geometry.is_star_shaped('rings[0]')}"
-    members = materialize(_in_complexes(spark, data_dir).selectExpr("*", f"{is_plain} AS is_plain"))
-    plain = members.where("is_plain").selectExpr("complex_id", "0L", "0L", "array(rings)")
-    outlines = dissolve(members.where("NOT is_plain"), "complex_id").union(plain)
-    measured = outlines.selectExpr("*", f"{geometry.polygons_area('polygons')} AS area")
-    written = write_parquet(measured, f"{output_folder(spark, out_dir)}/complex_outlines")
+    is_plain = f"member_count = 1 AND {geometry.is_simple('rings')} AS is_plain"
+    out_dir, shapes = output_folder(spark, out_dir), load_shapes(spark, data_dir, WATERBODIES)
+    members = materialize(in_complexes(shapes).selectExpr("*", is_plain))
+    plain = members.where("is_plain").selectExpr("complex_id", "0L", "0L", "NULL", geometry.as_polygons("rings[0]"))
+    tiles = dissolve(members.where("NOT is_plain"), "complex_id").union(plain)
+    measured = tiles.selectExpr("*", f"{geometry.polygons_area('polygons')} AS area")
+    written = write_parquet(measured, f"{out_dir}/complex_areas")
+    write_parquet(boundary(written, "complex_id"), f"{out_dir}/complex_outlines")
     sizes = written.groupBy("complex_id").agg(F.expr("sum(area) AS area"))
     complexes = (
         members.groupBy("complex_id", "member_count").agg(*map(F.expr, TOTAL_BOUNDS)).join(sizes, "complex_id", "left")
@@ -60,7 +62,7 @@ def dam_clusters(
     dams = materialize(density_clusters(scan_dams(spark, data_dir), "dam_id", radius_m, min_neighbours))
     clustered = dams.where("cluster_id IS NOT NULL")
     boxes = point_boxes(clustered).groupBy("cluster_id").agg(*map(F.expr, TOTAL_BOUNDS))
-    placed = lookup(clustered, boxes, ["cluster_id"], "dam_id").unionByName(
+    placed = lookup(clustered, boxes, ["cluster_id"]).unionByName(
         dams.where("cluster_id IS NULL"), allowMissingColumns=True
     )
     return placed.selectExpr("dam_id", "role AS dam_role", "cluster_id", *BOUNDS)

@@ -61,7 +61,7 @@ def nearest_dam_whole_layer(spark: SparkSession, data_dir: str, max_distance_m:
     """Each waterbody's nearest dams in reach. A link is mutual if no other waterbody is closer to that dam."""
     proximity = waterbody_dam_proximity(spark, data_dir, max_distance_m)
     closest = proximity.first_shapes().selectExpr("dam_id", "distance_m AS closest_m")
-    links = lookup(proximity.nearest_points(), closest, ["dam_id"], "wb_id")
+    links = lookup(proximity.nearest_points(), closest, ["dam_id"])
     return links.selectExpr("wb_id", "dam_id", "distance_m", "distance_m <= closest_m AS is_mutual")
 
 

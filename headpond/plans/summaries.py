@@ -13,6 +13,7 @@ from headpond.operators.coverage import covered_share
 from headpond.operators.nearest import Proximity
 from headpond.operators.ranking import exact_median, first_rows
 from headpond.operators.spatial import covering, meeting
+from headpond.plans.complexes import in_complexes
 from headpond.plans.joins import waterbody_dam_proximity
 from headpond.session import in_parallel, materialize
 from headpond.sources.layers import load_shapes, scan_dams, scan_shapes
@@ -215,10 +216,10 @@ def water_density_grid(
 
 
 def approx_water_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the share of each county that lies under water, with overlapping waterbodies counted once."""
+    """The share of each county that lies under water, to nine decimals, with overlapping waterbodies counted once."""
     waterbodies, counties = in_parallel(
         spark,
-        lambda: load_shapes(spark, data_dir, WATERBODIES),
+        lambda: materialize(in_complexes(load_shapes(spark, data_dir, WATERBODIES))),
         lambda: load_shapes(spark, data_dir, COUNTIES, "geoid"),
     )
     shares = counties.join(covered_share(counties, waterbodies, "county_id", "wb_id"), "county_id", "left")
