@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from headpond.functions.geometry import BOUNDS, rounded_degrees
 from headpond.functions.projection import WGS84
-from headpond.functions.sql import strings
-from headpond.operators.areas import build_areas
 from headpond.operators.grid import box_join
-from headpond.operators.spatial import CELL_DEGREES, OVERLAPS_REGION, REGION_BOUNDS
+from headpond.operators.spatial import CELL_DEGREES, OVERLAPS_REGION, REGION_BOUNDS, point_boxes
 from headpond.session import in_parallel, materialize
-from headpond.sources.layers import load_areas, scan_requests, scan_shapes
+from headpond.sources.layers import load_areas, scan_dams, scan_shapes
 from headpond.sources.responses import RECORD_CAP
-from headpond.sources.tables import LAYERS, WATERBODIES
+from headpond.sources.tables import DAMS, LAYERS, WATERBODIES, id_column
 
 RECORD_CAPS = (RECORD_CAP, 200)
 MAX_SPLITS = 12
@@ -84,17 +82,33 @@ def plan_tiles(envelopes: DataFrame, boxes: DataFrame, key: Sequence[str], caps:
         .fillna(0, "feature_count")
         .selectExpr("*", f"explode(array({', '.join(map(str, caps))})) AS record_cap")
         .where(f"parent_count >= record_cap AND NOT (feature_count >= record_cap AND {can_split})")
-        .selectExpr("aoi_id", "record_cap", "tile_path", "feature_count", *rounded_degrees(*BOUNDS))
+        .select("aoi_id", "record_cap", "tile_path", "feature_count", *BOUNDS)
     )
 
 
 def service_queries(spark: SparkSession, data_dir: str, record_cap: int = RECORD_CAP) -> DataFrame:
-    """The query string that asks a feature service for all that meets a valid request's envelope, per layer."""
-    envelope = f"to_json(struct({', '.join(BOUNDS)}, struct({WGS84} AS wkid) AS spatialReference))"
+    """The query strings that fetch all that meets each valid request's envelope: one per layer, tile and page.
+
+    Tiles are planned from the stored layers, so that each stays under the cap. Only a pile that no tile can split
+    takes more than one page.
+    """
+    envelopes = load_areas(spark, data_dir).drop("rings")
+    tile = f"to_json(struct({', '.join(BOUNDS)}, struct({WGS84} AS wkid) AS spatialReference))"
     fixed = urlencode({**QUERY_PARAMETERS, "resultRecordCount": record_cap})
-    return build_areas(scan_requests(spark, data_dir)).selectExpr(
-        "aoi_id", f"explode({strings(LAYERS)}) AS layer_name", f"'{fixed}&geometry=' || url_encode({envelope}) AS query"
-    )
+
+    def queries(layer: str) -> DataFrame:
+        boxes = point_boxes(scan_dams(spark, data_dir)) if layer == DAMS else scan_shapes(spark, data_dir, layer)
+        key = id_column(layer)
+        tiles = plan_tiles(envelopes, materialize(boxes.select(key, *BOUNDS)), [key], [record_cap])
+        return tiles.selectExpr("*", f"explode(sequence(0, feature_count div {record_cap})) AS page").selectExpr(
+            "aoi_id",
+            f"'{layer}' AS layer_name",
+            "tile_path",
+            "page",
+            f"'{fixed}&resultOffset=' || (page * {record_cap}) || '&geometry=' || url_encode({tile}) AS query",
+        )
+
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(queries, layer) for layer in LAYERS)))
 
 
 def fetch_tile_plan(spark: SparkSession, data_dir: str, record_caps: Sequence[int] = RECORD_CAPS) -> DataFrame:
@@ -104,4 +118,5 @@ def fetch_tile_plan(spark: SparkSession, data_dir: str, record_caps: Sequence[in
         lambda: load_areas(spark, data_dir).drop("rings"),
         lambda: materialize(scan_shapes(spark, data_dir, WATERBODIES).drop("rings")),
     )
-    return plan_tiles(envelopes, boxes, ["wb_id"], record_caps)
+    tiles = plan_tiles(envelopes, boxes, ["wb_id"], record_caps)
+    return tiles.selectExpr("aoi_id", "record_cap", "tile_path", "feature_count", *rounded_degrees(*BOUNDS))
