@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions.geometry import BOUNDS
-from headpond.session import materialize, output_folder
+from headpond.session import in_parallel, materialize, output_folder
 from headpond.sources import responses
-from headpond.sources.snapshots import Snapshots
+from headpond.sources.buckets import BucketedTable
+from headpond.sources.sinks import write_parquet
 from headpond.sources.tables import read_spread, split_by_time
 
 LOAD_CUTOFFS = (datetime(2025, 2, 15, tzinfo=UTC),)
@@ -30,33 +31,44 @@ def _latest(versions: DataFrame, group: Sequence[str], sightings: str) -> DataFr
     return merged.selectExpr(*_KEY, "last.*", "first_seen", "sightings")
 
 
-def merge_replies(store: Snapshots, replies: DataFrame) -> None:
-    """Merge a load of replies into the store as a new version.
-
-    The store lists the replies that it holds, so loads may repeat or come in any order. Features without
-    an object id cannot be merged and go to its ``quarantine`` table.
-    """
-    has_content = store.version() > 0
-    fresh = replies.dropDuplicates(["response_id"])
-    if has_content:
-        fresh = fresh.join(store.read("replies"), "response_id", "left_anti")
-    features = materialize(responses.feature_table(responses.kept_features(responses.with_status(fresh))))
-    identified = features.where("object_id IS NOT NULL").selectExpr("*", "fetched_at AS first_seen")
-    tables = {
-        "features": _latest(identified, [*_KEY, "response_id"], "1L"),
-        "replies": fresh.select("response_id"),
-        "quarantine": features.where("object_id IS NULL"),
-    }
-    if has_content:
-        tables = {name: rows.unionByName(store.read(name)) for name, rows in tables.items()}
-    store.commit(**tables | {"features": _latest(tables["features"], _KEY, "sum(sightings)")})
+class FeatureStore:
+    """The ``features``, and for each load the ``replies`` that it brought and its ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.table = BucketedTable(spark, f"{path}/features", _KEY)
+
+    def loads(self, table: str) -> list[str]:
+        """The parts of ``replies`` or ``quarantine`` that belong to finished loads."""
+        return [f"{self.path}/{table}/load={load + 1}" for load in range(self.table.version())]
+
+    def merge(self, replies: DataFrame) -> DataFrame:
+        """Merge a load of replies, and return all stored features. Buckets without a new sighting are left alone.
+
+        The store lists the replies that it holds, so loads may repeat or come in any order. Features without
+        an object id cannot be merged and go to quarantine.
+        """
+        held = self.spark.read.schema("response_id bigint").parquet(*self.loads("replies"))
+        fresh = replies.dropDuplicates(["response_id"]).join(held, "response_id", "left_anti")
+        features = materialize(responses.feature_table(responses.kept_features(responses.with_status(fresh))))
+        identified = features.where("object_id IS NOT NULL").selectExpr("*", "fetched_at AS first_seen")
+        load = f"load={self.table.version() + 1}"
+        sighted, *_ = in_parallel(
+            self.spark,
+            lambda: materialize(_latest(identified, [*_KEY, "response_id"], "1L")),
+            lambda: write_parquet(fresh.select("response_id"), f"{self.path}/replies/{load}"),
+            lambda: write_parquet(features.where("object_id IS NULL"), f"{self.path}/quarantine/{load}"),
+        )
+        self.table.update(sighted, lambda stored: _latest(stored.union(sighted), _KEY, "sum(sightings)"))
+        return self.table.read(sighted.schema)
 
 
 def feature_store_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Merge all replies into the store, in loads cut by ``fetched_at``, and list its features."""
-    store = Snapshots(spark, f"{output_folder(spark, out_dir)}/feature_store")
+    store = FeatureStore(spark, f"{output_folder(spark, out_dir)}/feature_store")
     for load in split_by_time(read_spread(spark, data_dir, "feature_responses"), "fetched_at", cutoffs):
-        merge_replies(store, load)
-    return store.read("features").select(*_KEY, "response_id", "feature_no", "first_seen", "sightings", *BOUNDS)
+        features = store.merge(load)
+    return features.select(*_KEY, "response_id", "feature_no", "first_seen", "sightings", *BOUNDS)

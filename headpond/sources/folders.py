@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -27,6 +29,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and the root that Spark would give it."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the state of a file or folder, which changes when it is replaced or files in it come or go."""
+    storage, location = _locate(spark, path)
+    content, changed_at = storage.getContentSummary(location), storage.getFileStatus(location).getModificationTime()
+    state = f"{qualified(spark, path)} {content.getLength()} {content.getFileCount()} {changed_at}"
+    return hashlib.sha256(state.encode()).hexdigest()[:16]
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete. Fails if another writer already has."""
     storage, location = _locate(spark, f"{folder}/{COMMIT_MARKER}")

@@ -5,11 +5,14 @@ Each writer replaces the one table that it is given, so running a job again leav
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from headpond.sources import folders
+
 # RFC 4180 quoting with nothing trimmed: quotes, backslashes, line breaks and outer spaces all survive.
 _CSV_OPTIONS = {
     "header": "true",
@@ -29,9 +32,13 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     _replacing(rows, partition_by).options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read by position, without guessing types. Empty text comes back as null."""
-    return spark.read.schema(schema).options(multiLine="true", **_CSV_OPTIONS).csv(paths)
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, keep_empty: bool = False
+) -> DataFrame:
+    """Read by position, without guessing types. Empty text comes back as null, unless ``keep_empty`` is set."""
+    # Empty text is written in quotes and null as nothing. The reader tells them apart once null has a name.
+    null = {"nullValue": uuid.uuid4().hex} if keep_empty else {}
+    return spark.read.schema(schema).options(multiLine="true", **_CSV_OPTIONS, **null).csv(paths)
 
 
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -42,3 +49,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write a table and return it as read back, so that later steps do not compute it again."""
     _replacing(rows, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Some columns of a table, which is empty if it has not been written yet."""
+    return spark.read.schema(schema).parquet(*([path] if folders.exists(spark, path) else []))

@@ -14,6 +14,7 @@ from headpond.functions.sql import MICROS_PER_SECOND, named, utc_day
 from headpond.operators.ranking import first_row
 from headpond.session import materialize
 from headpond.sources import responses
+from headpond.sources.buckets import BucketedTable
 from headpond.sources.responses import IS_GOOD, IS_KEPT, RESPONSE_COLUMNS
 from headpond.sources.tables import LAYERS, read_stream
 from headpond.streaming.runner import StreamFolder
@@ -55,7 +56,8 @@ def stream_fetch_status(
 ) -> DataFrame:
     """Track each request's current replies, and whether it has 'failed', is 'waiting' or is 'ready' to link.
 
-    A micro-batch writes only the requests that it changed; a request's row is that of its latest batch.
+    The table ``status`` has one row per request. A micro-batch rewrites only the buckets of the requests that it
+    changed, and appends their new rows to ``changes``.
     """
     arriving = read_stream(spark, data_dir, "feature_responses", files_per_batch).where(
         F.col("layer_name").isin(*LAYERS)
@@ -75,9 +77,14 @@ def stream_fetch_status(
         "last_fetched_at",
     )
     folder = StreamFolder(spark, out_dir, "fetch_status")
-    folder.drain(statuses, lambda changed: {"status": changed}, mode="update")
-    written = folder.read("status", f"{statuses.schema.toNullable().toDDL()}, batch bigint")
-    return first_row(written, ["aoi_id"], ["batch DESC"]).drop("batch")
+    table = BucketedTable(spark, f"{folder.path}/status", ["aoi_id"])
+
+    def record(changed: DataFrame) -> dict[str, DataFrame]:
+        table.update(changed, lambda stored: stored.join(changed, "aoi_id", "left_anti").union(changed))
+        return {"changes": changed}
+
+    folder.drain(statuses, record, mode="update")
+    return table.read(statuses.schema).drop("bucket")
 
 
 def stream_overdue_fetches(

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from headpond.session import in_parallel, materialize, output_folder
-from headpond.sources import folders
-from headpond.sources.sinks import write_parquet
+from headpond.sources.sinks import read_parquet, write_parquet
 
 
 class StreamFolder:
@@ -41,6 +40,4 @@ class StreamFolder:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """Some columns of a table, which is empty if nothing has arrived yet."""
-        path = f"{self.path}/{table}"
-        rows = self.spark.read.schema(schema).parquet(*([path] if folders.exists(self.spark, path) else []))
-        return rows.select(*StructType.fromDDL(schema).names)
+        return read_parquet(self.spark, f"{self.path}/{table}", schema).select(*StructType.fromDDL(schema).names)
