@@ -1,86 +1,45 @@
-"""Mend single rings, as SQL expressions. A *mended* ring is ``struct<ring, fixes>``, with the steps taken."""
+"""Bring a waterbody's listed rings into degrees, as SQL expressions, and say which of them cannot be.
 
-from __future__ import annotations
-
-import math
-from collections.abc import Sequence
+A survey grid is the row's ``false_easting``, ``false_northing``, ``metres_per_lon`` and ``metres_per_lat``.
+"""
 
-from headpond.functions import geometry, projection
-from headpond.functions.geometry import MIDDLE
-from headpond.functions.sql import double, let, strings
-
-# A flat ring is widened by this much, about half a metre, on every side.
-SLIVER_DEGREES = 5e-6
-FLAT_DEGREES = 1e-10
-NEIGHBOURHOOD_DEGREES = 0.5
+from __future__ import annotations
 
-_IN_RANGE = f"v -> {geometry.in_range('v.x', 'v.y')}"
+from headpond.functions import geometry
+from headpond.functions.sql import let
 
+GRID_COLUMNS = ("false_easting", "false_northing", "metres_per_lon", "metres_per_lat")
+# No longitude is written with a greater number, in any convention.
+MOST_DEGREES = 360
 
-def _mended(ring: str, fixes: str) -> str:
-    return f"named_struct('ring', {ring}, 'fixes', {fixes})"
+_IS_KNOWN = " AND ".join(
+    [*(f"abs({name}) < double('inf')" for name in GRID_COLUMNS), "metres_per_lon > 0", "metres_per_lat > 0"]
+)
 
 
 def is_in_metres(listed_ring: str) -> str:
-    """Whether a listed ring has three or more vertices, all finite and none of them in range."""
-    x, y = "get(pair, 0)", "get(pair, 1)"
-    is_metres = f"abs({x} + {y}) < double('inf') AND NOT {geometry.in_range(x, y)}"
-    return f"coalesce(size({listed_ring}) >= 3 AND forall({listed_ring}, pair -> {is_metres}), false)"
-
-
-def without_strays(listed_ring: str) -> str:
-    """A listed ring, mended by dropping the vertices that are not in range."""
-    fixes = f"array(if(forall(raw, {_IN_RANGE}), NULL, 'dropped_vertices'))"
-    return let(
-        "raw", geometry.to_ring(f"coalesce({listed_ring}, array())"), _mended(f"filter(raw, {_IN_RANGE})", fixes)
-    )
+    """Whether a listed ring has vertices, all of them finite and too large for degrees."""
+    x, y = "abs(get(pair, 0))", "abs(get(pair, 1))"
+    is_metres = f"{x} < double('inf') AND {y} < double('inf') AND greatest({x}, {y}) > {MOST_DEGREES}"
+    return f"coalesce(size({listed_ring}) > 0 AND forall({listed_ring}, pair -> {is_metres}), false)"
 
 
-def placed(metres: str, readings: Sequence[str]) -> str:
-    """The mended rings of a shape in metres whose neighbours have the row's bounds; none if those are null.
-
-    The first of its ``readings`` in degrees that lands near them is taken. Failing that, the system is
-    unknown, and the outline is drawn at its true size in their middle.
-    """
-    slack = double(NEIGHBOURHOOD_DEGREES)
-    is_near = f"v.x BETWEEN xmin - {slack} AND xmax + {slack} AND v.y BETWEEN ymin - {slack} AND ymax + {slack}"
-    rise = double(math.degrees(1 / projection.MEAN_RADIUS_M))
-    moved = f"""transform({metres}, ring -> transform(ring, v -> named_struct(
-        'x', {MIDDLE[0]} + (v.x - {metres}[0][0].x) * {rise} / cos(radians({MIDDLE[1]})),
-        'y', {MIDDLE[1]} + (v.y - {metres}[0][0].y) * {rise})))"""
-    choices = " ".join(
-        f"""WHEN forall(flatten({shape}), v -> {is_near} AND {geometry.in_range('v.x', 'v.y')})
-            THEN transform({shape}, ring -> {_mended('ring', strings([fix]))})"""
-        for shape, fix in (*((reading, "reprojected") for reading in readings), (moved, "relocated"))
-    )
-    return f"CASE {choices} ELSE array() END"
-
-
-def _sliver(ring: str) -> str:
-    """A thin rectangle around a ring whose vertices all lie on one line; null for any other ring."""
-    length = "hypot(ends[1].x - ends[0].x, ends[1].y - ends[0].y)"
-    off_line = geometry.turn("ends[0].x", "ends[0].y", "ends[1].x", "ends[1].y", "v.x", "v.y")
-    is_flat = f"forall({ring}, v -> abs({off_line}) <= {double(FLAT_DEGREES)} * {length})"
-    heading = "atan2(ends[1].y - ends[0].y, ends[1].x - ends[0].x) + pi() * (0.75D + k / 2)"
-    reach = f"sqrt(2) * {double(SLIVER_DEGREES)}"
-    corner = f"""named_struct('x', ends[int(k div 2)].x + {reach} * cos({heading}),
-                              'y', ends[int(k div 2)].y + {reach} * sin({heading}))"""
-    rectangle = f"if({is_flat}, transform(sequence(0, 3), k -> {corner}), NULL)"
-    return let("ends", f"array(array_min({ring}), array_max({ring}))", rectangle)
-
-
-def tidied(mended: str) -> str:
-    """A mended ring of three or more vertices without repeats in a row, or widened if it is flat."""
-    ring = f"{mended}.ring"
-    without_repeats = f"filter({ring}, (v, i) -> v != {ring}[(i + 1) % size({ring})])"
-    fixes = f"""{mended}.fixes || array(
-        if(sliver IS NOT NULL, 'widened', NULL),
-        if({geometry.is_unclosed(ring)}, 'closed', NULL),
-        if({geometry.stutters(ring)}, 'deduplicated', NULL))"""
-    return let("sliver", _sliver(ring), _mended(f"coalesce(sliver, {without_repeats})", fixes))
+def placed(listed_ring: str) -> str:
+    """``struct<ring, was_in_metres, problem>``: the ring in degrees, which can be used unless there is a problem."""
+    from_grid = """array((pair[0] - false_easting) / metres_per_lon, (pair[1] - false_northing) / metres_per_lat)"""
+    in_degrees = f"if(in_metres AND {_IS_KNOWN}, transform({listed_ring}, pair -> {from_grid}), {listed_ring})"
+    outcome = f"""named_struct('ring', {geometry.to_ring('degrees')}, 'was_in_metres', in_metres, 'problem', CASE
+        WHEN {geometry.is_usable('degrees')} THEN NULL
+        WHEN coalesce(array_size(degrees), 0) < 3 THEN 'too_few_vertices'
+        WHEN NOT in_metres THEN 'bad_vertex'
+        WHEN {_IS_KNOWN} THEN 'off_the_globe' ELSE 'unknown_grid' END)"""
+    return let("in_metres", is_in_metres(listed_ring), let("degrees", in_degrees, outcome))
 
 
 def same_vertices(rings: str, others: str) -> str:
     """Whether two shapes have the same rings, in whatever order and direction."""
-    own, other = (f"sort_array(transform({shape}, ring -> sort_array(ring)))" for shape in (rings, others))
+    own, other = (
+        f"sort_array(transform({shape}, loop -> sort_array({geometry.without_repeats('loop')})))"
+        for shape in (rings, others)
+    )
     return f"{own} = {other}"

@@ -32,7 +32,13 @@ def shape_wkt(shape: str) -> str:
         ELSE {_listing('GEOMETRYCOLLECTION ', members)} END"""
 
 
-def polygons_wkt(polygons: str) -> str:
-    """An array of polygons, each a shell followed by its holes."""
+def parts_wkt(polygons: str, lines: str, points: str) -> str:
+    """The polygons, each a shell followed by its holes; else the lines; else the points; else null."""
     polygon = _listing("", f"transform(loops, ring -> {_closed_path('ring')})")
-    return _listing("MULTIPOLYGON ", f"transform({polygons}, loops -> {polygon})")
+    kinds = (
+        ("MULTIPOLYGON ", polygons, f"loops -> {polygon}"),
+        ("MULTILINESTRING ", lines, f"line -> {_path('line')}"),
+        ("MULTIPOINT ", points, f"dot -> {_path('array(dot)')}"),
+    )
+    cases = (f"WHEN size({parts}) > 0 THEN {_listing(tag, f'transform({parts}, {text})')}" for tag, parts, text in kinds)
+    return f"CASE {' '.join(cases)} END"

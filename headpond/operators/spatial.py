@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
@@ -59,6 +60,28 @@ def meeting(
     return pairs.drop("outline", *REGION_BOUNDS)
 
 
+def roughly_within(features: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Features that include all whose bounds overlap one of ``boxes``, selected without a shuffle.
+
+    The boxes become a bitmap of the cells that a feature could start in. It has a bit for each cell on the globe at
+    most, half a megabyte, and is broadcast. A feature wider than a cell always passes.
+    """
+
+    def cell(coordinate: str) -> str:
+        return f"floor(greatest(-180, least(180, {coordinate})) / {CELL_DEGREES}D)"
+
+    spans = boxes.selectExpr(
+        f"{cell('xmin')} - 1 AS first",
+        f"{cell('xmax')} AS last",
+        f"explode(sequence({cell('ymin')} - 1, {cell('ymax')})) AS _row",
+    ).selectExpr("*", "explode(sequence(first >> 6, last >> 6)) AS _word")
+    bits = "(-1L << int(greatest(0, first - 64 * _word))) & (-1L >>> int(greatest(0, 64 * _word + 63 - last)))"
+    bitmap = spans.groupBy("_row", "_word").agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = features.join(F.broadcast(bitmap), F.expr(f"_row = {cell('ymin')} AND _word = ({cell('xmin')} >> 6)"), "left")
+    is_wide = f"greatest({cell('xmax')} - {cell('xmin')}, {cell('ymax')} - {cell('ymin')}) > 1"
+    return marked.where(f"{is_wide} OR bit_get(_bits, int({cell('xmin')} & 63)) = 1").drop(*bitmap.columns)
+
+
 def with_own_region(features: DataFrame, regions: DataFrame, region_id: str) -> DataFrame:
     """As ``box_join``, for features that already name their one region and so need no grid."""
     outlined = regions.selectExpr(

@@ -19,8 +19,9 @@ from headpond.plans.layouts import Layout
 from headpond.plans.stored_links import StoredLinks
 from headpond.session import in_parallel, materialize, output_folder
 from headpond.sources import responses
+from headpond.sources.geoparquet import write_layer
 from headpond.sources.layers import scan_requests
-from headpond.sources.sinks import read_csv, write_csv, write_json, write_parquet
+from headpond.sources.sinks import read_csv, write_csv, write_json
 
 
 def _export(table: DataFrame, layout: Layout, out_dir: str | None) -> DataFrame:
@@ -133,13 +134,13 @@ def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def layer_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the two map layers as Parquet, and list what each holds per request as read back."""
+    """Write the two map layers as GeoParquet, and list what each holds per request as read back."""
     out_dir = output_folder(spark, out_dir)
     links = StoredLinks.read(spark, data_dir)
     waterbodies, dams = in_parallel(
         spark,
-        lambda: write_parquet(links.waterbody_layer(), f"{out_dir}/{layouts.WATERBODY_LAYER}"),
-        lambda: write_parquet(links.dam_layer(), f"{out_dir}/{layouts.DAM_LAYER}"),
+        lambda: write_layer(links.waterbody_layer(), f"{out_dir}/{layouts.WATERBODY_LAYER}"),
+        lambda: write_layer(links.dam_layer(), f"{out_dir}/{layouts.DAM_LAYER}"),
     )
     features = waterbodies.selectExpr(
         "aoi_id", f"'{layouts.WATERBODY_LAYER}' AS layer_name", "wb_id AS source_id", "srid", *BOUNDS

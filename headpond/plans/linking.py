@@ -20,6 +20,7 @@ from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
 from headpond.operators.ranking import first_row
 from headpond.operators.salting import lookup
 from headpond.operators.spatial import covering, meeting
+from headpond.operators.validity import parts_wkb, point_wkb, with_parts
 from headpond.plans.layouts import (
     CLEAN_PAIRS,
     DAM_EXPORT,
@@ -108,7 +109,7 @@ class AreaLinks(ABC):
     def proximity(self) -> Proximity:
         waterbodies, dams = in_parallel(self.spark, lambda: self.waterbodies, lambda: self.dams)
         # An area without waterbodies has no zone, and its dams are never measured.
-        zoned = lookup(dams, link_zones(waterbodies), ["aoi_id"], self.dam_id, "left").fillna(WEB_MERCATOR, "srid")
+        zoned = lookup(dams, link_zones(waterbodies), ["aoi_id"], "left").fillna(WEB_MERCATOR, "srid")
         return Proximity(waterbodies, zoned, self.wb_id, self.dam_id, self.max_distance_m, scope=["aoi_id"])
 
     @computed_once
@@ -214,21 +215,24 @@ class AreaLinks(ABC):
             f"if(chosen IS NULL, {name}, chosen.{name}) AS {name}" if name.startswith("county_") else name
             for name in VIABILITY.columns
         ]
-        return lookup(draft, chosen, ["aoi_id"], self.dam_id, "left").selectExpr(
+        return lookup(draft, chosen, ["aoi_id"], "left").selectExpr(
             "aoi_id", self.dam_id, self.county_id, self.wb_id, *columns
         )
 
-    def waterbody_layer(self) -> DataFrame:
-        return self.waterbody_counties.selectExpr(
+    def waterbody_layer(self, keep_contacts: bool = True) -> DataFrame:
+        """The clipped waterbodies with their counties, as valid WKB. See :func:`with_parts` for ``keep_contacts``."""
+        return with_parts(self.waterbody_counties, keep_contacts).withColumn("geometry", parts_wkb()).selectExpr(
             "aoi_id",
             self.wb_id,
             self.county_id,
             self.all_attributes("waterbody"),
             self.all_attributes("county"),
             f"{projection.WGS84} AS srid",
-            f"{wkt.shape_wkt('rings')} AS geometry",
+            "geometry",
+            "CASE WHEN size(polygons) > 0 THEN 2 WHEN size(lines) > 0 THEN 1 ELSE 0 END AS dimension",
+            f"{geometry.polygons_area('polygons')} AS covered_size",
             *BOUNDS,
         )
 
     def dam_layer(self) -> DataFrame:
-        return self.dam_table().selectExpr("*", f"{projection.WGS84} AS srid")
+        return self.dam_table().withColumns({"geometry": point_wkb(), "srid": F.lit(projection.WGS84)})

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.functions import geometry, projection, repair, wkt
-from headpond.functions.geometry import BOUNDS, MIDDLE
+from headpond.functions import geometry, repair, wkt
+from headpond.functions.geometry import BOUNDS
 from headpond.functions.sql import named, once
-from headpond.kernels.utm import WEB_MERCATOR
-from headpond.operators.dissolve import united
 from headpond.operators.shapes import self_crossing, to_shapes
-from headpond.session import materialize, output_folder
+from headpond.operators.validity import PARTS, with_parts
+from headpond.session import in_parallel, materialize, output_folder
 from headpond.sources.layers import read_polygon_layers
 from headpond.sources.sinks import write_parquet
-from headpond.sources.tables import WATERBODIES, read_spread
+from headpond.sources.tables import WATERBODIES, read_spread, read_table
 
 
 def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each waterbody's and county's rings and their faults; rows without a shape go to quarantine."""
     listed = read_polygon_layers(spark, data_dir)
-    shapeless = listed.where(f"NOT coalesce(exists(rings, listed -> {geometry.is_usable('listed')}), false)")
+    shapeless = listed.where(f"NOT {geometry.has_shape('rings')}")
     write_parquet(shapeless, f"{output_folder(spark, out_dir)}/quarantine/shapes")
 
     key = ["layer_name", "feature_id"]
@@ -40,72 +39,76 @@ def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _in_degrees(waterbodies: DataFrame) -> DataFrame:
-    """Replace ``rings`` by their number, ``listed_rings``, and by mended rings in degrees, ``converted``.
+def placed_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waterbody with the ``rings`` of its ground: the usable ones, and those that its survey grid converts.
 
-    Only the few rows with a ring in metres are joined to the bounds of their basin.
+    ``was_in_metres`` says that one was converted. ``lost`` lists the other rings, each with its number and problem.
+    Only the few rows with a ring in metres are joined to the grids.
     """
-    is_in_metres = repair.is_in_metres("listed")
-    rows = waterbodies.selectExpr("* EXCEPT (rings)", "coalesce(rings, array()) AS rings").selectExpr(
-        "* EXCEPT (rings)",
-        "size(rings) AS listed_rings",
-        f"transform(rings, listed -> {repair.without_strays('listed')}) AS converted",
-        once(metres=f"transform(filter(rings, listed -> {is_in_metres}), listed -> {geometry.to_ring('listed')})"),
-    )
-    plain = rows.where("size(metres) = 0").drop("metres")
-    # Quartiles, because a single misfiled waterbody would stretch a basin's bounds across the globe.
-    quartiles = {side: f"percentile_approx({side}, {0.25 if side.endswith('min') else 0.75})" for side in BOUNDS}
-    basins = to_shapes(waterbodies).groupBy("huc8").agg(*map(F.expr, named(quartiles)))
-    systems = {"as_local": f"coalesce({projection.zone(*MIDDLE)}, {WEB_MERCATOR})", "as_mercator": str(WEB_MERCATOR)}
-    placed = (
-        rows.where("size(metres) > 0")
-        .join(basins, "huc8", "left")
-        .withColumns({name: projection.unprojected("metres", srid) for name, srid in systems.items()})
-        .withColumn("converted", F.expr(f"converted || {repair.placed('metres', list(systems))}"))
+    rows, grids = read_spread(spark, data_dir, WATERBODIES), read_table(spark, data_dir, "waterbody_grids")
+    needs_grid = f"coalesce(exists(rings, listed -> {repair.is_in_metres('listed')}), false)"
+    surveyed = rows.where(needs_grid).join(grids.select("wb_id", *repair.GRID_COLUMNS), "wb_id", "left")
+    numbered = "transform(placed, (part, i) -> struct(i AS ring_no, part.problem AS reason, rings[i] AS ring))"
+    return materialize(
+        surveyed.unionByName(rows.where(f"NOT {needs_grid}"), allowMissingColumns=True)
+        .selectExpr("*", once(placed=f"transform(coalesce(rings, array()), listed -> {repair.placed('listed')})"))
+        .selectExpr(
+            f"* EXCEPT (rings, placed, {', '.join(repair.GRID_COLUMNS)})",
+            f"filter({numbered}, part -> part.reason IS NOT NULL) AS lost",
+            "exists(placed, part -> part.was_in_metres AND part.problem IS NULL) AS was_in_metres",
+            "filter(placed, part -> part.problem IS NULL).ring AS rings",
+        )
     )
-    return plain.union(placed.select(*plain.columns))
+
+
+def lost_rings(placed: DataFrame) -> DataFrame:
+    """The rings that :func:`placed_waterbodies` could not use, as they came, with the reason."""
+    return placed.selectExpr("wb_id", "inline(lost)")
 
 
 def repair_invalid_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every waterbody as a valid multipolygon, and return what had to be done to it.
+    """Write every waterbody with valid geometry, and return what had to be done to it.
 
-    ``status`` is 'valid', 'repaired', 'approximate' (a ring was relocated) or 'unrepairable' (no ring is left,
-    and the geometry is null). ``repairs`` lists the steps taken, separated by commas:
+    ``out_dir`` gets a ``waterbodies`` table that the other jobs can read, with the same ground as well-known text
+    too. No position is guessed: a ring that cannot be placed goes to ``quarantine/rings``, with the reason.
+
+    ``status`` is 'valid', 'repaired' or 'unrepairable' (no ring is left, and the geometry is null). ``repairs``
+    lists the steps taken, separated by commas:
 
-    * ``reprojected``: a ring in metres fell among its basin's waterbodies when read as UTM or Web Mercator;
-    * ``relocated``: it did not, so it is drawn in the middle of its basin, true in form but not in place;
-    * ``dropped_vertices``, ``dropped_ring``: stray vertices went, or a ring with fewer than three;
     * ``closed``, ``deduplicated``: a ring did not end at its start, or repeated a vertex at once;
-    * ``widened``: a flat ring became a sliver a metre wide, so that it stays on the map;
-    * ``untangled``: a ring that crossed or retraced itself became simple polygons over the same ground;
-    * ``merged_rings``: overlapping rings were united. As everywhere in this library, holes count as filled.
+    * ``dropped_ring``: a ring went to quarantine;
+    * ``flattened``: the rings have no area, so the geometry is their lines, or else their points;
+    * ``merged_rings``: overlapping rings were united. As everywhere in this library, holes count as filled;
+    * ``reprojected``: a ring in metres was converted by the waterbody's survey grid;
+    * ``untangled``: a ring that crossed or retraced itself became simple polygons over the same ground.
     """
-    mended = f"transform(filter(converted, part -> size(part.ring) >= 3), part -> {repair.tidied('part')})"
-    is_simple = f"size(mended) = 1 AND forall(mended.ring, r -> {geometry.is_star_shaped('r')})"
-    oriented = f"transform(mended.ring, r -> array(if({geometry.signed_area('r')} < 0, reverse(r), r)))"
-    repairs = f"""sort_array(array_distinct(array_compact(flatten(mended.fixes) || array(
-        if(size(mended) < listed_rings, 'dropped_ring', NULL),
-        CASE WHEN is_simple OR {repair.same_vertices('flatten(polygons)', 'mended.ring')} THEN NULL
-             WHEN size(mended) = 1 THEN 'untangled' ELSE 'merged_rings' END))))"""
-    status = """CASE WHEN size(polygons) = 0 THEN 'unrepairable'
-        WHEN array_contains(steps, 'relocated') THEN 'approximate'
-        WHEN size(steps) > 0 THEN 'repaired' ELSE 'valid' END"""
-    repaired = (
-        _in_degrees(read_spread(spark, data_dir, WATERBODIES))
-        .selectExpr("*", once(mended=mended))
-        .selectExpr("*", once(is_simple=is_simple))
-        .withColumn("rebuilt", united("transform(if(is_simple, array(), mended.ring), r -> array(r))"))
-        .selectExpr("* EXCEPT (rebuilt)", once(polygons=f"if(is_simple, {oriented}, rebuilt)"))
-        .selectExpr("* EXCEPT (converted, mended, is_simple)", once(steps=repairs))
-        .selectExpr(
-            "* EXCEPT (polygons, steps)",
-            f"{status} AS status",
-            "array_join(steps, ',') AS repairs",
-            "size(polygons) AS polygon_count",
-            f"{geometry.polygons_area('polygons')} AS size",
-            *named(geometry.bounds("flatten(flatten(polygons))")),
-            f"if(size(polygons) = 0, NULL, {wkt.polygons_wkt('polygons')}) AS geometry_wkt",
-        )
+    out_dir, placed = output_folder(spark, out_dir), placed_waterbodies(spark, data_dir)
+    is_rebuilt = f"size(polygons) > 0 AND NOT ({repair.same_vertices('flatten(polygons)', 'rings')})"
+    steps = {
+        "closed": f"exists(rings, ring -> {geometry.is_unclosed('ring')})",
+        "deduplicated": f"exists(rings, ring -> {geometry.stutters('ring')})",
+        "dropped_ring": "size(lost) > 0",
+        "flattened": "size(rings) > 0 AND size(polygons) = 0",
+        "merged_rings": f"size(rings) > 1 AND {is_rebuilt}",
+        "reprojected": "was_in_metres",
+        "untangled": f"size(rings) = 1 AND {is_rebuilt}",
+    }
+    repairs = ", ".join(f"if({condition}, '{step}', NULL)" for step, condition in steps.items())
+    # Rings cannot express a hole, so where the polygons have one, the rings that enclose it stay as they are.
+    simple = "if(size(polygons) > 0 AND forall(polygons, loops -> size(loops) = 1), flatten(polygons), rings)"
+    closed = f"transform({simple}, part -> part || slice(part, 1, int({geometry.is_unclosed('part')})))"
+    repaired = with_parts(placed).selectExpr(
+        f"* EXCEPT (rings, lost, was_in_metres, {', '.join(PARTS)})",
+        f"{geometry.to_lists(closed)} AS rings",
+        f"concat_ws(',', {repairs}) AS repairs",
+        "CASE WHEN xmin IS NULL THEN 'unrepairable' WHEN repairs != '' THEN 'repaired' ELSE 'valid' END AS status",
+        "size(polygons) AS polygon_count",
+        f"{geometry.polygons_area('polygons')} AS size",
+        f"{wkt.parts_wkt(*PARTS)} AS geometry_wkt",
+    )
+    written, _ = in_parallel(
+        spark,
+        lambda: write_parquet(repaired, f"{out_dir}/{WATERBODIES}.parquet"),
+        lambda: write_parquet(lost_rings(placed), f"{out_dir}/quarantine/rings"),
     )
-    written = write_parquet(repaired, f"{output_folder(spark, out_dir)}/repaired_waterbodies")
-    return written.select("wb_id", "status", "repairs", "polygon_count", "size", *BOUNDS, "geometry_wkt")
+    return written.select("wb_id", "status", "repairs", "polygon_count", "size", *BOUNDS, "geometry_wkt", "rings")

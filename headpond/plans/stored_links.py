@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry
 from headpond.functions.geometry import BOUNDS
-from headpond.functions.sql import double, named
+from headpond.functions.sql import named
 from headpond.operators.areas import build_areas
 from headpond.operators.clip import clip
 from headpond.operators.grid import box_join
 from headpond.operators.nearest import LINK_DISTANCE_M
-from headpond.operators.spatial import CELL_DEGREES, covering, meeting, meets_box, point_boxes
+from headpond.operators.shapes import located, to_shapes
+from headpond.operators.spatial import CELL_DEGREES, covering, meeting, meets_box, point_boxes, roughly_within
 from headpond.plans.layouts import CLEAN_PAIRS, DRAFT_VIABILITY, SITE_TEMPLATE, WATERBODY_COUNTY, Layout
 from headpond.plans.linking import AreaLinks
 from headpond.session import computed_once, in_parallel, materialize
-from headpond.sources.layers import scan_dams, scan_requests, scan_shapes
-from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES
+from headpond.sources.layers import scan_requests
+from headpond.sources.place_store import PlaceStore
+from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES, id_column, read_spread, read_table
 
 _WATERBODY = {"waterbody_name": "waterbody.gnis_name", "waterbody_areasqkm": "waterbody.areasqkm"}
 _COUNTY = {"county_name": "county.county_name", "county_geoid": "county.geoid"}
@@ -49,14 +54,16 @@ _SOURCES = {
         "waterbody_areasqkm": "waterbody.areasqkm",
     },
 }
+_ATTRIBUTES = {WATERBODIES: "waterbody", COUNTIES: "county", DAMS: "dam"}
 
 
 class StoredLayers:
-    """The three layers, prepared once and shared by any number of request batches.
+    """Where the three layers are read from, for any number of request batches.
 
     Args:
         tables: read only the attributes that these tables need; all of them if left out.
-        within: a box that holds all requests. Features beyond it are dropped as they are scanned.
+        store: read from this store, which skips all blocks far from the areas, instead of scanning ``data_dir``.
+        replaced: shapes or located dams to use in place of a layer of ``data_dir``.
     """
 
     def __init__(
@@ -64,41 +71,31 @@ class StoredLayers:
         spark: SparkSession,
         data_dir: str,
         tables: Sequence[Layout] | None = None,
-        within: Sequence[float] | None = None,
+        store: PlaceStore | None = None,
+        replaced: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = tables
-        self.within = within
-
-    def _attributes(self, column: str, others: str) -> str:
-        """Gather a layer's attributes, which are all its columns but ``others``, in one column."""
-        if self.tables is None:
-            return f"struct(* EXCEPT ({others})) AS {column}"
-        sources = {source for layout in self.tables for source in _SOURCES[layout].values()}
-        names = sorted(source.removeprefix(f"{column}.") for source in sources if source.startswith(f"{column}."))
-        return f"struct({', '.join(names)}) AS {column}"
-
-    def _near(self, rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
-        if self.within is None:
-            return rows
-        (xmin, ymin, xmax, ymax), (west, south, east, north) = bounds, map(double, self.within)
-        return rows.where(f"{xmin} <= {east} AND {west} <= {xmax} AND {ymin} <= {north} AND {south} <= {ymax}")
-
-    @computed_once
-    def waterbodies(self) -> DataFrame:
-        shapes = scan_shapes(self.spark, self.data_dir, WATERBODIES, self._attributes("waterbody", "wb_id, rings"))
-        return materialize(self._near(shapes, BOUNDS))
-
-    @computed_once
-    def counties(self) -> DataFrame:
-        shapes = scan_shapes(self.spark, self.data_dir, COUNTIES, self._attributes("county", "county_id, rings"))
-        return materialize(self._near(shapes, BOUNDS))
-
-    @computed_once
-    def dams(self) -> DataFrame:
-        points = scan_dams(self.spark, self.data_dir, self._attributes("dam", "dam_id, x, y"))
-        return self._near(points, ("x", "y", "x", "y"))
+        self.store = store
+        self.replaced = replaced or {}
+
+    def near(self, layer: str, areas: Callable[[], DataFrame]) -> DataFrame:
+        """A layer's features, all near the areas among them, with their attributes gathered in one column."""
+        if layer in self.replaced:
+            rows = self.replaced[layer]
+        elif self.store:
+            rows = self.store.near(layer, areas()).drop("block_id")
+        elif layer == DAMS:
+            rows = located(read_table(self.spark, self.data_dir, layer))
+        else:
+            rows = to_shapes(read_spread(self.spark, self.data_dir, layer))
+        key, column, place = id_column(layer), _ATTRIBUTES[layer], ("x", "y") if layer == DAMS else ("rings", *BOUNDS)
+        names = [name for name in rows.columns if name not in (key, *place, *BOUNDS)]
+        if self.tables is not None:
+            needed = {source for layout in self.tables for source in _SOURCES[layout].values()}
+            names = [name for name in names if f"{column}.{name}" in needed]
+        return rows.selectExpr(key, f"struct({', '.join(names)}) AS {column}", *place)
 
 
 class StoredLinks(AreaLinks):
@@ -136,17 +133,28 @@ class StoredLinks(AreaLinks):
     def areas(self) -> DataFrame:
         return materialize(build_areas(self.requests))
 
+    @computed_once
+    def nearby_waterbodies(self) -> DataFrame:
+        """Only these are copied for the joins to read, not the whole layer."""
+        shapes, areas = in_parallel(self.spark, partial(self._near, WATERBODIES), lambda: self.areas)
+        return materialize(roughly_within(shapes, areas))
+
+    @computed_once
+    def nearby_dams(self) -> DataFrame:
+        return self._near(DAMS)
+
+    def _near(self, layer: str) -> DataFrame:
+        return self.layers.near(layer, lambda: self.areas)
+
     def in_envelopes(self) -> DataFrame:
         """``aoi_id, layer_name, feature_id`` of every feature that a query for an area's envelope would return."""
-        layers = self.layers
-        areas, *_ = in_parallel(self.spark, lambda: self.areas, lambda: layers.waterbodies, lambda: layers.counties)
-        envelopes = areas.select("aoi_id", *BOUNDS)
+        envelopes = self.areas.select("aoi_id", *BOUNDS)
         outlines = envelopes.selectExpr("*", f"array({geometry.box_ring(*BOUNDS)}) AS rings")
         waterbodies, counties, dams = in_parallel(
             self.spark,
-            lambda: box_join(layers.waterbodies, envelopes, ["wb_id"], CELL_DEGREES, where=meets_box()),
-            lambda: meeting(outlines, layers.counties, ["aoi_id"]),
-            lambda: box_join(point_boxes(layers.dams), envelopes, ["dam_id"], CELL_DEGREES),
+            lambda: box_join(self.nearby_waterbodies, envelopes, ["wb_id"], CELL_DEGREES, where=meets_box()),
+            lambda: meeting(outlines, self.counties, ["aoi_id"]),
+            lambda: box_join(point_boxes(self.nearby_dams), envelopes, ["dam_id"], CELL_DEGREES),
         )
         return (
             waterbodies.selectExpr("aoi_id", f"'{WATERBODIES}' AS layer_name", "wb_id AS feature_id")
@@ -170,17 +178,16 @@ class StoredLinks(AreaLinks):
 
     @computed_once
     def waterbodies(self) -> DataFrame:
-        shapes, areas = in_parallel(self.spark, lambda: self.layers.waterbodies, lambda: self.areas)
-        return materialize(clip(shapes, areas, ["wb_id"]))
+        return clip(self.nearby_waterbodies, self.areas, ["wb_id"])
 
     @computed_once
     def dams(self) -> DataFrame:
-        inside = covering(self.layers.dams, self.areas, ["dam_id"])
+        inside = covering(self.nearby_dams, self.areas, ["dam_id"])
         return materialize(inside.join(self.log.where("ok"), "aoi_id", "left_semi") if self.require_water else inside)
 
-    @property
+    @computed_once
     def counties(self) -> DataFrame:
-        return self.layers.counties
+        return materialize(self._near(COUNTIES))
 
     def describe(self, links: DataFrame, layout: Layout) -> DataFrame:
         return links.selectExpr("*", *named(_SOURCES[layout]))

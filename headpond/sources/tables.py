@@ -1,4 +1,4 @@
-"""The six input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet`` with a declared schema."""
+"""The input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet`` with a declared schema."""
 
 from __future__ import annotations
 
@@ -35,6 +35,9 @@ SCHEMAS = {
     "dam_edits": """
         edit_id bigint, dam_id bigint, edit_kind string, edited_at timestamp, landed_at timestamp,
         dam_name string, owner_types string, hazard string, x double, y double""",
+    "waterbody_grids": """
+        wb_id bigint, grid_name string, false_easting double, false_northing double, metres_per_lon double,
+        metres_per_lat double""",
 }
 
 SMALL_BYTES_PER_CORE = 32 * 2**20

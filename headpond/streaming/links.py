@@ -1,6 +1,7 @@
 """Streams that link arriving requests and dam edits against the stored layers.
 
-Each micro-batch goes through the same operators as the batch jobs. The stored side is prepared once a run.
+Each micro-batch goes through the same operators as the batch jobs. It reads only the blocks near its rows
+from the layers stored by place in ``store_dir``. That store is built when a batch first needs it, and then kept.
 """
 
 from __future__ import annotations
@@ -8,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headpond.functions import projection
+from headpond.functions.geometry import BOUNDS
 from headpond.functions.sql import utc_week
 from headpond.operators.areas import build_areas, check_requests
-from headpond.operators.nearest import Proximity
-from headpond.operators.spatial import covering
+from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
+from headpond.operators.shapes import located
+from headpond.operators.spatial import covering, point_boxes
 from headpond.plans.stored_links import StoredLayers, StoredLinks
 from headpond.session import in_parallel, materialize
-from headpond.sources.layers import load_shapes, scan_requests
+from headpond.sources.layers import scan_requests
+from headpond.sources.place_store import STORE_FOLDER, PlaceStore
 from headpond.sources.tables import COUNTIES, WATERBODIES, read_stream, read_table
 from headpond.streaming.runner import StreamFolder
 
@@ -31,13 +36,18 @@ def _upserts(spark: SparkSession, data_dir: str, files_per_batch: int | None) ->
 
 
 def stream_request_links(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Append each arriving request's waterbody-dam pairs and its log entry. Returns the log."""
-    layers = StoredLayers(spark, data_dir)
+    folder = StreamFolder(spark, out_dir, "request_links")
+    store = PlaceStore(spark, store_dir or f"{folder.path}/{STORE_FOLDER}")
 
     def serve(requests: DataFrame) -> dict[str, DataFrame]:
-        links = StoredLinks(check_requests(requests), layers)
+        links = StoredLinks(check_requests(requests), StoredLayers(spark, data_dir, store=store.update(data_dir)))
         counted = (
             links.pairs.selectExpr("aoi_id", "'pair' AS kind", "distance_m")
             .union(links.waterbodies.selectExpr("aoi_id", "'waterbody'", "NULL"))
@@ -51,30 +61,35 @@ def stream_request_links(
         )
         return {"pairs": links.pairs.select("aoi_id", "wb_id", "dam_id", "distance_m", "waterbody", "dam"), "log": log}
 
-    folder = StreamFolder(spark, out_dir, "request_links")
     folder.drain(read_stream(spark, data_dir, "aoi_requests", files_per_batch), serve)
     return folder.read("log", REQUEST_LOG_SCHEMA)
 
 
 def stream_dam_edit_links(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Append each arriving upsert with its covering counties and nearest waterbodies. Returns the table."""
-    waterbodies, counties = in_parallel(
-        spark,
-        lambda: load_shapes(spark, data_dir, WATERBODIES),
-        lambda: load_shapes(spark, data_dir, COUNTIES, "geoid"),
-    )
+    folder = StreamFolder(spark, out_dir, "dam_edit_links")
+    store = PlaceStore(spark, store_dir or f"{folder.path}/{STORE_FOLDER}")
+
+    def with_counties(edits: DataFrame) -> DataFrame:
+        counties = store.near(COUNTIES, point_boxes(located(edits))).select("county_id", "geoid", "rings", *BOUNDS)
+        return covering(edits, counties, ["edit_id"], keep_unmatched=True)
+
+    def nearest_water(edits: DataFrame) -> DataFrame:
+        run, rise = projection.degrees_within(LINK_DISTANCE_M, "y")
+        reach = located(edits).selectExpr(f"x - {run}", f"y - {rise}", f"x + {run}", f"y + {rise}").toDF(*BOUNDS)
+        return Proximity(store.near(WATERBODIES, reach, projected=True), edits, "wb_id", "edit_id").nearest_shapes()
 
     def link(edits: DataFrame) -> dict[str, DataFrame]:
-        covered, nearest = in_parallel(
-            edits.sparkSession,
-            lambda: covering(edits, counties, ["edit_id"], keep_unmatched=True),
-            Proximity(waterbodies, edits, "wb_id", "edit_id").nearest_shapes,
-        )
+        store.update(data_dir, (WATERBODIES, COUNTIES))
+        covered, nearest = in_parallel(edits.sparkSession, lambda: with_counties(edits), lambda: nearest_water(edits))
         return {"linked_edits": covered.join(nearest, "edit_id", "left").withColumnRenamed("distance_m", "dist_m")}
 
-    folder = StreamFolder(spark, out_dir, "dam_edit_links")
     folder.drain(_upserts(spark, data_dir, files_per_batch), link)
     return folder.read("linked_edits", EDIT_LINK_SCHEMA)
 
