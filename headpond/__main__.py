@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from headpond.operators.nearest import LINK_DISTANCE_M
-from headpond.plans import runs
+from headpond.plans import map_layers, refresh, runs
 from headpond.session import build_session
 
 
@@ -20,21 +20,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headpond", description="Link waterbodies, counties and dams.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, job, purpose: str, links: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(job=job)
         options.add_argument("data_dir", help="folder with the input tables")
         options.add_argument("out_dir", help="folder for the tables, layers and log")
-        options.add_argument("--max-distance-m", type=float, default=LINK_DISTANCE_M, help="farthest link to make")
+        if links:
+            options.add_argument("--max-distance-m", type=float, default=LINK_DISTANCE_M, help="farthest link to make")
         return options
 
     area = command("area", runs.link_one_area, "link one area from the stored layers")
     area.add_argument("--bbox", nargs=4, type=float, metavar=("XMIN", "YMIN", "XMAX", "YMAX"), help="in degrees")
     area.add_argument("--buffer", help="such as '2 km'; 5 km if left out")
+    area.add_argument("--store-dir", help="the layers stored by place; built if missing, in OUT_DIR if left out")
     layers = command("layers", runs.link_run_from_layers, "link all requests from the stored layers")
     layers.add_argument("--commit-at", nargs="+", type=_moment, default=(), help="request times that start a new batch")
     command("responses", runs.link_run_from_responses, "link all requests from their landed replies")
     command("resume", runs.resume_link_run, "finish a stopped run over the stored layers")
+    command("refresh", refresh.refresh_link_run, "bring a finished run up to date after dam edits")
+    command("maps", map_layers.publish_map_layers, "repair, clip and publish the two map layers", links=False)
+    command("store", map_layers.store_layers, "store the layers by place, for runs over single areas", links=False)
     return parser
 
 
