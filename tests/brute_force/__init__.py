@@ -4,7 +4,8 @@ from tests.brute_force.areas import AreaJobs
 from tests.brute_force.edits import EditJobs
 from tests.brute_force.layers import LayerJobs
 from tests.brute_force.replies import ReplyJobs
+from tests.brute_force.sites import SiteJobs
 
 
-class BruteForce(ReplyJobs, EditJobs, AreaJobs, LayerJobs):
+class BruteForce(ReplyJobs, SiteJobs, EditJobs, AreaJobs, LayerJobs):
     """One method per job, named after it, that returns the rows to expect from a data folder."""

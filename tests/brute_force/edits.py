@@ -1,8 +1,13 @@
 """Jobs on the dam register's change feed."""
 
+from copy import copy
+from functools import cached_property
+from types import SimpleNamespace
+
+from tests.brute_force import plane
 from tests.brute_force.areas import AreaJobs
 from tests.brute_force.layers import ties
-from tests.brute_force.tables import Layer, grouped, monday
+from tests.brute_force.tables import Layer, grouped, monday, point_shape, with_shape
 
 
 class EditJobs(AreaJobs):
@@ -14,6 +19,26 @@ class EditJobs(AreaJobs):
     def upserts(self):
         return [edit for edit in self.edits if edit.edit_kind == "upsert"]
 
+    def link_run_refresh(self):
+        carried = ("dam_id", "dam_name", "owner_types", "hazard", "x", "y")
+        old = {dam.id: dam for dam in self.all_dams}
+        new, blank = dict(old), SimpleNamespace(**dict.fromkeys(vars(self.all_dams[0])))
+        for edit in self.edits:
+            dam = SimpleNamespace(**vars(old.get(edit.dam_id, blank)) | {name: vars(edit)[name] for name in carried})
+            new[edit.dam_id] = with_shape(dam, dam.dam_id, point_shape(dam)) if edit.edit_kind == "upsert" else blank
+        versions = [(old.get(number, blank), dam) for number, dam in new.items()]
+        changed = [pair for pair in versions if len({repr([vars(dam)[name] for name in carried]) for dam in pair}) > 1]
+        after = copy(self)
+        for name in [name for name in vars(after) if isinstance(getattr(type(self), name, None), cached_property)]:
+            delattr(after, name)
+        after.dams = Layer(new.values())
+        pairs = [grouped(model.nearest_dam_inner(), lambda row: row[0]) for model in (self, after)]
+        for request, ok, _, _, _, dam_count, _, *rows in after.link_run_from_layers():
+            box = ok and self.areas[request].box
+            touched = sum(any(box and dam.box and plane.overlap(dam.box, box) for dam in pair) for pair in changed)
+            was, now = ({row[1:3] for row in by_request[request]} for by_request in pairs)
+            yield request, ok, touched, dam_count, *rows, len(now - was), len(was - now)
+
     def incremental_relink(self):
         last = {edit.dam_id: edit for edit in self.edits}
         before, after = self.nearest_water(self.dams), self.nearest_water(list(last.values()))

@@ -91,6 +91,7 @@ class Tables:
         self.waterbodies, self.counties, self.dams = map(
             Layer, (self.all_waterbodies, self.all_counties, self.all_dams)
         )
+        self.grids = {grid.wb_id: grid for grid in read("waterbody_grids")}
         self.requests = read("aoi_requests")
         self.deliveries = read("feature_responses")
         edits = {e.edit_id: with_shape(e, e.edit_id, point_shape(e)) for e in read("dam_edits")}

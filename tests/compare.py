@@ -1,19 +1,21 @@
 """Compare a job's result with expected rows, in any order."""
 
-import contextlib
-import io
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import parse_qsl
 
 import numpy as np
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tests import well_known
 from tests.brute_force import plane
 from tests.brute_force.tables import grouped
 
 DEGREES = {"longitude", "latitude", "xmin", "ymin", "xmax", "ymax"}
+COLUMNS = json.loads(Path(__file__).with_name("columns.json").read_text())
 
 
 def side_by_side(run, items):
@@ -23,9 +25,7 @@ def side_by_side(run, items):
 
 
 def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _agree(column, found, expected):
@@ -61,6 +61,12 @@ def assert_rows(table, expected):
     assert len(found) == len(expected)
 
 
+def assert_columns(name, table):
+    """Readers of a job's result rely on the names, the order and the types of its columns."""
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(table.schema))
+    assert columns == COLUMNS[name]
+
+
 def assert_quantiles(table, brute_force):
     by_state = grouped((pairs[0] for pairs in brute_force.by_waterbody.values()), lambda pair: pair[2].state_name)
     assert_rows(table.select(["state_name", "link_count"]), [(state, len(links)) for state, links in by_state.items()])
@@ -114,18 +120,40 @@ def assert_thinned(table, brute_force):
         assert len(ring) > 60 or len(kept) == plane.fewest_vertices(ring, 0.0005 - 1e-12)
 
 
-def assert_queries(table, brute_force):
-    assert_rows(
-        table.drop("query"), [(request, layer) for request in brute_force.areas for layer in brute_force.layers]
-    )
+def assert_queries(table, brute_force, cap=5000):
+    """Answer each query as a service with a record cap would, and see that nothing is missed or added."""
+    fetched = {key: set() for key in brute_force.fetched}
     for row in table.to_pylist():
         asked = dict(parse_qsl(row["query"]))
         *box, system = json.loads(asked["geometry"]).values()
-        assert np.allclose(box, brute_force.areas[row["aoi_id"]].box, rtol=0, atol=1e-9) and system == {"wkid": 4326}
-        assert (asked["where"], asked["outFields"], asked["resultRecordCount"]) == ("1=1", "*", "5000")
+        assert (asked["where"], asked["outFields"], asked["resultRecordCount"]) == ("1=1", "*", str(cap))
+        assert system == {"wkid": 4326}
+        matches = brute_force.layers[row["layer_name"]].meeting([plane.box_ring(box)])
+        fetched[row["aoi_id"], row["layer_name"]] |= {match.id for match in matches[int(asked["resultOffset"]) :][:cap]}
+    assert fetched == {key: {row.id for row in rows} for key, rows in brute_force.fetched.items()}
+    assert {(row["aoi_id"], row["layer_name"]) for row in table.to_pylist()} == fetched.keys()
+
+
+def assert_published(table, brute_force):
+    assert_rows(table.drop(["geometry", "covered_size"]), [row[:-1] for row in brute_force.published])
+    sizes = {row[:4]: row[-1] for row in brute_force.published}
+    for row in table.to_pylist():
+        parts = well_known.read(row["geometry"])
+        assert {dimension for dimension, _ in parts} == {row["dimension"]}
+        assert plane.bounds([path for _, paths in parts for path in paths]) == tuple(row.values())[-4:]
+        for size in (well_known.valid_area(parts), sizes[tuple(row.values())[:4]]):
+            assert math.isclose(row["covered_size"], size, rel_tol=1e-9, abs_tol=1e-14)
+
+
+def assert_dimensions(table, brute_force):
+    """The two projections differ by nanometres, which shows in the ninth digit of a pond's area."""
+    found, expected = sorted(tuple(row.values()) for row in table.to_pylist()), list(brute_force.waterbody_dimensions())
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-6, atol=1e-9)
 
 
 PROPERTIES = {
+    "waterbody_dimensions": assert_dimensions,
+    "publish_map_layers": assert_published,
     "service_queries": assert_queries,
     "approx_link_distance_quantiles": assert_quantiles,
     "link_review_sample": assert_sample,
@@ -136,6 +164,7 @@ PROPERTIES = {
 
 def assert_job(name, table, brute_force):
     """Check a job's result against its brute-force rows, or by its properties where the rows are not fixed."""
+    assert_columns(name, table)
     if name in PROPERTIES:
         PROPERTIES[name](table, brute_force)
     else:

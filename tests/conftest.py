@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from headpond.session import build_session
 from tests import world
 from tests.brute_force import BruteForce
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,23 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def stages(spark, monkeypatch):
+    """The physical plans of everything that is checkpointed or written as Parquet while a test runs."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action, rows_of):
+        def run(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def world_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("world")
@@ -49,4 +68,6 @@ def brute_force(world_dir):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

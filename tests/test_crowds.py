@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from headpond.operators import dissolve, grid, grouping, matching, salting, search, similarity
 from headpond.operators.components import connected_components
@@ -12,7 +13,7 @@ from tests import world
 from tests.brute_force import BruteForce, plane
 from tests.brute_force.layers import edit_distance
 from tests.brute_force.tables import lowest_connected
-from tests.compare import assert_job, assert_rows, plan_of, side_by_side
+from tests.compare import assert_job, assert_queries, assert_rows, plan_of, side_by_side
 
 SEARCHES = [
     joins.nearest_dam_whole_layer,
@@ -23,6 +24,18 @@ SEARCHES = [
 ]
 
 
+def spy_on(monkeypatch, owner, name):
+    """The list of all that a function returns from now on."""
+    function, results = getattr(owner, name), []
+    monkeypatch.setattr(owner, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+    return results
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def check(spark, world_dir, brute_force):
     def run(*jobs):
@@ -55,6 +68,36 @@ def test_pairs_from_salted_keys(monkeypatch, check):
     check(dam_quality.duplicate_dam_pairs, requests.aoi_overlap_pairs)
 
 
+def test_two_piles_that_nearly_touch_are_paired_in_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_PART", 8)
+    halves = [[[0.0, 0.0], [0.009, 0.0], [0.0, 0.009]], [[0.01, 0.01], [0.001, 0.01], [0.01, 0.001]]]
+    world.write_tables(tmp_path, waterbodies=[{"wb_id": i, "rings": [halves[i % 2]]} for i in range(200)])
+    pairings = spy_on(monkeypatch, grouping, "pair_up")
+    assert_rows(complexes.connected_waterbodies(spark, str(tmp_path)).toArrow(), [(i, i % 2, 100) for i in range(200)])
+    assert pairings[0].count() == 10_000 and largest_task_share(pairings[0]) < 0.7
+
+
+def test_long_names_with_one_prefix_are_compared_in_all_tasks(spark, monkeypatch):
+    names = spark.range(1000).selectExpr("1 AS cell", "repeat('Upper Mill ', 2) || md5(string(id)) AS name")
+    pairings = spy_on(monkeypatch, similarity, "pair_up")
+    similarity.similar_texts(names, ["cell"], "name")
+    assert largest_task_share(pairings[0].where("signature = xxhash64(54, 0, left(name, 18))")) < 0.7
+
+
+def test_matching_starts_with_a_part_for_every_task(monkeypatch, check):
+    settle, part_counts = matching._sure_matches, []
+    monkeypatch.setattr(matching, "FEWEST_PAIRS_PER_PART", 50)
+    monkeypatch.setattr(matching, "_sure_matches", lambda *given: part_counts.append(given[1]) or settle(*given))
+    check(joins.one_to_one_links)
+    assert part_counts[0] == 3
+
+
+def test_service_queries_miss_nothing_beyond_the_record_cap(spark, world_dir, brute_force):
+    table = fetch_tiles.service_queries(spark, world_dir, record_cap=12).toArrow()
+    assert_queries(table, brute_force, cap=12)
+    assert max(map(len, brute_force.fetched.values())) > 100
+
+
 def test_matching_with_short_lists_and_several_parts(monkeypatch, check):
     monkeypatch.setattr(matching, "FIRST_LIST_LENGTH", 3)
     monkeypatch.setattr(matching, "PAIRS_PER_PART", 80)
@@ -125,11 +168,12 @@ def test_similar_texts_in_a_large_group(spark):
 
 @pytest.mark.parametrize("keep_unmatched", [False, True])
 @pytest.mark.parametrize(
-    "copies, widest, salt", [(1, 600, "_feature_salt"), (1, 40, "_feature_salt"), (300, 3, "_region_salt")]
+    "copies, widest, parts", [(1, 600, "_feature_parts"), (1, 40, "_feature_parts"), (300, 3, "_region_parts")]
 )
-def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, monkeypatch, keep_unmatched, copies, widest, salt):
+def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, monkeypatch, keep_unmatched, copies, widest, parts):
     monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
-    rng = random.Random(4)
+    monkeypatch.setattr(grid, "task_count", lambda spark: 40)
+    rng, hot_cells = random.Random(4), spy_on(monkeypatch, grid._Grid, "hot_cells")
 
     def boxes(count, spread, sizes):
         corners = [(rng.uniform(-spread, spread), rng.uniform(0, spread), rng.choice(sizes)) for _ in range(count)]
@@ -151,4 +195,4 @@ def test_box_join_with_a_hot_cell_and_boxes_of_all_sizes(spark, monkeypatch, kee
         for j in [j for j, b in regions if plane.overlap(a, b)] or [None] * keep_unmatched
     ]
     assert_rows(joined.select("feature", "region").toArrow(), expected)
-    assert salt in plan_of(joined)
+    assert hot_cells[0].where(f"{parts} > 1 AND _cell_x = 0 AND _cell_y = 0").count() and parts in plan_of(joined)

@@ -16,17 +16,24 @@ from headpond.plans import (
     joins,
     joins_sql,
     layers,
+    map_layers,
+    refresh,
     replies,
     reply_fields,
     requests,
     runs,
     shape_quality,
+    sites,
     summaries,
 )
 from headpond.sources.tables import SCHEMAS
-from tests.compare import assert_job, assert_rows
+from tests.compare import assert_columns, assert_job, assert_rows
 
 JOBS = [
+    refresh.link_run_refresh,
+    map_layers.publish_map_layers,
+    sites.site_inventory,
+    sites.waterbody_dimensions,
     runs.link_run_from_responses,
     runs.link_run_from_layers,
     area_tables.csv_sinks,
@@ -142,4 +149,6 @@ def test_job_matches_its_sql(job, tables, files, spark, request):
     database.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet{files}')")
-    assert_rows(job(spark, data_dir).toArrow(), database.sql(JOBS_WITH_SQL[job]).fetchall())
+    table = job(spark, data_dir).toArrow()
+    assert_columns(job.__name__, table)
+    assert_rows(table, database.sql(JOBS_WITH_SQL[job]).fetchall())

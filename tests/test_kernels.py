@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from headpond.kernels import greedy, overlay, thinning, utm
+from headpond.kernels import calipers, cutting, greedy, overlay, thinning, utm, wkb
 from headpond.kernels.batches import Shapes
+from tests import well_known, world
 from tests.brute_force import plane
 from tests.brute_force.tables import grouped
 
@@ -19,6 +20,11 @@ BOXES = st.tuples(*[st.lists(LATTICE, min_size=2, max_size=2, unique=True).map(s
     lambda sides: plane.box_ring((sides[0][0], sides[1][0] + 120, sides[0][1], sides[1][1] + 120))
 )
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
+VERTEX = pa.struct({"x": pa.float64(), "y": pa.float64()})
+
+
+def shapes_of(shapes):
+    return Shapes.from_arrow(pa.array(shapes, pa.list_(pa.list_(VERTEX))))
 
 
 @REPEATABLE
@@ -38,6 +44,56 @@ def test_intersection_matches_exact_clipping(shape, boxes):
         assert sum(float(plane.moments(ring)[0]) for ring in rings) == pytest.approx(covered, abs=1e-13)
 
 
+def assert_plain_cuts_are_exact(rings, masks):
+    """Returns how many of the rings were cut without the overlay."""
+    sides = (shapes_of([[ring] for ring in side]) for side in (rings, masks))
+    rows, cuts, areas, centroids = cutting.plain_cuts(*sides, np.ones(len(rings), bool))
+    for row, [cut], area, centroid in zip(rows, cuts.to_lists(), areas, centroids):
+        [exact], mass = overlay.intersect([rings[row]], [masks[row]])
+        start = np.argmin(np.hypot(*(np.array(cut) - exact[0]).T))
+        assert np.allclose(np.roll(cut, -start, axis=0), exact, rtol=0, atol=1e-12)
+        assert area == pytest.approx(mass[0], abs=1e-14) and abs(centroid - complex(*mass[1:])) < 1e-10
+    return len(rows)
+
+
+@REPEATABLE
+@given(st.lists(st.tuples(BOXES | st.integers(0, 10**6), BOXES | RINGS), max_size=12))
+def test_plain_cuts_equal_the_overlay_for_any_mask(pairs):
+    def blob(seed):
+        rng = random.Random(seed)
+        return list(map(tuple, world.blob(rng, rng.uniform(-120, -119.92), rng.uniform(0, 0.08), 0.02)))[:: seed % 2 or -1]
+
+    rings = [blob(ring) if isinstance(ring, int) else ring for ring, _ in pairs]
+    assert_plain_cuts_are_exact(rings, [mask for _, mask in pairs])
+
+
+def test_most_lakes_on_an_outline_are_plain_cuts(monkeypatch):
+    monkeypatch.setattr(cutting, "EDGE_PAIRS_PER_STEP", 5000)
+    rng, turns = random.Random(0), np.exp(2j * np.pi * np.arange(68) / 68)
+    rings = [list(map(tuple, world.blob(rng, at.real, at.imag, 0.05))) for at in rng.choices(turns, k=200)]
+    assert assert_plain_cuts_are_exact(rings, [list(zip(turns.real, turns.imag))] * 200) > 180
+
+
+@REPEATABLE
+@given(st.lists(st.lists(RINGS, max_size=2), max_size=5))
+def test_calipers_match_trying_every_direction(shapes):
+    for shape, length, width in zip(shapes, *calipers.extents(shapes_of(shapes))):
+        points = np.array([complex(*vertex) for ring in shape for vertex in ring])
+        steps = [a - b for a in points for b in points if a != b]
+        assert length == pytest.approx(max(map(abs, steps), default=0))
+        assert width == pytest.approx(min((np.ptp((points / step).imag) * abs(step) for step in steps), default=0))
+
+
+def test_well_known_binary_reads_back():
+    ring, line, dot = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.5), (0.0, 0.0)], [(2.0, 2.0), (3.0, 3.0)], (4.0, -4.0)
+    polygons = pa.array([[[ring], [ring, ring]], [], [], [[ring]]], pa.list_(pa.list_(pa.list_(VERTEX))))
+    lines, points = pa.array([[], [line], [], [line]], polygons.type.value_type), pa.array([[], [], [dot], []], pa.list_(VERTEX))
+    assert list(map(well_known.read, wkb.geometry(polygons, lines, points).to_pylist())) == [
+        [(2, [ring]), (2, [ring, ring])], [(1, [line])], [(0, [[dot]])], [(2, [ring]), (1, [line])]
+    ]
+    assert wkb.point(pa.array([(1.0, 2.0)], VERTEX))[0].as_py().hex() == "0101000000000000000000f03f0000000000000040"
+
+
 @REPEATABLE
 @given(st.lists(RINGS, min_size=1, max_size=7))
 def test_union_covers_the_same_ground_once(rings):

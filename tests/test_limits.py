@@ -1,8 +1,26 @@
 """Inputs at the limits: exact distances, huge and tiny areas, empty tables, and what goes to quarantine."""
 
 import pyarrow.parquet as pq
-
-from headpond.plans import area_tables, complexes, joins, layers, models, replies, requests, runs, shape_quality
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from headpond.operators import learning
+from headpond.plans import (
+    area_tables,
+    complexes,
+    joins,
+    layers,
+    map_layers,
+    models,
+    refresh,
+    replies,
+    requests,
+    runs,
+    shape_quality,
+    sites,
+    summaries,
+)
 from tests import world
 from tests.brute_force import BruteForce, plane
 from tests.compare import assert_job, assert_rows, side_by_side
@@ -54,6 +72,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         complexes.dissolve_water_complexes,
         complexes.dam_clusters,
         models.hazard_class_model,
+        map_layers.publish_map_layers,
+        map_layers.store_layers,
+        refresh.link_run_refresh,
+        sites.site_inventory,
+        sites.waterbody_dimensions,
     ]
     assert side_by_side(lambda job: job(spark, str(tmp_path)).count(), jobs) == [0] * len(jobs)
 
@@ -85,3 +108,34 @@ def test_what_cannot_be_used_is_set_aside(spark, world_dir, brute_force, tmp_pat
     }
     for (table, *columns), rows in expected.items():
         assert_rows(pq.read_table(tmp_path / "quarantine" / table, columns=columns), rows)
+
+
+def test_no_buffer_is_cut_short_or_dropped(spark, tmp_path):
+    asked = [([-120.0, 35.0, -119.9, 35.1], km) for km in (400, 2000, 5000, 6000, 9000, 1e305)]
+    asked += [([-87.0, -1.0, 93.0, 0.0], 5), ([-170.0, 10.0, 170.0, 20.0], 1), ([0.0, 78.0, 1.0, 88.9], 300)]
+    rows = [{"aoi_id": i, "bbox": box, "buffer_text": str(km)} for i, (box, km) in enumerate(asked)]
+    world.write_tables(tmp_path, aoi_requests=rows)
+    envelopes = [row[2:6] for row in sorted(requests.aoi_envelope(spark, str(tmp_path)).collect())]
+    assert len(set(envelopes)) == len(asked)
+    for ((west, south, east, north), km), (xmin, ymin, xmax, ymax) in zip(asked, envelopes):
+        assert xmin < west and east < xmax and ymin <= max(-89, south - km / 115) and min(89, north + km / 115) <= ymax
+    requests.aoi_buffer(spark, str(tmp_path), str(tmp_path / "out"))
+    noticed = set(pq.read_table(tmp_path / "out" / "buffer_notices")["aoi_id"].to_pylist())
+    assert {4, 5, 6, 7, 8} <= noticed and not noticed & {0, 1}
+
+
+def test_thin_strips_of_water_count_wherever_they_lie(spark, tmp_path):
+    """Every other county has its strip twice, shifted by a sixth of its height."""
+    counties = [{"county_id": i, "rings": [world.square(-120.0 + 2 * i, 35.0, 1.0)]} for i in range(40)]
+    souths = [(i, 35.8987 - 0.0213 * i + shift) for i in range(40) for shift in (0, 0.0006)[: 1 + i % 2]]
+    strips = [list(map(list, plane.box_ring((-120.0 + 2 * i, y, -119.0 + 2 * i, y + 0.0036)))) for i, y in souths]
+    world.write_tables(tmp_path, counties=counties, waterbodies=[{"wb_id": i, "rings": [s]} for i, s in enumerate(strips)])
+    found = summaries.approx_water_cover(spark, str(tmp_path)).toArrow()
+    assert_rows(found, [(i, None, 0.0042 if i % 2 else 0.0036) for i in range(40)])
+
+
+def test_a_rare_label_is_learned_like_any_other(spark):
+    rows = spark.range(130 * 12).selectExpr("id", "string(id % 130) AS known", "id % 130 AS number")
+    one_hot = array_to_vector(F.expr("transform(sequence(0, 129), i -> 50D * int(i = number))"))
+    classified = learning.cross_classify(rows.withColumn("features", one_hot), "id", NaiveBayes)
+    assert classified.where("predicted = known").select("known").distinct().count() == 130

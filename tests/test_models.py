@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 
 from headpond.operators import learning
 from headpond.plans import models
-from tests.compare import side_by_side
+from tests.compare import assert_columns, side_by_side
 
 MODELS = (models.hazard_class_model, models.storage_imputation_model, models.waterbody_type_model)
 
@@ -20,7 +20,10 @@ def out_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def predictions(spark, sample_dir, out_dir):
-    return dict(zip(MODELS, side_by_side(lambda model: model(spark, sample_dir, str(out_dir)).toPandas(), MODELS)))
+    tables = side_by_side(lambda model: model(spark, sample_dir, str(out_dir)).toArrow(), MODELS)
+    for model, table in zip(MODELS, tables):
+        assert_columns(model.__name__, table)
+    return {model: table.to_pandas() for model, table in zip(MODELS, tables)}
 
 
 def report(folder):

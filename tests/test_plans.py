@@ -1,12 +1,18 @@
 """The physical plans keep the shape that lets them scale."""
 
+import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from headpond import session
 from headpond.operators.salting import lookup
-from headpond.plans import dam_quality, joins, layers, replies, requests, summaries
+from headpond.plans import area_tables, dam_quality, joins, layers, replies, requests, runs, summaries
+from headpond.plans.stored_links import StoredLinks
+from headpond.sources.place_store import PlaceStore
+from headpond.streaming import links
+from tests.brute_force import plane
 from tests.compare import plan_of, side_by_side
 
 WITHOUT_PYTHON = [
@@ -14,38 +20,55 @@ WITHOUT_PYTHON = [
     joins.dam_county_left,
     joins.county_neighbours,
     dam_quality.duplicate_dam_pairs,
-    summaries.approx_water_cover,
     replies.approx_distinct_features,
 ]
 WITH_ARROW = [
-    joins.nearest_three_dams, summaries.top_sites_per_county, requests.aoi_overlap_pairs, layers.envelope_filter
+    area_tables.nearest_dam_inner,
+    joins.nearest_three_dams,
+    layers.clip_polygons,
+    layers.envelope_filter,
+    requests.aoi_overlap_pairs,
+    summaries.approx_water_cover,
+    summaries.top_sites_per_county,
 ]
 
 
-@pytest.fixture(scope="module")
-def plans(spark, world_dir):
-    jobs = WITHOUT_PYTHON + WITH_ARROW
-    return dict(zip(jobs, map(plan_of, side_by_side(lambda job: job(spark, world_dir), jobs))))
+@pytest.mark.parametrize("jobs, may_use_arrow", [(WITHOUT_PYTHON, False), (WITH_ARROW, True)])
+def test_in_every_stage_joins_have_keys_and_no_python_runs_row_by_row(spark, world_dir, stages, jobs, may_use_arrow):
+    plans = "".join(side_by_side(lambda job: plan_of(job(spark, world_dir)), jobs) + stages)
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition") if node in plans]
+    assert stages and ("Arrow" in plans) == may_use_arrow
 
 
-@pytest.mark.parametrize("job", WITHOUT_PYTHON + WITH_ARROW)
-def test_every_join_has_keys_and_no_python_runs_row_by_row(plans, job):
-    assert not any(
-        node in plans[job] for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition")
-    )
+def test_top_rows_are_limited_before_the_shuffle(spark, world_dir):
+    assert "row_number(), 5, Partial" in plan_of(summaries.top_sites_per_county(spark, world_dir))
 
 
-@pytest.mark.parametrize("job", WITHOUT_PYTHON)
-def test_predicates_and_parsing_stay_in_the_jvm(plans, job):
-    assert "Arrow" not in plans[job]
+def test_scans_read_only_the_columns_in_use(spark, world_dir):
+    plan = plan_of(joins.dam_county_left(spark, world_dir))
+    assert "ReadSchema: struct<dam_id:bigint,dam_name:string,x:double,y:double>" in plan
 
 
-def test_top_rows_are_limited_before_the_shuffle(plans):
-    assert "row_number(), 5, Partial" in plans[summaries.top_sites_per_county]
+def test_only_nearby_waterbodies_are_copied_and_only_cut_ones_meet_python(spark, world_dir, brute_force, stages):
+    run = StoredLinks.read(spark, world_dir)
+    reach = [np.add(area.box, [-0.25, -0.25, 0.25, 0.25]) for area in brute_force.areas.values()]
+    nearby = {w.id for w in brute_force.waterbodies if any(plane.overlap(w.box, box) for box in reach)}
+    assert {row.wb_id for row in run.nearby_waterbodies.collect()} <= nearby < {w.id for w in brute_force.waterbodies}
+    assert "Arrow" not in plan_of(run.waterbodies)
+    placing, cutting = stages[-2:]
+    assert "Arrow" not in placing and cutting.index("isnotnull(mask") < cutting.index("intersect_batch")
 
 
-def test_scans_read_only_the_columns_in_use(plans):
-    assert "ReadSchema: struct<dam_id:bigint,dam_name:string,x:double,y:double>" in plans[joins.dam_county_left]
+@pytest.mark.parametrize("job", [runs.link_one_area, links.stream_request_links, links.stream_dam_edit_links])
+def test_jobs_for_a_few_areas_read_the_store_with_a_pushed_filter(spark, world_dir, store_dir, stages, job):
+    job(spark, world_dir, store_dir=store_dir)
+    scans = re.findall(r"Location: .*waterbodies.*\n(?:.+\n)*", "".join(stages))
+    assert scans and all("/features/block_id=" in scan and "LessThanOrEqual(xmin," in scan for scan in scans)
+
+
+@pytest.fixture(scope="module")
+def store_dir(spark, world_dir, tmp_path_factory):
+    return PlaceStore(spark, str(tmp_path_factory.mktemp("store"))).build(world_dir).path
 
 
 def test_a_lookup_on_a_hot_key_can_be_split_where_a_plain_join_cannot(spark):
@@ -56,9 +79,10 @@ def test_a_lookup_on_a_hot_key_can_be_split_where_a_plain_join_cannot(spark):
     tuned.conf.set("spark.sql.shuffle.partitions", "40")
     rows = tuned.range(0, 60_000, 1, 4).selectExpr("id", "if(id < 500, id, 0) AS key")
     totals = rows.groupBy("key").count()
-    plain, salted = rows.join(totals, "key"), lookup(rows, totals, ["key"], "id")
+    plain, salted = rows.join(totals, "key"), lookup(rows, totals, ["key"])
     assert plain.toArrow().sort_by("id") == salted.toArrow().sort_by("id")
     assert "skew=true" in plan_of(salted) and "skew=true" not in plan_of(plain)
+    assert "Generate" not in plan_of(salted)
 
 
 def test_working_files_go_to_the_configured_folder(spark):

@@ -1,63 +1,108 @@
-"""Written geometry: repaired shapes are valid, and projected ones come back."""
+"""Written geometry: repaired shapes and map layers are valid, outlines have no seams, and projections come back."""
 
+import json
 import re
+import shutil
+from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from headpond.functions import projection
-from headpond.plans import layers, shape_quality
-from tests import world
+from headpond.operators import dissolve
+from headpond.plans import area_tables, complexes, layers, layouts, map_layers, shape_quality
+from tests import well_known, world
 from tests.brute_force import plane
+from tests.brute_force.sites import covered_area, ground
+from tests.compare import assert_columns
 
 
 def loops_of(text):
     return [[tuple(map(float, pair.split())) for pair in loop.split(",")] for loop in re.findall(r"\(([^()]+)\)", text)]
 
 
-def test_repaired_shapes_are_valid_and_cover_the_same_ground(spark, world_dir, brute_force):
-    repaired = {row.wb_id: row for row in shape_quality.repair_invalid_shapes(spark, world_dir).collect()}
+def test_repaired_shapes_are_valid_cover_the_same_ground_and_can_be_exported(spark, world_dir, brute_force, tmp_path):
+    shutil.copytree(world_dir, tmp_path / "data", ignore=shutil.ignore_patterns("waterbodies.parquet"))
+    result = shape_quality.repair_invalid_shapes(spark, world_dir, str(tmp_path / "data"))
+    assert_columns("repair_invalid_shapes", result.toArrow())
+    repaired = {row.wb_id: row for row in result.collect()}
     assert len(repaired) == len(brute_force.all_waterbodies)
     for waterbody in brute_force.all_waterbodies:
-        row = repaired[waterbody.id]
-        assert (row.status == "unrepairable") == (row.geometry_wkt is None)
-        for loop in loops_of(row.geometry_wkt or ""):
+        row, rings = repaired[waterbody.id], ground(waterbody, brute_force.grids[waterbody.id])
+        assert (row.status == "unrepairable") == (row.geometry_wkt is None) == (not rings)
+        for loop in loops_of(row.geometry_wkt) if row.polygon_count else ():
             assert loop[0] == loop[-1] and len(set(loop)) == len(loop) - 1 >= 3 and plane.moments(loop)[0] > 0
             assert all(plane.in_range(*vertex) for vertex in loop) and not any(plane.crossing_pairs(plane.edges(loop)))
-        if "widened" in row.repairs:
-            assert all(plane.covers(loops_of(row.geometry_wkt), vertex) for ring in waterbody.shape for vertex in ring)
-        elif waterbody.shape:
-            assert row.size == pytest.approx(plane.swept_area(waterbody.shape, lambda turns: (turns % 2).any()))
+        if rings:
+            assert [row.size, covered_area(plane.usable(row.rings))] == pytest.approx([covered_area(rings)] * 2)
+            assert all(plane.covers(loops_of(row.geometry_wkt), vertex) for ring in rings for vertex in ring)
     steps = {step for row in repaired.values() for step in row.repairs.split(",")}
-    assert steps >= {
-        "closed",
-        "deduplicated",
-        "dropped_ring",
-        "dropped_vertices",
-        "merged_rings",
-        "reprojected",
-        "untangled",
-        "widened",
+    assert steps == {"", "closed", "deduplicated", "dropped_ring", "flattened", "merged_rings", "reprojected", "untangled"}
+
+    area_tables.layer_sink(spark, str(tmp_path / "data"), str(tmp_path / "maps"))
+    exported = pq.read_table(tmp_path / "maps" / layouts.WATERBODY_LAYER).to_pylist()
+    assert len(exported) == sum(row[1] == layouts.WATERBODY_LAYER for row in brute_force.published)
+    for row in exported:
+        assert well_known.valid_area(well_known.read(row["geometry"])) == pytest.approx(row["covered_size"])
+
+
+def test_rings_in_metres_are_placed_by_their_grid_or_set_aside(spark, tmp_path):
+    in_metres, out_dir = [world.square(-13_360_000.0, 4_190_000.0, 500.0)], tmp_path / "out"
+    changes = [{}, {"false_easting": world.NAN}, {"metres_per_lat": 0.0}, {"metres_per_lon": 111.2}]
+    tables = {
+        "waterbodies": [{"wb_id": i, "rings": in_metres} for i in range(5)] + [{"wb_id": 5, "rings": [[], [None] * 3]}],
+        "waterbody_grids": [{"wb_id": i} | world.GRID | change for i, change in enumerate(changes)],
+        "dams": [{"dam_id": 1, "x": -120.0, "y": 35.0}],
     }
+    for request in (1, 2):
+        world.write_tables(tmp_path, **tables, aoi_requests=[{"aoi_id": request, "bbox": [-121.0, 34.0, -119.0, 36.0]}])
+        published = map_layers.publish_map_layers(spark, str(tmp_path), str(out_dir))
+    assert sorted(published.select("aoi_id", "feature_id", "xmin", "ymin").collect()) == [
+        (2, 0, -120.05, 35.1), (2, 1, -120.0, 35.0)
+    ]
+    assert sorted(spark.read.parquet(str(out_dir / "quarantine" / "rings")).drop("ring").collect()) == [
+        (1, 0, "unknown_grid"),
+        (2, 0, "unknown_grid"),
+        (3, 0, "off_the_globe"),
+        (4, 0, "unknown_grid"),
+        (5, 0, "too_few_vertices"),
+        (5, 1, "bad_vertex"),
+    ]
+    for layer in (layouts.WATERBODY_LAYER, layouts.DAM_LAYER):
+        [file] = (out_dir / layer).glob("*.parquet")
+        declared = json.loads(pq.read_metadata(file).metadata[b"geo"])
+        assert declared["columns"][declared["primary_column"]]["crs"]["id"] == {"authority": "EPSG", "code": 4326}
+
+
+def test_the_outline_of_a_complex_is_the_same_however_it_is_tiled(spark, tmp_path, monkeypatch):
+    steps = [world.square(i / 4, i / 4, 0.5) for i in range(7)] + [world.square(0.0, 1.0, 0.5)]
+    lakes = [{"wb_id": i, "rings": [ring]} for i, ring in enumerate(steps, 2000)]
+    world.write_tables(tmp_path, waterbodies=world.build()["waterbodies"] + lakes)
+
+    def measured(vertices_per_union):
+        monkeypatch.setattr(dissolve, "VERTICES_PER_UNION", vertices_per_union)
+        sizes = complexes.dissolve_water_complexes(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        stretches = pq.read_table(tmp_path / "out" / "complex_outlines").to_pylist()
+        assert len({(row["complex_id"], row["stretch_no"]) for row in stretches}) == len(stretches)
+        lengths, areas = Counter(), Counter()
+        for row in stretches:
+            path = np.array([complex(vertex["x"], vertex["y"]) for vertex in row["path"]])
+            lengths[row["complex_id"]] += abs(np.diff(path)).sum()
+            areas[row["complex_id"]] += (path[:-1].conj() * np.diff(path)).imag.sum() / 2
+        assert all(areas[row.complex_id] == pytest.approx(row.union_size, abs=1e-10) for row in sizes)
+        return dict(lengths), len(stretches)
+
+    (whole, loops), (tiled, stretches) = measured(10_000), measured(12)
+    assert tiled == pytest.approx(whole, abs=1e-9) and stretches > loops
 
 
-def test_a_ring_in_metres_is_placed_by_its_basin(spark, tmp_path):
-    lake = world.square(-118.5, 35.5, 0.01)
-
-    def in_metres(srid, shift=0):
-        return [[[at.real + shift, at.imag + shift] for at in plane.project(lake, srid)]]
-
-    shapes = [[world.square(-118.6, 35.6, 0.01)], in_metres(32611), in_metres(3857), in_metres(32611, 9e5)]
-    rows = [{"wb_id": i, "huc8": "01", "rings": rings} for i, rings in enumerate(shapes)]
-    others = [shapes[0]] * 3 + [[world.square(-170.0, 84.0, 0.01)]]
-    neighbours = [{"wb_id": i, "huc8": "01", "rings": rings} for i, rings in enumerate(others, 5)]
-    world.write_tables(tmp_path, waterbodies=[*rows, {"wb_id": 4, "rings": in_metres(3857)}, *neighbours])
-    repaired = sorted(shape_quality.repair_invalid_shapes(spark, str(tmp_path)).collect())
-    local, mercator, unknown, stranded = repaired[1:5]
-    for row in (local, mercator):
-        assert row.repairs == "reprojected" and (row.xmin, row.ymin) == pytest.approx(lake[0], abs=1e-8, rel=0)
-    assert (unknown.status, unknown.repairs) == ("approximate", "relocated")
-    assert (unknown.xmin, unknown.size) == (pytest.approx(-118.6, abs=0.02), pytest.approx(1e-4, rel=0.01))
-    assert (stranded.status, stranded.repairs) == ("unrepairable", "dropped_ring")
+def test_thinned_layers_hold_the_vertices_that_were_kept(spark, world_dir, brute_force, tmp_path):
+    kept = layers.simplify_shapes(spark, world_dir, str(tmp_path)).collect()
+    source = {(layer, row.id): row.rings for layer in ("waterbodies", "counties") for row in brute_force.layers[layer]}
+    expected = [[source[row[:2]][row.ring_no][i][:2] for i in row.kept_vertices] for row in kept]
+    written = [ring for rings in pq.read_table(tmp_path / "thinned")["rings"].to_pylist() for ring in rings]
+    assert sorted([list(vertex.values()) for vertex in ring] for ring in written) == sorted(expected)
 
 
 def test_projected_layers_come_back_within_a_millimetre(spark, world_dir, brute_force, tmp_path):

@@ -1,12 +1,20 @@
 """Versioned tables, and merges that do not depend on how their loads arrive."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from headpond.plans import dam_register, feature_store
+from headpond.plans import dam_register, feature_store, map_layers
+from headpond.plans.feature_store import FeatureStore
+from headpond.sources.buckets import BucketedTable
+from headpond.sources.place_store import PlaceStore
 from headpond.sources.snapshots import Snapshots
 from headpond.sources.tables import read_table, split_by_time
-from tests.compare import assert_rows
+from tests import world
+from tests.brute_force import plane
+from tests.compare import assert_columns, assert_rows, plan_of
 
 
 def test_a_stopped_update_leaves_the_previous_version_readable(spark, tmp_path):
@@ -20,15 +28,13 @@ def test_a_stopped_update_leaves_the_previous_version_readable(spark, tmp_path):
 
 
 def test_reply_loads_may_be_swapped_and_repeated(spark, world_dir, brute_force, tmp_path):
-    store, replies = Snapshots(spark, str(tmp_path)), read_table(spark, world_dir, "feature_responses")
+    store, replies = FeatureStore(spark, str(tmp_path)), read_table(spark, world_dir, "feature_responses")
     early, late = split_by_time(replies, "fetched_at", feature_store.LOAD_CUTOFFS)
     for load in (late, early, replies):
-        feature_store.merge_replies(store, load)
-    stored = store.read("features").select(
-        "layer_name", "object_id", "response_id", "feature_no", "first_seen", "sightings"
-    )
+        features = store.merge(load)
+    stored = features.select("layer_name", "object_id", "response_id", "feature_no", "first_seen", "sightings")
     assert_rows(stored.toArrow(), [row[:6] for row in brute_force.feature_store_upsert()])
-    assert store.read("quarantine").count() == sum(
+    assert spark.read.parquet(*store.loads("quarantine")).count() == sum(
         f.object_id is None for reply in brute_force.good for f in reply.kept
     )
 
@@ -42,3 +48,59 @@ def test_edit_loads_may_be_swapped_and_repeated(spark, world_dir):
     for load in (late, early, late):
         register = dam_register.apply_edits(register, load)
     assert_rows(register.toArrow(), [row.values() for row in at_once.toArrow().to_pylist()])
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def test_a_small_update_leaves_other_buckets_alone_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def add_up(changes):
+        table = BucketedTable(spark, str(tmp_path / "sums"), ["id"])
+        table.update(changes, lambda stored: stored.union(changes).groupBy("id").sum("total").toDF("id", "total"))
+
+    add_up(spark.range(0, 100_000, 10_000).selectExpr("id", "1L AS total"))
+    before, change = files_in(tmp_path / "sums"), spark.range(1).selectExpr("id", "5L AS total")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(BucketedTable, "_finish", lambda table: None)
+        add_up(change)
+    assert files_in(tmp_path / "sums") == before
+    BucketedTable(spark, str(tmp_path / "sums"), ["id"])
+    assert len(before) == 10 and len(before.items() - files_in(tmp_path / "sums").items()) == 1
+    assert sorted(row.total for row in spark.read.parquet(str(tmp_path / "sums")).collect()) == [1] * 9 + [6]
+
+
+def test_the_place_store_holds_each_feature_once_and_serves_an_area(spark, world_dir, brute_force, tmp_path):
+    area = brute_force.areas[2]
+    listed = map_layers.store_layers(spark, world_dir, str(tmp_path), area.request.bbox, area.request.buffer_text)
+    expected = [
+        (layer, row.id, *row.box, row in brute_force.fetched[area.id, layer])
+        for layer, rows in brute_force.layers.items()
+        for row in rows
+    ]
+    assert_columns("layer_store_by_place", listed.toArrow())
+    assert_rows(listed.drop("block_id").toArrow(), expected)
+    set_aside = spark.read.parquet(str(tmp_path / "dams" / "quarantine"))
+    assert {row.dam_id for row in set_aside.collect()} == {dam.id for dam in brute_force.all_dams if not dam.shape}
+
+
+def test_blocks_are_compact_and_only_those_at_a_box_are_read(spark, tmp_path):
+    rng = random.Random(0)
+    corners = [(rng.gauss(0, spread), rng.gauss(0, spread)) for spread in [0.05, 15, 15] * 1100]
+    lakes = [{"wb_id": i, "rings": [world.square(x, y, 0.01 if i % 500 else 20)]} for i, (x, y) in enumerate(corners)]
+    world.write_tables(tmp_path, waterbodies=lakes)
+    store = PlaceStore(spark, str(tmp_path / "store")).update(str(tmp_path), ["waterbodies"])
+    blocks = spark.read.parquet(str(tmp_path / "store" / "waterbodies" / "blocks")).collect()
+    beside = [sum(block.features for block in blocks if plane.overlap(block[1:5], corner * 2)) for corner in corners]
+    assert len(lakes) / len(blocks) >= 50 and np.mean(beside) < len(lakes) / 10
+
+    boxes = [(-20.0, -20.0, -19.0, -19.0), (18.0, 18.0, 19.0, 19.0)]
+    near = store.near("waterbodies", spark.createDataFrame(boxes, "xmin double, ymin double, xmax double, ymax double"))
+    reached = {block.block_id for block in blocks if any(plane.overlap(block[1:5], box) for box in boxes)}
+    assert {file.split("/")[-2] for file in near.inputFiles()} == {f"block_id={block}" for block in reached}
+    assert "LessThanOrEqual(xmin,19.0)" in plan_of(near)
+
+    built = files_in(tmp_path / "store")
+    assert store.update(str(tmp_path), ["waterbodies"]) and files_in(tmp_path / "store") == built
+    world.write_tables(tmp_path, waterbodies=lakes[:7])
+    assert store.update(str(tmp_path), ["waterbodies"]).read("waterbodies").count() == 7

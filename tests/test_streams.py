@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from headpond.streaming import links, replies, runner
 from tests import world
-from tests.compare import assert_job, side_by_side
+from tests.compare import assert_job, assert_rows, side_by_side
 
 STREAMED_TABLES = {
     links.stream_request_links: ["aoi_requests"],
@@ -41,7 +42,7 @@ def outcomes(spark, tmp_path_factory):
             world.write_table(folder, name, rows[1::2], "part-1")
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job(*arguments)
-        return job(*arguments).toArrow()
+        return job(*arguments).toArrow(), folder / "out" / job.__name__.removeprefix("stream_")
 
     folders = {job: tmp_path_factory.mktemp(job.__name__) for job in STREAMED_TABLES}
     with pytest.MonkeyPatch.context() as patch:
@@ -51,4 +52,18 @@ def outcomes(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_stream_resumes_with_no_row_lost_or_doubled(job, outcomes, brute_force):
-    assert_job(job.__name__, outcomes[job], brute_force)
+    assert_job(job.__name__, outcomes[job][0], brute_force)
+
+
+def test_the_written_tables_hold_each_row_once(outcomes, brute_force):
+    def written(job, table, *columns):
+        return pq.read_table(outcomes[job][1] / table, columns=list(columns))
+
+    statuses = [row[:2] for row in brute_force.stream_fetch_status()]
+    assert_rows(written(replies.stream_fetch_status, "status", "aoi_id", "status"), statuses)
+    pairs = [(*row[:3], row[-1]) for row in brute_force.nearest_dam_inner()]
+    assert_rows(written(links.stream_request_links, "pairs", "aoi_id", "wb_id", "dam_id", "distance_m"), pairs)
+    for layer in brute_force.layers:
+        features = [(r.response_id, f.id, *f.box) for r in brute_force.good if r.layer_name == layer for f in r.kept]
+        columns = ("response_id", "feature_no", "xmin", "ymin", "xmax", "ymax")
+        assert_rows(written(replies.stream_response_ingest, layer, *columns), features)

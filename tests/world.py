@@ -40,6 +40,7 @@ FRAME = [
     (-119.66, 35.09, -119.64, 35.16),
     (-119.61, 35.09, -119.59, 35.16),
 ]
+GRID = {"false_easting": -1_355_000.0, "false_northing": 680_000.0, "metres_per_lon": 1e5, "metres_per_lat": 1e5}
 
 
 def write_table(folder, name, rows, part="part-0"):
@@ -52,7 +53,7 @@ def write_table(folder, name, rows, part="part-0"):
 
 
 def write_tables(folder, **tables):
-    """Write all six tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     for name in SCHEMAS:
         write_table(folder, name, tables.get(name, []))
 
@@ -374,7 +375,7 @@ def edits(rng, register):
 
 
 def build(seed=5):
-    """The rows of all six tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
     layers = {"waterbodies": waterbodies(rng), "counties": counties(rng), "dams": dams(rng)}
     return (
@@ -383,5 +384,6 @@ def build(seed=5):
             "aoi_requests": requests(rng),
             "feature_responses": responses(rng, layers),
             "dam_edits": edits(rng, layers["dams"]),
+            "waterbody_grids": [{"wb_id": row["wb_id"]} | GRID for row in layers["waterbodies"]],
         }
     )
