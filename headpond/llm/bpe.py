@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -21,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from headpond.kernels.batches import starts, unnest
-from headpond.llm.arrays import lists, ranges
+from headpond.kernels.batches import ranges, starts, unnest
+from headpond.llm.arrays import bounded_runs, find, lists
 from headpond.llm.bit_filter import build_filter, passing
 from headpond.llm.columns import texts_by_id
 from headpond.llm.mapped import DigestIndex, build_digest_index, digests_of
-from headpond.llm.text import Spans, Texts, slices
+from headpond.llm.text import Spans, Texts, slices, text_runs
 from headpond.session import stage
 
 WINDOW_BYTES = 16
@@ -34,7 +35,8 @@ WINDOW_WEIGHTS = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 BYTES_PER_CUT = 384
 MIN_CHUNK_BYTES = 64
 SHARD_BYTES = 16 * 2**20
-ENCODE_SLICE_BYTES = 2 * 2**20
+LEARN_BYTES = 2**17
+DECODE_IDS = 2**18
 REMEMBERED_WORDS = 400_000
 # The bytes that a byte-level vocabulary writes as the character of the same code. The others follow from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -91,6 +93,8 @@ class Encoder:
     """The tokenizer of one task. It remembers a bounded number of words, each with the white space before it."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core. The library's own threads would each keep a heap of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary.definition.value)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -109,14 +113,19 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         numbers = np.array([known.setdefault(word, len(known)) for word in distinct], int)
         if (is_new := numbers >= len(self.ids)).any():
-            [encoded] = self.tokenizer.encode_batch_fast(
-                [distinct[is_new].tolist()], is_pretokenized=True, add_special_tokens=False
-            )
-            ids, bounds = np.array(encoded.ids, np.int32), Texts.from_arrow(coded.dictionary.filter(is_new)).bounds
-            self.ids = pa.concat_arrays([self.ids, self._split(ids, bounds)])
+            new = coded.dictionary.filter(is_new)
+            self.ids = pa.concat_arrays([self.ids, *(self._learn(new[run]) for run in text_runs(new, LEARN_BYTES))])
         ids, word_starts = unnest(self.ids.take(numbers[coded.indices.to_numpy()]))
         return lists(ids, word_starts[words.text_starts])
 
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The tokenizer is quicker on long texts, so words stay joined wherever :func:`words_of` would part them."""
+        data, bounds = Texts.from_arrow(words)
+        joined = Texts(data, bounds[[0, -1]])
+        pieces = joined.cut_at(bounds[find(words_of(joined).begins, bounds) < 0]).to_arrow().to_pylist()
+        [encoded] = self.tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        return self._split(np.array(encoded.ids, np.int32), bounds)
+
     def _split(self, ids: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
         return lists(ids, np.searchsorted(starts(self.token_sizes[ids]), byte_bounds))
 
@@ -189,7 +198,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, store: DigestIndex | N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, probe = Encoder(vocabulary), store.prober()
-        for batch in slices(batches, ENCODE_SLICE_BYTES):
+        for batch in slices(batches):
             texts = Texts.from_arrow(batch["text"])
             chunks = chunks_of(texts)
             stored = probe(chunks.to_arrow())
@@ -210,13 +219,16 @@ def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     token_bytes = vocabulary.token_bytes
 
+    def spelled(column: pa.Array) -> list[bytes]:
+        ids, text_starts = unnest(column)
+        ids, known = ids.fill_null(-1).to_numpy(), token_bytes.value
+        tokens = Texts.from_arrow(known.take(pa.array(ids, mask=(ids < 0) | (ids >= len(known)))))
+        return Texts(tokens.data, tokens.bounds[text_starts]).to_arrow().cast(pa.large_binary()).to_pylist()
+
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        ids, text_starts = unnest(column)
-        ids = ids.fill_null(-1).to_numpy()
-        spelled = Texts.from_arrow(token_bytes.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes.value)))))
-        texts = Texts(spelled.data, spelled.bounds[text_starts]).to_arrow().cast(pa.large_binary())
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        runs = bounded_runs(np.diff(unnest(column)[1]), DECODE_IDS)
+        return pa.array([text.decode(errors="replace") for run in runs for text in spelled(column[run])], pa.string())
 
     return decode(ids)
 
