@@ -56,6 +56,17 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(values[first]), slice(first, end)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort`` for 64-bit hashes, several times faster.
+
+    Each key's position replaces its lowest bits, so that plain values are sorted. That leaves next to nothing to do.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = keys[order]
+    return order[np.argsort(nearly_sorted, kind="stable")] if (nearly_sorted[1:] < nearly_sorted[:-1]).any() else order
+
+
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each label, which is a small number, with the positions that carry it."""
     order = np.argsort(narrowed(labels), kind="stable")

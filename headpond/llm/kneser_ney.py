@@ -22,15 +22,15 @@ from headpond.llm.mapped import new_folder, publish
 from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
 from headpond.llm.text import slices, spaced_words
 
-COUNT_SLICE_BYTES = 4 * 2**20
 SCORE_SLICE_BYTES = 2 * 2**20
 TEXT_BYTES_PER_WORD_ROW = 32
 END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 # The customary discounts for counts of 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# An n-gram below the highest order has five sums. The first is its own count, the number of distinct tokens
-# before it. The others are of the n-grams that extend it: their total count, and how many count 1, 2 and more.
+# An n-gram below the highest order has five sums. The first is its own count, the number of distinct tokens before
+# it. The others are of the n-grams that extend it: their total count, the total of those that count more than 1,
+# and how many count 2 and more than 2.
 CONTEXT_SUMS = 5
 SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -82,7 +82,7 @@ def _count_vocabulary(texts: DataFrame, parent: str | None) -> tuple[SumTable, i
     table = SumTable(new_folder(spark, parent), "words", shards, sum_count=2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        for batch in slices(batches, COUNT_SLICE_BYTES):
+        for batch in slices(batches):
             hashes, places, _ = _tokens(batch["text"])
             yield Tally([hashes], [narrowed(np.bincount(places))])
 
@@ -99,18 +99,25 @@ def _count_vocabulary(texts: DataFrame, parent: str | None) -> tuple[SumTable, i
     return table, token_count, distinct_tokens
 
 
-def _store_and_shorten(table: SumTable, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Tally]]:
-    """A task that stores its shard of n-grams, and counts each for its suffix and for its context."""
+def _shortened(grams: Tally) -> Tally:
+    """What distinct n-grams add to the sums of their suffixes and of their contexts.
+
+    At the highest order, a context is extended exactly as often as it occurs as a suffix. So its total is counted
+    there, and the many n-grams that occur once need no second row. Only a context of start marks is no suffix.
+    """
+    counts, is_highest = grams.sums[0], len(grams.sums) == 1
+    none, needs_total = np.zeros(len(counts), np.uint8), (grams.items[-2] == START_ID) | (not is_highest)
+    for_suffix = Tally(grams.items[1:], [counts > 0, counts * is_highest, none, none, none])
+    for_context = Tally(grams.items[:-1], [none, counts * needs_total, counts * (counts > 1), counts == 2, counts > 2])
+    return Tally.joined(for_suffix, for_context.take(needs_total | (counts > 1)))
 
+
+def _store_and_shorten(table: SumTable, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Tally]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         shard, grams = totals(batches, length, table.sum_count)
         table.write(shard, grams)
         if length > 1:
-            counts = grams.sums[0]
-            none = np.zeros(len(counts), np.uint8)
-            for_suffix = Tally(grams.items[1:], [counts > 0, none, none, none, none])
-            for_context = Tally(grams.items[:-1], [none, counts, counts == 1, counts == 2, counts > 2])
-            yield Tally(*([np.concatenate(pair) for pair in zip(*sides)] for sides in zip(for_suffix, for_context)))
+            yield _shortened(grams)
 
     return run
 
@@ -146,7 +153,7 @@ def train_language_model(docs: DataFrame, order: int = 3, model_dir: str | None
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         look_up = vocabulary.reader()
-        for batch in slices(batches, COUNT_SLICE_BYTES):
+        for batch in slices(batches):
             hashes, places, text_starts = _tokens(batch["text"])
             ids, tokens = _padded(look_up(hash_rows([hashes]))[places, 1], text_starts, order)
             yield Tally([ids[tokens - back] for back in reversed(range(order))], [np.ones(len(tokens), np.uint8)])
@@ -162,16 +169,15 @@ def train_language_model(docs: DataFrame, order: int = 3, model_dir: str | None
 def _probabilities(model: LanguageModel, readers: list[Callable], ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Each token's probability, from the uniform distribution up through every order."""
     probabilities = np.full(len(tokens), 1 / (model.distinct_tokens + 1))
-    once, twice, *more_often = model.orders[0].counts_of_counts
-    contexts = np.array([[0, model.orders[0].total, once, twice, sum(more_often)]])
-    keys = np.zeros(len(ids), np.uint64)
+    _, total, (once, twice, *more_often) = model.orders[0]
+    contexts, keys = np.array([[0, total, total - once, twice, sum(more_often)]]), np.zeros(len(ids), np.uint64)
     for order, look_up in zip(model.orders, readers):
         keys = hash_rows([np.roll(keys, 1) + ids])
-        sums, discounts = look_up(keys), order.discounts
+        sums, (for_one, for_two, for_more) = look_up(keys), order.discounts
         counts, total = sums[tokens, 0], contexts[:, 1]
-        kept = counts - np.append(0, discounts)[counts.clip(max=3)]
-        interpolated = (kept + contexts[:, 2:] @ discounts * probabilities) / total.clip(min=1)
-        probabilities = np.where(total > 0, interpolated, probabilities)
+        kept = counts - np.array([0, for_one, for_two, for_more])[counts.clip(max=3)]
+        taken = contexts @ np.array([0, for_one, -for_one, for_two, for_more])
+        probabilities = np.where(total > 0, (kept + taken * probabilities) / total.clip(min=1), probabilities)
         contexts = sums.take(tokens - 1, axis=0)
     return probabilities
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from headpond.kernels.batches import starts
-from headpond.llm.arrays import changes, groups, hash_rows, mix, narrowed, runs
+from headpond.llm.arrays import changes, groups, hash_rows, mix, narrowed, runs, sort_order
 from headpond.llm.mapped import MappedFolder, to_shards
 
 ROWS_PER_SHARD = 1_000_000
@@ -31,6 +31,10 @@ class Tally(NamedTuple):
     items: list[np.ndarray]
     sums: list[np.ndarray]
 
+    @classmethod
+    def joined(cls, *tallies: Tally) -> Tally:
+        return cls(*([np.concatenate(parts) for parts in zip(*sides)] for sides in zip(*tallies)))
+
     def take(self, rows: np.ndarray | slice) -> Tally:
         return Tally(*([column[rows] for column in columns] for columns in self))
 
@@ -61,19 +65,32 @@ def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 def _packs(tally: Tally, shards: int, stride: int) -> pa.RecordBatch:
     """Add up equal items and make one pack for every ``stride`` shards, bound for any one task of those."""
     keys = hash_rows(tally.items)
-    targets = _shard_of(keys, shards) // stride * stride
+    targets = _shard_of(keys, shards) // stride
     # Within a pack, rows in the order of their first item compress best. The key brings equal rows together.
-    order = np.argsort(targets << 36 | np.minimum(tally.items[0], np.uint64(2**16 - 1)) << 20 | keys >> 44)
+    leading = np.minimum(tally.items[0], np.uint64(2**16 - 1))
+    order = sort_order((targets - targets.min()) << 55 | leading << 39 | keys >> 47 << 22)
     firsts = np.flatnonzero(changes(keys[order]))
     tally, compressor = tally.added_up(order, firsts), zstandard.ZstdCompressor(1)
     salt, rows = int(keys.sum()), []
     for target, run in runs(targets[order[firsts]]):
         items, sums = ([_packed(column, compressor) for column in columns] for columns in tally.take(run))
-        shard = target + salt % min(stride, shards - target)
+        shard = target * stride + salt % min(stride, shards - target * stride)
         rows.append({"shard": shard, "size": run.stop - run.start, "items": items, "sums": sums})
     return pa.RecordBatch.from_pylist(rows)
 
 
+def _gathered(tallies: Iterable[Tally]) -> Iterator[Tally]:
+    """Small tallies joined into large ones, in which more items repeat."""
+    waiting, rows = [], 0
+    for tally in tallies:
+        waiting.append(tally)
+        if (rows := rows + len(tally.items[0])) >= ROWS_PER_SHARD:
+            yield Tally.joined(*waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield Tally.joined(*waiting)
+
+
 def totals(batches: Iterable[pa.RecordBatch], item_count: int, sum_count: int) -> tuple[int, Tally]:
     """In a task that reads :func:`exchange`: its shard, and the totals of its items."""
     decompressor = zstandard.ZstdDecompressor()
@@ -86,7 +103,7 @@ def totals(batches: Iterable[pa.RecordBatch], item_count: int, sum_count: int) -
                 part.append(np.stack(planes, axis=1).view(f"u{len(planes)}").ravel())
     parts = [np.concatenate(part) for part in parts]
     keys = hash_rows(parts[:item_count])
-    order = np.argsort(keys)
+    order = sort_order(keys)
     return shard, Tally(parts[:item_count], parts[item_count:]).added_up(order, np.flatnonzero(changes(keys[order])))
 
 
@@ -108,7 +125,7 @@ def exchange(
 
     def hop(rows: DataFrame, count: Callable, stride: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_packs(tally, shards, stride) for tally in count(batches) if len(tally.items[0]))
+            return (_packs(tally, shards, stride) for tally in _gathered(count(batches)))
 
         return to_shards(rows.mapInArrow(send, PACKS_SCHEMA), shards)
 
@@ -137,7 +154,8 @@ class SumTable(NamedTuple):
         keys = hash_rows(tally.items)
         slot_count = len(keys) // KEYS_PER_SLOT + 1
         slots, stored = self._slot_of(keys, slot_count), keys.astype(f"u{self.key_bytes}")
-        order = np.argsort(keys if self.key_bytes == 8 else slots << 8 * self.key_bytes | stored)
+        spare_bits = 32 - slot_count.bit_length()
+        order = sort_order(keys if self.key_bytes == 8 else (slots.view(np.uint64) << 32 | stored) << spare_bits)
         codes = pa.array(hash_rows(tally.sums)).dictionary_encode()
         examples = np.zeros(len(codes.dictionary), int)
         examples[codes.indices] = np.arange(len(keys))
@@ -156,17 +174,15 @@ class SumTable(NamedTuple):
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """For one task: a function from the ``hash_rows`` of items to their rows of sums, 0 for absent ones."""
-        read = self.folder.reader()
+        read, whole_row = self.folder.reader(), f"V{8 * self.sum_count}"
 
         def sums_of(keys: np.ndarray) -> np.ndarray:
-            rows, codes, count = [np.zeros((1, self.sum_count), np.int64)], np.zeros(len(keys), int), 1
+            sums = np.zeros((len(keys), self.sum_count), np.int64)
             for shard, asked in groups(_shard_of(keys, self.shards)):
                 stored = {name: array.to_numpy() for name, array in read(f"{self.name}-{shard}").items()}
                 found, entries = self._search(stored["directory"], stored["keys"], keys[asked])
-                codes[asked[found]] = stored["codes"][entries].astype(int) + count
-                rows.append(stored["sums"].reshape(-1, self.sum_count))
-                count += len(rows[-1])
-            return np.concatenate(rows).take(codes, axis=0)
+                sums.view(whole_row).put(asked[found], stored["sums"].view(whole_row).take(stored["codes"][entries]))
+            return sums
 
         return sums_of
 
