@@ -32,17 +32,6 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def owners(run_starts: np.ndarray) -> np.ndarray:
-    """For each item of consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(run_starts) - 1), np.diff(run_starts))
-
-
-def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after the other."""
-    bounds = starts(lengths)
-    return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths)
-
-
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it. The first does."""
     changed = np.ones(len(values), bool)

@@ -43,12 +43,3 @@ def host_and_path(name: str) -> tuple[Column, Column]:
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-
-
-def splittable(summary: DataFrame) -> DataFrame:
-    """An aggregate whose join back to its rows adaptive execution can split on a crowded key.
-
-    That needs a shuffle right below the join on both sides. Spark would reuse the aggregate's partitioning
-    instead, but does not see it through a generator.
-    """
-    return summary.selectExpr("inline(array(struct(*)))")

@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headpond.llm.arrays import changes, hash_rows, lists, ranges
+from headpond.kernels.batches import ranges
+from headpond.llm.arrays import changes, hash_rows, lists
 from headpond.llm.bit_filter import build_filter, passing
-from headpond.llm.columns import splittable, texts_by_id, whole_text
+from headpond.llm.columns import texts_by_id, whole_text
 from headpond.llm.text import bare_words, slices
 from headpond.llm.tiling import TEXT_MARK, greedy_tiles
+from headpond.operators.salting import lookup
 from headpond.session import stage
 
 TILE_FIELDS = ("item_word", "doc_word", "length")
@@ -76,14 +78,14 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     """
     held = excerpts.selectExpr("doc_id", "explode(array_distinct(seeds)) AS seed")
     seeds = items.selectExpr("item_key", "size(item_tokens) AS words", "posexplode(seeds) AS (first, seed)")
-    found = stage(seeds.join(splittable(held.groupBy("seed").agg(F.expr("count(*) AS holders"))), "seed"))
+    found = stage(lookup(seeds, held.groupBy("seed").agg(F.expr("count(*) AS holders")), ["seed"]))
     words = found.withColumn("word", F.expr(f"explode(sequence(first, first + {min_match - 1}))"))
     by_word = words.groupBy("item_key", "words", "word").agg(F.expr("max(holders) AS holders"))
     covered = F.row_number().over(Window.partitionBy("item_key").orderBy(F.desc("holders")))
     enough = by_word.withColumn("covered", covered).where(F.col("covered") / F.col("words") >= min_coverage)
     limits = enough.groupBy("item_key").agg(F.expr("max(holders) AS most_holders"))
     telling = found.join(limits, "item_key").where("holders <= most_holders").select("seed", "item_key").distinct()
-    return held.join(splittable(telling), "seed").select("doc_id", "item_key").distinct()
+    return lookup(held, telling, ["seed"]).select("doc_id", "item_key").distinct()
 
 
 def contaminated_pairs(

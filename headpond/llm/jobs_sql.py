@@ -12,7 +12,7 @@ keyed AS (
 repeated AS (
     SELECT key, max(doc_id) AS holder FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
 ),
-judged AS (SELECT doc_id, line, place, coalesce(doc_id = holder, true) AS stays FROM keyed LEFT JOIN repeated USING (key))
+judged AS (SELECT *, coalesce(doc_id = holder, true) AS stays FROM keyed LEFT JOIN repeated USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (stays), '')) AS kept_sha256
 FROM judged GROUP BY doc_id

@@ -1,7 +1,7 @@
 """Score texts with an interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the training texts, with nothing pruned, in one shuffle per order. The tasks store
-the counts as sorted hash arrays. Scoring maps those into memory and shuffles nothing.
+the counts as sorted hash arrays. Scoring maps those into memory, and shuffles nothing while a worker can map all.
 
 The tokens of a text are its words between ASCII white space, with A-Z in lower case, and then one end token.
 """
@@ -9,6 +9,8 @@ The tokens of a text are its words between ASCII white space, with A-Z in lower
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.llm.arrays import hash_rows, narrowed
+from headpond.llm.arrays import hash_rows, lists, narrowed
 from headpond.llm.columns import texts_by_id
-from headpond.llm.mapped import new_folder, publish
-from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
+from headpond.llm.mapped import new_folder
+from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals, with_sums
 from headpond.llm.text import slices, spaced_words
 
 SCORE_SLICE_BYTES = 2 * 2**20
@@ -75,6 +77,19 @@ def _padded(ids: np.ndarray, text_starts: np.ndarray, order: int) -> tuple[np.nd
     return padded, np.flatnonzero(padded != START_ID)
 
 
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    for batch in slices(batches):
+        hashes, places, text_starts = _tokens(batch["text"])
+        yield batch, lists(hash_rows([hashes])[places], text_starts)
+
+
+def _gram_keys(ids: np.ndarray) -> Iterator[np.ndarray]:
+    """For n from 1 upwards, the key of the n-gram that ends at each id."""
+    keys = np.zeros(len(ids), np.uint64)
+    while True:
+        yield (keys := hash_rows([np.roll(keys, 1) + ids]))
+
+
 def _count_vocabulary(texts: DataFrame, parent: str | None) -> tuple[SumTable, int, int]:
     spark = texts.sparkSession
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -95,7 +110,6 @@ def _count_vocabulary(texts: DataFrame, parent: str | None) -> tuple[SumTable, i
 
     stored = exchange(texts, count, shards, 1, 1).mapInArrow(store, "tokens bigint, words bigint")
     token_count, distinct_tokens = stored.groupBy().sum().first()
-    publish(spark, table.folder)
     return table, token_count, distinct_tokens
 
 
@@ -147,7 +161,7 @@ def train_language_model(docs: DataFrame, order: int = 3, model_dir: str | None
     vocabulary, token_count, distinct_tokens = _count_vocabulary(texts, model_dir)
     folder, shards = new_folder(spark, model_dir), shard_count(spark, token_count)
     tables = [
-        SumTable(folder, f"{length}-grams", shards, 1 if length == order else CONTEXT_SUMS, key_bytes=4)
+        SumTable(folder, f"grams_of_{length}", shards, 1 if length == order else CONTEXT_SUMS, key_bytes=4)
         for length in range(1, order + 1)
     ]
 
@@ -155,25 +169,23 @@ def train_language_model(docs: DataFrame, order: int = 3, model_dir: str | None
         look_up = vocabulary.reader()
         for batch in slices(batches):
             hashes, places, text_starts = _tokens(batch["text"])
-            ids, tokens = _padded(look_up(hash_rows([hashes]))[places, 1], text_starts, order)
+            ids, tokens = _padded(look_up(batch, hash_rows([hashes]), places)[:, 1], text_starts, order)
             yield Tally([ids[tokens - back] for back in reversed(range(order))], [np.ones(len(tokens), np.uint8)])
 
-    rows, count = texts, count_longest
+    rows, count = with_sums(texts, vocabulary, _word_keys), count_longest
     for length, table in reversed(list(enumerate(tables, 1))):
         rows, count = exchange(rows, count, shards, length, table.sum_count), _store_and_shorten(table, length)
     rows.mapInArrow(count, "nothing int").write.format("noop").mode("append").save()
-    publish(spark, folder)
     return LanguageModel(vocabulary, token_count, distinct_tokens, _describe(spark, tables))
 
 
-def _probabilities(model: LanguageModel, readers: list[Callable], ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _probabilities(model: LanguageModel, sums_by_order: Iterator[np.ndarray], tokens: np.ndarray) -> np.ndarray:
     """Each token's probability, from the uniform distribution up through every order."""
     probabilities = np.full(len(tokens), 1 / (model.distinct_tokens + 1))
     _, total, (once, twice, *more_often) = model.orders[0]
-    contexts, keys = np.array([[0, total, total - once, twice, sum(more_often)]]), np.zeros(len(ids), np.uint64)
-    for order, look_up in zip(model.orders, readers):
-        keys = hash_rows([np.roll(keys, 1) + ids])
-        sums, (for_one, for_two, for_more) = look_up(keys), order.discounts
+    contexts = np.array([[0, total, total - once, twice, sum(more_often)]])
+    for order, sums in zip(model.orders, sums_by_order):
+        for_one, for_two, for_more = order.discounts
         counts, total = sums[tokens, 0], contexts[:, 1]
         kept = counts - np.array([0, for_one, for_two, for_more])[counts.clip(max=3)]
         taken = contexts @ np.array([0, for_one, -for_one, for_two, for_more])
@@ -189,16 +201,29 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is that of an add-one unigram model. A null or empty text is just the end token.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up, readers = model.vocabulary.reader(), [order.table.reader() for order in model.orders]
+    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        look_up = model.vocabulary.reader()
         for batch in slices(batches, SCORE_SLICE_BYTES):
             hashes, places, text_starts = _tokens(batch["text"])
-            counts, ids = look_up(hash_rows([hashes])).T
-            base = np.log10((counts + 1) / (model.token_count + model.distinct_tokens + 1))
-            probabilities = _probabilities(model, readers, *_padded(ids[places], text_starts, len(readers)))
-            per_token = ((counts > 0).astype(int)[places], base[places], np.log10(probabilities))
-            sums = [np.add.reduceat(values, text_starts[:-1]) for values in per_token]
-            yield pa.record_batch([batch["doc_id"], np.diff(text_starts), *sums], SCORES_SCHEMA.split()[::2])
-
-    scores = texts_by_id(docs).mapInArrow(score, SCORES_SCHEMA)
+            counts, ids = look_up(batch, hash_rows([hashes]), places).T
+            yield batch, counts, text_starts[:-1], *_padded(ids, text_starts, len(model.orders))
+
+    def gram_keys(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        for batch, _, firsts, ids, tokens in tokenised(batches):
+            padded_starts = np.append(tokens[firsts] + 1 - len(model.orders), len(ids))
+            yield batch, lists(next(islice(_gram_keys(ids), length - 1, None)), padded_starts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readers = [order.table.reader() for order in model.orders]
+        for batch, counts, firsts, ids, tokens in tokenised(batches):
+            sums = (look_up(batch, keys) for look_up, keys in zip(readers, _gram_keys(ids)))
+            base = (counts + 1) / (model.token_count + model.distinct_tokens + 1)
+            per_token = np.ones_like(counts), counts.clip(max=1), *np.log10([base, _probabilities(model, sums, tokens)])
+            columns = [batch["doc_id"], *(np.add.reduceat(values, firsts) for values in per_token)]
+            yield pa.record_batch(columns, SCORES_SCHEMA.split()[::2])
+
+    texts = with_sums(texts_by_id(docs), model.vocabulary, _word_keys)
+    for length, order in enumerate(model.orders, 1):
+        texts = with_sums(texts, order.table, partial(gram_keys, length))
+    scores = texts.mapInArrow(score, SCORES_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -7,6 +7,7 @@ read only those that they touch.
 from __future__ import annotations
 
 import functools
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -20,7 +21,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.llm.arrays import groups, ranges
+from headpond.kernels.batches import ranges
+from headpond.llm.arrays import groups
 from headpond.session import shared_folder
 from headpond.sources import folders
 
@@ -50,8 +52,11 @@ class MappedFolder(NamedTuple):
         storage.move(draft, f"{folder}/{name}.arrow")
 
     def read(self, name: str) -> dict[str, pa.Array]:
-        folder = self.mounted_at or SparkFiles.get(self.uri.rpartition("/")[2])
-        with pa.memory_map(f"{folder}/{name}.arrow") as source:
+        """Map a file, or this executor's copy of it. Without either, fetch it."""
+        local = self.mounted_at or SparkFiles.get(self.uri.rpartition("/")[2])
+        is_local = os.path.isdir(local)
+        storage, folder = (fs.LocalFileSystem(use_mmap=True), local) if is_local else fs.FileSystem.from_uri(self.uri)
+        with storage.open_input_file(f"{folder}/{name}.arrow") as source:
             row = pa.ipc.open_file(source).get_batch(0)
         return {key: row[key].values for key in row.schema.names}
 

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from headpond.llm.arrays import hash_rows, lists
 from headpond.llm.bit_filter import likely_among
-from headpond.llm.columns import splittable, texts_by_id
-from headpond.llm.mapped import new_folder, publish
+from headpond.llm.columns import texts_by_id
+from headpond.llm.mapped import new_folder
 from headpond.llm.shingles import ShingleSets, linked_roots
-from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
+from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals, with_sums
 from headpond.llm.text import slices
 from headpond.operators.components import connected_components, with_component
+from headpond.operators.salting import lookup
 from headpond.session import stage
 
 SET = ("n_shingles", "high", "low")
@@ -73,8 +74,8 @@ def _band_groups(originals: DataFrame) -> DataFrame:
     """The members of buckets with company. Buckets with the same lowest id are one ``group``, of some ``blocks``."""
     members = originals.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     shared = members.groupBy("bucket").agg(F.expr("min(doc_id) AS group"), F.expr("count(*) AS size")).where("size > 1")
-    grouped = stage(members.join(splittable(shared), "bucket").select("group", "doc_id", "n_shingles").distinct())
-    return stage(grouped.join(splittable(grouped.groupBy("group").agg(F.expr(f"{_blocks()} AS blocks"))), "group"))
+    grouped = stage(lookup(members, shared, ["bucket"]).select("group", "doc_id", "n_shingles").distinct())
+    return stage(lookup(grouped, grouped.groupBy("group").agg(F.expr(f"{_blocks()} AS blocks")), ["group"]))
 
 
 def _confirmed_links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -99,13 +100,17 @@ def _confirmed_links(texts: DataFrame, tiles: DataFrame, similarity: Similarity)
 
 def _rare_shingles(texts: DataFrame, shingle_count: int, similarity: Similarity) -> DataFrame:
     """Each document's rarest shingles as ``bucket``, with the ``largest`` set that it could link to through each."""
-    spark = texts.sparkSession
+    spark, carried = texts.sparkSession, ["doc_id", "n_shingles", "component_id"]
     repeated = SumTable(new_folder(spark), "shingles", shard_count(spark, shingle_count), sum_count=1)
 
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
+        return ((batch, ShingleSets.from_arrow(batch["text"], similarity.shingle_words)) for batch in slices(batches))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        for batch in slices(batches, SKETCH_SLICE_BYTES):
-            hashes = ShingleSets.from_arrow(batch["text"], similarity.shingle_words).hashes
-            yield Tally([hashes], [np.ones(len(hashes), np.uint8)])
+        return (Tally([sets.hashes], [np.ones(len(sets.hashes), np.uint8)]) for _, sets in shingled(batches))
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        return ((batch, lists(hash_rows([sets.hashes]), sets.set_starts)) for batch, sets in shingled(batches))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, tally = totals(batches, 1, 1)
@@ -114,15 +119,14 @@ def _rare_shingles(texts: DataFrame, shingle_count: int, similarity: Similarity)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up, percent = repeated.reader(), similarity.percent
-        for batch in slices(batches):
-            sets = ShingleSets.from_arrow(batch["text"], similarity.shingle_words)
-            rows, shingles, overlaps = sets.rarest(look_up(hash_rows([sets.hashes]))[:, 0], percent)
-            chosen = batch.drop_columns("text").take(rows).append_column("bucket", pa.array(shingles.view(np.int64)))
+        for batch, sets in shingled(batches):
+            rows, shingles, overlaps = sets.rarest(look_up(batch, hash_rows([sets.hashes]))[:, 0], percent)
+            chosen = batch.select(carried).take(rows).append_column("bucket", pa.array(shingles.view(np.int64)))
             yield chosen.append_column("largest", pa.array(overlaps * (100 + percent) // percent - sets.sizes[rows]))
 
     exchange(texts.select("text"), count, repeated.shards, 1, 1).mapInArrow(store, "shard bigint").count()
-    publish(spark, repeated.folder)
-    return texts.mapInArrow(select, texts.drop("text").schema.toDDL() + ", bucket bigint, largest bigint")
+    schema = ", ".join(f"{name} bigint" for name in (*carried, "bucket", "largest"))
+    return with_sums(texts, repeated, keys_of).mapInArrow(select, schema)
 
 
 def _remaining_tiles(rare: DataFrame) -> DataFrame:
@@ -139,14 +143,14 @@ def _remaining_tiles(rare: DataFrame) -> DataFrame:
         F.expr("max(most) AS most"),
         F.expr("count(*) AS components"),
     )
-    hopeful = rare.join(splittable(contested.where("components > 1")), "bucket").where(
+    hopeful = lookup(rare, contested.where("components > 1"), ["bucket"]).where(
         "largest >= fewest AND n_shingles <= most"
     )
     members = stage(hopeful.selectExpr("group", "doc_id", "n_shingles", "component_id = group AS inside").distinct())
     sizes = members.groupBy("group").agg(
         F.expr(f"{_blocks('NOT inside')} AS outer_blocks"), F.expr(f"{_blocks('inside')} AS inner_blocks")
     )
-    paired = members.join(splittable(sizes.where("outer_blocks > 0")), "group").selectExpr(
+    paired = lookup(members, sizes.where("outer_blocks > 0"), ["group"]).selectExpr(
         "group",
         "doc_id",
         "if(inside, outer_blocks, 0) + pmod(xxhash64(doc_id), if(inside, inner_blocks, outer_blocks)) AS block",
@@ -165,7 +169,7 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
 
     crowded = with_component(members.where("blocks > 1"), "doc_id", components, "component_id")
     divided = crowded.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
-    in_divided = crowded.join(splittable(divided), "group").select("doc_id", "n_shingles", "component_id").distinct()
+    in_divided = lookup(crowded, divided, ["group"]).select("doc_id", "n_shingles", "component_id").distinct()
     in_divided = stage(in_divided)
     if not (shingle_count := in_divided.agg(F.sum("n_shingles")).first()[0]):
         return components
@@ -184,7 +188,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = texts_by_id(docs)
     sketched = stage(_sketched(texts, similarity))
     comparable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = stage(comparable.groupBy(*SET).agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
+    first_of_set = F.expr("min(doc_id) AS doc_id"), F.expr("first(buckets) AS buckets")
+    originals = stage(comparable.groupBy(*SET).agg(*first_of_set))
     components = _components(texts, originals, similarity)
     by_set = with_component(originals.drop("buckets"), "doc_id", components, "component_id").drop("doc_id")
     return sketched.join(by_set, list(SET), "left").selectExpr(

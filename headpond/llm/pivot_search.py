@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headpond.kernels.batches import starts, unnest
-from headpond.llm.arrays import changes, lists, mix, owners, ranges
-from headpond.llm.columns import bound_batches, splittable
+from headpond.kernels.batches import owners, ranges, starts, unnest
+from headpond.llm.arrays import changes, lists, mix
+from headpond.llm.columns import bound_batches
+from headpond.operators.salting import lookup
 from headpond.session import stage, task_count
 
 ANNULI_PER_PIVOT = 16
@@ -34,6 +35,7 @@ STEP_VECTORS = 256
 QUERIES_PER_LANE = 4096
 ROWS_PER_STEP = 128
 NO_SCORE = -(2**62)
+QUERIES_SCHEMA = "query_id bigint, vector array<bigint>, floor bigint"
 
 
 def quantised(rows: DataFrame, scale: int = 256) -> DataFrame:
@@ -191,11 +193,11 @@ def _visit(index: PivotIndex, queries: DataFrame, pages_of: Callable, search: Ca
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("pages", pages_of(batch)) for batch in _steps(batches))
 
-    routed = stage(queries.mapInArrow(route, "query_id bigint, vector array<bigint>, floor bigint, pages array<bigint>"))
+    routed = stage(queries.mapInArrow(route, f"{QUERIES_SCHEMA}, pages array<bigint>"))
     visits = routed.selectExpr("* EXCEPT (pages)", "explode(pages) AS page")
-    lanes = splittable(visits.groupBy("page").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_LANE}) AS lanes")))
-    dealt = visits.join(lanes, "page").selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(query_id), lanes) AS lane")
-    copied = index.entries.join(lanes, "page").selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
+    lanes = visits.groupBy("page").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_LANE}) AS lanes"))
+    dealt = lookup(visits, lanes, ["page"]).withColumn("lane", F.expr("pmod(xxhash64(query_id), lanes)"))
+    copied = lookup(index.entries, lanes, ["page"]).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     return dealt.groupBy("page", "lane").cogroup(copied.groupBy("page", "lane")).applyInArrow(search, schema)
 
 
@@ -231,7 +233,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
         return pa.table({"query_id": asked["query_id"].take(found[0]), "vec_id": ids[found], "score": scores[found]})
 
     asked = queries.selectExpr("vec_id AS query_id", "vector", f"{NO_SCORE}L AS floor").distinct()
-    floored = _visit(index, asked, own_page, with_floors, "query_id bigint, vector array<bigint>, floor bigint")
+    floored = _visit(index, asked, own_page, with_floors, QUERIES_SCHEMA)
     found = _visit(index, floored, pages_in_reach, best_of_page, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

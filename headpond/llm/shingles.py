@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from headpond.kernels.batches import starts
-from headpond.llm.arrays import changes, hash_rows, mix, owners, ranges, runs
+from headpond.kernels.batches import owners, ranges, starts
+from headpond.llm.arrays import changes, hash_rows, mix, runs
 from headpond.llm.text import spaced_words
 
 UNFILLED = np.uint64(2**64 - 1)

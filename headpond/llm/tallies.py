@@ -13,15 +13,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from headpond.kernels.batches import starts
-from headpond.llm.arrays import changes, groups, hash_rows, mix, narrowed, runs, sort_order
-from headpond.llm.mapped import MappedFolder, to_shards
+from headpond.kernels.batches import starts, unnest
+from headpond.llm.arrays import changes, groups, hash_rows, lists, mix, narrowed, runs, sort_order
+from headpond.llm.mapped import MappedFolder, publish, to_shards
+from headpond.operators.salting import lookup
+from headpond.session import stage
 
 ROWS_PER_SHARD = 1_000_000
 FAN_OUT = 512
 KEYS_PER_SLOT = 8
+# A table of more shards, which is some tens of gigabytes, is not mapped whole by every worker.
+MAX_MAPPED_SHARDS = 4096
 PACKS_SCHEMA = "shard bigint, size bigint, items array<binary>, sums array<binary>"
 
 
@@ -63,7 +69,10 @@ def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 
 def _packs(tally: Tally, shards: int, stride: int) -> pa.RecordBatch:
-    """Add up equal items and make one pack for every ``stride`` shards, bound for any one task of those."""
+    """Add up equal items and make one pack for every ``stride`` shards, bound for one task of those.
+
+    Which one depends only on the sending task, so that every item takes the same way if that task runs again.
+    """
     keys = hash_rows(tally.items)
     targets = _shard_of(keys, shards) // stride
     # Within a pack, rows in the order of their first item compress best. The key brings equal rows together.
@@ -71,7 +80,7 @@ def _packs(tally: Tally, shards: int, stride: int) -> pa.RecordBatch:
     order = sort_order((targets - targets.min()) << 55 | leading << 39 | keys >> 47 << 22)
     firsts = np.flatnonzero(changes(keys[order]))
     tally, compressor = tally.added_up(order, firsts), zstandard.ZstdCompressor(1)
-    salt, rows = int(keys.sum()), []
+    salt, rows = TaskContext.get().partitionId(), []
     for target, run in runs(targets[order[firsts]]):
         items, sums = ([_packed(column, compressor) for column in columns] for columns in tally.take(run))
         shard = target * stride + salt % min(stride, shards - target * stride)
@@ -119,9 +128,8 @@ def exchange(
     A frequent item costs one row per tally, like any other. Where there are very many shards, the sums travel
     in several hops, so that packs stay large.
     """
-    stride = 1
-    while stride * FAN_OUT < shards:
-        stride *= FAN_OUT
+    hops = next(hops for hops in range(1, 64) if FAN_OUT**hops >= shards)
+    fan_out = next(fan_out for fan_out in range(1, FAN_OUT + 1) if fan_out**hops >= shards)
 
     def hop(rows: DataFrame, count: Callable, stride: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +137,9 @@ def exchange(
 
         return to_shards(rows.mapInArrow(send, PACKS_SCHEMA), shards)
 
-    rows = hop(rows, count, stride)
-    while stride := stride // FAN_OUT:
-        rows = hop(rows, lambda batches: [totals(batches, item_count, sum_count)[1]], stride)
+    rows = hop(rows, count, fan_out ** (hops - 1))
+    for hops_left in reversed(range(hops - 1)):
+        rows = hop(rows, lambda batches: [totals(batches, item_count, sum_count)[1]], fan_out**hops_left)
     return rows
 
 
@@ -172,17 +180,23 @@ class SumTable(NamedTuple):
         stored = self.folder.read(f"{self.name}-{shard}")
         return stored["sums"].to_numpy().reshape(-1, self.sum_count)[stored["codes"]]
 
-    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
-        """For one task: a function from the ``hash_rows`` of items to their rows of sums, 0 for absent ones."""
+    def reader(self) -> Callable[..., np.ndarray]:
+        """For one task: a function that gives the rows of sums that a batch from :func:`with_sums` needs.
+
+        It takes the batch, the ``hash_rows`` of its items and, if those are only the distinct ones, each item's
+        place among them. An absent item has sums of 0.
+        """
         read, whole_row = self.folder.reader(), f"V{8 * self.sum_count}"
 
-        def sums_of(keys: np.ndarray) -> np.ndarray:
+        def sums_of(batch: pa.RecordBatch, keys: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+            if self.name in batch.schema.names:
+                return unnest(batch[self.name])[0].to_numpy().reshape(-1, self.sum_count)
             sums = np.zeros((len(keys), self.sum_count), np.int64)
             for shard, asked in groups(_shard_of(keys, self.shards)):
                 stored = {name: array.to_numpy() for name, array in read(f"{self.name}-{shard}").items()}
                 found, entries = self._search(stored["directory"], stored["keys"], keys[asked])
                 sums.view(whole_row).put(asked[found], stored["sums"].view(whole_row).take(stored["codes"][entries]))
-            return sums
+            return sums[places]
 
         return sums_of
 
@@ -200,3 +214,37 @@ class SumTable(NamedTuple):
         found = np.flatnonzero(places < ends)
         found = found[stored[places[found]] == wanted[found]]
         return found, places[found]
+
+
+def with_sums(rows: DataFrame, table: SumTable, keys_of: Callable) -> DataFrame:
+    """Prepare ``rows`` for tasks that use the table's reader. ``keys_of`` gives batches with each row's list of keys.
+
+    A table that every worker can map leaves the rows as they are. For a larger one, each distinct key travels to
+    the one task that maps its shard, and the sums come back as a column. The results are the same.
+    """
+    if table.shards <= MAX_MAPPED_SHARDS:
+        publish(rows.sparkSession, table.folder)
+        return rows
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"row_no": batch["row_no"], "keys": keys}) for batch, keys in keys_of(batches))
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = _shard_of(batch["key"].to_numpy().view(np.uint64), table.shards)
+            yield batch.append_column("shard", pa.array(shards.view(np.int64)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = table.reader()
+        for batch in (batch.drop_null() for batch in batches):
+            sums = look_up(batch, batch["key"].to_numpy().view(np.uint64))
+            by_key = lists(sums.ravel(), table.sum_count * np.arange(len(batch) + 1))
+            yield pa.record_batch({"key": batch["key"], "sums": by_key})
+
+    numbered = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    asked = stage(numbered.mapInArrow(ask, "row_no bigint, keys array<bigint>"))
+    asked = asked.selectExpr("row_no", "posexplode(keys) AS (place, key)")
+    addressed = to_shards(asked.select("key").distinct().mapInArrow(address, "key bigint, shard bigint"), table.shards)
+    answered = lookup(asked, addressed.mapInArrow(answer, "key bigint, sums array<bigint>"), ["key"])
+    in_order = F.expr("flatten(sort_array(collect_list(struct(place, sums))).sums)").alias(table.name)
+    return numbered.join(answered.groupBy("row_no").agg(in_order), "row_no", "left").drop("row_no")

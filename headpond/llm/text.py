@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from headpond.kernels.batches import starts
-from headpond.llm.arrays import bounded_runs, mix, ranges
+from headpond.kernels.batches import ranges, starts
+from headpond.llm.arrays import bounded_runs, mix
 
 SLICE_BYTES = 2**20
 ROW_BYTES = 64

@@ -24,7 +24,7 @@ def _window_hashes(tokens: list[int], size: int) -> Iterator[tuple[int, int]]:
 
 
 def _maximal_matches(pattern: list[int], text: list[int], size: int) -> Iterator[tuple[int, int, int]]:
-    """Each match of at least ``size`` untiled tokens that cannot be extended, as (-length, pattern start, text start)."""
+    """Each match of ``size`` or more untiled tokens that cannot grow, as (-length, pattern start, text start)."""
     windows = defaultdict(lambda: defaultdict(list))
     for start, hashed in _window_hashes(pattern, size):
         windows[hashed][pattern[start - 1] if start else PATTERN_MARK].append(start)

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headpond.kernels.batches import unnest
-from headpond.llm.arrays import changes, find, hash_rows, lists, mix, owners
+from headpond.kernels.batches import owners, unnest
+from headpond.llm.arrays import changes, find, hash_rows, lists, mix, sort_order
 from headpond.llm.columns import texts_by_id, whole_text
 from headpond.llm.tallies import Tally, exchange, shard_count, totals
 from headpond.llm.text import LOW_BYTES, Spans, bare_words, slices, text_runs
@@ -116,7 +116,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for batch in slices(batches):
             text, hashes = map(np.concatenate, zip(*_terms(bare_words(batch["text"]))))
-            order = np.argsort(keys := hashes + text.view(np.uint64))
+            order = sort_order(keys := hash_rows([text.view(np.uint64), hashes]))
             once = order[changes(keys[order])]
             is_toxic = batch["toxic"].to_numpy()[text[once]] == 1
             yield Tally([hashes[once]], [is_toxic, ~is_toxic])

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headpond.kernels.batches import starts, unnest
-from headpond.llm.arrays import changes, owners, ranges
+from headpond.kernels.batches import owners, ranges, starts, unnest
+from headpond.llm.arrays import changes
 from headpond.llm.columns import ascii_lower, bound_batches, host_and_path, whole_text
 from headpond.llm.mapped import DigestIndex, build_digest_index
 from headpond.llm.text import Texts

@@ -94,4 +94,5 @@ def test_job_flags_the_documents_that_hold_an_item(spark, sample_dir):
 
     items = texts("benchmark").values()
     leaks = {doc_id for doc_id, text in texts("documents").items() if any(item in text for item in items)}
-    assert leaks and {row.doc_id for row in jobs.benchmark_leaks(spark, sample_dir).collect() if row.contaminated} == leaks
+    flagged = jobs.benchmark_leaks(spark, sample_dir).where("contaminated")
+    assert leaks and {row.doc_id for row in flagged.collect()} == leaks

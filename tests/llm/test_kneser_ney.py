@@ -74,11 +74,12 @@ def test_equals_brute_force_with_odd_rows(spark, order):
     assert_equals_brute_force(spark, rows[:250] + odd_docs(), rows + odd_docs() + [(-1, "never seen")], order)
 
 
-def test_counts_may_travel_in_several_hops(spark, monkeypatch):
+def test_a_model_too_large_to_map_is_counted_in_hops_and_asked_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "MAX_MAPPED_SHARDS", 1)
     monkeypatch.setattr(tallies, "ROWS_PER_SHARD", 500)
     monkeypatch.setattr(tallies, "FAN_OUT", 2)
     rows = [(number, chatter(number)) for number in range(120)]
-    assert_equals_brute_force(spark, rows[:100], rows, 2)
+    assert_equals_brute_force(spark, rows[:100], [*rows, rows[0], (None, None)], 3)
 
 
 def test_tiny_and_empty_tables(spark):

@@ -57,7 +57,8 @@ def test_many_rules_equal_brute_force(spark):
 
 def test_odd_rules_and_empty_tables(spark):
     rules = [("A.com", None, "allow"), ("a.com", "", "block"), (None, "/", "block"), ("b.com", "/", None)]
-    assert [row[2:] for row in judged(spark, ["x://a.com", "x://b.com/"], rules * 2)] == [("a.com", "block"), (None, "allow")]
+    found = judged(spark, ["x://a.com", "x://b.com/"], rules * 2)
+    assert [row[2:] for row in found] == [("a.com", "block"), (None, "allow")]
     assert judged(spark, ["x://a.com/"], []) == [("a.com", "/", None, "allow")]
     assert judged(spark, [], rules) == []
 
@@ -72,7 +73,7 @@ def test_a_colliding_digest_is_told_apart_by_its_string(tmp_path):
     keys = pa.array(["listed", "absent"])
     digests = np.repeat(digests_of(keys), [2, 1])
     order, folder = np.argsort(digests), MappedFolder(str(tmp_path))
-    stored = pa.array(["other", "listed", "another"], pa.large_string()), pa.array([[1], [2], [3]], pa.list_(pa.int32()))
+    stored = pa.array(["other", "listed", "third"], pa.large_string()), pa.array([[1], [2], [3]], pa.list_(pa.int32()))
     folder.write("0", digest=digests[order], key=stored[0].take(order), value=stored[1].take(order))
     assert DigestIndex(folder, 1).prober()(keys).to_pylist() == [[2], None]
 
