@@ -47,6 +47,8 @@ FURNITURE_WORDS = set(
 )
 # First words of class names that describe a state or a topic, as in "has-sidebar" or "category-social".
 DESCRIBING_WORDS = set("category has no tag with without".split())
+# Words that make a header the story's own, as in "entry-header".
+STORY_WORDS = set("article entry post story".split())
 
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 PAGE, MAIN, ARTICLE = range(3)
@@ -76,6 +78,7 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     in_header: bool = False
     in_link: bool = False
+    article: object = None
 
     def child(self, tag: str, attribute_text: str) -> _Element:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
@@ -86,15 +89,19 @@ class _Element(NamedTuple):
         is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         is_marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+        # HTML means an article within an article to be a comment on it.
+        is_comment = tag == "article" and self.zone == ARTICLE
+        is_header = (tag == "header" or "header" in words) and (self.zone > PAGE or words.isdisjoint(STORY_WORDS))
         is_block = tag in BLOCK_TAGS
         return _Element(
             tag,
             tag if is_block else self.block,
             zlib.crc32(" ".join([tag, *sorted(words)]).encode(), self.place) if is_block else self.place,
             max(self.zone, ARTICLE if is_article else MAIN if "main" in (tag, role) else PAGE),
-            not is_frame and (self.is_furniture or is_hidden or is_marked),
-            not is_frame and (self.in_header or tag == "header" or "header" in words),
+            not is_frame and (self.is_furniture or is_hidden or is_marked or is_comment),
+            not is_frame and (self.in_header or is_header),
             self.in_link or (tag == "a" and "href" in attributes),
+            self.article or (object() if is_article else None),
         )
 
 
@@ -159,11 +166,12 @@ def _is_menu(pieces: list[tuple[str, _Element]]) -> bool:
 
 
 def read_page(source: str) -> Page:
-    """The lines of the page's articles if it marks any, else of its main part, else of the whole page.
+    """The lines of the page's article if it marks one, else of its main part, else of the whole page.
 
-    Furniture, headers other than an article's headings, and lines that are mostly links are left out.
+    Furniture, headers other than an article's headings, and lines that are mostly links are left out. Of several
+    articles, those with a top heading count, if there are any.
     """
-    zones, titles = {}, []
+    found, titles, headed = [], [], set()
     for pieces in _blocks(source, titles):
         text = _LOOSE_SPACE.sub(" ", "".join(piece for piece, _ in pieces)).strip(" ")
         if not text.strip():
@@ -173,8 +181,10 @@ def read_page(source: str) -> Page:
         is_prose = element.zone == ARTICLE and (is_heading or element.block == "p")
         if (element.in_header and not is_heading) or (not is_prose and _is_menu(pieces)):
             continue
-        zones.setdefault(element.zone, []).append(Line(text, element.place))
+        found.append((text, element))
         if element.block == "h1":
             titles.append(text)
-    zone = max(zones, default=PAGE)
-    return Page("\n".join(titles), zone == ARTICLE, zones.get(zone, []))
+            headed.add(element.article)
+    zone, headed = max((element.zone for _, element in found), default=PAGE), headed - {None}
+    lines = [Line(text, at.place) for text, at in found if at.zone == zone and (not headed or at.article in headed)]
+    return Page("\n".join(titles), zone == ARTICLE, lines)

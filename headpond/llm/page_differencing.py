@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import batched, chain, islice
+from itertools import batched, chain, groupby, islice
 from math import isqrt
 from os.path import commonprefix
 from typing import NamedTuple
@@ -76,8 +76,8 @@ def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> se
     return aligned
 
 
-def own_lines(page: Page, neighbours: Sequence[Page]) -> list[Line]:
-    """The page's lines, less those that align with a neighbour's.
+def own_slots(page: Page, neighbours: Sequence[Page]) -> list[list[Line]]:
+    """The runs of a page's lines that are left when those that align with a neighbour's are deleted.
 
     A neighbour that is a copy of the page tells nothing about the template and is passed over. Two articles may
     also share a sentence. So a line that sits like the page's own text goes only if all neighbours have it, and
@@ -96,7 +96,25 @@ def own_lines(page: Page, neighbours: Sequence[Page]) -> list[Line]:
     def votes_needed(line: Line) -> int:
         return NEIGHBOURS if page.in_article else max(1, len(alignments)) if own_text[line.place] else 1
 
-    return [line for position, line in enumerate(page.lines) if votes[position] < votes_needed(line)]
+    runs = groupby(enumerate(page.lines), lambda numbered: votes[numbered[0]] < votes_needed(numbered[1]))
+    return [[line for _, line in run] for is_own, run in runs if is_own]
+
+
+def main_lines(page: Page, slots: list[list[Line]], neighbours: Sequence[Page]) -> list[Line]:
+    """Of the slots that a page fills in its template, those from its headline to the end of its body.
+
+    Teasers and comments differ from page to page too, but stand in other slots. The body is the place in the
+    markup where these pages have most text. A marked article needs no such choice.
+    """
+    if slots and not page.in_article:
+        sizes = Counter()
+        for line in {line for other in (page, *neighbours) for line in other.lines}:
+            sizes[line.place] += len(line.text)
+        body = max((line.place for slot in slots for line in slot), key=sizes.get)
+        in_body = [at for at, slot in enumerate(slots) if any(line.place == body for line in slot)]
+        headed = [at for at, slot in enumerate(slots) if any(line.text in page.title for line in slot)]
+        slots = slots[min(in_body + headed) : in_body[-1] + 1]
+    return list(chain.from_iterable(slots))
 
 
 class Ranges(NamedTuple):
@@ -180,8 +198,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(parsed, PARSED)
 
     def extracted(row: dict, neighbours: list[Page]) -> dict:
-        lines = own_lines(row["page"], neighbours)
-        return row | {"text": "\n".join(line.text for line in lines), "n_shared_lines": len(row["places"]) - len(lines)}
+        slots = own_slots(row["page"], neighbours)
+        text = "\n".join(line.text for line in main_lines(row["page"], slots, neighbours))
+        return row | {"text": text, "n_shared_lines": len(row["places"]) - sum(map(len, slots))}
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(_with_neighbours(batches), PAGES_PER_BATCH):

@@ -37,9 +37,11 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<p> a \n\t b&amp;c &lt;i&gt; &#233;<b>d</b> <p>e<br>f", ["a b&c <i> éd", "e", "f"]),
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a>b">1 < 2<style>p{}', ["1 < 2"]),
         ("<header><h1>Site</h1></header><nav>n</nav>text<form>f</form><aside>a</aside><footer>f</footer>", ["text"]),
-        ("x<article><header><h1>T</h1>by me</header><p><a href=/>b</a><div id=userComments><p>c</div></article>", ["T", "b"]),
+        ("x<article><header><h1>T</h1>by me</header><p><a href=/>b</a><div id=userComments><p>c", ["T", "b"]),
         ("<div class='has-sidebar'><p class=ad>buy<p>text<p hidden>h<p style='display: none'>h</div>", ["text"]),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><ul><li class=promo>p<li>item</ul>", ["item"]),
+        ("<article>teaser</article><article><h1>T</h1>a<article>reply</article>b</article>", ["T", "a", "b"]),
+        ("<div class=site-header>Site</div><div class=post-header><h1>T</h1></div>a", ["T", "a"]),
         ("<form><div>top</div><main><p>text</main></form><aside><article>teaser</article></aside>", ["text"]),
         ("</div></p><svg/><p>&nbsp;<p>&#" + "9" * 5000 + ";<p>cut <a href='", ["\ufffd", "cut"]),
     ],
@@ -77,10 +79,20 @@ def test_a_marked_article_loses_only_what_all_its_neighbours_hold(spark):
     assert texts_of(spark, [(f"x://a.test/{n}", s) for n, s in enumerate(sources)]) == list(map("\n".join, lines))
 
 
+def test_unmarked_teasers_and_comments_go_although_no_two_pages_share_them(spark):
+    articles = [[prose(n, 4), prose(100 + n, 40), prose(200 + n, 30), prose(300 + n, 3)] for n in range(5)]
+    sources = [
+        f"<title>{title}</title><div class=k>{prose(-n, 9)}</div><div>News</div><h2>{title}</h2><div>Print</div>"
+        f"<p>{first}<p>{second}<ul><li>{item}</ul><h3>Readers say</h3><div class=q><p>{prose(-10 - n, 25 * n)}</div>"
+        for n, (title, first, second, item) in enumerate(articles)
+    ]
+    assert texts_of(spark, [(f"x://a.test/{n}", s) for n, s in enumerate(sources)]) == list(map("\n".join, articles))
+
+
 def test_odd_rows(spark):
     long = [prose(number, 5) for number in range(5000)]
-    rows = [(1, None, "<p>é😀"), (2, None, "<p>é😀<p>b"), (3, "x://a/", None), (None, "x://a/1", ""), (4, "x://b/", "<p>c")]
-    rows += [rows[-1], (5, "x://a/2", "<div>" * 5000 + "<p>".join(long))]
+    rows = [(1, None, "<p>é😀"), (2, None, "<p>é😀<p>b"), (3, "x://a/", None), (None, "x://a/1", "")]
+    rows += [(4, "x://b/", "<p>c")] * 2 + [(5, "x://a/2", "<div>" * 5000 + "<p>".join(long))]
     expected = [(1, "é😀"), (2, "é😀\nb"), (3, ""), (4, "c"), (4, "c"), (5, "\n".join(long)), (None, "")]
     found = rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text", "n_chars")
     assert found == [(page_id, text, len(text)) for page_id, text in expected]
