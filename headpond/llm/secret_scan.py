@@ -34,6 +34,7 @@ PATTERNS = {
         r"(?i:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|auth|private)[_-]?key)[A-Za-z_]{0,16}"
         r"""["']? {0,4}[:=]{1,2}>? {0,4}["']?([^\s"',;]{6,})"""
     ),
+    "cloud_key": r"\b(AKIA[A-Z0-9]{16})\b",
     "opaque": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
 ANY_PATTERN = "|".join(PATTERNS.values())

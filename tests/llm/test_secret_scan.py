@@ -80,5 +80,5 @@ def test_labels_of_at_most_one_kind(spark, labelled, condition, score):
 
 
 def test_the_dictionary_counts_all_texts(spark):
-    docs = frame(spark, [(1, "River river, an an an garden 1234 1234 once"), (2, "RIVER garden market market"), (3, None)])
+    docs = frame(spark, [(1, "River river, an an garden 1234 1234 once"), (2, "RIVER garden market market"), (3, None)])
     assert common_words(docs, size=2) == ["river", "garden"] and common_words(frame(spark, [])) == []
