@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ FEWEST_PAIRS_PER_PART = 8_000
 
 _ORDER = ("distance_m", "shape", "site")
 # Cutting by place settles most pairs at once. Cutting by order gets through rivals that all share one place.
-_CUTS = (("floor(x * 8)", "y", "site", "distance_m"), ("floor(x)", "floor(y)", *_ORDER))
+_BY_PLACE, _BY_ORDER = ("floor(x * 8)", "y", "site", "distance_m"), ("floor(x)", "floor(y)", *_ORDER)
 
 
 def _at_sites(points: DataFrame) -> DataFrame:
@@ -83,16 +82,21 @@ def _sure_matches(queued: DataFrame, parts: int, cut: Sequence[str]) -> DataFram
 
 
 def _greedy(pairs: DataFrame, free: DataFrame) -> DataFrame:
-    """The matches that the greedy rule makes among the listed pairs."""
-    matches = []
-    for cut in cycle(_CUTS):
-        count, tasks = pairs.count(), task_count(pairs.sparkSession)
-        parts = max(1, math.ceil(count / PAIRS_PER_PART), min(tasks, count // FEWEST_PAIRS_PER_PART))
-        matches.append(_sure_matches(_with_queues(pairs, free), parts, cut))
+    """The matches that the greedy rule makes among the listed pairs.
+
+    Rounds cut by place into a part for every task. One that fails to halve the pairs is followed by a cut by order.
+    """
+    matches, worth_spreading = [], math.inf
+    while True:
+        count = pairs.count()
+        by_place = count <= worth_spreading
+        spread = min(task_count(pairs.sparkSession), count // FEWEST_PAIRS_PER_PART) if by_place else 1
+        parts = max(1, spread, math.ceil(count / PAIRS_PER_PART))
+        matches.append(_sure_matches(_with_queues(pairs, free), parts, _BY_PLACE if by_place else _BY_ORDER))
         if parts == 1:
-            break
+            return reduce(DataFrame.union, matches)
         pairs, free = _without(matches[-1], pairs, free)
-    return reduce(DataFrame.union, matches)
+        worth_spreading = count / 2 if by_place else math.inf
 
 
 def _without(matches: DataFrame, pairs: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
