@@ -40,5 +40,5 @@ def parts_wkt(polygons: str, lines: str, points: str) -> str:
         ("MULTILINESTRING ", lines, f"line -> {_path('line')}"),
         ("MULTIPOINT ", points, f"dot -> {_path('array(dot)')}"),
     )
-    cases = (f"WHEN size({parts}) > 0 THEN {_listing(tag, f'transform({parts}, {text})')}" for tag, parts, text in kinds)
+    cases = (f"WHEN size({each}) > 0 THEN {_listing(tag, f'transform({each}, {text})')}" for tag, each, text in kinds)
     return f"CASE {' '.join(cases)} END"

@@ -107,7 +107,9 @@ def _cut(rings: _Rings, masks: _Rings) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rows[is_simple], vertices[is_simple[cut.row]], cut.sizes[is_simple]
 
 
-def plain_cuts(shapes: Shapes, masks: Shapes, is_simple: np.ndarray) -> tuple[np.ndarray, Shapes, np.ndarray, np.ndarray]:
+def plain_cuts(
+    shapes: Shapes, masks: Shapes, is_simple: np.ndarray
+) -> tuple[np.ndarray, Shapes, np.ndarray, np.ndarray]:
     """The rows that could be cut here, each with its one counter-clockwise ring, its area and its centroid.
 
     ``is_simple`` marks the shapes that are one ring which neither crosses nor touches itself.

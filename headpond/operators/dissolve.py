@@ -132,8 +132,9 @@ def boundary(tiles: DataFrame, group: str) -> DataFrame:
     )
     up_to_next = "sequence(seam + 1, coalesce(get(seams, k + 1), seams[0] + size(loop)))"
     between = f"transform(seams, (seam, k) -> transform({up_to_next}, i -> loop[i % size(loop)]))"
-    paths = loops.selectExpr(group, f"explode(if(size(seams) = 0, array(loop || slice(loop, 1, 1)), {between})) AS path")
-    seams = loops.selectExpr(group, "inline(transform(seams, i -> struct(loop[i] AS a, loop[(i + 1) % size(loop)] AS b)))")
+    closed, ends = "array(loop || slice(loop, 1, 1))", "struct(loop[i] AS a, loop[(i + 1) % size(loop)] AS b)"
+    paths = loops.selectExpr(group, f"explode(if(size(seams) = 0, {closed}, {between})) AS path")
+    seams = loops.selectExpr(group, f"inline(transform(seams, i -> {ends}))")
     stretches = paths.where("size(path) > 1").union(_uncancelled(seams, group))
     numbered = with_position(stretches.withColumn("start", F.slice("path", 1, 2)), [group], ["start"])
     return numbered.selectExpr(group, "position AS stretch_no", "path")

@@ -73,7 +73,7 @@ class _Grid:
         )
 
     def take_stock(self, features: DataFrame, regions: DataFrame) -> tuple[list[tuple[int, int, float]], float]:
-        """Each home and level in use with the greatest extent of its features, and a bound on the bytes of all tiles."""
+        """Each home and level in use with its features' greatest extent, and a bound on the bytes of all tiles."""
         edges = geometry.vertex_count("rings") if "rings" in regions.columns else "0"
         attributes = ", ".join(name for name in regions.columns if name not in (*self.sides, "rings"))
         tiles = " * ".join(f"(size({self.cells(axis)}) + 1)" for axis in self.axes)

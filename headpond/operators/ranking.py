@@ -55,7 +55,8 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     values = rows.where(f"{value} IS NOT NULL").selectExpr(*group, value, f"floor({value}) AS whole")
     coarse = middle(values.groupBy(*group, "whole").agg(times), "whole", "0", f"sum(times) {whole_group}")
     central = lookup(values, coarse.selectExpr(*group, "whole", "up_to - times AS before", "total"), [*group, "whole"])
-    fine = middle(central.groupBy(*group, value, "before", "total").agg(times), value, f"min(before) {whole_group}", "total")
+    counted = central.groupBy(*group, value, "before", "total").agg(times)
+    fine = middle(counted, value, f"min(before) {whole_group}", "total")
     return fine.groupBy(*group, "total").agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
 

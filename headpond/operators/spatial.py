@@ -77,7 +77,8 @@ def roughly_within(features: DataFrame, boxes: DataFrame) -> DataFrame:
     ).selectExpr("*", "explode(sequence(first >> 6, last >> 6)) AS _word")
     bits = "(-1L << int(greatest(0, first - 64 * _word))) & (-1L >>> int(greatest(0, 64 * _word + 63 - last)))"
     bitmap = spans.groupBy("_row", "_word").agg(F.expr(f"bit_or({bits}) AS _bits"))
-    marked = features.join(F.broadcast(bitmap), F.expr(f"_row = {cell('ymin')} AND _word = ({cell('xmin')} >> 6)"), "left")
+    own_word = F.expr(f"_row = {cell('ymin')} AND _word = ({cell('xmin')} >> 6)")
+    marked = features.join(F.broadcast(bitmap), own_word, "left")
     is_wide = f"greatest({cell('xmax')} - {cell('xmin')}, {cell('ymax')} - {cell('ymin')}) > 1"
     return marked.where(f"{is_wide} OR bit_get(_bits, int({cell('xmin')} & 63)) = 1").drop(*bitmap.columns)
 

@@ -37,7 +37,7 @@ def drawn(piece, size):
     def borders_area(a, b):
         middle, step = complex(*plane.along(a, b, 0.4)), complex(*b) - complex(*a)
         beside = [middle + side * 1e-10j * step / abs(step) for side in (-1, 1)]
-        return any(all(plane.covers(rings, (at.real, at.imag)) for rings in (piece.rings, piece.parts)) for at in beside)
+        return any(all(plane.covers(side, (at.real, at.imag)) for side in (piece.rings, piece.parts)) for at in beside)
 
     return 2, *plane.bounds([segment for segment in segments if borders_area(*segment)])
 
@@ -86,6 +86,7 @@ class SiteJobs(AreaJobs):
             for w, piece in run.clipped:
                 size = covered_area(w.shape, () if piece.is_whole else area.shape)
                 measures[w.id] = *drawn(piece, size > 1e-17), size
-            rows += [(run.id, "nhd_with_counties", w.id, c and c.id, 4326, *measures[w.id]) for w, c in run.waterbody_counties]
+            for w, c in run.waterbody_counties:
+                rows.append((run.id, "nhd_with_counties", w.id, c and c.id, 4326, *measures[w.id]))
             rows += [(run.id, "nid_dams", d.id, None, 4326, 0, *d.box, 0.0) for d in run.dams]
         return rows

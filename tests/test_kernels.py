@@ -61,7 +61,8 @@ def assert_plain_cuts_are_exact(rings, masks):
 def test_plain_cuts_equal_the_overlay_for_any_mask(pairs):
     def blob(seed):
         rng = random.Random(seed)
-        return list(map(tuple, world.blob(rng, rng.uniform(-120, -119.92), rng.uniform(0, 0.08), 0.02)))[:: seed % 2 or -1]
+        ring = world.blob(rng, rng.uniform(-120, -119.92), rng.uniform(0, 0.08), 0.02)
+        return list(map(tuple, ring if seed % 2 else ring[::-1]))
 
     rings = [blob(ring) if isinstance(ring, int) else ring for ring, _ in pairs]
     assert_plain_cuts_are_exact(rings, [mask for _, mask in pairs])
@@ -87,7 +88,8 @@ def test_calipers_match_trying_every_direction(shapes):
 def test_well_known_binary_reads_back():
     ring, line, dot = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.5), (0.0, 0.0)], [(2.0, 2.0), (3.0, 3.0)], (4.0, -4.0)
     polygons = pa.array([[[ring], [ring, ring]], [], [], [[ring]]], pa.list_(pa.list_(pa.list_(VERTEX))))
-    lines, points = pa.array([[], [line], [], [line]], polygons.type.value_type), pa.array([[], [], [dot], []], pa.list_(VERTEX))
+    lines = pa.array([[], [line], [], [line]], polygons.type.value_type)
+    points = pa.array([[], [], [dot], []], pa.list_(VERTEX))
     assert list(map(well_known.read, wkb.geometry(polygons, lines, points).to_pylist())) == [
         [(2, [ring]), (2, [ring, ring])], [(1, [line])], [(0, [[dot]])], [(2, [ring]), (1, [line])]
     ]
@@ -154,3 +156,12 @@ def test_projection_matches_its_definition_and_round_trips(srid, meridian):
     metres = utm.to_metres(degrees, srid)
     assert abs(metres - plane.project(np.stack([degrees.real, degrees.imag], 1), srid)).max() < 1e-6
     assert abs(utm.to_degrees(metres, srid) - degrees).max() < 1e-11
+
+
+def test_a_lake_and_its_island_that_one_edge_cuts_unite_into_a_valid_polygon():
+    mask = [(-121.3, 34.1), (-118.7, 35.9), (-121.0, 36.0)]
+    for rng in map(random.Random, range(300)):
+        shape = [list(map(tuple, world.blob(rng, -120.0, 35.0, radius))) for radius in (0.05, 0.01)]
+        polygons = overlay.unite([[ring] for ring in overlay.intersect(shape, [mask])[0]])
+        area = well_known.valid_area([(2, [loop + loop[:1] for loop in polygon]) for polygon in polygons])
+        assert area == pytest.approx(overlay.intersect(shape[:1], [mask])[1][0], rel=1e-9)

@@ -129,7 +129,8 @@ def test_thin_strips_of_water_count_wherever_they_lie(spark, tmp_path):
     counties = [{"county_id": i, "rings": [world.square(-120.0 + 2 * i, 35.0, 1.0)]} for i in range(40)]
     souths = [(i, 35.8987 - 0.0213 * i + shift) for i in range(40) for shift in (0, 0.0006)[: 1 + i % 2]]
     strips = [list(map(list, plane.box_ring((-120.0 + 2 * i, y, -119.0 + 2 * i, y + 0.0036)))) for i, y in souths]
-    world.write_tables(tmp_path, counties=counties, waterbodies=[{"wb_id": i, "rings": [s]} for i, s in enumerate(strips)])
+    waterbodies = [{"wb_id": i, "rings": [strip]} for i, strip in enumerate(strips)]
+    world.write_tables(tmp_path, counties=counties, waterbodies=waterbodies)
     found = summaries.approx_water_cover(spark, str(tmp_path)).toArrow()
     assert_rows(found, [(i, None, 0.0042 if i % 2 else 0.0036) for i in range(40)])
 

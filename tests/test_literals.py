@@ -56,7 +56,8 @@ def test_copies_are_equal_in_everything_but_id_and_date(spark, tmp_path):
 
 
 def test_grid_cells_round_down(spark, tmp_path):
-    lakes = [{"wb_id": i, "areasqkm": area, "rings": [world.square(-0.2, 0.0, 0.2)]} for i, area in enumerate((2.5, NAN))]
+    rings = [world.square(-0.2, 0.0, 0.2)]
+    lakes = [{"wb_id": i, "areasqkm": area, "rings": rings} for i, area in enumerate((2.5, NAN))]
     world.write_tables(tmp_path, waterbodies=lakes, dams=[{"dam_id": 1, "x": -0.01, "y": 0.12}, {"dam_id": 2}])
     expected = [(1, -1, 0, 2, 1, 2.5), (8, -1, 0, 2, 1, 2.5), (64, -7, 6, 2, 0, 2.5), (64, -1, 7, 0, 1, 0.0)]
     assert_rows(summaries.water_density_grid(spark, str(tmp_path)).toArrow(), expected)

@@ -36,7 +36,7 @@ WITH_ARROW = [
 @pytest.mark.parametrize("jobs, may_use_arrow", [(WITHOUT_PYTHON, False), (WITH_ARROW, True)])
 def test_in_every_stage_joins_have_keys_and_no_python_runs_row_by_row(spark, world_dir, stages, jobs, may_use_arrow):
     plans = "".join(side_by_side(lambda job: plan_of(job(spark, world_dir)), jobs) + stages)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition") if node in plans]
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plans)
     assert stages and ("Arrow" in plans) == may_use_arrow
 
 

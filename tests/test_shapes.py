@@ -38,7 +38,7 @@ def test_repaired_shapes_are_valid_cover_the_same_ground_and_can_be_exported(spa
             assert [row.size, covered_area(plane.usable(row.rings))] == pytest.approx([covered_area(rings)] * 2)
             assert all(plane.covers(loops_of(row.geometry_wkt), vertex) for ring in rings for vertex in ring)
     steps = {step for row in repaired.values() for step in row.repairs.split(",")}
-    assert steps == {"", "closed", "deduplicated", "dropped_ring", "flattened", "merged_rings", "reprojected", "untangled"}
+    assert steps == {"", *"closed deduplicated dropped_ring flattened merged_rings reprojected untangled".split()}
 
     area_tables.layer_sink(spark, str(tmp_path / "data"), str(tmp_path / "maps"))
     exported = pq.read_table(tmp_path / "maps" / layouts.WATERBODY_LAYER).to_pylist()
