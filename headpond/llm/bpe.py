@@ -12,6 +12,7 @@ import json
 import math
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -43,9 +44,12 @@ PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's definition, and the bytes of each of its ids."""
+    """A tokenizer, and the bytes of each of its ids.
 
-    definition: Broadcast[str]
+    As a broadcast, the tokenizer is built once per worker. One per task would leave its cache behind each time.
+    """
+
+    tokenizer: Broadcast[Tokenizer]
     token_bytes: Broadcast[pa.Array]
 
 
@@ -66,7 +70,10 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in parts["model"]["vocab"].items()}
     spelled |= {token["id"]: token["content"].encode() for token in added}
     token_bytes = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
-    return Vocabulary(*map(spark.sparkContext.broadcast, (definition, token_bytes)))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return Vocabulary(*map(spark.sparkContext.broadcast, (tokenizer, token_bytes)))
 
 
 def chunks_of(texts: Texts) -> Spans:
@@ -95,9 +102,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         # A task has one core. The library's own threads would each keep a heap of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary.definition.value)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = vocabulary.tokenizer.value
         self.token_sizes = np.diff(Texts.from_arrow(vocabulary.token_bytes.value).bounds)
         self.forget()
 
@@ -187,6 +192,31 @@ def encode_repeated_chunks(docs: DataFrame, vocabulary: Vocabulary, max_bytes: i
     return build_digest_index(entries, max(docs.sparkSession.sparkContext.defaultParallelism, size // SHARD_BYTES))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, store: DigestIndex) -> Iterator[pa.RecordBatch]:
+    encoder, probe = Encoder(vocabulary), store.prober()
+    for batch in slices(batches):
+        texts = Texts.from_arrow(batch["text"])
+        chunks = chunks_of(texts)
+        stored = probe(chunks.to_arrow())
+        is_new = np.asarray(stored.is_null(), bool)
+        every = pa.concat_arrays([stored, encoder.encode(chunks.to_arrow().filter(is_new))])
+        chunk_ids = every.take(np.where(is_new, len(stored) + np.cumsum(is_new) - 1, np.arange(len(stored))))
+        reused = np.diff(starts((chunks.ends - chunks.begins) * ~is_new)[chunks.text_starts])
+        ids = encoder.join(texts, chunks, chunk_ids)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "reused_bytes": reused})
+
+
+def _decoded(column: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    def spelled(some: pa.Array) -> list[bytes]:
+        ids, text_starts = unnest(some)
+        ids = ids.fill_null(-1).to_numpy()
+        tokens = Texts.from_arrow(token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))))
+        return Texts(tokens.data, tokens.bounds[text_starts]).to_arrow().cast(pa.large_binary()).to_pylist()
+
+    runs = bounded_runs(np.diff(unnest(column)[1]), DECODE_IDS)
+    return pa.array([text.decode(errors="replace") for run in runs for text in spelled(column[run])], pa.string())
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, store: DigestIndex | None = None) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): the ``ids`` of the whole text, and the ``reused_bytes`` of it.
 
@@ -194,21 +224,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, store: DigestIndex | N
     ``store`` is from :func:`encode_repeated_chunks`, by default for these documents. No text is shuffled but
     the repeated chunks.
     """
-    store = store or encode_repeated_chunks(docs, vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, probe = Encoder(vocabulary), store.prober()
-        for batch in slices(batches):
-            texts = Texts.from_arrow(batch["text"])
-            chunks = chunks_of(texts)
-            stored = probe(chunks.to_arrow())
-            is_new = np.asarray(stored.is_null(), bool)
-            every = pa.concat_arrays([stored, encoder.encode(chunks.to_arrow().filter(is_new))])
-            chunk_ids = every.take(np.where(is_new, len(stored) + np.cumsum(is_new) - 1, np.arange(len(stored))))
-            reused = np.diff(starts((chunks.ends - chunks.begins) * ~is_new)[chunks.text_starts])
-            ids = encoder.join(texts, chunks, chunk_ids)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "reused_bytes": reused})
-
+    encode = partial(_encoded, vocabulary=vocabulary, store=store or encode_repeated_chunks(docs, vocabulary))
     return texts_by_id(docs).mapInArrow(encode, "doc_id bigint, ids array<int>, reused_bytes bigint")
 
 
@@ -217,28 +233,27 @@ def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null stands for no ids. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    token_bytes = vocabulary.token_bytes
-
-    def spelled(column: pa.Array) -> list[bytes]:
-        ids, text_starts = unnest(column)
-        ids, known = ids.fill_null(-1).to_numpy(), token_bytes.value
-        tokens = Texts.from_arrow(known.take(pa.array(ids, mask=(ids < 0) | (ids >= len(known)))))
-        return Texts(tokens.data, tokens.bounds[text_starts]).to_arrow().cast(pa.large_binary()).to_pylist()
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        runs = bounded_runs(np.diff(unnest(column)[1]), DECODE_IDS)
-        return pa.array([text.decode(errors="replace") for run in runs for text in spelled(column[run])], pa.string())
+        return _decoded(column, vocabulary.token_bytes.value)
 
     return decode(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """A column of ids as little-endian 32-bit integers, the form that training loaders read."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, store: DigestIndex | None = None) -> DataFrame:
+    """As :func:`encode_texts`, with the ``ids`` packed as little-endian 32-bit integers and ``decoded`` again.
+
+    One Python worker does both, where a second step would start another beside it.
+    """
+    store = store or encode_repeated_chunks(docs, vocabulary)
 
-    @F.arrow_udf("binary")
-    def pack(column: pa.Array) -> pa.Array:
-        ids, text_starts = unnest(column)
-        return Texts(ids.to_numpy().astype("<u4").view(np.uint8), 4 * text_starts).to_arrow().cast(pa.binary())
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encoded(batches, vocabulary, store):
+            ids, text_starts = unnest(batch["ids"])
+            packed = Texts(ids.to_numpy().astype("<u4").view(np.uint8), 4 * text_starts).to_arrow().cast(pa.binary())
+            decoded = _decoded(batch["ids"], vocabulary.token_bytes.value)
+            yield batch.set_column(1, "ids", packed).append_column("decoded", decoded)
 
-    return pack(ids)
+    schema = "doc_id bigint, ids binary, reused_bytes bigint, decoded string"
+    return texts_by_id(docs).mapInArrow(there_and_back, schema)

@@ -84,11 +84,11 @@ def default_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) ->
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the text that comes back."""
     vocabulary = default_vocabulary(spark, tokenizer_dir)
-    return bpe.encode_texts(read_spread(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read_spread(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text("ids", vocabulary), 256).alias("decoded_sha256"),
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "reused_bytes",
     )
 

@@ -15,6 +15,8 @@ from headpond.llm.text import Texts
 from tests.llm.corpus import frame, odd_docs, prose, rows_of
 
 PIECES = [*" \n\t\r'sta1.é日😀\0\x1c\x85\u00a0\u180e\u2028\u3000\u0301", "  ", "'ll", " the", "ing", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join)
+IDS = pa.schema({"n": pa.int64(), "ids": pa.list_(pa.int32())})
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def ids_of(library, text):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join), min_size=1), st.randoms())
+@given(st.lists(TEXTS, min_size=1), st.randoms())
 def test_joins_are_mended_wherever_the_cuts_fall(encoder, library, strings, chance):
     texts = Texts.from_arrow(pa.array(strings))
     places = np.flatnonzero(texts.data & 0xC0 != 0x80)
@@ -64,15 +66,14 @@ def test_ids_do_not_depend_on_the_size_of_the_store(spark, vocabulary, library):
 def test_decoding_equals_the_library_on_any_ids(spark, vocabulary, library):
     chance = random.Random(0)
     lists = [[chance.randrange(300) for _ in range(20)] for _ in range(200)] + [[], [50256, 60000, 64]]
-    rows = frame(spark, list(enumerate([*lists, None, [None, -1]])), pa.schema({"n": "int64", "ids": pa.list_(pa.int32())}))
+    rows = frame(spark, list(enumerate([*lists, None, [None, -1]])), IDS)
     found = [text for _, text in sorted(rows_of(rows, "n", bpe.decoded_text("ids", vocabulary)))]
     assert found == [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", ""]
 
 
 def test_tables_without_any_text(spark, vocabulary):
     assert rows_of(bpe.encode_texts(frame(spark, []), vocabulary)) == []
-    encoded = bpe.encode_texts(frame(spark, [(1, None)]), vocabulary)
-    assert rows_of(encoded, "ids", bpe.packed_ids("ids"), bpe.decoded_text("ids", vocabulary)) == [([], b"", "")]
+    assert rows_of(bpe.round_trip(frame(spark, [(1, None)]), vocabulary)) == [(1, b"", 0, "")]
 
 
 def test_a_tokenizer_that_changes_text_is_refused(spark):
