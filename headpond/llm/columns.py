@@ -43,3 +43,12 @@ def host_and_path(name: str) -> tuple[Column, Column]:
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def drawn(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """A repeatable sample: the ``size`` rows with the lowest hash of ``key``. ``rows`` is read twice.
+
+    A threshold comes first. A limit alone would have every task send ``size`` rows to one.
+    """
+    share, draw = (2 * size + 100) / max(1, rows.count()), F.xxhash64(*key)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(size)

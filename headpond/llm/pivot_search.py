@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from headpond.kernels.batches import owners, ranges, starts, unnest
 from headpond.llm.arrays import changes, lists, mix
-from headpond.llm.columns import bound_batches
+from headpond.llm.columns import bound_batches, drawn
 from headpond.operators.salting import lookup
 from headpond.session import stage, task_count
 
@@ -135,8 +135,8 @@ def build_index(vectors: DataFrame, sample_size: int = 8192) -> PivotIndex:
     bound_batches(spark)
     vectors = stage(vectors.select("vec_id", "vector").distinct())
     count, width = vectors.selectExpr("count(*)", "greatest(1, max(size(vector)))").first()
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(min(sample_size, math.ceil(4 * PAGE_COMPONENTS / width)))
-    sample = _matrix(drawn.toArrow()["vector"], width) if count else np.zeros((1, width))
+    chosen = drawn(vectors, min(sample_size, math.ceil(4 * PAGE_COMPONENTS / width)), "vec_id")
+    sample = _matrix(chosen.toArrow()["vector"], width) if count else np.zeros((1, width))
     pivots = Pivots.fitted(sample, min(MAX_PIVOTS, count // VECTORS_PER_PIVOT + 4))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +196,12 @@ def _visit(index: PivotIndex, queries: DataFrame, pages_of: Callable, search: Ca
     routed = stage(queries.mapInArrow(route, f"{QUERIES_SCHEMA}, pages array<bigint>"))
     visits = routed.selectExpr("* EXCEPT (pages)", "explode(pages) AS page")
     lanes = visits.groupBy("page").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_LANE}) AS lanes"))
-    dealt = lookup(visits, lanes, ["page"]).withColumn("lane", F.expr("pmod(xxhash64(query_id), lanes)"))
-    copied = lookup(index.entries, lanes, ["page"]).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.groupBy("page", "lane").cogroup(copied.groupBy("page", "lane")).applyInArrow(search, schema)
+
+    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+        return lookup(rows, lanes, ["page"]).selectExpr("* EXCEPT (lanes)", f"{lane} AS lane").groupBy("page", "lane")
+
+    dealt = in_lanes(visits, "pmod(xxhash64(query_id), lanes)")
+    return dealt.cogroup(in_lanes(index.entries, "explode(sequence(0, lanes - 1))")).applyInArrow(search, schema)
 
 
 def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from headpond.llm.columns import bound_batches, texts_by_id, whole_text
+from headpond.llm.columns import bound_batches, drawn, texts_by_id, whole_text
 from headpond.llm.text import bare_words, slices
 from headpond.session import stage
 
@@ -109,8 +109,14 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
             yield pa.record_batch({"word": words.cast(pa.string()), "count": counts}).filter(is_word)
 
     counted = texts_by_id(docs).select("text").mapInArrow(count, "word string, count bigint")
-    ranked = counted.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    return [row["word"] for row in ranked.orderBy(F.desc("count"), "word").limit(size).collect()]
+    totals = counted.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
+    # A histogram of the counts tells how frequent the last word is, so that tasks send in no rarer ones.
+    tiered, lowest, words = stage(totals.withColumn("tier", F.expr("floor(8 * log2(count))"))), 0, 0
+    for lowest, more in sorted(tiered.groupBy("tier").count().collect(), reverse=True):
+        if (words := words + more) >= size:
+            break
+    frequent = tiered.where(F.col("tier") >= lowest).orderBy(F.desc("count"), "word").limit(size)
+    return [row["word"] for row in frequent.collect()]
 
 
 def _shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
@@ -164,14 +170,14 @@ def train_secret_filter(
     labelled = findings.where("is_secret IS NOT NULL").select(
         "value", "path", "before", "after", F.col("is_secret").cast("double").alias("label")
     )
-    drawn = stage(labelled.withColumn("draw", F.xxhash64("*")).orderBy("draw").limit(max_examples))
-    least, greatest = drawn.selectExpr("min(label)", "max(label)").first()
+    sample = stage(drawn(stage(labelled), max_examples, *labelled.columns).withColumn("draw", F.xxhash64("*")))
+    least, greatest = sample.selectExpr("min(label)", "max(label)").first()
     if least == greatest:
         return SecretFilter(dictionary, [], None, 1.0 if least is None else least)
-    counted = drawn.select(F.explode(_context()).alias("word")).groupBy("word").count()
+    counted = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
     words = [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(CONTEXT_VOCABULARY).collect()]
     # The forest's random draws follow the partitions, so those are fixed.
-    dealt = drawn.repartitionById(8, F.expr("int(pmod(draw, 8))")).sortWithinPartitions("draw")
+    dealt = sample.repartitionById(8, F.expr("int(pmod(draw, 8))")).sortWithinPartitions("draw")
     examples = dealt.select(array_to_vector(_features(dictionary, words)).alias("features"), "label").persist()
     forest = RandomForestClassifier(numTrees=trees, maxDepth=12, featureSubsetStrategy="0.25", seed=0).fit(examples)
     examples.unpersist()

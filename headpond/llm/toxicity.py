@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headpond.kernels.batches import owners, unnest
 from headpond.llm.arrays import changes, find, hash_rows, lists, mix, sort_order
-from headpond.llm.columns import texts_by_id, whole_text
+from headpond.llm.columns import drawn, texts_by_id, whole_text
 from headpond.llm.tallies import Tally, exchange, shard_count, totals
 from headpond.llm.text import LOW_BYTES, Spans, bare_words, slices, text_runs
 from headpond.session import stage
@@ -102,8 +102,8 @@ def swap_identities(text: str, seed: int) -> str:
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Distinct labelled texts, at most ``max_examples`` of them."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    examples = texts_by_id(docs).join(F.broadcast(drawn), "doc_id").select("toxic", "text").distinct()
+    chosen = F.broadcast(drawn(known, max_examples, "doc_id"))
+    examples = texts_by_id(docs).join(chosen, "doc_id").select("toxic", "text").distinct()
     return examples.selectExpr("xxhash64(toxic, text) AS example", "toxic", "text")
 
 
