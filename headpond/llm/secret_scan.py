@@ -22,18 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from headpond.functions.sql import double
 from headpond.llm.columns import bound_batches, drawn, texts_by_id, whole_text
 from headpond.llm.text import bare_words, slices
 from headpond.session import stage
 
+CREDENTIAL_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|auth|private)[ _-]?key)"
 # Each kind of finding, with a pattern whose one group is the value. Where two overlap, the earlier in the text wins.
 PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{31,}[A-Za-z0-9+/=])",
     "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,128})@",
-    "assignment": (
-        r"(?i:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|auth|private)[_-]?key)[A-Za-z_]{0,16}"
-        r"""["']? {0,4}[:=]{1,2}>? {0,4}["']?([^\s"',;]{6,})"""
-    ),
+    "assignment": CREDENTIAL_NAME + r"""[A-Za-z_]{0,16}["']? {0,4}[:=]{1,2}>? {0,4}["']?([^\s"',;]{6,})""",
     "cloud_key": r"\b(AKIA[A-Z0-9]{16})\b",
     "opaque": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
@@ -46,7 +45,7 @@ PLACEHOLDER_WORDS = """
 PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]++)(?:[/_-](?:[A-Z]?[a-z]++|[A-Z]++))*")
 CONTEXT_CHARACTERS = 64
 NEIGHBOUR_WORDS = 3
-CONTEXT_VOCABULARY = 128
+CONTEXT_VOCABULARY = 48
 WORD_SIZES = range(4, 17)
 COUNT_SLICE_BYTES = 8 * 2**20
 FINDINGS = pa.schema(
@@ -134,15 +133,21 @@ def _shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
 
 
 def _context() -> Column:
-    """The words of a finding's path, and the nearest ones before and after it on its line, each marked as such."""
+    """The words of a finding's path, and the nearest ones before and after it on its line, each marked as such.
 
-    def words(text: str, mark: str) -> str:
+    Any name of a credential before it also counts as one common word, so that few labels are enough to learn it.
+    """
+
+    def words(text: str) -> str:
         spaced = f"regexp_replace(coalesce({text}, ''), '([a-z])([A-Z])', '$1 $2')"
-        return rf"transform(regexp_extract_all(lower({spaced}), r'\p{{L}}+', 0), word -> '{mark}' || word)"
+        return rf"regexp_extract_all(lower({spaced}), r'\p{{L}}+', 0)"
 
-    before, after = words(r"substring_index(before, '\n', -1)", "<"), words(r"substring_index(after, '\n', 1)", ">")
-    nearest = (f"slice({side}, 1, {NEIGHBOUR_WORDS})" for side in (f"reverse({before})", after))
-    return F.expr(f"array_distinct(concat({words('path', '/')}, {', '.join(nearest)}))")
+    before, after = words(r"substring_index(before, '\n', -1)"), words(r"substring_index(after, '\n', 1)")
+    before, after = (f"slice({side}, 1, {NEIGHBOUR_WORDS})" for side in (f"reverse({before})", after))
+    named = f"if(array_join(reverse({before}), ' ') RLIKE '{CREDENTIAL_NAME}', array('credential'), array())"
+    marks = {"/": words("path"), "<": before, ">": after, "=": named}
+    marked = (f"transform({listed}, word -> '{mark}' || word)" for mark, listed in marks.items())
+    return F.expr(f"array_distinct(concat({', '.join(marked)}))")
 
 
 def _features(dictionary: Sequence[str], context_words: Sequence[str]) -> Column:
@@ -165,17 +170,19 @@ def train_secret_filter(
 ) -> SecretFilter:
     """Learn from ``findings`` (path, before, value, after, is_secret), at most ``max_examples`` drawn by a hash.
 
-    Rows with a null label are left out. Without any label, every finding counts as a secret.
+    The context words that lean most to one label become features. Rows with a null label are left out.
+    Without any label, every finding counts as a secret.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(
         "value", "path", "before", "after", F.col("is_secret").cast("double").alias("label")
     )
     sample = stage(drawn(stage(labelled), max_examples, *labelled.columns).withColumn("draw", F.xxhash64("*")))
-    least, greatest = sample.selectExpr("min(label)", "max(label)").first()
+    least, greatest, share = sample.selectExpr("min(label)", "max(label)", "avg(label)").first()
     if least == greatest:
         return SecretFilter(dictionary, [], None, 1.0 if least is None else least)
-    counted = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
-    words = [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(CONTEXT_VOCABULARY).collect()]
+    leaning = F.expr(f"round(abs(sum(label) - count(*) * {double(share)}) / sqrt(count(*)), 6) AS leaning")
+    by_word = sample.select("label", F.explode(_context()).alias("word")).groupBy("word").agg(leaning)
+    words = [row["word"] for row in by_word.orderBy(F.desc("leaning"), "word").limit(CONTEXT_VOCABULARY).collect()]
     # The forest's random draws follow the partitions, so those are fixed.
     dealt = sample.repartitionById(8, F.expr("int(pmod(draw, 8))")).sortWithinPartitions("draw")
     examples = dealt.select(array_to_vector(_features(dictionary, words)).alias("features"), "label").persist()
