@@ -119,16 +119,20 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
 
 
 def _shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
-    """Length, entropy, dictionary coverage, the share of steps to a neighbouring character, and each transition's."""
+    """Length, entropy, dictionary coverage, the share of steps to a neighbouring character, and each transition's.
+
+    All but the length are coarse: a transition is absent, present or prevailing. Finer figures differ by chance
+    between random values of one kind, and trees would learn single examples by them instead of their context.
+    """
     kinds = ["a" if c.islower() else "A" if c.isupper() else "9" if c.isdigit() else "-" for c in value]
     size, steps, transitions = max(1, len(value)), max(1, len(value) - 1), Counter(pairwise(kinds))
     covered = {at for end, length in dictionary.iter(value.lower()) for at in range(end - length, end)}
     return [
         len(value),
-        -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
-        len(covered) / size,
-        sum(abs(ord(first) - ord(second)) <= 1 for first, second in pairwise(value)) / steps,
-        *(transitions[pair] / steps for pair in product("aA9-", repeat=2)),
+        round(-sum(count / size * math.log2(count / size) for count in Counter(value).values())),
+        round(4 * len(covered) / size),
+        round(2 * sum(abs(ord(first) - ord(second)) <= 1 for first, second in pairwise(value)) / steps),
+        *(math.ceil(2 * transitions[pair] / steps) for pair in product("aA9-", repeat=2)),
     ]
 
 
@@ -165,12 +169,24 @@ def _features(dictionary: Sequence[str], context_words: Sequence[str]) -> Column
     return describe(whole_text("value"), _context())
 
 
+def _telling_words(sample: DataFrame, share: float) -> list[str]:
+    """The context words that lean most to one label, in standard deviations from the ``share`` of secrets.
+
+    Among n words, chance alone takes some as far as sqrt(2 ln n). A tree would trust those, so they are left out.
+    """
+    expected, variance = (f"count(*) * {double(rate)}" for rate in (share, share * (1 - share)))
+    leaning = F.expr(f"round(abs(sum(label) - {expected}) / sqrt({variance}), 6) AS leaning")
+    by_word = sample.select("label", F.explode(_context()).alias("word")).groupBy("word").agg(leaning)
+    telling = by_word.where(F.col("leaning") > math.sqrt(2 * math.log(max(1, by_word.count()))))
+    return [row["word"] for row in telling.orderBy(F.desc("leaning"), "word").limit(CONTEXT_VOCABULARY).collect()]
+
+
 def train_secret_filter(
     findings: DataFrame, dictionary: Sequence[str] = (), max_examples: int = 20_000, trees: int = 40
 ) -> SecretFilter:
     """Learn from ``findings`` (path, before, value, after, is_secret), at most ``max_examples`` drawn by a hash.
 
-    The context words that lean most to one label become features. Rows with a null label are left out.
+    Context words that clearly lean to one label become features. Rows with a null label are left out.
     Without any label, every finding counts as a secret.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(
@@ -180,9 +196,7 @@ def train_secret_filter(
     least, greatest, share = sample.selectExpr("min(label)", "max(label)", "avg(label)").first()
     if least == greatest:
         return SecretFilter(dictionary, [], None, 1.0 if least is None else least)
-    leaning = F.expr(f"round(abs(sum(label) - count(*) * {double(share)}) / sqrt(count(*)), 6) AS leaning")
-    by_word = sample.select("label", F.explode(_context()).alias("word")).groupBy("word").agg(leaning)
-    words = [row["word"] for row in by_word.orderBy(F.desc("leaning"), "word").limit(CONTEXT_VOCABULARY).collect()]
+    words = _telling_words(sample, share)
     # The forest's random draws follow the partitions, so those are fixed.
     dealt = sample.repartitionById(8, F.expr("int(pmod(draw, 8))")).sortWithinPartitions("draw")
     examples = dealt.select(array_to_vector(_features(dictionary, words)).alias("features"), "label").persist()

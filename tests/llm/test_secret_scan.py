@@ -49,6 +49,12 @@ def test_held_out_findings_are_judged_right(spark, model):
     assert "value" not in found.columns
 
 
+def test_words_that_lean_by_chance_are_no_features(model):
+    of_lines_and_paths = "api commit credential deploy fixtures key prod py settings src tests token yaml".split()
+    assert {"<commit", "/fixtures"} <= set(model.context_words)
+    assert {word[1:] for word in model.context_words} <= set(of_lines_and_paths)
+
+
 def test_kinds_and_places_of_candidates(spark):
     body = "QUJD" * 16 + "\n" + "RUZH" * 4 + "=="
     text = (
