@@ -32,7 +32,7 @@ def _cutoff(distances: np.ndarray, count: int, axis: int, radius_m: float) -> np
     return np.broadcast_to(reached + TIE_SLACK_M, distances.shape)
 
 
-class _Zone:
+class Zone:
     """A group's shapes and those of its points that are measured in one projected system."""
 
     def __init__(self, shapes: pa.Table, points: pa.Table, srid: int):
@@ -83,13 +83,13 @@ class _Zone:
         return distances
 
 
-def _zones(shapes: pa.Table, points: pa.Table) -> Iterator[_Zone]:
-    return (_Zone(shapes, points, srid) for srid in points["srid"].unique().to_pylist())
+def zones(shapes: pa.Table, points: pa.Table) -> Iterator[Zone]:
+    return (Zone(shapes, points, srid) for srid in points["srid"].unique().to_pylist())
 
 
 def near_pairs(shapes: pa.Table, points: pa.Table, radius_m: float, count: int, per_shape: bool) -> Iterator[Pairs]:
     """Shape rows, point rows and distances of the ``count`` nearest of each shape, or of each point, with ties."""
-    for zone in _zones(shapes, points):
+    for zone in zones(shapes, points):
         sizes = (len(shapes), len(zone.points))
         for block in _blocks(*(sizes if per_shape else sizes[::-1])):
             rows, columns = (block, slice(0, None)) if per_shape else (slice(0, None), block)
@@ -103,7 +103,7 @@ def near_pairs(shapes: pa.Table, points: pa.Table, radius_m: float, count: int,
 def reach_counts(shapes: pa.Table, points: pa.Table, radius_m: float) -> np.ndarray:
     """How many of the points lie within the radius of each shape."""
     counts = np.zeros(len(shapes), np.int64)
-    for zone in _zones(shapes, points):
+    for zone in zones(shapes, points):
         for block in _blocks(len(shapes), len(zone.points)):
             lower, upper = zone.limits(block, slice(None))
             in_reach = upper <= radius_m

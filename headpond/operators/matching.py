@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from headpond.functions.sql import double
 from headpond.kernels.greedy import settle
+from headpond.operators import clouds
 from headpond.operators.nearest import Proximity
 from headpond.operators.ranking import with_position
 from headpond.operators.salting import lookup
@@ -112,7 +113,8 @@ def match_closest_first(
 
     Each site first lists only its few nearest shapes. Later pairs cannot matter to a site that is served
     within its list. If some run out, the matches made before the first of them did are final, and those
-    sites get longer lists of the shapes that remain. ``first_choice`` marks a point's nearest shape.
+    sites get longer lists of the shapes that remain. Where many run out side by side, each list would grow as long
+    as they are many, so ``clouds`` serves them first. ``first_choice`` marks a point's nearest shape.
     """
     shapes, length = shapes.withColumnRenamed(shape_id, "shape"), FIRST_LIST_LENGTH
     free = all_points = stage(_at_sites(points.selectExpr(f"{point_id} AS point", "x", "y")))
@@ -132,6 +134,11 @@ def match_closest_first(
         pairs, free = _without(final[-1], pairs.join(ran_out, "site", "left_anti"), free)
         list_ends = list_ends.join(ran_out, "site", "left_anti")
         remaining = shapes.join(reduce(DataFrame.union, final), "shape", "left_anti")
+        if sum(sites for _, sites, _ in needs) >= clouds.CLOUD_SITES:
+            final.append(clouds.cloud_matches(remaining, free, ran_out, radius_m))
+            pairs, free = _without(final[-1], pairs, free)
+            remaining = remaining.join(final[-1], "shape", "left_anti")
+            ran_out = ran_out.join(free, "site", "left_semi")
         length = min(LIST_GROWTH * length, 2 * length + sum(need * sites for need, sites, _ in needs))
         for need, _, _ in needs:
             longer = _lists(remaining, ran_out.where(f"need = {need}"), radius_m, length + 2 * need)

@@ -32,7 +32,7 @@ FIRST_GLOBE_RADIUS_M = 60_000.0
 GLOBE_RADIUS_GROWTH = 16
 
 _VERTICES = geometry.vertex_count("rings")
-_WHOLE_WINDOW = {"west": "double('-inf')", "south": "double('-inf')", "east": "double('inf')", "north": "double('inf')"}
+WHOLE_WINDOW = {"west": "double('-inf')", "south": "double('-inf')", "east": "double('inf')", "north": "double('inf')"}
 
 
 def _measure(
@@ -168,8 +168,8 @@ class Proximity:
         window = {}
         for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
             start, end = f"cell_{axis} * {double(size)}", f"(cell_{axis} + 1) * {double(size)}"
-            window[low] = f"if({axis}min < {start}, {start}, {_WHOLE_WINDOW[low]})"
-            window[high] = f"if({axis}max >= {end}, {end}, {_WHOLE_WINDOW[high]})"
+            window[low] = f"if({axis}min < {start}, {start}, {WHOLE_WINDOW[low]})"
+            window[high] = f"if({axis}max >= {end}, {end}, {WHOLE_WINDOW[high]})"
         shapes = with_cells(self.shapes, size, {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")})
         shapes = shapes.selectExpr(f"* EXCEPT ({', '.join(BOUNDS)})", *named(window))
         groups = Groups(shapes, self._in_cells_reached(points, size), [*self.scope, "cell_x", "cell_y"], _VERTICES)
@@ -196,7 +196,7 @@ class Proximity:
         return Descent(points, shapes, self.point_key, self.shape_id, self.radius_m, on)
 
     def _with_geometry(self, shape_discs: DataFrame, point_discs: DataFrame, key: Sequence[str]) -> Groups:
-        rings = self.shapes.selectExpr(*self.shape_key, "rings", *named(_WHOLE_WINDOW)).hint("merge")
+        rings = self.shapes.selectExpr(*self.shape_key, "rings", *named(WHOLE_WINDOW)).hint("merge")
         shapes = materialize(shape_discs.select(*key, self.shape_id).join(rings, self.shape_key))
         points = point_discs.selectExpr(*key, self.point_id, "longitude AS x", "latitude AS y")
         return Groups(shapes, points, key, _VERTICES).bounded(self.shape_id, self.point_id)

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from headpond.operators import dissolve, grid, grouping, matching, salting, search, similarity
+from headpond.operators import clouds, dissolve, grid, grouping, matching, salting, search, similarity
 from headpond.operators.components import connected_components
 from headpond.plans import area_tables, complexes, dam_quality, dam_register, fetch_tiles, joins, requests
 from tests import world
@@ -122,6 +122,26 @@ def test_matching_with_crowds_of_dams_that_tie(spark, tmp_path, monkeypatch, pai
     assert_rows(joins.one_to_one_links(spark, str(tmp_path)).toArrow(), BruteForce(tmp_path).one_to_one_links())
 
 
+@pytest.mark.parametrize("fits_a_task", [True, False])
+def test_matching_a_tight_cloud_of_dams_across_two_zones(spark, tmp_path, monkeypatch, fits_a_task):
+    monkeypatch.setattr(clouds, "CLOUD_SITES", 10)
+    monkeypatch.setattr(clouds, "MAX_CLOUD_VERTICES", 10**6 if fits_a_task else 100)
+    lists, rng = spy_on(monkeypatch, matching, "_lists"), random.Random(7)
+
+    def around(spread):
+        return rng.gauss(-114, spread), rng.gauss(35.55, spread)
+
+    spots = [around(0.0003) for _ in range(70)] + [around(0.0003)] * 15 + [around(0.2) for _ in range(40)]
+    rings = [world.blob(rng, *around(spread), 0.001) for spread in [0.02] * 110 + [0.2] * 60]
+    world.write_tables(
+        tmp_path,
+        dams=[{"dam_id": i, "x": x, "y": y} for i, (x, y) in enumerate(rng.sample(spots, len(spots)))],
+        waterbodies=[{"wb_id": i, "rings": [ring]} for i, ring in enumerate(rings + rings[:9])],
+    )
+    assert_rows(joins.one_to_one_links(spark, str(tmp_path)).toArrow(), BruteForce(tmp_path).one_to_one_links())
+    assert all(longer.isEmpty() for longer in lists[1:]) == fits_a_task
+
+
 def test_complexes_with_piles_tiles_and_batches(monkeypatch, check):
     monkeypatch.setattr(grouping, "PILE_SHAPES", 1)
     monkeypatch.setattr(dissolve, "VERTICES_PER_UNION", 16)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from headpond.kernels import calipers, cutting, greedy, overlay, thinning, utm, wkb
+from headpond.kernels import calipers, chains, cutting, distance, greedy, overlay, thinning, utm, wkb
 from headpond.kernels.batches import Shapes
 from tests import well_known, world
 from tests.brute_force import plane
@@ -165,3 +165,57 @@ def test_a_lake_and_its_island_that_one_edge_cuts_unite_into_a_valid_polygon():
         polygons = overlay.unite([[ring] for ring in overlay.intersect(shape, [mask])[0]])
         area = well_known.valid_area([(2, [loop + loop[:1] for loop in polygon]) for polygon in polygons])
         assert area == pytest.approx(overlay.intersect(shape[:1], [mask])[1][0], rel=1e-9)
+
+
+def cloud_tables(spots, rings, is_inner=lambda x: True):
+    """Shapes and points as a cloud's task gets them, from positions and rings by id."""
+    window = {"west": -np.inf, "south": -np.inf, "east": np.inf, "north": np.inf}
+    shapes = [
+        {"shape": i, "rings": [[{"x": x, "y": y} for x, y in ring]], "is_inner": is_inner(max(ring)[0]), **window}
+        for i, ring in rings.items()
+    ]
+    points = [
+        {"point": i, "x": x, "y": y, "srid": 32611 + (x >= -114), "is_inner": is_inner(x), "is_start": True}
+        for i, (x, y) in spots.items()
+    ]
+    return pa.Table.from_pylist(shapes), pa.Table.from_pylist(points)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_chains_make_the_greedy_matches_and_none_that_rows_outside_could_change(seed):
+    rng, radius_m = random.Random(seed), 400
+
+    def lattice_point():
+        return -114 + rng.randint(-12, 12) / 1024, 35 + rng.randint(0, 4) / 1024
+
+    def chained(*tables):
+        return set(zip(*chains.mutual_matches(*tables, radius_m).to_pydict().values()))
+
+    spots = {i: lattice_point() for i in range(rng.randint(60, 120))}
+    rings = {i: world.square(*lattice_point(), rng.choice([0.5, 1, 2]) / 1024) for i in range(90)}
+    listed = map(np.concatenate, zip(*distance.near_pairs(*cloud_tables(spots, rings), radius_m, 10**6, False)))
+    expected = set()
+    for apart, shape, point in sorted((apart, shape, point) for shape, point, apart in zip(*listed)):
+        if all(shape != match[1] and point != match[2] for match in expected):
+            expected.add((apart, shape, point))
+    assert chained(*cloud_tables(spots, rings)) == expected
+
+    west_spots = {i: spot for i, spot in spots.items() if spot[0] < -113.996}
+    west_rings = {i: ring for i, ring in rings.items() if min(ring)[0] < -113.996}
+    assert set() < chained(*cloud_tables(west_spots, west_rings, lambda x: x < -114.001)) < expected
+
+
+def test_the_distances_measured_for_a_cloud_grow_less_than_its_pairs(monkeypatch):
+    measure, measured, rng = distance.Zone.measure, [], random.Random(0)
+
+    def counting(zone, shapes, points):
+        measured[-1] += len(shapes)
+        return measure(zone, shapes, points)
+
+    monkeypatch.setattr(distance.Zone, "measure", counting)
+    for size in (500, 2000):
+        spots = {i: (rng.uniform(-117, -116.999), rng.uniform(35, 35.001)) for i in range(size)}
+        rings = {i: world.square(rng.gauss(-117, 0.02), rng.gauss(35, 0.02), 0.0005) for i in range(3 * size)}
+        measured.append(0)
+        assert len(chains.mutual_matches(*cloud_tables(spots, rings), 10_000)) == size
+    assert measured[1] < 12 * measured[0]
