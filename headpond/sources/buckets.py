@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,11 @@ IDS_PER_RUN = 4096
 BUCKETS = 4096
 
 
+def bucket_of(key: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """A row's bucket. The last column of ``key`` is an id."""
+    return F.expr(f"int(pmod(xxhash64({', '.join(key)} div {IDS_PER_RUN}), {buckets}))")
+
+
 class BucketedTable:
     """The table in ``path``, with its journal beside it. The last column of ``key`` is an id. One writer at a time.
 
@@ -26,7 +31,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = BUCKETS):
         self.spark = spark
         self.path = path
-        self._bucket = F.expr(f"int(pmod(xxhash64({', '.join(key)} div {IDS_PER_RUN}), {buckets}))")
+        self._bucket = bucket_of(key, buckets)
         self._finish()
 
     def version(self) -> int:

@@ -10,7 +10,7 @@ from headpond.plans import dam_register, feature_store, map_layers
 from headpond.plans.feature_store import FeatureStore
 from headpond.sources.buckets import BucketedTable
 from headpond.sources.place_store import PlaceStore
-from headpond.sources.snapshots import Snapshots
+from headpond.sources.snapshots import BucketedSnapshots, Snapshots
 from headpond.sources.tables import read_table, split_by_time
 from tests import world
 from tests.brute_force import plane
@@ -70,6 +70,26 @@ def test_a_small_update_leaves_other_buckets_alone_and_survives_a_stop(spark, tm
     assert sorted(row.total for row in spark.read.parquet(str(tmp_path / "sums")).collect()) == [1] * 9 + [6]
 
 
+def test_a_version_holds_only_its_own_buckets_and_a_stop_changes_nothing(spark, tmp_path):
+    def stored_ids():
+        return sorted(row.id for row in store.rows().collect())
+
+    store, ids = BucketedSnapshots(spark, str(tmp_path), ["id"], "id bigint"), spark.range(0, 50_000, 10_000)
+    assert stored_ids() == []
+    store.update(ids, ids.union)
+    before = files_in(tmp_path)
+    with pytest.raises(PySparkException):
+        store.update(ids, ids.union, notes=spark.range(1).selectExpr("if(id = 0, raise_error('stop'), id) AS id"))
+    assert stored_ids() == [0, 10_000, 20_000, 30_000, 40_000]
+
+    # One bucket gains a row, and another loses its only one.
+    store.update(ids.where("id <= 10000"), lambda stored: stored.where("id = 0").union(spark.range(1, 2)))
+    assert stored_ids() == [0, 1, 20_000, 30_000, 40_000]
+    assert before.items() <= files_in(tmp_path).items() and len(files_in(tmp_path / "version=2" / "rows")) == 1
+    store.update(ids.where("false"), lambda stored: stored)
+    assert (store.version(), len(stored_ids())) == (3, 5)
+
+
 def test_the_place_store_holds_each_feature_once_and_serves_an_area(spark, world_dir, brute_force, tmp_path):
     area = brute_force.areas[2]
     listed = map_layers.store_layers(spark, world_dir, str(tmp_path), area.request.bbox, area.request.buffer_text)
