@@ -169,3 +169,21 @@ def assert_job(name, table, brute_force):
         PROPERTIES[name](table, brute_force)
     else:
         assert_rows(table, getattr(brute_force, name)())
+
+
+def scanned_rows(rows):
+    """Run a query, and return how many rows its largest file scan decoded."""
+    rows = rows.select("*")
+    rows.collect()
+
+    def scans(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return scans(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scans(plan.plan())
+        if kind == "FileSourceScanExec":
+            return [plan.metrics().apply("numOutputRows").value()]
+        return [count for at in range(plan.children().size()) for count in scans(plan.children().apply(at))]
+
+    return max(scans(rows._jdf.queryExecution().executedPlan()))
