@@ -29,6 +29,7 @@ from headpond.llm.bit_filter import build_filter, passing
 from headpond.llm.columns import texts_by_id
 from headpond.llm.mapped import DigestIndex, build_digest_index, digests_of
 from headpond.llm.text import Spans, Texts, slices, text_runs
+from headpond.llm.word_cache import WordCache
 from headpond.session import stage
 
 WINDOW_BYTES = 16
@@ -38,7 +39,7 @@ MIN_CHUNK_BYTES = 64
 SHARD_BYTES = 16 * 2**20
 LEARN_BYTES = 2**17
 DECODE_IDS = 2**18
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 # The bytes that a byte-level vocabulary writes as the character of the same code. The others follow from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -47,10 +48,12 @@ class Vocabulary(NamedTuple):
     """A tokenizer, and the bytes of each of its ids.
 
     As a broadcast, the tokenizer is built once per worker. One per task would leave its cache behind each time.
+    ``caches`` arrives empty, and holds what the tasks of one worker pass on to each other.
     """
 
     tokenizer: Broadcast[Tokenizer]
     token_bytes: Broadcast[pa.Array]
+    caches: Broadcast[dict[int, WordCache]]
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -73,7 +76,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Vocabulary(*map(spark.sparkContext.broadcast, (tokenizer, token_bytes)))
+    return Vocabulary(*map(spark.sparkContext.broadcast, (tokenizer, token_bytes, {})))
 
 
 def chunks_of(texts: Texts) -> Spans:
@@ -96,31 +99,33 @@ def words_of(texts: Texts) -> Spans:
     return texts.cut_at(spaces[is_visible[spaces]] + 1)
 
 
+def _filled(found: pa.Array, missing: pa.Array) -> pa.Array:
+    """``found`` with its nulls replaced, in order, by ``missing``."""
+    is_null = np.asarray(found.is_null(), bool)
+    places = np.where(is_null, len(found) + np.cumsum(is_null) - 1, np.arange(len(found)))
+    return pa.concat_arrays([found, missing]).take(places)
+
+
 class Encoder:
-    """The tokenizer of one task. It remembers a bounded number of words, each with the white space before it."""
+    """The tokenizer of one task. Its worker remembers a bounded number of words, each with the space before it."""
 
     def __init__(self, vocabulary: Vocabulary):
         # A task has one core. The library's own threads would each keep a heap of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = vocabulary.tokenizer.value
+        self.tokenizer, caches = vocabulary.tokenizer.value, vocabulary.caches.value
         self.token_sizes = np.diff(Texts.from_arrow(vocabulary.token_bytes.value).bounds)
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers, self.ids = {}, pa.array([], pa.list_(pa.int32()))
+        self.cache = caches.get(REMEMBERED_WORDS) or caches.setdefault(REMEMBERED_WORDS, WordCache(REMEMBERED_WORDS))
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text, encoded on its own."""
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self.forget()
         words = words_of(Texts.from_arrow(column))
-        coded, known = words.to_arrow().dictionary_encode(), self.numbers
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.array([known.setdefault(word, len(known)) for word in distinct], int)
-        if (is_new := numbers >= len(self.ids)).any():
-            new = coded.dictionary.filter(is_new)
-            self.ids = pa.concat_arrays([self.ids, *(self._learn(new[run]) for run in text_runs(new, LEARN_BYTES))])
-        ids, word_starts = unnest(self.ids.take(numbers[coded.indices.to_numpy()]))
+        coded = words.to_arrow().dictionary_encode()
+        known = self.cache.get(coded.dictionary)
+        if len(new := coded.dictionary.filter(known.is_null())):
+            learned = pa.concat_arrays([self._learn(new[run]) for run in text_runs(new, LEARN_BYTES)])
+            self.cache.put(new, learned)
+            known = _filled(known, learned)
+        ids, word_starts = unnest(known.take(coded.indices))
         return lists(ids, word_starts[words.text_starts])
 
     def _learn(self, words: pa.Array) -> pa.Array:
@@ -199,8 +204,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, store: D
         chunks = chunks_of(texts)
         stored = probe(chunks.to_arrow())
         is_new = np.asarray(stored.is_null(), bool)
-        every = pa.concat_arrays([stored, encoder.encode(chunks.to_arrow().filter(is_new))])
-        chunk_ids = every.take(np.where(is_new, len(stored) + np.cumsum(is_new) - 1, np.arange(len(stored))))
+        chunk_ids = _filled(stored, encoder.encode(chunks.to_arrow().filter(is_new)))
         reused = np.diff(starts((chunks.ends - chunks.begins) * ~is_new)[chunks.text_starts])
         ids = encoder.join(texts, chunks, chunk_ids)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "reused_bytes": reused})

@@ -17,6 +17,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def whole_text(name: str) -> Column:
     """The column as valid UTF-8, empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

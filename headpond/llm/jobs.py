@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.llm import bpe, kneser_ney, pivot_search, toxicity, url_filter
+from headpond.llm import bpe, kneser_ney, pivot_search, token_files, toxicity, url_filter
 from headpond.llm.columns import fold, texts_by_id
 from headpond.llm.decontamination import flag_contamination
+from headpond.llm.hard_negatives import mine_hard_negatives
+from headpond.llm.lexical_search import rank_documents
 from headpond.llm.line_dedup import dedup_lines
 from headpond.llm.near_duplicates import near_duplicates
 from headpond.llm.page_differencing import extract_main_text
 from headpond.llm.tables import read_spread, read_table
+from headpond.llm.vectors import quantised
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.5
@@ -59,7 +62,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
     """The k highest inner products of each vector whose id is a multiple of ``query_step``, among all others."""
-    vectors = pivot_search.quantised(read_table(spark, data_dir, "embeddings"))
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
     return pivot_search.top_k(pivot_search.build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0), k)
 
 
@@ -105,3 +108,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = texts_by_id(read_spread(spark, data_dir, "documents"))
     scored = texts.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def training_triples(embeddings: DataFrame, anchor_step: int = 100) -> DataFrame:
+    """Positives and hard negatives in (vec_id, embedding, label), for each id that is a multiple of ``anchor_step``."""
+    vectors = quantised(embeddings, "label")
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % anchor_step == 0))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`training_triples` of the folder's embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def token_file_checksums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token files of all documents, and give each one's place and checksum as read back from them."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), default_vocabulary(spark, tokenizer_dir)
+    written = token_files.write_token_files(docs, vocabulary, out_dir, metadata=["lang", "source"])
+    return token_files.checksums(written.read())
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    return rank_documents(read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from headpond.kernels.batches import owners, ranges, starts, unnest
+from headpond.kernels.batches import ranges, starts
 from headpond.llm.arrays import changes, lists, mix
 from headpond.llm.columns import bound_batches, drawn
+from headpond.llm.vectors import SCORE_LIMIT, inner_products, lengths, matrix
 from headpond.operators.salting import lookup
 from headpond.session import stage, task_count
 
@@ -34,37 +35,12 @@ MIN_PAGE_VECTORS = 64
 STEP_VECTORS = 256
 QUERIES_PER_LANE = 4096
 ROWS_PER_STEP = 128
-NO_SCORE = -(2**62)
+NO_SCORE = -SCORE_LIMIT
 QUERIES_SCHEMA = "query_id bigint, vector array<bigint>, floor bigint"
 
 
-def quantised(rows: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector``, the integers floor(scale * x) of ``embedding``.
-
-    Rows are left out whose id or vector is null, that hold a null or non-finite component, or whose squared
-    length is 2^62 or more, since their scores would not fit 64 bits.
-    """
-    scaled = f"{scale}D * double(x)"
-    fits = f"aggregate(embedding, 0D, (sum, x) -> sum + pow(abs({scaled}) + 1, 2)) < {float(-NO_SCORE)}D"
-    usable = rows.where(f"vec_id IS NOT NULL AND {fits}")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scaled})) AS vector")
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of ``width`` integers: missing components are 0, and further ones meet only zeros."""
-    values, row_starts = unnest(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
-    row, place = owners(row_starts), ranges(np.zeros(len(column), int), np.diff(row_starts))
-    matrix = np.zeros((len(column), width), np.int64)
-    matrix[row[place < width], place[place < width]] = values.to_numpy()[place < width]
-    return matrix
-
-
-def _lengths(points: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points, axis=1)
-
-
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt((_lengths(points)[:, None] ** 2 - 2 * points @ pivots.T + _lengths(pivots) ** 2).clip(min=0))
+    return np.sqrt((lengths(points)[:, None] ** 2 - 2 * points @ pivots.T + lengths(pivots) ** 2).clip(min=0))
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +64,7 @@ class Pivots(NamedTuple):
         return cls(points, np.quantile(_distances(sample, points).min(axis=1), shares))
 
     def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return _matrix(column, self.points.shape[1])
+        return matrix(column, self.points.shape[1])
 
     def keys(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's annulus, numbered by pivot and then outwards, and its distance from that pivot."""
@@ -98,12 +74,12 @@ class Pivots(NamedTuple):
 
     def bounds(self, queries: np.ndarray, annuli: Annuli) -> np.ndarray:
         """For each query and annulus, a score that nothing in the annulus exceeds, rounding errors included."""
-        pivot, own = annuli.number // ANNULI_PER_PIVOT, _lengths(queries)[:, None]
+        pivot, own = annuli.number // ANNULI_PER_PIVOT, lengths(queries)[:, None]
         away = _distances(queries, self.points)[:, pivot]
         gap = np.maximum(annuli.inner - away, away - annuli.outer).clip(min=0)
         by_distance = (own**2 + annuli.longest**2 - gap**2) / 2
         by_pivot = (queries @ self.points.T)[:, pivot] + own * annuli.outer
-        slack = 1e-6 * (own + annuli.longest + _lengths(self.points)[pivot]) ** 2
+        slack = 1e-6 * (own + annuli.longest + lengths(self.points)[pivot]) ** 2
         return np.minimum(np.minimum(by_distance, by_pivot), own * annuli.longest) + slack
 
 
@@ -136,13 +112,13 @@ def build_index(vectors: DataFrame, sample_size: int = 8192) -> PivotIndex:
     vectors = stage(vectors.select("vec_id", "vector").distinct())
     count, width = vectors.selectExpr("count(*)", "greatest(1, max(size(vector)))").first()
     chosen = drawn(vectors, min(sample_size, math.ceil(4 * PAGE_COMPONENTS / width)), "vec_id")
-    sample = _matrix(chosen.toArrow()["vector"], width) if count else np.zeros((1, width))
+    sample = matrix(chosen.toArrow()["vector"], width) if count else np.zeros((1, width))
     pivots = Pivots.fitted(sample, min(MAX_PIVOTS, count // VECTORS_PER_PIVOT + 4))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _steps(batches):
-            matrix = pivots.matrix(batch["vector"])
-            columns = [*batch.columns, *pivots.keys(matrix), _lengths(matrix)]
+            points = pivots.matrix(batch["vector"])
+            columns = [*batch.columns, *pivots.keys(points), lengths(points)]
             yield pa.record_batch(columns, ["vec_id", "vector", "annulus", "distance", "length"])
 
     schema = "vec_id bigint, vector array<bigint>, annulus bigint, distance double, length double"
@@ -167,16 +143,16 @@ def _search_page(pivots: Pivots, queries: pa.Table, page: pa.Table, k: int) -> t
     ends = np.append(firsts[1:], len(page))
     longest = np.maximum.reduceat(length, firsts)
     bounds = pivots.bounds(asked, Annuli(annulus[firsts], ends - firsts, distance[firsts], distance[ends - 1], longest))
-    # Below 2^53 floating point is exact on integers, and much faster.
-    if _lengths(asked).max() * longest.max() < 2**52:
-        asked, stored = asked.astype(float), stored.astype(float)
     best, best_ids = np.full((len(asked), k), NO_SCORE), np.zeros((len(asked), k), np.int64)
     for step in np.argsort(-bounds.max(axis=0)):
         if bounds[:, step].max() < floors.min():
             break
         rows, inside = np.flatnonzero(bounds[:, step] >= floors), slice(firsts[step], ends[step])
-        scores = (asked[rows] @ stored[inside].T).astype(np.int64)
-        scores[(scores < floors[rows, None]) | (own_ids[rows, None] == ids[inside])] = NO_SCORE
+        if not len(rows):
+            continue
+        is_other = own_ids[rows, None] != ids[inside]
+        scores = inner_products(asked[rows], stored[inside], is_other)
+        scores[(scores < floors[rows, None]) | ~is_other] = NO_SCORE
         gains = (scores > NO_SCORE).any(axis=1)
         rows, scores = rows[gains], scores[gains]
         known = np.hstack([best_ids[rows], np.broadcast_to(ids[inside], scores.shape)])
@@ -208,7 +184,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     """For each of ``queries`` (vec_id, vector): its k highest inner products, as query_id, rank, vec_id and score.
 
     The entry with the query's own id is no candidate. Ties go to the smaller id, and with fewer than k
-    candidates all are returned. A repeated query is answered once.
+    candidates all are returned. A repeated query is answered once. A score of 2^62 or more raises an error.
     """
     _, pivots, annuli, page_size = index
     positions = starts(annuli.size)

@@ -54,7 +54,8 @@ def rows_of(result, *columns):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=repr)
 
 
-def sql_rows(sql, data_dir, table):
+def sql_rows(sql, data_dir, *tables):
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return sorted(database.sql(sql).fetchall(), key=repr)

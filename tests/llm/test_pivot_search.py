@@ -7,6 +7,7 @@ import pytest
 
 from headpond.llm import jobs, pivot_search
 from headpond.llm.jobs_sql import NEAREST_VECTORS_SQL
+from headpond.llm.vectors import quantised
 from tests.llm.corpus import frame, rows_of, sql_rows
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -28,7 +29,7 @@ def brute_force(rows, k):
 
 
 def search(spark, rows, k):
-    vectors = pivot_search.quantised(frame(spark, rows, EMBEDDINGS))
+    vectors = quantised(frame(spark, rows, EMBEDDINGS))
     return rows_of(pivot_search.top_k(pivot_search.build_index(vectors), vectors.where("vec_id % 7 = 0"), k))
 
 
@@ -38,7 +39,7 @@ def test_equals_brute_force_with_a_crowd_of_ties_and_odd_rows(spark, many_tasks,
     rows = clustered(600)
     rows += [(1000 + number, rows[0][1]) for number in range(300)]
     rows += [(-7, [0.0] * 8), (-14, []), (-21, [1.0, -1.0]), (-28, [-3 * x for x in rows[1][1]]), rows[7]]
-    unusable = [(-35, None), (-42, [1.0, None]), (-49, [math.nan]), (-56, [math.inf]), (-63, [1e30]), (None, [1.0])]
+    unusable = [(-35, None), (-42, [1.0, None]), (-49, [math.nan]), (-56, [math.inf]), (None, [1.0])]
     assert search(spark, rows + unusable, 5) == brute_force(rows, 5)
 
 
@@ -47,6 +48,13 @@ def test_scores_beyond_floating_point_are_exact(spark):
     assert search(spark, rows, 3) == brute_force(rows, 3)
 
 
+def test_a_very_long_vector_is_a_candidate_as_long_as_its_scores_fit(spark):
+    rows = [(0, [1.0, 1.0]), (7, [9e6, 0.0]), (2, [1.0, 0.5])]
+    assert search(spark, rows, 5) == brute_force(rows, 5)
+    with pytest.raises(Exception, match="does not fit"):
+        search(spark, [*rows, (3, [1e30, 0.0])], 5)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, count):
     assert search(spark, clustered(count), 5) == brute_force(clustered(count), 5)
@@ -54,7 +62,7 @@ def test_fewer_candidates_than_asked_for(spark, count):
 
 def test_bounds_rule_out_other_clusters(spark):
     rows = clustered(800)
-    index = pivot_search.build_index(pivot_search.quantised(frame(spark, rows, EMBEDDINGS)))
+    index = pivot_search.build_index(quantised(frame(spark, rows, EMBEDDINGS)))
     vectors = np.floor(256 * np.array([vector for _, vector in rows]))
     floors = np.sort(vectors @ vectors.T)[:, -6]
     in_reach = index.pivots.bounds(vectors, index.annuli) >= floors[:, None]
