@@ -15,12 +15,15 @@ from headpond.functions.sql import double, let
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 SHAPE_TYPE = f"array<{RING_TYPE}>"
+POLYGONS_TYPE = f"array<{SHAPE_TYPE}>"
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 MIDDLE = ("(xmin + xmax) / 2", "(ymin + ymax) / 2")
 TOTAL_BOUNDS = ("min(xmin) AS xmin", "min(ymin) AS ymin", "max(xmax) AS xmax", "max(ymax) AS ymax")
 MAX_LONGITUDE = 180
 MAX_LATITUDE = 89
 DEGREE_DECIMALS = 7
+# Into how many runs a run of edges is cut on each level of a hierarchy of boxes.
+RUNS_PER_BOX = 4
 
 
 def in_range(x: str, y: str) -> str:
@@ -83,10 +86,10 @@ def widened(margin: str) -> list[str]:
     return [f"{side} {'-' if side.endswith('min') else '+'} {margin} AS {side}" for side in BOUNDS]
 
 
-def overlaps(box: Sequence[float], margin: float = 0) -> str:
+def overlaps(box: Sequence[float], margin: float = 0, prefix: str = "") -> str:
     """Whether the row's bounds come within a margin of a fixed box. A Parquet scan can take this filter."""
     west, south, east, north = (double(side + sign * margin) for side, sign in zip(box, (-1, -1, 1, 1)))
-    return f"xmin <= {east} AND xmax >= {west} AND ymin <= {north} AND ymax >= {south}"
+    return f"{prefix}xmin <= {east} AND {prefix}xmax >= {west} AND {prefix}ymin <= {north} AND {prefix}ymax >= {south}"
 
 
 def vertex_count(shape: str) -> str:
@@ -164,15 +167,36 @@ def covers(outlined: str, x: str, y: str) -> str:
             ELSE state END))"""
 
 
+def _edges_in_box(edges: str, west: str, south: str, east: str, north: str) -> str:
+    return f"""filter({edges}, e -> least(e.x, e.x2) <= {east} AND {west} <= greatest(e.x, e.x2)
+                                AND e.south <= {north} AND {south} <= e.north)"""
+
+
+def edge_candidates(own: str, other: str) -> str:
+    """For two arrays of edges: short runs of the ``own``, each with the ``other`` edges that reach its box.
+
+    Runs are cut level by level, and each keeps only those of its parent's other edges that reach it. So two outlines
+    of n edges that run side by side cost about n log n steps, and not n squared.
+    """
+    box = """named_struct('west', array_min(run.x || run.x2), 'south', array_min(run.south),
+                          'east', array_max(run.x || run.x2), 'north', array_max(run.north))"""
+    reaching = let("box", box, _edges_in_box("node.other", "box.west", "box.south", "box.east", "box.north"))
+    step = f"int(ceil(size(node.own) / {RUNS_PER_BOX}))"
+    runs = f"transform(sequence(1, size(node.own), {step}), at -> slice(node.own, at, {step}))"
+    children = f"flatten(transform(nodes, node -> transform({runs}, run -> struct(run AS own, {reaching} AS other))))"
+    levels = f"array_repeat(0, int(log({RUNS_PER_BOX}, 1 + least(size({own}), size({other})))) - 1)"
+    return f"""aggregate({levels}, array(struct({own} AS own, {other} AS other)),
+        (nodes, level) -> filter({children}, child -> size(child.other) > 0))"""
+
+
 def _edges_meet(outlined: str, shape: str) -> str:
     """Whether an edge of the outline crosses or touches one of the shape, whose bounds are in the row."""
-    edge, side = ("e.x", "e.y", "e.x2", "e.y2"), ("a.x", "a.y", "b.x", "b.y")
-    return f"""exists({outlined}, edges -> exists(edges, e ->
-        least(e.x, e.x2) <= xmax AND xmin <= greatest(e.x, e.x2)
-        AND exists({shape}, ring -> array_contains(zip_with(ring, {following('ring')}, (a, b) ->
-            e.south <= greatest(a.y, b.y) AND least(a.y, b.y) <= e.north
-            AND least(e.x, e.x2) <= greatest(a.x, b.x) AND least(a.x, b.x) <= greatest(e.x, e.x2)
-            AND {straddle(edge, side)} <= 0 AND {straddle(side, edge)} <= 0), true))))"""
+    edge, side = ("edge.x", "edge.y", "edge.x2", "edge.y2"), ("side.x", "side.y", "side.x2", "side.y2")
+    sides = _edges_in_box("leaf.own", "least(edge.x, edge.x2)", "edge.south", "greatest(edge.x, edge.x2)", "edge.north")
+    verdict = f"""exists({edge_candidates('sides', 'close')}, leaf -> exists(leaf.other, edge ->
+        exists({sides}, side -> {straddle(edge, side)} <= 0 AND {straddle(side, edge)} <= 0)))"""
+    any_close = f"size(close) > 0 AND {let('sides', f'flatten({outline(shape)})', verdict)}"
+    return let("close", _edges_in_box(f"flatten({outlined})", *BOUNDS), any_close)
 
 
 def _first_vertex_covered(outlined: str, ring: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,11 +27,10 @@ class Shapes(NamedTuple):
         vertices = pa.StructArray.from_arrays([self.vertices.real, self.vertices.imag], ["x", "y"])
         return pa.ListArray.from_arrays(self.shape_starts, pa.ListArray.from_arrays(self.ring_starts, vertices))
 
-    def to_lists(self) -> list[list[list[tuple[float, float]]]]:
-        """Each shape as a list of rings of ``(x, y)``; a null shape has none."""
-        points = list(zip(self.vertices.real.tolist(), self.vertices.imag.tolist()))
-        rings = [points[start:end] for start, end in pairwise(self.ring_starts.tolist())]
-        return [rings[start:end] for start, end in pairwise(self.shape_starts.tolist())]
+    def rings_of(self, shape: int) -> list[list[tuple[float, float]]]:
+        """One shape as a list of rings of ``(x, y)``; a null shape has none."""
+        bounds = self.ring_starts[self.shape_starts[shape] : self.shape_starts[shape + 1] + 1]
+        return [[(at.real, at.imag) for at in self.vertices[first:end].tolist()] for first, end in pairwise(bounds)]
 
     @property
     def vertex_starts(self) -> np.ndarray:
@@ -64,3 +64,9 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     bounds = starts(lengths)
     return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths)
+
+
+def bounded_steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into runs whose sizes add up to about ``limit``. An item is never cut."""
+    firsts = np.flatnonzero(np.diff(starts(sizes)[:-1] // limit, prepend=-1))
+    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))

@@ -5,20 +5,24 @@ from __future__ import annotations
 import numpy as np
 
 from headpond.kernels.batches import Shapes, owners, starts
+from headpond.kernels.rings import cross
 
 
 def _lower_hulls(points: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of distinct points, sorted within each shape, the lower hull without its last point."""
-    finished = [(points[:0], shape[:0])]
-    while len(points):
-        is_dent = np.zeros(len(points), bool)
-        turns = ((points[1:-1] - points[:-2]).conj() * (points[2:] - points[1:-1])).imag
-        is_dent[1:-1] = (shape[:-2] == shape[2:]) & (turns <= 0)
-        is_open = np.bincount(shape, is_dent)[shape] > 0
-        is_kept = ~is_open & (shape == np.append(shape[1:], -1))
-        finished.append((points[is_kept], shape[is_kept]))
-        points, shape = points[is_open & ~is_dent], shape[is_open & ~is_dent]
-    return tuple(map(np.concatenate, zip(*finished)))
+    """Of distinct points, sorted within each shape, the lower hull without its last point, by quickhull.
+
+    Each pass makes a corner of the point farthest below every chord, and drops the points that are not below it.
+    """
+    is_corner = (np.diff(shape, prepend=-1) != 0) | (np.diff(shape, append=-1) != 0)
+    while not is_corner.all():
+        corners, chord = np.flatnonzero(is_corner), np.cumsum(is_corner) - 1
+        start, end = points[corners[chord]], points[corners.take(chord + 1, mode="clip")]
+        depth = cross(points - start, end - start)
+        deepest = np.flatnonzero((depth > 0) & (depth == np.maximum.reduceat(depth, corners)[chord]))
+        is_corner[deepest[np.diff(chord[deepest], prepend=-1) != 0]] = True
+        points, shape, is_corner = (column[is_corner | (depth > 0)] for column in (points, shape, is_corner))
+    goes_on = np.diff(shape, append=-1) == 0
+    return points[goes_on], shape[goes_on]
 
 
 def _hulls(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:

@@ -1,131 +1,102 @@
-"""Cut many rings at once in the common case: a simple ring that a mask's outline enters once and leaves once."""
+"""Clip and unite the shapes of a batch. Nearly all are traced together; the exact overlay takes the doubtful rest."""
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from headpond.kernels.batches import Shapes, owners, ranges, starts
+from headpond.kernels import overlay
+from headpond.kernels.batches import Shapes, bounded_steps, owners, ranges, starts, unnest
+from headpond.kernels.rings import Rings
+from headpond.kernels.tracing import Tracing
 
-# Outlines that come closer than this, in degrees, are left to exact arithmetic.
-CLEARANCE = 1e-10
-EDGE_PAIRS_PER_STEP = 2**18
+VERTICES_PER_STEP = 2**15
+POLYGONS = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
 
 
-def _cross(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.real * second.imag - first.imag * second.real
+def _tracings(regions: Shapes, spans: np.ndarray, masks: Shapes, mask_rows: np.ndarray) -> Iterator[Tracing]:
+    """Trace groups, a bounded number of vertices at a time. A group is a span of the regions' rings, with one mask."""
+    ring_starts = np.append(regions.ring_starts[:-1], len(regions.vertices) + masks.ring_starts)
+    own = len(regions.ring_starts) - 1
+    # Each ring of a mask is a region of its own, so that masks unite where they overlap.
+    region = np.append(owners(regions.shape_starts), len(regions.shape_starts) + np.arange(len(masks.ring_starts) - 1))
+    rings = Rings(np.append(regions.vertices, masks.vertices), np.diff(ring_starts), region).without_repeats()
+    firsts, ends = np.stack([spans, own + masks.shape_starts[np.stack([mask_rows, mask_rows + 1])]], axis=-1)
+    for step in bounded_steps((ring_starts[ends] - ring_starts[firsts]).sum(axis=1), VERTICES_PER_STEP):
+        counts = ends[step] - firsts[step]
+        members = ranges(firsts[step].ravel(), counts.ravel())
+        grouped = rings.take(members, owners(starts(counts.sum(axis=1))))
+        yield Tracing(grouped, region[members], members >= own, len(counts))
 
 
-class _Rings:
-    """One ring per row, as edges from ``a`` to ``b``."""
+def _polygons(tracings: Iterator[Tracing]) -> pa.Array:
+    """Each group's polygons, null where it is doubtful."""
+    parts = [pa.array([], POLYGONS)]
+    for tracing in tracings:
+        polygons = tracing.polygons()
+        parts.append(polygons.take(pa.array(np.arange(len(polygons)), mask=tracing.is_doubtful)))
+    return pa.concat_arrays(parts)
 
-    def __init__(self, vertices: np.ndarray, sizes: np.ndarray):
-        self.a, self.sizes, self.firsts, self.row = vertices, sizes, starts(sizes)[:-1], owners(starts(sizes))
-        self.b = vertices[self.ahead(np.arange(len(vertices)), 1)]
 
-    @classmethod
-    def first_of(cls, shapes: Shapes, rows: np.ndarray) -> _Rings:
-        """Each row's first ring, without edges of no length."""
-        ring = shapes.shape_starts[rows]
-        sizes = np.diff(shapes.ring_starts)[ring]
-        listed = cls(shapes.vertices[ranges(shapes.ring_starts[ring], sizes)], sizes)
-        moves = listed.a != listed.b
-        return cls(listed.a[moves], np.bincount(listed.row[moves], minlength=len(rows)))
+def _replaced(column: pa.Array, rows: np.ndarray, values: pa.Array | Callable[[int], list]) -> pa.Array:
+    if callable(values):
+        values = pa.array([values(row) for row in rows], column.type)
+    places = np.arange(len(column))
+    places[rows] = len(column) + np.arange(len(rows))
+    return pa.concat_arrays([column, values]).take(places)
 
-    def ahead(self, edges: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
-        first = self.firsts[self.row[edges]]
-        return first + (edges - first + steps) % self.sizes[self.row[edges]]
 
-    def total(self, per_edge: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, per_edge, len(self.sizes))
+def unite(groups: pa.Array, windows: pa.Array) -> pa.Array:
+    """For each list of even-odd regions: the valid polygons that they cover, within its window if it has one."""
+    listed, group_starts = unnest(groups)
+    regions, frames = Shapes.from_arrow(listed), Shapes.from_arrow(windows)
+    spans = regions.shape_starts[np.stack([group_starts[:-1], group_starts[1:]])]
+    polygons = _polygons(_tracings(regions, spans, frames, np.arange(len(groups))))
 
-    def hold(self, points: np.ndarray) -> np.ndarray:
-        """Whether each ring holds its row's point, by the even-odd rule."""
-        a, b = self.a - points[self.row], self.b - points[self.row]
-        return self.total(((a.imag > 0) != (b.imag > 0)) & ((_cross(a, b) > 0) == (b.imag > 0))) % 2 == 1
+    def exactly(row: int) -> list:
+        return overlay.unite(list(map(regions.rings_of, range(*group_starts[row : row + 2]))), *frames.rings_of(row))
 
-    def stretch(self, firsts: np.ndarray, sizes: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """From each of some vertices on, so many of its ring's, forwards or backwards."""
-        offsets = ranges(np.zeros_like(sizes), sizes) * np.repeat(steps, sizes)
-        return self.a[self.ahead(np.repeat(firsts, sizes), offsets)]
+    return _replaced(polygons, np.flatnonzero(polygons.is_null()), exactly)
 
 
-def _crossings(rings: _Rings, masks: _Rings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the rows whose outlines clearly cross twice and meet nowhere else: the two edges of each, and the points."""
-    partners = masks.sizes[rings.row]
-    own, other = np.repeat(np.arange(len(rings.a)), partners), ranges(masks.firsts[rings.row], partners)
-    a, b, c, d = rings.a[own], rings.b[own], masks.a[other], masks.b[other]
-    at_a, at_b = (_cross(d - c, end - c) / abs(d - c) for end in (a, b))
-    at_c, at_d = (_cross(b - a, end - a) / abs(b - a) for end in (c, d))
-    margins = [np.sign(p * q) * np.minimum(abs(p), abs(q)) for p, q in ((at_a, at_b), (at_c, at_d))]
-    margin, row = np.maximum(*margins), rings.row[own]
-    is_plain = np.bincount(row, np.where(margin < -CLEARANCE, 1, 3 * (margin <= CLEARANCE))) == 2
-    found = np.flatnonzero((margin < 0) & is_plain[row]).reshape(-1, 2)
-    points = a[found] + (b - a)[found] * (at_a[found] / (at_a - at_b)[found])
-    # A crossing with a level or upright side lies exactly on it.
-    x, y = (np.where(part(c[found]) == part(d[found]), part(c[found]), part(points)) for part in (np.real, np.imag))
-    return own[found], other[found], x + 1j * y
+def clip(shapes: pa.Array, masks: pa.Array) -> pa.Array:
+    """What each ring of each shape shares with the union of its mask's rings.
 
-
-def _cut(rings: _Rings, masks: _Rings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that have a plain cut, with its vertices and their number.
-
-    It follows the ring from where that enters the mask to where it leaves, and then the mask back.
-    """
-    own, other, points = _crossings(rings, masks)
-    rows = rings.row[own[:, 0]]
-
-    def held(holders: _Rings, probes: np.ndarray) -> np.ndarray:
-        by_row = np.zeros(len(holders.sizes), complex)
-        by_row[rows] = probes
-        return holders.hold(by_row)[rows]
-
-    def beyond(sides: _Rings, edges: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Going forwards from the first crossing: a point on the way to the second, and the vertices passed."""
-        end = sides.b[edges[:, 0]]
-        is_direct = (edges[:, 0] == edges[:, 1]) & (abs(end - points[:, 1]) < abs(end - points[:, 0]))
-        passed = np.where(is_direct, 0, (edges[:, 1] - edges[:, 0] - 1) % sides.sizes[rows] + 1)
-        return (points[:, 0] + np.where(is_direct, points[:, 1], end)) / 2, passed
-
-    enters_first = held(masks, beyond(rings, own, points)[0])[:, None]
-    own, other, points = (np.where(enters_first, pair, pair[:, ::-1]) for pair in (own, other, points))
-    own_sizes = beyond(rings, own, points)[1]
-    probes, forwards = beyond(masks, other[:, ::-1], points[:, ::-1])
-    goes_on = held(rings, probes)
-    other_sizes = np.where(goes_on, forwards, beyond(masks, other, points)[1])
-    along = rings.stretch(rings.ahead(own[:, 0], 1), own_sizes, np.ones_like(rows))
-    back = masks.stretch(masks.ahead(other[:, 1], goes_on.astype(int)), other_sizes, np.where(goes_on, 1, -1))
-    numbers = np.arange(len(rows))
-    owner = np.concatenate([numbers, np.repeat(numbers, own_sizes), numbers, np.repeat(numbers, other_sizes)])
-    vertices = np.concatenate([points[:, 0], along, points[:, 1], back])[np.argsort(owner, kind="stable")]
-    cut = _Rings(vertices, own_sizes + other_sizes + 2)
-    # The mask's stretch cannot cross itself if it always heads back towards the entry.
-    on_mask = np.arange(len(vertices)) - cut.firsts[cut.row] > own_sizes[cut.row]
-    strays = on_mask & (((cut.b - cut.a) * (points[:, 0] - points[:, 1]).conj()[cut.row]).real < 0)
-    is_simple = (cut.total(strays) == 0) & (abs(points[:, 0] - points[:, 1]) > CLEARANCE)
-    return rows[is_simple], vertices[is_simple[cut.row]], cut.sizes[is_simple]
-
-
-def plain_cuts(
-    shapes: Shapes, masks: Shapes, is_simple: np.ndarray
-) -> tuple[np.ndarray, Shapes, np.ndarray, np.ndarray]:
-    """The rows that could be cut here, each with its one counter-clockwise ring, its area and its centroid.
-
-    ``is_simple`` marks the shapes that are one ring which neither crosses nor touches itself.
+    That is the pieces as ``rings``, and their ``mass``, added up ring by ring. Pieces may overlap, as those of a lake
+    and its island do, so where there are several their ``ground`` is given as valid polygons too, unless in doubt.
     """
-    work = np.diff(shapes.vertex_starts) * np.diff(masks.vertex_starts)
-    tried = np.flatnonzero(is_simple & (np.diff(masks.shape_starts) == 1) & (work > 0) & (work <= EDGE_PAIRS_PER_STEP))
-    steps = np.flatnonzero(np.diff(starts(work[tried])[:-1] // EDGE_PAIRS_PER_STEP)) + 1
-    done = []
-    for first, end in pairwise([0, *steps, len(tried)]):
-        rows, vertices, sizes = _cut(*(_Rings.first_of(side, tried[first:end]) for side in (shapes, masks)))
-        done.append((tried[first + rows], vertices, sizes))
-    rows, vertices, sizes = map(np.concatenate, zip(*done))
-    cut = _Rings(vertices, sizes)
-    origins = vertices[cut.firsts]
-    a, b = cut.a - origins[cut.row], cut.b - origins[cut.row]
-    doubled, moments = cut.total(_cross(a, b)), _cross(a, b) * (a + b) / 3
-    centroids = origins + (cut.total(moments.real) + 1j * cut.total(moments.imag)) / doubled
-    oriented = cut.stretch(cut.firsts, sizes, np.where(doubled > 0, 1, -1))
-    return rows, Shapes(oriented, starts(sizes), np.arange(len(rows) + 1)), abs(doubled) / 2, centroids
+    own, frames, rows = Shapes.from_arrow(shapes), Shapes.from_arrow(masks), np.arange(len(shapes))
+    row, numbers = owners(own.shape_starts), np.arange(len(own.ring_starts))
+    singly, masses = own._replace(shape_starts=numbers), [(np.empty(0), np.empty(0, complex))]
+
+    def weighed(tracing: Tracing) -> Tracing:
+        masses.append(tracing.masses())
+        return tracing
+
+    def exactly(ring: int) -> list:
+        found, (areas[ring], x, y) = overlay.intersect(singly.rings_of(ring), frames.rings_of(row[ring]))
+        centroids[ring] = complex(x or 0, y or 0)
+        return found
+
+    by_ring = _polygons(map(weighed, _tracings(singly, np.stack([numbers[:-1], numbers[1:]]), frames, row)))
+    areas, centroids = map(np.concatenate, zip(*masses))
+    polygons, polygon_starts = unnest(by_ring)
+    loops, loop_starts = unnest(polygons)
+    # Rings cannot express a hole, and only the overlay can cut a polygon open.
+    is_open = np.asarray(by_ring.is_null()) | (np.diff(loop_starts[polygon_starts]) > np.diff(polygon_starts))
+    traced = pa.ListArray.from_arrays(loop_starts[polygon_starts], loops)
+    pieces, piece_starts = unnest(_replaced(traced, np.flatnonzero(is_open), exactly))
+    piece_starts = piece_starts[own.shape_starts]
+
+    area, x, y = (np.bincount(row, areas * of, len(rows)).astype(float) for of in (1, centroids.real, centroids.imag))
+    centre = (pa.array(moment / np.where(area, area, 1), mask=area == 0) for moment in (x, y))
+    several = rows[np.diff(piece_starts) > 1]
+    grounds = _polygons(_tracings(singly, own.shape_starts[np.stack([several, several + 1])], frames, several))
+    columns = {
+        "rings": pa.ListArray.from_arrays(piece_starts, pieces),
+        "mass": pa.StructArray.from_arrays([area, *centre], ["area", "x", "y"]),
+        "ground": _replaced(pa.nulls(len(rows), POLYGONS), several, grounds),
+    }
+    return pa.StructArray.from_arrays(columns.values(), list(columns))

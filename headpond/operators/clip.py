@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +15,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from headpond.functions import geometry
-from headpond.functions.geometry import BOUNDS, SHAPE_TYPE
+from headpond.functions.geometry import BOUNDS, POLYGONS_TYPE, SHAPE_TYPE
 from headpond.functions.sql import named, once
-from headpond.kernels import cutting, overlay
-from headpond.kernels.batches import Shapes
+from headpond.kernels import cutting
 from headpond.operators.grid import box_join
 from headpond.operators.spatial import CELL_DEGREES, REGION_BOUNDS
 from headpond.session import materialize
 
-CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y: double>>"
+CUT_TYPE = f"struct<rings: {SHAPE_TYPE}, mass: struct<area: double, x: double, y: double>, ground: {POLYGONS_TYPE}>"
 
 # The share of its area that a clipped shape kept; null if it never had any.
 KEPT_SHARE = f"round(CASE WHEN cut_mass IS NOT NULL THEN cut_share WHEN {geometry.area('rings')} > 0 THEN 1D END, 6)"
 
 
-def _intersection(shape: str, mask: str, is_simple: str) -> Column:
-    """The ``rings`` and the ``mass`` of what two shape columns share.
-
-    Plain cuts are made for a whole batch at once. The exact overlay takes the rest, one by one.
-    """
+def _intersection(shape: str, mask: str) -> Column:
+    """The ``rings``, the ``mass`` and the ``ground`` of what two shape columns share."""
     cut_type = DataType.fromDDL(CUT_TYPE)
     arrow_type = to_arrow_type(cut_type)
 
-    def intersect_batch(shapes: pa.Array, masks: pa.Array, simple: pa.Array) -> pa.Array:
-        sides = Shapes.from_arrow(shapes), Shapes.from_arrow(masks)
-        rows, rings, areas, centroids = cutting.plain_cuts(*sides, np.asarray(simple, bool))
-        mass = pa.StructArray.from_arrays([areas, centroids.real, centroids.imag], ["area", "x", "y"])
-        plain = pa.StructArray.from_arrays([rings.to_arrow(), mass], ["rings", "mass"]).cast(arrow_type)
-        rest = np.setdiff1d(np.arange(len(shapes)), rows)
-        pairs = zip(*(Shapes.from_arrow(side.to_arrow().take(rest)).to_lists() for side in sides))
-        exact = pa.array([overlay.intersect(own, other) for own, other in pairs], arrow_type)
-        return pa.concat_arrays([plain, exact]).take(np.argsort(np.append(rows, rest)))
+    def intersect_batch(shapes: pa.Array, masks: pa.Array) -> pa.Array:
+        return cutting.clip(shapes, masks).cast(arrow_type)
 
-    return F.arrow_udf(intersect_batch, cut_type)(shape, mask, is_simple)
+    return F.arrow_udf(intersect_batch, cut_type)(shape, mask)
 
 
 def clip_to_outline(pairs: DataFrame, whole_area: str = geometry.area("rings")) -> DataFrame:
@@ -66,14 +54,15 @@ def clip_to_outline(pairs: DataFrame, whole_area: str = geometry.area("rings"))
     kept = [name for name in placed.columns if name not in ("mask", "rings", *BOUNDS, *REGION_BOUNDS)]
     cut = (
         placed.where("mask IS NOT NULL")
-        .selectExpr("*", once(subject=subject, is_simple=geometry.is_simple("rings")))
-        .withColumn("shared", _intersection("subject", "mask", "is_simple"))
+        .selectExpr("*", once(subject=subject))
+        .withColumn("shared", _intersection("subject", "mask"))
         .selectExpr("*", once(cut="shared"))
         .where("size(cut.rings) > 0")
         .selectExpr(
             *kept,
             "cut.rings AS rings",
             *named(geometry.bounds("flatten(cut.rings)")),
+            "cut.ground AS cut_ground",
             "cut.mass AS cut_mass",
             f"try_divide(cut.mass.area, {whole_area}) AS cut_share",
         )
@@ -85,7 +74,7 @@ def clip(shapes: DataFrame, regions: DataFrame, key: Sequence[str]) -> DataFrame
     """One row per shape and region that meet, with both rows' attributes and the geometry that they share.
 
     For a shape that was cut, ``cut_mass`` is the area and centroid of what remains, and ``cut_share`` its share
-    of the whole area. Both are null for a shape left whole.
+    of the whole area. ``cut_ground`` has the valid polygons of several pieces. All are null for a shape left whole.
     """
     return clip_to_outline(box_join(shapes, regions, key, CELL_DEGREES))
 

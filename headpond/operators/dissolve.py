@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from headpond.functions import geometry
-from headpond.functions.geometry import SHAPE_TYPE, TOTAL_BOUNDS
+from headpond.functions.geometry import POLYGONS_TYPE, SHAPE_TYPE, TOTAL_BOUNDS
 from headpond.functions.sql import once
-from headpond.kernels import overlay
-from headpond.kernels.batches import Shapes, unnest
+from headpond.kernels import cutting
 from headpond.operators.ranking import with_position
 from headpond.operators.salting import lookup
 from headpond.session import materialize, task_count
 
-POLYGONS_TYPE = f"array<{SHAPE_TYPE}>"
 VERTICES_PER_UNION = 8192
 BATCHES_PER_MERGE = 8
 # Two tiles may round the point where an outline passes between them differently, by far less than this.
@@ -33,10 +30,7 @@ def united(regions: str, window: str = f"cast(NULL AS {SHAPE_TYPE})") -> Column:
     arrow_type = to_arrow_type(polygons_type)
 
     def unite_batch(groups: pa.Array, windows: pa.Array) -> pa.Array:
-        listed, group_starts = unnest(groups)
-        members = Shapes.from_arrow(listed).to_lists()
-        runs = zip(pairwise(group_starts), Shapes.from_arrow(windows).to_lists())
-        return pa.array([overlay.unite(members[start:end], *frame) for (start, end), frame in runs], arrow_type)
+        return cutting.unite(groups, windows).cast(arrow_type)
 
     return F.arrow_udf(unite_batch, polygons_type)(F.expr(regions), F.expr(window))
 

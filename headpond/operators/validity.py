@@ -17,14 +17,16 @@ PARTS = ("polygons", "lines", "points")
 def with_polygons(shapes: DataFrame) -> DataFrame:
     """Add the ``polygons`` that ``rings`` cover: none overlaps another or crosses itself, and shells turn left.
 
-    ``is_simple`` marks the rows, nearly all, whose one ring is its own polygon. Only the others are overlaid.
+    Most rows never leave the JVM: one pass proves their ring simple, or clipping has left their ``cut_ground``.
+    The others, such as winding lakes and lakes with islands, are traced in batches. ``shapes`` is read twice.
     """
-    tangled = "transform(filter(rings, ring -> size(ring) > 2 AND NOT is_simple), ring -> array(ring))"
-    return (
-        shapes.selectExpr("*", once(is_simple=geometry.is_simple("rings")))
-        .withColumn("rebuilt", united(tangled))
-        .selectExpr("* EXCEPT (rebuilt)", once(polygons=f"if(is_simple, {geometry.as_polygons('rings[0]')}, rebuilt)"))
-    )
+    known = "cut_ground" if "cut_ground" in shapes.columns else "NULL"
+    marked = shapes.selectExpr("*", once(is_plain=f"{known} IS NOT NULL OR ({geometry.is_simple('rings')}) <=> true"))
+    as_they_are = once(polygons=f"coalesce({known}, {geometry.as_polygons('rings[0]')})")
+    regions = "transform(filter(rings, ring -> size(ring) > 2), ring -> array(ring))"
+    traced = marked.where("NOT is_plain").withColumn("traced", united(regions))
+    plain = marked.where("is_plain").selectExpr("*", as_they_are)
+    return plain.union(traced.selectExpr("* EXCEPT (traced)", once(polygons="traced"))).drop("is_plain")
 
 
 def with_parts(shapes: DataFrame, keep_contacts: bool = False) -> DataFrame:
@@ -38,7 +40,7 @@ def with_parts(shapes: DataFrame, keep_contacts: bool = False) -> DataFrame:
     dots = f"array_distinct(flatten(filter({thin}, ring -> size(array_distinct(ring)) = 1)))"
     return (
         with_polygons(shapes)
-        .selectExpr("* EXCEPT (is_simple)", once(lines=f"filter({loose}, line -> line[0] != line[1])"))
+        .selectExpr("*", once(lines=f"filter({loose}, line -> line[0] != line[1])"))
         .selectExpr("*", once(points=f"filter({dots}, dot -> {keep_contacts} OR size(lines) = 0)"))
         .drop(*BOUNDS)
         .selectExpr("*", *named(geometry.bounds("concat(flatten(flatten(polygons)), flatten(lines), points)")))

@@ -103,7 +103,7 @@ def waterbody_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("wb_id", "areasqkm", "srid", once(rings=f"if({fits}, metres, array())"))
     )
     measured = (
-        with_polygons(projected)
+        with_polygons(materialize(projected))
         .withColumn("extent", F.arrow_udf(measure, "struct<length: double, width: double>")("rings"))
         .selectExpr("*", once(sqm=geometry.polygons_area("polygons")))
     )

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from headpond.kernels import calipers, chains, cutting, distance, greedy, overlay, thinning, utm, wkb
+from headpond.kernels import calipers, chains, distance, greedy, overlay, thinning, utm, wkb
 from headpond.kernels.batches import Shapes
 from tests import well_known, world
 from tests.brute_force import plane
@@ -44,37 +44,6 @@ def test_intersection_matches_exact_clipping(shape, boxes):
         assert sum(float(plane.moments(ring)[0]) for ring in rings) == pytest.approx(covered, abs=1e-13)
 
 
-def assert_plain_cuts_are_exact(rings, masks):
-    """Returns how many of the rings were cut without the overlay."""
-    sides = (shapes_of([[ring] for ring in side]) for side in (rings, masks))
-    rows, cuts, areas, centroids = cutting.plain_cuts(*sides, np.ones(len(rings), bool))
-    for row, [cut], area, centroid in zip(rows, cuts.to_lists(), areas, centroids):
-        [exact], mass = overlay.intersect([rings[row]], [masks[row]])
-        start = np.argmin(np.hypot(*(np.array(cut) - exact[0]).T))
-        assert np.allclose(np.roll(cut, -start, axis=0), exact, rtol=0, atol=1e-12)
-        assert area == pytest.approx(mass[0], abs=1e-14) and abs(centroid - complex(*mass[1:])) < 1e-10
-    return len(rows)
-
-
-@REPEATABLE
-@given(st.lists(st.tuples(BOXES | st.integers(0, 10**6), BOXES | RINGS), max_size=12))
-def test_plain_cuts_equal_the_overlay_for_any_mask(pairs):
-    def blob(seed):
-        rng = random.Random(seed)
-        ring = world.blob(rng, rng.uniform(-120, -119.92), rng.uniform(0, 0.08), 0.02)
-        return list(map(tuple, ring if seed % 2 else ring[::-1]))
-
-    rings = [blob(ring) if isinstance(ring, int) else ring for ring, _ in pairs]
-    assert_plain_cuts_are_exact(rings, [mask for _, mask in pairs])
-
-
-def test_most_lakes_on_an_outline_are_plain_cuts(monkeypatch):
-    monkeypatch.setattr(cutting, "EDGE_PAIRS_PER_STEP", 5000)
-    rng, turns = random.Random(0), np.exp(2j * np.pi * np.arange(68) / 68)
-    rings = [list(map(tuple, world.blob(rng, at.real, at.imag, 0.05))) for at in rng.choices(turns, k=200)]
-    assert assert_plain_cuts_are_exact(rings, [list(zip(turns.real, turns.imag))] * 200) > 180
-
-
 @REPEATABLE
 @given(st.lists(st.lists(RINGS, max_size=2), max_size=5))
 def test_calipers_match_trying_every_direction(shapes):
@@ -85,6 +54,14 @@ def test_calipers_match_trying_every_direction(shapes):
         assert width == pytest.approx(min((np.ptp((points / step).imag) * abs(step) for step in steps), default=0))
 
 
+def test_a_hull_takes_few_passes_where_one_far_vertex_hides_a_long_arc(monkeypatch):
+    passes, cross = [], calipers.cross
+    monkeypatch.setattr(calipers, "cross", lambda *steps: passes.append(1) or cross(*steps))
+    arc = [(x, x * x) for x in np.linspace(0, 1, 32_000)]
+    [length], _ = calipers.extents(shapes_of([[[*arc, (2.0, -1000.0)]]]))
+    assert length == pytest.approx(np.hypot(1, 1001)) and len(passes) < 20
+
+
 def test_well_known_binary_reads_back():
     ring, line, dot = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.5), (0.0, 0.0)], [(2.0, 2.0), (3.0, 3.0)], (4.0, -4.0)
     polygons = pa.array([[[ring], [ring, ring]], [], [], [[ring]]], pa.list_(pa.list_(pa.list_(VERTEX))))
@@ -123,7 +100,7 @@ def test_shapes_without_rings_are_read_although_spark_sends_no_offsets_for_them(
     rings = pa.Array.from_buffers(pa.list_(vertices.type), 0, [None, None], children=[vertices])
     offsets = pa.py_buffer(np.zeros(3, np.int32))
     shapes = pa.Array.from_buffers(pa.list_(rings.type), 2, [None, offsets], children=[rings])
-    assert Shapes.from_arrow(shapes).to_lists() == [[], []]
+    assert list(map(Shapes.from_arrow(shapes).rings_of, range(2))) == [[], []]
 
 
 @pytest.mark.parametrize("parts", [1, 2, 3])
