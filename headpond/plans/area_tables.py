@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.functions.geometry import BOUNDS, TOTAL_BOUNDS
+from headpond.functions.geometry import TOTAL_BOUNDS
 from headpond.operators.nearest import LINK_DISTANCE_M
 from headpond.plans import layouts
 from headpond.plans.landed_links import LandedLinks, run_log
@@ -143,8 +143,8 @@ def layer_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         lambda: write_layer(links.dam_layer(), f"{out_dir}/{layouts.DAM_LAYER}"),
     )
     features = waterbodies.selectExpr(
-        "aoi_id", f"'{layouts.WATERBODY_LAYER}' AS layer_name", "wb_id AS source_id", "srid", *BOUNDS
-    ).union(dams.selectExpr("aoi_id", f"'{layouts.DAM_LAYER}'", "dam_id", "srid", "x", "y", "x", "y"))
+        "aoi_id", f"'{layouts.WATERBODY_LAYER}' AS layer_name", "wb_id AS source_id", "srid", "bbox.*"
+    ).union(dams.selectExpr("aoi_id", f"'{layouts.DAM_LAYER}'", "dam_id", "srid", "bbox.*"))
     summary = (
         "count(*) AS feature_count", "count(DISTINCT source_id) AS source_count", "max(srid) AS srid", *TOTAL_BOUNDS
     )

@@ -231,8 +231,9 @@ class AreaLinks(ABC):
             "geometry",
             "CASE WHEN size(polygons) > 0 THEN 2 WHEN size(lines) > 0 THEN 1 ELSE 0 END AS dimension",
             f"{geometry.polygons_area('polygons')} AS covered_size",
-            *BOUNDS,
+            f"struct({', '.join(BOUNDS)}) AS bbox",
         )
 
     def dam_layer(self) -> DataFrame:
-        return self.dam_table().withColumns({"geometry": point_wkb(), "srid": F.lit(projection.WGS84)})
+        bbox = F.expr("struct(x AS xmin, y AS ymin, x AS xmax, y AS ymax)")
+        return self.dam_table().withColumns({"geometry": point_wkb(), "srid": F.lit(projection.WGS84), "bbox": bbox})

@@ -40,10 +40,10 @@ def publish_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: write_parquet(rejected_requests(requests), f"{out_dir}/quarantine/requests"),
         lambda: write_parquet(lost_rings(placed), f"{out_dir}/quarantine/rings"),
     )
-    measures = ("geometry", "srid", "dimension", "covered_size", *BOUNDS)
+    measures = ("geometry", "srid", "dimension", "covered_size", "bbox.*")
     return waterbodies.selectExpr(
         "aoi_id", f"'{WATERBODY_LAYER}' AS layer_name", "wb_id AS feature_id", "county_id", *measures
-    ).union(dams.selectExpr("aoi_id", f"'{DAM_LAYER}'", "dam_id", "NULL", "geometry", "srid", "0", "0D", *"xyxy"))
+    ).union(dams.selectExpr("aoi_id", f"'{DAM_LAYER}'", "dam_id", "NULL", "geometry", "srid", "0", "0D", "bbox.*"))
 
 
 def read_area(

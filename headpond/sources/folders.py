@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+# How a path that Spark gives must begin for Arrow to open it.
+ARROW_SCHEMES = {"^s3[an]:": "s3:", "^file:/+": "/"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +40,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def for_arrow(spark: SparkSession, path: str) -> str:
+    """The path as tasks in Python open it."""
+    path = qualified(spark, path)
+    for pattern, replacement in ARROW_SCHEMES.items():
+        path = re.sub(pattern, replacement, path)
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A name for the state of a file or folder, which changes when it is replaced or files in it come or go."""
     storage, location = _locate(spark, path)
@@ -47,10 +60,27 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def commit(spark: SparkSession, folder: str) -> None:
-    """Mark a folder as complete. Fails if another writer already has."""
+def commit(spark: SparkSession, folder: str, **note) -> None:
+    """Mark a folder as complete, with a note that appears in the same moment. Fails if another writer already has."""
+    storage, location = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    if not note:
+        storage.create(location, False).close()
+        return
+    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = storage.create(draft, False)
+    stream.write(bytearray(json.dumps(note).encode()))
+    stream.close()
+    if storage.exists(location) or not storage.rename(draft, location):
+        raise FileExistsError(f"{folder} has been committed by another writer.")
+
+
+def commit_note(spark: SparkSession, folder: str) -> dict:
+    """The note that a folder was committed with."""
     storage, location = _locate(spark, f"{folder}/{COMMIT_MARKER}")
-    storage.create(location, False).close()
+    stream = storage.open(location)
+    note = bytes(stream.readAllBytes())
+    stream.close()
+    return json.loads(note or "{}")
 
 
 def committed_parts(spark: SparkSession, path: str, label: str) -> list[int]:

@@ -1,7 +1,8 @@
 """The three layers stored by place, so that work on a few areas reads only the features near them.
 
 Each layer is cut into slices from west to east, and each slice into blocks from south to north, all of about
-equal size. A block is a folder of its own. An index lists the blocks' bounds.
+equal size. A block is a folder of its own. An index lists the blocks' bounds. Within a block, features follow a
+Hilbert curve in small row groups, so that a read skips most of even the blocks that it opens.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headpond.functions import geometry, projection
+from headpond.functions.curves import hilbert_key
 from headpond.functions.geometry import BOUNDS, MIDDLE, TOTAL_BOUNDS
 from headpond.functions.sql import double
 from headpond.operators.grid import box_join
@@ -26,11 +28,14 @@ from headpond.sources.tables import DAMS, LAYERS, SCHEMAS, read_spread
 
 STORE_FOLDER = "layer_store"
 BLOCK_BYTES = 64 * 2**20
+ROW_GROUP_FEATURES = 4096
 # A small layer is still cut into so many blocks, as far as each keeps so many rows.
 FEWEST_BLOCKS = 36
 FEWEST_BLOCK_ROWS = 80
 # A feature this many times as wide as nearly all others would stretch its block, and is stored apart.
 OUTSIZED = 8
+# A read of more blocks than this does not name them, and skips the others by their statistics alone.
+MAX_NAMED_BLOCKS = 10_000
 
 _EXTENT = "greatest(xmax - xmin, ymax - ymin)"
 _INDEX_SCHEMA = "block_id string, xmin double, ymin double, xmax double, ymax double, bow double, features bigint"
@@ -61,7 +66,7 @@ def _in_blocks(shapes: DataFrame, size_in_bytes: int) -> DataFrame:
     order = ["_slice", "_northing", "xmin", shapes.columns[0]]
     dealt = sliced.repartitionByRange(blocks, *order)
     named = dealt.withColumn("block_id", F.expr("format_string('x%dy%d', _slice, spark_partition_id())"))
-    return named.sortWithinPartitions("block_id", *order).drop("_slice", "_northing")
+    return named.sortWithinPartitions("block_id", F.expr(hilbert_key(*MIDDLE))).drop("_slice", "_northing")
 
 
 class PlaceStore:
@@ -88,9 +93,10 @@ class PlaceStore:
     def _build_layer(self, data_dir: str, layer: str) -> None:
         seal, size = self._seal(data_dir, layer), folders.size_in_bytes(self.spark, f"{data_dir}/{layer}.parquet")
         shapes, shapeless = _split(read_spread(self.spark, data_dir, layer), layer)
+        path, options = f"{self.path}/{layer}/features", {"parquet.block.row.count.limit": ROW_GROUP_FEATURES}
         written, _ = in_parallel(
             self.spark,
-            lambda: write_parquet(_in_blocks(stage(shapes), size), f"{self.path}/{layer}/features", ["block_id"]),
+            lambda: write_parquet(_in_blocks(stage(shapes), size), path, ["block_id"], **options),
             lambda: write_parquet(shapeless, f"{self.path}/{layer}/quarantine"),
         )
         summary = (*TOTAL_BOUNDS, f"max({projection.BOW_DEGREES}) AS bow", "count(*) AS features")
@@ -118,5 +124,7 @@ class PlaceStore:
         if count > 1:
             reached = box_join(boxes.select(*BOUNDS), blocks, BOUNDS, 8 * CELL_DEGREES)
             blocks = reached.select("block_id", "margin").distinct()
-        margins = dict(blocks.select("block_id", "margin").collect())
+        margins = dict(blocks.select("block_id", "margin").take(MAX_NAMED_BLOCKS + 1))
+        if len(margins) > MAX_NAMED_BLOCKS:
+            return self.read(layer).where(geometry.overlaps(total, blocks.selectExpr("max(margin)").first()[0]))
         return self.read(layer, sorted(margins)).where(geometry.overlaps(total, max(margins.values(), default=0)))

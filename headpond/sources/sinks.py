@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from headpond.sources import folders
+from headpond.sources import csv_index, folders
 
+CSV_SPLIT_BYTES = 64 * 2**20
 # RFC 4180 quoting with nothing trimmed: quotes, backslashes, line breaks and outer spaces all survive.
 _CSV_OPTIONS = {
     "header": "true",
@@ -35,7 +36,17 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def read_csv(
     spark: SparkSession, paths: str | list[str], schema: StructType | str, keep_empty: bool = False
 ) -> DataFrame:
-    """Read by position, without guessing types. Empty text comes back as null, unless ``keep_empty`` is set."""
+    """Read by position, without guessing types. Empty text comes back as null, unless ``keep_empty`` is set.
+
+    Spark's reader takes a whole file in one task. Where files are too large for that, they are split by an index.
+    """
+    paths = [paths] if isinstance(paths, str) else paths
+    size = sum(folders.size_in_bytes(spark, path) for path in paths)
+    if size > 2 * CSV_SPLIT_BYTES:
+        files, tasks = csv_index.list_files(spark, paths), size // CSV_SPLIT_BYTES
+        if not files.where(f"length > {2 * CSV_SPLIT_BYTES}").isEmpty():
+            index = csv_index.record_index(files, CSV_SPLIT_BYTES, tasks)
+            return csv_index.read_indexed(index, spark.read.schema(schema).csv([]).schema, keep_empty, tasks)
     # Empty text is written in quotes and null as nothing. The reader tells them apart once null has a name.
     null = {"nullValue": uuid.uuid4().hex} if keep_empty else {}
     return spark.read.schema(schema).options(multiLine="true", **_CSV_OPTIONS, **null).csv(paths)
@@ -45,9 +56,9 @@ def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _replacing(rows, partition_by).options(ignoreNullFields="false", timeZone="UTC").json(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
     """Write a table and return it as read back, so that later steps do not compute it again."""
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, partition_by).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
