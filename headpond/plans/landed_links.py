@@ -90,19 +90,26 @@ class LandedLinks(AreaLinks):
     wb_id, county_id, dam_id = "wb_no", "county_no", "dam_no"
     county_scope = ("aoi_id",)
 
-    def __init__(self, checked_requests: DataFrame, replies: DataFrame, max_distance_m: float = LINK_DISTANCE_M):
+    def __init__(
+        self,
+        checked_requests: DataFrame,
+        replies: DataFrame,
+        current: DataFrame,
+        max_distance_m: float = LINK_DISTANCE_M,
+    ):
         super().__init__(checked_requests, max_distance_m)
         self.replies = replies
+        self.current = current
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, max_distance_m: float = LINK_DISTANCE_M) -> LandedLinks:
         """Links for all requests and replies in a data folder."""
-        replies = read_spread(spark, data_dir, "feature_responses", by=responses.SERIES)
-        return cls(scan_requests(spark, data_dir), replies, max_distance_m)
+        replies = read_spread(spark, data_dir, "feature_responses")
+        return cls(scan_requests(spark, data_dir), replies, responses.read_current(spark, data_dir), max_distance_m)
 
     @computed_once
     def listed(self) -> DataFrame:
-        return materialize(responses.listed_features(responses.with_status(responses.current(self.replies))))
+        return materialize(responses.listed_features(self.current))
 
     @computed_once
     def log(self) -> DataFrame:

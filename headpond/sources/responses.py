@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from headpond.functions import geometry, json_values
 from headpond.functions.sql import let, named, once
 from headpond.operators.ranking import first_row
-from headpond.sources.tables import COUNTIES, DAMS, LAYERS, LISTED_RINGS_TYPE, SCHEMAS, WATERBODIES, read_spread
+from headpond.sources.tables import (
+    COUNTIES,
+    DAMS,
+    LAYERS,
+    LISTED_RINGS_TYPE,
+    ROW_ADDRESS,
+    SCHEMAS,
+    WATERBODIES,
+    read_spread,
+)
 
 # The most features that a service returns for one query.
 RECORD_CAP = 5000
@@ -83,19 +92,26 @@ def number_value(attributes: str, field: str) -> str:
     return json_values.number(f"try_element_at({attributes}, {field})")
 
 
-def _read_layers(spark: SparkSession, data_dir: str, layers: Sequence[str] | None, by: Sequence[str] = ()) -> DataFrame:
-    rows = read_spread(spark, data_dir, "feature_responses", by)
-    return rows.where(F.col("layer_name").isin(*layers)) if layers else rows
+def _read_last(spark: SparkSession, data_dir: str, layers: Sequence[str] | None, group: Sequence[str]) -> DataFrame:
+    """One delivery of each group's last reply. It is picked by ids and times, and no payload is shuffled for that."""
+
+    def of_layers(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("layer_name").isin(*layers)) if layers else rows
+
+    def choose(deliveries: DataFrame) -> DataFrame:
+        return first_row(of_layers(deliveries), group, ["fetched_at DESC", "response_id DESC", *ROW_ADDRESS])
+
+    return with_status(of_layers(read_spread(spark, data_dir, "feature_responses", choose)))
 
 
 def read_responses(spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None) -> DataFrame:
     """Every reply once, with its status."""
-    return with_status(_read_layers(spark, data_dir, layers).dropDuplicates(["response_id"]))
+    return _read_last(spark, data_dir, layers, ["response_id"])
 
 
 def read_current(spark: SparkSession, data_dir: str, layers: Sequence[str] | None = None) -> DataFrame:
     """The current replies, with their status."""
-    return with_status(current(_read_layers(spark, data_dir, layers, SERIES)))
+    return _read_last(spark, data_dir, layers, SERIES)
 
 
 def land_as_json(responses: DataFrame, folder: str) -> None:
@@ -135,11 +151,6 @@ def with_status(responses: DataFrame) -> DataFrame:
     )
 
 
-def current(responses: DataFrame) -> DataFrame:
-    """The last reply, good or not, for each request and layer."""
-    return first_row(responses, SERIES, ["fetched_at DESC", "response_id DESC"])
-
-
 def failures(judged: DataFrame) -> DataFrame:
     """The replies that are not good, with what is needed to look into them."""
     return judged.where(f"NOT {IS_GOOD}").select(*RESPONSE_COLUMNS, "http_status", "status", "error_code", "payload")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,9 @@ SCHEMAS = {
 }
 
 SMALL_BYTES_PER_CORE = 32 * 2**20
+ROW_ADDRESS = ("_file", "_row")
+# A bitmap for some 270 million rows, and a broadcast of about 200 MB.
+MAX_BITMAP_WORDS = 2**22
 
 
 def id_column(name: str) -> str:
@@ -51,19 +54,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Read a table for costly work on each row.
+def read_spread(
+    spark: SparkSession, data_dir: str, name: str, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Read a table, or the rows of it that ``choose`` keeps (see :func:`chosen_rows`), for costly work on each row.
 
-    A table too small to give every core a file split is dealt out first, by id unless ``by`` names the
-    columns that it is about to be grouped by. A large one is not shuffled.
+    A table too small to give every core a file split is dealt out first. A large one is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    rows = chosen_rows(rows, choose) if choose else rows
     if folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, *(by or [id_column(name)]))
+        return rows.repartition(cores, id_column(name))
     return rows
 
 
+def chosen_rows(scan: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a Parquet scan that ``choose`` keeps, though only the columns that it looks at are shuffled.
+
+    It is given the rows with their ``ROW_ADDRESS``. The addresses that it keeps become a bitmap, with which a second
+    scan picks the whole rows where they lie. Only a bitmap too large to broadcast makes those travel.
+    """
+    addressed = scan.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
+    addressed = addressed.selectExpr("*", "_row >> 6 AS _word", "shiftleft(1L, int(_row & 63)) AS _bit")
+    bitmap = choose(addressed).groupBy("_file", "_word").agg(F.expr("bit_or(_bit) AS _bits"))
+    # Parquet counts rows from its footers.
+    fits = scan.count() // 64 + len(scan.inputFiles()) <= MAX_BITMAP_WORDS
+    marked = addressed.join(F.broadcast(bitmap) if fits else bitmap, ["_file", "_word"])
+    return marked.where("(_bits & _bit) != 0").select(*scan.columns)
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that appear in it."""
     reader = spark.readStream.schema(SCHEMAS[name])
