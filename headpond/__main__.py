@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from headpond.operators.nearest import LINK_DISTANCE_M
 from headpond.plans import map_layers, refresh, runs
+from headpond.plans.run_folder import RunFolder
 from headpond.session import build_session
 
 
@@ -32,12 +33,14 @@ def _parser() -> argparse.ArgumentParser:
     area = command("area", runs.link_one_area, "link one area from the stored layers")
     area.add_argument("--bbox", nargs=4, type=float, metavar=("XMIN", "YMIN", "XMAX", "YMAX"), help="in degrees")
     area.add_argument("--buffer", help="such as '2 km'; 5 km if left out")
-    area.add_argument("--store-dir", help="the layers stored by place; built if missing, in OUT_DIR if left out")
+    area.add_argument("--store-dir", help="the layers stored by place, for repeated runs; built if missing")
     layers = command("layers", runs.link_run_from_layers, "link all requests from the stored layers")
     layers.add_argument("--commit-at", nargs="+", type=_moment, default=(), help="request times that start a new batch")
     command("responses", runs.link_run_from_responses, "link all requests from their landed replies")
     command("resume", runs.resume_link_run, "finish a stopped run over the stored layers")
-    command("refresh", refresh.refresh_link_run, "bring a finished run up to date after dam edits")
+    update = command("refresh", refresh.refresh_link_run, "bring a finished run up to date after dam edits")
+    share = "share of redone requests from which the files are rewritten; 0 always rewrites them"
+    update.add_argument("--compact-from", type=float, default=refresh.COMPACT_FROM, help=share)
     command("maps", map_layers.publish_map_layers, "repair, clip and publish the two map layers", links=False)
     command("store", map_layers.store_layers, "store the layers by place, for runs over single areas", links=False)
     return parser
@@ -51,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.pop("job")(spark, **options)
     except ValueError as refusal:
         parser.error(str(refusal))
-    outcomes = runs.RunFolder(spark, options["out_dir"]).log().groupBy("reason").count()
+    outcomes = RunFolder(spark, options["out_dir"]).log().groupBy("reason").count()
     for reason, count in outcomes.orderBy("reason").collect():
         print(f"{reason or 'ok'}: {count}")
 

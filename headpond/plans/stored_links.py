@@ -64,6 +64,7 @@ class StoredLayers:
         tables: read only the attributes that these tables need; all of them if left out.
         store: read from this store, which skips all blocks far from the areas, instead of scanning ``data_dir``.
         replaced: shapes or located dams to use in place of a layer of ``data_dir``.
+        window: bounds that hold all areas. A scan drops the features beyond them as it reads.
     """
 
     def __init__(
@@ -73,12 +74,21 @@ class StoredLayers:
         tables: Sequence[Layout] | None = None,
         store: PlaceStore | None = None,
         replaced: Mapping[str, DataFrame] | None = None,
+        window: Sequence[float] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = tables
         self.store = store
         self.replaced = replaced or {}
+        self.window = window
+
+    def _scan(self, layer: str) -> DataFrame:
+        if layer == DAMS:
+            rows = point_boxes(located(read_table(self.spark, self.data_dir, layer)))
+        else:
+            rows = to_shapes((read_table if self.window else read_spread)(self.spark, self.data_dir, layer))
+        return rows.where(geometry.overlaps(self.window)) if self.window else rows
 
     def near(self, layer: str, areas: Callable[[], DataFrame]) -> DataFrame:
         """A layer's features, all near the areas among them, with their attributes gathered in one column."""
@@ -86,10 +96,8 @@ class StoredLayers:
             rows = self.replaced[layer]
         elif self.store:
             rows = self.store.near(layer, areas()).drop("block_id")
-        elif layer == DAMS:
-            rows = located(read_table(self.spark, self.data_dir, layer))
         else:
-            rows = to_shapes(read_spread(self.spark, self.data_dir, layer))
+            rows = self._scan(layer)
         key, column, place = id_column(layer), _ATTRIBUTES[layer], ("x", "y") if layer == DAMS else ("rings", *BOUNDS)
         names = [name for name in rows.columns if name not in (key, *place, *BOUNDS)]
         if self.tables is not None:
