@@ -20,6 +20,7 @@ from headpond.sources.tables import COUNTIES, DAMS, read_table
 
 AGREEMENT_M = 100
 DUPLICATE_DISTANCE_M = 250.0
+MATCH_COLUMNS = (f"nullif({folded('federal_id')}, '') AS code", f"nullif({folded('dam_name')}, '') AS name")
 
 _HAVERSINE_SQL = """round(2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians({3} - {1}) / 2), 2)
     + cos(radians({1})) * cos(radians({3})) * pow(sin(radians({2} - {0}) / 2), 2)))), 3)"""
@@ -110,13 +111,15 @@ def dam_coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_dam_pairs(spark: SparkSession, data_dir: str, max_distance_m: float = DUPLICATE_DISTANCE_M) -> DataFrame:
-    """Pairs of nearby dams with the same federal id or nearly the same name.
+    """Pairs of nearby dams with the same federal id or nearly the same name."""
+    return probable_duplicates(scan_dams(spark, data_dir, *MATCH_COLUMNS), max_distance_m)
+
+
+def probable_duplicates(dams: DataFrame, max_distance_m: float) -> DataFrame:
+    """The pairs of located ``dams`` (dam_id, code, name, x, y) that lie near and have one code or similar names.
 
     Neighbours are joined on id or through a table of similar names, never all with all.
     """
-    dams = scan_dams(
-        spark, data_dir, f"nullif({folded('federal_id')}, '') AS code", f"nullif({folded('dam_name')}, '') AS name"
-    )
     position, size, reach = projection.on_sphere("x", "y"), 4 * max(max_distance_m, 1), double(max_distance_m + 0.001)
     cell = [f"cell_{axis}" for axis in SPACE]
     is_home = " AND ".join(f"cell_{axis} = floor({at} / {double(size)})" for axis, at in position.items())

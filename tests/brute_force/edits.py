@@ -7,7 +7,9 @@ from types import SimpleNamespace
 from tests.brute_force import plane
 from tests.brute_force.areas import AreaJobs
 from tests.brute_force.layers import ties
-from tests.brute_force.tables import Layer, grouped, monday, point_shape, with_shape
+from tests.brute_force.tables import Layer, fold, grouped, lowest_connected, monday, point_shape, with_shape
+
+CARRIED = ("dam_id", "dam_name", "owner_types", "hazard", "x", "y")
 
 
 class EditJobs(AreaJobs):
@@ -19,19 +21,45 @@ class EditJobs(AreaJobs):
     def upserts(self):
         return [edit for edit in self.edits if edit.edit_kind == "upsert"]
 
-    def link_run_refresh(self):
-        carried = ("dam_id", "dam_name", "owner_types", "hazard", "x", "y")
+    @cached_property
+    def dam_versions(self):
+        """Each dam before and after all edits. One that is missing then has nothing but nulls."""
         old = {dam.id: dam for dam in self.all_dams}
         new, blank = dict(old), SimpleNamespace(**dict.fromkeys(vars(self.all_dams[0])))
         for edit in self.edits:
-            dam = SimpleNamespace(**vars(old.get(edit.dam_id, blank)) | {name: vars(edit)[name] for name in carried})
+            dam = SimpleNamespace(**vars(old.get(edit.dam_id, blank)) | {name: vars(edit)[name] for name in CARRIED})
             new[edit.dam_id] = with_shape(dam, dam.dam_id, point_shape(dam)) if edit.edit_kind == "upsert" else blank
-        versions = [(old.get(number, blank), dam) for number, dam in new.items()]
-        changed = [pair for pair in versions if len({repr([vars(dam)[name] for name in carried]) for dam in pair}) > 1]
-        after = copy(self)
-        for name in [name for name in vars(after) if isinstance(getattr(type(self), name, None), cached_property)]:
-            delattr(after, name)
-        after.dams = Layer(new.values())
+        return [(old.get(number, blank), dam) for number, dam in new.items()]
+
+    def with_dams(self, dams):
+        other = copy(self)
+        for name in [name for name in vars(other) if isinstance(getattr(type(self), name, None), cached_property)]:
+            delattr(other, name)
+        other.dams = Layer(dams)
+        return other
+
+    def clean_dam_register(self):
+        dams = sorted((copy(dam) for _, dam in self.dam_versions if dam.id is not None), key=lambda dam: dam.id)
+        for dam in dams:
+            dam.source = "mapped"
+            if not dam.shape or dam.x == dam.y == 0:
+                dam.x, dam.y, dam.source = dam.longitude, dam.latitude, "typed"
+                if not self.counties.meeting(point_shape(dam)):
+                    dam.x, dam.y, dam.source = None, None, "none"
+            with_shape(dam, dam.id, point_shape(dam))
+        links = [pair[:2] for pair in self.with_dams(dams).duplicate_dam_pairs()]
+        entry = lowest_connected([dam.id for dam in dams], links)
+        for number, members in grouped(dams, lambda dam: entry[dam.id]).items():
+            columns = zip(*((dam.federal_id, dam.dam_name, dam.owner_types, dam.hazard) for dam in members))
+            first = min(members, key=lambda dam: dam.source != "mapped")
+            county = next(((c.id, c.geoid) for c in self.counties.meeting(first.shape)), (None, None))
+            filled = (next(filter(fold, column), None) for column in columns)
+            yield number, [dam.id for dam in members], *filled, first.x, first.y, first.source, *county
+
+    def link_run_refresh(self):
+        versions = self.dam_versions
+        changed = [pair for pair in versions if len({repr([vars(dam)[name] for name in CARRIED]) for dam in pair}) > 1]
+        after = self.with_dams(dam for _, dam in versions)
         pairs = [grouped(model.nearest_dam_inner(), lambda row: row[0]) for model in (self, after)]
         for request, ok, _, _, _, dam_count, _, *rows in after.link_run_from_layers():
             box = ok and self.areas[request].box

@@ -310,3 +310,21 @@ def fewest_vertices(ring, tolerance):
         if (segment_gaps(points[start], points[end], points[start:end]) <= tolerance).all():
             lengths[end] = set(sorted(lengths[end] | {length + 1 for length in lengths[start]})[:4])
     return min(length for length in lengths[-1] if length >= min(4, len(ring)))
+
+
+def without_boxes(box, covers):
+    """The parts of a closed box that no closed cover holds, as boxes. A box without area gives lines or a point."""
+    parts = [box]
+    for cover in covers:
+        outside = [part for part in parts if not overlap(part, cover)]
+        for part in (list(part) for part in parts if overlap(part, cover)):
+            for at in range(4):
+                if part[at] < cover[at] if at < 2 else part[at] > cover[at]:
+                    outside.append(tuple(cover[at] if place == (at + 2) % 4 else part[place] for place in range(4)))
+                    part[at] = cover[at]
+        parts = outside
+    return parts
+
+
+def box_area(box):
+    return (box[2] - box[0]) * (box[3] - box[1])

@@ -316,6 +316,32 @@ class ReplyJobs(AreaJobs):
                     len(expected) - landed,
                 )
 
+    @cached_property
+    def envelopes(self):
+        return {request: tuple(round(side, 7) for side in area.box) for request, area in self.areas.items()}
+
+    @cached_property
+    def complete(self):
+        cut = {row[0] for row in self.feature_scan_audit() if row[-1]}
+        return [r for r in self.current.values() if r.is_good and r.id not in cut and r.aoi_id in self.areas]
+
+    def reusable(self, request, layer):
+        box = self.envelopes[request]
+        return [r for r in self.complete if r.layer_name == layer and plane.overlap(self.envelopes[r.aoi_id], box)]
+
+    def gap(self, request, layer):
+        covers = [self.envelopes[reply.aoi_id] for reply in self.reusable(request, layer)]
+        return plane.without_boxes(self.envelopes[request], covers)
+
+    def fetch_backlog(self):
+        for request, box in self.envelopes.items():
+            for layer in LAYERS:
+                gap, replies = self.gap(request, layer), [r for r in self.complete if r.layer_name == layer]
+                status = "own" if any(r.aoi_id == request for r in replies) else "fetch" if gap else "reuse"
+                share = sum(map(plane.box_area, gap)) / plane.box_area(box) if plane.box_area(box) else None
+                on_hand = {f.object_id for r in replies for f in r.kept.meeting([plane.box_ring(box)])} - {None}
+                yield request, layer, status, share, *(plane.total_bounds(gap) if gap else [None] * 4), len(on_hand)
+
     def refetch_changes(self):
         def content(reply):
             return {

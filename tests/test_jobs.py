@@ -8,6 +8,8 @@ import pytest
 from headpond.plans import (
     area_quality,
     area_tables,
+    backlog,
+    clean_register,
     complexes,
     dam_quality,
     dam_register,
@@ -32,6 +34,8 @@ from tests.compare import assert_columns, assert_job, assert_rows
 JOBS = [
     refresh.link_run_refresh,
     map_layers.publish_map_layers,
+    backlog.fetch_backlog,
+    clean_register.clean_dam_register,
     sites.site_inventory,
     sites.waterbody_dimensions,
     runs.link_run_from_responses,
