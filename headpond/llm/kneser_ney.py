@@ -2,6 +2,7 @@
 
 Spark counts every n-gram of the training texts, with nothing pruned, in one shuffle per order. The tasks store
 the counts as sorted hash arrays. Scoring maps those into memory, and shuffles nothing while a worker can map all.
+Beyond that, packed keys travel to the workers that map their shards (see ``lookups``).
 
 The tokens of a text are its words between ASCII white space, with A-Z in lower case, and then one end token.
 """
@@ -10,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.llm.arrays import hash_rows, lists, narrowed
+from headpond.kernels.batches import starts
+from headpond.llm.arrays import hash_rows, narrowed
 from headpond.llm.columns import texts_by_id
+from headpond.llm.lookups import Block, Blocks
 from headpond.llm.mapped import new_folder
-from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals, with_sums
-from headpond.llm.text import slices, spaced_words
+from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
+from headpond.llm.text import SLICE_BYTES, slices, spaced_words
 
 SCORE_SLICE_BYTES = 2 * 2**20
 TEXT_BYTES_PER_WORD_ROW = 32
@@ -77,10 +79,14 @@ def _padded(ids: np.ndarray, text_starts: np.ndarray, order: int) -> tuple[np.nd
     return padded, np.flatnonzero(padded != START_ID)
 
 
-def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    for batch in slices(batches):
+def _token_blocks(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[Block]:
+    for batch in slices(batches, limit):
         hashes, places, text_starts = _tokens(batch["text"])
-        yield batch, lists(hash_rows([hashes])[places], text_starts)
+        yield {"doc_id": batch["doc_id"], "hashes": hashes, "places": places, "text_starts": text_starts}
+
+
+def _word_keys(block: Block) -> list[np.ndarray]:
+    return [hash_rows([block["hashes"]])]
 
 
 def _gram_keys(ids: np.ndarray) -> Iterator[np.ndarray]:
@@ -108,7 +114,7 @@ def _count_vocabulary(texts: DataFrame, parent: str | None) -> tuple[SumTable, i
         table.write(shard, Tally(items, [counts, narrowed(FIRST_WORD_ID + ranks * shards + shard)]))
         yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
-    stored = exchange(texts, count, shards, 1, 1).mapInArrow(store, "tokens bigint, words bigint")
+    stored = exchange(texts, count, shards).mapInArrow(store, "tokens bigint, words bigint")
     token_count, distinct_tokens = stored.groupBy().sum().first()
     return table, token_count, distinct_tokens
 
@@ -157,24 +163,21 @@ def train_language_model(docs: DataFrame, order: int = 3, model_dir: str | None
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    spark, texts = docs.sparkSession, texts_by_id(docs).select("text")
-    vocabulary, token_count, distinct_tokens = _count_vocabulary(texts, model_dir)
+    spark, texts = docs.sparkSession, texts_by_id(docs)
+    vocabulary, token_count, distinct_tokens = _count_vocabulary(texts.select("text"), model_dir)
     folder, shards = new_folder(spark, model_dir), shard_count(spark, token_count)
     tables = [
         SumTable(folder, f"grams_of_{length}", shards, 1 if length == order else CONTEXT_SUMS, key_bytes=4)
         for length in range(1, order + 1)
     ]
 
-    def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        look_up = vocabulary.reader()
-        for batch in slices(batches):
-            hashes, places, text_starts = _tokens(batch["text"])
-            ids, tokens = _padded(look_up(batch, hash_rows([hashes]), places)[:, 1], text_starts, order)
-            yield Tally([ids[tokens - back] for back in reversed(range(order))], [np.ones(len(tokens), np.uint8)])
+    def longest_grams(block: Block, sums: Iterator[np.ndarray]) -> Tally:
+        ids, tokens = _padded(next(sums)[block["places"], 1], block["text_starts"], order)
+        return Tally([ids[tokens - back] for back in reversed(range(order))], [np.ones(len(tokens), np.uint8)])
 
-    rows, count = with_sums(texts, vocabulary, _word_keys), count_longest
+    rows, count = Blocks(texts, _token_blocks).looked_up([vocabulary], _word_keys, longest_grams)
     for length, table in reversed(list(enumerate(tables, 1))):
-        rows, count = exchange(rows, count, shards, length, table.sum_count), _store_and_shorten(table, length)
+        rows, count = exchange(rows, count, shards), _store_and_shorten(table, length)
     rows.mapInArrow(count, "nothing int").write.format("noop").mode("append").save()
     return LanguageModel(vocabulary, token_count, distinct_tokens, _describe(spark, tables))
 
@@ -201,29 +204,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is that of an add-one unigram model. A null or empty text is just the end token.
     """
 
-    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        look_up = model.vocabulary.reader()
-        for batch in slices(batches, SCORE_SLICE_BYTES):
-            hashes, places, text_starts = _tokens(batch["text"])
-            counts, ids = look_up(batch, hash_rows([hashes]), places).T
-            yield batch, counts, text_starts[:-1], *_padded(ids, text_starts, len(model.orders))
-
-    def gram_keys(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        for batch, _, firsts, ids, tokens in tokenised(batches):
-            padded_starts = np.append(tokens[firsts] + 1 - len(model.orders), len(ids))
-            yield batch, lists(next(islice(_gram_keys(ids), length - 1, None)), padded_starts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        readers = [order.table.reader() for order in model.orders]
-        for batch, counts, firsts, ids, tokens in tokenised(batches):
-            sums = (look_up(batch, keys) for look_up, keys in zip(readers, _gram_keys(ids)))
-            base = (counts + 1) / (model.token_count + model.distinct_tokens + 1)
-            per_token = np.ones_like(counts), counts.clip(max=1), *np.log10([base, _probabilities(model, sums, tokens)])
-            columns = [batch["doc_id"], *(np.add.reduceat(values, firsts) for values in per_token)]
-            yield pa.record_batch(columns, SCORES_SCHEMA.split()[::2])
-
-    texts = with_sums(texts_by_id(docs), model.vocabulary, _word_keys)
-    for length, order in enumerate(model.orders, 1):
-        texts = with_sums(texts, order.table, partial(gram_keys, length))
-    scores = texts.mapInArrow(score, SCORES_SCHEMA)
+    def with_ids(block: Block, sums: Iterator[np.ndarray]) -> Block:
+        (counts, ids), text_starts = next(sums)[block["places"]].T, block["text_starts"]
+        base = np.log10((counts + 1) / (model.token_count + model.distinct_tokens + 1))
+        return {
+            "doc_id": block["doc_id"],
+            "n_tokens": np.diff(text_starts),
+            "n_known": np.add.reduceat(counts.clip(max=1), text_starts[:-1]),
+            "base_score": np.add.reduceat(base, text_starts[:-1]),
+            "ids": _padded(ids, text_starts, len(model.orders))[0],
+        }
+
+    def scored(block: Block, sums: Iterator[np.ndarray]) -> pa.RecordBatch:
+        logs = np.log10(_probabilities(model, sums, np.flatnonzero(block["ids"] != START_ID)))
+        per_text = {name: column for name, column in block.items() if name != "ids"}
+        return pa.record_batch({**per_text, "score": np.add.reduceat(logs, starts(block["n_tokens"])[:-1])})
+
+    rows, score = (
+        Blocks(texts_by_id(docs), partial(_token_blocks, limit=SCORE_SLICE_BYTES))
+        .looked_up([model.vocabulary], _word_keys, with_ids)
+        .looked_up([order.table for order in model.orders], lambda block: _gram_keys(block["ids"]), scored)
+    )
+    scores = rows.mapInArrow(score, SCORES_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

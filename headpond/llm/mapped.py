@@ -31,6 +31,11 @@ MAX_COPIED_BYTES = 64 * 2**30
 SPARK_XXHASH_SEED = 42
 
 
+def as_row(arrays: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """Arrays of any lengths as the lists of one row, without a copy."""
+    return pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(a)], a) for key, a in arrays.items()})
+
+
 class MappedFolder(NamedTuple):
     """A folder of Arrow files, each with a few named arrays."""
 
@@ -44,8 +49,7 @@ class MappedFolder(NamedTuple):
     def write(self, name: str, **arrays: np.ndarray | pa.Array) -> None:
         """A file appears whole or not at all, so a task may be run again."""
         storage, folder = fs.FileSystem.from_uri(self.mounted_at or self.uri)
-        row = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(a)], a) for key, a in arrays.items()})
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        row, draft = as_row(arrays), f"{folder}/draft-{uuid.uuid4().hex}"
         storage.create_dir(folder)
         with storage.open_output_stream(draft) as sink, pa.ipc.new_file(sink, row.schema) as writer:
             writer.write(row)

@@ -4,7 +4,7 @@ No pair is ever a row. Documents that share a band meet in tiles of bounded size
 per document. Crowds cost about as much as their size:
 
 1. Documents with equal sets go on as one.
-2. A group too large for a tile is dealt into tiles twice, in different ways. That connects a crowd of near copies.
+2. Of its groups that are too large for a tile, a document is dealt into two. That connects a crowd of near copies.
 3. If such a group is still not one component, as when its documents merely share a passage, an exact prefix
    filter (Xiao et al., 2008) finds those that could have a further link. They meet all their possible partners.
 """
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from headpond.llm.arrays import hash_rows, lists
 from headpond.llm.bit_filter import likely_among
 from headpond.llm.columns import texts_by_id
+from headpond.llm.lookups import Block, Blocks
 from headpond.llm.mapped import new_folder
 from headpond.llm.shingles import ShingleSets, linked_roots
-from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals, with_sums
+from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
 from headpond.llm.text import slices
 from headpond.operators.components import connected_components, with_component
 from headpond.operators.salting import lookup
@@ -78,6 +79,16 @@ def _band_groups(originals: DataFrame) -> DataFrame:
     return stage(lookup(grouped, grouped.groupBy("group").agg(F.expr(f"{_blocks()} AS blocks")), ["group"]))
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each small group. Of a document's large groups, it goes to the lowest and to one by chance."""
+    choices = F.expr("array(min(group), min_by(group, xxhash64(doc_id, group))) AS groups")
+    chosen = members.where("blocks > 1").groupBy("doc_id", "n_shingles").agg(choices)
+    dealt = chosen.selectExpr("doc_id", "n_shingles", "posexplode(groups) AS (deal, group)")
+    sized = lookup(dealt, dealt.groupBy("group", "deal").agg(F.expr(f"{_blocks()} AS blocks")), ["group", "deal"])
+    large = sized.selectExpr("xxhash64(group, deal, pmod(xxhash64(doc_id, group, deal), blocks)) AS tile", "doc_id")
+    return large.union(members.where("blocks = 1").selectExpr("xxhash64(group)", "doc_id"))
+
+
 def _confirmed_links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever is connected within each tile, given as rows of ``tile`` and ``doc_id``."""
 
@@ -103,30 +114,28 @@ def _rare_shingles(texts: DataFrame, shingle_count: int, similarity: Similarity)
     spark, carried = texts.sparkSession, ["doc_id", "n_shingles", "component_id"]
     repeated = SumTable(new_folder(spark), "shingles", shard_count(spark, shingle_count), sum_count=1)
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
-        return ((batch, ShingleSets.from_arrow(batch["text"], similarity.shingle_words)) for batch in slices(batches))
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in slices(batches):
+            sets = ShingleSets.from_arrow(batch["text"], similarity.shingle_words)
+            yield {**sets._asdict(), **{name: batch[name].to_numpy() for name in carried}}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        return (Tally([sets.hashes], [np.ones(len(sets.hashes), np.uint8)]) for _, sets in shingled(batches))
-
-    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        return ((batch, lists(hash_rows([sets.hashes]), sets.set_starts)) for batch, sets in shingled(batches))
+        return (Tally([block["hashes"]], [np.ones(len(block["hashes"]), np.uint8)]) for block in shingled(batches))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, tally = totals(batches, 1, 1)
         repeated.write(shard, tally.take(tally.sums[0] > 1))
         yield pa.record_batch({"shard": [shard]})
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up, percent = repeated.reader(), similarity.percent
-        for batch, sets in shingled(batches):
-            rows, shingles, overlaps = sets.rarest(look_up(batch, hash_rows([sets.hashes]))[:, 0], percent)
-            chosen = batch.select(carried).take(rows).append_column("bucket", pa.array(shingles.view(np.int64)))
-            yield chosen.append_column("largest", pa.array(overlaps * (100 + percent) // percent - sets.sizes[rows]))
+    def rarest(block: Block, sums: Iterator[np.ndarray]) -> pa.RecordBatch:
+        sets, percent = ShingleSets(*map(block.get, ShingleSets._fields)), similarity.percent
+        rows, shingles, overlaps = sets.rarest(next(sums)[:, 0], percent)
+        chosen = {name: block[name][rows] for name in carried} | {"bucket": shingles.view(np.int64)}
+        return pa.record_batch(chosen | {"largest": overlaps * (100 + percent) // percent - sets.sizes[rows]})
 
-    exchange(texts.select("text"), count, repeated.shards, 1, 1).mapInArrow(store, "shard bigint").count()
-    schema = ", ".join(f"{name} bigint" for name in (*carried, "bucket", "largest"))
-    return with_sums(texts, repeated, keys_of).mapInArrow(select, schema)
+    exchange(texts, count, repeated.shards).mapInArrow(store, "shard bigint").count()
+    rows, select = Blocks(texts, shingled).looked_up([repeated], lambda block: [hash_rows([block["hashes"]])], rarest)
+    return rows.mapInArrow(select, ", ".join(f"{name} bigint" for name in (*carried, "bucket", "largest")))
 
 
 def _remaining_tiles(rare: DataFrame) -> DataFrame:
@@ -162,10 +171,7 @@ def _remaining_tiles(rare: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     members = _band_groups(originals)
     candidates = stage(likely_among(texts, members.select("doc_id")))
-    tiles = members.withColumn("deal", F.expr("explode(sequence(0, int(blocks > 1)))")).selectExpr(
-        "xxhash64(group, deal, pmod(xxhash64(doc_id, group, deal), blocks)) AS tile", "doc_id"
-    )
-    components = connected_components(stage(_confirmed_links(candidates, tiles, similarity)))
+    components = connected_components(stage(_confirmed_links(candidates, _first_tiles(members), similarity)))
 
     crowded = with_component(members.where("blocks > 1"), "doc_id", components, "component_id")
     divided = crowded.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
@@ -192,7 +198,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     originals = stage(comparable.groupBy(*SET).agg(*first_of_set))
     components = _components(texts, originals, similarity)
     by_set = with_component(originals.drop("buckets"), "doc_id", components, "component_id").drop("doc_id")
-    return sketched.join(by_set, list(SET), "left").selectExpr(
+    return lookup(sketched, by_set, SET, "left").selectExpr(
         "doc_id",
         "n_shingles",
         "if(doc_id IS NULL, NULL, coalesce(component_id, doc_id)) AS component_id",

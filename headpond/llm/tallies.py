@@ -15,20 +15,17 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from headpond.kernels.batches import starts, unnest
-from headpond.llm.arrays import changes, groups, hash_rows, lists, mix, narrowed, runs, sort_order
-from headpond.llm.mapped import MappedFolder, publish, to_shards
-from headpond.operators.salting import lookup
-from headpond.session import stage
+from headpond.kernels.batches import starts
+from headpond.llm.arrays import changes, groups, hash_rows, mix, narrowed, runs, sort_order
+from headpond.llm.mapped import MappedFolder, to_shards
 
 ROWS_PER_SHARD = 1_000_000
 FAN_OUT = 512
 KEYS_PER_SLOT = 8
-# A table of more shards, which is some tens of gigabytes, is not mapped whole by every worker.
-MAX_MAPPED_SHARDS = 4096
-PACKS_SCHEMA = "shard bigint, size bigint, items array<binary>, sums array<binary>"
+PACKED_COLUMNS = pa.list_(pa.binary())
+PACKS = pa.schema({"shard": pa.int64(), "size": pa.int64(), "items": PACKED_COLUMNS, "sums": PACKED_COLUMNS})
 
 
 class Tally(NamedTuple):
@@ -51,12 +48,15 @@ class Tally(NamedTuple):
         return Tally([column[leading] for column in self.items], sums)
 
 
+Produce = Callable[[Iterator[pa.RecordBatch]], Iterable[Tally]]
+
+
 def shard_count(spark: SparkSession, rows: int) -> int:
     """Enough shards for all cores, and for each task to hold its part of ``rows`` in memory."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_SHARD))
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (mix(keys) >> 32) * np.uint64(shards) >> 32
 
 
@@ -68,27 +68,33 @@ def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     return b"".join([*blocks, stream.flush()])
 
 
-def _packs(tally: Tally, shards: int, stride: int) -> pa.RecordBatch:
-    """Add up equal items and make one pack for every ``stride`` shards, bound for one task of those.
+def _packs(tally: Tally, targets: np.ndarray, shards: int, stride: int) -> pa.RecordBatch:
+    """One pack for each run of ``targets``. A target is ``stride`` shards, and its pack is bound for one of those.
 
     Which one depends only on the sending task, so that every item takes the same way if that task runs again.
     """
-    keys = hash_rows(tally.items)
-    targets = _shard_of(keys, shards) // stride
-    # Within a pack, rows in the order of their first item compress best. The key brings equal rows together.
-    leading = np.minimum(tally.items[0], np.uint64(2**16 - 1))
-    order = sort_order((targets - targets.min()) << 55 | leading << 39 | keys >> 47 << 22)
-    firsts = np.flatnonzero(changes(keys[order]))
-    tally, compressor = tally.added_up(order, firsts), zstandard.ZstdCompressor(1)
-    salt, rows = TaskContext.get().partitionId(), []
-    for target, run in runs(targets[order[firsts]]):
+    compressor, salt, rows = zstandard.ZstdCompressor(1), TaskContext.get().partitionId(), []
+    for target, run in runs(targets):
         items, sums = ([_packed(column, compressor) for column in columns] for columns in tally.take(run))
         shard = target * stride + salt % min(stride, shards - target * stride)
         rows.append({"shard": shard, "size": run.stop - run.start, "items": items, "sums": sums})
-    return pa.RecordBatch.from_pylist(rows)
+    return pa.RecordBatch.from_pylist(rows, PACKS)
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
+    """The tallies in the packs that have come to a task."""
+    decompressor = zstandard.ZstdDecompressor()
+
+    def column(packed: bytes, size: int) -> np.ndarray:
+        planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(-1, size)
+        return np.stack(planes, axis=1).view(f"u{len(planes)}").ravel()
+
+    for batch in batches:
+        for pack in batch.select(PACKS.names).drop_null().to_pylist():
+            yield Tally(*([column(packed, pack["size"]) for packed in pack[side]] for side in Tally._fields))
 
 
-def _gathered(tallies: Iterable[Tally]) -> Iterator[Tally]:
+def gathered(tallies: Iterable[Tally]) -> Iterator[Tally]:
     """Small tallies joined into large ones, in which more items repeat."""
     waiting, rows = [], 0
     for tally in tallies:
@@ -102,45 +108,59 @@ def _gathered(tallies: Iterable[Tally]) -> Iterator[Tally]:
 
 def totals(batches: Iterable[pa.RecordBatch], item_count: int, sum_count: int) -> tuple[int, Tally]:
     """In a task that reads :func:`exchange`: its shard, and the totals of its items."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts = [[np.empty(0, np.uint8)] for _ in range(item_count + sum_count)]
-    for batch in batches:
-        for pack in batch.to_pylist():
-            shard = pack["shard"]
-            for part, column in zip(parts, pack["items"] + pack["sums"] if pack["size"] else ()):
-                planes = np.frombuffer(decompressor.decompress(column), np.uint8).reshape(-1, pack["size"])
-                part.append(np.stack(planes, axis=1).view(f"u{len(planes)}").ravel())
-    parts = [np.concatenate(part) for part in parts]
-    keys = hash_rows(parts[:item_count])
-    order = sort_order(keys)
-    return shard, Tally(parts[:item_count], parts[item_count:]).added_up(order, np.flatnonzero(changes(keys[order])))
-
-
-def exchange(
-    rows: DataFrame,
-    count: Callable[[Iterator[pa.RecordBatch]], Iterable[Tally]],
-    shards: int,
-    item_count: int,
-    sum_count: int,
-) -> DataFrame:
-    """Run ``count`` on each partition and bring its partial sums to one task per shard, to be read by :func:`totals`.
+    batches = list(batches)
+    nothing = Tally(*([np.empty(0, np.uint8)] * count for count in (item_count, sum_count)))
+    tally = Tally.joined(nothing, *unpacked(batches))
+    order = sort_order(keys := hash_rows(tally.items))
+    return batches[0]["shard"][0].as_py(), tally.added_up(order, np.flatnonzero(changes(keys[order])))
+
 
-    A frequent item costs one row per tally, like any other. Where there are very many shards, the sums travel
-    in several hops, so that packs stay large.
+def _routed(rows: DataFrame, produce: Produce, arrange: Callable, shards: int) -> DataFrame:
+    """Packs that name their shards. ``arrange`` sorts a tally by its targets, for a stride, and gives those too.
+
+    Where there are very many shards, the rows travel in several hops, so that packs stay large.
     """
     hops = next(hops for hops in range(1, 64) if FAN_OUT**hops >= shards)
     fan_out = next(fan_out for fan_out in range(1, FAN_OUT + 1) if fan_out**hops >= shards)
 
-    def hop(rows: DataFrame, count: Callable, stride: int) -> DataFrame:
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_packs(tally, shards, stride) for tally in _gathered(count(batches)))
+    def hop(rows: DataFrame, produce: Produce, stride: int) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_packs(*arrange(tally, stride), shards, stride) for tally in gathered(produce(batches)))
+
+        return rows.mapInArrow(pack, from_arrow_schema(PACKS))
+
+    for hops_left in range(hops - 1, 0, -1):
+        rows, produce = to_shards(hop(rows, produce, fan_out**hops_left), shards), unpacked
+    return hop(rows, produce, 1)
 
-        return to_shards(rows.mapInArrow(send, PACKS_SCHEMA), shards)
 
-    rows = hop(rows, count, fan_out ** (hops - 1))
-    for hops_left in reversed(range(hops - 1)):
-        rows = hop(rows, lambda batches: [totals(batches, item_count, sum_count)[1]], fan_out**hops_left)
-    return rows
+def exchange(rows: DataFrame, count: Produce, shards: int) -> DataFrame:
+    """Run ``count`` on each partition and bring its partial sums to one task per shard, to be read by :func:`totals`.
+
+    Equal items are added up before every hop, so a frequent one costs one row per tally, like any other.
+    """
+
+    def add_up(tally: Tally, stride: int) -> tuple[Tally, np.ndarray]:
+        keys = hash_rows(tally.items)
+        targets = shard_of(keys, shards) // stride
+        # Within a pack, rows in the order of their first item compress best. The key brings equal rows together.
+        leading = np.minimum(tally.items[0], np.uint64(2**16 - 1))
+        order = sort_order((targets - targets.min()) << 55 | leading << 39 | keys >> 47 << 22)
+        firsts = np.flatnonzero(changes(keys[order]))
+        return tally.added_up(order, firsts), targets[order[firsts]]
+
+    return to_shards(_routed(rows, count, add_up, shards), shards)
+
+
+def send(rows: DataFrame, produce: Produce, shards: int) -> DataFrame:
+    """Packs for ``to_shards`` that take each row of ``produce``, as it is, to the shard of its first item."""
+
+    def sort(tally: Tally, stride: int) -> tuple[Tally, np.ndarray]:
+        targets = shard_of(tally.items[0], shards) // stride
+        order = np.argsort(narrowed(targets - targets.min()), kind="stable")
+        return tally.take(order), targets[order]
+
+    return _routed(rows, produce, sort, shards)
 
 
 class SumTable(NamedTuple):
@@ -180,23 +200,17 @@ class SumTable(NamedTuple):
         stored = self.folder.read(f"{self.name}-{shard}")
         return stored["sums"].to_numpy().reshape(-1, self.sum_count)[stored["codes"]]
 
-    def reader(self) -> Callable[..., np.ndarray]:
-        """For one task: a function that gives the rows of sums that a batch from :func:`with_sums` needs.
-
-        It takes the batch, the ``hash_rows`` of its items and, if those are only the distinct ones, each item's
-        place among them. An absent item has sums of 0.
-        """
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For one task: a function from the ``hash_rows`` of items to their rows of sums, 0 for absent ones."""
         read, whole_row = self.folder.reader(), f"V{8 * self.sum_count}"
 
-        def sums_of(batch: pa.RecordBatch, keys: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
-            if self.name in batch.schema.names:
-                return unnest(batch[self.name])[0].to_numpy().reshape(-1, self.sum_count)
+        def sums_of(keys: np.ndarray) -> np.ndarray:
             sums = np.zeros((len(keys), self.sum_count), np.int64)
-            for shard, asked in groups(_shard_of(keys, self.shards)):
+            for shard, asked in groups(shard_of(keys, self.shards)):
                 stored = {name: array.to_numpy() for name, array in read(f"{self.name}-{shard}").items()}
                 found, entries = self._search(stored["directory"], stored["keys"], keys[asked])
                 sums.view(whole_row).put(asked[found], stored["sums"].view(whole_row).take(stored["codes"][entries]))
-            return sums[places]
+            return sums
 
         return sums_of
 
@@ -214,37 +228,3 @@ class SumTable(NamedTuple):
         found = np.flatnonzero(places < ends)
         found = found[stored[places[found]] == wanted[found]]
         return found, places[found]
-
-
-def with_sums(rows: DataFrame, table: SumTable, keys_of: Callable) -> DataFrame:
-    """Prepare ``rows`` for tasks that use the table's reader. ``keys_of`` gives batches with each row's list of keys.
-
-    A table that every worker can map leaves the rows as they are. For a larger one, each distinct key travels to
-    the one task that maps its shard, and the sums come back as a column. The results are the same.
-    """
-    if table.shards <= MAX_MAPPED_SHARDS:
-        publish(rows.sparkSession, table.folder)
-        return rows
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"row_no": batch["row_no"], "keys": keys}) for batch, keys in keys_of(batches))
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards = _shard_of(batch["key"].to_numpy().view(np.uint64), table.shards)
-            yield batch.append_column("shard", pa.array(shards.view(np.int64)))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = table.reader()
-        for batch in (batch.drop_null() for batch in batches):
-            sums = look_up(batch, batch["key"].to_numpy().view(np.uint64))
-            by_key = lists(sums.ravel(), table.sum_count * np.arange(len(batch) + 1))
-            yield pa.record_batch({"key": batch["key"], "sums": by_key})
-
-    numbered = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    asked = stage(numbered.mapInArrow(ask, "row_no bigint, keys array<bigint>"))
-    asked = asked.selectExpr("row_no", "posexplode(keys) AS (place, key)")
-    addressed = to_shards(asked.select("key").distinct().mapInArrow(address, "key bigint, shard bigint"), table.shards)
-    answered = lookup(asked, addressed.mapInArrow(answer, "key bigint, sums array<bigint>"), ["key"])
-    in_order = F.expr("flatten(sort_array(collect_list(struct(place, sums))).sums)").alias(table.name)
-    return numbered.join(answered.groupBy("row_no").agg(in_order), "row_no", "left").drop("row_no")

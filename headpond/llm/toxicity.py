@@ -107,8 +107,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return examples.selectExpr("xxhash64(toxic, text) AS example", "toxic", "text")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic texts than in others, by a likelihood ratio."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms that are clearly commoner in toxic texts than in others, by a likelihood ratio."""
     toxic, clean, size = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)", "sum(length(text))").first()
     if not toxic or not clean:
         return np.empty(0, np.uint64)
@@ -128,11 +128,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         expected = np.outer([toxic, clean], counts.sum(axis=0)) / (toxic + clean)
         evidence = 2 * (counts * np.log(counts.clip(min=1) / expected)).sum(axis=0)
         is_telling = (evidence >= MIN_EVIDENCE) & (counts[0] / toxic >= MIN_RATE_RATIO * counts[1] / clean)
-        yield pa.record_batch({"term": terms[is_telling].astype(np.int64), "evidence": evidence[is_telling]})
+        yield pa.record_batch({"term": terms[is_telling].astype(np.int64)})
 
-    counted = exchange(examples, count, shard_count(examples.sparkSession, size // 2), 1, 2)
-    best = counted.mapInArrow(weigh, "term bigint, evidence double").orderBy(F.desc("evidence"), "term")
-    return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64))
+    telling = exchange(examples, count, shard_count(examples.sparkSession, size // 2)).mapInArrow(weigh, "term bigint")
+    return np.sort(telling.toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _described(examples: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -197,7 +196,8 @@ def _fit(described: pa.Table, terms: np.ndarray, pairing: float) -> ToxicityMode
     for _ in range(FIT_ROUNDS):
         slopes = texts.column_products(_sigmoid(logits) - labels, len(terms))
         slopes = slopes + stiffness * swaps.column_products(gaps, len(terms))
-        wanted = [term for term in np.argsort(slopes, kind="stable") if slopes[term] < -SPARSITY and not weights[term]]
+        wanted = np.flatnonzero((slopes < -SPARSITY) & (weights == 0))
+        wanted = wanted[np.argsort(slopes[wanted], kind="stable")]
         active = [*np.flatnonzero(weights), *wanted[: FIRST_NEW_TERMS + np.count_nonzero(weights) // 2]]
         for _ in range(SWEEPS_PER_ROUND):
             chances = _sigmoid(logits)
@@ -217,16 +217,17 @@ def _fit(described: pa.Table, terms: np.ndarray, pairing: float) -> ToxicityMode
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, pairing: float = 1.0, max_examples: int = 20_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, pairing: float = 1.0, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    At most ``max_examples`` labelled rows are drawn, by a hash of their id. Spark picks ``max_terms`` terms from
-    them, and only their counts are collected for the fit. ``pairing`` weighs the counterfactual penalty. Repeated
-    texts count once, and other labels not at all. Without any example, every text gets a low score.
+    At most ``max_examples`` labelled rows are drawn, by a hash of their id. Spark finds all telling terms in them,
+    however many, and only their counts are collected for the fit, whose penalty chooses among them. ``pairing``
+    weighs the counterfactual penalty. Repeated texts count once, and other labels not at all. Without any example,
+    every text gets a low score.
     """
     examples = stage(_sample(docs, labels, max_examples))
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     described = _described(examples, terms).toArrow()
     return _fit(described, terms, pairing) if len(described) else ToxicityModel(terms, np.empty(0), -5.0)
 

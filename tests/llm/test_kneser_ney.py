@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from headpond.llm import jobs, tallies
+from headpond.llm import jobs, kneser_ney, lookups, tallies
 from headpond.llm.kneser_ney import score_texts, train_language_model
+from tests.compare import plan_of
 from tests.llm.corpus import frame, odd_docs, rows_of, words_of
 
 START, END = 0, 1
@@ -75,13 +76,25 @@ def test_equals_brute_force_with_odd_rows(spark, order):
 
 
 def test_a_model_too_large_to_map_is_counted_in_hops_and_asked_by_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(tallies, "MAX_MAPPED_SHARDS", 1)
+    monkeypatch.setattr(lookups, "MAX_MAPPED_SHARDS", 1)
+    monkeypatch.setattr(kneser_ney, "SCORE_SLICE_BYTES", 2000)
     monkeypatch.setattr(tallies, "ROWS_PER_SHARD", 500)
     monkeypatch.setattr(tallies, "FAN_OUT", 2)
     rows = [(number, chatter(number)) for number in range(120)]
     assert_equals_brute_force(spark, rows[:100], [*rows, rows[0], (None, None)], 3)
 
 
+def test_asking_by_shuffle_makes_no_row_per_key_and_copies_no_text(spark, monkeypatch, stages):
+    model = train_language_model(frame(spark, [(number, chatter(number)) for number in range(50)]))
+    docs = frame(spark, [(1, chatter(1)), *odd_docs()])
+    mapped = rows_of(score_texts(docs, model))
+    monkeypatch.setattr(lookups, "MAX_MAPPED_SHARDS", 1)
+    asked = score_texts(docs, model)
+    assert rows_of(asked) == mapped and rows_of(score_texts(frame(spark, []), model)) == []
+    assert not any(step in plan for plan in [*stages, plan_of(asked)] for step in ("Generate", "Join", "Aggregate"))
+    assert "text#" not in plan_of(asked)
+
+
 def test_tiny_and_empty_tables(spark):
     assert_equals_brute_force(spark, [], [(1, "a b"), (2, None)], 3)
     assert_equals_brute_force(spark, [(1, "a")], [], 2)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from headpond.llm import jobs
+from headpond.llm import jobs, lookups
 from headpond.llm import near_duplicates as operator
 from headpond.llm.shingles import UNFILLED, ShingleSets
 from tests.llm.corpus import edited, frame, odd_docs, prose, rows_of, words_of
@@ -42,7 +42,9 @@ def test_equals_brute_force_with_odd_rows(spark, many_tasks):
     assert rows_of(operator.near_duplicates(frame(spark, rows))) == brute_force(rows)
 
 
-def test_crowds_lose_no_link_and_meet_in_few_tiles(spark, many_tasks, monkeypatch):
+@pytest.mark.parametrize("mapped_shards", [lookups.MAX_MAPPED_SHARDS, 1])
+def test_crowds_lose_no_link_and_meet_in_few_tiles(spark, many_tasks, monkeypatch, mapped_shards):
+    monkeypatch.setattr(lookups, "MAX_MAPPED_SHARDS", mapped_shards)
     base, passage = prose(1, 150), prose(2, 90)
     rows = [(number, prose(0, 80)) for number in range(500)]
     rows += [(1000 + number, edited(base, number, 1 + number % 6)) for number in range(400)]
@@ -59,6 +61,13 @@ def test_crowds_lose_no_link_and_meet_in_few_tiles(spark, many_tasks, monkeypatc
     assert len(tile_sizes) == 2 and all(max(sizes) < 64 and sum(sizes) < 25 * len(rows) for sizes in tile_sizes)
 
 
+def test_a_text_goes_to_two_tiles_however_many_large_groups_hold_it(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "100L AS n_shingles", "32L AS blocks")
+    tiles = rows_of(operator._first_tiles(docs.selectExpr("*", "explode(sequence(0L, 29L)) AS group")))
+    assert Counter(doc_id for _, doc_id in tiles) == dict.fromkeys(range(8000), 2)
+    assert max(Counter(tile for tile, _ in tiles).values()) < 2 * operator.BLOCK_DOCS
+
+
 @pytest.mark.parametrize("length", [12, 40, 2000])
 def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(length):
     texts = []
