@@ -1,8 +1,8 @@
 """Find documents that hold much of a benchmark item, even in pieces and in another order.
 
-A seed is a run of ``min_match`` words. The corpus is read once and reduced to the stretches whose seeds pass a
-bounded filter of the benchmark's. Spark joins those seeds to the items', and each pair that meets is tiled.
-Neither table has to fit in one machine.
+A seed is a run of ``min_match`` words, or all of a shorter item. The corpus is read once and reduced to the
+stretches whose seeds pass a bounded filter of the benchmark's. Spark joins those seeds to the items', and each pair
+that meets is tiled. Neither table has to fit in one machine.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headpond.kernels.batches import ranges
-from headpond.llm.arrays import changes, hash_rows, lists
+from headpond.kernels.batches import ranges, starts
+from headpond.llm.arrays import changes, groups, hash_rows, lists
 from headpond.llm.bit_filter import build_filter, passing
 from headpond.llm.columns import texts_by_id, whole_text
 from headpond.llm.text import bare_words, slices
@@ -25,22 +26,31 @@ from headpond.session import stage
 
 TILE_FIELDS = ("item_word", "doc_word", "length")
 TILES_TYPE = "array<struct<item_word: bigint, doc_word: bigint, length: bigint>>"
+# Scripts that are written without spaces, in which each character counts as a word.
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
-def _seeded(column: pa.Array, min_match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, where each text's start, and the first token and the hash of each seed."""
-    words = bare_words(column)
-    tokens = words.hashes() >> 1
-    firsts = ranges(words.text_starts[:-1], (np.diff(words.text_starts) - min_match + 1).clip(min=0))
-    return tokens, words.text_starts, firsts, hash_rows(tokens[offset:][firsts] for offset in range(min_match))
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words as numbers, and where each text's start."""
+    words = bare_words(pc.replace_substring_regex(column, UNSPACED_CHARACTER, r" \0 "))
+    return words.hashes() >> 1, words.text_starts
+
+
+def _seeds(tokens: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    return hash_rows(tokens[offset:][firsts] for offset in range(size))
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, text_starts, firsts, seeds = _seeded(batch["text"], min_match)
+            tokens, text_starts = _tokens(batch["text"])
+            sizes = np.diff(text_starts).clip(1, min_match)
+            counts = np.diff(text_starts) - sizes + 1
+            firsts, seeds = ranges(text_starts[:-1], counts), np.zeros(counts.sum(), np.uint64)
+            for size, own in groups(np.repeat(sizes, counts)):
+                seeds[own] = _seeds(tokens, firsts[own], size)
             described = batch.drop_columns("text").append_column("item_tokens", lists(tokens, text_starts))
-            yield described.append_column("seeds", lists(seeds, np.searchsorted(firsts, text_starts)))
+            yield described.append_column("seeds", lists(seeds, starts(counts)))
 
     texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text")).distinct()
     keyed = texts.selectExpr("xxhash64(item_id, text) AS item_key", "*")
@@ -50,20 +60,27 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 def _excerpts(texts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """Of each document with any: the seeds that may be an item's, and the tokens in them with their positions."""
     seed_filter = build_filter(items.selectExpr("explode(seeds)"))
+    [sizes] = items.selectExpr(f"collect_set(nullif(least(size(item_tokens), {min_match}), 0))").first()
+
+    def hits(tokens: np.ndarray, text_starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        firsts = ranges(text_starts[:-1], (np.diff(text_starts) - size + 1).clip(min=0))
+        passed = passing(seed_filter.value, seeds := _seeds(tokens, firsts, size))
+        return firsts[passed], seeds[passed], (firsts[passed, None] + np.arange(size)).ravel()
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, text_starts, firsts, seeds = _seeded(batch["text"], min_match)
-            hits = passing(seed_filter.value, seeds)
-            covered = np.unique(firsts[hits, None] + np.arange(min_match))
-            hit_starts, covered_starts = (np.searchsorted(found, text_starts) for found in (firsts[hits], covered))
+            tokens, text_starts = _tokens(batch["text"])
+            by_size = [hits(tokens, text_starts, size) for size in sorted(sizes) or [min_match]]
+            firsts, seeds, covered = map(np.concatenate, zip(*by_size))
+            order, covered = np.argsort(firsts, kind="stable"), np.unique(covered)
+            hit_starts, covered_starts = (np.searchsorted(found, text_starts) for found in (firsts[order], covered))
             columns = {
                 "doc_id": batch["doc_id"],
-                "seeds": lists(seeds[hits], hit_starts),
+                "seeds": lists(seeds[order], hit_starts),
                 "tokens": lists(tokens[covered], covered_starts),
                 "positions": lists(covered - np.repeat(text_starts[:-1], np.diff(covered_starts)), covered_starts),
             }
-            if len(hits):
+            if len(seeds):
                 yield pa.record_batch(columns).filter(np.diff(hit_starts) > 0)
 
     schema = "doc_id bigint, seeds array<bigint>, tokens array<bigint>, positions array<bigint>"
@@ -79,7 +96,7 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     held = excerpts.selectExpr("doc_id", "explode(array_distinct(seeds)) AS seed")
     seeds = items.selectExpr("item_key", "size(item_tokens) AS words", "posexplode(seeds) AS (first, seed)")
     found = stage(lookup(seeds, held.groupBy("seed").agg(F.expr("count(*) AS holders")), ["seed"]))
-    words = found.withColumn("word", F.expr(f"explode(sequence(first, first + {min_match - 1}))"))
+    words = found.withColumn("word", F.expr(f"explode(sequence(first, first + least(words, {min_match}) - 1))"))
     by_word = words.groupBy("item_key", "words", "word").agg(F.expr("max(holders) AS holders"))
     covered = F.row_number().over(Window.partitionBy("item_key").orderBy(F.desc("holders")))
     enough = by_word.withColumn("covered", covered).where(F.col("covered") / F.col("words") >= min_coverage)
@@ -94,8 +111,9 @@ def contaminated_pairs(
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` give a ``coverage`` of at least ``min_coverage`` of the item.
 
     ``docs`` has doc_id and text, and ``benchmark`` item_id and text. Words are runs of letters and digits in any
-    case. A tile is ``min_match`` or more words in a row, with where it starts on both sides, so a shorter or
-    null item matches nothing. Repeated rows count once, and a document without an id is not examined.
+    case, or single characters of a script without spaces. A tile is ``min_match`` or more words in a row, with where
+    it starts on both sides. A shorter item must occur whole, and one without words, or null, matches nothing.
+    Repeated rows count once, and a document without an id is not examined.
     """
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +124,7 @@ def contaminated_pairs(
                 pattern, tokens, positions = (side.values.to_numpy() for side in pair)
                 gaps = np.flatnonzero(changes(positions - np.arange(len(positions))))
                 text, positions = np.insert(tokens, gaps, TEXT_MARK), np.insert(positions, gaps, 0)
-                tiles = greedy_tiles(pattern.tolist(), text.tolist(), min_match)
+                tiles = greedy_tiles(pattern.tolist(), text.tolist(), min(min_match, len(pattern)))
                 found.append([(start, positions[at], length) for start, at, length in tiles])
             yield batch.select(["doc_id", "item_id", "words"]).append_column("tiles", pa.array(found, tiles_type))
 

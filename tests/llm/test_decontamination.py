@@ -57,12 +57,27 @@ def test_pairs_equal_brute_force_with_reordered_passages_and_odd_rows(spark, man
     for item_id, item in set(items):
         for doc_id, text in docs:
             pattern = re.findall(r"\w+", (item or "").casefold())
-            tiles = brute_force_tiles(pattern, re.findall(r"\w+", text.casefold()), 5)
+            tiles = brute_force_tiles(pattern, re.findall(r"\w+", text.casefold()), min(5, len(pattern) or 1))
             if tiles and (coverage := sum(tile[2] for tile in tiles) / len(pattern)) >= 0.5:
                 expected.append((doc_id, item_id, coverage, [dict(zip(decontamination.TILE_FIELDS, t)) for t in tiles]))
     rows = frame(spark, [*docs, docs[0], (None, part(0, 40)), *odd_docs()])
     assert rows_of(decontamination.contaminated_pairs(rows, frame(spark, items, ITEMS))) == sorted(expected, key=repr)
-    assert {row[0] for row in expected} == {1, 2, 3, 4, 8, 9}
+    assert {row[0] for row in expected} == {1, 2, 3, 4, 5, 6, 8, 9}
+    assert {row[0] for row in expected if row[1] != 5} == {1, 2, 3, 4, 8, 9}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Capital of Peru?"), (2, "Quetzalcoatlus"), (3, "长江是中国最长的河流，全长六千多公里。"), (4, "?!")]
+    docs = [
+        (1, f"{prose(1, 9)} the capital of PERU is Lima"),
+        (2, "capital of Chile, south of Peru"),
+        (3, "quetzalcoatlus"),
+        (4, "书上说长江是中国最长的河流，全长六千多公里。对吗"),
+        (5, "全长六千多公里的那条河很有名。长江是中国最长的河流"),
+        (6, "黄河也是中国的一条很长的河?!"),
+    ]
+    pairs = decontamination.contaminated_pairs(frame(spark, docs), frame(spark, items, ITEMS))
+    assert rows_of(pairs, "doc_id", "item_id", "coverage") == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (5, 3, 1.0)]
 
 
 def test_a_stock_phrase_pairs_nothing(spark, many_tasks, monkeypatch):
