@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headpond.llm import bpe, kneser_ney, pivot_search, token_files, toxicity, url_filter
+from headpond.llm import bpe, kneser_ney, pivot_search, secret_scan, token_files, toxicity, url_filter
 from headpond.llm.columns import fold, texts_by_id
 from headpond.llm.decontamination import flag_contamination
 from headpond.llm.hard_negatives import mine_hard_negatives
@@ -60,6 +60,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_spread(spark, data_dir, "documents"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Every candidate credential in the documents, judged by a forest that learns from ``labelled`` findings.
+
+    Those are the folder's table ``findings`` unless they are given.
+    """
+    docs = read_spread(spark, data_dir, "documents")
+    labelled = read_table(spark, data_dir, "findings") if labelled is None else labelled
+    return secret_scan.scan_secrets(docs, secret_scan.train_secret_filter(labelled, secret_scan.common_words(docs)))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
     """The k highest inner products of each vector whose id is a multiple of ``query_step``, among all others."""
     vectors = quantised(read_table(spark, data_dir, "embeddings"))

@@ -30,9 +30,9 @@ from headpond.session import stage
 CREDENTIAL_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|auth|private)[ _-]?key)"
 # Each kind of finding, with a pattern whose one group is the value. Where two overlap, the earlier in the text wins.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{31,}[A-Za-z0-9+/=])",
-    "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,128})@",
-    "assignment": CREDENTIAL_NAME + r"""[A-Za-z_]{0,16}["']? {0,4}[:=]{1,2}>? {0,4}["']?([^\s"',;]{6,})""",
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{31,}[A-Za-z0-9+/=])",
+    "url_password": r"://[^\s/:@]*:([^\s/@]{4,})@",
+    "assignment": CREDENTIAL_NAME + r"""[\w-]*["']?\]?[ \t]*[:=]{1,2}>?[ \t]*["']?([^\s"',;]{6,})""",
     "cloud_key": r"\b(AKIA[A-Z0-9]{16})\b",
     "opaque": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
@@ -45,7 +45,6 @@ PLACEHOLDER_WORDS = """
 PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]++)(?:[/_-](?:[A-Z]?[a-z]++|[A-Z]++))*")
 CONTEXT_CHARACTERS = 64
 NEIGHBOUR_WORDS = 3
-CONTEXT_VOCABULARY = 48
 WORD_SIZES = range(4, 17)
 COUNT_SLICE_BYTES = 8 * 2**20
 FINDINGS = pa.schema(
@@ -71,6 +70,17 @@ class SecretFilter(NamedTuple):
     constant: float
 
 
+def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    """Each match with its kind. A long name looks opaque, but gives way to the assignment that it starts."""
+    pattern, credential, kinds, at = re.compile(ANY_PATTERN, re.ASCII), re.compile(CREDENTIAL_NAME), ["", *PATTERNS], 0
+    while match := pattern.search(text, at):
+        if kinds[match.lastindex] == "opaque" and (name := credential.search(text, *match.span())):
+            named = pattern.match(text, name.start())
+            match = named if named and kinds[named.lastindex] == "assignment" else match
+        yield kinds[match.lastindex], match
+        at = match.end()
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Everything in ``docs`` (doc_id, text and the column ``path``) that looks like a credential.
 
@@ -80,10 +90,11 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     def findings_in(row: dict) -> Iterator[dict]:
         text = row.pop("text")
-        for match in re.finditer(ANY_PATTERN, text, re.ASCII):
-            kind, (start, end) = list(PATTERNS)[match.lastindex - 1], match.span(match.lastindex)
+        for kind, match in _matches(text):
+            start, end = match.span(match.lastindex)
             if kind != "opaque" or not PLAIN_WORDS.fullmatch(text, start, end):
-                before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[end : end + CONTEXT_CHARACTERS]
+                before = text[max(0, match.start() - CONTEXT_CHARACTERS) : start]
+                after = text[end : end + CONTEXT_CHARACTERS]
                 yield dict(row, start=start, end=end, kind=kind, before=before, value=text[start:end], after=after)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +108,11 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     return rows.mapInArrow(scan, from_arrow_schema(FINDINGS))
 
 
-def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
-    """A dictionary in the languages of the corpus: its ``size`` most frequent words, over all texts."""
+def common_words(docs: DataFrame, min_share: float = 2e-6) -> list[str]:
+    """A dictionary in the languages of the corpus: every repeated word that makes up ``min_share`` of all its words.
+
+    So a larger corpus of the same kind has the same dictionary, and none has more than 1 / ``min_share`` words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, COUNT_SLICE_BYTES):
@@ -108,14 +122,9 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
             yield pa.record_batch({"word": words.cast(pa.string()), "count": counts}).filter(is_word)
 
     counted = texts_by_id(docs).select("text").mapInArrow(count, "word string, count bigint")
-    totals = counted.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    # A histogram of the counts tells how frequent the last word is, so that tasks send in no rarer ones.
-    tiered, lowest, words = stage(totals.withColumn("tier", F.expr("floor(8 * log2(count))"))), 0, 0
-    for lowest, more in sorted(tiered.groupBy("tier").count().collect(), reverse=True):
-        if (words := words + more) >= size:
-            break
-    frequent = tiered.where(F.col("tier") >= lowest).orderBy(F.desc("count"), "word").limit(size)
-    return [row["word"] for row in frequent.collect()]
+    totals = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    least = max(2, min_share * (totals.agg(F.sum("count")).first()[0] or 0))
+    return sorted(totals.where(F.col("count") >= least).toArrow()["word"].to_pylist())
 
 
 def _shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
@@ -178,7 +187,7 @@ def _telling_words(sample: DataFrame, share: float) -> list[str]:
     leaning = F.expr(f"round(abs(sum(label) - {expected}) / sqrt({variance}), 6) AS leaning")
     by_word = sample.select("label", F.explode(_context()).alias("word")).groupBy("word").agg(leaning)
     telling = by_word.where(F.col("leaning") > math.sqrt(2 * math.log(max(1, by_word.count()))))
-    return [row["word"] for row in telling.orderBy(F.desc("leaning"), "word").limit(CONTEXT_VOCABULARY).collect()]
+    return [row["word"] for row in telling.orderBy(F.desc("leaning"), "word").collect()]
 
 
 def train_secret_filter(
@@ -186,7 +195,7 @@ def train_secret_filter(
 ) -> SecretFilter:
     """Learn from ``findings`` (path, before, value, after, is_secret), at most ``max_examples`` drawn by a hash.
 
-    Context words that clearly lean to one label become features. Rows with a null label are left out.
+    All context words that clearly lean to one label become features. Rows with a null label are left out.
     Without any label, every finding counts as a secret.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(

@@ -11,6 +11,7 @@ from headpond.sources.tables import SMALL_BYTES_PER_CORE
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "findings": "doc_id bigint, path string, before string, value string, after string, is_secret boolean",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

@@ -1,13 +1,17 @@
 """Every credential here is made up for the tests, from a seeded random generator."""
 
+import math
 import random
 import string
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from headpond.llm import jobs, secret_scan
 from headpond.llm.secret_scan import common_words, find_candidates, scan_secrets, train_secret_filter
 from tests.llm.corpus import frame, odd_docs, prose, rows_of
 
@@ -71,6 +75,54 @@ def test_kinds_and_places_of_candidates(spark):
     ]
 
 
+def test_every_way_to_write_an_assignment_gives_its_value(spark):
+    names = ["password", "PASSWORD2", "db_pwd_of_the_second_replica", '"api-key-eu"', "config['secret']", "X-Token"]
+    signs = [f"{gap}{sign}{gap}" for gap in ("", " ", "\t", " " * 90) for sign in ("=", ":", ":=", "=>")]
+    lines = ["".join(parts) for parts in product(names, signs, ["hunter22x", '"hunter22x"', "'hunter22x',"])]
+    docs = frame(spark, [(number, f"é {line} next", None) for number, line in enumerate(lines)], FILES)
+    expected = [(number, "é " + line.partition("hunter")[0], "hunter22x") for number, line in enumerate(lines)]
+    assert sorted(rows_of(find_candidates(docs), "doc_id", "before", "value")) == expected
+
+
+def plain_features(finding, context_words):
+    value, near = finding.value, {f"/{word}" for word in finding.path.replace("/", " ").replace(".", " ").split()}
+    sides = finding.before, finding.after
+    before, after = ("".join(c if c.isalpha() else " " for c in side).lower().split() for side in sides)
+    near |= {f"<{word}" for word in before[-3:]} | {f">{word}" for word in after[:3]}
+    near |= {"=credential"} if {"key", "token"} & set(before[-3:]) else set()
+    words, covered = [*secret_scan.PLACEHOLDER_WORDS, *ENGLISH], set()
+    for at, word in product(range(len(value)), words):
+        covered.update(range(at, at + len(word)) if value.lower().startswith(word, at) else ())
+    steps, shares = list(zip(value, value[1:])), [value.count(c) / len(value) for c in set(value)]
+    kinds = [str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()]
+    return [
+        len(value),
+        round(-sum(share * math.log2(share) for share in shares)),
+        round(4 * len(covered) / len(value)),
+        round(2 * np.mean([abs(ord(a) - ord(b)) <= 1 for a, b in steps])),
+        *(math.ceil(2 * np.mean([one(a) and other(b) for a, b in steps])) for one, other in product(kinds, kinds)),
+        *(word in near for word in context_words),
+    ]
+
+
+def test_features_equal_a_plain_version(labelled, model):
+    described = labelled.withColumn("features", secret_scan._features(ENGLISH, model.context_words)).collect()
+    assert [row.features for row in described] == [plain_features(row, model.context_words) for row in described]
+
+
+def test_all_telling_context_words_become_features(spark):
+    rows = [(f"folder{'x' * (number % 60)}", "", "", float(number % 2)) for number in range(1200)]
+    assert len(secret_scan._telling_words(spark.createDataFrame(rows, ["path", "before", "after", "label"]), 0.5)) == 60
+
+
+def test_job_learns_from_the_table_of_findings_and_removes_false_alarms(spark, labelled, tmp_path):
+    docs = [dict(zip(FILES.names, example(number))) for number in range(600, 720)]
+    pq.write_table(pa.Table.from_pylist(docs, FILES), tmp_path / "documents.parquet")
+    pq.write_table(labelled.toArrow(), tmp_path / "findings.parquet")
+    verdicts = rows_of(jobs.secret_findings(spark, str(tmp_path)), "doc_id", "is_secret")
+    assert len(verdicts) == len(docs) and np.mean([is_secret == (n % 6 < 2) for n, is_secret in verdicts]) >= 0.98
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     _, text, path = example(0)
     rows = [(*row, None) for row in odd_docs()] + [(None, text, path), *[(1, f"{prose(1, 50_000)} {text}", path)] * 2]
@@ -87,4 +139,5 @@ def test_labels_of_at_most_one_kind(spark, labelled, condition, score):
 
 def test_the_dictionary_counts_all_texts(spark):
     docs = frame(spark, [(1, "River river, an an garden 1234 1234 once"), (2, "RIVER garden market market"), (3, None)])
-    assert common_words(docs, size=2) == ["river", "garden"] and common_words(frame(spark, [])) == []
+    assert common_words(docs) == ["garden", "market", "river"] and common_words(docs, min_share=0.3) == ["river"]
+    assert common_words(frame(spark, [])) == []
