@@ -1,4 +1,8 @@
-"""A page's text as lines, without the parts that its own markup declares to be something other than content."""
+"""A page's text as lines, without the parts that its own markup declares to be something other than content.
+
+Elements such as ``nav`` are furniture for certain. A class like "sidebar", or a form, only suggests it, since
+layouts wrap whole articles in those too. Such a mark counts everywhere but around the page's main content.
+"""
 
 from __future__ import annotations
 
@@ -38,13 +42,15 @@ SIBLING_TAGS = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, ARIA roles, and words in a class or id that mark a page's furniture.
-FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
-FURNITURE_ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
+FURNITURE_ROLES = set("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 FURNITURE_WORDS = set(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
+# Words that say nothing of what an element holds, as in "comment-list" or "sidebar-wrap".
+BOX_WORDS = set("area bar block body box buttons container links list posts section widget wrap wrapper".split())
 # First words of class names that describe a state or a topic, as in "has-sidebar" or "category-social".
 DESCRIBING_WORDS = set("category has no tag with without".split())
 # Words that make a header the story's own, as in "entry-header".
@@ -53,6 +59,8 @@ STORY_WORDS = set("article entry post story".split())
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 PAGE, MAIN, ARTICLE = range(3)
 MENU_LINK_SHARE = 0.8
+# How many times as much text it takes to outweigh one sign of being the main content.
+SIGN_WEIGHT = 8
 
 
 class Line(NamedTuple):
@@ -70,6 +78,30 @@ class Page(NamedTuple):
     lines: list[Line]
 
 
+class _Mark:
+    """An element that may be furniture. ``is_plain`` says that its name, or an outer one, means nothing else."""
+
+    def __init__(self, outer: _Mark | None, is_plain: bool, is_form: bool, in_article: bool):
+        self.outer, self.is_form, self.in_article = outer, is_form, in_article
+        self.is_plain = is_plain or bool(outer and outer.is_plain)
+        self.outermost = outer.outermost if outer else self
+
+
+def _names(value: str) -> list[list[str]]:
+    """The words of each name in a class or id, other than those that describe a state or a topic."""
+    names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in value.split())
+    return [name for name in names if name and name[0] not in DESCRIBING_WORDS]
+
+
+def _is_plain(name: list[str]) -> bool:
+    return all(word in FURNITURE_WORDS or word in BOX_WORDS for word in name)
+
+
+def _is_anchor(tag: str, name: list[str]) -> bool:
+    """Whether an id within the content is rather made from a heading, as "social-impact" is."""
+    return not _is_plain(name) and (tag == "section" or tag in HEADING_TAGS or name[-1] not in FURNITURE_WORDS)
+
+
 class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
@@ -79,16 +111,22 @@ class _Element(NamedTuple):
     in_header: bool = False
     in_link: bool = False
     article: object = None
+    mark: _Mark | None = None
 
     def child(self, tag: str, attribute_text: str) -> _Element:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        role, classes = attributes.get("role", "").lower(), attributes.get("class", "")
-        names = (_NAME_WORD.findall(name) for name in f"{classes} {attributes.get('id', '')}".split())
-        words = {word.lower() for name in names if name and name[0].lower() not in DESCRIBING_WORDS for word in name}
+        role = attributes.get("role", "").lower()
+        classes, ids = _names(attributes.get("class", "")), _names(attributes.get("id", ""))
+        words = {word for name in classes + ids for word in name}
+        names = classes + [name for name in ids if self.zone == PAGE or not _is_anchor(tag, name)]
+        marking, is_form = [name for name in names if not FURNITURE_WORDS.isdisjoint(name)], "form" in (tag, role)
+        mark = self.mark
+        if marking or is_form:
+            mark = _Mark(mark, any(map(_is_plain, marking)), is_form, self.zone == ARTICLE)
         is_frame = tag in ("html", "body", "main") or role == "main"
         is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        is_marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+        is_declared = tag in FURNITURE_TAGS or role in FURNITURE_ROLES
         # HTML means an article within an article to be a comment on it.
         is_comment = tag == "article" and self.zone == ARTICLE
         is_header = (tag == "header" or "header" in words) and (self.zone > PAGE or words.isdisjoint(STORY_WORDS))
@@ -98,10 +136,11 @@ class _Element(NamedTuple):
             tag if is_block else self.block,
             zlib.crc32(" ".join([tag, *sorted(words)]).encode(), self.place) if is_block else self.place,
             max(self.zone, ARTICLE if is_article else MAIN if "main" in (tag, role) else PAGE),
-            not is_frame and (self.is_furniture or is_hidden or is_marked or is_comment),
-            not is_frame and (self.in_header or is_header),
+            not is_frame and (self.is_furniture or is_hidden or is_declared or is_comment),
+            not (is_frame or is_article) and (self.in_header or is_header),
             self.in_link or (tag == "a" and "href" in attributes),
             self.article or (object() if is_article else None),
+            None if is_frame else mark,
         )
 
 
@@ -165,13 +204,40 @@ def _is_menu(pieces: list[tuple[str, _Element]]) -> bool:
     return linked > 0 and linked >= MENU_LINK_SHARE * sum(sum(map(str.isalnum, piece)) for piece, _ in pieces)
 
 
+def _content_marks(found: list[tuple[str, _Element]]) -> set[_Mark | None]:
+    """The marks around the main content, and None for no mark.
+
+    That content is the longest stretch with a sign of being it: no mark, an article, or a top heading. More signs
+    weigh more, and a plain mark takes one away. Without any sign, a form that holds all text is the content.
+    """
+    sizes, headed = Counter(), {(at.mark, at.article) for _, at in found if at.block == "h1"}
+    for text, at in found:
+        sizes[at.mark, at.article] += len(text)
+
+    def weight(mark: _Mark | None, article: object) -> float:
+        is_plain = mark is not None and mark.is_plain
+        is_article = article is not None and not (is_plain and mark.in_article)
+        signs = (mark is None) + is_article + ((mark, article) in headed)
+        return signs and sizes[mark, article] * SIGN_WEIGHT ** (signs - is_plain)
+
+    weights, around = {stretch: weight(*stretch) for stretch in sizes}, {None}
+    if not any(weights.values()):
+        outermost = {mark.outermost for mark, _ in sizes}
+        return {mark for mark in outermost if mark.is_form and not mark.is_plain and len(outermost) == 1}
+    mark, _ = max(weights, key=weights.get)
+    while mark:
+        around.add(mark)
+        mark = mark.outer
+    return around
+
+
 def read_page(source: str) -> Page:
     """The lines of the page's article if it marks one, else of its main part, else of the whole page.
 
     Furniture, headers other than an article's headings, and lines that are mostly links are left out. Of several
     articles, those with a top heading count, if there are any.
     """
-    found, titles, headed = [], [], set()
+    found, titles = [], []
     for pieces in _blocks(source, titles):
         text = _LOOSE_SPACE.sub(" ", "".join(piece for piece, _ in pieces)).strip(" ")
         if not text.strip():
@@ -182,9 +248,10 @@ def read_page(source: str) -> Page:
         if (element.in_header and not is_heading) or (not is_prose and _is_menu(pieces)):
             continue
         found.append((text, element))
-        if element.block == "h1":
-            titles.append(text)
-            headed.add(element.article)
-    zone, headed = max((element.zone for _, element in found), default=PAGE), headed - {None}
+    around = _content_marks(found)
+    found = [(text, at) for text, at in found if at.mark in around]
+    titles += [text for text, at in found if at.block == "h1"]
+    headed = {at.article for _, at in found if at.block == "h1"} - {None}
+    zone = max((at.zone for _, at in found), default=PAGE)
     lines = [Line(text, at.place) for text, at in found if at.zone == zone and (not headed or at.article in headed)]
     return Page("\n".join(titles), zone == ARTICLE, lines)

@@ -178,7 +178,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is one line per block, with character references decoded and white space reduced. Null or broken
     HTML gives whatever text it has, perhaps none. A page without a host, or alone on it, or beside nothing but
-    copies of itself, loses only what its markup marks as furniture.
+    copies of itself, loses only what its markup marks as furniture. Pages with one host and path are ordered by a
+    hash of their ids, and of two equally near pages the earlier is the neighbour.
     """
     bound_batches(pages.sparkSession)
     host, path = host_and_path("url")

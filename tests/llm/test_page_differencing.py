@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from os.path import commonprefix
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +52,31 @@ def test_lines_of_one_page(source, expected):
     assert [line.text for line in read_page(source).lines] == expected
 
 
+ARTICLE = "<h1>Title</h1><p>The first part.<p>The second part."
+FURNITURE = f"<div class=sidebar>Other stories</div><ol class=comment-list><li><article>{'A reply. ' * 9}</article></ol>"
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        f"<div>Site</div><div class='content-sidebar-wrap'><article>{ARTICLE}</article>{FURNITURE}</div>",
+        f"<article class='post comments-open'>{ARTICLE}<div class=share>Share it</div></article>{FURNITURE}",
+        f"<body><form><nav>Home</nav><div>{ARTICLE}</div>{FURNITURE}</form></body>",
+        "<form><h2>Title</h2><p>The first part.<div class=ad>Buy</div><p>The second part.</form>",
+        "<article><h1>Title</h1><p>The first part.<section id='social-impact'>The second part.</section>"
+        "<section id=comments>A reply.</section></article>",
+        f"<div class=sidebar-wrap><div class=header-fixed><article>{ARTICLE}</article></div></div>",
+        f"<div>{ARTICLE}</div>{FURNITURE}",
+    ],
+)
+def test_marks_around_the_main_content_delete_nothing_of_it(source):
+    assert [line.text for line in read_page(source).lines] == ["Title", "The first part.", "The second part."]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert not read_page("<div class=cookie>We use them</div><article><div class=ad>Buy</div></article><form>Go").lines
+
+
 def templated(section, lines):
     """A page whose markup does not say what is template."""
     body = "".join(f"<p>{line}</p>" for line in lines)
@@ -73,6 +100,38 @@ def test_unmarked_templates_go_however_the_pages_are_split(spark, tasks):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def brute_force_texts(articles):
+    """For articles whose shared lines stand in one order, so that all common lines of two pages align."""
+    texts = {}
+    for url, lines in articles.items():
+        site = sorted(other for other in articles if other.split("/")[2] == url.split("/")[2])
+
+        def remoteness(other):
+            shared = len(commonprefix([url.split("/")[:-1], other.split("/")[:-1]]))
+            return -shared, abs(site.index(other) - site.index(url)), other
+
+        nearest = sorted(set(site) - {url}, key=remoteness)[:6]
+        texts[url] = "\n".join(line for line in lines if sum(line in articles[other] for other in nearest) < 6)
+    return list(texts.values())
+
+
+@pytest.mark.parametrize("tasks", [1, 4, 23])
+def test_pairing_and_voting_equal_brute_force(spark, tasks):
+    chance, articles = random.Random(tasks), {}
+    for number in range(150):
+        host, folders = chance.choice("aaaabbc"), chance.choices("xy", k=chance.randint(0, 3))
+        shared = [f"Notice of {'/'.join(folders[:depth])}." for depth in range(len(folders) + 1)]
+        url = "/".join([f"http://{host}.test", *folders, f"{chance.choice('0z')}{number:03}"])
+        articles[url] = [prose(number, 6), *(line for line in shared if chance.random() < 0.93)]
+    expected, before = brute_force_texts(articles), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        assert texts_of(spark, [(url, f"<article><p>{'<p>'.join(own)}") for url, own in articles.items()]) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 20 < sum("Notice" in text for text in expected) < 140
+
+
 def test_a_marked_article_loses_only_what_all_its_neighbours_hold(spark):
     lines = [[prose(number, 8), *(["Shared by a few."] if number < 4 else [])] for number in range(9)]
     sources = [f"<article><p>{'<p>'.join(own)}<p>Follow us!</article>" for own in lines]
