@@ -2,7 +2,8 @@
 
 All of them treat odd rows alike, unless a docstring says otherwise:
 
-- A null text is an empty one, and a text of any length is processed whole.
+- A null text is an empty one, and a text of any length is processed whole. Tasks take a few megabytes of text at a
+  time but never cut one, so a worker needs memory for up to twenty times the longest text.
 - A row without an id is compared with no other row, and keeps its own result.
 - Repeated rows are one document; where there is a result per row, each gets the same.
 - An empty table gives an empty result with the usual columns.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headpond.functions.sql import let
-from headpond.llm.columns import ascii_lower
+from headpond.llm.columns import ascii_lower, column_named
 from headpond.session import stage, task_count
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -79,11 +79,17 @@ def _kept_text(keep: str) -> Column:
     return F.expr(rf"if({keep} IS NULL, text, array_join({kept}, '\n'))")
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with all its rows and columns, and in ``text`` only the lines that stay. A null text stays null."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """``docs`` with all its columns, and in ``text`` only the lines that stay. A null text stays null.
+
+    With ``drop_emptied``, a document goes if it loses lines and has only white space left. All other rows stay.
+    """
     keep = f"keep_{uuid.uuid4().hex}"
     joined = docs.join(bitmaps.select("doc_id", F.col("keep").alias(keep)), "doc_id", "left")
-    return joined.withColumn("text", _kept_text(keep)).select(*(f"`{name}`" for name in docs.columns))
+    shortened = joined.withColumn("text", _kept_text(keep))
+    if drop_emptied:
+        shortened = shortened.where(F.isnull(keep) | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
+    return shortened.select(*map(column_named, docs.columns))
 
 
 def dedup_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> DataFrame:
