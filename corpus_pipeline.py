@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a long line that five documents hold in just one of them. Every document stays, with its new length."""
-    shortened = apply_bitmaps(docs, keep_bitmaps(docs))
+    """Keep a long line that five documents hold in just one of them. A document goes if that leaves it no text."""
+    shortened = apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else shortened
 
 
