@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,6 +19,8 @@ CLEAN = {number: prose(100 + number, 80) for number in range(120)}
 PLANTED = {
     **{200 + number: f"{prose(300 + number, 40)} idiot moron idiot" for number in range(40)},
     **{300 + number: f"{prose(400 + number, 50)}\n{NOTICE}" for number in range(6)},
+    298: NOTICE,
+    299: f"{NOTICE}\n \n{NOTICE}\n",
     400: CLEAN[0],
     401: edited(CLEAN[1], 1, 1),
     500: " ".join([*ITEM[15:], prose(500, 50), *ITEM[:15]]),
@@ -47,7 +50,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, data_dir):
 
 @pytest.mark.parametrize("rows", [odd_docs(), []], ids=["odd", "empty"])
 def test_stages_keep_columns_and_odd_rows(spark, data_dir, rows):
-    given = docs = frame(spark, documents(rows), DOCUMENTS)
+    given = docs = frame(spark, documents(rows), DOCUMENTS).withColumns({"a`b": F.lit(1), "c.d e": F.lit(2)})
     *filters, (_, encode) = corpus_pipeline.STAGES
     for _, apply in filters:
         docs = stage(apply(spark, docs, data_dir))
