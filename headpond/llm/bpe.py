@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -40,6 +41,7 @@ SHARD_BYTES = 16 * 2**20
 LEARN_BYTES = 2**17
 DECODE_IDS = 2**18
 REMEMBERED_WORDS = 1_500_000
+IS_ASCII_ALNUM = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The bytes that a byte-level vocabulary writes as the character of the same code. The others follow from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -65,7 +67,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
         (parts["model"]["type"], parts["normalizer"], splitter.get("type")) != ("BPE", None, "ByteLevel")
         or (splitter["add_prefix_space"], splitter.get("use_regex", True)) != (False, True)
         or any(parts["model"].get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        or any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     others = sorted(set(range(256)).difference(PRINTABLE_BYTES))
@@ -93,10 +95,15 @@ def chunks_of(texts: Texts) -> Spans:
 
 
 def words_of(texts: Texts) -> Spans:
-    """Cut between a visible character and white space. No token spans that, and neither side affects the other."""
-    spaces = np.flatnonzero((texts.data[1:] == 0x20) | (texts.data[1:] == 0x0A))
+    """Cut between a visible character and white space, and before a stop or comma that follows a letter or digit.
+
+    No token spans such a place, and neither side affects the other.
+    """
+    following = texts.data[1:]
+    spaces = np.flatnonzero((following == ord(" ")) | (following == ord("\n")))
+    stops = np.flatnonzero((following == ord(".")) | (following == ord(",")))
     is_visible = texts.bytes_where(lambda character: character.isprintable() and not character.isspace())
-    return texts.cut_at(spaces[is_visible[spaces]] + 1)
+    return texts.cut_at(np.append(spaces[is_visible[spaces]], stops[IS_ASCII_ALNUM[texts.data[stops]]]) + 1)
 
 
 def _filled(found: pa.Array, missing: pa.Array) -> pa.Array:
