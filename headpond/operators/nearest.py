@@ -91,6 +91,10 @@ class Proximity:
         srid = "srid" if scope and "srid" in points.columns else f"{projection.zone('x', 'y')} AS srid"
         self.points = located(points).selectExpr(*self.point_key, "x", "y", srid)
 
+    def vertex_count(self) -> float:
+        """About how many vertices the shapes have. Planning the grid has usually counted them."""
+        return self._grid.vertices if self._grid else self.shapes.selectExpr(f"sum({_VERTICES})").first()[0]
+
     def nearest_points(self) -> DataFrame:
         """Each shape's nearest points in reach, with all ties."""
         return self._nearest(self.shape_key, per_shape=True)

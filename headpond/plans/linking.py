@@ -16,6 +16,7 @@ from headpond.functions import geometry, projection, wkt
 from headpond.functions.geometry import BOUNDS, DEGREE_DECIMALS, MIDDLE
 from headpond.functions.sql import once
 from headpond.kernels.utm import WEB_MERCATOR
+from headpond.operators.attaching import attach
 from headpond.operators.nearest import LINK_DISTANCE_M, Proximity
 from headpond.operators.ranking import first_row
 from headpond.operators.salting import lookup
@@ -38,6 +39,8 @@ from headpond.sources.tables import SCHEMAS
 # Rows that agree in these columns count as one.
 CLEAN_PAIR_KEY = ("aoi_id", "waterbody_name", "dam_name")
 SITE_KEY = ("aoi_id", "name_of_water_body", "longitude", "latitude", "water_owner")
+# Up to a gigabyte or so of rings, shuffling them to their links is quicker than writing a bucketed table.
+MAX_SHUFFLED_VERTICES = 50_000_000
 
 
 def link_zones(clipped: DataFrame) -> DataFrame:
@@ -122,6 +125,8 @@ class AreaLinks(ABC):
     def pairs(self) -> DataFrame:
         """Each clipped waterbody with its nearest dams in the area, and their ``distance_m``."""
         nearest = self.proximity.nearest_points().join(self.dams, ["aoi_id", self.dam_id])
+        if self.proximity.vertex_count() > MAX_SHUFFLED_VERTICES:
+            return attach(nearest, self.waterbodies, ["aoi_id", self.wb_id])
         return materialize(nearest.join(self.waterbodies, ["aoi_id", self.wb_id]))
 
     def dam_counties(self) -> DataFrame:

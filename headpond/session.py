@@ -71,15 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, for their own session or for ``reader``.
 
     Loops use this: a checkpoint keeps its plan's size estimate, which a self-join squares on every pass.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

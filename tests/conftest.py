@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)
