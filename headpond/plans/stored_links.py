@@ -22,7 +22,7 @@ from headpond.plans.linking import AreaLinks
 from headpond.session import computed_once, in_parallel, materialize
 from headpond.sources.layers import scan_requests
 from headpond.sources.place_store import PlaceStore
-from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES, id_column, read_spread, read_table
+from headpond.sources.tables import COUNTIES, DAMS, WATERBODIES, id_column, is_small, read_spread, read_table
 
 _WATERBODY = {"waterbody_name": "waterbody.gnis_name", "waterbody_areasqkm": "waterbody.areasqkm"}
 _COUNTY = {"county_name": "county.county_name", "county_geoid": "county.geoid"}
@@ -90,6 +90,10 @@ class StoredLayers:
             rows = to_shapes((read_table if self.window else read_spread)(self.spark, self.data_dir, layer))
         return rows.where(geometry.overlaps(self.window)) if self.window else rows
 
+    def is_dealt_whole(self, layer: str) -> bool:
+        """Whether a polygon layer is scanned, and so small that all of it is shuffled to keep the cores busy."""
+        return not (layer in self.replaced or self.store or self.window) and is_small(self.spark, self.data_dir, layer)
+
     def near(self, layer: str, areas: Callable[[], DataFrame]) -> DataFrame:
         """A layer's features, all near the areas among them, with their attributes gathered in one column."""
         if layer in self.replaced:
@@ -143,7 +147,9 @@ class StoredLinks(AreaLinks):
 
     @computed_once
     def nearby_waterbodies(self) -> DataFrame:
-        """Only these are copied for the joins to read, not the whole layer."""
+        """Only these are copied for the joins to read. A small layer is copied whole, without waiting for the areas."""
+        if self.layers.is_dealt_whole(WATERBODIES):
+            return in_parallel(self.spark, lambda: materialize(self._near(WATERBODIES)), lambda: self.areas)[0]
         shapes, areas = in_parallel(self.spark, partial(self._near, WATERBODIES), lambda: self.areas)
         return materialize(roughly_within(shapes, areas))
 

@@ -54,18 +54,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is too small to give every core a file split."""
+    cores = spark.sparkContext.defaultParallelism
+    return folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * SMALL_BYTES_PER_CORE
+
+
 def read_spread(
     spark: SparkSession, data_dir: str, name: str, choose: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Read a table, or the rows of it that ``choose`` keeps (see :func:`chosen_rows`), for costly work on each row.
 
-    A table too small to give every core a file split is dealt out first. A large one is not shuffled.
+    A small table is dealt out first. A large one is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     rows = chosen_rows(rows, choose) if choose else rows
-    if folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, id_column(name))
-    return rows
+    return rows.repartition(cores, id_column(name)) if is_small(spark, data_dir, name) else rows
 
 
 def chosen_rows(scan: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

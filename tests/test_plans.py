@@ -10,6 +10,7 @@ from headpond import session
 from headpond.operators.salting import lookup
 from headpond.plans import area_tables, dam_quality, joins, layers, replies, requests, runs, summaries
 from headpond.plans.stored_links import StoredLinks
+from headpond.sources import tables
 from headpond.sources.place_store import PlaceStore
 from headpond.streaming import links
 from tests.brute_force import plane
@@ -49,7 +50,10 @@ def test_scans_read_only_the_columns_in_use(spark, world_dir):
     assert "ReadSchema: struct<dam_id:bigint,dam_name:string,x:double,y:double>" in plan
 
 
-def test_only_nearby_waterbodies_are_copied_and_only_cut_ones_meet_python(spark, world_dir, brute_force, stages):
+def test_only_nearby_waterbodies_are_copied_and_only_cut_ones_meet_python(
+    spark, world_dir, brute_force, stages, monkeypatch
+):
+    monkeypatch.setattr(tables, "SMALL_BYTES_PER_CORE", 0)
     run = StoredLinks.read(spark, world_dir)
     reach = [np.add(area.box, [-0.25, -0.25, 0.25, 0.25]) for area in brute_force.areas.values()]
     nearby = {w.id for w in brute_force.waterbodies if any(plane.overlap(w.box, box) for box in reach)}
