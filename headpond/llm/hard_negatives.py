@@ -29,7 +29,8 @@ from headpond.session import stage, task_count
 
 SHARD_COMPONENTS = 2**22
 LANE_COMPONENTS = 2**20
-MIN_SHARD_VECTORS = 64
+# However many tasks there are, a shard holds so many vectors for each one that it returns to a band.
+VECTORS_PER_RESULT = 64
 # Short vectors count as so long when lanes and shards are sized, since each row costs something besides.
 MIN_WIDTH = 32
 WAVE_GROWTH = 8
@@ -146,7 +147,7 @@ def _best_in_bands(
     tasks = task_count(anchors.sparkSession)
     count, width = candidates.selectExpr("count(*)", "greatest(1, max(size(vector)))").first()
     lane_size, shard_size = (math.ceil(most / max(width, MIN_WIDTH)) for most in (LANE_COMPONENTS, SHARD_COMPONENTS))
-    shard_size = min(shard_size, max(MIN_SHARD_VECTORS, math.ceil(count / tasks)))
+    shard_size = min(shard_size, max(VECTORS_PER_RESULT * size, math.ceil(count / tasks)))
     scope = F.pmod(F.xxhash64("label"), F.lit(count // shard_size + 1 if same_label else 1))
     anchors, candidates = anchors.withColumn("scope", scope), candidates.withColumn("scope", scope)
     lanes = anchors.groupBy("scope").agg(F.expr(f"ceil(count(*) / {lane_size}) AS lanes"))
