@@ -53,7 +53,7 @@ def test_lines_of_one_page(source, expected):
 
 
 ARTICLE = "<h1>Title</h1><p>The first part.<p>The second part."
-FURNITURE = f"<div class=sidebar>Other stories</div><ol class=comment-list><li><article>{'A reply. ' * 9}</article></ol>"
+FURNITURE = f"<div class=sidebar>More</div><ol class=comment-list><li><article>{'A reply. ' * 9}</article></ol>"
 
 
 @pytest.mark.parametrize(
