@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from headpond.kernels.rings import close_segments
+
 Point = tuple[float, float]
 Loop = list[Point]
 Segment = tuple[Point, Point]
@@ -51,15 +53,13 @@ def _unsnapped(loop: Loop) -> Loop:
     return list(dict.fromkeys((x / _GRID, y / _GRID) for x, y in loop))
 
 
-def _stops(edges: set[Segment]) -> dict[Segment, set[Point]]:
-    """Sweep from west to east and find, for each edge, its ends and the points where others meet it."""
+def _stops(edges: list[Segment]) -> dict[Segment, set[Point]]:
+    """For each of some distinct edges, its ends and the points where others meet it."""
     stops = {edge: set(edge) for edge in edges}
-    open_edges = []
-    for a, b in sorted(edges):
-        south, north = sorted((a[1], b[1]))
-        open_edges = [entry for entry in open_edges if entry[1] > a]
-        for c, d, other_south, other_north in open_edges:
-            if other_south > north or other_north < south:
+    for pairs in close_segments(*np.array(edges, float).reshape(-1, 4).view(complex).T):
+        for first, second in pairs.T.tolist():
+            (c, d), (a, b) = sorted((edges[first], edges[second]))
+            if d <= a:
                 continue
             at_a, at_b = _turn(c, d, a), _turn(c, d, b)
             if (at_a > 0 and at_b > 0) or (at_a < 0 and at_b < 0):
@@ -72,7 +72,6 @@ def _stops(edges: set[Segment]) -> dict[Segment, set[Point]]:
             for side, point, start, end in ((at_a, a, c, d), (at_b, b, c, d), (at_d, d, a, b)):
                 if side == 0 and start < point < end:
                     stops[start, end].add(point)
-        open_edges.append((a, b, south, north))
     return stops
 
 
@@ -85,7 +84,7 @@ def _passes_below(segment: Segment, doubled: Point) -> bool:
 def _overlay(regions: Sequence[list[Loop]]) -> dict[Segment, Piece]:
     """Cut all outlines where they meet. Pieces run from their lesser to their greater end."""
     steps = [(number, step) for number, loops in enumerate(regions) for loop in loops for step in _steps(loop)]
-    stops = _stops({(min(step), max(step)) for _, step in steps})
+    stops = _stops(list(dict.fromkeys((min(step), max(step)) for _, step in steps)))
     passes, walk = defaultdict(dict), []
     for number, (a, b) in steps:
         for p, q in list(pairwise(sorted(stops[min(a, b), max(a, b)], reverse=a > b))) or [(a, a)]:

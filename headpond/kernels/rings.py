@@ -9,6 +9,10 @@ import numpy as np
 from headpond.kernels.batches import bounded_steps, owners, ranges, starts
 
 PAIRS_PER_STEP = 2**18
+# Outlines are surely apart at this distance, as a share of their largest coordinate: about 1e-10 degrees.
+CLEARANCE = 2.0**-40
+# The boxes of so few segments are compared sooner all at once than level by level.
+FEW_SEGMENTS = 256
 
 
 def cross(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -100,6 +104,22 @@ class Rings:
             yield point[is_east], edge[is_east], rise[is_east]
 
 
+def close_segments(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of the segments from ``a`` to ``b``, among them all that meet, even if their ends were rounded.
+
+    That takes about n log n steps if the segments are in the order of the outlines that they come from.
+    """
+    if len(a) <= FEW_SEGMENTS:
+        low, high = np.sort([[end.real, end.imag] for end in (a, b)], axis=0)
+        reaches = (low[:, :, None] <= high[:, None]).all(axis=0)
+        yield np.stack(np.nonzero(np.triu(reaches & reaches.T, 1)))
+    else:
+        # As rings of one edge each, no two segments are neighbours or share a chain.
+        loose = Rings(a, np.ones(len(a), int), np.zeros(len(a), int))
+        loose.b = b
+        yield from loose.close_edges(CLEARANCE * abs(np.append(a, b)).max(keepdims=True), lambda group: group == 0)
+
+
 def _boxes_meet(middles: np.ndarray, axes: np.ndarray, halves: np.ndarray, slack: np.ndarray) -> np.ndarray:
     """For two rows of boxes: whether no side of either parts them."""
     gaps, turn, others = (middles[1] - middles[0]) * axes.conj(), axes[1] * axes[0].conj(), halves[::-1]

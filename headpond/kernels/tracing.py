@@ -14,10 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 from headpond.kernels.batches import Shapes, starts
-from headpond.kernels.rings import Rings, cross
+from headpond.kernels.rings import CLEARANCE, Rings, cross
 
-# Outlines must keep this far apart, as a share of their largest coordinate: about 1e-10 degrees.
-CLEARANCE = 2.0**-40
 # An area that is so small a share of its own terms may be all rounding.
 CANCELLATION = 1e-7
 

@@ -159,3 +159,28 @@ def test_the_boxes_compared_grow_no_faster_than_n_log_n(shape, no_overlay, monke
         [polygons] = united([[[ring] for ring in shape(count)]])
         assert sum(len(loop) for [loop] in polygons) == count
     assert compared[32_000] < 16 * np.log(32_000) / np.log(2000) * compared[2000]
+
+
+@REPEATABLE
+@given(st.lists(ANY, min_size=1, max_size=3), ANY)
+def test_the_overlay_finds_the_same_contacts_as_a_comparison_of_all_edges(shape, mask):
+    def overlaid():
+        return overlay.unite([[ring] for ring in shape], mask), overlay.intersect(shape, [mask])
+
+    at_once = overlaid()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rings, "FEW_SEGMENTS", 0)
+        by_levels = overlaid()
+        patch.setattr(overlay, "close_segments", lambda a, b: [np.stack(np.triu_indices(len(a), 1))])
+        assert at_once == by_levels == overlaid()
+
+
+@pytest.mark.parametrize("count", [2000, 16_000])
+def test_a_long_shore_that_a_pond_touches_takes_few_exact_tests_per_edge(count, monkeypatch):
+    lake, tests, turn = jagged(count), Counter(), overlay._turn
+    tip = max(lake)
+    pond = [tip, (tip[0] + 0.01, tip[1] - 0.001), (tip[0] + 0.01, tip[1] + 0.001)]
+    monkeypatch.setattr(overlay, "_turn", lambda *points: tests.update(turns=1) or turn(*points))
+    [polygons] = united([[[lake], [pond]]])
+    assert sorted(sorted(loop) for [loop] in polygons) == sorted(map(sorted, [lake, pond]))
+    assert 0 < tests["turns"] < 10 * count
