@@ -5,7 +5,8 @@ triangle inequality bounds the score of anything in an annulus around a pivot. A
 at its own key, and then only pages with an annulus whose bound reaches its k-th score. Within a page it takes
 annuli by falling bound, until none can change its result.
 
-Queries travel to pages by a shuffle, so there may be any number of both.
+Queries travel to pages by a shuffle, so there may be any number of both. A page is one row of packed integers.
+After their first page, neighbouring queries travel packed too, as a block that goes wherever any of them must.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from headpond.kernels.batches import ranges, starts
-from headpond.llm.arrays import changes, lists, mix
+from headpond.llm.arrays import changes, groups, mix
 from headpond.llm.columns import bound_batches, drawn
-from headpond.llm.vectors import SCORE_LIMIT, inner_products, lengths, matrix
+from headpond.llm.vectors import SCORE_LIMIT, inner_products, lengths, matrix, packed, unpacked
 from headpond.operators.salting import lookup
-from headpond.session import stage, task_count
+from headpond.session import materialize, stage, task_count
 
 ANNULI_PER_PIVOT = 16
 VECTORS_PER_PIVOT = 1024
@@ -36,7 +38,17 @@ STEP_VECTORS = 256
 QUERIES_PER_LANE = 4096
 ROWS_PER_STEP = 128
 NO_SCORE = -SCORE_LIMIT
-QUERIES_SCHEMA = "query_id bigint, vector array<bigint>, floor bigint"
+PAGES = pa.schema(
+    {"page": pa.int64(), "ids": pa.binary(), "vectors": pa.binary()}
+    | dict.fromkeys(("number", "size"), pa.list_(pa.int64()))
+    | dict.fromkeys(("inner", "outer", "longest"), pa.list_(pa.float64()))
+)
+BLOCKS = pa.schema(
+    dict.fromkeys(("ids", "vectors", "floors"), pa.binary())
+    | dict.fromkeys(("visitor", "query_count", "pairs_in_reach"), pa.int64())
+    | {"pages": pa.list_(pa.int64())}
+)
+FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -66,6 +78,9 @@ class Pivots(NamedTuple):
     def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return matrix(column, self.points.shape[1])
 
+    def unpacked(self, packs: pa.ChunkedArray) -> np.ndarray:
+        return unpacked(packs).reshape(-1, self.points.shape[1])
+
     def keys(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's annulus, numbered by pivot and then outwards, and its distance from that pivot."""
         distances = _distances(vectors, self.points)
@@ -93,15 +108,37 @@ class Annuli(NamedTuple):
     longest: np.ndarray
 
 
+class Queries(NamedTuple):
+    """Queries within a task, each with the score that a candidate must reach."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+
+    def take(self, places: np.ndarray) -> Queries:
+        return Queries(*(column[places] for column in self))
+
+
 class PivotIndex(NamedTuple):
-    """The ``entries`` by page, and their directory, which has at most 16,384 annuli."""
+    """The ``pages``, one row each, and their directory, which has at most 16,384 annuli."""
 
-    entries: DataFrame
+    pages: DataFrame
     pivots: Pivots
     annuli: Annuli
     page_size: int
 
 
+def _as_page(pivots: Pivots, entries: pa.Table) -> pa.Table:
+    """A page's entries packed in the order of their keys, with the :class:`Annuli` that a search takes as steps."""
+    entries = entries.sort_by([("annulus", "ascending"), ("distance", "ascending")])
+    ids, annulus, distance, length = (entries[name].to_numpy() for name in ("vec_id", "annulus", "distance", "length"))
+    firsts = np.flatnonzero(changes(annulus) | (np.arange(len(entries)) % STEP_VECTORS == 0))
+    ends, longest = np.append(firsts[1:], len(entries)), np.maximum.reduceat(length, firsts)
+    steps = Annuli(annulus[firsts], ends - firsts, distance[firsts], distance[ends - 1], longest)
+    page = {"page": entries["page"][0].as_py(), "ids": packed(ids), "vectors": packed(pivots.matrix(entries["vector"]))}
+    return pa.Table.from_pylist([page | steps._asdict()], PAGES)
+
+
 def build_index(vectors: DataFrame, sample_size: int = 8192) -> PivotIndex:
     """Index all of ``vectors`` (vec_id, vector), with pivots fitted to at most ``sample_size`` of them.
 
@@ -130,28 +167,28 @@ def build_index(vectors: DataFrame, sample_size: int = 8192) -> PivotIndex:
     directory = pa.table({"annulus": annuli.number, "first": starts(annuli.size)[:-1], "size": annuli.size})
     placed = keyed.join(F.broadcast(spark.createDataFrame(directory)), "annulus")
     page = f"(first + pmod(xxhash64(vec_id), size)) div {page_size} AS page"
-    return PivotIndex(placed.selectExpr("* EXCEPT (first, size)", page), pivots, annuli, page_size)
-
-
-def _search_page(pivots: Pivots, queries: pa.Table, page: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k best scores in a page that reach its ``floor``, with their ids."""
-    page = page.sort_by([("annulus", "ascending"), ("distance", "ascending")])
-    asked, stored = pivots.matrix(queries["vector"]), pivots.matrix(page["vector"])
-    ids, annulus, distance, length = (page[name].to_numpy() for name in ("vec_id", "annulus", "distance", "length"))
-    own_ids, floors = queries["query_id"].to_numpy(), queries["floor"].to_numpy().copy()
-    firsts = np.flatnonzero(changes(annulus) | (np.arange(len(page)) % STEP_VECTORS == 0))
-    ends = np.append(firsts[1:], len(page))
-    longest = np.maximum.reduceat(length, firsts)
-    bounds = pivots.bounds(asked, Annuli(annulus[firsts], ends - firsts, distance[firsts], distance[ends - 1], longest))
-    best, best_ids = np.full((len(asked), k), NO_SCORE), np.zeros((len(asked), k), np.int64)
+    by_page = placed.selectExpr("* EXCEPT (first, size)", page).groupBy("page")
+    pages = by_page.applyInArrow(lambda entries: _as_page(pivots, entries), from_arrow_schema(PAGES))
+    # A checkpoint is read row by row, where a Parquet scan would decode thousands of pages at once.
+    return PivotIndex(materialize(pages), pivots, annuli, page_size)
+
+
+def _search_page(pivots: Pivots, asked: Queries, page: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k best scores in a page that reach its floor, with their ids."""
+    best, best_ids = np.full((len(asked.ids), k), NO_SCORE), np.zeros((len(asked.ids), k), np.int64)
+    if not len(asked.ids) or not len(page):
+        return best, best_ids
+    ids, stored, floors = unpacked(page["ids"]), pivots.unpacked(page["vectors"]), asked.floors.copy()
+    steps = Annuli(*(page[name][0].values.to_numpy() for name in Annuli._fields))
+    bounds, step_starts = pivots.bounds(asked.vectors, steps), starts(steps.size)
     for step in np.argsort(-bounds.max(axis=0)):
         if bounds[:, step].max() < floors.min():
             break
-        rows, inside = np.flatnonzero(bounds[:, step] >= floors), slice(firsts[step], ends[step])
+        rows, inside = np.flatnonzero(bounds[:, step] >= floors), slice(*step_starts[step : step + 2])
         if not len(rows):
             continue
-        is_other = own_ids[rows, None] != ids[inside]
-        scores = inner_products(asked[rows], stored[inside], is_other)
+        is_other = asked.ids[rows, None] != ids[inside]
+        scores = inner_products(asked.vectors[rows], stored[inside], is_other)
         scores[(scores < floors[rows, None]) | ~is_other] = NO_SCORE
         gains = (scores > NO_SCORE).any(axis=1)
         rows, scores = rows[gains], scores[gains]
@@ -163,21 +200,67 @@ def _search_page(pivots: Pivots, queries: pa.Table, page: pa.Table, k: int) -> t
     return best, best_ids
 
 
-def _visit(index: PivotIndex, queries: DataFrame, pages_of: Callable, search: Callable, schema: str) -> DataFrame:
-    """Call ``search`` with each page and a bounded lane of the queries that ``pages_of`` sends to it."""
+def _visit(index: PivotIndex, visits: DataFrame, search: Callable, schema: pa.Schema) -> DataFrame:
+    """Call ``search`` with each page and a bounded lane of its ``visits`` (page, visitor, query_count)."""
+    lanes = visits.groupBy("page").agg(F.expr(f"ceil(sum(query_count) / {QUERIES_PER_LANE}) AS lanes"))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.append_column("pages", pages_of(batch)) for batch in _steps(batches))
+    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+        laned = lookup(rows, lanes, ["page"]).selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
+        # Few bytes mean much work here, so the shuffle must not be coalesced.
+        return laned.repartition(task_count(rows.sparkSession), "page", "lane").groupBy("page", "lane")
 
-    routed = stage(queries.mapInArrow(route, f"{QUERIES_SCHEMA}, pages array<bigint>"))
-    visits = routed.selectExpr("* EXCEPT (pages)", "explode(pages) AS page")
-    lanes = visits.groupBy("page").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_LANE}) AS lanes"))
+    dealt = in_lanes(visits, "pmod(xxhash64(visitor), lanes)")
+    copied = in_lanes(index.pages, "explode(sequence(0, lanes - 1))")
+    return dealt.cogroup(copied).applyInArrow(search, from_arrow_schema(schema))
 
-    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
-        return lookup(rows, lanes, ["page"]).selectExpr("* EXCEPT (lanes)", f"{lane} AS lane").groupBy("page", "lane")
 
-    dealt = in_lanes(visits, "pmod(xxhash64(query_id), lanes)")
-    return dealt.cogroup(in_lanes(index.entries, "explode(sequence(0, lanes - 1))")).applyInArrow(search, schema)
+def _query_blocks(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Blocks of neighbouring queries with the floors that their own page gives, and the ``pages`` still in reach."""
+    _, pivots, annuli, page_size = index
+    positions = starts(annuli.size)
+    first_pages = positions[:-1] // page_size
+    page_counts = (positions[1:] - 1) // page_size - first_pages + 1
+
+    def add_own_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _steps(batches):
+            at = np.searchsorted(annuli.number, pivots.keys(pivots.matrix(batch["vector"]))[0])
+            draws = (mix(batch["visitor"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
+            places = positions[at] + draws % np.append(annuli.size, 1)[at]
+            yield batch.append_column("page", pa.array(places // page_size))
+
+    def as_block(members: Queries) -> dict:
+        in_reach = pivots.bounds(members.vectors, annuli) >= members.floors[:, None]
+        of_any = in_reach.any(axis=0)
+        return {name: packed(values) for name, values in members._asdict().items()} | {
+            "visitor": members.ids.min(),
+            "query_count": len(members.ids),
+            "pairs_in_reach": in_reach.sum(axis=0) @ annuli.size,
+            "pages": np.unique(ranges(first_pages[of_any], page_counts[of_any])),
+        }
+
+    def with_floors(lane: pa.Table, page: pa.Table) -> pa.Table:
+        lane = lane.sort_by("visitor")
+        asked = Queries(lane["visitor"].to_numpy(), pivots.matrix(lane["vector"]), np.full(len(lane), NO_SCORE))
+        asked = asked._replace(floors=_search_page(pivots, asked, page, k)[0][:, -1])
+        blocks = [
+            as_block(asked.take(near[at : at + ROWS_PER_STEP]))
+            for _, near in groups(pivots.keys(asked.vectors)[0] // ANNULI_PER_PIVOT)
+            for at in range(0, len(near), ROWS_PER_STEP)
+        ]
+        return pa.Table.from_pylist(blocks, BLOCKS)
+
+    asked = queries.selectExpr("vec_id AS visitor", "vector").distinct()
+    placed = stage(asked.mapInArrow(add_own_page, "visitor bigint, vector array<bigint>, page bigint"))
+    return stage(_visit(index, placed.withColumn("query_count", F.lit(1)), with_floors, BLOCKS))
+
+
+def share_in_reach(index: PivotIndex, queries: DataFrame, k: int) -> float:
+    """The share of all pairs of query and entry that the bounds leave after each query's first page; 0 without any.
+
+    This costs one page per query, and tells beforehand how near :func:`top_k` will come to scoring all pairs.
+    """
+    share = f"coalesce(try_divide(sum(double(pairs_in_reach)), sum(query_count) * {index.annuli.size.sum()}D), 0D)"
+    return _query_blocks(index, queries, k).selectExpr(share).first()[0]
 
 
 def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -186,33 +269,15 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     The entry with the query's own id is no candidate. Ties go to the smaller id, and with fewer than k
     candidates all are returned. A repeated query is answered once. A score of 2^62 or more raises an error.
     """
-    _, pivots, annuli, page_size = index
-    positions = starts(annuli.size)
-    first_pages, last_pages = positions[:-1] // page_size, (positions[1:] - 1) // page_size
-
-    def own_page(batch: pa.RecordBatch) -> pa.Array:
-        annulus, _ = pivots.keys(pivots.matrix(batch["vector"]))
-        at = np.searchsorted(annuli.number, annulus)
-        within = (mix(batch["query_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64) % np.append(annuli.size, 1)[at]
-        return lists((positions[at] + within) // page_size, np.arange(len(batch) + 1))
-
-    def pages_in_reach(batch: pa.RecordBatch) -> pa.Array:
-        in_reach = pivots.bounds(pivots.matrix(batch["vector"]), annuli) >= batch["floor"].to_numpy()[:, None]
-        pages = [np.unique(ranges(first_pages[row], (last_pages - first_pages + 1)[row])) for row in in_reach]
-        return pa.array(pages, pa.list_(pa.int64()))
-
-    def with_floors(asked: pa.Table, page: pa.Table) -> pa.Table:
-        floors = _search_page(pivots, asked, page, k)[0][:, -1] if len(asked) and len(page) else asked["floor"]
-        return pa.table({"query_id": asked["query_id"], "vector": asked["vector"], "floor": floors})
-
-    def best_of_page(asked: pa.Table, page: pa.Table) -> pa.Table:
-        nothing = np.empty((0, k), np.int64)
-        scores, ids = _search_page(pivots, asked, page, k) if len(asked) and len(page) else (nothing, nothing)
+    pivots = index.pivots
+
+    def best_of_page(blocks: pa.Table, page: pa.Table) -> pa.Table:
+        asked = Queries(unpacked(blocks["ids"]), pivots.unpacked(blocks["vectors"]), unpacked(blocks["floors"]))
+        scores, ids = _search_page(pivots, asked, page, k)
         found = np.nonzero(scores > NO_SCORE)
-        return pa.table({"query_id": asked["query_id"].take(found[0]), "vec_id": ids[found], "score": scores[found]})
+        return pa.table([asked.ids[found[0]], ids[found], scores[found]], schema=FOUND)
 
-    asked = queries.selectExpr("vec_id AS query_id", "vector", f"{NO_SCORE}L AS floor").distinct()
-    floored = _visit(index, asked, own_page, with_floors, QUERIES_SCHEMA)
-    found = _visit(index, floored, pages_in_reach, best_of_page, "query_id bigint, vec_id bigint, score bigint")
+    visits = _query_blocks(index, queries, k).selectExpr("* EXCEPT (pages)", "explode(pages) AS page")
+    found = _visit(index, visits, best_of_page, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -32,6 +32,19 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers in the fewest bytes that hold each of them, after one byte that says how many those are."""
+    least, most = values.min(initial=0), values.max(initial=0)
+    size = next(size for size in (1, 2, 4, 8) if np.iinfo(f"i{size}").min <= least and most <= np.iinfo(f"i{size}").max)
+    return bytes([size]) + values.astype(f"<i{size}").tobytes()
+
+
+def unpacked(packs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The integers of all packs in a column, one after another."""
+    parts = (np.frombuffer(pack, f"<i{pack[0]}", offset=1) for pack in packs.to_pylist())
+    return np.concatenate([np.empty(0, np.int64), *parts])
+
+
 def lengths(points: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", points, points, dtype=float))
 

@@ -7,7 +7,7 @@ import pytest
 
 from headpond.llm import jobs, pivot_search
 from headpond.llm.jobs_sql import NEAREST_VECTORS_SQL
-from headpond.llm.vectors import quantised
+from headpond.llm.vectors import packed, quantised, unpacked
 from tests.llm.corpus import frame, rows_of, sql_rows
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -69,5 +69,33 @@ def test_bounds_rule_out_other_clusters(spark):
     assert (in_reach @ index.annuli.size).mean() < 0.5 * len(rows)
 
 
+@pytest.mark.parametrize(
+    ("values", "size"),
+    [([], 1), ([-128, 127], 1), ([128], 2), ([-129], 2), ([2**15], 4), ([-(2**31) - 1], 8), ([-(2**63), 2**63 - 1], 8)],
+)
+def test_packs_take_the_fewest_bytes_and_come_back_exactly(values, size):
+    pack = packed(np.array(values, np.int64))
+    assert len(pack) == 1 + size * len(values)
+    assert unpacked(pa.array([pack, packed(np.array([7])), pack])).tolist() == [*values, 7, *values]
+
+
+def test_queries_travel_in_blocks_to_the_pages_of_their_own_cluster(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "PAGE_COMPONENTS", 1600)
+    vectors = quantised(frame(spark, clustered(4000), EMBEDDINGS))
+    index = pivot_search.build_index(vectors)
+    blocks = pivot_search._query_blocks(index, vectors, 5).toArrow()
+    assert sorted(unpacked(blocks["ids"])) == sorted(unpacked(index.pages.toArrow()["ids"])) == list(range(4000))
+    assert index.pages.count() == 20 and len(blocks) < 60
+    assert np.mean([len(pages) for pages in blocks["pages"]]) < 10
+    assert 0 < pivot_search.share_in_reach(index, vectors, 5) < 0.5
+
+
+def test_queries_find_nothing_in_an_empty_index(spark):
+    index = pivot_search.build_index(quantised(frame(spark, [], EMBEDDINGS)))
+    queries = quantised(frame(spark, clustered(9), EMBEDDINGS))
+    assert rows_of(pivot_search.top_k(index, queries, 5)) == []
+    assert pivot_search.share_in_reach(index, queries, 5) == 0
+
+
 def test_job_equals_its_sql(spark, sample_dir):
     assert rows_of(jobs.nearest_vectors(spark, sample_dir)) == sql_rows(NEAREST_VECTORS_SQL, sample_dir, "embeddings")
