@@ -39,7 +39,7 @@ from headpond.sources.tables import SCHEMAS
 # Rows that agree in these columns count as one.
 CLEAN_PAIR_KEY = ("aoi_id", "waterbody_name", "dam_name")
 SITE_KEY = ("aoi_id", "name_of_water_body", "longitude", "latitude", "water_owner")
-# Up to a gigabyte or so of rings, shuffling them to their links is quicker than writing a bucketed table.
+# Shuffling rings to their links is quicker. Beyond a gigabyte or so, a bucketed table keeps them off executors' disks.
 MAX_SHUFFLED_VERTICES = 50_000_000
 
 
