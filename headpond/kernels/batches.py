@@ -66,6 +66,27 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths)
 
 
+def _equal_runs(values: np.ndarray, run_starts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Those of the ``asked`` runs that hold the same values as the run before them."""
+    sizes = np.diff(run_starts)
+    asked = asked[sizes[asked] == sizes[asked - 1]]
+    run, places = np.repeat(asked, sizes[asked]), ranges(run_starts[asked], sizes[asked])
+    return asked[np.bincount(run[values[places] != values[places - sizes[run]]], minlength=len(sizes))[asked] == 0]
+
+
+def repeats(*columns: pa.Array) -> np.ndarray:
+    """Whether each row equals the row before it, in columns of nested lists of vertices. Null counts as empty."""
+    rows = np.arange(len(columns[0]))
+    alike = rows[1:]
+    for column in columns:
+        row_starts = np.arange(len(rows) + 1)
+        while not pa.types.is_struct(column.type):
+            column, item_starts = unnest(column)
+            alike, row_starts = _equal_runs(np.diff(item_starts), row_starts, alike), item_starts[row_starts]
+        alike = _equal_runs(positions(*column.flatten()), row_starts, alike)
+    return np.isin(rows, alike)
+
+
 def bounded_steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into runs whose sizes add up to about ``limit``. An item is never cut."""
     firsts = np.flatnonzero(np.diff(starts(sizes)[:-1] // limit, prepend=-1))

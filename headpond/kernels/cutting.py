@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from headpond.kernels import overlay
-from headpond.kernels.batches import Shapes, bounded_steps, owners, ranges, starts, unnest
+from headpond.kernels.batches import Shapes, bounded_steps, owners, ranges, repeats, starts, unnest
 from headpond.kernels.rings import Rings
 from headpond.kernels.tracing import Tracing
 
@@ -49,16 +49,21 @@ def _replaced(column: pa.Array, rows: np.ndarray, values: pa.Array | Callable[[i
 
 
 def unite(groups: pa.Array, windows: pa.Array) -> pa.Array:
-    """For each list of even-odd regions: the valid polygons that they cover, within its window if it has one."""
-    listed, group_starts = unnest(groups)
+    """For each list of even-odd regions: the valid polygons that they cover, within its window if it has one.
+
+    A join gives a lake once for each request and county that it meets, in rows that follow each other. Such a run
+    of equal rows is traced once.
+    """
+    is_new = ~repeats(groups, windows)
+    rows, (listed, group_starts) = np.flatnonzero(is_new), unnest(groups)
     regions, frames = Shapes.from_arrow(listed), Shapes.from_arrow(windows)
-    spans = regions.shape_starts[np.stack([group_starts[:-1], group_starts[1:]])]
-    polygons = _polygons(_tracings(regions, spans, frames, np.arange(len(groups))))
+    members = group_starts[np.stack([rows, rows + 1])]
+    polygons = _polygons(_tracings(regions, regions.shape_starts[members], frames, rows))
 
-    def exactly(row: int) -> list:
-        return overlay.unite(list(map(regions.rings_of, range(*group_starts[row : row + 2]))), *frames.rings_of(row))
+    def exactly(place: int) -> list:
+        return overlay.unite(list(map(regions.rings_of, range(*members[:, place]))), *frames.rings_of(rows[place]))
 
-    return _replaced(polygons, np.flatnonzero(polygons.is_null()), exactly)
+    return _replaced(polygons, np.flatnonzero(polygons.is_null()), exactly).take(np.cumsum(is_new) - 1)
 
 
 def clip(shapes: pa.Array, masks: pa.Array) -> pa.Array:

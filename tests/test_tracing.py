@@ -126,6 +126,23 @@ def test_rings_that_cross_themselves_and_each_other_become_valid_polygons_in_the
     assert sum(len(polygon) > 1 for polygons in found for polygon in polygons) > 20
 
 
+def test_a_lake_that_a_join_repeats_is_traced_once(monkeypatch):
+    lake, pond, traced, tracing = [[winding(2000)], [jagged(9, 0.001)]], [[jagged(30)]], [], cutting.Tracing
+    [one_lake], [one_pond] = united([lake]), united([pond])
+    monkeypatch.setattr(cutting, "Tracing", lambda some, *rest: traced.append(len(some.a)) or tracing(some, *rest))
+    assert united([lake] * 20 + [pond, [], [], pond, pond]) == [one_lake] * 20 + [one_pond, [], [], one_pond, one_pond]
+    assert sum(traced) == 2009 + 2 * 30
+
+
+def test_rows_with_the_same_vertices_differ_by_their_rings_regions_and_windows():
+    outer, inner = plane.box_ring((0, 0, 4, 4)), plane.box_ring((1, 1, 3, 3))
+    groups = [[[outer, inner]], [[outer], [inner]], [[outer + inner]], [[outer]], [[outer]], [[outer]], [[inner]]]
+    windows = [None] * 4 + [[plane.box_ring((2, 2, 5, 5))]] * 3
+    found = united(groups, windows)
+    assert found == [united([group], [window])[0] for group, window in zip(groups, windows)]
+    assert [area_of(polygons) for polygons in found[:2] + found[3:]] == [12, 16, 16, 4, 4, 1]
+
+
 def test_a_hole_goes_to_the_smallest_shell_around_it(no_overlay):
     nested = [jagged(12 + step, 0.04 / 2**step) for step in range(4)]
     [polygons] = united([[nested]])
