@@ -7,6 +7,9 @@ per document. Crowds cost about as much as their size:
 2. Of its groups that are too large for a tile, a document is dealt into two. That connects a crowd of near copies.
 3. If such a group is still not one component, as when its documents merely share a passage, an exact prefix
    filter (Xiao et al., 2008) finds those that could have a further link. They meet all their possible partners.
+
+Tiles first meet as bitmaps of a byte or two per shingle, which rule out most pairs and never a true link. Only
+the texts that may still be linked are then dealt out, so a family of texts from one template is not multiplied.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headpond.llm.arrays import hash_rows, lists
+from headpond.llm.arrays import hash_rows, lists, mix
 from headpond.llm.bit_filter import likely_among
 from headpond.llm.columns import texts_by_id
 from headpond.llm.lookups import Block, Blocks
 from headpond.llm.mapped import new_folder
-from headpond.llm.shingles import ShingleSets, linked_roots
+from headpond.llm.shingles import ShingleSets, linked_roots, possible_roots
 from headpond.llm.tallies import SumTable, Tally, exchange, shard_count, totals
 from headpond.llm.text import slices
 from headpond.operators.components import connected_components, with_component
@@ -89,6 +92,37 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return large.union(members.where("blocks = 1").selectExpr("xxhash64(group)", "doc_id"))
 
 
+def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = ShingleSets.from_arrow(batch["text"], similarity.shingle_words)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "bitmap": sets.bitmaps()})
+
+    return texts.mapInArrow(draw, "doc_id bigint, n_shingles bigint, bitmap binary")
+
+
+def _screened(bitmaps: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The parts of ``tiles`` that possible links between components hold together, as tiles of their own.
+
+    A part is named by its members, so one that turns up in several tiles is confirmed once.
+    """
+    columns = ["tile", "doc_id", "n_shingles", "component_id", "bitmap"]
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, tile in groupby(rows, itemgetter(0)):
+            _, *numbers, drawn = zip(*dict.fromkeys(tile))
+            ids, sizes, components = np.array(numbers)
+            roots = possible_roots(drawn, sizes, components, similarity.percent)
+            if (has_company := np.bincount(roots)[roots] > 1).any():
+                names = np.zeros(len(ids), np.uint64)
+                np.add.at(names, roots, mix(ids.view(np.uint64)))
+                yield pa.record_batch({"tile": names[roots[has_company]].view(np.int64), "doc_id": ids[has_company]})
+
+    dealt = bitmaps.join(tiles, "doc_id").select(*columns).repartition("tile")
+    return stage(dealt.sortWithinPartitions("tile").mapInArrow(screen, "tile bigint, doc_id bigint").distinct())
+
+
 def _confirmed_links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever is connected within each tile, given as rows of ``tile`` and ``doc_id``."""
 
@@ -171,7 +205,9 @@ def _remaining_tiles(rare: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     members = _band_groups(originals)
     candidates = stage(likely_among(texts, members.select("doc_id")))
-    components = connected_components(stage(_confirmed_links(candidates, _first_tiles(members), similarity)))
+    bitmaps = stage(_bitmaps(candidates, similarity))
+    tiles = _screened(bitmaps.withColumn("component_id", F.col("doc_id")), _first_tiles(members), similarity)
+    components = connected_components(stage(_confirmed_links(candidates, tiles, similarity)))
 
     crowded = with_component(members.where("blocks > 1"), "doc_id", components, "component_id")
     divided = crowded.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
@@ -181,7 +217,9 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
         return components
     unsettled = stage(candidates.join(in_divided, "doc_id"))
     tiles = _remaining_tiles(stage(_rare_shingles(unsettled, shingle_count, similarity)))
-    return connected_components(stage(_confirmed_links(unsettled, tiles, similarity)).union(components))
+    tiles = _screened(bitmaps.join(in_divided.drop("n_shingles"), "doc_id"), tiles, similarity)
+    in_doubt = likely_among(unsettled, tiles.select("doc_id"))
+    return connected_components(stage(_confirmed_links(in_doubt, tiles, similarity)).union(components))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shingle sets of a batch of texts: their sketches, their rarest members and their exact overlaps."""
+"""Shingle sets of a batch of texts: their sketches, bitmaps, rarest members and exact overlaps."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ import pyarrow as pa
 
 from headpond.kernels.batches import owners, ranges, starts
 from headpond.llm.arrays import changes, hash_rows, mix, runs
-from headpond.llm.text import spaced_words
+from headpond.llm.text import Texts, spaced_words
 
 UNFILLED = np.uint64(2**64 - 1)
 OVERLAP_COLUMNS = 4096
+SHINGLES_PER_BITMAP_WORD = 8
 
 
 class ShingleSets(NamedTuple):
@@ -68,6 +69,21 @@ class ShingleSets(NamedTuple):
             filling = filling[(sketches[filling] == UNFILLED).any(axis=1)]
         return sketches
 
+    def bitmaps(self) -> pa.Array:
+        """For each set, a power of two of 64-bit words in which each shingle flips one bit (Sandes et al., 2020).
+
+        Shared shingles flip the same bits, so two sets differ in at least as many shingles as their bitmaps do in
+        bits. Folding a bitmap in half by exclusive or gives the one of half the width.
+        """
+        widths = 64 << np.frexp((self.sizes - 1).clip(min=0) // SHINGLES_PER_BITMAP_WORD)[1].astype(int)
+        bit_starts = starts(widths)
+        places = self.hashes.view(np.int64) & np.repeat(widths - 1, self.sizes)
+        places += np.repeat(bit_starts[:-1], self.sizes)
+        flips = np.zeros(bit_starts[-1], np.uint8)
+        np.add.at(flips, places, np.uint8(1))
+        flips &= 1
+        return Texts(np.packbits(flips), bit_starts // 8).to_arrow().cast(pa.binary())
+
     def rarest(self, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shingles that can be the rarest one which a set shares with a set ``percent`` similar to it.
 
@@ -80,6 +96,29 @@ class ShingleSets(NamedTuple):
         return holder[chosen], self.hashes[order[chosen]], remaining[chosen]
 
 
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first one that a chain of them leads to."""
+    roots = np.arange(len(linked))
+    while ((lower := np.where(linked, roots, len(linked)).min(axis=1)) < roots).any():
+        roots = np.minimum(roots, lower)
+        roots = roots[roots]
+    return roots
+
+
+def possible_roots(bitmaps: list[bytes], sizes: np.ndarray, components: np.ndarray, percent: int) -> np.ndarray:
+    """As :func:`linked_roots`, for the links between different ``components`` that bitmaps cannot rule out."""
+    words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+    widths, possible = np.array([len(row) for row in words]), np.zeros((len(words), len(words)), bool)
+    for width in set(widths.tolist()):
+        narrow = np.flatnonzero(widths == width)
+        others = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * sizes[narrow].max()))
+        folded = np.array([np.bitwise_xor.reduce(words[other].reshape(-1, width)) for other in others])
+        for one in narrow:
+            differing = np.bitwise_count(folded ^ words[one]).sum(axis=1, dtype=int)
+            possible[one, others] = (100 + percent) * differing <= (100 - percent) * (sizes[one] + sizes[others])
+    return _roots((possible | possible.T) & (components[:, None] != components))
+
+
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of a bounded number of sets, the first one that a chain of links of ``percent`` or more leads to."""
     count, sizes = len(sets), np.array([len(shingles) for shingles in sets])
@@ -94,9 +133,4 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         incidence = np.zeros((count, within[-1] + 1), np.float32)
         incidence[holders[run], within] = 1
         overlaps += incidence @ incidence.T
-    linked = (100 + percent) * overlaps >= percent * (sizes[:, None] + sizes)
-    roots = np.arange(count)
-    while ((lower := np.where(linked, roots, count).min(axis=1)) < roots).any():
-        roots = np.minimum(roots, lower)
-        roots = roots[roots]
-    return roots
+    return _roots((100 + percent) * overlaps >= percent * (sizes[:, None] + sizes))

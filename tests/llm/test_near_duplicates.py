@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from headpond.llm import jobs, lookups
 from headpond.llm import near_duplicates as operator
-from headpond.llm.shingles import UNFILLED, ShingleSets
+from headpond.llm.shingles import UNFILLED, ShingleSets, linked_roots, possible_roots
 from tests.llm.corpus import edited, frame, odd_docs, prose, rows_of, words_of
 
 
@@ -29,6 +30,26 @@ def brute_force(rows):
     return sorted(expected, key=repr)
 
 
+def watch_tiles(monkeypatch, name):
+    """A list that gets the sizes of the tiles of each call of a step."""
+    sizes, step = [], getattr(operator, name)
+
+    def counting(rows, tiles, similarity):
+        sizes.append([row["count"] for row in tiles.groupBy("tile").count().collect()])
+        return step(rows, tiles, similarity)
+
+    monkeypatch.setattr(operator, name, counting)
+    return sizes
+
+
+def filled_form(number, fields=10, choices=40):
+    """A made-up form of 200 words whose fields each hold one of a few values."""
+    chance, words = random.Random(number), prose(7, 200).split()
+    for field in range(fields):
+        words[10 + 19 * field] = f"value{field}x{chance.randrange(choices)}"
+    return " ".join(words)
+
+
 def test_equals_brute_force_with_odd_rows(spark, many_tasks):
     words = prose(1, 400).split()
     rows = [(number, " ".join(words[8 * number : 8 * number + 100])) for number in range(30)]
@@ -49,16 +70,38 @@ def test_crowds_lose_no_link_and_meet_in_few_tiles(spark, many_tasks, monkeypatc
     rows = [(number, prose(0, 80)) for number in range(500)]
     rows += [(1000 + number, edited(base, number, 1 + number % 6)) for number in range(400)]
     rows += [(2000 + number, f"{passage} {prose(100 + number, 8 + number % 70)}") for number in range(600)]
-    tile_sizes, confirm = [], operator._confirmed_links
-
-    def counting(texts, tiles, similarity):
-        tile_sizes.append([row["count"] for row in tiles.groupBy("tile").count().collect()])
-        return confirm(texts, tiles, similarity)
-
+    screened, confirmed = watch_tiles(monkeypatch, "_screened"), watch_tiles(monkeypatch, "_confirmed_links")
     monkeypatch.setattr(operator, "BLOCK_DOCS", 16)
-    monkeypatch.setattr(operator, "_confirmed_links", counting)
     assert rows_of(operator.near_duplicates(frame(spark, rows))) == brute_force(rows)
-    assert len(tile_sizes) == 2 and all(max(sizes) < 64 and sum(sizes) < 25 * len(rows) for sizes in tile_sizes)
+    for tile_sizes in (screened, confirmed):
+        assert len(tile_sizes) == 2 and all(max(sizes) < 64 and sum(sizes) < 25 * len(rows) for sizes in tile_sizes)
+
+
+def test_texts_from_one_template_are_fetched_only_where_they_may_be_linked(spark, monkeypatch):
+    texts = [filled_form(number) for number in range(8000)]
+    # Five shingles hold each field, so two forms are linked just if they agree in five fields or more.
+    values = np.unique([text.split()[10::19] for text in texts], return_inverse=True)[1].reshape(len(texts), -1)
+    expected = np.arange(len(texts))
+    for own in values:
+        linked = np.isin(expected, expected[(values == own).sum(axis=1) >= 5])
+        expected[linked] = expected[linked].min()
+    fetched = watch_tiles(monkeypatch, "_confirmed_links")
+    found = operator.near_duplicates(frame(spark, list(enumerate(texts))))
+    assert dict(rows_of(found, "doc_id", "component_id")) == dict(enumerate(expected))
+    assert len(texts) - len(set(expected)) > 20 and sum(map(sum, fetched)) < len(texts)
+
+
+@pytest.mark.parametrize("percent", [20, 75, 100])
+def test_bitmaps_of_any_two_widths_keep_every_link_and_rule_out_clear_misses(percent):
+    words, verdicts = prose(5, 1200).split(), Counter()
+    for size in [1, 2, 8, 9, 16, 17, 64, 65, 80, 300, 520]:
+        border = size * percent // 100
+        for shared in {max(1, count) for count in (border // 2, border - 1, border, border + 1, size)}:
+            sets = ShingleSets.from_arrow(pa.array([" ".join(words[: count + 4]) for count in (size, shared)]), 5)
+            bitmaps, is_linked = sets.bitmaps().to_pylist(), linked_roots(sets.split(), percent)[1] == 0
+            verdicts[is_linked, possible_roots(bitmaps, sets.sizes, np.arange(2), percent)[1] == 0] += 1
+            assert possible_roots(bitmaps, sets.sizes, np.zeros(2), percent).tolist() == [0, 1]
+    assert verdicts[True, False] == 0 and verdicts[True, True] > 10 and verdicts[False, False] > verdicts[False, True]
 
 
 def test_a_text_goes_to_two_tiles_however_many_large_groups_hold_it(spark):
