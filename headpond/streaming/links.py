@@ -48,8 +48,9 @@ def stream_request_links(
 
     def serve(requests: DataFrame) -> dict[str, DataFrame]:
         links = StoredLinks(check_requests(requests), StoredLayers(spark, data_dir, store=store.update(data_dir)))
+        pairs = materialize(links.pairs_without_shapes())
         counted = (
-            links.pairs.selectExpr("aoi_id", "'pair' AS kind", "distance_m")
+            pairs.selectExpr("aoi_id", "'pair' AS kind", "distance_m")
             .union(links.waterbodies.selectExpr("aoi_id", "'waterbody'", "NULL"))
             .union(links.dams.selectExpr("aoi_id", "'dam'", "NULL"))
             .union(links.requests.selectExpr("aoi_id", "if(problem IS NULL, 'valid', 'invalid')", "NULL"))
@@ -59,7 +60,7 @@ def stream_request_links(
             *(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in ("waterbody", "dam", "pair")),
             F.expr("max(distance_m) AS max_distance_m"),
         )
-        return {"pairs": links.pairs.select("aoi_id", "wb_id", "dam_id", "distance_m", "waterbody", "dam"), "log": log}
+        return {"pairs": pairs.select("aoi_id", "wb_id", "dam_id", "distance_m", "waterbody", "dam"), "log": log}
 
     folder.drain(read_stream(spark, data_dir, "aoi_requests", files_per_batch), serve)
     return folder.read("log", REQUEST_LOG_SCHEMA)
