@@ -118,3 +118,14 @@ def test_later_deltas_win_and_a_tombstone_alone_deletes(spark, tmp_path, monkeyp
     live = [(1, "base"), (2, "first"), (3, "second"), (5, "second")]
     assert sorted(changes.merged(base, "things").collect()) == live
     assert sorted(changes.merged(rows("folded", 2, 4), "things", after=1).collect()) == [(2, "folded"), *live[2:]]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 100])
+def test_a_task_holds_only_a_piece_of_its_csv_records_at_a_time(tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_index, "PIECE_BYTES", piece_bytes)
+    records = [b'%d,"a ""b""\n%s"\n' % (number, b"c\n" * (number % 9)) for number in range(300)]
+    size = (file := tmp_path / "records.csv").write_bytes(b"".join(records))
+    parts = list(csv_index._whole_records(str(file), len(records[0]), size))
+    assert b"".join(parts) == b"".join(records[1:])
+    assert all(part.endswith(b'"\n') and part.count(b'"') % 2 == 0 for part in parts)
+    assert max(map(len, parts)) < piece_bytes + max(map(len, records))
