@@ -45,7 +45,7 @@ def _links_through_shared_points(piled: DataFrame, id_column: str) -> DataFrame:
     outlined = piled.selectExpr("*", once(outline=geometry.outline("rings")))
     points = materialize(outlined.selectExpr(id_column, f"inline(array_append({covered}, rings[0][0]))"))
     lowest = points.groupBy("x", "y").agg(F.expr(f"min({id_column}) AS lowest"))
-    return lookup(points, lowest, ["x", "y"]).select(id_column, "lowest")
+    return lookup(points, lowest.hint("merge"), ["x", "y"]).select(id_column, "lowest")
 
 
 def _links_between_groups(grouped: DataFrame, id_column: str) -> DataFrame:
@@ -70,7 +70,8 @@ def meeting_components(shapes: DataFrame, id_column: str) -> DataFrame:
     """The connected components of shapes that meet, as ``connected_components`` gives them.
 
     Where many shapes are piled on one spot, such as copies of one lake, nearly all pairs meet. Piles are
-    therefore first tied together through points that they share, at a cost linear in their size.
+    therefore first tied together through points that they share, at a cost linear in their size. The tables of piles,
+    points and ties grow with the layer, so none of them is broadcast.
     """
     spotted = _with_spots(shapes)
     piles = spotted.groupBy(*_SPOT).count().where(f"count > {PILE_SHAPES}")
@@ -79,9 +80,9 @@ def meeting_components(shapes: DataFrame, id_column: str) -> DataFrame:
     )
     if no_piles:
         return connected_components(pairs)
-    piled = lookup(spotted, piles, _SPOT, "left_semi")
+    piled = lookup(spotted, piles.hint("merge"), _SPOT, "left_semi")
     tied = connected_components(_links_through_shared_points(piled, id_column))
-    grouped = materialize(with_component(spotted, id_column, tied, "group"))
+    grouped = materialize(with_component(spotted, id_column, tied.hint("merge"), "group"))
     return connected_components(tied.union(_links_between_groups(grouped, id_column)))
 
 

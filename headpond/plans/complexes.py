@@ -22,11 +22,11 @@ CORE_NEIGHBOURS = 3
 
 
 def in_complexes(shapes: DataFrame) -> DataFrame:
-    """Each waterbody shape with its ``complex_id`` and that complex's ``member_count``."""
+    """Each waterbody shape with its ``complex_id`` and that complex's ``member_count``. Neither is broadcast."""
     components = meeting_components(shapes, "wb_id")
     sizes = components.groupBy(F.expr("component AS complex_id")).agg(F.expr("count(*) + 1 AS member_count"))
-    members = with_component(shapes, "wb_id", components, "complex_id")
-    return lookup(members, sizes, ["complex_id"], "left").fillna(1, "member_count")
+    members = with_component(shapes, "wb_id", components.hint("merge"), "complex_id")
+    return lookup(members, sizes.hint("merge"), ["complex_id"], "left").fillna(1, "member_count")
 
 
 def connected_waterbodies(spark: SparkSession, data_dir: str) -> DataFrame:
