@@ -129,3 +129,10 @@ def test_a_task_holds_only_a_piece_of_its_csv_records_at_a_time(tmp_path, monkey
     assert b"".join(parts) == b"".join(records[1:])
     assert all(part.endswith(b'"\n') and part.count(b'"') % 2 == 0 for part in parts)
     assert max(map(len, parts)) < piece_bytes + max(map(len, records))
+
+
+def test_the_curve_takes_several_levels_at_a_time_and_stays_the_same(spark):
+    places = spark.range(2000).selectExpr("id * 0.1799D - 180 AS x", "id * 37 % 178 - 89.1D AS y")
+    strided, stepwise = hilbert_key("x", "y"), hilbert_key("x", "y", levels=25)
+    assert "sequence(21, 0, -3)" in strided and "sequence(24, 0, -1)" in stepwise
+    assert places.where(f"{strided} = {stepwise} div 4").count() == 2000
