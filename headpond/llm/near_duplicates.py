@@ -79,15 +79,17 @@ def _band_groups(originals: DataFrame) -> DataFrame:
     members = originals.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     shared = members.groupBy("bucket").agg(F.expr("min(doc_id) AS group"), F.expr("count(*) AS size")).where("size > 1")
     grouped = stage(lookup(members, shared, ["bucket"]).select("group", "doc_id", "n_shingles").distinct())
-    return stage(lookup(grouped, grouped.groupBy("group").agg(F.expr(f"{_blocks()} AS blocks")), ["group"]))
+    # The size of a written summary is known, so Spark can join a small one without shuffling either side.
+    large = stage(grouped.groupBy("group").agg(F.expr(f"{_blocks()} AS blocks")).where("blocks > 1"))
+    return stage(grouped.join(large, "group", "left").fillna(1, "blocks"))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     """A tile for each small group. Of a document's large groups, it goes to the lowest and to one by chance."""
     choices = F.expr("array(min(group), min_by(group, xxhash64(doc_id, group))) AS groups")
     chosen = members.where("blocks > 1").groupBy("doc_id", "n_shingles").agg(choices)
-    dealt = chosen.selectExpr("doc_id", "n_shingles", "posexplode(groups) AS (deal, group)")
-    sized = lookup(dealt, dealt.groupBy("group", "deal").agg(F.expr(f"{_blocks()} AS blocks")), ["group", "deal"])
+    dealt = stage(chosen.selectExpr("doc_id", "n_shingles", "posexplode(groups) AS (deal, group)"))
+    sized = dealt.join(stage(dealt.groupBy("group", "deal").agg(F.expr(f"{_blocks()} AS blocks"))), ["group", "deal"])
     large = sized.selectExpr("xxhash64(group, deal, pmod(xxhash64(doc_id, group, deal), blocks)) AS tile", "doc_id")
     return large.union(members.where("blocks = 1").selectExpr("xxhash64(group)", "doc_id"))
 
@@ -211,7 +213,7 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
 
     crowded = with_component(members.where("blocks > 1"), "doc_id", components, "component_id")
     divided = crowded.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
-    in_divided = lookup(crowded, divided, ["group"]).select("doc_id", "n_shingles", "component_id").distinct()
+    in_divided = crowded.join(stage(divided), "group").select("doc_id", "n_shingles", "component_id").distinct()
     in_divided = stage(in_divided)
     if not (shingle_count := in_divided.agg(F.sum("n_shingles")).first()[0]):
         return components

@@ -6,7 +6,7 @@ small-star steps of Kiveris et al., "Connected components in MapReduce and beyon
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -18,25 +18,33 @@ from headpond.operators.salting import lookup
 from headpond.session import stage
 
 BATCHES_PER_CONTRACTION = 100
+# So few links are finished by one contraction, which costs less than a single further pass.
+FEW_LINKS = 100_000
+
+_LINKS = "node bigint, component bigint"
+
+
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by stars that point at the lowest node of each of their components."""
+    if run := list(batches):
+        nodes, ends = np.unique(np.stack(pa.Table.from_batches(run).columns), return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(0), root[ends].min(0))
+            while (root[root] != root).any():
+                root = root[root]
+        is_leaf = nodes[root] != nodes
+        yield pa.record_batch({"node": nodes[is_leaf], "component": nodes[root][is_leaf]})
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Replace each bounded run of edges by stars that point at the lowest node of each of its components."""
+    """Replace each bounded run of edges by its stars, which leaves a node with at most one edge from each run."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in batched(batches, BATCHES_PER_CONTRACTION):
-            nodes, ends = np.unique(np.stack(pa.Table.from_batches(run).columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(0), root[ends].min(0))
-                while (root[root] != root).any():
-                    root = root[root]
-            is_leaf = nodes[root] != nodes
-            yield pa.record_batch({"node": nodes[is_leaf], "component": nodes[root][is_leaf]})
+            yield from _stars(run)
 
-    schema = "node bigint, component bigint"
-    # Contracting before the shuffle too leaves a node with at most one edge from each run.
-    return edges.mapInArrow(contract, schema).repartition("node").mapInArrow(contract, schema)
+    return edges.mapInArrow(contract, _LINKS)
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -52,10 +60,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That lowest node has no row of its own.
     """
     links = stage(_contracted(edges))
+    if links.count() <= FEW_LINKS:
+        return stage(links.coalesce(1).mapInArrow(_stars, _LINKS))
+    links = stage(_contracted(links.repartition("node")))
     while not _are_stars(links):
         parents = links.groupBy(F.expr("node AS component")).agg(F.expr("min(component) AS grandparent"))
-        jumped = lookup(links, parents, ["component"], "left")
-        links = stage(_contracted(jumped.selectExpr("node", "coalesce(grandparent, component)")))
+        jumped = lookup(links, parents, ["component"], "left").selectExpr("node", "coalesce(grandparent, component)")
+        links = stage(_contracted(_contracted(jumped).repartition("node")))
     return links
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from headpond.operators import clouds, dissolve, grid, grouping, matching, salting, search, similarity
+from headpond.operators import clouds, components, dissolve, grid, grouping, matching, salting, search, similarity
 from headpond.operators.components import connected_components
 from headpond.plans import area_tables, complexes, dam_quality, dam_register, fetch_tiles, joins, requests
 from tests import world
@@ -171,6 +171,17 @@ def test_components_follow_long_chains_across_tasks(spark, many_tasks):
     assert_rows(found.toArrow(), [pair for pair in lowest_connected(nodes, links).items() if pair[0] != pair[1]])
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_few_links_are_finished_without_a_shuffle_and_many_by_passes(spark, many_tasks, stages, monkeypatch, are_few):
+    if not are_few:
+        monkeypatch.setattr(components, "FEW_LINKS", 10)
+    nodes = random.Random(1).sample(range(-500, 5000), 700)
+    links = [*pairwise(nodes[:400]), *((nodes[-1], node) for node in nodes[400:])]
+    found = connected_components(spark.createDataFrame(random.Random(2).sample(links, len(links)), "a long, b long"))
+    assert_rows(found.toArrow(), [pair for pair in lowest_connected(nodes, links).items() if pair[0] != pair[1]])
+    assert ("Exchange" not in "".join(stages)) == are_few
+
+
 def test_similar_texts_in_a_large_group(spark):
     rng, texts = random.Random(3), set()
     for length in (1, 2, 5, 31, 32, 33, 34, 35, 70):
