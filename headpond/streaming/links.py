@@ -78,16 +78,17 @@ def stream_dam_edit_links(
     store = PlaceStore(spark, store_dir or f"{folder.path}/{STORE_FOLDER}")
 
     def with_counties(edits: DataFrame) -> DataFrame:
+        store.update(data_dir, [COUNTIES])
         counties = store.near(COUNTIES, point_boxes(located(edits))).select("county_id", "geoid", "rings", *BOUNDS)
-        return covering(edits, counties, ["edit_id"], keep_unmatched=True)
+        return materialize(covering(edits, counties, ["edit_id"], keep_unmatched=True))
 
     def nearest_water(edits: DataFrame) -> DataFrame:
+        store.update(data_dir, [WATERBODIES])
         run, rise = projection.degrees_within(LINK_DISTANCE_M, "y")
         reach = located(edits).selectExpr(f"x - {run}", f"y - {rise}", f"x + {run}", f"y + {rise}").toDF(*BOUNDS)
         return Proximity(store.near(WATERBODIES, reach, projected=True), edits, "wb_id", "edit_id").nearest_shapes()
 
     def link(edits: DataFrame) -> dict[str, DataFrame]:
-        store.update(data_dir, (WATERBODIES, COUNTIES))
         covered, nearest = in_parallel(edits.sparkSession, lambda: with_counties(edits), lambda: nearest_water(edits))
         return {"linked_edits": covered.join(nearest, "edit_id", "left").withColumnRenamed("distance_m", "dist_m")}
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from headpond.operators import clouds, components, dissolve, grid, grouping, matching, salting, search, similarity
 from headpond.operators.components import connected_components
 from headpond.plans import area_tables, complexes, dam_quality, dam_register, fetch_tiles, joins, requests
+from headpond.plans.summaries import county_water_dam_summary
+from headpond.streaming.links import stream_dam_edit_links
 from tests import world
 from tests.brute_force import BruteForce, plane
 from tests.brute_force.layers import edit_distance
@@ -58,6 +60,39 @@ def test_searches_on_salted_cells(monkeypatch, check):
     check(*SEARCHES)
 
 
+def test_searches_that_set_their_crowds_apart(monkeypatch, check):
+    monkeypatch.setattr(search, "MAX_GROUP_VERTICES", 1)
+    monkeypatch.setattr(search, "CROWD_PAIRS", 100)
+    crowds = spy_on(monkeypatch, search.Groups, "crowds")
+    check(stream_dam_edit_links, county_water_dam_summary, area_tables.viability_table)
+    assert len(crowds) >= 3 and all(found is not None for found in crowds)
+
+
+def test_edits_in_a_lake_district_are_not_compared_with_all_its_lakes(spark, tmp_path, monkeypatch):
+    rng, crowd = random.Random(8), 600
+
+    def places(sparse):
+        district = [(rng.uniform(3.1, 3.15), rng.uniform(40.1, 40.15)) for _ in range(crowd)]
+        return enumerate(district + [(rng.uniform(0, 7), rng.uniform(37, 44)) for _ in range(sparse)])
+
+    def links():
+        return sorted(map(repr, stream_dam_edit_links(spark, str(tmp_path)).collect()))
+
+    lakes = [{"wb_id": i, "rings": [world.square(x, y, 0.0005)]} for i, (x, y) in places(4000)]
+    edits = [{"edit_id": i, "dam_id": i, "edit_kind": "upsert", "x": x, "y": y} for i, (x, y) in places(2000)]
+    world.write_tables(tmp_path, waterbodies=lakes, dam_edits=edits, counties=[])
+    on_plain_grid = links()
+
+    # The sparse ground keeps the pairs per row of the whole map below the limit for a grid.
+    limits = {"GRID_PAIRS_PER_ROW": 60, "MAX_GROUP_PAIRS": 10_000, "CROWD_PAIRS": 10_000, "LEAF_TARGETS": 32}
+    for name, limit in limits.items():
+        monkeypatch.setattr(search, name, limit, raising=False)
+    compared = spy_on(monkeypatch, search.Groups, "bounded")
+    assert links() == on_plain_grid and len(on_plain_grid) >= len(edits)
+    pairs = (groups.left.join(groups.right, groups.key) for groups in compared)
+    assert crowd <= sum(met.where(f"greatest(wb_id, edit_id) < {crowd}").count() for met in pairs) < crowd**2 / 4
+
+
 def test_joins_on_tiles_too_large_to_broadcast(monkeypatch, check):
     monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
     check(joins.waterbody_county_left, joins.dam_county_left, joins.county_neighbours, area_tables.layer_sink)
